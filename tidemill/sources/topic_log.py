@@ -1,0 +1,50 @@
+"""Consuming a stored, partitioned message log from chosen offsets.
+
+Records have a ``topic``, a ``partition_no``, an ``offset_no`` and the broker's time ``appended_at``.
+Offsets are tables with one ``next_offset`` per partition. Reading is split by file rather than by
+partition, so a partition that holds most of the log is still read by many tasks.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime
+from typing import Literal
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidemill.operators.folds import MAX, fold_groups
+from tidemill.streaming.microbatch import MicroBatch
+
+PARTITION = ["topic", "partition_no"]
+OFFSETS = "offsets"
+
+Start = Literal["earliest", "latest"] | datetime | DataFrame
+"""Where to begin: at either end, at the first record appended at or after a time, or at stored offsets."""
+
+
+def start_offsets(log: DataFrame, start: Start) -> DataFrame:
+    """The first offset to read in each partition. One that is not listed is read from its beginning."""
+    if isinstance(start, DataFrame):
+        return start.select(*PARTITION, "next_offset")
+    if start == "earliest":
+        return log.where(F.lit(False)).select(*PARTITION, F.col("offset_no").alias("next_offset"))
+    offset = F.max("offset_no") + 1
+    if isinstance(start, datetime):
+        is_recent = F.col("appended_at") >= F.lit(start.isoformat()).cast("timestamp_ntz")
+        offset = F.coalesce(F.min(F.when(is_recent, F.col("offset_no"))), offset)
+    elif start != "latest":
+        raise ValueError(f"unknown start position {start!r}")
+    return log.groupBy(*PARTITION).agg(offset.alias("next_offset"))
+
+
+def consume(batch: MicroBatch, records: DataFrame, start: DataFrame) -> DataFrame:
+    """The batch's records at or after the consumer's offsets, which are stored anew with the batch.
+
+    ``start`` counts for the first batch only; a job that resumes goes on from its stored offsets.
+    """
+    offsets = batch.cache(start) if batch.number == 0 else batch.state(OFFSETS, like=start)
+    is_unread = F.col("next_offset").isNull() | (F.col("offset_no") >= F.col("next_offset"))
+    reached = records.select(*PARTITION, (F.col("offset_no") + 1).alias("next_offset"))
+    batch.save(OFFSETS, fold_groups(reached.unionByName(offsets), PARTITION, {"next_offset": MAX}))
+    return records.join(offsets, PARTITION, "left").where(is_unread).select(*records.columns)
