@@ -1,0 +1,8 @@
+-- Which share of its type's revenue did each brand have in 1999?
+SELECT p_type, p_brand, revenue, 100 * revenue / nullif(sum(revenue) OVER (PARTITION BY p_type), 0) AS percent_of_type
+FROM (
+    SELECT p_type, p_brand, sum(l_extendedprice) AS revenue
+    FROM lineitem JOIN part ON p_partkey = l_partkey
+    WHERE year(l_shipdate) = 1999
+    GROUP BY ALL
+) brands

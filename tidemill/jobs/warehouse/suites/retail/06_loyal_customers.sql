@@ -1,0 +1,7 @@
+-- How many customers ordered in each of three years in a row?
+SELECT count(o_custkey) AS customers
+FROM (
+    SELECT o_custkey FROM orders WHERE year(o_orderdate) = 1998
+    INTERSECT SELECT o_custkey FROM orders WHERE year(o_orderdate) = 1999
+    INTERSECT SELECT o_custkey FROM orders WHERE year(o_orderdate) = 2000
+) loyal

@@ -1,0 +1,6 @@
+-- How many customers of 1998 came back in neither of the next two years?
+SELECT count(o_custkey) AS customers
+FROM (
+    SELECT o_custkey FROM orders WHERE year(o_orderdate) = 1998
+    EXCEPT SELECT o_custkey FROM orders WHERE year(o_orderdate) IN (1999, 2000)
+) lost

@@ -1,0 +1,9 @@
+-- How did each segment's sales build up over the months of 2000?
+SELECT c_mktsegment, month_no, sum(sales) OVER (PARTITION BY c_mktsegment ORDER BY month_no) AS year_to_date,
+       sales - lag(sales) OVER (PARTITION BY c_mktsegment ORDER BY month_no) AS monthly_change
+FROM (
+    SELECT c_mktsegment, month(o_orderdate) AS month_no, sum(o_totalprice) AS sales
+    FROM orders JOIN customer ON c_custkey = o_custkey
+    WHERE year(o_orderdate) = 2000
+    GROUP BY ALL
+) months
