@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,15 +43,22 @@ def tasks_for(spark: SparkSession, total_rows: int) -> int:
     return max(1, min(task_count(spark), worthwhile))
 
 
-def pin_small(rows: DataFrame, max_rows: int) -> DataFrame:
-    """Evaluate a table whose size is bounded by construction, and embed it in later plans.
+def collect_small(rows: DataFrame, max_rows: int) -> pa.Table:
+    """Fetch a table whose size is bounded by construction.
 
     The bound is enforced, so a mistake in the reasoning fails instead of exhausting memory.
     """
-    table = rows.limit(max_rows + 1).toArrow()
+    # Arrow refuses a null struct whose fields are declared never to be null.
+    nullable = rows.select(*[rows[column.name].cast(column.dataType) for column in rows.schema.toNullable()])
+    table = nullable.limit(max_rows + 1).toArrow()
     if table.num_rows > max_rows:
         raise ValueError(f"expected at most {max_rows} rows with columns {rows.columns}")
-    return rows.sparkSession.createDataFrame(table, rows.schema)
+    return table
+
+
+def pin_small(rows: DataFrame, max_rows: int) -> DataFrame:
+    """Evaluate a table of bounded size now, so that later plans embed its rows instead of its plan."""
+    return rows.sparkSession.createDataFrame(collect_small(rows, max_rows), rows.schema.toNullable())
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemill.plans.sizing import max_slices, min_slice_rows, slice_rows
+from tidemill.plans.sizing import collect_small, max_slices, min_slice_rows, slice_rows
 
 SLICE = "_slice"
 
@@ -55,7 +55,7 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
         return whole
 
     found = _cut_points(rows, keys, order, size)
-    cuts = found.toArrow()
+    cuts = collect_small(found, _SAMPLES_PER_SLICE * max_slices(spark))
     chains: list[range] = []
     for points in cuts["_cuts"]:
         first = chains[-1].stop if chains else 0
@@ -63,7 +63,7 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     if not chains:
         return whole
     numbered = cuts.append_column("_first_slice", [[chain.start for chain in chains]])
-    table = spark.createDataFrame(numbered, found.withColumn("_first_slice", F.lit(0).cast("long")).schema)
+    table = spark.createDataFrame(numbered, found.schema.toNullable().add("_first_slice", "long"))
     return Slicing(_route(rows, keys, order, table, max(map(len, chains))), tuple(chains))
 
 
