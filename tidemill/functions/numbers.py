@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.columns import ColumnLike, as_column
@@ -22,6 +23,19 @@ def to_cents(amount: ColumnLike) -> Column:
     return as_column(amount).cast("decimal(28,2)")
 
 
+def whole_cents(rows: DataFrame, amount: str) -> Column:
+    """A column of ``rows`` as a number of cents: a 64-bit integer if no sum of them can overflow one.
+
+    That takes a pass over the rows, and pays where they are summed many times; wide decimals are slow.
+    """
+    bound = rows.agg(F.sum(F.abs(amount) * 100 + 1)).first()[0] or 0
+    return (to_cents(amount) * 100).cast("long" if bound < 2**62 else "decimal(28,0)")
+
+
+def from_whole_cents(cents: ColumnLike) -> Column:
+    return (as_column(cents).cast("decimal(35,0)") * F.lit(Decimal("0.01"))).cast("decimal(38,2)")
+
+
 def whole_quotient(dividend: ColumnLike, divisor: Column | int) -> Column:
     """Integer division, cut towards zero."""
     return F.call_function("div", as_column(dividend), F.lit(divisor))

@@ -11,6 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.functions.columns import one_if
 from tidemill.functions.numbers import seeded_uniform, whole_quotient
 from tidemill.operators.ranges import expand_range
 
@@ -84,14 +85,14 @@ def rmat(
 
     Each bit of an edge's two ends comes from choosing a quadrant. Loops and repeats are kept.
     """
+    if scale < 1:
+        raise ValueError(f"the scale must be at least 1, not {scale}")
     if len(quadrants) != 4 or min(quadrants) < 0 or not math.isclose(sum(quadrants), 1):
         raise ValueError(f"four chances that add up to 1 are needed, not {quadrants}")
     first, second, third = (sum(quadrants[:count]) for count in (1, 2, 3))
-    draws = [seeded_uniform(seed, "id", F.lit(bit)).alias(f"draw_{bit}") for bit in range(scale)]
-    src = dst = F.lit(0).cast("long")
-    for bit in range(scale):
-        draw = F.col(f"draw_{bit}")
-        src += (draw >= second).cast("long") * (1 << bit)
-        dst += (((draw >= first) & (draw < second)) | (draw >= third)).cast("long") * (1 << bit)
-    drawn = spark.range(edge_factor << scale).select("id", *draws)
-    return drawn.select(F.col("id").alias("edge_no"), src.alias("src"), dst.alias("dst"))
+    bits = spark.range(edge_factor << scale).toDF("edge_no").withColumn("bit", F.explode(F.lit(list(range(scale)))))
+    draw, value = F.col("draw"), F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))
+    is_set = {"src": draw >= second, "dst": ((draw >= first) & (draw < second)) | (draw >= third)}
+    # A range is partitioned by its number, so an edge's bits are added up without a shuffle.
+    edges = bits.withColumn("draw", seeded_uniform(seed, "edge_no", "bit")).groupBy("edge_no")
+    return edges.agg(*[F.sum(one_if(condition) * value).alias(end) for end, condition in is_set.items()])

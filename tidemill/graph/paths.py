@@ -10,6 +10,10 @@ from tidemill.graph.messages import IS_OWN, own, propagate, routes_along
 from tidemill.graph.structure import VERTEX, vertex_ids, with_end_values, without_loops
 from tidemill.plans.iteration import grow
 from tidemill.plans.lineage import materialize
+from tidemill.plans.tiles import tiled_join
+
+# Up to this many edges per vertex, a join's output stays in proportion to its input.
+_MODEST_OUT_DEGREE = 100
 
 
 def lightest_edges(edges: DataFrame) -> DataFrame:
@@ -69,9 +73,10 @@ def transitive_closure(edges: DataFrame, iterations: int | None = None) -> DataF
     """The pairs joined by a path, with the fewest ``hops``. Each iteration extends paths by one edge."""
     direct = materialize(edges.select("src", "dst").distinct())
     onward = direct.toDF("dst", "next")
+    fans_out = not direct.groupBy("src").count().where(F.col("count") > _MODEST_OUT_DEGREE).isEmpty()
 
     def extend(paths: DataFrame) -> DataFrame:
-        longer = paths.join(onward, "dst").select("src", F.col("next").alias("dst"), (F.col("hops") + 1).alias("hops"))
-        return longer.distinct()
+        joined = tiled_join(paths, onward, ["dst"], F.lit(True)) if fans_out else paths.join(onward, "dst")
+        return joined.select("src", F.col("next").alias("dst"), (F.col("hops") + 1).alias("hops")).distinct()
 
     return grow(direct.withColumn("hops", F.lit(1)), extend, ["src", "dst"], iterations)

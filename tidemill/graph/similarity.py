@@ -19,45 +19,53 @@ from tidemill.graph.structure import VERTEX, both_ways, degrees, with_end_values
 from tidemill.operators.folds import SUM
 from tidemill.operators.ordered import Ordered, remaining
 from tidemill.plans.lineage import materialize
-from tidemill.plans.sizing import task_count
+from tidemill.plans.tiles import tiled_join
 
 # Bounds are compared as doubles, so they are loosened by more than any rounding error.
 _SLACK = 1 - 1e-9
 
 
-def _shared_neighbours(
-    links: DataFrame, weight_of: Callable[[Column], Column], needed: Callable[[Column, Column], Column], smallest_ratio: float
-) -> DataFrame:
+def _neighbour_lists(links: DataFrame, weight_of: Callable[[Column], Column]) -> DataFrame:
+    """Each vertex ``src`` with each neighbour ``dst`` that others share: its ``weight``, and the ``rest``,
+    which is the weight of that neighbour and all more connected ones."""
+    ranked = with_end_values(both_ways(links.select("src", "dst")), materialize(degrees(links).select(VERTEX, "degree")))
+    shareable = materialize(ranked.where(F.col("dst_degree") > 1)).withColumn("weight", weight_of(F.col("dst_degree")))
+    return materialize(Ordered.by(shareable, ["src"], ["dst_degree", "dst"]).add(rest=remaining(SUM, "weight")).rows)
+
+
+def _shared_neighbours(lists: DataFrame, needed: Callable[[Column, Column], Column], smallest_ratio: float) -> DataFrame:
     """At least all pairs whose shared neighbours together weigh what their two degrees need.
 
-    ``weight_of`` takes a neighbour's degree. ``needed`` must not fall as a degree rises, and no pair
-    may qualify whose degrees are further apart than ``smallest_ratio``.
+    ``needed`` must not fall as a degree rises, and no pair may qualify whose degrees are further apart than
+    ``smallest_ratio``.
     """
-    neighbours = both_ways(links.select("src", "dst"))
-    ranked = with_end_values(neighbours, materialize(degrees(links).select(VERTEX, "degree")))
-    shareable = materialize(ranked.where(F.col("dst_degree") > 1)).withColumn("weight", weight_of(F.col("dst_degree")))
-    lists = materialize(Ordered.by(shareable, ["src"], ["dst_degree", "dst"]).add(rest=remaining(SUM, "weight")).rows)
 
     def prefix(side: str, partner_degree: Column) -> DataFrame:
-        can_lead = F.col("rest") >= _SLACK * needed(F.col("src_degree"), partner_degree)
-        return lists.where(can_lead).select("dst", "src", "src_degree", "rest").toDF("dst", side, f"{side}_degree", f"{side}_rest")
+        leading = lists.where(F.col("rest") >= _SLACK * needed(F.col("src_degree"), partner_degree))
+        return leading.withColumnsRenamed({"src": side, "src_degree": f"{side}_degree", "rest": f"{side}_rest"})
 
-    small, large = prefix("small", F.col("src_degree")), prefix("large", F.col("src_degree") * smallest_ratio)
+    small = prefix("small", F.col("src_degree"))
+    large = prefix("large", F.col("src_degree") * smallest_ratio).drop("dst_degree", "weight")
     is_ordered = F.struct("small_degree", "small") < F.struct("large_degree", "large")
     can_reach = F.least("small_rest", "large_rest") >= _SLACK * needed(F.col("small_degree"), F.col("large_degree"))
-    proposed = small.repartition(task_count(links.sparkSession)).join(large, "dst").where(is_ordered & can_reach)
-    pairs = proposed.select("small", "large", (F.col("small_degree") + F.col("large_degree")).alias("degree_sum")).distinct()
-
-    offered = pairs.join(lists.select(F.col("src").alias("small"), "dst", "weight"), "small")
-    shared = offered.join(neighbours.toDF("large", "dst"), ["large", "dst"], "semi")
+    degree_sum = (F.col("small_degree") + F.col("large_degree")).alias("degree_sum")
+    # Weights fall along a list, so the maxima describe the first neighbour that a pair shares.
+    first_shared = [F.max(column).alias(column) for column in ("small_rest", "large_rest", "weight")]
+    proposed = tiled_join(small, large, ["dst"], is_ordered & can_reach)
+    pairs = materialize(proposed.groupBy("small", "large", degree_sum).agg(*first_shared))
+
+    unfinished = pairs.where(F.least("small_rest", "large_rest") > F.col("weight")).drop("weight")
+    offered = unfinished.join(lists.withColumnRenamed("src", "small"), "small").where(F.col("rest") < F.col("small_rest"))
+    further = offered.join(lists.select(F.col("src").alias("large"), "dst"), ["large", "dst"], "semi")
+    shared = pairs.unionByName(further.select(*pairs.columns))
     ends = F.least("small", "large").alias("vertex_a"), F.greatest("small", "large").alias("vertex_b")
     return shared.groupBy(*ends, "degree_sum").agg(F.count("*").alias("shared_count"), F.sum("weight").alias("score"))
 
 
 def jaccard(links: DataFrame, minimum: Fraction = Fraction(0), maximum: Fraction = Fraction(1)) -> DataFrame:
     """The pairs with a shared neighbour whose ``score``, shared over distinct neighbours, is in the range."""
-    share = float(minimum / (1 + minimum))
-    pairs = _shared_neighbours(links, lambda _: F.lit(1), lambda first, second: share * (first + second), float(minimum))
+    lists, share = _neighbour_lists(links, lambda _: F.lit(1)), float(minimum / (1 + minimum))
+    pairs = _shared_neighbours(lists, lambda first, second: share * (first + second), float(minimum))
     shared, distinct = F.col("shared_count"), F.col("distinct_count")
     in_range = (shared * minimum.denominator >= distinct * minimum.numerator) & (
         shared * maximum.denominator <= distinct * maximum.numerator
@@ -76,7 +84,8 @@ def adamic_adar(links: DataFrame, minimum_score: float = 0.0, minimum_ratio: flo
         pair_count = degree * (degree - 1.0)
         mean = degrees(links).where(degree > 1).agg(F.sum(pair_count / F.log(degree)) / F.sum(pair_count)).first()[0]
         minimum_score = max(minimum_score, minimum_ratio * (mean or 0))
-    pairs = _shared_neighbours(links, lambda degree: 1 / F.log(degree), lambda *_: F.lit(minimum_score), 0.0)
+    lists = _neighbour_lists(links, lambda degree: 1 / F.log(degree))
+    pairs = _shared_neighbours(lists, lambda *_: F.lit(minimum_score), 0.0)
     return pairs.where(F.col("score") >= minimum_score).drop("degree_sum")
 
 

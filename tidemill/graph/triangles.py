@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.columns import or_zero, record, sum_or_zero
-from tidemill.functions.numbers import pairs_among
+from tidemill.functions.numbers import pairs_among, whole_quotient
 from tidemill.graph.structure import VERTEX, degrees, with_end_values
 from tidemill.plans.lineage import materialize
 from tidemill.plans.sizing import task_count
@@ -83,7 +83,7 @@ def metrics(links: DataFrame) -> DataFrame:
         F.max(degree).alias("max_degree"),
         F.try_divide(ends, vertices).alias("average_degree"),
         F.try_divide(ends, vertices * (vertices - 1.0)).alias("density"),
-        F.call_function("div", closed, F.lit(3)).alias("triangle_count"),
+        whole_quotient(closed, 3).alias("triangle_count"),
         F.try_divide(closed, triplets).alias("global_clustering"),
         F.avg(or_zero(F.try_divide("triangle_count", pairs_among(degree)))).alias("average_clustering"),
         sum_or_zero(pairs_among(higher)).alias("triangle_triplets"),
@@ -91,6 +91,24 @@ def metrics(links: DataFrame) -> DataFrame:
     )
 
 
+def directed_metrics(links: DataFrame) -> DataFrame:
+    """One row with the measures that take direction into account. A ratio with divisor 0 is null."""
+    around = clustering(orient_by_degree(links)).select(VERTEX, "neighbour_arcs")
+    vertices, arcs, linked_pairs = F.count("*"), sum_or_zero("out_degree"), whole_quotient(sum_or_zero("degree"), 2)
+    possible = 2 * pairs_among("degree")
+    return degrees(links).join(around, VERTEX).agg(
+        vertices.alias("vertex_count"),
+        arcs.alias("edge_count"),
+        (2 * linked_pairs - arcs).alias("one_way_pairs"),
+        (arcs - linked_pairs).alias("mutual_pairs"),
+        F.max("in_degree").alias("max_in_degree"),
+        F.max("out_degree").alias("max_out_degree"),
+        F.try_divide(arcs, vertices * (vertices - 1.0)).alias("density"),
+        F.try_divide(F.sum("neighbour_arcs"), F.sum(possible)).alias("global_clustering"),
+        F.avg(or_zero(F.try_divide("neighbour_arcs", possible))).alias("average_clustering"),
+    )
+
+
 def _triad_type(sides: tuple[int, ...]) -> str:
     """The type of a triad with at least two linked pairs, from the arcs of its three sides."""
     one_way = [pair if arcs == _FORWARD else pair[::-1] for pair, arcs in zip(_SIDES, sides, strict=True) if arcs in (1, 2)]

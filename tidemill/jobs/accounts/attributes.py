@@ -7,10 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.functions.columns import record
+from tidemill.functions.collections import same_map
+from tidemill.functions.columns import present, record
 from tidemill.functions.numbers import whole_quotient
 from tidemill.functions.text import matching, name_value_pairs
+from tidemill.operators.ordered import Ordered, lag
 from tidemill.operators.profile import profile_columns
+from tidemill.operators.projection import flatten_structs
 from tidemill.sources.formats import CSV, JSON_LINES, ORC, PARQUET
 from tidemill.sources.tables import read_table
 from tidemill.storage import output_path
@@ -61,3 +64,19 @@ def format_round_trip(spark: SparkSession, data_dir: str, *, output: str | None
     ]
     values = "is_upsert", "changed_at", "tier", "credit_limit", "address.street", F.array_size("tags").alias("tag_count")
     return reduce(DataFrame.union, copies).select("file_format", "seq", *values)
+
+
+def account_change_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List, for each upsert of a live account, the attributes that it changed; none means it could have been spared.
+
+    An address is compared field by field. Preferences are compared as maps, so their order does not count.
+    """
+    attributes = "tier", "credit_limit", "address", "tags", "prefs"
+    changes = flatten_structs(read_table(spark, data_dir, "account_changes").select("seq", "account_id", "is_upsert", *attributes))
+    fields = changes.drop("seq", "account_id", "is_upsert").columns
+    paired = Ordered.by(changes, ["account_id"], ["seq"]).add(before=lag(F.when(F.col("is_upsert"), F.struct(*fields)))).rows
+
+    is_same = {field: F.col(field).eqNullSafe(F.col("before")[field]) for field in fields}
+    is_same["prefs"] = same_map(*[F.map_from_entries(name_value_pairs(prefs)) for prefs in ("prefs", "before.prefs")])
+    changed = F.concat_ws(",", *[F.when(~same, field) for field, same in is_same.items()])
+    return paired.where(F.col("is_upsert") & present("before")).select("seq", "account_id", changed.alias("changed_fields"))

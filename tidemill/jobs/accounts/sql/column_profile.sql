@@ -1,3 +1,4 @@
+-- Both tables must have rows.
 WITH numbers AS (
     SELECT 'credit_limit' AS column_name, credit_limit::DOUBLE AS number FROM account_changes
     UNION ALL SELECT 'pos_x', pos_x FROM feature_points

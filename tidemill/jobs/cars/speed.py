@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from functools import partial
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.columns import one_if, present, record
 from tidemill.functions.numbers import whole_quotient
-from tidemill.functions.temporal import MINUTE, SECOND, epoch_ms, window_last_ms, window_start
+from tidemill.functions.temporal import MINUTE, SECOND, epoch_ms, from_epoch_ms, window_last_ms, window_start
 from tidemill.operators.folds import MAX, SUM
 from tidemill.operators.ordered import row_number, running
 from tidemill.operators.scan import Machine
@@ -21,6 +22,7 @@ from tidemill.streaming.microbatch import MicroBatch
 from tidemill.streaming.options import StreamOptions
 from tidemill.streaming.ordered import continue_measures, continue_scan, hold_until
 from tidemill.streaming.run import StreamRun
+from tidemill.streaming.timers import Reaction, TimedProcess, process_with_timers
 from tidemill.streaming.windows import fold_windows
 
 
@@ -114,3 +116,31 @@ def window_median_evictors(
 
     run = StreamRun(spark, stream)
     return run.append_each(run.replay(table.select("seq", "car_id", "speed", "ts")).with_event_time("ts"), summarize)
+
+
+def sustained_speeding_alerts(
+    spark: SparkSession, data_dir: str, *, limit: int = 60, patience_ms: int = 5 * SECOND, stream: StreamOptions | None = None
+) -> DataFrame:
+    """Alert, once per episode, when a car has gone above a speed limit and no slower reading follows in time.
+
+    The first reading above the limit sets a timer, which a reading within the limit deletes.
+    """
+    table = read_table(spark, data_dir, "car_readings").where(present("speed", "ts")).select("seq", "car_id", "speed", "ts")
+
+    def on_reading(episode: dict | None, time_ms: int, seq: int, speed: int) -> Reaction:
+        if speed <= limit:
+            return None, []
+        episode = episode or {"first_seq": seq, "top_speed": speed, "due_ms": time_ms + patience_ms}
+        return {**episode, "top_speed": max(episode["top_speed"], speed)}, []
+
+    def on_timer(episode: dict, due_ms: int) -> Reaction:
+        return {**episode, "due_ms": None}, [(episode["first_seq"], episode["top_speed"], due_ms)]
+
+    watch = TimedProcess(["seq", "speed"], "first_seq long, top_speed int, alerted_at long", on_reading, itemgetter("due_ms"), on_timer)
+
+    def alerts(batch: MicroBatch) -> DataFrame:
+        fired = process_with_timers(batch, batch.rows(), ["car_id"], ["ts", "seq"], watch)
+        return fired.withColumn("alerted_at", from_epoch_ms("alerted_at"))
+
+    run = StreamRun(spark, stream)
+    return run.append_each(run.replay(table).with_event_time("ts"), alerts)

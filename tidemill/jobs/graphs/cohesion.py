@@ -44,6 +44,11 @@ def graph_metrics(spark: SparkSession, data_dir: str, *, edges: str | None = Non
     return triangles.metrics(_read_links(spark, data_dir, edges))
 
 
+def directed_graph_metrics(spark: SparkSession, data_dir: str, *, edges: str | None = None) -> DataFrame:
+    """Summarise the graph with direction in one row: one-way and mutual pairs, degrees, density and clustering."""
+    return triangles.directed_metrics(_read_links(spark, data_dir, edges))
+
+
 def triadic_census(spark: SparkSession, data_dir: str, *, edges: str | None = None) -> DataFrame:
     """Count all triples of vertices by the sixteen ways in which directed edges can join them."""
     mutual, one_way = (F.substring("triad_type", digit, 1).cast("int") for digit in (1, 2))

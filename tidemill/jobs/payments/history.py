@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.columns import one_if, or_zero, present
-from tidemill.functions.numbers import to_cents
+from tidemill.functions.numbers import from_whole_cents, whole_cents
 from tidemill.functions.temporal import HOUR, MINUTE, SECOND
 from tidemill.jobs.payments.monitoring import LARGE_AMOUNT
 from tidemill.operators.folds import SUM
-from tidemill.operators.frames import TimeFrame, frame_totals
+from tidemill.operators.frames import TimeFrame, with_frame_totals
 from tidemill.operators.ordered import Ordered, earlier, lag, lead, overall
 from tidemill.patterns.events import Events
 from tidemill.patterns.runs import rising_streaks
@@ -24,19 +24,19 @@ def account_window_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     ahead, ``around_hour`` an hour back to ten minutes ahead.
     """
     payments = read_table(spark, data_dir, "card_transactions").where(present("account_id", "ts", "amount"))
-    cents = payments.select("seq", "account_id", "ts", to_cents("amount").alias("cents"))
+    cents = payments.select("seq", "account_id", "ts", whole_cents(payments, "amount").alias("cents"))
     neighbours = {"two_back": lag("cents", 2), "one_back": lag("cents"), "one_ahead": lead("cents")}
     history = Ordered.by(cents, ["account_id"], ["ts", "seq"])
-    by_rows = history.add(account_total=overall(SUM, "cents"), spent=earlier(SUM, "cents"), **neighbours).rows.select(
-        "seq",
-        "account_total",
-        (F.col("account_total") - or_zero("spent")).alias("remaining"),
-        sum(map(or_zero, neighbours), F.col("cents")).alias("nearby"),
-    )
-    frames = {"running_total": TimeFrame("cents", None, 0), "around_hour": TimeFrame("cents", -HOUR, 10 * MINUTE)}
-    by_time = frame_totals(cents, cents, ["account_id"], "ts", "seq", frames)
-    sums = "account_total", "running_total", "remaining", "nearby", "around_hour"
-    return by_rows.join(by_time, "seq").select("seq", *[F.col(name).cast("decimal(38,2)") for name in sums])
+    measured = history.add(total=overall(SUM, "cents"), spent=earlier(SUM, "cents"), **neighbours)
+    frames = {"so_far": TimeFrame("cents", None, 0), "around": TimeFrame("cents", -HOUR, 10 * MINUTE)}
+    sums = {
+        "account_total": F.col("total"),
+        "running_total": F.col("so_far"),
+        "remaining": F.col("total") - or_zero("spent"),
+        "nearby": sum(map(or_zero, neighbours), F.col("cents")),
+        "around_hour": F.col("around"),
+    }
+    return with_frame_totals(measured, frames).select("seq", *[from_whole_cents(total).alias(name) for name, total in sums.items()])
 
 
 def rising_spend_streaks(spark: SparkSession, data_dir: str, *, min_length: int = 4) -> DataFrame:
@@ -54,8 +54,14 @@ def rising_spend_streaks(spark: SparkSession, data_dir: str, *, min_length: int
 
 def transactions_near_errors(spark: SparkSession, data_dir: str, *, reach_ms: int = 10 * SECOND) -> DataFrame:
     """Count the payments, and the large ones, made around each error on the site. Only time relates the two."""
-    errors = read_table(spark, data_dir, "site_events").where((F.col("event_name") == "error") & present("ts"))
-    counts = {"transaction_count": one_if(), "large_count": one_if(F.col("amount") > LARGE_AMOUNT)}
-    payments = read_table(spark, data_dir, "card_transactions").where(present("ts")).withColumns(counts)
-    frames = {name: TimeFrame(name, -reach_ms, reach_ms) for name in counts}
-    return frame_totals(errors, payments, [], "ts", "seq", frames).withColumnRenamed("seq", "error_seq")
+    errors = read_table(spark, data_dir, "site_events").where(F.col("event_name") == "error").select("seq", "ts")
+    payments = read_table(spark, data_dir, "card_transactions").select(
+        "seq", "ts", one_if().alias("payments"), one_if(F.col("amount") > LARGE_AMOUNT).alias("large")
+    )
+    timeline = payments.unionByName(errors, allowMissingColumns=True).where(present("ts"))
+    frames = {
+        "transaction_count": TimeFrame("payments", -reach_ms, reach_ms),
+        "large_count": TimeFrame("large", -reach_ms, reach_ms),
+    }
+    counted = with_frame_totals(Ordered.by(timeline, [], ["ts", "seq"]), frames, wanted=F.col("payments").isNull())
+    return counted.select(F.col("seq").alias("error_seq"), *frames)

@@ -13,10 +13,11 @@ from tidemill.functions.text import upper_case
 from tidemill.jobs.shop.channels import CHANNELS
 from tidemill.operators.collect import joined_list, multiset
 from tidemill.operators.frames import value_at_offset
+from tidemill.operators.joins import range_join
 from tidemill.operators.ordered import Ordered, lag, lead, row_number
 from tidemill.operators.ranges import expand_range
 from tidemill.operators.ranking import descending, with_ranks
-from tidemill.plans.lineage import Snapshots
+from tidemill.plans.lineage import Snapshots, materialize
 from tidemill.sources.tables import read_table
 
 
@@ -81,3 +82,18 @@ def product_text_functions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(name, 256).alias("sha256_hex"),
         F.sha2(name, 512).alias("sha512_hex"),
     )
+
+
+def rate_period_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, for each exchange rate, all orders placed while it was in force, and those in its own currency.
+
+    Their ratio shows whether customers move between currencies as rates change.
+    """
+    rates = read_table(spark, data_dir, "rates_history").toDF("rate_seq", "rate_currency", "rate", "valid_from")
+    periods = Ordered.by(rates, ["rate_currency"], ["valid_from", "rate_seq"]).add(valid_until=lead("valid_from")).rows
+    orders = read_table(spark, data_dir, "shop_orders").where(present("ts")).select("ts", "currency")
+    last_ms = F.coalesce(epoch_ms("valid_until") - 1, F.lit(orders.agg(F.max(epoch_ms("ts"))).first()[0]))
+    in_force = range_join(orders, materialize(periods), epoch_ms("ts"), epoch_ms("valid_from"), last_ms)
+    return in_force.groupBy("rate_seq", "rate_currency", "rate").agg(
+        F.count("*").alias("order_count"), F.count_if(F.col("currency") == F.col("rate_currency")).alias("own_currency_count")
+    )

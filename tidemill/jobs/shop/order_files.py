@@ -1,4 +1,4 @@
-"""Orders that land as daily CSV files with the fields ``user_id,product,amount,ts``."""
+"""Orders that land as daily CSV files."""
 
 from __future__ import annotations
 
@@ -7,27 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.functions.columns import once, one_if, present, record
-from tidemill.functions.temporal import SECOND, parse_time, window_last_ms, window_start
-from tidemill.functions.text import csv_fields, parse_integer
+from tidemill.functions.columns import one_if, present
+from tidemill.functions.temporal import SECOND, window_last_ms, window_start
 from tidemill.operators.folds import SUM
 from tidemill.plans.lineage import materialize
 from tidemill.plans.sizing import spread_few_files
 from tidemill.sources.formats import PARQUET
-from tidemill.sources.lines import read_loaded_lines
+from tidemill.sources.lines import parse_csv_lines, read_loaded_lines
 from tidemill.streaming.microbatch import MicroBatch
 from tidemill.streaming.options import StreamOptions
 from tidemill.streaming.run import StreamRun
 from tidemill.streaming.windows import RowWatermarks, fold_windows
 
-
-def parse_order_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed struct ``order``, which is null for a malformed line. Only the time must be filled in."""
-    user_id, product, amount, time = (F.col("_fields")[index] for index in range(4))
-    order = {"user_id": parse_integer(user_id), "product": product, "amount": parse_integer(amount), "ts": parse_time(time)}
-    is_valid = (user_id.isNull() | present(order["user_id"])) & (amount.isNull() | present(order["amount"])) & present(order["ts"])
-    split = lines.withColumn("_fields", once(csv_fields("line_text", 4)))
-    return split.withColumn("order", once(F.when(is_valid, record(**order)))).drop("_fields")
+ORDER_SCHEMA = "user_id int, product string, amount int, ts timestamp_ntz not null"
 
 
 def order_csv_import(
@@ -45,7 +37,8 @@ def order_csv_import(
     """
     line = F.col("line_text")
     lines = read_loaded_lines(spark, data_dir, include, exclude).where((F.col("line_no") != 1) & (line != "") & ~line.startswith("#"))
-    parsed = materialize(parse_order_lines(spread_few_files(lines)).withColumn("line_text", F.when(~present("order"), line)))
+    typed = parse_csv_lines(spread_few_files(lines), ORDER_SCHEMA, "order")
+    parsed = materialize(typed.withColumn("line_text", F.when(~present("order"), line)))
     accepted = PARQUET.store(parsed.where(present("order")).select("seq", "order.*"), output)
     rejected = PARQUET.store(parsed.where(~present("order")).drop("order"), rejects)
     return accepted.select("seq", F.lit(True).alias("accepted"), *accepted.drop("seq").columns).unionByName(
@@ -71,7 +64,8 @@ def order_window_report(
     window_end = window_last_ms("window_start", window_ms)
 
     def report(batch: MicroBatch) -> DataFrame:
-        orders = batch.cache(parse_order_lines(batch.rows()).where(present("order")).select("seq", "order.*").drop("user_id"))
+        parsed = parse_csv_lines(batch.rows(), ORDER_SCHEMA, "order")
+        orders = batch.cache(parsed.where(present("order")).select("seq", "order.*").drop("user_id"))
         watermarks = RowWatermarks.assign(batch, orders, "ts", "seq", delay_ms)
         windowed = watermarks.rows.withColumns(
             {"window_start": window_start("ts", window_ms), "orders": one_if(), "amount": F.col("amount").cast("long")}
@@ -83,4 +77,4 @@ def order_window_report(
         )
 
     run = StreamRun(spark, stream)
-    return run.append_each(run.replay(lines), report, run.sink(path=output))
+    return run.append_each(run.replay(lines, wide=True), report, run.sink(path=output))

@@ -18,7 +18,7 @@ from tidemill.sources.tables import read_table
 from tidemill.streaming.joins import temporal_join
 from tidemill.streaming.microbatch import MicroBatch
 from tidemill.streaming.options import StreamOptions
-from tidemill.streaming.ordered import continue_frame_totals, continue_measures, hold_until
+from tidemill.streaming.ordered import continue_frame_totals, continue_measures, hold_until, take_arrivals
 from tidemill.streaming.run import StreamRun
 from tidemill.streaming.updating import TOTAL, revise, update_totals
 from tidemill.streaming.windows import fold_windows
@@ -80,8 +80,8 @@ def stream_running_totals(spark: SparkSession, data_dir: str, *, stream: StreamO
     def attach_totals(batch: MicroBatch) -> DataFrame:
         due = hold_until(batch, batch.rows(), epoch_ms("ts"))
         placed = continue_measures(batch, due, ["product"], ["ts", "seq"], by_rows)
-        totals = continue_frame_totals(batch, due, ["product"], "ts", "seq", by_time)
-        return placed.join(totals, "seq").select("seq", "product", "sort_no", *by_time, last_three)
+        totals = continue_frame_totals(batch, batch.cache(placed), ["product"], ["ts", "seq"], by_time)
+        return totals.select("seq", "product", "sort_no", *by_time, last_three)
 
     run = StreamRun(spark, stream)
     amounts = orders.select("seq", "product", "ts", or_zero("amount").cast("long").alias("amount"))
@@ -123,3 +123,12 @@ def currency_temporal_join(spark: SparkSession, data_dir: str, *, stream: Stream
         "rates": run.replay(rates, "rates", arrival="rate_seq").with_event_time("valid_from"),
     }
     return run.append_each(sources, convert)
+
+
+def stream_repeat_orders(
+    spark: SparkSession, data_dir: str, *, skip: int = 1, count: int = 2, stream: StreamOptions | None = None
+) -> DataFrame:
+    """Pick each user's second and third order as they arrive, the ones that a loyalty offer goes out with."""
+    orders = read_table(spark, data_dir, "shop_orders").where(present("user_id")).select("seq", "user_id", "product")
+    run = StreamRun(spark, stream)
+    return run.append_each(run.replay(orders), lambda batch: take_arrivals(batch, batch.rows(), ["user_id"], "seq", count, skip))

@@ -7,18 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.functions.columns import all_of, once, present
-from tidemill.functions.text import base64_text, lower_case, pad_left, parse_natural, split_exactly
+from tidemill.functions.columns import all_of
+from tidemill.functions.text import base64_text, lower_case, pad_left
 from tidemill.functions.urls import url_host, url_parameter, url_path
 from tidemill.sources.formats import delimited
-from tidemill.sources.lines import read_lines
+from tidemill.sources.lines import read_lines, split_lines
 from tidemill.sources.tables import read_table
 
-
-def _bar_delimited(lines: DataFrame, *columns: str) -> DataFrame:
-    """The lines that have exactly these columns between vertical bars."""
-    split = lines.select(once(split_exactly("line_text", "|", len(columns))).alias("fields")).where(present("fields"))
-    return split.select(*[F.col("fields")[index].alias(name) for index, name in enumerate(columns)])
+DOCUMENT_SCHEMA = "url string, text string"
+RANK_SCHEMA = "page_rank int, url string, avg_seconds int"
+VISIT_SCHEMA = "address string, url string, date string"
 
 
 def web_log_analysis(
@@ -34,14 +32,13 @@ def web_log_analysis(
     output: str | None = None,
 ) -> DataFrame:
     """Find the well-ranked pages that hold all keywords and yet had no visit in a year."""
-    pages = _bar_delimited(read_lines(spark, data_dir, "weblog/documents", documents), "url", "text")
-    ranked = _bar_delimited(read_lines(spark, data_dir, "weblog/ranks", ranks), "page_rank", "url", "avg_seconds")
-    visited = _bar_delimited(read_lines(spark, data_dir, "weblog/visits", visits), "address", "url", "date")
+    pages = split_lines(read_lines(spark, data_dir, "weblog/documents", documents), DOCUMENT_SCHEMA, "|")
+    ranked = split_lines(read_lines(spark, data_dir, "weblog/ranks", ranks), RANK_SCHEMA, "|")
+    visited = split_lines(read_lines(spark, data_dir, "weblog/visits", visits), VISIT_SCHEMA, "|")
 
     relevant = pages.where(all_of(F.col("text").contains(keyword) for keyword in keywords)).select("url").distinct()
     seen = visited.where(F.col("date").startswith(f"{year}-")).select("url").distinct()
-    numbers = ranked.select("url", *[parse_natural(name).alias(name) for name in ("page_rank", "avg_seconds")])
-    good = numbers.where((F.col("page_rank") > rank_above) & present("avg_seconds")).distinct()
+    good = ranked.where(F.col("page_rank") > rank_above).distinct()
     return delimited("|").store(good.join(relevant, "url").join(seen, "url", "anti"), output)
 
 

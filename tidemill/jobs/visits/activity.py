@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.columns import is_true, one_if, present
-from tidemill.functions.temporal import MINUTE, SECOND, epoch_ms, plus_ms
+from tidemill.functions.temporal import DAY, MINUTE, SECOND, epoch_ms, plus_ms
 from tidemill.operators.folds import MAX, SUM
 from tidemill.operators.ordered import earlier
 from tidemill.operators.sessions import END, event_spans
@@ -109,3 +109,17 @@ def wall_clock_windows(
     counts = stamped.groupBy(tumbling("processed_at", window_ms), "event_name").agg(F.count("*").alias("event_count"))
     firings = counts.select(start_of().alias("window_start"), "event_name", "event_count")
     return latest_updates(run, firings, ["window_start", "event_name"], interval=f"{firing_ms} milliseconds")
+
+
+def daily_event_activity(spark: SparkSession, data_dir: str, *, stream: StreamOptions | None = None) -> DataFrame:
+    """Report each closed day of the tracking events: their number and value, and exactly how many users had any.
+
+    Spark has no ``COUNT(DISTINCT)`` on streams. A day is first aggregated per user, and those rows are counted.
+    """
+    events = read_table(spark, data_dir, "events").where(present("ts")).select("event_id", "ts", "user_id", "value")
+    run = StreamRun(spark, stream)
+    timed = run.replay(events, arrival="event_id").with_event_time("ts").watermarked()
+    users = timed.groupBy(tumbling("ts", DAY), "user_id").agg(F.count("*").alias("events"), F.sum("value").alias("value"))
+    figures = {"event_count": F.sum("events"), "total_value": F.sum("value"), "active_users": F.count("user_id")}
+    days = users.groupBy("window").agg(*[figure.alias(name) for name, figure in figures.items()])
+    return run.append(days.select(start_of().alias("day_start"), *figures))

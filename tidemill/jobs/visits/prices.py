@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import heapq
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from tidemill.functions.aggregates import weighted_average
 from tidemill.functions.columns import present
 from tidemill.functions.temporal import epoch_ms
 from tidemill.functions.text import parse_natural, split_exactly, utf8_text
+from tidemill.operators.changelog import apply_changes
 from tidemill.operators.joins import AsOf
+from tidemill.operators.user_aggregates import UserAggregate
 from tidemill.plans.sizing import broadcast_if_small
 from tidemill.sources.tables import read_table, read_topic
 from tidemill.streaming.joins import VALID_UNTIL, validity_periods
@@ -17,6 +21,7 @@ from tidemill.streaming.microbatch import MicroBatch
 from tidemill.streaming.options import StreamOptions
 from tidemill.streaming.ordered import hold_until
 from tidemill.streaming.run import StreamRun
+from tidemill.streaming.updating import revise
 
 
 def parse_rule_changes(records: DataFrame) -> DataFrame:
@@ -59,3 +64,28 @@ def weighted_average_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return averages.select(
         "visitor_id", "event_name", F.col("average.weight").alias("total_volume"), F.col("average.mean").alias("weighted_price")
     )
+
+
+def highest_distinct(value: str, count: int) -> UserAggregate:
+    """A table aggregate: one row for each of a group's highest distinct values, with its ``place_no``."""
+    return UserAggregate(
+        inputs=[value],
+        columns=f"place_no int, {value} double",
+        start=lambda number: [number],
+        merge=lambda left, right: heapq.nlargest(count, {*left, *right}),
+        emit=lambda highest: enumerate(highest, start=1),
+    )
+
+
+def daily_price_podium(spark: SparkSession, data_dir: str, *, places: int = 2, stream: StreamOptions | None = None) -> DataFrame:
+    """Keep the highest distinct prices per day and kind of event up to date. The result is the net of all changes."""
+    events = read_table(spark, data_dir, "site_events").where(present("ts", "event_name", "price"))
+    podium = highest_distinct("price", places)
+
+    def update(batch: MicroBatch) -> DataFrame:
+        partials = batch.with_state("podiums", podium.partials(batch.rows(), ["event_day", "event_name"]))
+        return revise(batch, podium.results(batch.save("podiums", podium.merged(partials))))
+
+    run = StreamRun(spark, stream)
+    source = run.replay(events.select("seq", F.to_date("ts").alias("event_day"), "event_name", "price"))
+    return apply_changes(run.append_each(source, update))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.functions.columns import or_zero
@@ -13,6 +13,8 @@ from tidemill.functions.temporal import epoch_ms
 from tidemill.operators.folds import SUM
 from tidemill.operators.joins import join_on
 from tidemill.operators.ordered import Ordered, running
+from tidemill.plans.lineage import materialize
+from tidemill.plans.slices import SLICE
 
 
 @dataclass(frozen=True)
@@ -31,32 +33,51 @@ class TimeFrame:
         """The offsets at which running totals are needed: the frame's end and what precedes it."""
         return (self.upper_ms,) if self.lower_ms is None else (self.upper_ms, self.lower_ms - 1)
 
+    def total(self, total_until: Callable[[str, int], Column]) -> Column:
+        end, *start = [or_zero(total_until(self.column, edge)) for edge in self.edges]
+        return end - start[0] if start else end
 
-def frame_totals(
-    probes: DataFrame, points: DataFrame, keys: Sequence[str], time: str, row_id: str, frames: Mapping[str, TimeFrame]
-) -> DataFrame:
-    """For each probe's ``row_id``, the sums over the points of the same key within each frame.
 
-    Both inputs have the keys, a non-null time and the id; they may be the same table. A frame's sum
-    is the difference of two running totals, so no pair of a probe and a point is ever formed and
-    the work does not depend on how many points a frame holds. Sum integers or decimals: differences
-    of doubles lose precision. An empty frame gives 0.
+def with_frame_totals(history: Ordered, frames: Mapping[str, TimeFrame], wanted: Column | None = None) -> DataFrame:
+    """Add the sum over each frame to all rows, or to only the ``wanted`` ones; an empty frame gives 0.
+
+    The history is ordered by a non-null time and an id that is unique among the wanted rows. A frame's sum
+    is the difference of two running totals, so the work does not depend on how many rows a frame holds.
+    Sum integers or decimals: differences of doubles lose precision.
     """
+    time, row_id = history.order
+    wanted = F.lit(True) if wanted is None else wanted
+    by_time = Window.partitionBy(*history.groups).orderBy(epoch_ms(time))
+
+    def total_until(column: str, edge: int) -> Column:
+        return F.sum(column).over(by_time.rangeBetween(Window.unboundedPreceding, edge))
+
+    totals = {name: frame.total(total_until) for name, frame in frames.items()}
+    whole = history.where(F.col(SLICE).isNull()).derive(**totals).rows.where(wanted)
+    if not history.chains:
+        return whole
+    hot = history.where(F.col(SLICE).isNotNull()).rows
+    read = hot.where(wanted).join(_read_totals(hot, history, frames, wanted), row_id)
+    return whole.unionByName(read) if history.keys else read
+
+
+def _read_totals(rows: DataFrame, history: Ordered, frames: Mapping[str, TimeFrame], wanted: Column) -> DataFrame:
+    """A frame of a hot key may end in any slice, so each edge is sent there as a row that reads the total."""
+    keys, (time, row_id) = history.keys, history.order
     columns = sorted({frame.column for frame in frames.values()})
     edges = sorted({edge for frame in frames.values() for edge in frame.edges})
-    amounts = points.select(*keys, row_id, epoch_ms(time).alias("_at"), *columns)
-    readings = probes.select(*keys, row_id, time, F.explode(F.lit(edges)).alias("_edge")).select(
-        *keys, row_id, (epoch_ms(time) + F.col("_edge")).alias("_at"), "_edge"
-    )
-    # Points have no edge, so they sort before the readings of the same millisecond.
-    timeline = Ordered.by(amounts.unionByName(readings, allowMissingColumns=True), keys, ["_at", "_edge", row_id])
-    totals = timeline.add(**{column: running(SUM, column) for column in columns}).where(F.col("_edge").isNotNull())
-
-    def total(frame: TimeFrame) -> Column:
-        end, *start = [or_zero(F.max(F.when(F.col("_edge") == edge, F.col(frame.column)))) for edge in frame.edges]
-        return end - start[0] if start else end
-
-    return totals.rows.groupBy(row_id).agg(*[total(frame).alias(name) for name, frame in frames.items()])
+    amounts = rows.select(*keys, row_id, epoch_ms(time).alias("_at"), *columns)
+    readings = rows.where(wanted).withColumn("_edge", F.explode(F.lit(edges)))
+    readings = readings.select(*keys, row_id, (epoch_ms(time) + F.col("_edge")).alias("_at"), "_edge")
+    timeline = materialize(amounts.unionByName(readings, allowMissingColumns=True))
+    # Amounts have no edge, so they sort before the readings of the same millisecond.
+    summed = Ordered.by(timeline, keys, ["_at", "_edge", row_id]).add(**{name: running(SUM, name) for name in columns})
+
+    def total_until(column: str, edge: int) -> Column:
+        return F.max(F.when(F.col("_edge") == edge, F.col(column)))
+
+    totals = [frame.total(total_until).alias(name) for name, frame in frames.items()]
+    return summed.rows.where(F.col("_edge").isNotNull()).groupBy(row_id).agg(*totals)
 
 
 def value_at_offset(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.columns import all_of, present
@@ -13,6 +13,7 @@ from tidemill.functions.numbers import floor_quotient
 from tidemill.functions.temporal import epoch_ms
 from tidemill.operators.folds import LAST
 from tidemill.operators.ordered import Ordered, running
+from tidemill.plans.tiles import tiled_join
 
 
 def join_on(
@@ -67,15 +68,11 @@ def interval_join(left: DataFrame, right: DataFrame, interval: Interval, how: st
 
     width = interval.upper_ms - interval.lower_ms + 1
     left_ms, right_ms = epoch_ms(interval.left_time), epoch_ms(interval.right_time)
-    reach = F.sequence(floor_quotient(right_ms - interval.upper_ms, width), floor_quotient(right_ms - interval.lower_ms, width))
-    twins = {key: f"_right_{key}" for key in interval.keys}
-    offered = right.withColumn("_bucket", F.explode(reach)).withColumnsRenamed(twins)
-    condition = (
-        all_of(F.col(key) == F.col(twin) for key, twin in twins.items())
-        & (floor_quotient(left_ms, width) == F.col("_bucket"))
-        & (right_ms - left_ms).between(interval.lower_ms, interval.upper_ms)
-    )
-    return left.join(offered, condition, how).drop("_bucket", *twins.values())
+    reach = [floor_quotient(right_ms - bound, width) for bound in (interval.upper_ms, interval.lower_ms)]
+    seeking = left.withColumn("_bucket", floor_quotient(left_ms, width))
+    offered = right.withColumn("_bucket", F.explode(F.sequence(*reach)))
+    is_near = (right_ms - left_ms).between(interval.lower_ms, interval.upper_ms)
+    return tiled_join(seeking, offered, [*interval.keys, "_bucket"], is_near, how).drop("_bucket")
 
 
 @dataclass(frozen=True)
@@ -114,3 +111,22 @@ def asof_join(rows: DataFrame, versions: DataFrame, asof: AsOf, how: str = "inne
     seen = Ordered.by(timeline, asof.keys, [asof.time, "_reads", "_order"]).add(_version=running(LAST, "_version"))
     joined = seen.rows.where("_reads")
     return (joined.where(present("_version")) if how == "inner" else joined).select(*rows.columns, "_version.*")
+
+
+def range_join(points: DataFrame, ranges: DataFrame, value: Column, first: Column, last: Column) -> DataFrame:
+    """Join each point with the ranges whose integers ``first`` to ``last`` hold its ``value``, without any key.
+
+    A range is filed under the one or two bins it touches on the grid of the next power of two above its
+    length, and a point looks into its own bin of each grid in use. So ranges of any length can be mixed, and
+    neither side has to be small.
+    """
+
+    def bin_of(number: Column) -> Column:
+        return F.call_function("shiftright", number.cast("long"), F.col("_grid"))
+
+    length = last.cast("double") - first + 1
+    graded = ranges.where(first <= last).withColumn("_grid", F.least(F.ceil(F.log2(length)), F.lit(63)).cast("int"))
+    grids = [grid for (grid,) in graded.select("_grid").distinct().collect()]
+    filed = graded.withColumn("_bin", F.explode(F.sequence(bin_of(first), bin_of(last))))
+    seeking = points.withColumn("_grid", F.explode(F.lit(grids).cast("array<int>"))).withColumn("_bin", bin_of(value))
+    return tiled_join(seeking, filed, ["_grid", "_bin"], value.between(first, last)).drop("_grid", "_bin")

@@ -18,24 +18,31 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidemill.functions.columns import ColumnLike, as_column
-from tidemill.operators.folds import SUM, Fold
+from tidemill.functions.columns import ColumnLike, any_of, as_column, record
+from tidemill.operators.folds import FIRST, LAST, SUM, Fold
 from tidemill.plans.sizing import pin_small
 from tidemill.plans.slices import SLICE, position_of, slice_hot_keys
 
+# How many rows of the same slice lie before and after a row.
+_ROWS_BEFORE = "_rows_before"
+_ROWS_AFTER = "_rows_after"
+
 
 @dataclass(frozen=True)
 class Partitioned:
-    """The windows over one partitioning: unsorted, first to last, and last to first."""
+    """The windows over one partitioning, first to last and last to first."""
 
-    whole: WindowSpec
     forward: WindowSpec
     backward: WindowSpec
 
     @classmethod
     def by(cls, keys: Sequence[str], order: Sequence[str]) -> Partitioned:
         whole = Window.partitionBy(*keys)
-        return cls(whole, whole.orderBy(*order), whole.orderBy(*[F.desc(name) for name in order]))
+        return cls(whole.orderBy(*order), whole.orderBy(*[F.desc(name) for name in order]))
+
+    @property
+    def entire(self) -> WindowSpec:
+        return self.forward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 class Measure(ABC):
@@ -60,7 +67,7 @@ class Measure(ABC):
         """What a slice needs to know, from the summaries of its key's slices."""
 
     @abstractmethod
-    def corrected(self, carry: Column, rows: Partitioned) -> Column:
+    def corrected(self, local: Column, carry: Column) -> Column:
         """The result over all of the key's rows. The carry is null for a key that is whole."""
 
 
@@ -84,8 +91,7 @@ class Cumulative(Measure):
     def carry(self, summary: Column, slices: Partitioned) -> Column:
         return replace(self, value=summary, with_current=False).within(slices)
 
-    def corrected(self, carry: Column, rows: Partitioned) -> Column:
-        local = self.within(rows)
+    def corrected(self, local: Column, carry: Column) -> Column:
         return self.fold.merge(local, carry) if self.ahead else self.fold.merge(carry, local)
 
 
@@ -97,8 +103,7 @@ class Overall(Measure):
     value: Column
 
     def within(self, rows: Partitioned) -> Column:
-        frame = rows.forward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return self.fold.aggregate(self.value).over(frame)
+        return self.fold.aggregate(self.value).over(rows.entire)
 
     def summary(self, contribution: Column, position: Column) -> Column:
         return self.fold.of_group(contribution, position)
@@ -106,13 +111,16 @@ class Overall(Measure):
     def carry(self, summary: Column, slices: Partitioned) -> Column:
         return replace(self, value=summary).within(slices)
 
-    def corrected(self, carry: Column, rows: Partitioned) -> Column:
-        return F.coalesce(carry, self.within(rows))
+    def corrected(self, local: Column, carry: Column) -> Column:
+        return F.coalesce(carry, local)
 
 
 @dataclass(frozen=True)
 class Shifted(Measure):
-    """The value ``offset`` rows further on, or back if negative. Slices pass on their edge rows."""
+    """The value ``offset`` rows further on, or back if negative.
+
+    A slice passes on the values at its edge, nearest first, each in a struct so that null is a value too.
+    """
 
     value: Column
     offset: int
@@ -120,28 +128,24 @@ class Shifted(Measure):
     def within(self, rows: Partitioned) -> Column:
         return F.lead(self.value, self.offset).over(rows.forward)
 
-    def _span(self, rows: Partitioned, near: int, far: int) -> WindowSpec:
-        """The rows from ``near`` to ``far`` places away, in the direction of the offset."""
-        return rows.forward.rowsBetween(near, far) if self.offset > 0 else rows.forward.rowsBetween(-far, -near)
-
     def contribution(self, rows: Partitioned) -> Column:
-        boxed = F.struct(self.value.alias("value"))
-        if abs(self.offset) == 1:
+        boxed, step = record(value=self.value), 1 if self.offset > 0 else -1
+        if self.offset == step:
             return F.array(boxed)
-        return F.collect_list(boxed).over(self._span(rows, 0, abs(self.offset) - 1))
+        at_edge = F.lead(boxed, -step).over(rows.forward).isNull()
+        inner = [F.lead(boxed, offset).over(rows.forward) for offset in range(step, self.offset, step)]
+        return F.when(at_edge, F.array(boxed, *inner))
 
     def summary(self, contribution: Column, position: Column) -> Column:
-        return (F.min_by if self.offset > 0 else F.max_by)(contribution, position)
+        return F.array_compact((FIRST if self.offset > 0 else LAST).of_group(contribution, position))
 
     def carry(self, summary: Column, slices: Partitioned) -> Column:
-        distance = abs(self.offset)
-        edge = F.flatten(F.collect_list(summary).over(self._span(slices, 1, distance)))
-        return F.slice(edge if self.offset > 0 else F.reverse(edge), 1, distance)
+        onward = (slices.forward if self.offset > 0 else slices.backward).rowsBetween(1, abs(self.offset))
+        return F.slice(F.flatten(F.collect_list(summary).over(onward)), 1, abs(self.offset))
 
-    def corrected(self, carry: Column, rows: Partitioned) -> Column:
-        distance = abs(self.offset)
-        missing = distance - F.count(F.lit(1)).over(self._span(rows, 1, distance)).cast("int")
-        return F.when(missing == 0, self.within(rows)).otherwise(F.get(carry, missing - 1)["value"])
+    def corrected(self, local: Column, carry: Column) -> Column:
+        missing = abs(self.offset) - F.col(_ROWS_AFTER if self.offset > 0 else _ROWS_BEFORE)
+        return F.when(missing <= 0, local).otherwise(F.get(carry, missing.cast("int") - 1)["value"])
 
 
 def running(fold: Fold, value: ColumnLike) -> Cumulative:
@@ -231,29 +235,37 @@ class Ordered:
     def add(self, **measures: Measure) -> Ordered:
         """Add or replace one column per measure."""
         windows = Partitioned.by(self.groups, self.order)
-        plain = self.sliced.withColumns({name: measure.within(windows) for name, measure in measures.items()})
+        within = {name: measure.within(windows) for name, measure in measures.items()}
+        plain = self.sliced.withColumns(within)
         if not self.chains:
             return replace(self, sliced=plain)
+
+        place = F.row_number().over(windows.forward)
+        local = self.sliced.select(
+            "*",
+            (place - 1).alias(_ROWS_BEFORE),
+            (F.count("*").over(windows.entire) - place).alias(_ROWS_AFTER),
+            *[value.alias(f"_local_{name}") for name, value in within.items()],
+        )
         types = dict(plain.dtypes)
         corrected = {
-            name: measure.corrected(F.col("_carry")[name], windows).cast(types[name])
+            name: measure.corrected(F.col(f"_local_{name}"), F.col(f"_carry_{name}")).cast(types[name])
             for name, measure in measures.items()
         }
-        carried = self.sliced.join(F.broadcast(self._carries(measures, windows)), SLICE, "left")
+        carried = local.join(F.broadcast(self._carries(measures, windows)), SLICE, "left")
         return replace(self, sliced=carried.withColumns(corrected).select(*plain.columns))
 
     def _carries(self, measures: Mapping[str, Measure], windows: Partitioned) -> DataFrame:
         """One row per slice, so its size is bounded by the cluster's width."""
-        offered = self.sliced.where(F.col(SLICE).isNotNull()).select(
-            SLICE,
-            position_of(self.order).alias("_position"),
-            F.struct(*[measure.contribution(windows).alias(name) for name, measure in measures.items()]).alias("_offer"),
-        )
-        summaries = offered.groupBy(SLICE).agg(
-            *[measure.summary(F.col("_offer")[name], F.col("_position")).alias(name) for name, measure in measures.items()]
-        )
-        owners = pa.Table.from_pylist([{SLICE: number, "_chain": chain.start} for chain in self.chains for number in chain])
-        slices = Partitioned.by(["_chain"], [SLICE])
-        carry = F.struct(*[measure.carry(F.col(name), slices).alias(name) for name, measure in measures.items()])
-        chained = summaries.join(F.broadcast(self.sliced.sparkSession.createDataFrame(owners)), SLICE)
-        return pin_small(chained.select(SLICE, carry.alias("_carry")), owners.num_rows)
+        named = {f"_carry_{name}": measure for name, measure in measures.items()}
+        position, slices = F.col("_position"), Partitioned.by(["_chain"], [SLICE])
+        contributions = [measure.contribution(windows).alias(name) for name, measure in named.items()]
+        summaries = [measure.summary(F.col(name), position).alias(name) for name, measure in named.items()]
+        carries = [measure.carry(F.col(name), slices).alias(name) for name, measure in named.items()]
+
+        hot = self.sliced.where(F.col(SLICE).isNotNull())
+        offered = hot.select(SLICE, position_of(self.order).alias("_position"), *contributions)
+        summarized = offered.where(any_of(F.col(name).isNotNull() for name in named)).groupBy(SLICE).agg(*summaries)
+        owners = [{SLICE: number, "_chain": chain.start} for chain in self.chains for number in chain]
+        chained = hot.sparkSession.createDataFrame(pa.Table.from_pylist(owners)).join(summarized, SLICE, "left")
+        return pin_small(chained.select(F.col(SLICE).cast("int"), *carries), len(owners))

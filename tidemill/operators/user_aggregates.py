@@ -1,0 +1,85 @@
+"""Aggregates written in Python, run in phases like the built-in ones.
+
+Spark gives a grouped Python function all rows of a group at once. Here each task first folds its own rows
+into accumulators, and only those are shuffled, so a hot key costs no more than any other.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StructType
+
+_ACCUMULATOR = "accumulator"
+_MERGE_LANES = 256
+
+
+@dataclass(frozen=True)
+class UserAggregate:
+    """An aggregate that may give any number of rows per group.
+
+    Attributes:
+        inputs: The columns that ``start`` gets.
+        columns: The schema of the result rows.
+        start: The accumulator for a single row: a small value that survives a trip through JSON.
+        merge: Combines two accumulators, in any order.
+        emit: The result rows of an accumulator.
+    """
+
+    inputs: Sequence[str]
+    columns: str
+    start: Callable[..., Any]
+    merge: Callable[[Any, Any], Any]
+    emit: Callable[[Any], Iterable[tuple]]
+
+    def over(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The result rows per key of a table."""
+        return self.results(self.merged(self.partials(rows, keys)))
+
+    def partials(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """One accumulator per key and Arrow batch. Keys are flat columns, at least one."""
+        start, merge, width = self.start, self.merge, len(keys)
+
+        def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                accumulators, examples = {}, {}
+                for index, values in enumerate(zip(*[column.to_pylist() for column in batch.columns], strict=True)):
+                    key, single = values[:width], start(*values[width:])
+                    accumulators[key] = merge(accumulators[key], single) if key in examples else single
+                    examples[key] = index
+                groups = batch.select(range(width)).take(list(examples.values()))
+                yield groups.append_column(_ACCUMULATOR, pa.array(map(json.dumps, accumulators.values()), pa.string()))
+
+        inputs = [F.col(column).alias(f"_input_{index}") for index, column in enumerate(self.inputs)]
+        return rows.select(*keys, *inputs).mapInArrow(fold, rows.select(*keys).schema.toNullable().add(_ACCUMULATOR, "string"))
+
+    def merged(self, partials: DataFrame) -> DataFrame:
+        """One accumulator per key. It can be stored, and merged again with the partials of later rows."""
+        merge, keys = self.merge, partials.drop(_ACCUMULATOR).columns
+
+        @F.arrow_udf("string")
+        def merge_all(lists: pa.Array) -> pa.Array:
+            return pa.array([json.dumps(reduce(merge, map(json.loads, texts))) for texts in lists.to_pylist()], pa.string())
+
+        # A hot key has an accumulator from every batch of every task, so they are merged in two levels.
+        combined = merge_all(F.collect_list(_ACCUMULATOR)).alias(_ACCUMULATOR)
+        lanes = partials.withColumn("_lane", F.spark_partition_id() % _MERGE_LANES).groupBy(*keys, "_lane").agg(combined)
+        return lanes.groupBy(*keys).agg(combined)
+
+    def results(self, merged: DataFrame) -> DataFrame:
+        emit, rows_type = self.emit, ArrayType(StructType.fromDDL(self.columns))
+        arrow_type = to_arrow_type(rows_type)
+
+        @F.arrow_udf(rows_type)
+        def emit_all(texts: pa.Array) -> pa.Array:
+            return pa.array([list(emit(json.loads(text))) for text in texts.to_pylist()], arrow_type)
+
+        return merged.select(*merged.drop(_ACCUMULATOR).columns, F.inline(emit_all(_ACCUMULATOR)))

@@ -14,11 +14,11 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.columns import all_of, is_true, present, record, tagged_rows
+from tidemill.functions.columns import all_of, any_of, is_true, one_if, or_zero, present, record, tagged_rows
 from tidemill.functions.numbers import whole_quotient
-from tidemill.operators.folds import MIN
+from tidemill.operators.folds import MIN, SUM
 from tidemill.operators.joins import join_on
-from tidemill.operators.ordered import Ordered, lag, lead, remaining, row_number
+from tidemill.operators.ordered import Ordered, earlier, lag, lead, remaining, row_number
 from tidemill.operators.scan import Machine, scan
 from tidemill.patterns.events import Events, Step
 from tidemill.plans.lineage import materialize
@@ -96,7 +96,7 @@ def best_matches(events: Events, steps: Sequence[Step], skips: Mapping[str, Skip
     if steps[0].least < 1:
         raise ValueError("a pattern must start with a step that is not optional")
     rows = events.resumed(name, events.rows.withColumn("_rules", F.lit(list(skips))))
-    evaluated = _evaluate(events.ordered(rows), steps, events.may_continue)
+    evaluated = _evaluate(_stretches(events.ordered(rows), steps), steps, events.may_continue)
     evaluated = replace(evaluated, sliced=events.shared(evaluated.sliced))
 
     match = F.col(_REST)
@@ -106,7 +106,8 @@ def best_matches(events: Events, steps: Sequence[Step], skips: Mapping[str, Skip
         .derive(**{RULE: F.explode("_rules")})
         .derive(_resume=F.when(match["_open"], _NEVER).otherwise(resume))
     )
-    by_rule = [*events.keys, RULE]
+    keys = list(evaluated.keys)
+    by_rule = [*keys, RULE]
     if candidates.chains:
         candidates = Ordered.by(materialize(candidates.rows), by_rule, ["_place"])
     else:
@@ -114,9 +115,9 @@ def best_matches(events: Events, steps: Sequence[Step], skips: Mapping[str, Skip
     chosen = events.shared(scan(candidates, Machine(_choose, ["_place", "_resume"], "boolean")))
 
     # Each rule starts afresh at the first undecided match that it reached.
-    stops = chosen.where(match["_open"]).groupBy(*events.keys).agg(F.collect_list(F.struct(RULE, "_place")).alias("_stops"))
+    stops = chosen.where(match["_open"]).groupBy(*keys).agg(F.collect_list(F.struct(RULE, "_place")).alias("_stops"))
     still_open = F.filter("_stops", lambda stop: stop["_place"] <= F.col("_place"))[RULE]
-    undecided = join_on(evaluated.rows, stops, events.keys, null_safe=events.keys).withColumn("_rules", still_open)
+    undecided = join_on(evaluated.rows, stops, keys, null_safe=keys).withColumn("_rules", still_open)
     events.postpone(name, undecided.where(F.size("_rules") > 0).select(*rows.columns))
 
     def reported(event: Column) -> Column:
@@ -128,7 +129,19 @@ def best_matches(events: Events, steps: Sequence[Step], skips: Mapping[str, Skip
         for part in [match[step.name]]
     ]
     ends = [reported(match[end]).alias(end) for end in ("first", "last")]
-    return chosen.where(~match["_open"]).select(*by_rule, *ends, *taken)
+    return chosen.where(~match["_open"]).select(*events.keys, RULE, *ends, *taken)
+
+
+def _stretches(history: Ordered, steps: Sequence[Step]) -> Ordered:
+    """Cut hot keys after every event that fits no step, which no match can span.
+
+    The stretches are matched as keys of their own, so the many passes that follow rarely need slices.
+    """
+    if not history.chains:
+        return history
+    fits_nothing = ~is_true(any_of(condition for step in steps for condition in step.conditions))
+    cut = history.add(_stretch=earlier(SUM, one_if(fits_nothing))).derive(_stretch=or_zero("_stretch"))
+    return Ordered.by(materialize(cut.rows), [*history.keys, "_stretch"], history.order)
 
 
 def _choose(allowed: int | None, start: int, resume: int) -> tuple[int | None, bool | None]:

@@ -47,14 +47,14 @@ class Events:
     def postpone(self, name: str, rows: DataFrame) -> None:
         """Leave rows for the next batch to look at again."""
         if self.batch is not None:
-            self.batch.save(name, rows.where(F.lit(self.may_continue)))
+            self.batch.carry_over(name, rows)
 
     def ordered(self, rows: DataFrame) -> Ordered:
         return Ordered.by(rows, self.keys, self.order)
 
     def shared(self, rows: DataFrame) -> DataFrame:
         """Rows from which both the matches and the undecided events are taken."""
-        return self.batch.cache(rows) if self.may_continue else rows
+        return rows if self.batch is None else self.batch.share(rows)
 
 
 @dataclass(frozen=True)

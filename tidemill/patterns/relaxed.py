@@ -18,6 +18,7 @@ from tidemill.operators.folds import FIRST
 from tidemill.operators.joins import Interval, interval_join
 from tidemill.operators.ordered import later
 from tidemill.patterns.events import Events
+from tidemill.plans.lineage import materialize
 
 
 @dataclass(frozen=True)
@@ -75,5 +76,6 @@ class RelaxedPattern:
         matches, after = candidates(last), last
         for step in preceding:
             in_time = Interval(keys, f"{step}.{time}", f"{last}.{time}", 0, self.within_ms - 1)
-            matches, after = interval_join(candidates(step), matches, in_time).where(F.col(step) < F.col(after)), step
+            partial = matches if after == last else materialize(matches)
+            matches, after = interval_join(candidates(step), partial, in_time).where(F.col(step) < F.col(after)), step
         return matches.where(self._time_is_up(F.col(after)[time])).select(*keys, *self.steps)

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.text import escape_line, unescape_line
 
+_SEQUENCE_FILE_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
+_TEXT = "org.apache.hadoop.io.Text"
+
 
 def write_text_archive(rows: DataFrame, key: str, text: str, path: str, codec: str) -> None:
     """Write one line per row, the key, a tab and the escaped text, compressed with one of Spark's codecs."""
@@ -21,7 +24,8 @@ def read_text_archive(spark: SparkSession, path: str, key: str, text: str) -> Da
 
 def write_sequence_files(rows: DataFrame, key: str, text: str, path: str) -> None:
     """Write key-value sequence files, a format that only the RDD API offers."""
-    rows.select(F.col(key).cast("string"), text).rdd.map(tuple).saveAsSequenceFile(path)
+    pairs = rows.select(F.col(key).cast("string"), text).rdd.map(tuple)
+    pairs.saveAsNewAPIHadoopFile(path, _SEQUENCE_FILE_FORMAT, keyClass=_TEXT, valueClass=_TEXT)
 
 
 def read_sequence_files(spark: SparkSession, path: str, key: str, text: str) -> DataFrame:

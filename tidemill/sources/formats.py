@@ -108,6 +108,8 @@ def delimited(separator: str = ",", **options: str) -> FileFormat:
     return _Delimited("csv", {**exact, **_TIME_LAYOUTS, **options})
 
 
+AVRO = FileFormat("avro")
+"""Container files, which need Spark's ``spark-avro`` package on the class path."""
 CSV = delimited()
 JSON_LINES = FileFormat("json", {"mode": "FAILFAST", **_TIME_LAYOUTS})
 ORC = FileFormat("orc")

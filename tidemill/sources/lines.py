@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegerType, IntegralType, StructType, TimestampNTZType
 
-from tidemill.functions.columns import ColumnLike, any_of, as_column
+from tidemill.functions.columns import ColumnLike, all_of, any_of, as_column, once, present
+from tidemill.functions.temporal import parse_time
+from tidemill.functions.text import csv_fields, parse_integer, parse_natural, split_exactly
 from tidemill.session import prepare
 from tidemill.sources.tables import read_table
 
@@ -32,17 +37,18 @@ def read_loaded_lines(spark: SparkSession, data_dir: str, include: Sequence[str]
     return read_table(spark, data_dir, "file_lines").where(is_chosen("file_path", include, exclude))
 
 
-def read_text_files(spark: SparkSession, paths: Sequence[str], streaming: bool = False) -> DataFrame:
-    """The ``line_text`` of all files under the paths, once or as they appear. Compression goes by extension."""
+def read_text_files(
+    spark: SparkSession, paths: Sequence[str], streaming: bool = False, include: Sequence[str] = (), exclude: Sequence[str] = ()
+) -> DataFrame:
+    """The ``line_text`` of the files under the paths, once or as they appear. Compression goes by extension.
+
+    Patterns apply to a file's whole address; files that they rule out are not opened.
+    """
     if not paths:
         raise ValueError("at least one input path is needed")
-    prepare(spark)
-    if not streaming:
-        return spark.read.text(list(paths), recursiveFileLookup=True).toDF("line_text")
-    lines, *others = [spark.readStream.text(path, recursiveFileLookup=True) for path in paths]
-    for other in others:
-        lines = lines.union(other)
-    return lines.toDF("line_text")
+    reader = (prepare(spark).readStream if streaming else prepare(spark).read).option("recursiveFileLookup", True)
+    wanted = is_chosen("_metadata.file_path", include or ["**"], exclude) if include or exclude else F.lit(True)
+    return reduce(DataFrame.union, [reader.text(path).where(wanted) for path in paths]).toDF("line_text")
 
 
 def read_lines(spark: SparkSession, data_dir: str, folder: str, path: str | None = None) -> DataFrame:
@@ -50,3 +56,37 @@ def read_lines(spark: SparkSession, data_dir: str, folder: str, path: str | None
     if path:
         return read_text_files(spark, [path])
     return read_loaded_lines(spark, data_dir, [f"{folder}/**"]).select("line_text")
+
+
+def parse_csv_lines(lines: DataFrame, schema: str, name: str) -> DataFrame:
+    """Add the struct ``name`` with a line's fields by a declared schema, or null if the line does not fit it.
+
+    An empty field is null, which a column declared ``not null`` rejects. Nothing is trimmed, and integers and
+    times must be spelled in the one plain way.
+    """
+    columns = StructType.fromDDL(schema)
+    texts = [F.col("_fields")[index] for index in range(len(columns))]
+    values = [_parse_field(text, column.dataType).alias(column.name) for text, column in zip(texts, columns, strict=True)]
+    fits = all_of(
+        value.isNotNull() | (text.isNull() & column.nullable) for text, value, column in zip(texts, values, columns, strict=True)
+    )
+    split = lines.withColumn("_fields", once(csv_fields("line_text", len(columns))))
+    return split.withColumn(name, once(F.when(fits, F.struct(*values)))).drop("_fields")
+
+
+def _parse_field(text: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, IntegralType):
+        return parse_integer(text, data_type.simpleString())
+    return parse_time(text) if isinstance(data_type, TimestampNTZType) else text.try_cast(data_type)
+
+
+def split_lines(lines: DataFrame, schema: str, separator: str) -> DataFrame:
+    """The lines that split, without any quoting, into the declared columns. An ``int`` is one to nine digits."""
+    columns = StructType.fromDDL(schema)
+    split = lines.select(once(split_exactly("line_text", separator, len(columns))).alias("fields"))
+
+    def value(text: Column, data_type: DataType) -> Column:
+        return parse_natural(text) if isinstance(data_type, IntegerType) else _parse_field(text, data_type)
+
+    typed = [value(F.col("fields")[index], column.dataType).alias(column.name) for index, column in enumerate(columns)]
+    return split.select(*typed).where(present(*columns.names))

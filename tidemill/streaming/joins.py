@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.columns import all_of, is_true, present
+from tidemill.functions.columns import is_true, present
 from tidemill.functions.temporal import epoch_ms
 from tidemill.operators.changelog import SIGN, added, retracted
-from tidemill.operators.joins import AsOf, Interval, asof_join, interval_join
+from tidemill.operators.joins import AsOf, Interval, asof_join, interval_join, join_on
 from tidemill.operators.ordered import Ordered, lead
 from tidemill.operators.ranking import last_per_key
+from tidemill.plans.tiles import tiled_join
 from tidemill.streaming.microbatch import MicroBatch
 from tidemill.streaming.ordered import hold_until
 
@@ -25,7 +25,7 @@ def _known_versions(batch: MicroBatch, versions: DataFrame, asof: AsOf, name: st
     known = batch.with_state(name, versions.where(present(*asof.keys, asof.version_time)))
     is_settled = batch.has_passed(epoch_ms(asof.version_time))
     current = last_per_key(known.where(is_settled), asof.keys, [asof.version_time, asof.version_order])
-    batch.save(name, current.unionByName(known.where(~is_settled)))
+    batch.carry_over(name, current.unionByName(known.where(~is_settled)))
     return known
 
 
@@ -66,7 +66,7 @@ def _buffer_side(batch: MicroBatch, rows: DataFrame, interval: Interval, name: s
     known = batch.with_state(name, rows)
     can_match = present(*interval.keys, interval.left_time)
     decided_ms = epoch_ms(interval.left_time) + max(interval.upper_ms, 0)
-    batch.save(name, known.where(can_match & ~batch.has_passed(decided_ms + max(-interval.lower_ms, 0))))
+    batch.carry_over(name, known.where(can_match & ~batch.has_passed(decided_ms + max(-interval.lower_ms, 0))))
     return known.where(~can_match | (batch.has_passed(decided_ms) & ~batch.had_passed(decided_ms))), known
 
 
@@ -87,22 +87,26 @@ def unbounded_join(
     """
     if how not in ("inner", "left", "right", "full"):
         raise ValueError(f"unknown kind of join {how!r}")
-    twins = {key: f"_right_{key}" for key in keys}
-    matches = all_of(F.col(key) == F.col(twin) for key, twin in twins.items()) & condition
-    sides = {"left": left, "right": right.withColumnsRenamed(twins)}
+    sides = {"left": left, "right": right}
     old = {side: batch.accumulated(f"{name}_{side}", like=rows) for side, rows in sides.items()}
     new = {side: batch.accumulate(f"{name}_{side}", rows) for side, rows in sides.items()}
-    everything = {side: old[side].unionByName(new[side]) for side in sides}
-
-    changes = [added(new["left"].join(everything["right"], matches)), added(old["left"].join(new["right"], matches))]
-    for side, other in (("left", "right"), ("right", "left")):
-        if how in (side, "full"):
-            padded = batch.state(f"{name}_{side}_padded", like=sides[side])
-            lonely = batch.cache(new[side].join(everything[other], matches, "anti"))
-            batch.save(f"{name}_{side}_padded", padded.join(new[other], matches, "anti").unionByName(lonely))
-            changes += [added(lonely), retracted(padded.join(new[other], matches, "semi"))]
-    merged = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), changes)
-    return merged.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()}).drop(*twins.values())
+    pairs = tiled_join(new["left"], old["right"].unionByName(new["right"]), keys, condition)
+    pairs = pairs.unionByName(tiled_join(old["left"], new["right"], keys, condition))
+    if how == "inner":
+        return added(pairs)
+
+    changes = added(batch.cache(pairs))
+    for side in sides if how == "full" else [how]:
+        columns, state = sides[side].columns, f"{name}_{side}_padded"
+        matched = pairs.select(*columns).distinct().withColumn("_matched", F.lit(True))
+        # Each row carries the sign it would be emitted with: a new one if it stays alone, an old one if not.
+        candidates = added(new[side]).unionByName(retracted(batch.state(state, like=sides[side])))
+        judged = batch.share(join_on(candidates, matched, columns, "left", null_safe=columns))
+        is_alone = F.col("_matched").isNull()
+        batch.carry_over(state, judged.where(is_alone).select(*columns))
+        padding = judged.where(is_alone == (F.col(SIGN) > 0)).drop("_matched")
+        changes = changes.unionByName(padding, allowMissingColumns=True)
+    return changes
 
 
 def membership_join(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from functools import cached_property, reduce
 from typing import Any
 
@@ -20,7 +20,7 @@ from tidemill.streaming.state import StateFolder
 
 _ORIGIN = "_origin"
 _VALUES = "values"
-_CLOCK = "_clock"
+_CLOCK = "clock"
 _BEFORE_TIME = -(2**62)
 _AFTER_TIME = 2**62
 
@@ -38,9 +38,13 @@ def connect(sources: Mapping[str, Source]) -> DataFrame:
 class _Clock:
     """Event time around one micro-batch. All rows before a watermark have arrived."""
 
-    previous_watermark: int
-    watermark: int
-    sources_with_late_rows: frozenset[str]
+    previous_watermark: int = _BEFORE_TIME
+    source_watermarks: dict[str, int] = field(default_factory=dict)
+    sources_with_late_rows: list[str] = field(default_factory=list)
+
+    @property
+    def watermark(self) -> int:
+        return min(self.source_watermarks.values(), default=_BEFORE_TIME)
 
 
 class MicroBatch:
@@ -56,9 +60,8 @@ class MicroBatch:
         self._state = state
         self._late = late
         self._cached: list[DataFrame] = []
-        self._written: set[str] = set()
-        versions = state.versions(_VALUES, before=number)
-        self.values: dict[str, Any] = json.loads(versions[-1].read_text()) if versions else {}
+        self._written = {_VALUES, _CLOCK}
+        self.values = self._previous_json(_VALUES)
         """A few JSON values, such as counters, that are handed from each micro-batch to the next."""
 
     def rows(self, source: str | None = None) -> DataFrame:
@@ -84,11 +87,16 @@ class MicroBatch:
     @property
     def final(self) -> bool:
         """Whether all sources have ended."""
-        return self._clock.watermark == _AFTER_TIME
+        return self.watermark_ms == _AFTER_TIME
+
+    @property
+    def watermark_ms(self) -> int:
+        """The event time before which, with this batch, all rows have arrived."""
+        return self._clock.watermark
 
     def has_passed(self, time_ms: Column) -> Column:
         """Whether, with this batch, every row at or before that event time has arrived."""
-        return F.lit(True) if self.final else time_ms < self._clock.watermark
+        return F.lit(True) if self.final else time_ms < self.watermark_ms
 
     def had_passed(self, time_ms: Column) -> Column:
         """Whether that was already so before this batch."""
@@ -96,15 +104,24 @@ class MicroBatch:
 
     @cached_property
     def _clock(self) -> _Clock:
-        saved = self.values.setdefault(_CLOCK, {"watermark": _BEFORE_TIME, "sources": {}})
-        previous, late = saved["watermark"], set()
+        """Stored before anything depends on it, so that a batch that is run again decides the same."""
+        stored = self._state.publish(_CLOCK, self.number, lambda file: file.write_text(json.dumps(asdict(self._advance()))))
+        return _Clock(**json.loads(stored.read_text()))
+
+    def _advance(self) -> _Clock:
+        before = _Clock(**self._previous_json(_CLOCK))
+        watermarks, late = dict.fromkeys(self._sources, _BEFORE_TIME) | before.source_watermarks, []
         for name, earliest, latest, ended in self._progress().collect():
-            if earliest is not None and earliest < previous:
-                late.add(name)
-            reached = _BEFORE_TIME if latest is None else latest - self._sources[name].delay_ms
-            saved["sources"][name] = max(saved["sources"].get(name, _BEFORE_TIME), _AFTER_TIME if ended else reached)
-        saved["watermark"] = min(saved["sources"].get(name, _BEFORE_TIME) for name in self._sources)
-        return _Clock(previous, saved["watermark"], frozenset(late))
+            if earliest is not None:
+                watermarks[name] = max(watermarks[name], latest - self._sources[name].delay_ms)
+                late += [name] if earliest < before.watermark else []
+            if ended:
+                watermarks[name] = _AFTER_TIME
+        return _Clock(before.watermark, watermarks, late)
+
+    def _previous_json(self, name: str) -> dict[str, Any]:
+        versions = self._state.versions(name, before=self.number)
+        return json.loads(versions[-1].read_text()) if versions else {}
 
     def _progress(self) -> DataFrame:
         """Per source: the span of event times in this batch, and whether it ended."""
@@ -133,6 +150,11 @@ class MicroBatch:
         self._claim(name)
         return self._read([self._state.publish(name, self.number, lambda path: rows.write.parquet(path.uri))], rows)
 
+    def carry_over(self, name: str, rows: DataFrame) -> None:
+        """Like ``save``, for state that only later batches read, so that the final one need not write it."""
+        if not self.final:
+            self.save(name, rows)
+
     def accumulate(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to state that only grows, which spares rewriting it. Returns them as read back."""
         self._claim(name)
@@ -144,7 +166,7 @@ class MicroBatch:
         return self._read(self._state.versions(name, before=self.number), like)
 
     def _claim(self, name: str) -> None:
-        if name in self._written or name == _VALUES:
+        if name in self._written:
             raise ValueError(f"the state name {name!r} is taken; give each operator of a job its own")
         self._written.add(name)
 
@@ -162,6 +184,10 @@ class MicroBatch:
         self._cached.append(rows.persist())
         return rows
 
+    def share(self, rows: DataFrame) -> DataFrame:
+        """Like ``cache``, for rows that feed one output and state to ``carry_over``."""
+        return rows if self.final else self.cache(rows)
+
     def __enter__(self) -> MicroBatch:
         return self
 

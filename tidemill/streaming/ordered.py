@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tidemill.functions.columns import is_true, or_zero, present, record
 from tidemill.functions.temporal import epoch_ms
 from tidemill.operators.folds import LAST, MAX, MIN, SUM, fold_groups
-from tidemill.operators.frames import TimeFrame, frame_totals
-from tidemill.operators.ordered import Cumulative, Measure, Ordered, Shifted, earlier, lead, running
+from tidemill.operators.frames import TimeFrame, with_frame_totals
+from tidemill.operators.ordered import Cumulative, Measure, Ordered, Shifted, earlier, lead, row_number, running
 from tidemill.operators.ranking import last_per_key
 from tidemill.operators.scan import OUTPUT, STATE, Machine, scan_with_states
 from tidemill.streaming.microbatch import MicroBatch
@@ -30,17 +30,14 @@ def hold_until(batch: MicroBatch, rows: DataFrame, time_ms: Column, name: str =
     Held until their own event time, rows come out in event-time order from batch to batch.
     """
     waiting = batch.with_state(name, rows)
-    batch.save(name, waiting.where(~batch.has_passed(time_ms)))
+    batch.carry_over(name, waiting.where(~batch.has_passed(time_ms)))
     return waiting.where(batch.has_passed(time_ms))
 
 
-def _after_state(
-    batch: MicroBatch, name: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], kept: Sequence[str]
-) -> Ordered:
-    """The state's rows, which have only the ``kept`` columns, followed by the batch's."""
+def _after_state(batch: MicroBatch, name: str, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """The state's rows, which have only the ``kept`` columns, and the batch's, which are ``_fresh``."""
     state = batch.state(name, like=rows.select(*kept)).withColumn(_FRESH, F.lit(False))
-    both = rows.withColumn(_FRESH, F.lit(True)).unionByName(state, allowMissingColumns=True)
-    return Ordered.by(both, keys, [_FRESH, *order])
+    return rows.withColumn(_FRESH, F.lit(True)).unionByName(state, allowMissingColumns=True)
 
 
 def continue_measures(
@@ -67,8 +64,8 @@ def continue_measures(
     if folds:
         totals = prepared.agg(*[fold.aggregate(F.col(column)).alias(column) for column, fold in folds.items()])
         prepared = prepared.withColumns({column: F.col(column).cast(wider) for column, wider in totals.dtypes})
-    measured = batch.cache(
-        _after_state(batch, name, prepared, keys, order, [*keys, *order, *measures])
+    measured = batch.share(
+        Ordered.by(_after_state(batch, name, prepared, [*keys, *order, *measures]), keys, [_FRESH, *order])
         .derive(**{f"_kept_{column}": F.col(column) for column in lags})
         .add(
             **{column: replace(measure, value=F.col(column)) for column, measure in measures.items()},
@@ -83,7 +80,7 @@ def continue_measures(
         F.when(is_last | (column in lags), F.col(f"_kept_{column}")).cast(types[column]).alias(column)
         for column in measures
     ]
-    batch.save(name, measured.where(F.col(f"_ahead_{depth}").isNull()).select(*keys, *order, *kept))
+    batch.carry_over(name, measured.where(F.col(f"_ahead_{depth}").isNull()).select(*keys, *order, *kept))
     return measured.where(_FRESH).select(*prepared.columns)
 
 
@@ -91,23 +88,22 @@ def continue_frame_totals(
     batch: MicroBatch,
     rows: DataFrame,
     keys: Sequence[str],
-    time: str,
-    row_id: str,
+    order: Sequence[str],
     frames: Mapping[str, TimeFrame],
     name: str = "recent",
 ) -> DataFrame:
-    """``frame_totals`` over the whole stream so far, for rows that were held until their event time.
+    """``with_frame_totals`` over the whole stream so far, for rows that were held until their event time.
 
-    The state has the rows that a bounded frame can still reach, and one sum per key for the rest.
+    The state has one sum per instant that a bounded frame can still reach, and one per key for the rest.
     """
     if any(frame.upper_ms > 0 for frame in frames.values()):
         raise ValueError("a frame on a stream cannot reach into the future")
-    sums = {frame.column: SUM for frame in frames.values()}
-    points = batch.with_state(name, rows.select(*keys, time, row_id, *sums))
+    time, sums = order[0], {frame.column: SUM for frame in frames.values()}
+    history = _after_state(batch, name, rows, [*keys, *order, *sums])
     reach_ms = -min(edge for frame in frames.values() for edge in frame.edges)
-    grouped = points.withColumn("_instant", F.when(~batch.has_passed(epoch_ms(time) + reach_ms), F.col(time)))
-    batch.save(name, fold_groups(grouped, [*keys, "_instant"], {time: MIN, row_id: MIN, **sums}).drop("_instant"))
-    return frame_totals(rows, points, keys, time, row_id, frames)
+    grouped = history.withColumn("_instant", F.when(~batch.has_passed(epoch_ms(time) + reach_ms), F.col(time)))
+    batch.carry_over(name, fold_groups(grouped, [*keys, "_instant"], dict.fromkeys(order, MIN) | sums))
+    return with_frame_totals(Ordered.by(history, keys, order), frames, F.col(_FRESH)).drop(_FRESH)
 
 
 def continue_scan(
@@ -116,9 +112,10 @@ def continue_scan(
     """``scan`` over the whole stream so far. A key whose state returns to ``None`` is forgotten."""
     unseeded = rows.withColumn(STATE, F.lit(None).cast("string"))
     kept = [*keys, *order, STATE]
-    scanned = batch.cache(scan_with_states(_after_state(batch, name, unseeded, keys, order, kept), machine))
+    history = Ordered.by(_after_state(batch, name, unseeded, kept), keys, [_FRESH, *order])
+    scanned = batch.share(scan_with_states(history, machine))
     reached = last_per_key(scanned.where(present(STATE)).select(*kept), keys, order)
-    batch.save(name, reached.where(F.col(STATE) != "null"))
+    batch.carry_over(name, reached.where(F.col(STATE) != "null"))
     return scanned.where(present(OUTPUT)).select(*rows.columns, OUTPUT)
 
 
@@ -140,11 +137,12 @@ def expiring_total(
     time = order[0]
     writes, written_ms = present("_increment"), F.when(present("_increment"), epoch_ms(time))
     prepared = rows.withColumn("_increment", increment.cast("long"))
-    history = _after_state(batch, name, prepared, keys, order, [*keys, *order, "_increment"]).add(
+    known = _after_state(batch, name, prepared, [*keys, *order, "_increment"])
+    history = Ordered.by(known, keys, [_FRESH, *order]).add(
         _sum=running(SUM, "_increment"), _written_before=earlier(MAX, written_ms)
     )
     is_alive = is_true(epoch_ms(time) - F.col("_written_before") < lifetime_ms)
-    totalled = batch.cache(
+    totalled = batch.share(
         history.add(
             _expired=running(LAST, F.when(writes & ~is_alive, F.col("_sum") - F.col("_increment"))),
             _last_write=running(LAST, F.when(writes, record(**{column: F.col(column) for column in order}))),
@@ -153,5 +151,13 @@ def expiring_total(
     )
     total = F.col("_sum") - F.col("_expired")
     counters = totalled.where(F.col("_ahead").isNull()).select(*keys, "_last_write.*", total.alias("_increment"))
-    batch.save(name, counters.where(~batch.has_passed(epoch_ms(time) + (lifetime_ms - 1))))
+    batch.carry_over(name, counters.where(~batch.has_passed(epoch_ms(time) + (lifetime_ms - 1))))
     return totalled.where(_FRESH).select(*rows.columns, or_zero(F.when(writes | is_alive, total)).alias(result))
+
+
+def take_arrivals(
+    batch: MicroBatch, rows: DataFrame, keys: Sequence[str], arrival: str, count: int, skip: int = 0, name: str = "arrivals"
+) -> DataFrame:
+    """``LIMIT`` and ``OFFSET`` by order of arrival, per key or over all, with each row's ``arrival_no`` from 1."""
+    numbered = continue_measures(batch, rows, keys, [arrival], {"arrival_no": row_number()}, name)
+    return numbered.where(F.col("arrival_no").between(skip + 1, skip + count))

@@ -1,0 +1,67 @@
+"""Custom per-key logic with event-time timers, for what sessions and patterns do not cover."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidemill.functions.temporal import epoch_ms
+from tidemill.operators.scan import OUTPUT, Machine
+from tidemill.streaming.microbatch import MicroBatch
+from tidemill.streaming.ordered import continue_scan, hold_until
+
+Reaction = tuple[Any, Iterable[tuple]]
+"""A key's next state, ``None`` to forget the key, and the rows to emit."""
+
+
+@dataclass(frozen=True)
+class TimedProcess:
+    """What to do with a key's events and when its timer fires. A key starts in the state ``None``.
+
+    Attributes:
+        inputs: The columns that ``on_event`` gets.
+        columns: The schema of the emitted rows.
+        on_event: Takes the state, the event's time in milliseconds and the inputs.
+        timer: The time at which a state wants to be woken, if any. Changing the state is how a timer is
+            set, moved or deleted, so timers are saved and restored with it.
+        on_timer: Takes the state and the timer's time, after all events up to and including that time.
+    """
+
+    inputs: Sequence[str]
+    columns: str
+    on_event: Callable[..., Reaction]
+    timer: Callable[[Any], int | None]
+    on_timer: Callable[[Any, int], Reaction]
+
+    def step(self, state: Any, time_ms: int, is_event: bool, *values: Any) -> tuple[Any, list[tuple] | None]:
+        """Fire the timers that lie before a time, and then take the event at that time if there is one."""
+        emitted: list[tuple] = []
+        while state is not None and (due_ms := self.timer(state)) is not None and due_ms < time_ms:
+            state, rows = self.on_timer(state, due_ms)
+            emitted += rows
+        if is_event:
+            state, rows = self.on_event(state, time_ms, *values)
+            emitted += rows
+        return state, emitted or None
+
+
+def process_with_timers(
+    batch: MicroBatch, rows: DataFrame, keys: Sequence[str], order: Sequence[str], process: TimedProcess, name: str = "process"
+) -> DataFrame:
+    """The keys and the rows that a process emits, taking each key's events by time and a unique id.
+
+    Every key is also shown the watermark, so a timer fires without waiting for the key's next event. The
+    end of the input fires all timers, so a process must not set new ones for ever.
+    """
+    time, row_id = order
+    due = hold_until(batch, rows, epoch_ms(time), f"{name}_waiting")
+    events = due.withColumns({"_time_ms": epoch_ms(time), "_is_event": F.lit(True)})
+    known_keys = batch.with_state(name, due.select(*keys)).distinct()
+    ticks = known_keys.withColumns({"_time_ms": F.lit(batch.watermark_ms).cast("long"), "_is_event": F.lit(False)})
+    machine = Machine(process.step, ["_time_ms", "_is_event", *process.inputs], f"array<struct<{process.columns}>>")
+    timeline = events.unionByName(ticks, allowMissingColumns=True)
+    return continue_scan(batch, timeline, keys, ["_time_ms", "_is_event", row_id], machine, name).select(*keys, F.inline(OUTPUT))

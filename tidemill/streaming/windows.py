@@ -50,9 +50,9 @@ def close_sessions(
 ) -> DataFrame:
     """Merge ``event_spans`` into the open sessions and return those that no row can extend any more."""
     both = batch.with_state(name, spans.select(*keys, START, END, row_id, *folds))
-    sessions = batch.cache(merge_sessions(both, keys, row_id, folds))
+    sessions = batch.share(merge_sessions(both, keys, row_id, folds))
     is_closed = batch.has_passed(epoch_ms(END))
-    batch.save(name, sessions.where(~is_closed))
+    batch.carry_over(name, sessions.where(~is_closed))
     return sessions.where(is_closed).drop(row_id)
 
 
