@@ -23,7 +23,23 @@ from pyspark.sql.types import StructType
 from tidemill.sources.tables import SCHEMAS
 
 INT_MAX, INT_MIN = 2**31 - 1, -(2**31)
-TEXTS = ["tea", "Tea", " tea ", "", "a,b", 'say "hi"', "straße", "50%_off", "\\N", "x\\n", "two\r\nlines", "😀", "\uffee", "#1", None]
+TEXTS = [
+    "tea",
+    "Tea",
+    " tea ",
+    "",
+    "a,b",
+    'say "hi"',
+    "straße",
+    "50%_off",
+    "\\N",
+    "x\\n",
+    "two\r\nlines",
+    "😀",
+    "\uffee",
+    "#1",
+    None,
+]
 
 
 def write_table(folder: Path, name: str, rows: list[tuple]) -> None:
@@ -58,8 +74,9 @@ class AwkwardTables:
         """Rising arrival numbers with gaps, each with its time of arrival and a sometimes much earlier event time."""
         seq, now = 2**40, datetime(2024, 3, 7, 22, 59, 55)
         for _ in range(count):
-            seq, now = seq + self.pick(1, 2, 1000), now + timedelta(milliseconds=self.pick(*steps_ms))
-            delay_ms = self.pick(1, 100, 2000, 3000, *steps_ms, 3 * max(steps_ms)) if self.random.random() < 0.15 else 0
+            seq = seq + self.pick(1, 2, 1000)
+            now = now + timedelta(milliseconds=self.pick(*steps_ms))
+            delay_ms = self.pick(1, 100, 2000, 3000, *steps_ms, 8 * max(steps_ms)) if self.random.random() < 0.15 else 0
             yield seq, now, now - timedelta(milliseconds=delay_ms)
 
     def card_transactions(self):
@@ -69,7 +86,13 @@ class AwkwardTables:
 
     def account_changes(self):
         for seq, _, time in self.arrivals(200, 0, 0, 60_000, 600_000):
-            address = (self.maybe(7), self.pick(*TEXTS), self.pick(*TEXTS), None, self.pick(" +12 ", "-0", "1.5", "\t3", "2147483648", "٣", None))
+            address = (
+                self.maybe(7),
+                self.pick(*TEXTS),
+                self.pick(*TEXTS),
+                None,
+                self.pick(" +12 ", "-0", "1.5", "\t3", "2147483648", "٣", None),
+            )
             limit = self.maybe(Decimal(self.pick("0.06", "-0.06", "-251.50", "5000.00", "9999999999.99")))
             tags = self.pick(None, [], [None], ["a", None, "a", "x\ny"])
             prefs = self.pick(None, "", ";;", "a=1;b;a=2=3", "=x;A=;a")
@@ -80,29 +103,47 @@ class AwkwardTables:
     def shop_orders(self):
         for seq, _, time in self.arrivals(500, 0, 0, 1, 499, 500, 9999, 10_000, 600_000):
             product = "tea" if self.random.random() < 0.3 else self.pick(*TEXTS)
-            amount = self.pick(INT_MAX, INT_MIN) if self.random.random() < 0.02 else self.pick(0, 1, 2, 3, 15, -1, -14, None)
+            amount = (
+                self.pick(INT_MAX, INT_MIN) if self.random.random() < 0.02 else self.pick(0, 1, 2, 3, 15, -1, -14, None)
+            )
             currency = self.pick("EUR", "EUR", "eur", "USD", "", "a/b", "007", None)
-            yield seq, self.pick("web", "web", "store", "store", "Web"), self.maybe(self.key(12)), product, amount, currency, self.maybe(time)
+            yield seq, self.pick(
+                "web", "web", "store", "store", "Web"
+            ), self.maybe(self.key(12)), product, amount, currency, self.maybe(time)
 
     def rates_history(self):
         for seq, _, time in self.arrivals(80, 0, 0, 600_000, 1_200_000):
             yield seq, self.pick("EUR", "EUR", "USD", ""), self.pick(1, 114, INT_MAX, None), time
 
     def site_events(self):
-        phrases = ["view cart buy", "view cart cart cart", "error " * 2, "error " * 5, "view " * 11, "view cart " * 4, "ping", "buy", "View"]
+        phrases = [
+            "view cart buy",
+            "view cart cart cart",
+            "error " * 2,
+            "error " * 5,
+            "view " * 11,
+            "view cart " * 4,
+            "ping",
+            "buy",
+            "View",
+        ]
         scripts: dict[int, list[str]] = {}
         for seq, _, time in self.arrivals(900, *[0, 0, 1, 10_000, 20_000, 60_000] * 6, 300_000, 600_000):
             visitor = self.key(4)
             scripts[visitor] = scripts.get(visitor) or self.pick(*phrases).split()
             price = self.maybe(self.pick(0.005, 10.0, 25.0, 49.995, 50.0, 80.0, 120.0, -30.0))
-            yield seq, self.maybe(visitor), self.maybe(scripts[visitor].pop(0)), price, self.maybe(self.pick(-1, 0, 2, INT_MAX)), self.maybe(time)
+            yield seq, self.maybe(visitor), self.maybe(scripts[visitor].pop(0)), price, self.maybe(
+                self.pick(-1, 0, 2, INT_MAX)
+            ), self.maybe(time)
 
     def car_readings(self):
         counters: dict[int, int] = {}
         for seq, _, time in self.arrivals(600, 0, 0, 500, 1000):
             car = self.key(4)
             counters[car] = counters.get(car, 0) + self.pick(1, 1, 1, 1, 1, 0, 2, -1)
-            yield seq, car, counters[car], self.maybe(self.pick(40, 49, 50, 50, 60, 90)), self.maybe(12.5 * counters[car]), self.maybe(time)
+            yield seq, car, counters[car], self.maybe(
+                self.pick(40, 49, 50, 50, 60, 90)
+            ), self.maybe(12.5 * counters[car]), self.maybe(time)
 
     def topic_records(self):
         topics = ["app_log"] * 3 + ["net_events"] * 3 + ["word_freq", "chat", "grades", "salaries", "user_avro"]
@@ -111,25 +152,46 @@ class AwkwardTables:
             key = self.pick(b"one", b"two", b"", b"\xff", None, b'{"host": "h"}', b'{"host": 5}', b'{"host": "h"}}')
             payload = getattr(self, f"_{topic}")(time)
             payload = payload.encode() if isinstance(payload, str) else payload
-            damaged = self.pick(*[payload] * 20, None, b"", payload[:-1], payload + b"\xc3", payload + b"\n", payload * 2)
+            damaged = self.pick(
+                *[payload] * 20, None, b"", payload[:-1], payload + b"\xc3", payload + b"\n", payload * 2
+            )
             yield seq, topic, self.key(3), 100 + offset, self.pick(now, now, time), key, damaged
 
     def _app_log(self, time):
         stamp = time.isoformat(timespec=self.pick("seconds", "milliseconds")) + "Z"
         fields = {
-            "timestamp": self.pick(*[stamp] * 12, stamp[:-1], stamp + "\n", "2024-02-30T00:00:00Z", "2024-03-08T24:00:00Z", 5, None),
+            "timestamp": self.pick(
+                *[stamp] * 12, stamp[:-1], stamp + "\n", "2024-02-30T00:00:00Z", "2024-03-08T24:00:00Z", 5, None
+            ),
             self.pick(*["user"] * 9, "User"): self.pick("ann", "ann", "", "é\n", 7, None, {"a": 1}),
-            "event": self.pick(*[{"type": "INFO", "message": self.pick("it is is is ok", "it was is was ok", True, *TEXTS)}] * 9, [], None),
+            "event": self.pick(
+                *[{"type": "INFO", "message": self.pick("it is is is ok", "it was is was ok", True, *TEXTS)}] * 9,
+                [],
+                None,
+            ),
             "extra": [1e300, 10**50, {"user": "other"}],
         }
         text = json.dumps(fields, ensure_ascii=self.pick(True, False))
-        return self.pick(*[text] * 20, f"[{text}]", f" {text}\t", text + "]", text + ",1", text.replace('"', "'"), "null")
+        return self.pick(
+            *[text] * 20, f"[{text}]", f" {text}\t", text + "]", text + ",1", text.replace('"', "'"), "null"
+        )
 
     def _net_events(self, _):
-        return struct.pack("<Ii", self.pick(0x0A000001, 0x0A000001, 0xFFFEFD80, 0), self.pick(0, 1, 2, 3, 4, 5, 6, 6, 7, -1))
+        return struct.pack(
+            "<Ii", self.pick(0x0A000001, 0x0A000001, 0xFFFEFD80, 0), self.pick(0, 1, 2, 3, 4, 5, 6, 6, 7, -1)
+        )
 
     def _word_freq(self, _):
-        return ",".join(map(str, [self.pick("a", "a", "A", "é\n", "", "a,"), self.pick(1, -4, "007", INT_MAX, 2**31, "+1", " 1"), self.pick(5, 5, -1, 2**63)]))
+        return ",".join(
+            map(
+                str,
+                [
+                    self.pick("a", "a", "A", "é\n", "", "a,"),
+                    self.pick(1, -4, "007", INT_MAX, 2**31, "+1", " 1"),
+                    self.pick(5, 5, -1, 2**63),
+                ],
+            )
+        )
 
     def _chat(self, _):
         return self.pick("Hi hi\thi\x0bHi!", " \r\n", "no\u00a0break\u2003here\x1c", "e\u0301 \u00e9\f")
@@ -140,9 +202,16 @@ class AwkwardTables:
     _salaries = _grades
 
     def _user_avro(self, _):
-        strings = [self.pick(b"\x00", b"\x06ann", b"\x06ann", b"\x04\xc3\xa9", b"\x04\r\n", b"\x80\x01" + b"x" * 64) for _ in range(3)]
+        strings = [
+            self.pick(b"\x00", b"\x06ann", b"\x06ann", b"\x04\xc3\xa9", b"\x04\r\n", b"\x80\x01" + b"x" * 64)
+            for _ in range(3)
+        ]
         strings[1] = self.pick(*[strings[1]] * 12, b"\x02\xff", b"\x01", b"\xfe\xff\xff\xff\x0f", b"\xff" * 11)
-        return self.pick(*[b"\0\0\0\0\1"] * 9, b"\0\0\0\0\2", b"\1\0\0\0\1") + b"".join(strings) + self.pick(*[b"\0"] * 9, b"\2")
+        return (
+            self.pick(*[b"\0\0\0\0\1"] * 9, b"\0\0\0\0\2", b"\1\0\0\0\1")
+            + b"".join(strings)
+            + self.pick(*[b"\0"] * 9, b"\2")
+        )
 
     def _price_rules(self, _):
         return self.pick("view,50", "cart,0", "buy,25", "view,81", ",5", "buy,-1")
@@ -150,64 +219,129 @@ class AwkwardTables:
     def file_lines(self):
         counts: dict[str, int] = {}
         for seq, _, time in self.arrivals(900, 0, 1, 499, 500, 1000):
-            stamp, url = time.isoformat(" ", self.pick("seconds", "milliseconds")), f"u{self.key(30)}"
+            stamp = time.isoformat(" ", self.pick("seconds", "milliseconds"))
+            url = f"u{self.key(30)}"
             number = [self.pick(*["3", "-07", '"4"', "", '""'] * 4, "+1", " 1", "2147483648", "1.0") for _ in range(2)]
-            product = self.pick("tea", "tea", " tea", '"a,b"', '"say ""hi"""', '""""', "", 'a"b', '"open', '"x"y', "a,b", '"' + "x" * 9000 + '"')
-            order = f"{number[0]},{product},{number[1]},{self.pick(*[stamp] * 12, f'{chr(34)}{stamp}{chr(34)}', '', stamp + '0', '2023-02-29 00:00:00')}"
+            product = self.pick(
+                "tea",
+                "tea",
+                " tea",
+                '"a,b"',
+                '"say ""hi"""',
+                '""""',
+                "",
+                'a"b',
+                '"open',
+                '"x"y',
+                "a,b",
+                '"' + "x" * 9000 + '"',
+            )
+            spelled = self.pick(*[stamp] * 12, f'"{stamp}"', "", stamp + "0", "2023-02-29 00:00:00")
+            order = f"{number[0]},{product},{number[1]},{spelled}"
             path, text = self.pick(
-                *[(self.pick("orders/a.csv", "orders/b/c.csv", "orders/a.csv.tmp", "orders/d.txt", "old/orders/a.csv"), self.pick(*[order] * 9, "", "#x"))] * 5,
-                ("weblog/documents/a", self.pick(f"{url}|xsolvanetrelmic", f"{url}|Solvane trelmic", f"{url}|solvane|trelmic")),
+                *[
+                    (
+                        self.pick(
+                            "orders/a.csv", "orders/b/c.csv", "orders/a.csv.tmp", "orders/d.txt", "old/orders/a.csv"
+                        ),
+                        self.pick(*[order] * 9, "", "#x"),
+                    )
+                ] * 5,
+                (
+                    "weblog/documents/a",
+                    self.pick(f"{url}|xsolvanetrelmic", f"{url}|Solvane trelmic", f"{url}|solvane|trelmic"),
+                ),
                 ("weblog/ranks/a", f"{self.pick(40, 41, '099', '+50')}|{url}|{self.pick(1, 1, '')}"),
-                ("weblog/visits/a", f"ip|{url}|{self.pick('2023-01-01', '2022-01-01', '2024-01-01', '2023-01-01|', '2023')}"),
-                ("music/mismatches/a", self.pick("ERROR: <s2 t> x", "ERROR: <s3  t>", " ERROR: <s4 t>", "ERROR: < t>", "ERROR: <s5 t u>")),
+                (
+                    "weblog/visits/a",
+                    f"ip|{url}|{self.pick('2023-01-01', '2022-01-01', '2024-01-01', '2023-01-01|', '2023')}",
+                ),
+                (
+                    "music/mismatches/a",
+                    self.pick("ERROR: <s2 t> x", "ERROR: <s3  t>", " ERROR: <s4 t>", "ERROR: < t>", "ERROR: <s5 t u>"),
+                ),
             )
             counts[path] = counts.get(path, 0) + 1
             yield seq, path, counts[path], text
 
     def graph_vertices(self):
         for vertex in [*range(-1, 55), 2**62, 500]:
-            yield vertex, self.pick("a", "a", "A", "", None), self.maybe(self.random.random()), self.maybe(self.random.random())
+            yield vertex, self.pick(
+                "a", "a", "A", "", None
+            ), self.maybe(self.random.random()), self.maybe(self.random.random())
 
     def graph_edges(self):
-        ends = [self.pick((self.key(60), other), (other, self.key(60))) for other in self.random.choices(range(60), k=220)]
+        ends = [
+            self.pick((self.key(60), other), (other, self.key(60))) for other in self.random.choices(range(60), k=220)
+        ]
         for src, dst in [*ends, *ends[:20], (70, 70), (2**62, -(2**62))]:
-            yield src, dst, self.pick(0.5, 1.0, 1.0, 2.25, 7.0, 0.0, -1.0, None), self.pick("link", "link", "cite", "owns", "Owns", None)
+            yield src, dst, self.pick(0.5, 1.0, 1.0, 2.25, 7.0, 0.0, -1.0, None), self.pick(
+                "link", "link", "cite", "owns", "Owns", None
+            )
         yield from ((vertex, vertex + 1, 1.0, "owns") for vertex in range(100, 115))
         yield from [(-1, 100, 0.25, "link"), (-1, 1, 3.0, "link"), (1, 108, 9.0, "link")]
 
     def song_plays(self):
         for _ in range(400):
             listener = self.pick(*TEXTS) if self.random.random() < 0.2 else f"l{self.key(40)}"
-            yield listener, self.maybe(self.pick(*[f"s{self.key(50)}"] * 9, "", "t\tab")), self.pick(0, 1, 1, 2, -1, INT_MAX, None)
+            yield listener, self.maybe(
+                self.pick(*[f"s{self.key(50)}"] * 9, "", "t\tab")
+            ), self.pick(0, 1, 1, 2, -1, INT_MAX, None)
 
     def feature_points(self):
         for point in range(300):
-            x, label = 1000.0 if point < 14 else 1000 + self.random.gauss(0, 3), self.pick(0, 1, 2, None)
+            x = 1000.0 if point < 14 else 1000 + self.random.gauss(0, 3)
+            label = self.pick(0, 1, 2, None)
             vector = [0.1, *(self.random.gauss(label or 0, size) for size in range(1, 8))] if label != 2 else [0.1] * 8
-            odd_vectors = None, [], [0.0] * 8, vector[:7], [*vector[:7], None], [*vector[:7], math.nan], [*vector[:7], -math.inf]
+            odd_vectors = (
+                None,
+                [],
+                [0.0] * 8,
+                vector[:7],
+                [*vector[:7], None],
+                [*vector[:7], math.nan],
+                [*vector[:7], -math.inf],
+            )
             response = self.pick(*[2 * x + self.random.random()] * 12, math.nan, math.inf, None)
             features = vector if label == 2 else self.pick(*[vector] * 40, *odd_vectors)
-            yield 3 * point - 9, self.pick(*[x] * 30, math.nan, None), self.maybe(self.random.gauss(0, 3)), response, label, features
+            yield 3 * point - 9, self.pick(
+                *[x] * 30, math.nan, None
+            ), self.maybe(self.random.gauss(0, 3)), response, label, features
 
     def documents(self):
-        vocabulary = [f"w{number}" for number in range(40)] + ["İstanbul", "\u212aelvin", "naïve", "A_b", "x\\n", "\ufeff", "\0"]
+        vocabulary = (
+            [f"w{number}" for number in range(40)] + ["İstanbul", "\u212aelvin", "naïve", "A_b", "x\\n", "\ufeff", "\0"]
+        )
         for doc in range(60):
             text = self.pick(" ", "\r\n", "\t", "-").join(self.random.choices(vocabulary, k=self.pick(0, 1, 5, 300)))
             yield doc - 5, self.maybe(text), "en", "web", len(text)
 
     def pages(self):
-        urls = ["HTTP://Ex.COM", "a://b/c?page=7&page=8#f", "x?u=a://b&page=", "#a://b", "://?xpage=1&page=12345", "a://É/\n?a?&page=é=", "", None]
+        urls = [
+            "HTTP://Ex.COM",
+            "a://b/c?page=7&page=8#f",
+            "x?u=a://b&page=",
+            "#a://b",
+            "://?xpage=1&page=12345",
+            "a://É/\n?a?&page=é=",
+            "",
+            None,
+        ]
         for page, url in enumerate([*urls, "http://long/" + "x" * 200]):
             yield page, url, self.pick(*TEXTS)
 
     def embeddings(self):
         for number in range(40):
             vector = [self.random.gauss(0, 1) for _ in range(64)]
-            yield number, self.pick(*[vector] * 9, None, [0.0] * 64, vector[1:], [None, *vector[1:]], [math.nan, *vector[1:]]), 0
+            yield number, self.pick(
+                *[vector] * 9, None, [0.0] * 64, vector[1:], [None, *vector[1:]], [math.nan, *vector[1:]]
+            ), 0
 
     def events(self):
         for seq, _, time in self.arrivals(200, 0, 60_000, 3_600_000):
-            yield seq, self.maybe(time), self.maybe(self.key(9)), self.pick("view", "click", None), self.maybe(1.5), self.pick('{"k": 1}', "{", None)
+            yield seq, self.maybe(time), self.maybe(self.key(9)), self.pick(
+                "view", "click", None
+            ), self.maybe(1.5), self.pick('{"k": 1}', "{", None)
 
     def region(self):
         return enumerate(["AFRICA", "AMERICA", "ASIA", "EUROPE"])
@@ -217,26 +351,60 @@ class AwkwardTables:
 
     def customer(self):
         for key in range(150):
-            yield key, self.pick(*TEXTS), self.maybe(self.key(5)), self.pick(-5.0, 10.0, 5000.0, 9000.0, None), self.pick("BUILDING", "BUILDING", "building", None)
+            yield key, self.pick(*TEXTS), self.maybe(self.key(5)), self.pick(
+                -5.0, 10.0, 5000.0, 9000.0, None
+            ), self.pick("BUILDING", "BUILDING", "building", None)
 
     def supplier(self):
         return [(key, self.pick(*TEXTS), self.maybe(self.key(5)), self.pick(-1.0, 1.0, None)) for key in range(8)]
 
     def part(self):
         for key in range(20):
-            yield key, self.pick("red bolt", "blue nut"), self.pick("Brand#23", "Brand#23", "brand#23", None), self.pick("ECONOMY", "PROMO", None), self.pick(3, 15), 9.5
+            yield key, self.pick("red bolt", "blue nut"), self.pick(
+                "Brand#23", "Brand#23", "brand#23", None
+            ), self.pick("ECONOMY", "PROMO", None), self.pick(3, 15), 9.5
 
     def _day(self):
-        days = "1995-03-14", "1995-03-15", "1995-03-16", "1996-01-01", "1996-01-31", "1996-04-01", "1998-09-03", "1998-12-01", "1999-01-31"
-        later = "1999-06-01", "1999-12-31", "2000-01-31", "2000-02-01", "2000-12-31", "2001-01-01", "2001-02-01", "2001-04-03"
-        return self.maybe(datetime.fromisoformat(self.pick(*days, *later)) + timedelta(milliseconds=self.pick(0, 0, -1, 1)))
+        days = (
+            "1995-03-14",
+            "1995-03-15",
+            "1995-03-16",
+            "1996-01-01",
+            "1996-01-31",
+            "1996-04-01",
+            "1998-09-03",
+            "1998-12-01",
+            "1999-01-31",
+        )
+        later = (
+            "1999-06-01",
+            "1999-12-31",
+            "2000-01-31",
+            "2000-02-01",
+            "2000-12-31",
+            "2001-01-01",
+            "2001-02-01",
+            "2001-04-03",
+        )
+        return self.maybe(
+            datetime.fromisoformat(self.pick(*days, *later)) + timedelta(milliseconds=self.pick(0, 0, -1, 1))
+        )
 
     def orders(self):
         for key in range(200):
-            yield key, self.maybe(self.key(160)), self.pick("O", "F"), self.pick(1.5, 2.5, 99.0, None), self._day(), self.pick("1-URGENT", "4-NOT\nSPECIFIED", "not specified", "", None)
+            yield key, self.maybe(self.key(160)), self.pick("O", "F"), self.pick(
+                1.5, 2.5, 99.0, None
+            ), self._day(), self.pick("1-URGENT", "4-NOT\nSPECIFIED", "not specified", "", None)
 
     def lineitem(self):
         for _ in range(900):
             keys = self.key(210), self.maybe(self.key(22)), self.maybe(self.key(9)), 1
-            amounts = self.pick(1.0, 5.0, 50.0, 150.0), self.random.uniform(-10, 100), self.pick(0.0, 0.05, 0.07, 0.08), 0.02
-            yield *keys, *map(self.maybe, amounts), self.pick("A", "N", "N", "r", "R", None), self.pick("O", "", None), self._day()
+            amounts = (
+                self.pick(1.0, 5.0, 50.0, 150.0),
+                self.random.uniform(-10, 100),
+                self.pick(0.0, 0.05, 0.07, 0.08),
+                0.02,
+            )
+            yield *keys, *map(self.maybe, amounts), self.pick(
+                "A", "N", "N", "r", "R", None
+            ), self.pick("O", "", None), self._day()

@@ -24,7 +24,9 @@ FAR = sys.float_info.max
 
 
 def _topic(data_dir, topic):
-    return sorted((row for row in table_rows(data_dir, "topic_records") if row["topic"] == topic), key=lambda row: row["seq"])
+    return sorted(
+        (row for row in table_rows(data_dir, "topic_records") if row["topic"] == topic), key=lambda row: row["seq"]
+    )
 
 
 def _json_object(data):
@@ -50,7 +52,12 @@ def _log_fields(document):
         time = datetime.fromisoformat(re.fullmatch(r"(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{3})?)Z", text, re.ASCII)[1])
     except (TypeError, ValueError):
         time = None
-    return time, _json_text(document, "user"), _json_text(document, "event", "type"), _json_text(document, "event", "message")
+    return (
+        time,
+        _json_text(document, "user"),
+        _json_text(document, "event", "type"),
+        _json_text(document, "event", "message"),
+    )
 
 
 def decode_json_messages(data_dir):
@@ -79,7 +86,13 @@ def json_log_normalize(data_dir):
 
 
 def state_machine_alerts(data_dir):
-    moves = {"INITIAL": {"a": "W", "c": "X"}, "W": {"b": "Y"}, "X": {"b": "Y", "d": "Z"}, "Y": {"e": "Z"}, "Z": {"g": "INITIAL"}}
+    moves = {
+        "INITIAL": {"a": "W", "c": "X"},
+        "W": {"b": "Y"},
+        "X": {"b": "Y", "d": "Z"},
+        "Y": {"e": "Z"},
+        "Z": {"g": "INITIAL"},
+    }
     states = defaultdict(lambda: "INITIAL")
     for row in _topic(data_dir, "net_events"):
         if len(row["payload"] or b"") != 8:
@@ -198,12 +211,17 @@ def _dijkstra(outgoing, source, zero=0.0):
 
 
 def _weighted_edges(data_dir):
-    return [(row["src"], row["dst"], row["weight"]) for row in table_rows(data_dir, "graph_edges") if row["weight"] is not None]
+    return [
+        (row["src"], row["dst"], row["weight"])
+        for row in table_rows(data_dir, "graph_edges")
+        if row["weight"] is not None
+    ]
 
 
 def connected_components(data_dir):
     arcs, _ = _arcs(data_dir)
-    neighbours, seen = _outgoing([(*ends, 1) for arc in arcs for ends in (arc, arc[::-1])]), set()
+    neighbours = _outgoing([(*ends, 1) for arc in arcs for ends in (arc, arc[::-1])])
+    seen = set()
     for smallest in sorted(_all_vertices(data_dir)):
         if smallest not in seen:
             members = _dijkstra(neighbours, smallest)
@@ -214,7 +232,8 @@ def connected_components(data_dir):
 def shortest_paths(data_dir):
     edges = [edge for edge in _weighted_edges(data_dir) if edge[2] >= 0]
     source = min((src for src, _, _ in edges), default=None)
-    costs, hops = _dijkstra(_outgoing(edges), source), _dijkstra(_outgoing((src, dst, 1) for src, dst, _ in edges), source, 0)
+    costs = _dijkstra(_outgoing(edges), source)
+    hops = _dijkstra(_outgoing((src, dst, 1) for src, dst, _ in edges), source, 0)
     return [(vertex, costs.get(vertex, FAR), hops.get(vertex)) for vertex in _all_vertices(data_dir)]
 
 
@@ -223,7 +242,9 @@ def shortest_paths_edge_removal(data_dir):
     source, _, target = min(((src, weight, dst) for src, dst, weight in edges), default=(None, None, None))
     after = _dijkstra(_outgoing(edge for edge in edges if edge[:2] != (source, target)), source)
     before = _dijkstra(_outgoing(edges), source)
-    return [(vertex, cost, after.get(vertex, FAR), after.get(vertex, FAR) - cost > 1e-9) for vertex, cost in before.items()]
+    return [
+        (vertex, cost, after.get(vertex, FAR), after.get(vertex, FAR) - cost > 1e-9) for vertex, cost in before.items()
+    ]
 
 
 def _vote(arcs, vertices, iterations, own_vote):
@@ -243,13 +264,22 @@ def label_propagation(data_dir):
 
 
 def music_communities(data_dir):
-    lines = [row["line_text"] for row in table_rows(data_dir, "file_lines") if row["file_path"].startswith("music/mismatches/")]
+    lines = [
+        row["line_text"]
+        for row in table_rows(data_dir, "file_lines")
+        if row["file_path"].startswith("music/mismatches/")
+    ]
     banned = {match[1] for line in lines if (match := re.match("ERROR: <([^ <>]+) [^ <>]+>", line))}
     fans = defaultdict(set)
     for row in table_rows(data_dir, "song_plays"):
         if None not in row.values() and row["play_count"] > 0 and row["song"] not in banned:
             fans[row["song"]].add(row["listener"])
-    arcs = {ends for listeners in fans.values() for pair in itertools.pairwise(sorted(listeners)) for ends in (pair, pair[::-1])}
+    arcs = {
+        ends
+        for listeners in fans.values()
+        for pair in itertools.pairwise(sorted(listeners))
+        for ends in (pair, pair[::-1])
+    }
     return _vote(arcs, set().union(*fans.values()), iterations=2, own_vote=1)
 
 
@@ -328,11 +358,18 @@ def kmeans_clusters(data_dir):
         clusters = nearest()
         for cluster in set(clusters):
             centroids[cluster] = points[clusters == cluster].mean(axis=0)
-    return [(cluster + 1, *centroid, int((nearest() == cluster).sum())) for cluster, centroid in enumerate(centroids.tolist())]
+    return [
+        (cluster + 1, *centroid, int((nearest() == cluster).sum()))
+        for cluster, centroid in enumerate(centroids.tolist())
+    ]
 
 
 def gaussian_class_scores(data_dir):
-    rows = [row for row in table_rows(data_dir, "feature_points") if len(row["features"] or []) == 8 and _is_finite(*row["features"])]
+    rows = [
+        row
+        for row in table_rows(data_dir, "feature_points")
+        if len(row["features"] or []) == 8 and _is_finite(*row["features"])
+    ]
     models = {}
     for label in sorted({row["class_no"] for row in rows} - {None}):
         members = np.array([row["features"] for row in rows if row["class_no"] == label])
@@ -343,7 +380,9 @@ def gaussian_class_scores(data_dir):
             models[label] = members.mean(axis=0), inverse, np.log(values[values > 1e-9 * values.max()]).sum()
     for row in rows:
         densities = {
-            label: -float(8 * math.log(2 * math.pi) + log_size + (row["features"] - mean) @ inverse @ (row["features"] - mean)) / 2
+            label: -float(
+                8 * math.log(2 * math.pi) + log_size + (row["features"] - mean) @ inverse @ (row["features"] - mean)
+            ) / 2
             for label, (mean, inverse, log_size) in models.items()
         }
         best = max(densities, key=densities.get, default=None)

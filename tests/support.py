@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 from typing import Any
 
@@ -46,11 +48,15 @@ def as_tuples(rows: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     return [tuple(row) for row in rows]
 
 
-def assert_same_rows(actual: DataFrame | pa.Table | Iterable[tuple], expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
+def assert_same_rows(
+    actual: DataFrame | pa.Table | Iterable[tuple], expected: DataFrame | pa.Table | Iterable[tuple]
+) -> None:
     """Compare as bags, doubles within a tolerance. Against an Arrow table, names and types must agree too."""
-    if isinstance(actual, DataFrame) and isinstance(expected, pa.Table):
-        actual = actual.toArrow()
-        assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    if isinstance(actual, pa.Table) and isinstance(expected, pa.Table):
+        assert [(field.name, field.type) for field in actual.schema] == [
+            (field.name, field.type) for field in expected.schema
+        ]
     found, wanted = (sorted(as_tuples(rows), key=_sort_key) for rows in (actual, expected))
     mismatches = [pair for pair in zip(found, wanted, strict=False) if not all(map(_close, *pair))]
     assert not mismatches, f"{len(mismatches)} of {len(found)}/{len(wanted)} rows differ, first {mismatches[0]}"
@@ -68,3 +74,13 @@ def _close(found: Any, wanted: Any) -> bool:
         both_nan = math.isnan(found) and math.isnan(wanted)
         return both_nan or math.isclose(found, wanted, rel_tol=_RELATIVE_TOLERANCE, abs_tol=_ABSOLUTE_TOLERANCE)
     return found == wanted
+
+
+def expected_rows(job: str, data_dir: str) -> pa.Table:
+    return run_sql(data_dir, JOB_SQL[job].read_text())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()

@@ -74,7 +74,9 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
-        command.add_argument("--save", metavar="PATH", help="write the returned rows there as Parquet instead of showing some")
+        command.add_argument(
+            "--save", metavar="PATH", help="write the returned rows there as Parquet instead of showing some"
+        )
         _add_options(command, job)
     return parser
 
@@ -82,7 +84,11 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
-    stream = {name.removeprefix(_STREAM_PREFIX): options.pop(name) for name in list(options) if name.startswith(_STREAM_PREFIX)}
+    stream = {
+        name.removeprefix(_STREAM_PREFIX): options.pop(name)
+        for name in list(options)
+        if name.startswith(_STREAM_PREFIX)
+    }
     if stream:
         options["stream"] = StreamOptions(**stream)
     result = job(build_session(), **options)

@@ -10,7 +10,9 @@ from tidemill.functions.columns import ColumnLike
 
 def only_element(array: ColumnLike) -> Column:
     """SQL's ``ELEMENT``: the single element, null for an empty array, and an error for a longer one."""
-    return F.when(F.array_size(array) > 1, F.raise_error("an array has more than one element")).otherwise(F.get(array, 0))
+    return F.when(
+        F.array_size(array) > 1, F.raise_error("an array has more than one element")
+    ).otherwise(F.get(array, 0))
 
 
 def same_map(left: ColumnLike, right: ColumnLike) -> Column:
@@ -20,4 +22,6 @@ def same_map(left: ColumnLike, right: ColumnLike) -> Column:
 
 def multiset_elements(multiset: ColumnLike) -> Column:
     """A map from values to their numbers of occurrences as an array with that many of each."""
-    return F.flatten(F.transform(F.map_entries(multiset), lambda entry: F.array_repeat(entry["key"], entry["value"].cast("int"))))
+    return F.flatten(
+        F.transform(F.map_entries(multiset), lambda entry: F.array_repeat(entry["key"], entry["value"].cast("int")))
+    )

@@ -62,7 +62,9 @@ def attenuated_labels(edges: DataFrame, iterations: int, attenuation: float = 0.
         return decide(leading.groupBy(VERTEX, "lane", "total").agg(*winner))
 
     with routes_along(edges, state) as routes:
-        return propagate(routes, state, gather_in_lanes if routes.has_hubs else gather, iterations).select(VERTEX, "label")
+        return propagate(
+            routes, state, gather_in_lanes if routes.has_hubs else gather, iterations
+        ).select(VERTEX, "label")
 
 
 def _ties_with_best(*group: str) -> Column:

@@ -91,7 +91,8 @@ def rmat(
         raise ValueError(f"four chances that add up to 1 are needed, not {quadrants}")
     first, second, third = (sum(quadrants[:count]) for count in (1, 2, 3))
     bits = spark.range(edge_factor << scale).toDF("edge_no").withColumn("bit", F.explode(F.lit(list(range(scale)))))
-    draw, value = F.col("draw"), F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))
+    draw = F.col("draw")
+    value = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))
     is_set = {"src": draw >= second, "dst": ((draw >= first) & (draw < second)) | (draw >= third)}
     # A range is partitioned by its number, so an edge's bits are added up without a shuffle.
     edges = bits.withColumn("draw", seeded_uniform(seed, "edge_no", "bit")).groupBy("edge_no")

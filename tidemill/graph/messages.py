@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tidemill.functions.columns import ColumnLike, as_column
 from tidemill.graph.structure import VERTEX
 from tidemill.plans.iteration import iterate
-from tidemill.plans.lineage import Snapshots
 from tidemill.plans.sizing import max_slices, pin_small, slice_rows, tasks_for
 from tidemill.session import using_settings
 
@@ -51,23 +50,24 @@ class Routes:
         senders, keys = state.withColumnRenamed(VERTEX, "src"), ["src"]
         if self.has_hubs:
             lanes = F.explode(F.sequence(F.lit(0), F.coalesce("_lanes", F.lit(1)) - 1))
-            senders, keys = senders.join(self._hubs, "src", "left").withColumn("_lane", lanes), ["src", "_lane"]
+            senders = senders.join(self._hubs, "src", "left").withColumn("_lane", lanes)
+            keys = ["src", "_lane"]
         return self._edges.join(senders.hint("merge"), keys).withColumnRenamed("dst", VERTEX)
 
 
 @contextmanager
 def routes_along(edges: DataFrame, vertices: DataFrame) -> Iterator[Routes]:
-    """Lay the edges out for the length of a block, in which results must be stored."""
+    """Lay stored edges and vertices out for the length of a block, in which results must be stored."""
     spark = edges.sparkSession
     to_self = vertices.select(F.col(VERTEX).alias("src"), F.col(VERTEX).alias("dst"), F.lit(True).alias(IS_OWN))
-    stored, measured = Snapshots().save(
-        edges.withColumn(IS_OWN, F.lit(False)).unionByName(to_self, allowMissingColumns=True), routes=F.count("*")
-    )
-    hubs, keys = _find_hubs(stored, measured["routes"]), ["src"]
+    routes = edges.withColumn(IS_OWN, F.lit(False)).unionByName(to_self, allowMissingColumns=True)
+    total = routes.count()
+    hubs, keys = _find_hubs(routes, total), ["src"]
     if hubs is not None:
         lane = F.pmod(F.hash("dst"), F.coalesce("_lanes", F.lit(1)))
-        stored, keys = stored.join(hubs, "src", "left").withColumn("_lane", lane).drop("_lanes"), ["src", "_lane"]
-    tasks = tasks_for(spark, measured["routes"])
+        routes = routes.join(hubs, "src", "left").withColumn("_lane", lane).drop("_lanes")
+        keys.append("_lane")
+    tasks = tasks_for(spark, total)
     # Sizes and skew are settled here, so there is nothing to adapt to, and every step can reuse the
     # partitioning and the generated code of the one before.
     fixed_plan = {
@@ -76,7 +76,7 @@ def routes_along(edges: DataFrame, vertices: DataFrame) -> Iterator[Routes]:
         "spark.sql.codegen.useIdInClassName": False,
     }
     with using_settings(spark, fixed_plan):
-        laid_out = stored.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
+        laid_out = routes.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
         try:
             yield Routes(laid_out, hubs)
         finally:

@@ -32,7 +32,9 @@ def _relax(edges: DataFrame, start: DataFrame, **lengths: Column) -> DataFrame:
     is_heard = F.col(IS_OWN) | F.col("improved")
     state = materialize(start.withColumn("improved", present(*lengths)))
     with routes_along(edges, state) as routes:
-        relaxed = propagate(routes, state, lambda sent: sent.where(is_heard).groupBy(VERTEX).agg(*update), None, F.col("improved"))
+        relaxed = propagate(
+            routes, state, lambda sent: sent.where(is_heard).groupBy(VERTEX).agg(*update), None, F.col("improved")
+        )
     return relaxed.drop("improved")
 
 
@@ -41,6 +43,7 @@ def distances_from(edges: DataFrame, source: int | None) -> DataFrame:
 
     Weights must not be negative.
     """
+    edges = materialize(edges)
     origin = edges.sparkSession.range(0, 1, numPartitions=1).select(F.lit(source).cast("long").alias(VERTEX)).dropna()
     zero = F.when(F.col(VERTEX) == source, 0)
     start = vertex_ids(edges, origin).withColumns({"cost": zero.cast("double"), "hops": zero})

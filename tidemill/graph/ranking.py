@@ -24,7 +24,9 @@ def _with_out_degree(edges: DataFrame) -> tuple[DataFrame, int]:
     return vertices, max(measured["vertices"], 1)
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 10, threshold: float | None = None) -> DataFrame:
+def pagerank(
+    edges: DataFrame, damping: float = 0.85, iterations: int = 10, threshold: float | None = None
+) -> DataFrame:
     """Each vertex's ``score``. Scores add up to 1: those of vertices without outgoing edges go to all.
 
     With a threshold, stop once the scores together have changed by less than that.
@@ -33,7 +35,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 10, thre
         raise ValueError(f"a damping factor lies between 0 and 1, unlike {damping}")
     edges = materialize(edges)
     vertices, count = _with_out_degree(edges)
-    metrics = {"stranded": sum_or_zero(F.when(F.col("out_degree") == 0, F.col("score"))), "change": sum_or_zero("change")}
+    metrics = {
+        "stranded": sum_or_zero(F.when(F.col("out_degree") == 0, F.col("score"))),
+        "change": sum_or_zero("change"),
+    }
     snapshots = Snapshots()
     state, measured = snapshots.save(vertices.withColumns({"score": F.lit(1 / count), "change": F.lit(0.0)}), **metrics)
     incoming = sum_or_zero(received(F.col("score") / F.col("out_degree")))
@@ -49,7 +54,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 10, thre
     return state.select(VERTEX, "score")
 
 
-def delta_pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 100, tolerance: float = 0.0001) -> DataFrame:
+def delta_pagerank(
+    edges: DataFrame, damping: float = 0.85, iterations: int = 100, tolerance: float = 0.0001
+) -> DataFrame:
     """Each vertex's ``score``, found by passing on only changes above ``tolerance`` times the mean score.
 
     Vertices without outgoing edges pass nothing on, so the scores add up to less than 1.
@@ -65,7 +72,9 @@ def delta_pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 10
         start = routes.deliver(vertices.withColumn("change", F.lit(1 / count))).groupBy(VERTEX).agg(
             out_degree, first_score.alias("score"), (first_score - 1 / count).alias("change")
         )
-        state = propagate(routes, start, lambda sent: sent.groupBy(VERTEX).agg(*update), iterations, F.col("change") != 0)
+        state = propagate(
+            routes, start, lambda sent: sent.groupBy(VERTEX).agg(*update), iterations, F.col("change") != 0
+        )
     return state.select(VERTEX, "score")
 
 

@@ -28,12 +28,16 @@ _SLACK = 1 - 1e-9
 def _neighbour_lists(links: DataFrame, weight_of: Callable[[Column], Column]) -> DataFrame:
     """Each vertex ``src`` with each neighbour ``dst`` that others share: its ``weight``, and the ``rest``,
     which is the weight of that neighbour and all more connected ones."""
-    ranked = with_end_values(both_ways(links.select("src", "dst")), materialize(degrees(links).select(VERTEX, "degree")))
+    ranked = with_end_values(
+        both_ways(links.select("src", "dst")), materialize(degrees(links).select(VERTEX, "degree"))
+    )
     shareable = materialize(ranked.where(F.col("dst_degree") > 1)).withColumn("weight", weight_of(F.col("dst_degree")))
     return materialize(Ordered.by(shareable, ["src"], ["dst_degree", "dst"]).add(rest=remaining(SUM, "weight")).rows)
 
 
-def _shared_neighbours(lists: DataFrame, needed: Callable[[Column, Column], Column], smallest_ratio: float) -> DataFrame:
+def _shared_neighbours(
+    lists: DataFrame, needed: Callable[[Column, Column], Column], smallest_ratio: float
+) -> DataFrame:
     """At least all pairs whose shared neighbours together weigh what their two degrees need.
 
     ``needed`` must not fall as a degree rises, and no pair may qualify whose degrees are further apart than
@@ -55,7 +59,9 @@ def _shared_neighbours(lists: DataFrame, needed: Callable[[Column, Column], Colu
     pairs = materialize(proposed.groupBy("small", "large", degree_sum).agg(*first_shared))
 
     unfinished = pairs.where(F.least("small_rest", "large_rest") > F.col("weight")).drop("weight")
-    offered = unfinished.join(lists.withColumnRenamed("src", "small"), "small").where(F.col("rest") < F.col("small_rest"))
+    offered = unfinished.join(lists.withColumnRenamed("src", "small"), "small").where(
+        F.col("rest") < F.col("small_rest")
+    )
     further = offered.join(lists.select(F.col("src").alias("large"), "dst"), ["large", "dst"], "semi")
     shared = pairs.unionByName(further.select(*pairs.columns))
     ends = F.least("small", "large").alias("vertex_a"), F.greatest("small", "large").alias("vertex_b")
@@ -64,7 +70,8 @@ def _shared_neighbours(lists: DataFrame, needed: Callable[[Column, Column], Colu
 
 def jaccard(links: DataFrame, minimum: Fraction = Fraction(0), maximum: Fraction = Fraction(1)) -> DataFrame:
     """The pairs with a shared neighbour whose ``score``, shared over distinct neighbours, is in the range."""
-    lists, share = _neighbour_lists(links, lambda _: F.lit(1)), float(minimum / (1 + minimum))
+    lists = _neighbour_lists(links, lambda _: F.lit(1))
+    share = float(minimum / (1 + minimum))
     pairs = _shared_neighbours(lists, lambda first, second: share * (first + second), float(minimum))
     shared, distinct = F.col("shared_count"), F.col("distinct_count")
     in_range = (shared * minimum.denominator >= distinct * minimum.numerator) & (

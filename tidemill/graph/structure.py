@@ -30,7 +30,12 @@ def simple_undirected(edges: DataFrame, *measures: Column) -> DataFrame:
     ends = F.least("src", "dst").alias("_low"), F.greatest("src", "dst").alias("_high")
     ascends = F.col("src") < F.col("dst")
     directions = F.bool_or(ascends).alias("forward"), F.bool_or(~ascends).alias("backward")
-    return without_loops(edges).groupBy(*ends).agg(*directions, *measures).withColumnsRenamed({"_low": "src", "_high": "dst"})
+    return (
+        without_loops(edges)
+        .groupBy(*ends)
+        .agg(*directions, *measures)
+        .withColumnsRenamed({"_low": "src", "_high": "dst"})
+    )
 
 
 def reverse(edges: DataFrame) -> DataFrame:
@@ -70,7 +75,11 @@ def degrees(links: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     Given a vertex list, the result has exactly its vertices, also those without an edge.
     """
     counts = {"degree": F.count("*"), "in_degree": F.count_if("backward"), "out_degree": F.count_if("forward")}
-    counted = both_ways(links).groupBy(F.col("src").alias(VERTEX)).agg(*[count.alias(name) for name, count in counts.items()])
+    counted = (
+        both_ways(links)
+        .groupBy(F.col("src").alias(VERTEX))
+        .agg(*[count.alias(name) for name, count in counts.items()])
+    )
     if vertices is None:
         return counted
     return vertices.select(VERTEX).join(counted, VERTEX, "left").withColumns({name: or_zero(name) for name in counts})

@@ -94,7 +94,9 @@ def metrics(links: DataFrame) -> DataFrame:
 def directed_metrics(links: DataFrame) -> DataFrame:
     """One row with the measures that take direction into account. A ratio with divisor 0 is null."""
     around = clustering(orient_by_degree(links)).select(VERTEX, "neighbour_arcs")
-    vertices, arcs, linked_pairs = F.count("*"), sum_or_zero("out_degree"), whole_quotient(sum_or_zero("degree"), 2)
+    vertices = F.count("*")
+    arcs = sum_or_zero("out_degree")
+    linked_pairs = whole_quotient(sum_or_zero("degree"), 2)
     possible = 2 * pairs_among("degree")
     return degrees(links).join(around, VERTEX).agg(
         vertices.alias("vertex_count"),
@@ -111,7 +113,9 @@ def directed_metrics(links: DataFrame) -> DataFrame:
 
 def _triad_type(sides: tuple[int, ...]) -> str:
     """The type of a triad with at least two linked pairs, from the arcs of its three sides."""
-    one_way = [pair if arcs == _FORWARD else pair[::-1] for pair, arcs in zip(_SIDES, sides, strict=True) if arcs in (1, 2)]
+    one_way = [
+        pair if arcs == _FORWARD else pair[::-1] for pair, arcs in zip(_SIDES, sides, strict=True) if arcs in (1, 2)
+    ]
     mutual = [pair for pair, arcs in zip(_SIDES, sides, strict=True) if arcs == _FORWARD + _BACKWARD]
     digits = f"{len(mutual)}{len(one_way)}{sides.count(0)}"
     senders, receivers = {src for src, _ in one_way}, {dst for _, dst in one_way}

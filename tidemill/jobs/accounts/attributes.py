@@ -29,7 +29,9 @@ def account_attributes_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
         name_value_pairs("prefs"), lambda pair: record(kind=F.lit("pref"), name=pair["name"], value=pair["value"])
     )
     attributes = F.inline_outer(F.flatten(F.array_compact(F.array(tags, preferences))))
-    flat = read_table(spark, data_dir, "account_changes").select("seq", attributes.alias("attr_kind", "attr_name", "attr_value"))
+    flat = read_table(spark, data_dir, "account_changes").select(
+        "seq", attributes.alias("attr_kind", "attr_name", "attr_value")
+    )
     return flat.fillna({"attr_kind": "none", "attr_name": ""})
 
 
@@ -44,7 +46,9 @@ def limit_number_functions(spark: SparkSession, data_dir: str) -> DataFrame:
         whole_quotient(limit, 250).alias("blocks"),
         F.abs(limit - 5000).cast("decimal(13,2)").alias("distance_5000"),
         matching(F.trim("address.zip"), "[+-]?[0-9]+").try_cast("int").alias("zip_number"),
-        F.when(tier.isin("gold", "business"), "premium").when(tier != "", "standard").otherwise("unknown").alias("tier_class"),
+        F.when(
+            tier.isin("gold", "business"), "premium"
+        ).when(tier != "", "standard").otherwise("unknown").alias("tier_class"),
     )
 
 
@@ -57,12 +61,20 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_round_trip(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Export the changes, nested columns included, in four file formats, and return what each gives back."""
-    changes, folder = read_table(spark, data_dir, "account_changes"), output_path(spark, output)
+    changes = read_table(spark, data_dir, "account_changes")
+    folder = output_path(spark, output)
     copies = [
         file_format.store(changes, (folder / name).uri).withColumn("file_format", F.lit(name))
         for name, file_format in {"csv": CSV, "json": JSON_LINES, "orc": ORC, "parquet": PARQUET}.items()
     ]
-    values = "is_upsert", "changed_at", "tier", "credit_limit", "address.street", F.array_size("tags").alias("tag_count")
+    values = (
+        "is_upsert",
+        "changed_at",
+        "tier",
+        "credit_limit",
+        "address.street",
+        F.array_size("tags").alias("tag_count"),
+    )
     return reduce(DataFrame.union, copies).select("file_format", "seq", *values)
 
 
@@ -72,11 +84,19 @@ def account_change_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     An address is compared field by field. Preferences are compared as maps, so their order does not count.
     """
     attributes = "tier", "credit_limit", "address", "tags", "prefs"
-    changes = flatten_structs(read_table(spark, data_dir, "account_changes").select("seq", "account_id", "is_upsert", *attributes))
+    changes = flatten_structs(
+        read_table(spark, data_dir, "account_changes").select("seq", "account_id", "is_upsert", *attributes)
+    )
     fields = changes.drop("seq", "account_id", "is_upsert").columns
-    paired = Ordered.by(changes, ["account_id"], ["seq"]).add(before=lag(F.when(F.col("is_upsert"), F.struct(*fields)))).rows
+    paired = (
+        Ordered.by(changes, ["account_id"], ["seq"])
+        .add(before=lag(F.when(F.col("is_upsert"), F.struct(*fields))))
+        .rows
+    )
 
     is_same = {field: F.col(field).eqNullSafe(F.col("before")[field]) for field in fields}
     is_same["prefs"] = same_map(*[F.map_from_entries(name_value_pairs(prefs)) for prefs in ("prefs", "before.prefs")])
     changed = F.concat_ws(",", *[F.when(~same, field) for field, same in is_same.items()])
-    return paired.where(F.col("is_upsert") & present("before")).select("seq", "account_id", changed.alias("changed_fields"))
+    return paired.where(F.col("is_upsert") & present("before")).select(
+        "seq", "account_id", changed.alias("changed_fields")
+    )

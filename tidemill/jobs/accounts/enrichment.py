@@ -22,8 +22,9 @@ def latest_account_join(spark: SparkSession, data_dir: str, *, stream: StreamOpt
 
     A payment whose account did not exist then, or had been deleted, gives no row.
     """
-    payments = read_table(spark, data_dir, "card_transactions").select("seq", "account_id", "arrived_at")
-    changes = read_table(spark, data_dir, "account_changes").select(
+    run = StreamRun(spark, stream)
+    payments = run.read(data_dir, "card_transactions").select("seq", "account_id", "arrived_at")
+    changes = run.read(data_dir, "account_changes").select(
         F.col("seq").alias("change_seq"), "account_id", "changed_at", "is_upsert", "tier", "credit_limit"
     )
 
@@ -32,10 +33,9 @@ def latest_account_join(spark: SparkSession, data_dir: str, *, stream: StreamOpt
         joined = temporal_join(batch, batch.rows("payments"), batch.rows("changes"), when_arrived)
         return joined.where("is_upsert").select("seq", "account_id", "change_seq", "tier", "credit_limit")
 
-    run = StreamRun(spark, stream)
     sources = {
-        "payments": run.replay(payments, "payments").with_event_time("arrived_at"),
-        "changes": run.replay(changes, "changes", arrival="change_seq").with_event_time("changed_at"),
+        "payments": run.stream(payments, "payments").with_event_time("arrived_at"),
+        "changes": run.stream(changes, "changes", arrival="change_seq").with_event_time("changed_at"),
     }
     return run.append_each(sources, join)
 
@@ -47,7 +47,9 @@ def account_lookup_enrich(spark: SparkSession, data_dir: str, *, stream: StreamO
     that a shuffle in which a hot account is split.
     """
     run = StreamRun(spark, stream)
-    changes = read_table(spark, data_dir, "account_changes").select("seq", "account_id", "is_upsert", "tier", "address.city")
+    changes = read_table(spark, data_dir, "account_changes").select(
+        "seq", "account_id", "is_upsert", "tier", "address.city"
+    )
     accounts = last_per_key(changes, ["account_id"], ["seq"]).where("is_upsert").drop("seq")
     lookup = run.folder / "accounts"
     lookup.publish(lambda folder: accounts.write.parquet(folder.uri))
@@ -56,7 +58,9 @@ def account_lookup_enrich(spark: SparkSession, data_dir: str, *, stream: StreamO
         joined = batch.rows().join(batch.spark.read.schema(accounts.schema).parquet(lookup.uri), "account_id", "left")
         return joined.select("seq", "account_id", present("is_upsert").alias("is_known"), "tier", "city")
 
-    return run.append_each(Source(watch_table(spark, data_dir, "card_transactions").select("seq", "account_id")), enrich)
+    return run.append_each(
+        Source(watch_table(spark, data_dir, "card_transactions").select("seq", "account_id")), enrich
+    )
 
 
 def account_cogroup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +81,9 @@ def account_cogroup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     payments = read_table(spark, data_dir, "card_transactions").where(present("account_id"))
     time = F.col("ts")
-    is_outside = present(time) & (F.col("opened_at").isNull() | (time < F.col("opened_at")) | (time > F.col("closed_at")))
+    is_outside = present(time) & (
+        F.col("opened_at").isNull() | (time < F.col("opened_at")) | (time > F.col("closed_at"))
+    )
     spending = payments.join(lives, "account_id", "left").groupBy("account_id").agg(
         F.count("*").alias("transaction_count"), F.count_if(is_outside).alias("outside_count")
     )

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tidemill.functions.columns import or_zero
 from tidemill.operators.ordered import lag, row_number
 from tidemill.plans.sizing import task_count
-from tidemill.sources.tables import read_table
 from tidemill.streaming.microbatch import MicroBatch
 from tidemill.streaming.options import StreamOptions
 from tidemill.streaming.ordered import continue_measures
@@ -25,9 +24,13 @@ def find_gaps(batch: MicroBatch, count_audited: bool = False) -> DataFrame:
     without that field it starts from 0.
     """
     remembered = {"previous_no": lag("reading_no")} | ({"audited": row_number()} if count_audited else {})
-    paired = continue_measures(batch, batch.rows(), ["car_id"], ["seq"], remembered, "cars").withColumn("previous_no", or_zero("previous_no"))
+    paired = continue_measures(batch, batch.rows(), ["car_id"], ["seq"], remembered, "cars").withColumn(
+        "previous_no", or_zero("previous_no")
+    )
     advance = F.col("reading_no").cast("decimal(20,0)") - F.col("previous_no")
-    return paired.where(advance != 1).select("seq", "car_id", "previous_no", "reading_no", (advance > 1).alias("skipped_ahead"))
+    return paired.where(advance != 1).select(
+        "seq", "car_id", "previous_no", "reading_no", (advance > 1).alias("skipped_ahead")
+    )
 
 
 def sequence_gap_alerts(
@@ -38,10 +41,13 @@ def sequence_gap_alerts(
     The job stops halfway and restarts from its saved state with twice the parallelism and one more state
     field. That adds no alert and loses none.
     """
-    readings = read_table(spark, data_dir, "car_readings").select("seq", "car_id", "reading_no")
-    original, resumed = StreamRun(spark, stream).with_restart(readings)
-    original.append_each(original.replay(readings), find_gaps, original.sink(path=output))
+    run = StreamRun(spark, stream)
+    readings = run.read(data_dir, "car_readings").select("seq", "car_id", "reading_no")
+    original, resumed = run.with_restart(readings)
+    original.append_each(original.stream(readings), find_gaps, original.sink(path=output))
 
     doubled = 2 * (resumed.options.parallelism or task_count(spark))
     upgraded = StreamRun(spark, replace(resumed.options, parallelism=doubled))
-    return upgraded.append_each(upgraded.replay(readings), partial(find_gaps, count_audited=True), upgraded.sink(path=output))
+    return upgraded.append_each(
+        upgraded.stream(readings), partial(find_gaps, count_audited=True), upgraded.sink(path=output)
+    )

@@ -17,7 +17,6 @@ from tidemill.operators.ordered import row_number, running
 from tidemill.operators.scan import Machine
 from tidemill.operators.windows import count_window_numbers, with_eviction_measures, with_middle_mark
 from tidemill.sources.formats import CSV
-from tidemill.sources.tables import read_table
 from tidemill.streaming.microbatch import MicroBatch
 from tidemill.streaming.options import StreamOptions
 from tidemill.streaming.ordered import continue_measures, continue_scan, hold_until
@@ -58,50 +57,67 @@ def top_speed_windows(
     """Report each car's top speed of its last ten seconds every time it has moved more than fifty metres."""
     if span_ms < 1:
         raise ValueError(f"the span must be positive, not {span_ms}")
-    table = read_table(spark, data_dir, "car_readings", readings).where(present("speed", "odometer", "ts"))
+    run = StreamRun(spark, stream)
+    table = run.read(data_dir, "car_readings", readings).where(present("speed", "odometer", "ts"))
     complete = table.select("seq", "car_id", "speed", "odometer", epoch_ms("ts").alias("time_ms"))
-    tracker = Machine(partial(track_top_speed, metres, span_ms), ["seq", "speed", "odometer", "time_ms"], "top_speed int, top_seq long")
+    tracker = Machine(
+        partial(track_top_speed, metres, span_ms),
+        ["seq", "speed", "odometer", "time_ms"],
+        "top_speed int, top_seq long",
+    )
 
     def fire(batch: MicroBatch) -> DataFrame:
         return continue_scan(batch, batch.rows(), ["car_id"], ["seq"], tracker).select("seq", "car_id", "output.*")
 
-    run = StreamRun(spark, stream)
-    return run.append_each(run.replay(complete), fire, run.sink(file_format=CSV, path=output))
+    return run.append_each(run.stream(complete), fire, run.sink(file_format=CSV, path=output))
 
 
 def count_windows(
-    spark: SparkSession, data_dir: str, *, size: int = 10, slide: int = 4, growth: int = 25, stream: StreamOptions | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    size: int = 10,
+    slide: int = 4,
+    growth: int = 25,
+    stream: StreamOptions | None = None,
 ) -> DataFrame:
     """Sum and maximise each car's speed over windows measured in readings: tumbling, sliding and ever-growing.
 
     Only complete windows are reported.
     """
-    readings = read_table(spark, data_dir, "car_readings").select("seq", "car_id", "speed")
+    run = StreamRun(spark, stream)
+    readings = run.read(data_dir, "car_readings").select("seq", "car_id", "speed")
     so_far = {"place": row_number(), "speed_sum": running(SUM, "speed"), "max_speed": running(MAX, "speed")}
     keys, figures = ["window_kind", "car_id", "window_no"], {"last_seq": MAX, "speed_sum": SUM, "max_speed": MAX}
     own_share = {"speed_sum": F.col("speed").cast("long"), "max_speed": F.col("speed"), "filled": one_if()}
 
     def windows_of(kind: str, step: int) -> Column:
-        return F.transform(count_window_numbers("place", size, step), lambda number: record(window_kind=F.lit(kind), window_no=number))
+        return F.transform(
+            count_window_numbers("place", size, step), lambda number: record(window_kind=F.lit(kind), window_no=number)
+        )
 
     def fire(batch: MicroBatch) -> DataFrame:
-        placed = continue_measures(batch, batch.rows(), ["car_id"], ["seq"], so_far).withColumnRenamed("seq", "last_seq")
+        placed = continue_measures(
+            batch, batch.rows(), ["car_id"], ["seq"], so_far
+        ).withColumnRenamed("seq", "last_seq")
         growing = placed.where(F.col("place") % growth == 0).withColumns(
             {"window_kind": F.lit("growing"), "window_no": whole_quotient("place", growth) - 1}
         )
-        assigned = placed.withColumns(own_share).select("*", F.inline(F.concat(windows_of("tumble", size), windows_of("slide", slide))))
+        assigned = placed.withColumns(own_share).select(
+            "*", F.inline(F.concat(windows_of("tumble", size), windows_of("slide", slide)))
+        )
         bounded = fold_windows(batch, assigned, keys, {**figures, "filled": SUM}, F.col("filled") == size)
         return bounded.closed.select(*keys, *figures).union(growing.select(*keys, *figures))
 
-    run = StreamRun(spark, stream)
-    return run.append_each(run.replay(readings), fire)
+    return run.append_each(run.stream(readings), fire)
 
 
 def window_median_evictors(
     spark: SparkSession, data_dir: str, *, recent: int = 5, near: int = 10, stream: StreamOptions | None = None
 ) -> DataFrame:
     """Give each car and minute its median speed, the mean of its last arrivals, and how many are near the last."""
-    table = read_table(spark, data_dir, "car_readings").where(present("speed", "ts"))
+    run = StreamRun(spark, stream)
+    table = run.read(data_dir, "car_readings").where(present("speed", "ts"))
     window, speed = ["car_id", "window_start"], F.col("speed")
 
     def summarize(batch: MicroBatch) -> DataFrame:
@@ -114,18 +130,23 @@ def window_median_evictors(
             F.count_if(F.abs(speed.cast("long") - F.col("last_value")) < near).alias("near_count"),
         )
 
-    run = StreamRun(spark, stream)
-    return run.append_each(run.replay(table.select("seq", "car_id", "speed", "ts")).with_event_time("ts"), summarize)
+    return run.append_each(run.stream(table.select("seq", "car_id", "speed", "ts")).with_event_time("ts"), summarize)
 
 
 def sustained_speeding_alerts(
-    spark: SparkSession, data_dir: str, *, limit: int = 60, patience_ms: int = 5 * SECOND, stream: StreamOptions | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    limit: int = 60,
+    patience_ms: int = 5 * SECOND,
+    stream: StreamOptions | None = None,
 ) -> DataFrame:
     """Alert, once per episode, when a car has gone above a speed limit and no slower reading follows in time.
 
     The first reading above the limit sets a timer, which a reading within the limit deletes.
     """
-    table = read_table(spark, data_dir, "car_readings").where(present("speed", "ts")).select("seq", "car_id", "speed", "ts")
+    run = StreamRun(spark, stream)
+    table = run.read(data_dir, "car_readings").where(present("speed", "ts")).select("seq", "car_id", "speed", "ts")
 
     def on_reading(episode: dict | None, time_ms: int, seq: int, speed: int) -> Reaction:
         if speed <= limit:
@@ -136,11 +157,12 @@ def sustained_speeding_alerts(
     def on_timer(episode: dict, due_ms: int) -> Reaction:
         return {**episode, "due_ms": None}, [(episode["first_seq"], episode["top_speed"], due_ms)]
 
-    watch = TimedProcess(["seq", "speed"], "first_seq long, top_speed int, alerted_at long", on_reading, itemgetter("due_ms"), on_timer)
+    watch = TimedProcess(
+        ["seq", "speed"], "first_seq long, top_speed int, alerted_at long", on_reading, itemgetter("due_ms"), on_timer
+    )
 
     def alerts(batch: MicroBatch) -> DataFrame:
         fired = process_with_timers(batch, batch.rows(), ["car_id"], ["ts", "seq"], watch)
         return fired.withColumn("alerted_at", from_epoch_ms("alerted_at"))
 
-    run = StreamRun(spark, stream)
-    return run.append_each(run.replay(table).with_event_time("ts"), alerts)
+    return run.append_each(run.stream(table).with_event_time("ts"), alerts)

@@ -19,7 +19,9 @@ def _read_links(spark: SparkSession, data_dir: str, edges: str | None) -> DataFr
     return materialize(simple_undirected(read_table(spark, data_dir, "graph_edges", edges)))
 
 
-def triangle_listing(spark: SparkSession, data_dir: str, *, edges: str | None = None, output: str | None = None) -> DataFrame:
+def triangle_listing(
+    spark: SparkSession, data_dir: str, *, edges: str | None = None, output: str | None = None
+) -> DataFrame:
     """List every triangle once, with the number of directed edges among its corners, into CSV files."""
     found = triangles.triangles(triangles.orient_by_degree(_read_links(spark, data_dir, edges)))
     corners = [F.sort_array("corners")[index].alias(f"vertex_{letter}") for index, letter in enumerate("abc")]
@@ -86,7 +88,9 @@ def adamic_adar_similarity(
     return CSV.store(similarity.mirrored(pairs) if mirror else pairs, output)
 
 
-def label_propagation(spark: SparkSession, data_dir: str, *, edges: str | None = None, iterations: int = 10) -> DataFrame:
+def label_propagation(
+    spark: SparkSession, data_dir: str, *, edges: str | None = None, iterations: int = 10
+) -> DataFrame:
     """Find communities by letting each vertex adopt the most frequent label among the vertices that point at it."""
     links = simple_directed(read_table(spark, data_dir, "graph_edges", edges))
     return communities.propagate_labels(links, iterations).withColumnRenamed("label", "community_id")
@@ -98,4 +102,6 @@ def community_detection(
     """Find communities by spreading scored labels along the heaviest edge between each two neighbours."""
     weighted = read_table(spark, data_dir, "graph_edges", edges).where(F.col("weight") > 0)
     links = simple_undirected(weighted, F.max("weight").alias("weight")).select("src", "dst", "weight")
-    return communities.attenuated_labels(both_ways(links), iterations, attenuation).withColumnRenamed("label", "community_id")
+    return communities.attenuated_labels(
+        both_ways(links), iterations, attenuation
+    ).withColumnRenamed("label", "community_id")

@@ -43,24 +43,35 @@ def graph_import(
     is_valid = F.col("src_known") & F.col("dst_known")
     PARQUET.store(checked.where(~is_valid), rejects)
 
-    links = simple_undirected(checked.where(is_valid), F.count("*").alias("merged_edges"), F.min("weight").alias("weight"))
-    simple = with_end_values(both_ways(links.drop("forward").withColumnRenamed("backward", "survives_clip")), categories)
+    links = simple_undirected(
+        checked.where(is_valid), F.count("*").alias("merged_edges"), F.min("weight").alias("weight")
+    )
+    simple = with_end_values(
+        both_ways(links.drop("forward").withColumnRenamed("backward", "survives_clip")), categories
+    )
     columns = "src", "dst", "merged_edges", "weight", "src_category", "dst_category", "survives_clip"
     return PARQUET.store(simple.select(*columns), output)
 
 
 def euclidean_edge_weights(
-    spark: SparkSession, data_dir: str, *, vertices: str | None = None, edges: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    vertices: str | None = None,
+    edges: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Weigh every distinct edge between known vertices by the distance between their positions, into CSV files."""
     positions = read_table(spark, data_dir, "graph_vertices", vertices).select(VERTEX, "pos_x", "pos_y")
-    placed = with_end_values(read_table(spark, data_dir, "graph_edges", edges).select("src", "dst").distinct(), positions)
+    placed = with_end_values(
+        read_table(spark, data_dir, "graph_edges", edges).select("src", "dst").distinct(), positions
+    )
     distance = F.hypot(F.col("src_pos_x") - F.col("dst_pos_x"), F.col("src_pos_y") - F.col("dst_pos_y"))
     return CSV.store(placed.select("src", "dst", distance.alias("weight")), output)
 
 
 def vertex_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every vertex its degrees, its incoming weight, its lightest target and its neighbours of its own category."""
+    """Give every vertex its degrees, incoming weight, lightest target and number of neighbours in its category."""
     vertices = read_table(spark, data_dir, "graph_vertices").select(VERTEX, "category")
     ascends, weight = F.col("src") < F.col("dst"), F.col("weight")
     lightest = F.min(F.when(ascends, weight)).alias("upwards"), F.min(F.when(~ascends, weight)).alias("downwards")
@@ -79,11 +90,15 @@ def vertex_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min_by("neighbour", F.when(present(outgoing), F.struct(outgoing, "neighbour"))).alias("lightest_target"),
         F.count_if(F.col("src_category") == F.col("dst_category")).alias("same_category"),
     )
-    return vertices.select(VERTEX).join(reduced, VERTEX, "left").fillna(0, reduced.drop(VERTEX, "lightest_target").columns)
+    return (
+        vertices.select(VERTEX)
+        .join(reduced, VERTEX, "left")
+        .fillna(0, reduced.drop(VERTEX, "lightest_target").columns)
+    )
 
 
 def graph_prune_hubs(spark: SparkSession, data_dir: str, *, max_degree: int = 20) -> DataFrame:
-    """Remove the vertices with too many neighbours, renumber the others, and give each remaining link its ends' degrees."""
+    """Remove the vertices with too many neighbours, renumber the others, and give each link its ends' degrees."""
     links = materialize(simple_undirected(read_table(spark, data_dir, "graph_edges")))
     kept = materialize(degrees(links).where(F.col("degree") <= max_degree).select(VERTEX))
     pruned = materialize(with_end_values(links, compact_ids(kept)))

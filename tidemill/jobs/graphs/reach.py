@@ -20,7 +20,12 @@ _COST_TOLERANCE = 1e-9
 
 
 def connected_components(
-    spark: SparkSession, data_dir: str, *, vertices: str | None = None, edges: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    vertices: str | None = None,
+    edges: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Label every vertex with the smallest id and the size of its component, ignoring direction, into CSV files."""
     listed = read_table(spark, data_dir, "graph_vertices", vertices)
@@ -61,7 +66,9 @@ def shortest_paths(
         source = usable.agg(F.min("src")).first()[0]
     everyone = vertex_ids(all_edges, read_table(spark, data_dir, "graph_vertices", vertices))
     distances = everyone.join(paths.distances_from(paths.lightest_edges(usable), source), VERTEX, "left")
-    return CSV.store(distances.select(VERTEX, F.coalesce("cost", F.lit(UNREACHABLE)).alias("path_cost"), "hops"), output)
+    return CSV.store(
+        distances.select(VERTEX, F.coalesce("cost", F.lit(UNREACHABLE)).alias("path_cost"), "hops"), output
+    )
 
 
 def shortest_paths_edge_removal(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

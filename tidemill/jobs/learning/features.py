@@ -20,7 +20,9 @@ def usable_features(points: DataFrame) -> DataFrame:
     return points.where(vectors.is_usable("features", FEATURE_COUNT))
 
 
-def feature_scaler(spark: SparkSession, data_dir: str, *, model: str | None = None, stream: StreamOptions | None = None) -> DataFrame:
+def feature_scaler(
+    spark: SparkSession, data_dir: str, *, model: str | None = None, stream: StreamOptions | None = None
+) -> DataFrame:
     """Fit a standardising model to the table, save it, and apply the saved model to the points as a stream.
 
     A model that exists already is used as it is, so a resumed job scales new points like the earlier ones.
@@ -58,5 +60,7 @@ def vector_moment_matrix(spark: SparkSession, data_dir: str, *, dimensions: int
     """
     embeddings = read_table(spark, data_dir, "embeddings").select(F.col("embedding").cast("array<double>"))
     usable = embeddings.where(vectors.is_usable("embedding", dimensions) & (vectors.max_norm("embedding") > 0))
-    moments = second_moments(usable.select(F.array_append(vectors.normalize("embedding"), 1.0).alias("biased")), "biased")
+    moments = second_moments(
+        usable.select(F.array_append(vectors.normalize("embedding"), 1.0).alias("biased")), "biased"
+    )
     return moments.select((F.col("row") + 1).alias("row_no"), (F.col("column") + 1).alias("col_no"), "moment")

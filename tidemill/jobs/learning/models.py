@@ -47,7 +47,9 @@ def kmeans_clusters(
     return model.join(sizes, "cluster_no", "left").fillna(0, "point_count")
 
 
-def linear_regression(spark: SparkSession, data_dir: str, *, points: str | None = None, output: str | None = None) -> DataFrame:
+def linear_regression(
+    spark: SparkSession, data_dir: str, *, points: str | None = None, output: str | None = None
+) -> DataFrame:
     """Fit the least-squares line of the response on ``pos_x``, and write its parameters and error as CSV."""
     line = fit_line(read_table(spark, data_dir, "feature_points", points), "pos_x", "response")
     return CSV.store(line.withColumnsRenamed({"intercept": "theta0", "slope": "theta1"}), output)
@@ -57,14 +59,14 @@ def incremental_regression(
     spark: SparkSession, data_dir: str, *, min_points: int = 10, stream: StreamOptions | None = None
 ) -> DataFrame:
     """Predict each arriving point's response from the line learned so far, and only then learn from it."""
-    points = read_table(spark, data_dir, "feature_points").select("point_id", "pos_x", "response")
+    run = StreamRun(spark, stream)
+    points = run.read(data_dir, "feature_points").select("point_id", "pos_x", "response")
 
     def predict(batch: MicroBatch) -> DataFrame:
         predicted = predict_then_learn(batch, batch.rows(), "pos_x", "response", "point_id", min_points)
         return predicted.select("point_id", "trained_on", "prediction")
 
-    run = StreamRun(spark, stream)
-    return run.append_each(run.replay(points, arrival="point_id"), predict)
+    return run.append_each(run.stream(points, arrival="point_id"), predict)
 
 
 def gaussian_class_scores(spark: SparkSession, data_dir: str, *, models: str | None = None) -> DataFrame:

@@ -36,7 +36,12 @@ def _totals(plays: DataFrame) -> DataFrame:
 
 
 def music_top_songs(
-    spark: SparkSession, data_dir: str, *, plays: str | None = None, mismatches: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    plays: str | None = None,
+    mismatches: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Find each listener's most played song, leaving out wrongly matched songs, as tab-delimited text."""
     totals = _totals(_read_trusted_plays(spark, data_dir, plays, mismatches)).where(F.col("plays") > 0)

@@ -28,11 +28,12 @@ def bucketed_stream_sink(
 
     The job stops halfway and restarts; equal row and distinct counts show that nothing came twice.
     """
-    payments = read_table(spark, data_dir, "card_transactions")
+    run = StreamRun(spark, stream)
+    payments = run.read(data_dir, "card_transactions")
     rolling_files = PARQUET.with_options(maxRecordsPerFile=str(rows_per_file))
-    for run in StreamRun(spark, stream).with_restart(payments):
-        bucketed = run.replay(payments).rows.withColumn("bucket_name", F.date_format("arrived_at", "yyyy-MM-dd--HH"))
-        archive = run.append(bucketed, rolling_files, output, partition_by=["bucket_name"])
+    for part in run.with_restart(payments):
+        bucketed = part.stream(payments).rows.withColumn("bucket_name", F.date_format("arrived_at", "yyyy-MM-dd--HH"))
+        archive = part.append(bucketed, rolling_files, output, partition_by=["bucket_name"])
     return archive.groupBy("bucket_name").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("seq").alias("distinct_seqs"),

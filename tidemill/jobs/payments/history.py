@@ -36,7 +36,9 @@ def account_window_frames(spark: SparkSession, data_dir: str) -> DataFrame:
         "nearby": sum(map(or_zero, neighbours), F.col("cents")),
         "around_hour": F.col("around"),
     }
-    return with_frame_totals(measured, frames).select("seq", *[from_whole_cents(total).alias(name) for name, total in sums.items()])
+    return with_frame_totals(measured, frames).select(
+        "seq", *[from_whole_cents(total).alias(name) for name, total in sums.items()]
+    )
 
 
 def rising_spend_streaks(spark: SparkSession, data_dir: str, *, min_length: int = 4) -> DataFrame:

@@ -10,7 +10,7 @@ from tidemill.functions.temporal import MINUTE, epoch_ms
 from tidemill.operators.folds import MAX, MIN
 from tidemill.operators.ordered import lag, running
 from tidemill.operators.ranking import descending, top_rows
-from tidemill.sources.tables import read_table, watch_table
+from tidemill.sources.tables import watch_table
 from tidemill.streaming.microbatch import MicroBatch
 from tidemill.streaming.options import StreamOptions
 from tidemill.streaming.ordered import continue_measures
@@ -29,7 +29,8 @@ def fraud_alerts(
     Thieves test a stolen card with a tiny payment first. Payments count in their order of arrival, and
     any payment in between clears the suspicion.
     """
-    payments = read_table(spark, data_dir, "card_transactions").where(present("account_id", "ts", "amount"))
+    run = StreamRun(spark, stream)
+    payments = run.read(data_dir, "card_transactions").where(present("account_id", "ts", "amount"))
 
     def alerts(batch: MicroBatch) -> DataFrame:
         suspicion = F.when(F.col("amount") < TINY_AMOUNT, F.struct("seq", "ts"))
@@ -37,8 +38,7 @@ def fraud_alerts(
         is_fraud = (F.col("amount") > LARGE_AMOUNT) & (epoch_ms("ts") - epoch_ms("tiny.ts") < MINUTE)
         return paired.where(is_fraud).select("seq", "account_id", "ts", "amount", F.col("tiny.seq").alias("small_seq"))
 
-    run = StreamRun(spark, stream)
-    return run.append_each(run.replay(payments.drop("arrived_at")), alerts, run.sink("alerts", path=output))
+    return run.append_each(run.stream(payments.drop("arrived_at")), alerts, run.sink("alerts", path=output))
 
 
 def rolling_extremes(spark: SparkSession, data_dir: str, *, stream: StreamOptions | None = None) -> DataFrame:
@@ -46,9 +46,14 @@ def rolling_extremes(spark: SparkSession, data_dir: str, *, stream: StreamOption
 
     Of equal amounts, the first holds the maximum and the last the minimum.
     """
-    payments = read_table(spark, data_dir, "card_transactions").where(present("account_id", "amount"))
+    run = StreamRun(spark, stream)
+    payments = run.read(data_dir, "card_transactions").where(present("account_id", "amount"))
     newest_first = record(amount=F.col("amount"), inverted_seq=F.bitwise_not("seq"))
-    extremes = {"largest": running(MAX, newest_first), "smallest": running(MIN, newest_first), "first_seq": running(MIN, "seq")}
+    extremes = {
+        "largest": running(MAX, newest_first),
+        "smallest": running(MIN, newest_first),
+        "first_seq": running(MIN, "seq"),
+    }
 
     def annotate(batch: MicroBatch) -> DataFrame:
         return continue_measures(batch, batch.rows(), ["account_id"], ["seq"], extremes).select(
@@ -61,8 +66,7 @@ def rolling_extremes(spark: SparkSession, data_dir: str, *, stream: StreamOption
             "first_seq",
         )
 
-    run = StreamRun(spark, stream)
-    return run.append_each(run.replay(payments.select("seq", "account_id", "amount")), annotate)
+    return run.append_each(run.stream(payments.select("seq", "account_id", "amount")), annotate)
 
 
 def drop_resent_transactions(spark: SparkSession, data_dir: str, *, stream: StreamOptions | None = None) -> DataFrame:
@@ -71,8 +75,10 @@ def drop_resent_transactions(spark: SparkSession, data_dir: str, *, stream: Stre
     A payment is its account, time and amount, with null equal to null.
     """
     run = StreamRun(spark, stream)
-    payments = run.replay(read_table(spark, data_dir, "card_transactions"))
-    return run.append_each(payments, lambda batch: keep_first(batch, batch.rows(), ["account_id", "ts", "amount"], "seq"))
+    payments = run.stream(run.read(data_dir, "card_transactions"))
+    return run.append_each(
+        payments, lambda batch: keep_first(batch, batch.rows(), ["account_id", "ts", "amount"], "seq")
+    )
 
 
 def transaction_side_outputs(
@@ -104,13 +110,13 @@ def largest_transactions_page(
     A payment that has once fallen off the end of the page never returns, so only the rows up to there
     are remembered.
     """
-    payments = read_table(spark, data_dir, "card_transactions").where(present("amount"))
+    run = StreamRun(spark, stream)
+    payments = run.read(data_dir, "card_transactions").where(present("amount"))
 
     def update_page(batch: MicroBatch) -> None:
         contenders = batch.with_state("leaders", batch.rows())
         order = [descending(contenders, "amount"), F.col("seq")]
         batch.save("leaders", top_rows(contenders, order, skip + page_size, "place_no"))
 
-    run = StreamRun(spark, stream)
-    run.process(run.replay(payments.select("seq", "account_id", "amount")), update_page)
+    run.process(run.stream(payments.select("seq", "account_id", "amount")), update_page)
     return run.table("leaders").where(F.col("place_no") > skip).select("place_no", "seq", "account_id", "amount")

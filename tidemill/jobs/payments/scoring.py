@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.operators.enrich import Service, enrich, web_client
-from tidemill.sources.tables import read_table
 from tidemill.streaming.microbatch import MicroBatch
 from tidemill.streaming.options import StreamOptions
 from tidemill.streaming.run import StreamRun
@@ -20,7 +19,7 @@ def enrich_payments(run: StreamRun, payments: DataFrame, service: Service, outpu
     def ask(batch: MicroBatch) -> DataFrame:
         return enrich(batch.rows().sortWithinPartitions("seq"), service, ["account_id"], "answer")
 
-    return run.append_each(run.replay(payments), ask, run.sink(path=output))
+    return run.append_each(run.stream(payments), ask, run.sink(path=output))
 
 
 def enrich_from_web_service(
@@ -37,5 +36,6 @@ def enrich_from_web_service(
 
     Each task has at most ``capacity`` requests in flight. One that times out fails its task, which is retried.
     """
+    run = StreamRun(spark, stream)
     service = Service(web_client(url, capacity, timeout_s), "string", capacity, timeout_s)
-    return enrich_payments(StreamRun(spark, stream), read_table(spark, data_dir, "card_transactions"), service, output)
+    return enrich_payments(run, run.read(data_dir, "card_transactions"), service, output)

@@ -41,33 +41,38 @@ def spend_report(
 
     The payments are read in one go or, given stream options, as a stream; the rows end up the same.
     """
-    payments = read_table(spark, data_dir, "card_transactions").where(present("account_id", "ts")).drop("arrived_at")
+    run = StreamRun(spark, stream)
+    payments = run.read(data_dir, "card_transactions").where(present("account_id", "ts")).drop("arrived_at")
     if stream is None:
         location = output_path(spark, output)
         report = PARQUET.store(hourly_spend(payments), location.uri)
     else:
-        run = StreamRun(spark, stream)
         location = run.sink(path=output).path
-        report = run.append(hourly_spend(run.replay(payments).with_event_time("ts").watermarked()), path=location.uri)
+        report = run.append(hourly_spend(run.stream(payments).with_event_time("ts").watermarked()), path=location.uri)
     return register_table(table, report, location)
 
 
 def session_windows(
-    spark: SparkSession, data_dir: str, *, gap_ms: int = 3, output: str | None = None, stream: StreamOptions | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    gap_ms: int = 3,
+    output: str | None = None,
+    stream: StreamOptions | None = None,
 ) -> DataFrame:
     """Group each account's payments into sessions, which reassembles a purchase that was split up.
 
     A session ends when no payment follows within the gap. Each is written once, when it has closed.
     """
-    payments = read_table(spark, data_dir, "card_transactions").where(present("account_id", "ts")).drop("arrived_at")
+    run = StreamRun(spark, stream)
+    payments = run.read(data_dir, "card_transactions").where(present("account_id", "ts")).drop("arrived_at")
 
     def sessions(batch: MicroBatch) -> DataFrame:
         counted = batch.rows().withColumns({"transaction_count": one_if(), "amount": or_zero("amount")})
         totals = {"transaction_count": SUM, "amount": SUM}
         return close_sessions(batch, event_spans(counted, "ts", gap_ms), ["account_id"], "seq", totals)
 
-    run = StreamRun(spark, stream)
-    return run.append_each(run.replay(payments).with_event_time("ts"), sessions, run.sink(path=output))
+    return run.append_each(run.stream(payments).with_event_time("ts"), sessions, run.sink(path=output))
 
 
 def late_spend_audit(
@@ -84,8 +89,8 @@ def late_spend_audit(
     for the allowed lateness, and after that goes to the side output ``dropped``. ``first_amount`` is what
     the hour showed when it closed, ``final_amount`` what it shows after the late updates.
     """
-    payments = read_table(spark, data_dir, "card_transactions").where(present("ts")).drop("arrived_at")
     run = StreamRun(spark, stream)
+    payments = run.read(data_dir, "card_transactions").where(present("ts")).drop("arrived_at")
 
     def audit(batch: MicroBatch) -> None:
         hourly = batch.rows().withColumn("hour_start", window_start("ts", HOUR))
@@ -102,9 +107,11 @@ def late_spend_audit(
         stamped = batch.cache(watermarks.rows)
         batch.emit(run.sink("dropped"), stamped.where(is_dropped).select(*payments.columns))
         # No hour is ever forgotten, since a dropped payment is counted however late it comes.
-        fold_windows(batch, stamped.withColumns(tallies), ["hour_start"], dict.fromkeys(tallies, SUM), F.lit(False), "hours")
+        fold_windows(
+            batch, stamped.withColumns(tallies), ["hour_start"], dict.fromkeys(tallies, SUM), F.lit(False), "hours"
+        )
 
-    run.process(run.replay(payments), audit)
+    run.process(run.stream(payments), audit)
     return run.table("hours")
 
 
@@ -124,7 +131,7 @@ def state_bootstrap_and_read(
 
     Payments that arrived before the cutover are aggregated as a batch instead of being streamed.
     """
-    payments = read_table(spark, data_dir, "card_transactions").where(present("account_id"))
+    run = StreamRun(spark, stream)
     is_history = F.col("arrived_at") < F.lit(cutover).cast("timestamp_ntz")
     contribution = (
         "account_id",
@@ -133,8 +140,10 @@ def state_bootstrap_and_read(
         or_zero("amount").alias("total_amount"),
         F.col("seq").alias("last_seq"),
     )
-    run = StreamRun(spark, stream)
-    totals = KeyedState(run, ["account_id"], {"seeded_count": SUM, "total_count": SUM, "total_amount": SUM, "last_seq": MAX})
-    recent = run.replay(payments.where(~is_history).drop("ts"))
-    totals.advance(payments.where(is_history).select(*contribution), recent.rows.select(*contribution))
+    totals = KeyedState(
+        run, ["account_id"], {"seeded_count": SUM, "total_count": SUM, "total_amount": SUM, "last_seq": MAX}
+    )
+    history = read_table(spark, data_dir, "card_transactions").where(present("account_id") & is_history)
+    recent = run.read(data_dir, "card_transactions").where(present("account_id") & ~is_history).drop("ts")
+    totals.advance(history.select(*contribution), run.stream(recent).rows.select(*contribution))
     return totals.read()

@@ -30,7 +30,9 @@ def order_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each order the user's previous product, next order time, and the order ``amount`` places further on."""
     orders = read_table(spark, data_dir, "shop_orders").where(present("user_id", "ts"))
-    history = Ordered.by(orders, ["user_id"], ["ts", "seq"]).add(place=row_number(), previous=lag("product"), next_ts=lead("ts"))
+    history = Ordered.by(orders, ["user_id"], ["ts", "seq"]).add(
+        place=row_number(), previous=lag("product"), next_ts=lead("ts")
+    )
     previous_product = F.when(F.col("place") == 1, "none").otherwise(F.col("previous")).alias("previous_product")
     linked = value_at_offset(history.rows, ["user_id"], "place", F.col("amount"), F.col("seq"), "ahead_seq")
     return linked.select("seq", previous_product, "next_ts", "ahead_seq")
@@ -38,7 +40,8 @@ def order_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_order_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense each user's orders: all products in order, the first and last, counts per currency, the largest."""
-    orders, user = read_table(spark, data_dir, "shop_orders").where(present("user_id")), ["user_id"]
+    orders = read_table(spark, data_dir, "shop_orders").where(present("user_id"))
+    user = ["user_id"]
     extremes = orders.groupBy(*user).agg(
         first_present("product", "seq").alias("first_product"),
         last_present("product", "seq").alias("last_product"),
@@ -47,7 +50,9 @@ def user_order_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = extremes.join(multiset(orders, user, "currency", "currencies"), user).join(
         joined_list(orders, user, ["seq"], "product", "product_list"), user, "left"
     )
-    counts = F.transform(F.map_entries("currencies"), lambda entry: F.format_string("%s=%d", entry["key"], entry["value"]))
+    counts = F.transform(
+        F.map_entries("currencies"), lambda entry: F.format_string("%s=%d", entry["key"], entry["value"])
+    )
     currency_counts = F.array_join(counts, ";").alias("currency_counts")
     return digest.select(*user, "product_list", "first_product", "last_product", currency_counts, "largest_seq")
 
@@ -60,9 +65,16 @@ def hourly_calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("order_count"), sum_or_zero("amount").alias("total_amount")
     )
     busy_hours, span = Snapshots().save(counted, first=F.min("hour"), last=F.max("hour"))
-    series = busy_hours.select("currency").where(present("currency")).distinct().withColumn("channel", F.explode(F.lit(list(CHANNELS))))
+    series = (
+        busy_hours.select("currency")
+        .where(present("currency"))
+        .distinct()
+        .withColumn("channel", F.explode(F.lit(list(CHANNELS))))
+    )
     calendar = expand_range(series, F.lit(span["first"]), F.lit(span["last"]), "hour")
-    filled = calendar.join(busy_hours, ["hour", "channel", "currency"], "left").fillna(0, ["order_count", "total_amount"])
+    filled = calendar.join(
+        busy_hours, ["hour", "channel", "currency"], "left"
+    ).fillna(0, ["order_count", "total_amount"])
     return filled.select(from_epoch_ms(F.col("hour") * HOUR).alias("hour_start"), *filled.drop("hour").columns)
 
 
@@ -95,5 +107,6 @@ def rate_period_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     last_ms = F.coalesce(epoch_ms("valid_until") - 1, F.lit(orders.agg(F.max(epoch_ms("ts"))).first()[0]))
     in_force = range_join(orders, materialize(periods), epoch_ms("ts"), epoch_ms("valid_from"), last_ms)
     return in_force.groupBy("rate_seq", "rate_currency", "rate").agg(
-        F.count("*").alias("order_count"), F.count_if(F.col("currency") == F.col("rate_currency")).alias("own_currency_count")
+        F.count("*").alias("order_count"),
+        F.count_if(F.col("currency") == F.col("rate_currency")).alias("own_currency_count"),
     )

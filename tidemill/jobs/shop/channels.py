@@ -33,8 +33,8 @@ def by_channel(orders: Orders) -> dict[str, Orders]:
     return {channel: orders.where(F.col("channel") == channel) for channel in CHANNELS}
 
 
-def _read_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return read_table(spark, data_dir, "shop_orders").where(F.col("channel").isin(*CHANNELS)).select("seq", "channel", *columns)
+def _read_orders(run: StreamRun, data_dir: str, *columns: str) -> DataFrame:
+    return run.read(data_dir, "shop_orders").where(F.col("channel").isin(*CHANNELS)).select("seq", "channel", *columns)
 
 
 def order_stream_union(
@@ -48,7 +48,10 @@ def order_stream_union(
 
 def channel_set_operations(spark: SparkSession, data_dir: str, *, stream: StreamOptions | None = None) -> DataFrame:
     """Keep the union, intersection and difference of the channels' (user, product) pairs, as sets and as bags."""
-    web, store = (orders.select("user_id", "product") for orders in by_channel(watch_table(spark, data_dir, "shop_orders")).values())
+    web, store = (
+        orders.select("user_id", "product")
+        for orders in by_channel(watch_table(spark, data_dir, "shop_orders")).values()
+    )
     counts = latest_updates(StreamRun(spark, stream), count_sides(web, store), ["user_id", "product"])
     return apply_operations(counts, *COPIES_BY_OPERATION)
 
@@ -60,15 +63,22 @@ def channel_interval_join(
 
     An order of either channel that finds no partner is emitted alone, once none can come any more.
     """
+    run = StreamRun(spark, stream)
     soon_after = Interval(["user_id"], "web_ts", "store_ts", 0, within_ms - 1)
 
     def pair(batch: MicroBatch) -> DataFrame:
-        web, store = (batch.rows(side).select("user_id", "seq", "ts").toDF("user_id", f"{side}_seq", f"{side}_ts") for side in CHANNELS)
+        web, store = (
+            batch.rows(side).select("user_id", "seq", "ts").toDF("user_id", f"{side}_seq", f"{side}_ts")
+            for side in CHANNELS
+        )
         pairs = bounded_join(batch, web, store, soon_after, "full")
-        return pairs.select("web_seq", "store_seq", "user_id", (epoch_ms("store_ts") - epoch_ms("web_ts")).alias("gap_ms"))
+        return pairs.select(
+            "web_seq", "store_seq", "user_id", (epoch_ms("store_ts") - epoch_ms("web_ts")).alias("gap_ms")
+        )
 
-    run = StreamRun(spark, stream)
-    return run.append_each(by_channel(run.replay(_read_orders(spark, data_dir, "user_id", "ts")).with_event_time("ts")), pair)
+    return run.append_each(
+        by_channel(run.stream(_read_orders(run, data_dir, "user_id", "ts")).with_event_time("ts")), pair
+    )
 
 
 def channel_stream_outer_join(spark: SparkSession, data_dir: str, *, stream: StreamOptions | None = None) -> DataFrame:
@@ -77,32 +87,36 @@ def channel_stream_outer_join(spark: SparkSession, data_dir: str, *, stream: Str
     An order without a partner is emitted alone and retracted when one arrives. The result is the net of
     all changes.
     """
+    run = StreamRun(spark, stream)
     keys = ["user_id", "product"]
 
     def pair(batch: MicroBatch) -> DataFrame:
-        web, store = (batch.rows(side).select(*keys, "seq", "amount").toDF(*keys, f"{side}_seq", side) for side in CHANNELS)
+        web, store = (
+            batch.rows(side).select(*keys, "seq", "amount").toDF(*keys, f"{side}_seq", side) for side in CHANNELS
+        )
         return unbounded_join(batch, web, store, keys, F.col("store") >= F.col("web"), "full").drop(*CHANNELS)
 
-    run = StreamRun(spark, stream)
-    changes = run.append_each(by_channel(run.replay(_read_orders(spark, data_dir, *keys, "amount"))), pair)
+    changes = run.append_each(by_channel(run.stream(_read_orders(run, data_dir, *keys, "amount"))), pair)
     return apply_changes(changes).select("web_seq", "store_seq", *keys)
 
 
-def stream_semi_join(spark: SparkSession, data_dir: str, *, threshold: int = 20, stream: StreamOptions | None = None) -> DataFrame:
+def stream_semi_join(
+    spark: SparkSession, data_dir: str, *, threshold: int = 20, stream: StreamOptions | None = None
+) -> DataFrame:
     """Keep the web orders of the users whose store total is above a threshold, as that total rises and falls.
 
     A user's earlier web orders are emitted and retracted as the total crosses the threshold. The result
     is the net of all changes.
     """
-    orders = _read_orders(spark, data_dir, "user_id", "product", "amount").where(present("user_id"))
+    run = StreamRun(spark, stream)
+    orders = _read_orders(run, data_dir, "user_id", "product", "amount").where(present("user_id"))
 
     def follow_totals(batch: MicroBatch) -> DataFrame:
         totals = update_totals(batch, batch.rows("store"), ["user_id"], F.col("amount"))
         web = batch.rows("web").select("seq", "user_id", "product")
         return membership_join(batch, web, totals, ["user_id"], F.col(PREVIOUS) > threshold, F.col(TOTAL) > threshold)
 
-    run = StreamRun(spark, stream)
-    return apply_changes(run.append_each(by_channel(run.replay(orders)), follow_totals))
+    return apply_changes(run.append_each(by_channel(run.stream(orders)), follow_totals))
 
 
 def window_cogroup_channels(spark: SparkSession, data_dir: str, *, stream: StreamOptions | None = None) -> DataFrame:
@@ -111,12 +125,13 @@ def window_cogroup_channels(spark: SparkSession, data_dir: str, *, stream: Strea
     The sides meet per product first and per user second, so no user's orders are ever collected.
     """
     run = StreamRun(spark, stream)
-    orders = _read_orders(spark, data_dir, "user_id", "product", "ts").where(present("user_id", "ts"))
-    timed = run.replay(orders).with_event_time("ts").watermarked()
+    orders = _read_orders(run, data_dir, "user_id", "product", "ts").where(present("user_id", "ts"))
+    timed = run.stream(orders).with_event_time("ts").watermarked()
     products = timed.groupBy("user_id", tumbling("ts", HOUR), "product").agg(
         *[F.count_if(F.col("channel") == channel).alias(channel) for channel in CHANNELS]
     )
-    on_web, in_store = present("product") & (F.col("web") > 0), F.col("store") > 0
+    on_web = present("product") & (F.col("web") > 0)
+    in_store = F.col("store") > 0
     figures = {
         "web_count": F.sum("web"),
         "store_count": F.sum("store"),
@@ -141,12 +156,15 @@ def window_join_window_report(
     one window later, and pairs are summed per two windows. Instead of forming the pairs, each store order
     is counted in the one or two windows that it pairs with. Given stream options, the job streams.
     """
+    run = StreamRun(spark, stream)
     is_web, time_ms = F.col("channel") == "web", epoch_ms("ts")
     followed = F.sequence(floor_quotient(time_ms, window_ms) - 1, floor_quotient(time_ms + 1, window_ms) - 1)
     window_numbers = F.when(is_web, F.array(floor_quotient(time_ms, window_ms))).otherwise(followed)
 
     def assign(orders: DataFrame) -> DataFrame:
-        return orders.withColumn("number", F.explode(window_numbers)).withColumn("ts", from_epoch_ms(F.col("number") * window_ms))
+        return orders.withColumn("number", F.explode(window_numbers)).withColumn(
+            "ts", from_epoch_ms(F.col("number") * window_ms)
+        )
 
     def report(assigned: DataFrame) -> DataFrame:
         groups = assigned.groupBy("product", tumbling("ts", window_ms)).agg(
@@ -159,11 +177,10 @@ def window_join_window_report(
         )
         return sums.select(start_of().alias("window_start"), "pair_count", "web_total")
 
-    orders = _read_orders(spark, data_dir, "product", "amount", "ts").where(present("product", "ts"))
+    orders = _read_orders(run, data_dir, "product", "amount", "ts").where(present("product", "ts"))
     if stream is None:
         return CSV.store(report(assign(orders)), output)
-    run = StreamRun(spark, stream)
-    return run.append(report(run.replay(orders).transform(assign).with_event_time("ts").watermarked()), CSV, output)
+    return run.append(report(run.stream(orders).transform(assign).with_event_time("ts").watermarked()), CSV, output)
 
 
 def channel_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

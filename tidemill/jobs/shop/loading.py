@@ -46,8 +46,15 @@ def order_load_audit(spark: SparkSession, data_dir: str, *, output: str | None =
     Beside ``copy``, the output folder gets the ``audit``, the ``metrics.json`` gathered while writing, and
     the ``rows_per_file``. A copy that differs from the source fails the job.
     """
-    orders, folder, metrics = read_table(spark, data_dir, "shop_orders"), output_path(spark, output), Observation()
-    measures = {"rows": F.count("*"), "min_amount": F.min("amount"), "max_amount": F.max("amount"), "mean_amount": F.avg("amount")}
+    orders = read_table(spark, data_dir, "shop_orders")
+    folder = output_path(spark, output)
+    metrics = Observation()
+    measures = {
+        "rows": F.count("*"),
+        "min_amount": F.min("amount"),
+        "max_amount": F.max("amount"),
+        "mean_amount": F.avg("amount"),
+    }
     observed = orders.observe(metrics, *[measure.alias(name) for name, measure in measures.items()])
     copy = PARQUET.store(observed, (folder / "copy").uri)
     _log.info("copied orders to %s: %s", folder.uri, metrics.get)
@@ -68,7 +75,8 @@ def partitioned_overwrite(spark: SparkSession, data_dir: str, *, output: str | N
     """
     orders = read_table(spark, data_dir, "shop_orders").withColumn("order_day", F.date_format("ts", "yyyy-MM-dd"))
     table = PartitionedTable.create(orders, output_path(spark, output), ["order_day", "currency"])
-    channel, last_day = F.col("channel"), orders.agg(F.to_date(F.max("ts"))).scalar()
+    channel = F.col("channel")
+    last_day = orders.agg(F.to_date(F.max("ts"))).scalar()
     table.overwrite_touched(orders.where((channel == "web") & (F.col("amount") > 2) & (F.to_date("ts") == last_day)))
     table.overwrite_named(DEFAULT_PARTITION, orders.where((channel == "store") & F.col("ts").isNull()))
     return table.read().groupBy("order_day", "currency").agg(

@@ -13,7 +13,7 @@ from tidemill.operators.folds import SUM
 from tidemill.plans.lineage import materialize
 from tidemill.plans.sizing import spread_few_files
 from tidemill.sources.formats import PARQUET
-from tidemill.sources.lines import parse_csv_lines, read_loaded_lines
+from tidemill.sources.lines import matches_glob, parse_csv_lines, read_loaded_lines
 from tidemill.streaming.microbatch import MicroBatch
 from tidemill.streaming.options import StreamOptions
 from tidemill.streaming.run import StreamRun
@@ -36,7 +36,9 @@ def order_csv_import(
     Headers, empty lines and comments are skipped. The result says of every other line what became of it.
     """
     line = F.col("line_text")
-    lines = read_loaded_lines(spark, data_dir, include, exclude).where((F.col("line_no") != 1) & (line != "") & ~line.startswith("#"))
+    lines = read_loaded_lines(spark, data_dir, include, exclude).where(
+        (F.col("line_no") != 1) & (line != "") & ~line.startswith("#")
+    )
     typed = parse_csv_lines(spread_few_files(lines), ORDER_SCHEMA, "order")
     parsed = materialize(typed.withColumn("line_text", F.when(~present("order"), line)))
     accepted = PARQUET.store(parsed.where(present("order")).select("seq", "order.*"), output)
@@ -60,7 +62,12 @@ def order_window_report(
     A window waits ``delay_ms`` for stragglers and is then appended once; later ones are dropped, and so are
     malformed lines.
     """
-    lines = read_loaded_lines(spark, data_dir, ["orders/**.csv"]).select("seq", "line_text")
+    run = StreamRun(spark, stream)
+    lines = (
+        run.read(data_dir, "file_lines")
+        .where(matches_glob("file_path", "orders/**.csv"))
+        .select("seq", "line_text")
+    )
     window_end = window_last_ms("window_start", window_ms)
 
     def report(batch: MicroBatch) -> DataFrame:
@@ -70,11 +77,13 @@ def order_window_report(
         windowed = watermarks.rows.withColumns(
             {"window_start": window_start("ts", window_ms), "orders": one_if(), "amount": F.col("amount").cast("long")}
         )
-        in_time, sums = windowed.where(~watermarks.missed(window_end)), {"orders": SUM, "amount": SUM}
+        in_time = windowed.where(~watermarks.missed(window_end))
+        sums = {"orders": SUM, "amount": SUM}
         products = fold_windows(batch, in_time, ["window_start", "product"], sums, watermarks.reached(window_end))
         return products.closed.groupBy("window_start").agg(
-            F.sum("orders").alias("order_num"), F.sum("amount").alias("total_amount"), F.count("product").alias("unique_products")
+            F.sum("orders").alias("order_num"),
+            F.sum("amount").alias("total_amount"),
+            F.count("product").alias("unique_products"),
         )
 
-    run = StreamRun(spark, stream)
-    return run.append_each(run.replay(lines, wide=True), report, run.sink(path=output))
+    return run.append_each(run.stream(lines, wide=True), report, run.sink(path=output))

@@ -14,7 +14,6 @@ from tidemill.operators.joins import AsOf
 from tidemill.operators.ordered import lag, row_number
 from tidemill.operators.ranking import descending, top_per_key
 from tidemill.operators.windows import in_sliding_window, sliding, start_of
-from tidemill.sources.tables import read_table
 from tidemill.streaming.joins import temporal_join
 from tidemill.streaming.microbatch import MicroBatch
 from tidemill.streaming.options import StreamOptions
@@ -28,9 +27,11 @@ def sliding_window_sums(
     spark: SparkSession, data_dir: str, *, size_ms: int = 2500, slide_ms: int = 500, stream: StreamOptions | None = None
 ) -> DataFrame:
     """Count and sum each product's orders over overlapping windows, emitting each window once it has closed."""
-    orders = read_table(spark, data_dir, "shop_orders").where(present("product", "ts") & in_sliding_window("ts", size_ms, slide_ms))
     run = StreamRun(spark, stream)
-    timed = run.replay(orders.select("seq", "product", "amount", "ts")).with_event_time("ts").watermarked()
+    orders = run.read(data_dir, "shop_orders").where(
+        present("product", "ts") & in_sliding_window("ts", size_ms, slide_ms)
+    )
+    timed = run.stream(orders.select("seq", "product", "amount", "ts")).with_event_time("ts").watermarked()
     sums = timed.groupBy("product", sliding("ts", size_ms, slide_ms)).agg(
         F.count("*").alias("order_count"), sum_or_zero("amount").alias("total_amount")
     )
@@ -44,9 +45,14 @@ def hour_to_day_windows(
 
     The table ``provisional`` shows the days that are still open.
     """
-    orders = read_table(spark, data_dir, "shop_orders").where(present("ts")).select("seq", "channel", "amount", "ts")
+    run = StreamRun(spark, stream)
+    orders = run.read(data_dir, "shop_orders").where(present("ts")).select("seq", "channel", "amount", "ts")
     sums = {"order_count": SUM, "total_amount": SUM}
-    per_order = {"hour_start": window_start("ts", HOUR), "order_count": one_if(), "total_amount": or_zero("amount").cast("long")}
+    per_order = {
+        "hour_start": window_start("ts", HOUR),
+        "order_count": one_if(),
+        "total_amount": or_zero("amount").cast("long"),
+    }
     per_hour = {
         "day_start": window_start("hour_start", DAY, day_starts_at * HOUR),
         "active_hours": F.lit(1),
@@ -56,15 +62,20 @@ def hour_to_day_windows(
     reported = "channel", "day_start", "active_hours", *sums, *peak
 
     def roll_up(batch: MicroBatch) -> DataFrame:
-        hour_over, day_over = (batch.has_passed(window_last_ms(*window)) for window in (("hour_start", HOUR), ("day_start", DAY)))
-        hours = fold_windows(batch, batch.rows().withColumns(per_order), ["channel", "hour_start"], sums, hour_over, "hours")
+        hour_over, day_over = (
+            batch.has_passed(window_last_ms(*window)) for window in (("hour_start", HOUR), ("day_start", DAY))
+        )
+        hours = fold_windows(
+            batch, batch.rows().withColumns(per_order), ["channel", "hour_start"], sums, hour_over, "hours"
+        )
         daily = {"active_hours": SUM, **sums, "peak": MIN}
-        days = fold_windows(batch, hours.closed.withColumns(per_hour), ["channel", "day_start"], daily, day_over, "days")
+        days = fold_windows(
+            batch, hours.closed.withColumns(per_hour), ["channel", "day_start"], daily, day_over, "days"
+        )
         batch.save("provisional", days.open.select(*reported))
         return days.closed.select(*reported)
 
-    run = StreamRun(spark, stream)
-    return run.append_each(run.replay(orders).with_event_time("ts"), roll_up)
+    return run.append_each(run.stream(orders).with_event_time("ts"), roll_up)
 
 
 def stream_running_totals(spark: SparkSession, data_dir: str, *, stream: StreamOptions | None = None) -> DataFrame:
@@ -72,7 +83,8 @@ def stream_running_totals(spark: SparkSession, data_dir: str, *, stream: StreamO
 
     The totals cover everything up to the order's instant, the hour up to it, and the last three orders.
     """
-    orders = read_table(spark, data_dir, "shop_orders").where(present("product", "ts"))
+    run = StreamRun(spark, stream)
+    orders = run.read(data_dir, "shop_orders").where(present("product", "ts"))
     by_rows = {"sort_no": row_number(), "one_back": lag("amount"), "two_back": lag("amount", 2)}
     by_time = {"running_amount": TimeFrame("amount", None, 0), "hour_amount": TimeFrame("amount", -HOUR, 0)}
     last_three = (F.col("amount") + or_zero("one_back") + or_zero("two_back")).alias("last3_amount")
@@ -83,25 +95,26 @@ def stream_running_totals(spark: SparkSession, data_dir: str, *, stream: StreamO
         totals = continue_frame_totals(batch, batch.cache(placed), ["product"], ["ts", "seq"], by_time)
         return totals.select("seq", "product", "sort_no", *by_time, last_three)
 
-    run = StreamRun(spark, stream)
     amounts = orders.select("seq", "product", "ts", or_zero("amount").cast("long").alias("amount"))
-    return run.append_each(run.replay(amounts).with_event_time("ts"), attach_totals)
+    return run.append_each(run.stream(amounts).with_event_time("ts"), attach_totals)
 
 
-def stream_top_products(spark: SparkSession, data_dir: str, *, count: int = 3, stream: StreamOptions | None = None) -> DataFrame:
+def stream_top_products(
+    spark: SparkSession, data_dir: str, *, count: int = 3, stream: StreamOptions | None = None
+) -> DataFrame:
     """Keep the best-selling products per currency up to date, retracting the rows that no longer hold.
 
     Returns lower a total, so every product's total is remembered. The result is the net of all changes.
     """
-    orders = read_table(spark, data_dir, "shop_orders").where(present("currency", "product", "amount"))
+    run = StreamRun(spark, stream)
+    orders = run.read(data_dir, "shop_orders").where(present("currency", "product", "amount"))
 
     def rank(batch: MicroBatch) -> DataFrame:
         totals = update_totals(batch, batch.rows(), ["currency", "product"], F.col("amount"))
         leaders = top_per_key(totals, ["currency"], [descending(totals, TOTAL), F.col("product")], count, "rank_no")
         return revise(batch, leaders.select("currency", "rank_no", "product", F.col(TOTAL).alias("total_amount")))
 
-    run = StreamRun(spark, stream)
-    return apply_changes(run.append_each(run.replay(orders.select("seq", "currency", "product", "amount")), rank))
+    return apply_changes(run.append_each(run.stream(orders.select("seq", "currency", "product", "amount")), rank))
 
 
 def currency_temporal_join(spark: SparkSession, data_dir: str, *, stream: StreamOptions | None = None) -> DataFrame:
@@ -109,18 +122,20 @@ def currency_temporal_join(spark: SparkSession, data_dir: str, *, stream: Stream
 
     An order waits until no correction of its rate can still arrive. Orders without a rate give no row.
     """
-    orders = read_table(spark, data_dir, "shop_orders").select("seq", "currency", "amount", "ts")
-    rates = read_table(spark, data_dir, "rates_history").withColumnRenamed("seq", "rate_seq")
+    run = StreamRun(spark, stream)
+    orders = run.read(data_dir, "shop_orders").select("seq", "currency", "amount", "ts")
+    rates = run.read(data_dir, "rates_history").withColumnRenamed("seq", "rate_seq")
     converted = (F.col("amount").cast("long") * F.col("rate")).alias("converted")
 
     def convert(batch: MicroBatch) -> DataFrame:
-        rated = temporal_join(batch, batch.rows("orders"), batch.rows("rates"), AsOf(["currency"], "ts", "valid_from", "rate_seq"))
+        rated = temporal_join(
+            batch, batch.rows("orders"), batch.rows("rates"), AsOf(["currency"], "ts", "valid_from", "rate_seq")
+        )
         return rated.select("seq", "currency", "valid_from", "rate", converted)
 
-    run = StreamRun(spark, stream)
     sources = {
-        "orders": run.replay(orders, "orders").with_event_time("ts"),
-        "rates": run.replay(rates, "rates", arrival="rate_seq").with_event_time("valid_from"),
+        "orders": run.stream(orders, "orders").with_event_time("ts"),
+        "rates": run.stream(rates, "rates", arrival="rate_seq").with_event_time("valid_from"),
     }
     return run.append_each(sources, convert)
 
@@ -129,6 +144,8 @@ def stream_repeat_orders(
     spark: SparkSession, data_dir: str, *, skip: int = 1, count: int = 2, stream: StreamOptions | None = None
 ) -> DataFrame:
     """Pick each user's second and third order as they arrive, the ones that a loyalty offer goes out with."""
-    orders = read_table(spark, data_dir, "shop_orders").where(present("user_id")).select("seq", "user_id", "product")
     run = StreamRun(spark, stream)
-    return run.append_each(run.replay(orders), lambda batch: take_arrivals(batch, batch.rows(), ["user_id"], "seq", count, skip))
+    orders = run.read(data_dir, "shop_orders").where(present("user_id")).select("seq", "user_id", "product")
+    return run.append_each(
+        run.stream(orders), lambda batch: take_arrivals(batch, batch.rows(), ["user_id"], "seq", count, skip)
+    )

@@ -16,11 +16,20 @@ from tidemill.storage import output_path
 
 
 def compressed_text_archive(
-    spark: SparkSession, data_dir: str, *, codecs: Sequence[str] = ("gzip", "bzip2", "deflate"), output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    codecs: Sequence[str] = ("gzip", "bzip2", "deflate"),
+    output: str | None = None,
 ) -> DataFrame:
-    """Archive the documents with several codecs and as sequence files; return each text's length and digest as read back."""
+    """Archive the documents with several codecs and as sequence files.
+
+    The result has each text's length and digest as read back from each archive.
+    """
     texts = read_table(spark, data_dir, "documents").where(present("text")).select("doc_id", "text")
-    documents, folder, archives = spread_few_files(texts), output_path(spark, output), {}
+    documents = spread_few_files(texts)
+    folder = output_path(spark, output)
+    archives = {}
     for codec in codecs:
         write_text_archive(documents, "doc_id", "text", (folder / codec).uri, codec)
         archives[codec] = read_text_archive(spark, (folder / codec).uri, "doc_id", "text")
@@ -28,4 +37,7 @@ def compressed_text_archive(
     archives["sequence_file"] = read_sequence_files(spark, (folder / "sequence_file").uri, "doc_id", "text")
 
     fingerprint = "doc_id", F.char_length("text").cast("long").alias("char_count"), F.md5("text").alias("text_md5")
-    return reduce(DataFrame.union, [rows.select(F.lit(kind).alias("archive_kind"), *fingerprint) for kind, rows in archives.items()])
+    return reduce(
+        DataFrame.union,
+        [rows.select(F.lit(kind).alias("archive_kind"), *fingerprint) for kind, rows in archives.items()],
+    )

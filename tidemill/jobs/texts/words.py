@@ -52,7 +52,7 @@ def _stream_texts(run: StreamRun, data_dir: str, inputs: Sequence[str]) -> Sourc
     """The lines of text files if any are given, otherwise the documents."""
     if inputs:
         return Source(read_text_files(run.spark, inputs, streaming=True).toDF("text"))
-    return run.replay(read_table(run.spark, data_dir, "documents").select("doc_id", "text"), arrival="doc_id", wide=True)
+    return run.stream(run.read(data_dir, "documents").select("doc_id", "text"), arrival="doc_id", wide=True)
 
 
 def _update_word_totals(batch: MicroBatch) -> DataFrame:
@@ -79,7 +79,9 @@ def word_count_count_windows(
     def fire(batch: MicroBatch) -> DataFrame:
         first, last = whole_quotient(or_zero(PREVIOUS), slide) + 1, whole_quotient(TOTAL, slide)
         firings = expand_range(_update_word_totals(batch), first, last, "firing_no")
-        return firings.select("word", "firing_no", F.least(F.col("firing_no") * slide, F.lit(size)).alias("window_count"))
+        return firings.select(
+            "word", "firing_no", F.least(F.col("firing_no") * slide, F.lit(size)).alias("window_count")
+        )
 
     run = StreamRun(spark, stream)
     return run.append_each(_stream_texts(run, data_dir, inputs), fire, run.sink(file_format=_SPACED_LINES, path=output))
@@ -101,7 +103,12 @@ def word_count_of_counts(
 
 
 def document_terms_lateral(
-    spark: SparkSession, data_dir: str, *, terms: int = 3, stop_words: Sequence[str] | None = None, stop_list_size: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    terms: int = 3,
+    stop_words: Sequence[str] | None = None,
+    stop_list_size: int = 20,
 ) -> DataFrame:
     """Expand each document into its most frequent terms; one without any gives a row with ``term_no`` 0.
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.columns import one_if, present
 from tidemill.functions.temporal import HOUR, SECOND, parse_time, window_last_ms, window_start
+from tidemill.jobs.topics.records import stream_topic
 from tidemill.operators.folds import SUM
 from tidemill.sources.formats import CSV
 from tidemill.sources.messages import decode_json_keys, decode_json_values
-from tidemill.sources.tables import read_topic, watch_table
+from tidemill.sources.tables import watch_table
 from tidemill.streaming.microbatch import MicroBatch
 from tidemill.streaming.options import StreamOptions
 from tidemill.streaming.run import StreamRun
@@ -44,7 +45,9 @@ def decode_json_messages(
     """
     records = watch_table(spark, data_dir, "topic_records").where(F.col("topic") == topic)
     decoded = decode_json_values(decode_json_keys(records, KEY_SCHEMA), VALUE_SCHEMA, strict)
-    typed = decoded.select("seq", "partition_no", "offset_no", F.col("key.host").alias("host_name"), "outcome", *_log_fields())
+    typed = decoded.select(
+        "seq", "partition_no", "offset_no", F.col("key.host").alias("host_name"), "outcome", *_log_fields()
+    )
     return StreamRun(spark, stream).append(typed, path=output)
 
 
@@ -62,7 +65,9 @@ def json_log_normalize(
     One query appends each closed hour to the stream ``normalized``, dropping messages that come after their
     hour has closed. A second query copies that stream to the files.
     """
-    hour_end, keys = window_last_ms("event_timestamp", HOUR), ["event_timestamp", "user_name", "message"]
+    run = StreamRun(spark, stream)
+    hour_end = window_last_ms("event_timestamp", HOUR)
+    keys = ["event_timestamp", "user_name", "message"]
     normalized = {
         "event_timestamp": window_start("event_time", HOUR),
         "message": F.replace("message", F.lit(" is "), F.lit(" was ")),
@@ -71,11 +76,12 @@ def json_log_normalize(
 
     def count_duplicates(batch: MicroBatch) -> DataFrame:
         decoded = decode_json_values(batch.rows(), VALUE_SCHEMA).select("seq", *_log_fields())
-        watermarks = RowWatermarks.assign(batch, batch.cache(decoded.where(present("event_time"))), "event_time", "seq", delay_ms)
+        watermarks = RowWatermarks.assign(
+            batch, batch.cache(decoded.where(present("event_time"))), "event_time", "seq", delay_ms
+        )
         kept = watermarks.rows.withColumns(normalized).where(~watermarks.missed(hour_end) & present(*keys))
         return fold_windows(batch, kept, keys, {"duplicate_count": SUM}, watermarks.reached(hour_end)).closed
 
-    run = StreamRun(spark, stream)
     intermediate = run.sink("normalized")
-    run.append_each(run.replay(read_topic(spark, data_dir, topic).select("seq", "payload"), wide=True), count_duplicates, intermediate)
+    run.append_each(stream_topic(run, data_dir, topic, wide=True), count_duplicates, intermediate)
     return run.append(intermediate.read(streaming=True), CSV, output, query="files")

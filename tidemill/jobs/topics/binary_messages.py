@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.binary import dotted_address, unsigned_little_endian
 from tidemill.functions.columns import present
+from tidemill.jobs.topics.records import stream_topic
 from tidemill.operators.scan import OUTPUT, Machine
 from tidemill.sources.avro import TaggedRecord
 from tidemill.sources.formats import CSV
-from tidemill.sources.tables import read_topic, watch_table
+from tidemill.sources.tables import watch_table
 from tidemill.streaming.microbatch import MicroBatch
 from tidemill.streaming.options import StreamOptions
 from tidemill.streaming.ordered import continue_scan
@@ -32,7 +33,9 @@ TRANSITIONS = {
 }
 
 # The record behind schema id 1: three strings and an enum.
-USER_RECORD = TaggedRecord(1, {"user_name": None, "favorite_number": None, "favorite_color": None, "event_type": ["meeting"]})
+USER_RECORD = TaggedRecord(
+    1, {"user_name": None, "favorite_number": None, "favorite_color": None, "event_type": ["meeting"]}
+)
 
 
 def follow_protocol(state: str | None, event: str) -> tuple[str | None, str | None]:
@@ -57,21 +60,30 @@ def parse_network_events(records: DataFrame) -> DataFrame:
 
 
 def state_machine_alerts(
-    spark: SparkSession, data_dir: str, *, topic: str = "net_events", output: str | None = None, stream: StreamOptions | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    topic: str = "net_events",
+    output: str | None = None,
+    stream: StreamOptions | None = None,
 ) -> DataFrame:
     """Follow each network address through a protocol, and alert on every event that its state does not allow."""
+    run = StreamRun(spark, stream)
     protocol = Machine(follow_protocol, ["event_type"], "string")
 
     def alerts(batch: MicroBatch) -> DataFrame:
         violations = continue_scan(batch, parse_network_events(batch.rows()), ["address"], ["seq"], protocol)
-        return violations.select("seq", dotted_address("address").alias("address"), F.col(OUTPUT).alias("found_state"), "event_type")
+        return violations.select(
+            "seq", dotted_address("address").alias("address"), F.col(OUTPUT).alias("found_state"), "event_type"
+        )
 
-    run = StreamRun(spark, stream)
-    records = run.replay(read_topic(spark, data_dir, topic).select("seq", "payload"))
+    records = stream_topic(run, data_dir, topic)
     return run.append_each(records, alerts, run.sink("alerts", path=output))
 
 
-def avro_user_relay(spark: SparkSession, data_dir: str, *, topic: str = "user_avro", stream: StreamOptions | None = None) -> DataFrame:
+def avro_user_relay(
+    spark: SparkSession, data_dir: str, *, topic: str = "user_avro", stream: StreamOptions | None = None
+) -> DataFrame:
     """Decode schema-tagged Avro messages and publish them again, to the outputs ``text`` and ``avro``."""
     run = StreamRun(spark, stream)
 

@@ -34,7 +34,8 @@ def topic_start_positions(
     The modes are ``earliest``, ``latest``, ``timestamp`` and ``offsets``. The last starts from a Parquet table
     of offsets such as a consumer stores or, without one, from the middle of each partition.
     """
-    log, run = read_table(spark, data_dir, "topic_records"), StreamRun(spark, stream)
+    log = read_table(spark, data_dir, "topic_records")
+    run = StreamRun(spark, stream)
     middle = (F.min("offset_no") + floor_quotient(F.max("offset_no") - F.min("offset_no"), 2)).alias("next_offset")
     stored = spark.read.parquet(offsets) if offsets else log.groupBy(*PARTITION).agg(middle)
     starts = {"timestamp": datetime.fromisoformat(start_time), "offsets": stored}

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tidemill.functions.columns import once, present
 from tidemill.functions.temporal import SECOND
 from tidemill.functions.text import parse_integer, parse_natural, split_exactly, tokens, utf8_text
+from tidemill.jobs.topics.records import stream_topic
 from tidemill.operators.folds import SUM
 from tidemill.operators.ordered import running
 from tidemill.operators.windows import start_of, tumbling
-from tidemill.sources.tables import read_topic
 from tidemill.streaming.microbatch import MicroBatch
 from tidemill.streaming.options import StreamOptions
 from tidemill.streaming.ordered import continue_measures
@@ -29,12 +29,21 @@ def _field(index: int) -> Column:
 
 
 def word_count_time_windows(
-    spark: SparkSession, data_dir: str, *, topic: str = "chat", window_ms: int = 5 * SECOND, stream: StreamOptions | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    topic: str = "chat",
+    window_ms: int = 5 * SECOND,
+    stream: StreamOptions | None = None,
 ) -> DataFrame:
     """Count the words of a text topic, exactly as written, in windows of the broker's clock."""
     run = StreamRun(spark, stream)
-    records = run.replay(read_topic(spark, data_dir, topic).select("seq", "appended_at", "payload"))
-    said = records.with_event_time("appended_at").watermarked().withColumn("word", F.explode(tokens(utf8_text("payload"))))
+    records = stream_topic(run, data_dir, topic, "appended_at")
+    said = (
+        records.with_event_time("appended_at")
+        .watermarked()
+        .withColumn("word", F.explode(tokens(utf8_text("payload"))))
+    )
     counts = said.groupBy(tumbling("appended_at", window_ms), "word").agg(F.count("*").alias("occurrences"))
     return run.append(counts.select(start_of().alias("window_start"), "word", "occurrences"))
 
@@ -57,15 +66,17 @@ def rolling_word_totals(
 
     The result is that topic, read back.
     """
+    run = StreamRun(spark, stream)
 
     def publish_totals(batch: MicroBatch) -> DataFrame:
         frequencies = batch.cache(parse_word_numbers(batch.rows(), "frequency", "int"))
         totals = continue_measures(batch, frequencies, ["word"], ["seq"], {"total": running(SUM, "frequency")})
         payload = F.concat_ws(",", "word", "total", "event_ms").cast("binary").alias("payload")
-        return totals.select("seq", F.lit(output_topic).alias("topic"), F.col("word").cast("binary").alias("msg_key"), payload)
+        return totals.select(
+            "seq", F.lit(output_topic).alias("topic"), F.col("word").cast("binary").alias("msg_key"), payload
+        )
 
-    run = StreamRun(spark, stream)
-    records = run.replay(read_topic(spark, data_dir, input_topic).select("seq", "payload"))
+    records = stream_topic(run, data_dir, input_topic)
     return parse_word_numbers(run.append_each(records, publish_totals, run.sink(output_topic)), "total", "long")
 
 
@@ -76,10 +87,14 @@ def grade_salary_window_join(
     run = StreamRun(spark, stream)
 
     def side(topic: str, number: str) -> DataFrame:
-        records = run.replay(read_topic(spark, data_dir, topic).select("seq", "appended_at", "payload"), topic)
+        records = stream_topic(run, data_dir, topic, "appended_at")
         messages = _with_fields(records.with_event_time("appended_at").watermarked(), 2)
         values = F.col("seq").alias(f"{number}_seq"), parse_natural(_field(1)).alias(number)
-        return messages.select(tumbling("appended_at", window_ms), _field(0).alias("person"), *values).where(present(number))
+        return messages.select(
+            tumbling("appended_at", window_ms), _field(0).alias("person"), *values
+        ).where(present(number))
 
     pairs = side("grades", "grade").join(side("salaries", "salary"), ["window", "person"])
-    return run.append(pairs.select("grade_seq", "salary_seq", start_of().alias("window_start"), "person", "grade", "salary"))
+    return run.append(
+        pairs.select("grade_seq", "salary_seq", start_of().alias("window_start"), "person", "grade", "salary")
+    )

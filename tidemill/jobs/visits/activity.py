@@ -11,7 +11,6 @@ from tidemill.operators.folds import MAX, SUM
 from tidemill.operators.ordered import earlier
 from tidemill.operators.sessions import END, event_spans
 from tidemill.operators.windows import start_of, tumbling
-from tidemill.sources.tables import read_table
 from tidemill.streaming.microbatch import MicroBatch
 from tidemill.streaming.options import StreamOptions
 from tidemill.streaming.ordered import continue_measures, expiring_total, hold_until
@@ -24,14 +23,15 @@ _VISIT_GAP_MS = 30 * MINUTE
 _SHORTER_GAPS_MS = {"buy": MINUTE, "ping": 5 * MINUTE}
 
 
-def read_visits(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def read_visits(run: StreamRun, data_dir: str, *columns: str) -> DataFrame:
     """The events that have a visitor and a time, with ``seq`` and the given further columns."""
-    events = read_table(spark, data_dir, "site_events")
+    events = run.read(data_dir, "site_events")
     return events.where(present("visitor_id", "ts")).select("seq", "visitor_id", "ts", *columns)
 
 
 def dynamic_gap_sessions(spark: SparkSession, data_dir: str, *, stream: StreamOptions | None = None) -> DataFrame:
     """Cut each visitor's events into sessions, which end sooner after a purchase or a mere ping."""
+    run = StreamRun(spark, stream)
     name = F.col("event_name")
     gap_ms = F.coalesce(*[F.when(name == event, gap) for event, gap in _SHORTER_GAPS_MS.items()], F.lit(_VISIT_GAP_MS))
     counts = {"event_count": one_if(), "buy_count": one_if(name == "buy")}
@@ -40,8 +40,7 @@ def dynamic_gap_sessions(spark: SparkSession, data_dir: str, *, stream: StreamOp
         spans = event_spans(batch.rows().withColumns(counts), "ts", gap_ms)
         return close_sessions(batch, spans, ["visitor_id"], "seq", dict.fromkeys(counts, SUM))
 
-    run = StreamRun(spark, stream)
-    return run.append_each(run.replay(read_visits(spark, data_dir, "event_name")).with_event_time("ts"), sessions)
+    return run.append_each(run.stream(read_visits(run, data_dir, "event_name")).with_event_time("ts"), sessions)
 
 
 def inactivity_alerts(
@@ -52,33 +51,38 @@ def inactivity_alerts(
     A pending timer is an open session. It fires when the watermark passes the session's end, without
     waiting for the visitor's next event.
     """
+    run = StreamRun(spark, stream)
 
     def fire_timers(batch: MicroBatch) -> DataFrame:
         ended = close_sessions(batch, event_spans(batch.rows(), "ts", silence_ms), ["visitor_id"], "seq", {}, "timers")
         return ended.select("visitor_id", plus_ms(END, -silence_ms).alias("last_seen"), F.col(END).alias("fired_at"))
 
-    run = StreamRun(spark, stream)
-    return run.append_each(run.replay(read_visits(spark, data_dir)).with_event_time("ts"), fire_timers)
+    return run.append_each(run.stream(read_visits(run, data_dir)).with_event_time("ts"), fire_timers)
 
 
 def expiring_view_counts(
     spark: SparkSession, data_dir: str, *, lifetime_ms: int = 10 * MINUTE, stream: StreamOptions | None = None
 ) -> DataFrame:
     """Attach to each purchase the visitor's count of views, which expires ten minutes after the last view."""
+    run = StreamRun(spark, stream)
     name = F.col("event_name")
-    events = read_visits(spark, data_dir, "event_name").where(name.isin("view", "buy"))
+    events = read_visits(run, data_dir, "event_name").where(name.isin("view", "buy"))
 
     def read_counters(batch: MicroBatch) -> DataFrame:
         due = hold_until(batch, batch.rows(), epoch_ms("ts"))
-        counted = expiring_total(batch, due, ["visitor_id"], ["ts", "seq"], F.when(name == "view", 1), lifetime_ms, "view_count")
+        counted = expiring_total(
+            batch, due, ["visitor_id"], ["ts", "seq"], F.when(name == "view", 1), lifetime_ms, "view_count"
+        )
         return counted.where(name == "buy").select("seq", "visitor_id", "view_count")
 
-    run = StreamRun(spark, stream)
-    return run.append_each(run.replay(events).with_event_time("ts"), read_counters)
+    return run.append_each(run.stream(events).with_event_time("ts"), read_counters)
 
 
-def marker_watermarks(spark: SparkSession, data_dir: str, *, marker: str = "ping", stream: StreamOptions | None = None) -> DataFrame:
+def marker_watermarks(
+    spark: SparkSession, data_dir: str, *, marker: str = "ping", stream: StreamOptions | None = None
+) -> DataFrame:
     """Advance each visitor's own watermark from marker events, and flag the events that arrive behind it."""
+    run = StreamRun(spark, stream)
     watermark = {"watermark_ts": earlier(MAX, F.when(F.col("event_name") == marker, F.col("ts")))}
     is_late = is_true(F.col("ts") <= F.col("watermark_ts")).alias("is_late")
 
@@ -86,8 +90,7 @@ def marker_watermarks(spark: SparkSession, data_dir: str, *, marker: str = "ping
         marked = continue_measures(batch, batch.rows(), ["visitor_id"], ["seq"], watermark)
         return marked.select("seq", "visitor_id", "watermark_ts", is_late)
 
-    run = StreamRun(spark, stream)
-    return run.append_each(run.replay(read_visits(spark, data_dir, "event_name")), flag)
+    return run.append_each(run.stream(read_visits(run, data_dir, "event_name")), flag)
 
 
 def wall_clock_windows(
@@ -104,7 +107,7 @@ def wall_clock_windows(
     up to the number of events, while the windows depend on when the job ran.
     """
     run = StreamRun(spark, stream)
-    events = run.replay(read_table(spark, data_dir, "site_events").select("seq", "event_name")).rows
+    events = run.stream(run.read(data_dir, "site_events").select("seq", "event_name")).rows
     stamped = events.withColumn("processed_at", F.current_timestamp()).withWatermark("processed_at", "0 seconds")
     counts = stamped.groupBy(tumbling("processed_at", window_ms), "event_name").agg(F.count("*").alias("event_count"))
     firings = counts.select(start_of().alias("window_start"), "event_name", "event_count")
@@ -116,10 +119,12 @@ def daily_event_activity(spark: SparkSession, data_dir: str, *, stream: StreamOp
 
     Spark has no ``COUNT(DISTINCT)`` on streams. A day is first aggregated per user, and those rows are counted.
     """
-    events = read_table(spark, data_dir, "events").where(present("ts")).select("event_id", "ts", "user_id", "value")
     run = StreamRun(spark, stream)
-    timed = run.replay(events, arrival="event_id").with_event_time("ts").watermarked()
-    users = timed.groupBy(tumbling("ts", DAY), "user_id").agg(F.count("*").alias("events"), F.sum("value").alias("value"))
+    events = run.read(data_dir, "events").where(present("ts")).select("event_id", "ts", "user_id", "value")
+    timed = run.stream(events, arrival="event_id").with_event_time("ts").watermarked()
+    users = timed.groupBy(tumbling("ts", DAY), "user_id").agg(
+        F.count("*").alias("events"), F.sum("value").alias("value")
+    )
     figures = {"event_count": F.sum("events"), "total_value": F.sum("value"), "active_users": F.count("user_id")}
     days = users.groupBy("window").agg(*[figure.alias(name) for name, figure in figures.items()])
     return run.append(days.select(start_of().alias("day_start"), *figures))

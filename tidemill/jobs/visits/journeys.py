@@ -32,19 +32,20 @@ def _seq_of(event: str) -> Column:
 
 def _match_stream(run: StreamRun, visits: DataFrame, find: Callable[[Events], DataFrame]) -> DataFrame:
     """Stream the events and append the matches that each micro-batch decides."""
-    source = run.replay(visits).with_event_time("ts")
+    source = run.stream(visits).with_event_time("ts")
     return run.append_each(source, lambda batch: find(Events(batch.rows(), ["visitor_id"], "ts", "seq", batch)))
 
 
 def pattern_adjacent_funnel(spark: SparkSession, data_dir: str, *, stream: StreamOptions | None = None) -> DataFrame:
     """Find a view, a cart and a buy that follow each other with no other event in between."""
+    run = StreamRun(spark, stream)
 
     def find(events: Events) -> DataFrame:
         matches = every_match(events.in_event_time(), [one(name, _named(name)) for name in _FUNNEL])
         steps = matches.withColumns({name: F.col("events")[index] for index, name in enumerate(_FUNNEL)})
         return steps.select(*map(_seq_of, _FUNNEL), "visitor_id", F.col("buy.ts").alias("match_time"))
 
-    return _match_stream(StreamRun(spark, stream), read_visits(spark, data_dir, "event_name"), find)
+    return _match_stream(run, read_visits(run, data_dir, "event_name"), find)
 
 
 def pattern_relaxed_funnel(
@@ -54,6 +55,7 @@ def pattern_relaxed_funnel(
 
     ``is_next`` marks the match that takes the first cart after the view and the first buy after that.
     """
+    run = StreamRun(spark, stream)
 
     def find(events: Events) -> DataFrame:
         funnel = RelaxedPattern.over(events, {name: _named(name) for name in _FUNNEL}, within_ms)
@@ -61,7 +63,7 @@ def pattern_relaxed_funnel(
         matches = funnel.all_matches().select(*map(_seq_of, _FUNNEL), "visitor_id")
         return matches.join(direct.withColumn("is_next", F.lit(True)), direct.columns, "left").fillna(False, "is_next")
 
-    return _match_stream(StreamRun(spark, stream), read_visits(spark, data_dir, "event_name"), find)
+    return _match_stream(run, read_visits(run, data_dir, "event_name"), find)
 
 
 def pattern_cart_timeouts(
@@ -82,11 +84,12 @@ def pattern_cart_timeouts(
         events.batch.emit(abandoned, decided.where("timed_out"))
         return decided.where("NOT timed_out")
 
-    return _match_stream(run, read_visits(spark, data_dir, "event_name"), find).union(abandoned.read())
+    return _match_stream(run, read_visits(run, data_dir, "event_name"), find).union(abandoned.read())
 
 
 def pattern_error_runs(spark: SparkSession, data_dir: str, *, stream: StreamOptions | None = None) -> DataFrame:
     """Find bursts of two to four errors and the recovery after them: any (view, cart) pairs, then maybe a buy."""
+    run = StreamRun(spark, stream)
     steps = [
         repeat("errors", _named("error"), least=2, most=4),
         repeat("pairs", _named("view"), _named("cart"), least=0),
@@ -103,11 +106,12 @@ def pattern_error_runs(spark: SparkSession, data_dir: str, *, stream: StreamOpti
             (F.col("buy.count") > 0).alias("bought"),
         )
 
-    return _match_stream(StreamRun(spark, stream), read_visits(spark, data_dir, "event_name"), find)
+    return _match_stream(run, read_visits(run, data_dir, "event_name"), find)
 
 
 def pattern_skip_strategies(spark: SparkSession, data_dir: str, *, stream: StreamOptions | None = None) -> DataFrame:
     """Find runs of three or four views under five rules for where the search goes on after a match."""
+    run = StreamRun(spark, stream)
     steps = [repeat("a", _named("view"), least=2, most=2), repeat("b", _named("view"), least=1, most=2)]
     skips = {"to_next": to_next, "to_first_b": to_first("b"), "to_last_b": to_last("b"), "past_last": past_last}
     reported = RULE, _seq_of("first"), _seq_of("last"), "visitor_id"
@@ -115,19 +119,27 @@ def pattern_skip_strategies(spark: SparkSession, data_dir: str, *, stream: Strea
 
     def find(events: Events) -> DataFrame:
         due = events.in_event_time()
-        return every_match(due, steps).withColumns(unskipped).select(*reported).union(best_matches(due, steps, skips).select(*reported))
+        return (
+            every_match(due, steps)
+            .withColumns(unskipped)
+            .select(*reported)
+            .union(best_matches(due, steps, skips).select(*reported))
+        )
 
-    return _match_stream(StreamRun(spark, stream), read_visits(spark, data_dir, "event_name"), find)
+    return _match_stream(run, read_visits(run, data_dir, "event_name"), find)
 
 
 def pattern_budget_baskets(
     spark: SparkSession, data_dir: str, *, budget: Decimal = Decimal("100.00"), stream: StreamOptions | None = None
 ) -> DataFrame:
     """After each view, take the carts that follow directly for as long as their prices stay within a budget."""
+    run = StreamRun(spark, stream)
     is_priced_cart = _named("cart") & present("price", "volume")
 
     def find(events: Events) -> DataFrame:
-        baskets = take_while(events.in_event_time(), _named("view"), is_priced_cart, to_cents("price"), lambda total, _: total <= budget)
+        baskets = take_while(
+            events.in_event_time(), _named("view"), is_priced_cart, to_cents("price"), lambda total, _: total <= budget
+        )
         return baskets.select(
             F.col("anchor.seq").alias("view_seq"),
             "visitor_id",
@@ -136,11 +148,12 @@ def pattern_budget_baskets(
             F.col("total").cast("decimal(18,2)").alias("total_price"),
         )
 
-    return _match_stream(StreamRun(spark, stream), read_visits(spark, data_dir, "event_name", "price", "volume"), find)
+    return _match_stream(run, read_visits(run, data_dir, "event_name", "price", "volume"), find)
 
 
 def pattern_price_dips(spark: SparkSession, data_dir: str, *, stream: StreamOptions | None = None) -> DataFrame:
     """Find the V shapes in the prices that a visitor meets, with the depth and length of each."""
+    run = StreamRun(spark, stream)
 
     def find(events: Events) -> DataFrame:
         return valleys(events.in_event_time(), "price").select(
@@ -154,4 +167,4 @@ def pattern_price_dips(spark: SparkSession, data_dir: str, *, stream: StreamOpti
             F.col("end.ts").alias("match_time"),
         )
 
-    return _match_stream(StreamRun(spark, stream), read_visits(spark, data_dir, "price").where(present("price")), find)
+    return _match_stream(run, read_visits(run, data_dir, "price").where(present("price")), find)

@@ -11,11 +11,12 @@ from tidemill.functions.aggregates import weighted_average
 from tidemill.functions.columns import present
 from tidemill.functions.temporal import epoch_ms
 from tidemill.functions.text import parse_natural, split_exactly, utf8_text
+from tidemill.jobs.topics.records import stream_topic
 from tidemill.operators.changelog import apply_changes
 from tidemill.operators.joins import AsOf
 from tidemill.operators.user_aggregates import UserAggregate
 from tidemill.plans.sizing import broadcast_if_small
-from tidemill.sources.tables import read_table, read_topic
+from tidemill.sources.tables import read_table
 from tidemill.streaming.joins import VALID_UNTIL, validity_periods
 from tidemill.streaming.microbatch import MicroBatch
 from tidemill.streaming.options import StreamOptions
@@ -27,9 +28,13 @@ from tidemill.streaming.updating import revise
 def parse_rule_changes(records: DataFrame) -> DataFrame:
     """Messages that set a rule to ``event_name,min_price`` or, without a payload, delete it."""
     fields = split_exactly(utf8_text("payload"), ",", 2)
-    changes = records.withColumns({"rule_name": utf8_text("msg_key"), "event_name": fields[0], "min_price": parse_natural(fields[1])})
+    changes = records.withColumns(
+        {"rule_name": utf8_text("msg_key"), "event_name": fields[0], "min_price": parse_natural(fields[1])}
+    )
     is_valid = F.col("payload").isNull() | ((F.col("event_name") != "") & present("min_price"))
-    return changes.where(present("rule_name") & is_valid).select("seq", "appended_at", "rule_name", "event_name", "min_price")
+    return changes.where(present("rule_name") & is_valid).select(
+        "seq", "appended_at", "rule_name", "event_name", "min_price"
+    )
 
 
 def broadcast_price_rules(
@@ -39,9 +44,14 @@ def broadcast_price_rules(
 
     The rules are broadcast as long as they measure small, so the events need no shuffle.
     """
-    events = read_table(spark, data_dir, "site_events").where(present("ts", "event_name", "price"))
+    run = StreamRun(spark, stream)
+    events = run.read(data_dir, "site_events").where(present("ts", "event_name", "price"))
     time, valid_until = F.col("ts"), F.col(VALID_UNTIL)
-    applies = (F.col("appended_at") <= time) & (valid_until.isNull() | (time < valid_until)) & (F.col("min_price") <= F.col("price"))
+    applies = (
+        (F.col("appended_at") <= time)
+        & (valid_until.isNull() | (time < valid_until))
+        & (F.col("min_price") <= F.col("price"))
+    )
 
     def match(batch: MicroBatch) -> DataFrame:
         versions = validity_periods(batch, batch.rows("rules"), AsOf(["rule_name"], "ts", "appended_at", "seq"))
@@ -49,20 +59,25 @@ def broadcast_price_rules(
         due = hold_until(batch, batch.rows("events"), epoch_ms(time))
         return due.join(rules, "event_name").where(applies).select("seq", "rule_name", "min_price")
 
-    run = StreamRun(spark, stream)
+    rule_changes = stream_topic(run, data_dir, topic, "appended_at", "msg_key").transform(parse_rule_changes)
     sources = {
-        "events": run.replay(events.select("seq", "ts", "event_name", "price"), "events").with_event_time("ts"),
-        "rules": run.replay(read_topic(spark, data_dir, topic), "rules").transform(parse_rule_changes).with_event_time("appended_at"),
+        "events": run.stream(events.select("seq", "ts", "event_name", "price"), "events").with_event_time("ts"),
+        "rules": rule_changes.with_event_time("appended_at"),
     }
     return run.append_each(sources, match)
 
 
 def weighted_average_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each visitor the volume and the volume-weighted price of their carts and of their purchases."""
-    events = read_table(spark, data_dir, "site_events").where(present("visitor_id") & F.col("event_name").isin("cart", "buy"))
+    events = read_table(spark, data_dir, "site_events").where(
+        present("visitor_id") & F.col("event_name").isin("cart", "buy")
+    )
     averages = events.groupBy("visitor_id", "event_name").agg(weighted_average("price", "volume").alias("average"))
     return averages.select(
-        "visitor_id", "event_name", F.col("average.weight").alias("total_volume"), F.col("average.mean").alias("weighted_price")
+        "visitor_id",
+        "event_name",
+        F.col("average.weight").alias("total_volume"),
+        F.col("average.mean").alias("weighted_price"),
     )
 
 
@@ -77,15 +92,17 @@ def highest_distinct(value: str, count: int) -> UserAggregate:
     )
 
 
-def daily_price_podium(spark: SparkSession, data_dir: str, *, places: int = 2, stream: StreamOptions | None = None) -> DataFrame:
+def daily_price_podium(
+    spark: SparkSession, data_dir: str, *, places: int = 2, stream: StreamOptions | None = None
+) -> DataFrame:
     """Keep the highest distinct prices per day and kind of event up to date. The result is the net of all changes."""
-    events = read_table(spark, data_dir, "site_events").where(present("ts", "event_name", "price"))
+    run = StreamRun(spark, stream)
+    events = run.read(data_dir, "site_events").where(present("ts", "event_name", "price"))
     podium = highest_distinct("price", places)
 
     def update(batch: MicroBatch) -> DataFrame:
         partials = batch.with_state("podiums", podium.partials(batch.rows(), ["event_day", "event_name"]))
         return revise(batch, podium.results(batch.save("podiums", podium.merged(partials))))
 
-    run = StreamRun(spark, stream)
-    source = run.replay(events.select("seq", F.to_date("ts").alias("event_day"), "event_name", "price"))
+    source = run.stream(events.select("seq", F.to_date("ts").alias("event_day"), "event_name", "price"))
     return apply_changes(run.append_each(source, update))

@@ -12,7 +12,9 @@ from tidemill.plans.lineage import materialize
 from tidemill.sources.tables import read_table
 
 
-def pricing_summary(spark: SparkSession, data_dir: str, *, before: str = "1998-09-03", output: str | None = None) -> DataFrame:
+def pricing_summary(
+    spark: SparkSession, data_dir: str, *, before: str = "1998-09-03", output: str | None = None
+) -> DataFrame:
     """Report the quantity, prices and charges of the lines shipped before a day, per return flag and status."""
     shipped = read_table(spark, data_dir, "lineitem").where(F.col("l_shipdate") < midnight(before))
     summary = shipped.groupBy("l_returnflag", "l_linestatus").agg(
@@ -28,7 +30,9 @@ def pricing_summary(spark: SparkSession, data_dir: str, *, before: str = "1998-0
     return REPORT_FORMAT.store(summary, output)
 
 
-def discount_revenue_forecast(spark: SparkSession, data_dir: str, *, year: int = 1995, output: str | None = None) -> DataFrame:
+def discount_revenue_forecast(
+    spark: SparkSession, data_dir: str, *, year: int = 1995, output: str | None = None
+) -> DataFrame:
     """Estimate the revenue that a year would have gained without mid-range discounts on small lines."""
     is_affected = in_year("l_shipdate", year) & F.col("l_discount").between(0.05, 0.07) & (F.col("l_quantity") < 24)
     forecast = read_table(spark, data_dir, "lineitem").where(is_affected).agg(
@@ -49,9 +53,13 @@ def small_quantity_revenue(
         .groupBy("l_partkey", quantity)
         .agg(F.count("*").alias("lines"), F.sum("l_extendedprice").alias("price"))
     )
-    usual = sizes.groupBy("l_partkey").agg(F.sum(quantity * count).alias("part_quantity"), F.sum(count).alias("part_lines"))
+    usual = sizes.groupBy("l_partkey").agg(
+        F.sum(quantity * count).alias("part_quantity"), F.sum(count).alias("part_lines")
+    )
     small = sizes.join(usual, "l_partkey").where(5 * quantity * F.col("part_lines") < F.col("part_quantity"))
-    return REPORT_FORMAT.store(small.agg((F.sum("price") / years).alias("avg_yearly"), sum_or_zero(count).alias("line_count")), output)
+    return REPORT_FORMAT.store(
+        small.agg((F.sum("price") / years).alias("avg_yearly"), sum_or_zero(count).alias("line_count")), output
+    )
 
 
 def split_unreturned_orders(
@@ -74,7 +82,9 @@ def quantity_cube_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report count, mean and spread of quantities for every combination of flag and status, and per year."""
     columns = flag, status, year = "l_returnflag", "l_linestatus", "ship_year"
     groupings = {"flag_status": [flag, status], "flag": [flag], "status": [status], "year": [year], "total": []}
-    ids = {name: int("".join("0" if column in used else "1" for column in columns), 2) for name, used in groupings.items()}
+    ids = {
+        name: int("".join("0" if column in used else "1" for column in columns), 2) for name, used in groupings.items()
+    }
     lines = read_table(spark, data_dir, "lineitem").withColumn(year, F.year("l_shipdate"))
     figures = {
         "line_count": F.count("*"),
@@ -90,13 +100,19 @@ def quantity_cube_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines_with_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "lineitem").join(read_table(spark, data_dir, "part"), F.col("l_partkey") == F.col("p_partkey"))
+    return read_table(spark, data_dir, "lineitem").join(
+        read_table(spark, data_dir, "part"), F.col("l_partkey") == F.col("p_partkey")
+    )
 
 
 def margin_rollup_rank(spark: SparkSession, data_dir: str, *, year: int = 2001) -> DataFrame:
-    """Roll the share of revenue kept after discounts up from brands to types to all, ranking each among its siblings."""
-    lines = _lines_with_parts(spark, data_dir).where(in_year("l_shipdate", year) & (F.col("l_extendedprice") > 0) & present("l_discount"))
-    brands = lines.groupBy("p_type", "p_brand").agg(F.sum(revenue()).alias("net"), F.sum("l_extendedprice").alias("gross"))
+    """Roll the share of revenue kept after discounts up from brands to types to all, and rank siblings by it."""
+    lines = _lines_with_parts(spark, data_dir).where(
+        in_year("l_shipdate", year) & (F.col("l_extendedprice") > 0) & present("l_discount")
+    )
+    brands = lines.groupBy("p_type", "p_brand").agg(
+        F.sum(revenue()).alias("net"), F.sum("l_extendedprice").alias("gross")
+    )
     nodes = brands.rollup("p_type", "p_brand").agg(
         (F.grouping("p_type") + F.grouping("p_brand")).cast("int").alias("hierarchy_level"),
         (F.sum("net") / F.sum("gross")).alias("margin"),
@@ -105,10 +121,14 @@ def margin_rollup_rank(spark: SparkSession, data_dir: str, *, year: int = 2001)
         {"parent": F.when(F.col("hierarchy_level") == 0, F.col("p_type")), "node": F.struct("p_type", "p_brand")}
     )
     ranked = with_ranks(related, ["hierarchy_level", "parent"], F.round("margin", 9), "node")
-    return ranked.select("hierarchy_level", "p_type", "p_brand", "margin", F.col("rank_no").cast("int").alias("rank_in_parent"))
+    return ranked.select(
+        "hierarchy_level", "p_type", "p_brand", "margin", F.col("rank_no").cast("int").alias("rank_in_parent")
+    )
 
 
-def monthly_sales_outliers(spark: SparkSession, data_dir: str, *, year: int = 1999, deviation: float = 0.1) -> DataFrame:
+def monthly_sales_outliers(
+    spark: SparkSession, data_dir: str, *, year: int = 1999, deviation: float = 0.1
+) -> DataFrame:
     """Find the months in which a type and brand's sales stray from their yearly mean, with the months around them."""
     in_reach = in_period("l_shipdate", f"{year - 1}-12-01", f"{year + 1}-02-01")
     lines = _lines_with_parts(spark, data_dir).where(in_reach & present("p_type", "p_brand", "l_extendedprice"))
@@ -116,7 +136,9 @@ def monthly_sales_outliers(spark: SparkSession, data_dir: str, *, year: int = 19
     months = lines.groupBy("p_type", "p_brand", month_no).agg(F.sum("l_extendedprice").alias("sum_sales"))
 
     # A series has at most fourteen months, so a plain window cannot be skewed.
-    series, sales, in_the_year = Window.partitionBy("p_type", "p_brand"), F.col("sum_sales"), F.col("month_no").between(1, 12)
+    series = Window.partitionBy("p_type", "p_brand")
+    sales = F.col("sum_sales")
+    in_the_year = F.col("month_no").between(1, 12)
     compared = months.withColumns(
         {
             "avg_monthly_sales": F.avg(F.when(in_the_year, sales)).over(series),
@@ -125,4 +147,6 @@ def monthly_sales_outliers(spark: SparkSession, data_dir: str, *, year: int = 19
         }
     )
     mean = F.col("avg_monthly_sales")
-    return compared.where(in_the_year & present("previous_sales", "next_sales") & (mean > 0) & (F.abs(sales - mean) > deviation * mean))
+    return compared.where(
+        in_the_year & present("previous_sales", "next_sales") & (mean > 0) & (F.abs(sales - mean) > deviation * mean)
+    )

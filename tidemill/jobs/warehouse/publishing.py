@@ -30,7 +30,9 @@ def catalog_view_report(spark: SparkSession, data_dir: str, *, database: str = "
     """
     if not database.isidentifier():
         raise ValueError(f"{database!r} is not a plain database name")
-    untaxed = keep_columns(read_table(spark, data_dir, "lineitem"), ("l_orderkey", "l_discount"), ("l_returnflag", "l_shipdate"))
+    untaxed = keep_columns(
+        read_table(spark, data_dir, "lineitem"), ("l_orderkey", "l_discount"), ("l_returnflag", "l_shipdate")
+    )
     loading = f"{database}.shipped_lines_loading"
     catalog.create_database(spark, database)
     catalog.create_table(loading, untaxed, _COMPUTED_COLUMNS)

@@ -36,7 +36,8 @@ def shipping_priority(
     orders = read_table(spark, data_dir, "orders").where(F.col("o_orderdate") < midnight(day))
     unshipped = _priced_lines(spark, data_dir).where(F.col("l_shipdate") >= midnight(day) + F.expr("INTERVAL 1 DAY"))
     waiting = unshipped.join(
-        orders.join(customers, F.col("o_custkey") == F.col("c_custkey"), "semi"), F.col("l_orderkey") == F.col("o_orderkey")
+        orders.join(customers, F.col("o_custkey") == F.col("c_custkey"), "semi"),
+        F.col("l_orderkey") == F.col("o_orderkey"),
     )
     totals = waiting.groupBy("l_orderkey", "o_orderdate", "o_orderpriority").agg(F.sum(revenue()).alias("revenue"))
     largest = totals.orderBy(F.desc("revenue"), "l_orderkey").limit(count)
@@ -49,13 +50,17 @@ def local_supplier_volume(
     """Sum, per nation of a region, a year's revenue from lines whose customer and supplier are both in that nation."""
     regions = read_table(spark, data_dir, "region").where(F.col("r_name") == region)
     nations = read_table(spark, data_dir, "nation").join(regions, F.col("n_regionkey") == F.col("r_regionkey"), "semi")
-    customers = read_table(spark, data_dir, "customer").join(nations, F.col("c_nationkey") == F.col("n_nationkey"), "semi")
+    customers = read_table(spark, data_dir, "customer").join(
+        nations, F.col("c_nationkey") == F.col("n_nationkey"), "semi"
+    )
     suppliers = read_table(spark, data_dir, "supplier").join(nations, F.col("s_nationkey") == F.col("n_nationkey"))
     orders = read_table(spark, data_dir, "orders").where(in_year("o_orderdate", year))
     local = (
         _priced_lines(spark, data_dir)
         .join(suppliers, F.col("l_suppkey") == F.col("s_suppkey"))
-        .join(orders.join(customers, F.col("o_custkey") == F.col("c_custkey")), F.col("l_orderkey") == F.col("o_orderkey"))
+        .join(
+            orders.join(customers, F.col("o_custkey") == F.col("c_custkey")), F.col("l_orderkey") == F.col("o_orderkey")
+        )
         .where(F.col("c_nationkey") == F.col("s_nationkey"))
     )
     return REPORT_FORMAT.store(local.groupBy("n_name").agg(F.sum(revenue()).alias("revenue")), output)
@@ -83,7 +88,9 @@ def customer_order_distribution(spark: SparkSession, data_dir: str, *, output: s
     orders = read_table(spark, data_dir, "orders").where(~F.col("o_orderpriority").like("%NOT%SPECIFIED%"))
     placed = orders.groupBy(F.col("o_custkey").alias("c_custkey")).count()
     customers = read_table(spark, data_dir, "customer").join(placed, "c_custkey", "left")
-    return REPORT_FORMAT.store(customers.groupBy(or_zero("count").alias("c_count")).agg(F.count("*").alias("custdist")), output)
+    return REPORT_FORMAT.store(
+        customers.groupBy(or_zero("count").alias("c_count")).agg(F.count("*").alias("custdist")), output
+    )
 
 
 def large_volume_orders(
@@ -92,18 +99,25 @@ def large_volume_orders(
     """List the most valuable of the orders with a large total quantity, with their customers."""
     lines = read_table(spark, data_dir, "lineitem")
     quantities = lines.groupBy(F.col("l_orderkey").alias("o_orderkey")).agg(F.sum("l_quantity").alias("total_quantity"))
-    large = read_table(spark, data_dir, "orders").join(quantities.where(F.col("total_quantity") > quantity_above), "o_orderkey")
+    large = read_table(spark, data_dir, "orders").join(
+        quantities.where(F.col("total_quantity") > quantity_above), "o_orderkey"
+    )
     owned = large.join(read_table(spark, data_dir, "customer"), F.col("o_custkey") == F.col("c_custkey"))
     best = owned.orderBy(F.desc_nulls_last("o_totalprice"), F.asc_nulls_last("o_orderdate"), "o_orderkey").limit(count)
-    return REPORT_FORMAT.store(best.select("o_orderkey", "c_custkey", "c_name", "o_orderdate", "o_totalprice", "total_quantity"), output)
+    return REPORT_FORMAT.store(
+        best.select("o_orderkey", "c_custkey", "c_name", "o_orderdate", "o_totalprice", "total_quantity"), output
+    )
 
 
-def dormant_customers(spark: SparkSession, data_dir: str, *, since: str = "2001-01-01", output: str | None = None) -> DataFrame:
+def dormant_customers(
+    spark: SparkSession, data_dir: str, *, since: str = "2001-01-01", output: str | None = None
+) -> DataFrame:
     """Count, per nation, the customers with an above-average balance and no recent order.
 
     ``certain_count`` follows SQL's ``NOT IN``: one recent order of an unknown customer could be anyone's.
     """
-    customers, balance = read_table(spark, data_dir, "customer"), F.col("c_acctbal")
+    customers = read_table(spark, data_dir, "customer")
+    balance = F.col("c_acctbal")
     recent = read_table(spark, data_dir, "orders").where(F.col("o_orderdate") >= midnight(since))
     buyers = materialize(recent.select(F.col("o_custkey").alias("c_custkey")).distinct())
     well_funded = customers.where(balance > customers.where(balance > 0).agg(F.avg(balance)).scalar())
@@ -111,7 +125,9 @@ def dormant_customers(spark: SparkSession, data_dir: str, *, since: str = "2001-
         F.count("*").alias("numcust"), F.sum(balance).alias("totacctbal")
     )
     unknown_buyers = buyers.agg(F.count_if(F.col("c_custkey").isNull())).scalar()
-    return REPORT_FORMAT.store(nations.withColumn("certain_count", F.when(unknown_buyers > 0, 0).otherwise(F.col("numcust"))), output)
+    return REPORT_FORMAT.store(
+        nations.withColumn("certain_count", F.when(unknown_buyers > 0, 0).otherwise(F.col("numcust"))), output
+    )
 
 
 def top_orders_per_customer(

@@ -50,13 +50,16 @@ def fit_gaussians(points: DataFrame, vector: str, label: str, dimensions: int) -
 
 def best_class(points: DataFrame, vector: str, models: DataFrame) -> DataFrame:
     """Add ``predicted_class``, the lowest label with the highest density, and that ``log_density``."""
-    fitted = [(row.label, np.array(row.mean), np.array(row.whitening), row.log_scale) for row in sorted(models.collect())]
+    fitted = [
+        (row.label, np.array(row.mean), np.array(row.whitening), row.log_scale) for row in sorted(models.collect())
+    ]
     shared = points.sparkSession.sparkContext.broadcast(fitted)
 
     @F.arrow_udf("predicted_class int, log_density double")
     def score(vectors: pa.Array) -> pa.Array:
         matrix = as_matrix(vectors)
-        labels, best = np.zeros(len(matrix), np.int32), np.full(len(matrix), -np.inf)
+        labels = np.zeros(len(matrix), np.int32)
+        best = np.full(len(matrix), -np.inf)
         for label, mean, whitening, log_scale in reversed(shared.value):
             density = log_scale - np.square((matrix - mean) @ whitening.T).sum(axis=1) / 2
             wins = density >= best

@@ -14,7 +14,9 @@ def nearest_cluster(coordinates: Sequence[str], centroids: Centroids) -> Column:
     """The number, from 1, of the nearest centroid; the lowest of equally near ones."""
     distances = F.array(
         *[
-            sum((F.col(name) - value) * (F.col(name) - value) for name, value in zip(coordinates, centroid, strict=True))
+            sum(
+                (F.col(name) - value) * (F.col(name) - value) for name, value in zip(coordinates, centroid, strict=True)
+            )
             for centroid in centroids
         ]
     ).cast("array<double>")
@@ -30,7 +32,8 @@ def fit_centroids(points: DataFrame, coordinates: Sequence[str], start: Centroid
         for _ in range(iterations):
             clusters = cached.groupBy(nearest_cluster(coordinates, centroids)).agg(*means).collect()
             moved = {number: tuple(mean) for number, *mean in clusters}
-            previous, centroids = centroids, [moved.get(number, old) for number, old in enumerate(centroids, start=1)]
+            previous = centroids
+            centroids = [moved.get(number, old) for number, old in enumerate(centroids, start=1)]
             if centroids == previous:
                 break
     finally:

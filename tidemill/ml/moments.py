@@ -42,16 +42,20 @@ def second_moments(rows: DataFrame, vector: str, label: str | None = None) -> Da
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            matrix, labels = as_matrix(batch["vector"]), batch["label"].to_numpy()
+            matrix = as_matrix(batch["vector"])
+            labels = batch["label"].to_numpy()
             row, column = np.triu_indices(matrix.shape[1])
             for value in np.unique(labels):
                 members = matrix[labels == value]
                 totals = (members.T @ members)[row, column]
                 repeated = [np.full(len(totals), number, dtype=np.int64) for number in (value, len(members))]
-                yield pa.record_batch([*repeated, row, column, totals], names=["label", "vectors", "row", "column", "total"])
+                yield pa.record_batch(
+                    [*repeated, row, column, totals], names=["label", "vectors", "row", "column", "total"]
+                )
 
     labelled = rows.select(
-        (F.col(label) if label else F.lit(0)).cast("long").alias("label"), F.col(vector).cast("array<double>").alias("vector")
+        (F.col(label) if label else F.lit(0)).cast("long").alias("label"),
+        F.col(vector).cast("array<double>").alias("vector"),
     )
     partials = labelled.mapInArrow(partial_sums, "label long, vectors long, row long, column long, total double")
     moments = partials.groupBy("label", "row", "column").agg((F.sum("total") / F.sum("vectors")).alias("moment"))

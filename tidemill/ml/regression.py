@@ -52,4 +52,6 @@ def predict_then_learn(
     slope = F.try_divide(sum_xy - sum_x * sum_y / count, sum_xx - sum_x * sum_x / count)
     prediction = origin_y + sum_y / count + slope * (F.col(x) - origin_x - sum_x / count)
     is_ready = (count >= min_points) & (F.col("_lowest") < F.col("_highest"))
-    return model.select(*points.columns, or_zero(count).alias("trained_on"), F.when(is_ready, prediction).alias("prediction"))
+    return model.select(
+        *points.columns, or_zero(count).alias("trained_on"), F.when(is_ready, prediction).alias("prediction")
+    )

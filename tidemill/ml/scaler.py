@@ -28,7 +28,9 @@ class ScalerModel(Model):
         means = F.lit([row.mean for row in positions]).cast("array<double>")
         deviations = F.lit([row.deviation for row in positions]).cast("array<double>")
         scaled = F.zip_with(
-            subtract(self._vector, means), deviations, lambda offset, deviation: F.when(deviation > 0, offset / deviation).otherwise(0.0)
+            subtract(self._vector, means),
+            deviations,
+            lambda offset, deviation: F.when(deviation > 0, offset / deviation).otherwise(0.0),
         )
         return dataset.withColumn(self._vector, scaled)
 

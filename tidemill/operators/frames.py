@@ -64,17 +64,19 @@ def with_frame_totals(history: Ordered, frames: Mapping[str, TimeFrame], wanted:
 def _read_totals(rows: DataFrame, history: Ordered, frames: Mapping[str, TimeFrame], wanted: Column) -> DataFrame:
     """A frame of a hot key may end in any slice, so each edge is sent there as a row that reads the total."""
     keys, (time, row_id) = history.keys, history.order
-    columns = sorted({frame.column for frame in frames.values()})
     edges = sorted({edge for frame in frames.values() for edge in frame.edges})
-    amounts = rows.select(*keys, row_id, epoch_ms(time).alias("_at"), *columns)
+    sums = {frame.column: f"_sum_{frame.column}" for frame in frames.values()}
+    summands = [F.col(column).alias(name) for column, name in sums.items()]
+    amounts = rows.select(*keys, row_id, epoch_ms(time).alias("_at"), *summands)
     readings = rows.where(wanted).withColumn("_edge", F.explode(F.lit(edges)))
     readings = readings.select(*keys, row_id, (epoch_ms(time) + F.col("_edge")).alias("_at"), "_edge")
     timeline = materialize(amounts.unionByName(readings, allowMissingColumns=True))
     # Amounts have no edge, so they sort before the readings of the same millisecond.
-    summed = Ordered.by(timeline, keys, ["_at", "_edge", row_id]).add(**{name: running(SUM, name) for name in columns})
+    in_order = Ordered.by(timeline, keys, ["_at", "_edge", row_id])
+    summed = in_order.add(**{name: running(SUM, name) for name in sums.values()})
 
     def total_until(column: str, edge: int) -> Column:
-        return F.max(F.when(F.col("_edge") == edge, F.col(column)))
+        return F.max(F.when(F.col("_edge") == edge, F.col(sums[column])))
 
     totals = [frame.total(total_until).alias(name) for name, frame in frames.items()]
     return summed.rows.where(F.col("_edge").isNotNull()).groupBy(row_id).agg(*totals)

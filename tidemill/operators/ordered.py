@@ -258,7 +258,8 @@ class Ordered:
     def _carries(self, measures: Mapping[str, Measure], windows: Partitioned) -> DataFrame:
         """One row per slice, so its size is bounded by the cluster's width."""
         named = {f"_carry_{name}": measure for name, measure in measures.items()}
-        position, slices = F.col("_position"), Partitioned.by(["_chain"], [SLICE])
+        position = F.col("_position")
+        slices = Partitioned.by(["_chain"], [SLICE])
         contributions = [measure.contribution(windows).alias(name) for name, measure in named.items()]
         summaries = [measure.summary(F.col(name), position).alias(name) for name, measure in named.items()]
         carries = [measure.carry(F.col(name), slices).alias(name) for name, measure in named.items()]

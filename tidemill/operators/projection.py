@@ -47,4 +47,6 @@ def flatten_structs(rows: DataFrame, separator: str = "_") -> DataFrame:
         for field in data_type:
             yield from leaves(value[field.name], f"{name}{separator}{field.name}", field.dataType)
 
-    return rows.select(*[leaf for column in rows.schema for leaf in leaves(rows[column.name], column.name, column.dataType)])
+    return rows.select(
+        *[leaf for column in rows.schema for leaf in leaves(rows[column.name], column.name, column.dataType)]
+    )

@@ -26,7 +26,9 @@ def count_sides(left: DataFrame, right: DataFrame) -> DataFrame:
         raise ValueError(f"set operations need equal column types, not {left.dtypes} and {right.dtypes}")
     both = left.withColumn("_is_left", F.lit(True)).union(right.withColumn("_is_left", F.lit(False)))
     is_left = F.col("_is_left")
-    return both.groupBy(*left.columns).agg(F.count_if(is_left).alias("left_count"), F.count_if(~is_left).alias("right_count"))
+    return both.groupBy(*left.columns).agg(
+        F.count_if(is_left).alias("left_count"), F.count_if(~is_left).alias("right_count")
+    )
 
 
 def apply_operations(counts: DataFrame, *operations: str) -> DataFrame:

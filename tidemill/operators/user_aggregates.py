@@ -59,7 +59,9 @@ class UserAggregate:
                 yield groups.append_column(_ACCUMULATOR, pa.array(map(json.dumps, accumulators.values()), pa.string()))
 
         inputs = [F.col(column).alias(f"_input_{index}") for index, column in enumerate(self.inputs)]
-        return rows.select(*keys, *inputs).mapInArrow(fold, rows.select(*keys).schema.toNullable().add(_ACCUMULATOR, "string"))
+        return rows.select(*keys, *inputs).mapInArrow(
+            fold, rows.select(*keys).schema.toNullable().add(_ACCUMULATOR, "string")
+        )
 
     def merged(self, partials: DataFrame) -> DataFrame:
         """One accumulator per key. It can be stored, and merged again with the partials of later rows."""
@@ -67,15 +69,22 @@ class UserAggregate:
 
         @F.arrow_udf("string")
         def merge_all(lists: pa.Array) -> pa.Array:
-            return pa.array([json.dumps(reduce(merge, map(json.loads, texts))) for texts in lists.to_pylist()], pa.string())
+            return pa.array(
+                [json.dumps(reduce(merge, map(json.loads, texts))) for texts in lists.to_pylist()], pa.string()
+            )
 
         # A hot key has an accumulator from every batch of every task, so they are merged in two levels.
         combined = merge_all(F.collect_list(_ACCUMULATOR)).alias(_ACCUMULATOR)
-        lanes = partials.withColumn("_lane", F.spark_partition_id() % _MERGE_LANES).groupBy(*keys, "_lane").agg(combined)
+        lanes = (
+            partials.withColumn("_lane", F.spark_partition_id() % _MERGE_LANES)
+            .groupBy(*keys, "_lane")
+            .agg(combined)
+        )
         return lanes.groupBy(*keys).agg(combined)
 
     def results(self, merged: DataFrame) -> DataFrame:
-        emit, rows_type = self.emit, ArrayType(StructType.fromDDL(self.columns))
+        emit = self.emit
+        rows_type = ArrayType(StructType.fromDDL(self.columns))
         arrow_type = to_arrow_type(rows_type)
 
         @F.arrow_udf(rows_type)

@@ -45,7 +45,8 @@ def count_window_numbers(place: ColumnLike, size: int, slide: int) -> Column:
     if size < 1 or slide < 1:
         raise ValueError(f"size and slide must be positive, not {size} and {slide}")
     index = as_column(place) - 1
-    first, last = F.greatest(floor_quotient(index - size, slide) + 1, F.lit(0)), floor_quotient(index, slide)
+    first = F.greatest(floor_quotient(index - size, slide) + 1, F.lit(0))
+    last = floor_quotient(index, slide)
     return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
 
 

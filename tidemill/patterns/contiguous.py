@@ -78,7 +78,9 @@ def every_match(events: Events, steps: Sequence[Step], name: str = "recent_event
 
     alternatives = []
     for counts in itertools.product(*[range(step.least, step.most + 1) for step in steps]):
-        roles = [(index, part) for index, count in enumerate(counts) for part in list(range(steps[index].width)) * count]
+        roles = [
+            (index, part) for index, count in enumerate(counts) for part in list(range(steps[index].width)) * count
+        ]
         taken = [F.col(f"_back_{back}") for back in reversed(range(len(roles)))]
         fits = all_of(row["fits"][index][part] for row, (index, part) in zip(taken, roles, strict=True))
         if taken:
@@ -86,7 +88,9 @@ def every_match(events: Events, steps: Sequence[Step], name: str = "recent_event
     return rows.select(*events.keys, tagged_rows(*alternatives))
 
 
-def best_matches(events: Events, steps: Sequence[Step], skips: Mapping[str, Skip], name: str = "undecided") -> DataFrame:
+def best_matches(
+    events: Events, steps: Sequence[Step], skips: Mapping[str, Skip], name: str = "undecided"
+) -> DataFrame:
     """Scanning from each key's first event, the preferred match at each start that a rule allows.
 
     A row has the keys, the ``skip_rule`` that chose it, the match's ``first`` and ``last`` event,
@@ -191,7 +195,11 @@ def _repeat_boundedly(history: Ordered, step: Step, may_continue: bool, starts_h
         fits = all_of(row["fits"][index % step.width] for index, row in enumerate(taken))
         rest = taken[-1]["rest"]
         further = rest[step.name]
-        part = record(count=further["count"] + count, first=taken[0]["event"], last=F.coalesce(further["last"], taken[-1]["event"]))
+        part = record(
+            count=further["count"] + count,
+            first=taken[0]["event"],
+            last=F.coalesce(further["last"], taken[-1]["event"]),
+        )
         options.append(F.when(fits, rest.withField(step.name, part)).when(fits.isNull(), undecided))
     return history.derive(**{_REST: F.coalesce(*options)}).drop("_ahead_0", *leads)
 
@@ -204,14 +212,22 @@ def _repeat_freely(history: Ordered, step: Step, may_continue: bool) -> Ordered:
 
     def in_phase(rows: Ordered, name: str, value: Column) -> Ordered:
         """The smallest value among this row and those a whole number of groups further on."""
-        phases = {f"_phase_{phase}": remaining(MIN, F.when(place % step.width == phase, value)) for phase in range(step.width)}
-        return rows.add(**phases).derive(**{name: F.get(F.array(*phases), (place % step.width).cast("int"))}).drop(*phases)
+        phases = {
+            f"_phase_{phase}": remaining(MIN, F.when(place % step.width == phase, value)) for phase in range(step.width)
+        }
+        return (
+            rows.add(**phases)
+            .derive(**{name: F.get(F.array(*phases), (place % step.width).cast("int"))})
+            .drop(*phases)
+        )
 
     undecided = F.when(goes_on.isNull(), _open_match(history, may_continue))
     history = history.add(**leads, _next_event=lead("_event"))
     history = in_phase(history, "_run_end", F.when(~is_true(goes_on), place))
     history = history.derive(**{_REST: F.coalesce(undecided, rest) if step.greedy else F.coalesce(rest, undecided)})
-    exit_here = record(run_end=F.col("_run_end"), preference=-place if step.greedy else place, event=F.col("_event"), rest=rest)
+    exit_here = record(
+        run_end=F.col("_run_end"), preference=-place if step.greedy else place, event=F.col("_event"), rest=rest
+    )
     history = in_phase(history, "_exit", F.when(present(rest), exit_here))
 
     leave = F.col("_exit")

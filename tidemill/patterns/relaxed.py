@@ -77,5 +77,6 @@ class RelaxedPattern:
         for step in preceding:
             in_time = Interval(keys, f"{step}.{time}", f"{last}.{time}", 0, self.within_ms - 1)
             partial = matches if after == last else materialize(matches)
-            matches, after = interval_join(candidates(step), partial, in_time).where(F.col(step) < F.col(after)), step
+            matches = interval_join(candidates(step), partial, in_time).where(F.col(step) < F.col(after))
+            after = step
         return matches.where(self._time_is_up(F.col(after)[time])).select(*keys, *self.steps)

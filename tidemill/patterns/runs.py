@@ -51,7 +51,9 @@ def valleys(events: Events, value: str, name: str = "open_valleys") -> DataFrame
     events.postpone(name, labelled.where(place >= needed_from).select(*rows.columns))
 
     is_open = F.lit(events.may_continue) & (F.col("_run") == F.col("_last_run"))
-    shapes = labelled.where(F.col("_run.falls") & ~is_open).groupBy(*events.keys, F.col("_run.place").alias("_run")).agg(
+    shapes = labelled.where(F.col("_run.falls") & ~is_open).groupBy(
+        *events.keys, F.col("_run.place").alias("_run")
+    ).agg(
         F.min("_previous").alias("start"),
         F.max(F.when(falls, event)).alias("bottom"),
         F.max(F.when(rises, event)).alias("end"),
@@ -76,9 +78,12 @@ def take_while(
     ``anchor`` and ``last`` event, and the ``count`` and ``total`` taken, which is at least one event.
     """
     rows = events.resumed(name, events.rows)
-    follows, place, event = is_true(follower), F.col("_place"), F.struct(*events.order)
+    follows = is_true(follower)
+    place = F.col("_place")
+    event = F.struct(*events.order)
     starts = F.when(~follows, record(place=place, sum=or_zero("_sum")))
-    total, count = F.col("_sum") - F.col("_run.sum"), place - F.col("_run.place")
+    total = F.col("_sum") - F.col("_run.sum")
+    count = place - F.col("_run.place")
     breaks = F.when(~is_true(F.when(follows, holds(total, count)).otherwise(anchor)), place)
     labelled = events.shared(
         events.ordered(rows)

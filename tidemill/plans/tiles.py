@@ -20,7 +20,9 @@ from tidemill.plans.sizing import max_slices, min_slice_rows, pin_small
 _PAIRS_PER_ROW = 10
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column, how: str = "inner") -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column, how: str = "inner"
+) -> DataFrame:
     """An ``inner``, ``left``, ``semi`` or ``anti`` join on equal keys and a further condition.
 
     Both sides are read once more than for a plain join. They share no column names but the keys.
@@ -35,7 +37,8 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], condition
     scattered = F.when(present(*keys), F.col("_row")).otherwise(F.hash(*left.columns))
     rows = _place(left, grids, keys, "_row", "_column").withColumn("_row", scattered)
     columns = _place(right.where(present(*keys)), grids, keys, "_column", "_row")
-    tile, tasks = {"_row": "_right_row", "_column": "_right_column"}, max_slices(left.sparkSession)
+    tile = {"_row": "_right_row", "_column": "_right_column"}
+    tasks = max_slices(left.sparkSession)
     joined = rows.repartition(tasks, *keys, *tile).join(
         columns.repartition(tasks, *keys, *tile).withColumnsRenamed(twins | tile).hint("merge"),
         matches & all_of(F.col(axis) == F.col(twin) for axis, twin in tile.items()),
@@ -47,9 +50,13 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], condition
 def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str], splits_right: bool) -> DataFrame | None:
     """For each key with more than a task's share of the pairs, the number of ``_rows`` and ``_columns`` of tiles."""
     spark, observation = left.sparkSession, Observation()
-    height, width = (side.groupBy(*keys).agg(F.count("*").alias(name)) for side, name in ((left, "_height"), (right, "_width")))
+    height, width = (
+        side.groupBy(*keys).agg(F.count("*").alias(name)) for side, name in ((left, "_height"), (right, "_width"))
+    )
     pairs = F.col("_height").cast("double") * F.col("_width")
-    sized = height.join(width, list(keys)).observe(observation, sum_or_zero(pairs).alias("total"), F.max(pairs).alias("most"))
+    sized = height.join(width, list(keys)).observe(
+        observation, sum_or_zero(pairs).alias("total"), F.max(pairs).alias("most")
+    )
     heaviest = pin_small(sized.orderBy(pairs.desc()).limit(max_slices(spark)), max_slices(spark))
     if heaviest.isEmpty():
         return None
@@ -59,12 +66,15 @@ def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str], splits_right:
     tiles = F.ceil(pairs / share)
     square = F.ceil(F.sqrt(tiles * F.col("_height") / F.col("_width")))
     rows = F.least(tiles, square) if splits_right else tiles
-    grids = heaviest.where(tiles > 1).select(*keys, rows.cast("int").alias("_rows"), F.ceil(tiles / rows).cast("int").alias("_columns"))
+    grids = heaviest.where(tiles > 1).select(
+        *keys, rows.cast("int").alias("_rows"), F.ceil(tiles / rows).cast("int").alias("_columns")
+    )
     return F.broadcast(grids)
 
 
 def _place(side: DataFrame, grids: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
     """Put each row on one line of its key's grid, and copy it into every tile of that line."""
     lines, crossings = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (own, other))
-    line, crossing = F.pmod(F.hash(*side.columns), lines), F.explode(F.sequence(F.lit(0), crossings - 1))
+    line = F.pmod(F.hash(*side.columns), lines)
+    crossing = F.explode(F.sequence(F.lit(0), crossings - 1))
     return side.join(grids, list(keys), "left").select(*side.columns, line.alias(own), crossing.alias(other))

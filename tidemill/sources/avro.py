@@ -40,7 +40,8 @@ class TaggedRecord:
         rest = F.substr(payload, F.lit(len(header) + 1))
         for name, symbols in self.fields.items():
             rows = rows.withColumn("_rest", rest).withColumn("_number", once(_read_number(F.col("_rest"))))
-            number, body = F.col("_number.value"), F.substr("_rest", F.col("_number.width") + 1)
+            number = F.col("_number.value")
+            body = F.substr("_rest", F.col("_number.width") + 1)
             if symbols is None:
                 value = F.when(number <= F.length(body), utf8_text(F.substr(body, F.lit(1), number)))
                 rest = F.substr(body, F.least(number, F.length(body)) + 1)

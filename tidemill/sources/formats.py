@@ -70,12 +70,17 @@ class _Delimited(FileFormat):
         return rows.select(*[_to_text(rows[column.name], column.dataType).alias(column.name) for column in rows.schema])
 
     def decode(self, stored: DataFrame, schema: StructType) -> DataFrame:
-        return stored.select(*[_from_text(stored[column.name], column.dataType).alias(column.name) for column in schema])
+        return stored.select(
+            *[_from_text(stored[column.name], column.dataType).alias(column.name) for column in schema]
+        )
 
     def stored_schema(self, schema: StructType) -> StructType:
         as_text = (*_NESTED, BinaryType)
         return StructType(
-            [StructField(column.name, StringType()) if isinstance(column.dataType, as_text) else column for column in schema]
+            [
+                StructField(column.name, StringType()) if isinstance(column.dataType, as_text) else column
+                for column in schema
+            ]
         )
 
 

@@ -39,8 +39,14 @@ def as_records(messages: DataFrame) -> DataFrame:
 
 def subscribe(spark: SparkSession, servers: str, topic: str, start: Start = "earliest") -> DataFrame:
     """A stream of a topic's records. A large partition is read by several tasks."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "minPartitions": spark.sparkContext.defaultParallelism}
-    return as_records(prepare(spark).readStream.format("kafka").options(**options, **start_options(topic, start)).load())
+    options = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "minPartitions": spark.sparkContext.defaultParallelism,
+    }
+    return as_records(
+        prepare(spark).readStream.format("kafka").options(**options, **start_options(topic, start)).load()
+    )
 
 
 def publisher(records: DataFrame, servers: str) -> DataStreamWriter:

@@ -32,13 +32,19 @@ def is_chosen(path: ColumnLike, include: Sequence[str], exclude: Sequence[str] =
     return any_of(matches_glob(path, glob) for glob in include) & ~any_of(matches_glob(path, glob) for glob in exclude)
 
 
-def read_loaded_lines(spark: SparkSession, data_dir: str, include: Sequence[str], exclude: Sequence[str] = ()) -> DataFrame:
+def read_loaded_lines(
+    spark: SparkSession, data_dir: str, include: Sequence[str], exclude: Sequence[str] = ()
+) -> DataFrame:
     """The rows of ``file_lines`` that come from the chosen files."""
     return read_table(spark, data_dir, "file_lines").where(is_chosen("file_path", include, exclude))
 
 
 def read_text_files(
-    spark: SparkSession, paths: Sequence[str], streaming: bool = False, include: Sequence[str] = (), exclude: Sequence[str] = ()
+    spark: SparkSession,
+    paths: Sequence[str],
+    streaming: bool = False,
+    include: Sequence[str] = (),
+    exclude: Sequence[str] = (),
 ) -> DataFrame:
     """The ``line_text`` of the files under the paths, once or as they appear. Compression goes by extension.
 
@@ -66,9 +72,12 @@ def parse_csv_lines(lines: DataFrame, schema: str, name: str) -> DataFrame:
     """
     columns = StructType.fromDDL(schema)
     texts = [F.col("_fields")[index] for index in range(len(columns))]
-    values = [_parse_field(text, column.dataType).alias(column.name) for text, column in zip(texts, columns, strict=True)]
+    values = [
+        _parse_field(text, column.dataType).alias(column.name) for text, column in zip(texts, columns, strict=True)
+    ]
     fits = all_of(
-        value.isNotNull() | (text.isNull() & column.nullable) for text, value, column in zip(texts, values, columns, strict=True)
+        value.isNotNull() | (text.isNull() & column.nullable)
+        for text, value, column in zip(texts, values, columns, strict=True)
     )
     split = lines.withColumn("_fields", once(csv_fields("line_text", len(columns))))
     return split.withColumn(name, once(F.when(fits, F.struct(*values)))).drop("_fields")

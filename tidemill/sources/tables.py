@@ -5,10 +5,12 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tidemill.plans.sizing import task_count
 from tidemill.session import prepare
 
+_BYTES_PER_TASK = 128 * 1024 * 1024
+
 SCHEMAS = {
     "card_transactions": "seq long, account_id long, ts timestamp_ntz, amount double, arrived_at timestamp_ntz",
     "account_changes": (
@@ -16,7 +18,9 @@ SCHEMAS = {
         " credit_limit decimal(12,2), address struct<num:int,street:string,city:string,province:string,zip:string>,"
         " tags array<string>, prefs string"
     ),
-    "shop_orders": "seq long, channel string, user_id long, product string, amount int, currency string, ts timestamp_ntz",
+    "shop_orders": (
+        "seq long, channel string, user_id long, product string, amount int, currency string, ts timestamp_ntz"
+    ),
     "rates_history": "seq long, currency string, rate int, valid_from timestamp_ntz",
     "site_events": "seq long, visitor_id long, event_name string, price double, volume int, ts timestamp_ntz",
     "car_readings": "seq long, car_id long, reading_no long, speed int, odometer double, ts timestamp_ntz",
@@ -28,7 +32,9 @@ SCHEMAS = {
     "graph_vertices": "vertex_id long, category string, pos_x double, pos_y double",
     "graph_edges": "src long, dst long, weight double, kind string",
     "song_plays": "listener string, song string, play_count int",
-    "feature_points": "point_id long, pos_x double, pos_y double, response double, class_no int, features array<double>",
+    "feature_points": (
+        "point_id long, pos_x double, pos_y double, response double, class_no int, features array<double>"
+    ),
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "pages": "page_id long, url string, html string",
     "embeddings": "vec_id long, embedding array<float>, label int",
@@ -60,13 +66,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, path: str | None =
     return prepare(spark).read.schema(SCHEMAS[name]).parquet(path or table_path(data_dir, name))
 
 
-def watch_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stream of a table's files as they appear, for jobs to which the order of rows means nothing."""
-    # The file source takes a plain path for a folder. A pattern may match a file as well.
-    pattern = posixpath.join(data_dir, f"{{{name}}}.parquet")
-    return prepare(spark).readStream.schema(SCHEMAS[name]).parquet(pattern)
-
-
-def read_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    """The records of one topic of the message log."""
-    return read_table(spark, data_dir, "topic_records").where(F.col("topic") == topic)
+def watch_table(spark: SparkSession, data_dir: str, name: str, path: str | None = None) -> DataFrame:
+    """A stream of a table's files, oldest first, in micro-batches sized to the cluster."""
+    folder, table = posixpath.split((path or table_path(data_dir, name)).rstrip("/"))
+    reader = prepare(spark).readStream.option("maxBytesPerTrigger", task_count(spark) * _BYTES_PER_TASK)
+    # The file source takes a plain path for a folder, but a pattern may match a single file as well.
+    return reader.schema(SCHEMAS[name]).parquet(posixpath.join(folder, f"{{{table}}}"))

@@ -29,7 +29,9 @@ def _known_versions(batch: MicroBatch, versions: DataFrame, asof: AsOf, name: st
     return known
 
 
-def temporal_join(batch: MicroBatch, rows: DataFrame, versions: DataFrame, asof: AsOf, name: str = "temporal") -> DataFrame:
+def temporal_join(
+    batch: MicroBatch, rows: DataFrame, versions: DataFrame, asof: AsOf, name: str = "temporal"
+) -> DataFrame:
     """An inner as-of join. A row waits until no version at or before its time can still come."""
     due = hold_until(batch, rows.where(present(*asof.keys, asof.time)), epoch_ms(asof.time), f"{name}_rows")
     return asof_join(due, _known_versions(batch, versions, asof, f"{name}_versions"), asof)
@@ -37,7 +39,9 @@ def temporal_join(batch: MicroBatch, rows: DataFrame, versions: DataFrame, asof:
 
 def validity_periods(batch: MicroBatch, versions: DataFrame, asof: AsOf, name: str = "versions") -> DataFrame:
     """The versions that rows now due may see, each with ``valid_until``, exclusive, or null if open."""
-    history = Ordered.by(_known_versions(batch, versions, asof, name), asof.keys, [asof.version_time, asof.version_order])
+    history = Ordered.by(
+        _known_versions(batch, versions, asof, name), asof.keys, [asof.version_time, asof.version_order]
+    )
     return history.add(**{VALID_UNTIL: lead(asof.version_time)}).rows
 
 

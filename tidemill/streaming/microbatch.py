@@ -82,7 +82,9 @@ class MicroBatch:
     def _shaped(self, name: str) -> DataFrame:
         source = self._sources[name]
         own = self._connected.where(F.col(_ORIGIN) == name)
-        return source.shape(own.select(*[f"{name}__{column}" for column in source.raw.columns]).toDF(*source.raw.columns))
+        return source.shape(
+            own.select(*[f"{name}__{column}" for column in source.raw.columns]).toDF(*source.raw.columns)
+        )
 
     @property
     def final(self) -> bool:
@@ -105,12 +107,15 @@ class MicroBatch:
     @cached_property
     def _clock(self) -> _Clock:
         """Stored before anything depends on it, so that a batch that is run again decides the same."""
-        stored = self._state.publish(_CLOCK, self.number, lambda file: file.write_text(json.dumps(asdict(self._advance()))))
+        stored = self._state.publish(
+            _CLOCK, self.number, lambda file: file.write_text(json.dumps(asdict(self._advance())))
+        )
         return _Clock(**json.loads(stored.read_text()))
 
     def _advance(self) -> _Clock:
         before = _Clock(**self._previous_json(_CLOCK))
-        watermarks, late = dict.fromkeys(self._sources, _BEFORE_TIME) | before.source_watermarks, []
+        watermarks = dict.fromkeys(self._sources, _BEFORE_TIME) | before.source_watermarks
+        late = []
         for name, earliest, latest, ended in self._progress().collect():
             if earliest is not None:
                 watermarks[name] = max(watermarks[name], latest - self._sources[name].delay_ms)

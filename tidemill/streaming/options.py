@@ -7,23 +7,26 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class StreamOptions:
-    """None of these options changes a job's final result.
+    """How the input is cut into batches and runs does not change a job's final result.
 
     Attributes:
         folder: Holds checkpoints, state and outputs. A later run with the same folder resumes the
             job. By default a new folder under ``spark.checkpoint.dir``.
         final: Whether the input ends with this run, which closes all windows and fires all timers.
             Turn it off for a table that is still growing.
+        live: Read the tables' files directly, oldest first, instead of replaying their rows from a sorted
+            copy. The files must land in the order of arrival. Such an input never ends.
         until: Stop after the row with this arrival number, leaving the input open.
         batches: The fewest micro-batches in which stored rows are replayed.
         rows_per_task: More micro-batches are used once a task would get more rows than this.
         max_delay_ms: How long to wait for rows that are out of order in event time. The disorder
-            of stored rows is measured; set this to cover rows that are still to come.
+            of replayed rows is measured; set this to cover rows that are still to come.
         parallelism: Shuffle partitions of the run. By default the session's.
     """
 
     folder: str | None = None
     final: bool = True
+    live: bool = False
     until: int | None = None
     batches: int = 2
     rows_per_task: int = 2_000_000
@@ -32,4 +35,4 @@ class StreamOptions:
 
     @property
     def ends_input(self) -> bool:
-        return self.final and self.until is None
+        return self.final and not self.live and self.until is None

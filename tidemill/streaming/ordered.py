@@ -107,7 +107,12 @@ def continue_frame_totals(
 
 
 def continue_scan(
-    batch: MicroBatch, rows: DataFrame, keys: Sequence[str], order: Sequence[str], machine: Machine, name: str = "machines"
+    batch: MicroBatch,
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    machine: Machine,
+    name: str = "machines",
 ) -> DataFrame:
     """``scan`` over the whole stream so far. A key whose state returns to ``None`` is forgotten."""
     unseeded = rows.withColumn(STATE, F.lit(None).cast("string"))
@@ -135,7 +140,8 @@ def expiring_total(
     is null only reads the total. Expired totals leave the state.
     """
     time = order[0]
-    writes, written_ms = present("_increment"), F.when(present("_increment"), epoch_ms(time))
+    writes = present("_increment")
+    written_ms = F.when(present("_increment"), epoch_ms(time))
     prepared = rows.withColumn("_increment", increment.cast("long"))
     known = _after_state(batch, name, prepared, [*keys, *order, "_increment"])
     history = Ordered.by(known, keys, [_FRESH, *order]).add(
@@ -156,7 +162,13 @@ def expiring_total(
 
 
 def take_arrivals(
-    batch: MicroBatch, rows: DataFrame, keys: Sequence[str], arrival: str, count: int, skip: int = 0, name: str = "arrivals"
+    batch: MicroBatch,
+    rows: DataFrame,
+    keys: Sequence[str],
+    arrival: str,
+    count: int,
+    skip: int = 0,
+    name: str = "arrivals",
 ) -> DataFrame:
     """``LIMIT`` and ``OFFSET`` by order of arrival, per key or over all, with each row's ``arrival_no`` from 1."""
     numbered = continue_measures(batch, rows, keys, [arrival], {"arrival_no": row_number()}, name)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tidemill.plans.sizing import task_count, tasks_for
 from tidemill.session import prepare, using_settings
 from tidemill.sources.formats import PARQUET, FileFormat
+from tidemill.sources.tables import read_table, watch_table
 from tidemill.storage import SharedPath, output_path
 from tidemill.streaming.microbatch import MicroBatch, connect
 from tidemill.streaming.options import StreamOptions
@@ -39,11 +40,17 @@ class StreamRun:
         self.options = replace(options, folder=self.folder.uri)
         self._tasks_for_replays = 0
 
-    def replay(self, table: DataFrame, name: str = _MAIN, arrival: str = "seq", wide: bool = False) -> Source:
-        """Stream a table in the order of its unique ``arrival`` numbers.
+    def read(self, data_dir: str, name: str, path: str | None = None) -> DataFrame:
+        """A table to ``stream``, once filters and projections have made it lean."""
+        return (watch_table if self.options.live else read_table)(self.spark, data_dir, name, path)
+
+    def stream(self, table: DataFrame, name: str = _MAIN, arrival: str = "seq", wide: bool = False) -> Source:
+        """Replay a table in the order of its unique ``arrival`` numbers. A live one is a stream already.
 
         With ``wide``, even a batch of few rows is spread over all tasks, for rows that are costly.
         """
+        if table.isStreaming:
+            return Source(table, delay_ms=self.options.max_delay_ms)
         source = replay(table, self.folder / "inbox" / name, self.options, arrival, wide)
         row_count = source.backlog.row_count if source.backlog else 0
         self._tasks_for_replays += task_count(self.spark) if wide else tasks_for(self.spark, row_count)
@@ -51,6 +58,8 @@ class StreamRun:
 
     def with_restart(self, table: DataFrame, arrival: str = "seq") -> tuple[StreamRun, StreamRun]:
         """This run as two: one that stops halfway through the table, and one that resumes from there."""
+        if table.isStreaming:
+            return self, self
         first, last = table.agg(F.min(arrival), F.max(arrival)).first()
         middle = 0 if first is None else (first + last) // 2
         half = replace(self.options, batches=math.ceil(self.options.batches / 2))

@@ -30,10 +30,13 @@ class KeyedState:
         Both have the keys and the fold columns. Seeds are stored once and reach the query as a second
         source, whose position the checkpoint remembers, so no later run applies them again.
         """
-        initial, stored = fold_groups(seeds, self.keys, self.folds), self.run.folder / "seeds" / self.query
+        initial = fold_groups(seeds, self.keys, self.folds)
+        stored = self.run.folder / "seeds" / self.query
         stored.publish(lambda folder: initial.write.parquet(folder.uri))
         both = self.run.spark.readStream.schema(initial.schema).parquet(stored.uri).unionByName(stream)
-        self.run.drain(fold_groups(both, self.keys, self.folds).writeStream.outputMode("update").format("noop"), self.query)
+        self.run.drain(
+            fold_groups(both, self.keys, self.folds).writeStream.outputMode("update").format("noop"), self.query
+        )
 
     def read(self) -> DataFrame:
         """The saved state as a table, without running the query."""

@@ -91,7 +91,9 @@ class Source:
 
         The end of a finite stream moves the watermark past all time, which closes every window.
         """
-        rows = self.rows.withColumn(self.time, F.col(self.time).cast("timestamp"))
+        # Spark's watermark starts at the epoch and would drop earlier rows without a word.
+        too_early = F.when(epoch_ms(self.time) < 0, F.raise_error(f"{self.time} lies before 1970"))
+        rows = self.rows.withColumn(self.time, too_early.otherwise(F.col(self.time).cast("timestamp")))
         end_of_time = F.timestamp_millis(F.lit(_END_OF_TIME_MS))
         if self.is_finite:
             rows = rows.unionByName(self.raw.where(END).select(end_of_time.alias(self.time)), allowMissingColumns=True)

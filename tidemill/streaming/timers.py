@@ -50,7 +50,12 @@ class TimedProcess:
 
 
 def process_with_timers(
-    batch: MicroBatch, rows: DataFrame, keys: Sequence[str], order: Sequence[str], process: TimedProcess, name: str = "process"
+    batch: MicroBatch,
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    process: TimedProcess,
+    name: str = "process",
 ) -> DataFrame:
     """The keys and the rows that a process emits, taking each key's events by time and a unique id.
 
@@ -64,4 +69,6 @@ def process_with_timers(
     ticks = known_keys.withColumns({"_time_ms": F.lit(batch.watermark_ms).cast("long"), "_is_event": F.lit(False)})
     machine = Machine(process.step, ["_time_ms", "_is_event", *process.inputs], f"array<struct<{process.columns}>>")
     timeline = events.unionByName(ticks, allowMissingColumns=True)
-    return continue_scan(batch, timeline, keys, ["_time_ms", "_is_event", row_id], machine, name).select(*keys, F.inline(OUTPUT))
+    return continue_scan(
+        batch, timeline, keys, ["_time_ms", "_is_event", row_id], machine, name
+    ).select(*keys, F.inline(OUTPUT))

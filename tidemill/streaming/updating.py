@@ -45,7 +45,9 @@ def upserts_to_changelog(
     return paired.select(arrival, *keys, retract_and_add(F.col("_replaced"), F.col("_image")))
 
 
-def update_totals(batch: MicroBatch, rows: DataFrame, keys: Sequence[str], amount: Column, name: str = "totals") -> DataFrame:
+def update_totals(
+    batch: MicroBatch, rows: DataFrame, keys: Sequence[str], amount: Column, name: str = "totals"
+) -> DataFrame:
     """Add to per-key sums. Returns all keys, with ``total`` and ``previous_total``, null for a new key."""
     added = rows.groupBy(*keys).agg(F.sum(amount).alias(TOTAL))
     stored = batch.state(name, like=added).withColumnRenamed(TOTAL, PREVIOUS)
