@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
 from tidemill.functions.temporal import from_epoch_ms
-from tidemill.patterns.contiguous import RULE, best_matches, every_match, past_last, to_first, to_last, to_next
+from tidemill.patterns.contiguous import RULE, best_matches, every_match
 from tidemill.patterns.events import Events, one, optional, repeat
 from tidemill.patterns.relaxed import RelaxedPattern
 from tidemill.patterns.runs import rising_streaks, take_while, valleys
+from tidemill.patterns.skips import past_last, to_first, to_last, to_next
 from tidemill.streaming.options import StreamOptions
 from tidemill.streaming.run import StreamRun
 
@@ -99,6 +100,18 @@ def test_best_matches_across_slices(events, tiny_slices):
     assert_same_rows(spans(best_matches(events, PATTERNS[expression](), SKIPS)), regex_spans(expression))
 
 
+def test_measures_aggregate_the_events_of_a_step(events):
+    expression = "a{2,3}((?:bc)*)b?"
+    measures = {"weight": F.sum(F.when(F.col("step") == "y", F.col("value")))}
+    matches = best_matches(events, PATTERNS[expression](), {"past": past_last}, measures)
+    expected = [
+        (key, match.start(), len(match[1]) // 2, sum(map(ord, match[1])) or None)
+        for key, text in TEXTS.items()
+        for match in re.finditer(expression, text)
+    ]
+    assert_same_rows(matches.select("key", place_of(F.col("first")), "y", "weight"), expected)
+
+
 def test_every_match_lists_all_lengths(events):
     matches = every_match(events, [repeat("x", letter("a"), most=2), optional("y", letter("b"), letter("c"))])
     expected = [

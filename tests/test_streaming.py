@@ -18,7 +18,7 @@ from tidemill.operators.folds import SUM
 from tidemill.operators.ordered import lag, lead, running
 from tidemill.operators.sessions import event_spans
 from tidemill.operators.windows import start_of, tumbling
-from tidemill.sources.topic_log import OFFSETS, consume, start_offsets
+from tidemill.streaming.consumer import Consumer
 from tidemill.streaming.options import StreamOptions
 from tidemill.streaming.ordered import continue_measures, expiring_total, hold_until, take_arrivals
 from tidemill.streaming.run import StreamRun
@@ -145,19 +145,18 @@ def test_an_old_message_sent_again_does_not_revive_a_deleted_key(spark, options,
     assert_same_rows(run.table("latest"), [(2, 7, False)])
 
 
-def test_a_consumer_resumes_from_its_stored_offsets(spark, options, tmp_path):
+def test_a_consumer_resumes_from_its_offsets_whatever_the_order_of_the_files(spark, options, tmp_path):
     folder, run = str(tmp_path / "log"), StreamRun(spark, options)
-    for offsets in ([3, 4], [4, 5, 6]):
-        appended = spark.createDataFrame(
-            [("t", 0, offset) for offset in offsets], "topic string, partition_no int, offset_no long"
-        )
-        appended.coalesce(1).write.mode("append").parquet(folder)
-        log = Source(spark.readStream.schema(appended.schema).parquet(folder))
-        read = run.append_each(
-            log, lambda batch: consume(batch, batch.rows(), start_offsets(spark.read.parquet(folder), "latest"))
-        )
-    assert_same_rows(read.select("offset_no"), [(5,), (6,)])
-    assert_same_rows(run.table(OFFSETS), [("t", 0, 7)])
+    schema = "topic string, partition_no int, offset_no long"
+    for files in ([[3, 4]], [[7], [4, 5, 6]]):
+        for offsets in files:
+            appended = spark.createDataFrame([("t", 0, offset) for offset in offsets], schema)
+            appended.coalesce(1).write.mode("append").parquet(folder)
+        file_by_file = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+        consumer = Consumer(run, "reader", spark.read.parquet(folder), file_by_file)
+        consumer.consume("latest", lambda batch, records: batch.emit(run.sink(), records))
+    assert_same_rows(run.sink().read().select("offset_no"), [(5,), (6,), (7,)])
+    assert_same_rows(consumer.offsets(), [("t", 0, 8)])
 
 
 def test_weighted_average_works_on_a_stream(spark, options):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.columns import ColumnLike, as_column, record, sum_or_zero
 from tidemill.functions.text import md5_prefix
 
-_SKETCH_LOG_REGISTERS = 14
+_SKETCH_LOG_SIZE = 14
 
 
 def weighted_average(value: ColumnLike, weight: ColumnLike) -> Column:
@@ -39,8 +39,12 @@ def at_smallest(result: ColumnLike, value: ColumnLike, arrival: ColumnLike) -> C
 
 
 def approx_distinct(value: ColumnLike) -> Column:
-    """The number of distinct non-null values, from a 16 KB sketch with a standard error of 0.8%."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(value, _SKETCH_LOG_REGISTERS))
+    """The number of distinct non-null values, from their 16,384 smallest hashes; the standard error is 0.8%.
+
+    A union trims the sketch to exactly those hashes, so neither order nor repeats can move the estimate.
+    """
+    sketch = F.theta_sketch_agg(value, _SKETCH_LOG_SIZE)
+    return F.theta_sketch_estimate(F.theta_union(sketch, sketch, _SKETCH_LOG_SIZE))
 
 
 def checksum(*columns: ColumnLike) -> Column:

@@ -5,7 +5,8 @@ WITH pieces AS (
     SELECT seq, 'tag' AS attr_kind, generate_subscripts(tags, 1)::VARCHAR AS attr_name, unnest(tags) AS attr_value
     FROM account_changes
     UNION ALL
-    SELECT seq, 'pref', split_part(piece, '=', 1), CASE WHEN contains(piece, '=') THEN substr(piece, strpos(piece, '=') + 1) END
+    SELECT seq, 'pref', split_part(piece, '=', 1),
+           CASE WHEN contains(piece, '=') THEN substr(piece, strpos(piece, '=') + 1) END
     FROM pieces
     WHERE piece <> ''
     QUALIFY row_number() OVER (PARTITION BY seq, split_part(piece, '=', 1) ORDER BY place DESC) = 1

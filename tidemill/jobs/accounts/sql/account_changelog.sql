@@ -1,4 +1,5 @@
-SELECT seq, -1 AS change_sign, account_id, lag(tier) OVER arrival AS tier, lag(credit_limit) OVER arrival AS credit_limit
+SELECT seq, -1 AS change_sign, account_id, lag(tier) OVER arrival AS tier,
+       lag(credit_limit) OVER arrival AS credit_limit
 FROM account_changes
 WINDOW arrival AS (PARTITION BY account_id ORDER BY seq)
 QUALIFY lag(is_upsert) OVER arrival

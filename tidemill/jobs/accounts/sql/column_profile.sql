@@ -14,7 +14,8 @@ SELECT column_name, count(*) - count(number) AS null_count, count(number) AS non
 FROM (SELECT *, CASE WHEN isfinite(number) THEN number END AS finite FROM numbers)
 GROUP BY column_name
 UNION ALL
-SELECT column_name, count(*) - count(size), count(size), count(*) FILTER (size = 0), min(size), max(size), avg(size), NULL
+SELECT column_name, count(*) - count(size), count(size), count(*) FILTER (size = 0), min(size), max(size), avg(size),
+       NULL
 FROM texts
 GROUP BY column_name
 UNION ALL

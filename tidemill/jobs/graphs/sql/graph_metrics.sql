@@ -1,5 +1,9 @@
-WITH neighbours AS (SELECT src, dst FROM graph_edges WHERE src <> dst UNION SELECT dst, src FROM graph_edges WHERE src <> dst),
-     ranked AS (SELECT *, count(*) OVER (PARTITION BY src) AS d, count(*) OVER (PARTITION BY dst) AS other FROM neighbours),
+WITH neighbours AS (
+         SELECT src, dst FROM graph_edges WHERE src <> dst UNION SELECT dst, src FROM graph_edges WHERE src <> dst
+     ),
+     ranked AS (
+         SELECT *, count(*) OVER (PARTITION BY src) AS d, count(*) OVER (PARTITION BY dst) AS other FROM neighbours
+     ),
      closed AS (
          SELECT a.src, count(*) // 2 AS triangles
          FROM neighbours a JOIN neighbours b ON b.src = a.dst JOIN neighbours c ON c.src = b.dst AND c.dst = a.src

@@ -1,5 +1,6 @@
 WITH points AS (
-    SELECT point_id, pos_x, CASE WHEN isfinite(response) THEN pos_x END AS x, CASE WHEN isfinite(response) THEN response END AS y
+    SELECT point_id, pos_x, CASE WHEN isfinite(response) THEN pos_x END AS x,
+           CASE WHEN isfinite(response) THEN response END AS y
     FROM feature_points
     WHERE isfinite(pos_x)
 )

@@ -1,5 +1,6 @@
 WITH usable AS (
-    SELECT vec_id, embedding::DOUBLE[] AS vector, sqrt(list_sum([x::DOUBLE ** 2 FOR x IN embedding IF isfinite(x)])) AS size
+    SELECT vec_id, embedding::DOUBLE[] AS vector,
+           sqrt(list_sum([x::DOUBLE ** 2 FOR x IN embedding IF isfinite(x)])) AS size
     FROM embeddings
     WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
 ), entries AS (

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, coalesce(epoch_ms(ts) - epoch_ms(lag(ts) OVER (PARTITION BY account_id ORDER BY ts, seq)) > 3, true) AS opens
+    SELECT *, coalesce(epoch_ms(ts) - epoch_ms(lag(ts) OVER (PARTITION BY account_id ORDER BY ts, seq)) > 3,
+               true) AS opens
     FROM card_transactions
     WHERE account_id IS NOT NULL AND ts IS NOT NULL
 ), numbered AS (

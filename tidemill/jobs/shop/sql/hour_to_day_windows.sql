@@ -4,7 +4,8 @@ WITH hours AS (
     WHERE ts IS NOT NULL
     GROUP BY ALL
 )
-SELECT channel, date_trunc('day', hour_start - INTERVAL 6 HOUR) + INTERVAL 6 HOUR AS day_start, count(*)::INT AS active_hours,
+SELECT channel, date_trunc('day', hour_start - INTERVAL 6 HOUR) + INTERVAL 6 HOUR AS day_start,
+       count(*)::INT AS active_hours,
        sum(orders)::BIGINT AS order_count, sum(amount)::BIGINT AS total_amount,
        first(hour_start ORDER BY orders DESC, hour_start) AS peak_hour, max(orders) AS peak_count
 FROM hours

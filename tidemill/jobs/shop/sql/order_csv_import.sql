@@ -1,9 +1,12 @@
 WITH split AS (
-    SELECT seq, regexp_extract(line_text, '^' || rtrim(repeat('("(?:[^"]|"")*"|[^",]*),', 4), ',') || '$', ['a', 'b', 'c', 'd']) AS raw
+    SELECT seq, regexp_extract(line_text, '^' || rtrim(repeat('("(?:[^"]|"")*"|[^",]*),', 4), ',') || '$',
+               ['a', 'b', 'c', 'd']) AS raw
     FROM file_lines
-    WHERE file_path LIKE 'orders/%' AND file_path NOT LIKE '%.tmp' AND line_no <> 1 AND line_text <> '' AND line_text NOT LIKE '#%'
+    WHERE file_path LIKE 'orders/%' AND file_path NOT LIKE '%.tmp' AND line_no <> 1 AND line_text <> ''
+        AND line_text NOT LIKE '#%'
 ), unquoted AS (
-    SELECT seq, [nullif(CASE WHEN x LIKE '"%' THEN replace(x[2:-2], '""', '"') ELSE x END, '') FOR x IN [raw.a, raw.b, raw.c, raw.d]] AS f
+    SELECT seq, [nullif(CASE WHEN x LIKE '"%' THEN replace(x[2:-2], '""', '"') ELSE x END, '')
+               FOR x IN [raw.a, raw.b, raw.c, raw.d]] AS f
     FROM split
 ), judged AS (
     SELECT *, coalesce(

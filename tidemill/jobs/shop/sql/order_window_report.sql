@@ -1,9 +1,11 @@
 WITH split AS (
-    SELECT seq, regexp_extract(line_text, '^' || rtrim(repeat('("(?:[^"]|"")*"|[^",]*),', 4), ',') || '$', ['a', 'b', 'c', 'd']) AS raw
+    SELECT seq, regexp_extract(line_text, '^' || rtrim(repeat('("(?:[^"]|"")*"|[^",]*),', 4), ',') || '$',
+               ['a', 'b', 'c', 'd']) AS raw
     FROM file_lines
     WHERE file_path LIKE 'orders/%.csv'
 ), unquoted AS (
-    SELECT seq, [nullif(CASE WHEN x LIKE '"%' THEN replace(x[2:-2], '""', '"') ELSE x END, '') FOR x IN [raw.a, raw.b, raw.c, raw.d]] AS f
+    SELECT seq, [nullif(CASE WHEN x LIKE '"%' THEN replace(x[2:-2], '""', '"') ELSE x END, '')
+               FOR x IN [raw.a, raw.b, raw.c, raw.d]] AS f
     FROM split
 ), valid AS (
     SELECT seq, f[2] AS product, try_cast(f[3] AS INT) AS amount, epoch_ms(try_cast(f[4] AS TIMESTAMP)) AS ms

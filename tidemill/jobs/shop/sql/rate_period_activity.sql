@@ -1,5 +1,6 @@
 WITH periods AS (
-    SELECT *, coalesce(lead(valid_from) OVER (PARTITION BY currency ORDER BY valid_from, seq), 'infinity') AS valid_until
+    SELECT *, coalesce(lead(valid_from) OVER (PARTITION BY currency ORDER BY valid_from, seq),
+               'infinity') AS valid_until
     FROM rates_history
 )
 SELECT p.seq AS rate_seq, p.currency AS rate_currency, rate, count(*) AS order_count,

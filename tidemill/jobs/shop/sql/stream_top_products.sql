@@ -1,4 +1,5 @@
-SELECT currency, (row_number() OVER (PARTITION BY currency ORDER BY sum(amount) DESC, product))::INT AS rank_no, product,
+SELECT currency, (row_number() OVER (PARTITION BY currency ORDER BY sum(amount) DESC, product))::INT AS rank_no,
+       product,
        sum(amount)::BIGINT AS total_amount
 FROM shop_orders
 WHERE currency IS NOT NULL AND product IS NOT NULL AND amount IS NOT NULL

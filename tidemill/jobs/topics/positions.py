@@ -13,11 +13,10 @@ from tidemill.functions.columns import one_if, or_zero
 from tidemill.functions.numbers import floor_quotient
 from tidemill.operators.folds import MAX, MIN, SUM, fold_groups
 from tidemill.sources.tables import read_table, watch_table
-from tidemill.sources.topic_log import PARTITION, consume, start_offsets
+from tidemill.streaming.consumer import PARTITION, Consumer
 from tidemill.streaming.microbatch import MicroBatch
 from tidemill.streaming.options import StreamOptions
 from tidemill.streaming.run import StreamRun
-from tidemill.streaming.source import Source
 
 
 def topic_start_positions(
@@ -41,18 +40,16 @@ def topic_start_positions(
     starts = {"timestamp": datetime.fromisoformat(start_time), "offsets": stored}
 
     payload_bytes = or_zero(F.length("payload")).cast("long").alias("payload_bytes")
-    records = Source(watch_table(spark, data_dir, "topic_records").select(*PARTITION, "offset_no", payload_bytes))
-    tallies = {"first_offset": F.col("offset_no"), "next_offset": F.col("offset_no") + 1, "record_count": one_if()}
-    folds = {"first_offset": MIN, "next_offset": MAX, "record_count": SUM, "payload_bytes": SUM}
-
-    def read_from(mode: str) -> DataFrame:
-        start = start_offsets(log, starts.get(mode, mode))
+    records = watch_table(spark, data_dir, "topic_records").select(*PARTITION, "offset_no", payload_bytes)
+    reports = []
+    for mode in modes:
+        Consumer(run, mode, log, records).consume(starts.get(mode, mode), _tally)
+        reports.append(run.table("progress", query=mode).select(F.lit(mode).alias("start_mode"), "*"))
+    return reduce(DataFrame.union, reports)
 
-        def tally(batch: MicroBatch) -> None:
-            read = consume(batch, batch.rows(), start).withColumns(tallies).select(*PARTITION, *folds)
-            batch.save("progress", fold_groups(batch.with_state("progress", read), PARTITION, folds))
 
-        run.process(records, tally, query=mode)
-        return run.table("progress", query=mode).select(F.lit(mode).alias("start_mode"), "*")
-
-    return reduce(DataFrame.union, map(read_from, modes))
+def _tally(batch: MicroBatch, records: DataFrame) -> None:
+    own_share = {"first_offset": F.col("offset_no"), "next_offset": F.col("offset_no") + 1, "record_count": one_if()}
+    folds = {"first_offset": MIN, "next_offset": MAX, "record_count": SUM, "payload_bytes": SUM}
+    read = records.withColumns(own_share).select(*PARTITION, *folds)
+    batch.save("progress", fold_groups(batch.with_state("progress", read), PARTITION, folds))

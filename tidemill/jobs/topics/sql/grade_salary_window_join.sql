@@ -1,6 +1,7 @@
 WITH messages AS (
     SELECT seq, topic, time_bucket(INTERVAL 2 SECOND, appended_at) AS window_start,
-           split_part(try(decode(payload)), ',', 1) AS person, try_cast(split_part(try(decode(payload)), ',', 2) AS INT) AS number
+           split_part(try(decode(payload)), ',', 1) AS person,
+           try_cast(split_part(try(decode(payload)), ',', 2) AS INT) AS number
     FROM topic_records
     WHERE regexp_full_match(try(decode(payload)), '[^,]+,[0-9]{1,9}')
 )

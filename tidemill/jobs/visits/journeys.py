@@ -12,10 +12,11 @@ from tidemill.functions.columns import present
 from tidemill.functions.numbers import to_cents
 from tidemill.functions.temporal import MINUTE, plus_ms
 from tidemill.jobs.visits.activity import read_visits
-from tidemill.patterns.contiguous import RULE, best_matches, every_match, past_last, to_first, to_last, to_next
+from tidemill.patterns.contiguous import RULE, best_matches, every_match
 from tidemill.patterns.events import Events, one, optional, repeat
 from tidemill.patterns.relaxed import RelaxedPattern
 from tidemill.patterns.runs import take_while, valleys
+from tidemill.patterns.skips import past_last, to_first, to_last, to_next
 from tidemill.streaming.options import StreamOptions
 from tidemill.streaming.run import StreamRun
 
@@ -101,9 +102,9 @@ def pattern_error_runs(spark: SparkSession, data_dir: str, *, stream: StreamOpti
             _seq_of("first"),
             _seq_of("last"),
             "visitor_id",
-            F.col("errors.count").cast("int").alias("error_count"),
-            F.col("pairs.count").cast("int").alias("pair_count"),
-            (F.col("buy.count") > 0).alias("bought"),
+            F.col("errors").cast("int").alias("error_count"),
+            F.col("pairs").cast("int").alias("pair_count"),
+            (F.col("buy") > 0).alias("bought"),
         )
 
     return _match_stream(run, read_visits(run, data_dir, "event_name"), find)

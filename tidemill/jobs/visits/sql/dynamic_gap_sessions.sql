@@ -3,7 +3,8 @@ WITH spans AS (
     FROM site_events
     WHERE visitor_id IS NOT NULL AND ts IS NOT NULL
 ), marked AS (
-    SELECT *, max(until) OVER (PARTITION BY visitor_id ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+    SELECT *, max(until)
+               OVER (PARTITION BY visitor_id ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
     FROM spans
 ), numbered AS (
     SELECT *, count(*) FILTER (ts > reach) OVER (PARTITION BY visitor_id ORDER BY ts, seq) AS session_no FROM marked

@@ -1,5 +1,6 @@
 WITH RECURSIVE events AS MATERIALIZED (
-    SELECT *, price::VARCHAR::DECIMAL(18, 2) AS cents, row_number() OVER (PARTITION BY visitor_id ORDER BY ts, seq) AS place
+    SELECT *, price::VARCHAR::DECIMAL(18, 2) AS cents,
+           row_number() OVER (PARTITION BY visitor_id ORDER BY ts, seq) AS place
     FROM site_events
     WHERE visitor_id IS NOT NULL AND ts IS NOT NULL
 ), baskets AS (

@@ -8,4 +8,5 @@ WITH nodes AS (
 )
 SELECT *, (rank() OVER siblings)::INT AS rank_in_parent
 FROM nodes
-WINDOW siblings AS (PARTITION BY hierarchy_level, CASE WHEN hierarchy_level = 0 THEN p_type END ORDER BY round(margin, 9))
+WINDOW siblings AS (PARTITION BY hierarchy_level,
+    CASE WHEN hierarchy_level = 0 THEN p_type END ORDER BY round(margin, 9))

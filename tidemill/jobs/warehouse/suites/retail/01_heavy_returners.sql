@@ -5,4 +5,5 @@ WITH returned AS (
     WHERE l_returnflag = 'R' AND year(l_shipdate) = 2000
     GROUP BY ALL
 )
-SELECT c_custkey, amount FROM returned own WHERE amount > (SELECT 3 * avg(amount) FROM returned WHERE c_nationkey = own.c_nationkey)
+SELECT c_custkey, amount FROM returned own
+WHERE amount > (SELECT 3 * avg(amount) FROM returned WHERE c_nationkey = own.c_nationkey)

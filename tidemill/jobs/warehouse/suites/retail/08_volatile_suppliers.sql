@@ -6,5 +6,6 @@ WITH volatile AS (
     GROUP BY ALL
 )
 SELECT earlier.l_suppkey, earlier.month_no, earlier.variation, later.variation AS next_variation
-FROM volatile earlier JOIN volatile later ON later.l_suppkey = earlier.l_suppkey AND later.month_no = earlier.month_no + 1
+FROM volatile earlier
+JOIN volatile later ON later.l_suppkey = earlier.l_suppkey AND later.month_no = earlier.month_no + 1
 WHERE least(coalesce(earlier.variation, 0), coalesce(later.variation, 0)) > 0.77

@@ -1,5 +1,7 @@
 -- How much was shipped between Europe and Asia, per direction and year?
-WITH places AS (SELECT n_nationkey, r_name FROM nation JOIN region ON r_regionkey = n_regionkey WHERE r_name IN ('EUROPE', 'ASIA'))
+WITH places AS (
+    SELECT n_nationkey, r_name FROM nation JOIN region ON r_regionkey = n_regionkey WHERE r_name IN ('EUROPE', 'ASIA')
+)
 SELECT origin.r_name AS from_region, destination.r_name AS to_region, year(l_shipdate) AS ship_year,
        sum(l_extendedprice * (1 - l_discount)) AS revenue
 FROM lineitem

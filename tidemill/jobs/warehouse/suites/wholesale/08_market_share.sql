@@ -1,6 +1,7 @@
 -- Which share of America's purchases of economy parts came from American suppliers, per year?
 SELECT year(o_orderdate) AS order_year,
-       sum(CASE WHEN origin.n_regionkey = r_regionkey THEN l_extendedprice ELSE 0 END) / nullif(sum(l_extendedprice), 0) AS home_share
+       sum(CASE WHEN origin.n_regionkey = r_regionkey THEN l_extendedprice ELSE 0 END) / nullif(sum(l_extendedprice),
+           0) AS home_share
 FROM lineitem
 JOIN part ON p_partkey = l_partkey AND p_type LIKE '%ECONOMY%'
 JOIN orders ON o_orderkey = l_orderkey

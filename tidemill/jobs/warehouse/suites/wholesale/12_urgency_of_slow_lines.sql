@@ -1,5 +1,6 @@
 -- Of the lines that shipped in 1998 after over ninety days, how many belonged to pressing orders?
-SELECT l_linestatus, count(*) FILTER (WHERE substr(o_orderpriority, 1, 1) IN ('1', '2')) AS pressing, count(*) AS slow_lines
+SELECT l_linestatus, count(*) FILTER (WHERE substr(o_orderpriority, 1, 1) IN ('1', '2')) AS pressing,
+       count(*) AS slow_lines
 FROM lineitem JOIN orders ON o_orderkey = l_orderkey
 WHERE year(l_shipdate) = 1998 AND l_shipdate > o_orderdate + INTERVAL 90 DAY
 GROUP BY ALL

@@ -8,5 +8,6 @@ WITH shipped AS (
 SELECT s_suppkey, s_name
 FROM supplier
 WHERE s_suppkey IN (
-    SELECT l_suppkey FROM shipped own WHERE 2 * quantity > (SELECT sum(quantity) FROM shipped WHERE l_partkey = own.l_partkey)
+    SELECT l_suppkey FROM shipped own
+    WHERE 2 * quantity > (SELECT sum(quantity) FROM shipped WHERE l_partkey = own.l_partkey)
 )

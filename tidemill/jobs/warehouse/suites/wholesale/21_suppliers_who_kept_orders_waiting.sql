@@ -2,7 +2,8 @@
 WITH orders_held AS (
     SELECT min(slow_supplier) AS culprit
     FROM (
-        SELECT o_orderkey, l_suppkey, CASE WHEN l_shipdate > o_orderdate + INTERVAL 60 DAY THEN l_suppkey END AS slow_supplier
+        SELECT o_orderkey, l_suppkey,
+               CASE WHEN l_shipdate > o_orderdate + INTERVAL 60 DAY THEN l_suppkey END AS slow_supplier
         FROM lineitem JOIN orders ON o_orderkey = l_orderkey AND o_orderstatus = 'F'
     ) lines
     GROUP BY o_orderkey

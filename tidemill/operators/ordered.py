@@ -237,7 +237,7 @@ class Ordered:
         windows = Partitioned.by(self.groups, self.order)
         within = {name: measure.within(windows) for name, measure in measures.items()}
         plain = self.sliced.withColumns(within)
-        if not self.chains:
+        if not self.chains or not measures:
             return replace(self, sliced=plain)
 
         place = F.row_number().over(windows.forward)

@@ -1,66 +1,31 @@
-"""Patterns of adjacent events, with the preferences of a regular expression.
-
-The steps are evaluated last to first. After each, every row knows how the rest of the pattern would
-match the events that follow it; the step before reads that from its neighbours with ``lead``. So
-every possible start is decided in a few window passes, and a skip rule then picks among them.
-"""
+"""Patterns of adjacent events: all their matches, or those that a scan with a skip rule picks."""
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.columns import all_of, any_of, is_true, one_if, or_zero, present, record, tagged_rows
-from tidemill.functions.numbers import whole_quotient
-from tidemill.operators.folds import MIN, SUM
+from tidemill.operators.folds import SUM
 from tidemill.operators.joins import join_on
-from tidemill.operators.ordered import Ordered, earlier, lag, lead, remaining, row_number
+from tidemill.operators.ordered import Ordered, earlier, lag
+from tidemill.operators.ranges import expand_range
 from tidemill.operators.scan import Machine, scan
 from tidemill.patterns.events import Events, Step
+from tidemill.patterns.preferred import MATCH, PLACE, with_preferred_match
+from tidemill.patterns.skips import Skip, Span
 from tidemill.plans.lineage import materialize
 from tidemill.streaming.ordered import continue_measures
 
 RULE = "skip_rule"
 
-Skip = Callable[[Column], Column]
-"""From a match, the place of the first event at which the next match may start."""
-
-_REST = "_rest"
 _NEVER = 2**62
 
 
-def to_next(match: Column) -> Column:
-    """Go on at the match's second event, so that each event starts at most one match."""
-    return match["first"]["place"] + 1
-
-
-def past_last(match: Column) -> Column:
-    """Go on after the match, so that matches do not overlap."""
-    return match["last"]["place"] + 1
-
-
-def to_first(step: str, required: bool = False) -> Skip:
-    """Go on at the first event of a step. If the step took none, skip nothing, or fail if ``required``."""
-    return _to_event(step, "first", required)
-
-
-def to_last(step: str, required: bool = False) -> Skip:
-    """Go on at the last event of a step. If the step took none, skip nothing, or fail if ``required``."""
-    return _to_event(step, "last", required)
-
-
-def _to_event(step: str, which: str, required: bool) -> Skip:
-    def skip(match: Column) -> Column:
-        fallback = F.raise_error(f"cannot skip to step {step}, which took no event") if required else to_next(match)
-        return F.coalesce(match[step][which]["place"], fallback)
-
-    return skip
-
-
 def every_match(events: Events, steps: Sequence[Step], name: str = "recent_events") -> DataFrame:
     """Every way in which a pattern of bounded length matches, overlapping or not.
 
@@ -68,72 +33,61 @@ def every_match(events: Events, steps: Sequence[Step], name: str = "recent_event
     """
     if any(step.most is None for step in steps):
         raise ValueError("listing every match needs an upper limit on every step")
-    seen = record(event=F.struct(*events.order), fits=F.array(*[step.flags for step in steps]))
+    seen = record(event=F.struct(*events.order), **{flag: fits for step in steps for flag, fits in step.flags.items()})
     rows = events.rows.select(*events.keys, *events.order, seen.alias("_back_0"))
-    lags = {f"_back_{back}": lag("_back_0", back) for back in range(1, sum(step.most * step.width for step in steps))}
-    if lags and events.batch:
+    longest = sum(step.most * step.width for step in steps)
+    lags = {f"_back_{back}": lag("_back_0", back) for back in range(1, longest)}
+    if events.batch:
         rows = continue_measures(events.batch, rows, events.keys, events.order, lags, name)
-    elif lags:
+    else:
         rows = events.ordered(rows).add(**lags).rows
 
     alternatives = []
-    for counts in itertools.product(*[range(step.least, step.most + 1) for step in steps]):
-        roles = [
-            (index, part) for index, count in enumerate(counts) for part in list(range(steps[index].width)) * count
-        ]
-        taken = [F.col(f"_back_{back}") for back in reversed(range(len(roles)))]
-        fits = all_of(row["fits"][index][part] for row, (index, part) in zip(taken, roles, strict=True))
-        if taken:
-            alternatives.append((fits, record(events=F.array(*[row["event"] for row in taken]))))
+    for counts in filter(any, itertools.product(*[range(step.least, step.most + 1) for step in steps])):
+        flags = [flag for step, count in zip(steps, counts, strict=True) for flag in list(step.flags) * count]
+        taken = [F.col(f"_back_{back}") for back in reversed(range(len(flags)))]
+        fits = all_of(row[flag] for row, flag in zip(taken, flags, strict=True))
+        alternatives.append((fits, record(events=F.array(*[row["event"] for row in taken]))))
     return rows.select(*events.keys, tagged_rows(*alternatives))
 
 
 def best_matches(
-    events: Events, steps: Sequence[Step], skips: Mapping[str, Skip], name: str = "undecided"
+    events: Events,
+    steps: Sequence[Step],
+    skips: Mapping[str, Skip],
+    measures: Mapping[str, Column] | None = None,
+    name: str = "undecided",
 ) -> DataFrame:
     """Scanning from each key's first event, the preferred match at each start that a rule allows.
 
-    A row has the keys, the ``skip_rule`` that chose it, the match's ``first`` and ``last`` event,
-    and per step a struct of its ``count`` of repetitions and its ``first`` and ``last`` event.
-    Events are structs of time and id. The first step must not be optional.
+    A row has the keys, the ``skip_rule`` that chose it, the time and id of its ``first`` and ``last`` event, and
+    each step's number of repetitions. ``measures`` are aggregates over the matched events, in which the column
+    ``step`` names the step that took the event. The first step must not be optional.
     """
-    if steps[0].least < 1:
-        raise ValueError("a pattern must start with a step that is not optional")
     rows = events.resumed(name, events.rows.withColumn("_rules", F.lit(list(skips))))
-    evaluated = _evaluate(_stretches(events.ordered(rows), steps), steps, events.may_continue)
-    evaluated = replace(evaluated, sliced=events.shared(evaluated.sliced))
-
-    match = F.col(_REST)
-    resume = F.coalesce(*[F.when(F.col(RULE) == rule, skip(match)) for rule, skip in skips.items()])
-    candidates = (
-        evaluated.where(match.isNotNull())
-        .derive(**{RULE: F.explode("_rules")})
-        .derive(_resume=F.when(match["_open"], _NEVER).otherwise(resume))
+    history = with_preferred_match(_stretches(events.ordered(rows), steps), steps, events.may_continue)
+    history = replace(history, sliced=events.shared(history.sliced))
+    whole, spans = _spans(steps)
+    is_open = F.col(MATCH)["is_open"]
+
+    resume = F.coalesce(*[F.when(F.col(RULE) == rule, skip(whole, spans)) for rule, skip in skips.items()])
+    chosen = events.shared(_follow_rules(history, F.when(is_open, _NEVER).otherwise(resume)))
+    events.postpone(name, _undecided(history, chosen.where(is_open)).select(*rows.columns))
+
+    counts = {step.name: F.col(MATCH)["counts"][index] for index, step in enumerate(steps)}
+    described = {"first": F.struct(*events.order), "last": F.col(MATCH)["last"], **counts}
+    matches = chosen.where(~is_open).withColumns(described)
+    reported = [*events.keys, RULE, *described]
+    if not measures:
+        return matches.select(*reported)
+
+    step_of_member = F.coalesce(*[F.when(F.col("_member") < span.stop, step) for step, span in spans.items()])
+    members = expand_range(matches, whole.start, whole.stop - 1, "_member", spread=False).select(
+        *history.keys, F.col("_member").alias(PLACE), step_of_member.alias("step"), F.struct(*reported).alias("_of")
     )
-    keys = list(evaluated.keys)
-    by_rule = [*keys, RULE]
-    if candidates.chains:
-        candidates = Ordered.by(materialize(candidates.rows), by_rule, ["_place"])
-    else:
-        candidates = replace(candidates, keys=tuple(by_rule))
-    chosen = events.shared(scan(candidates, Machine(_choose, ["_place", "_resume"], "boolean")))
-
-    # Each rule starts afresh at the first undecided match that it reached.
-    stops = chosen.where(match["_open"]).groupBy(*keys).agg(F.collect_list(F.struct(RULE, "_place")).alias("_stops"))
-    still_open = F.filter("_stops", lambda stop: stop["_place"] <= F.col("_place"))[RULE]
-    undecided = join_on(evaluated.rows, stops, keys, null_safe=keys).withColumn("_rules", still_open)
-    events.postpone(name, undecided.where(F.size("_rules") > 0).select(*rows.columns))
-
-    def reported(event: Column) -> Column:
-        return event.dropFields("place")
-
-    taken = [
-        record(count=part["count"], first=reported(part["first"]), last=reported(part["last"])).alias(step.name)
-        for step in steps
-        for part in [match[step.name]]
-    ]
-    ends = [reported(match[end]).alias(end) for end in ("first", "last")]
-    return chosen.where(~match["_open"]).select(*events.keys, RULE, *ends, *taken)
+    matched = join_on(members, history.rows, [*history.keys, PLACE], null_safe=history.keys)
+    aggregates = [measure.alias(column) for column, measure in measures.items()]
+    return matched.groupBy("_of").agg(*aggregates).select("_of.*", *measures)
 
 
 def _stretches(history: Ordered, steps: Sequence[Step]) -> Ordered:
@@ -148,90 +102,30 @@ def _stretches(history: Ordered, steps: Sequence[Step]) -> Ordered:
     return Ordered.by(materialize(cut.rows), [*history.keys, "_stretch"], history.order)
 
 
-def _choose(allowed: int | None, start: int, resume: int) -> tuple[int | None, bool | None]:
-    return (resume, True) if allowed is None or start >= allowed else (allowed, None)
+def _spans(steps: Sequence[Step]) -> tuple[Span, dict[str, Span]]:
+    """Where the match that starts at a row lies, and each of its steps."""
+    lengths = [F.col(MATCH)["counts"][index] * step.width for index, step in enumerate(steps)]
+    borders = list(itertools.accumulate(lengths, initial=F.col(PLACE)))
+    spans = {step.name: Span(*pair) for step, pair in zip(steps, itertools.pairwise(borders), strict=True)}
+    return Span(borders[0], borders[-1]), spans
 
 
-def _evaluate(history: Ordered, steps: Sequence[Step], may_continue: bool) -> Ordered:
-    """Put into ``_rest`` the preferred match that starts at each row, or null.
+def _follow_rules(history: Ordered, resume: Column) -> DataFrame:
+    """Per rule, the matches that start at or after the place where the one before said to resume."""
+    candidates = history.where(present(MATCH)).derive(**{RULE: F.explode("_rules")}).derive(_resume=resume)
+    candidates = replace(candidates, keys=(*history.keys, RULE)).drop("_rules")
+    if candidates.chains:
+        candidates = Ordered.by(materialize(candidates.rows), candidates.keys, [PLACE])
+    return scan(candidates, Machine(_choose, [PLACE, "_resume"], "boolean"))
+
+
+def _choose(allowed: int | None, start: int, resume: int) -> tuple[int | None, bool | None]:
+    return (resume, True) if allowed is None or start >= allowed else (allowed, None)
 
-    A match is ``_open`` if events yet to come could change it.
-    """
-    history = history.add(_place=row_number()).derive(_event=F.struct(*history.order, F.col("_place").alias("place")))
-    history = history.derive(**{_REST: record(_open=F.lit(False), last=F.col("_event"))})
-    for step in reversed(steps):
-        no_event = F.when(F.lit(False), F.col("_event"))
-        nothing = record(count=F.lit(0).cast("long"), first=no_event, last=no_event)
-        history = history.derive(**{_REST: F.col(_REST).withField(step.name, nothing)})
-        if step.most is None:
-            history = _repeat_freely(history, step, may_continue)
-        most = step.least if step.most is None else step.most
-        if most:
-            history = _repeat_boundedly(history, replace(step, most=most), may_continue, starts_here=step is steps[0])
-    return history.derive(**{_REST: F.col(_REST).withField("first", F.col("_event"))})
-
-
-def _open_match(history: Ordered, may_continue: bool) -> Column:
-    """What running out of events gives: an undecided match, or none at the end of the input."""
-    fields = {field.name: F.lit(None).cast(field.dataType) for field in history.sliced.schema[_REST].dataType}
-    return F.when(F.lit(may_continue), record(**{**fields, "_open": F.lit(True)}))
-
-
-def _repeat_boundedly(history: Ordered, step: Step, may_continue: bool, starts_here: bool) -> Ordered:
-    """Prepend the step to the rest of the pattern, trying each number of repetitions in turn."""
-    first = 0 if starts_here else 1
-    history = history.derive(_ahead_0=record(fits=step.flags, event=F.col("_event"), rest=F.col(_REST)))
-    leads = {f"_ahead_{distance}": lead("_ahead_0", distance) for distance in range(1, first + step.most * step.width)}
-    history = history.add(**leads) if leads else history
-
-    counts = range(step.least, step.most + 1)
-    undecided, options = _open_match(history, may_continue), []
-    for count in reversed(counts) if step.greedy else counts:
-        taken = [F.col(f"_ahead_{first + index}") for index in range(count * step.width)]
-        if not taken:
-            options.append(F.col(_REST))
-            continue
-        # Null, rather than false, if the events fit as far as they go.
-        fits = all_of(row["fits"][index % step.width] for index, row in enumerate(taken))
-        rest = taken[-1]["rest"]
-        further = rest[step.name]
-        part = record(
-            count=further["count"] + count,
-            first=taken[0]["event"],
-            last=F.coalesce(further["last"], taken[-1]["event"]),
-        )
-        options.append(F.when(fits, rest.withField(step.name, part)).when(fits.isNull(), undecided))
-    return history.derive(**{_REST: F.coalesce(*options)}).drop("_ahead_0", *leads)
-
-
-def _repeat_freely(history: Ordered, step: Step, may_continue: bool) -> Ordered:
-    """Prepend any number of repetitions: choose where, within the run of fitting groups, to leave it."""
-    leads = {f"_fits_{part}": lead(step.flags[part], part + 1) for part in range(step.width)}
-    goes_on = all_of(F.col(column) for column in leads)
-    place, rest = F.col("_place"), F.col(_REST)
-
-    def in_phase(rows: Ordered, name: str, value: Column) -> Ordered:
-        """The smallest value among this row and those a whole number of groups further on."""
-        phases = {
-            f"_phase_{phase}": remaining(MIN, F.when(place % step.width == phase, value)) for phase in range(step.width)
-        }
-        return (
-            rows.add(**phases)
-            .derive(**{name: F.get(F.array(*phases), (place % step.width).cast("int"))})
-            .drop(*phases)
-        )
-
-    undecided = F.when(goes_on.isNull(), _open_match(history, may_continue))
-    history = history.add(**leads, _next_event=lead("_event"))
-    history = in_phase(history, "_run_end", F.when(~is_true(goes_on), place))
-    history = history.derive(**{_REST: F.coalesce(undecided, rest) if step.greedy else F.coalesce(rest, undecided)})
-    exit_here = record(
-        run_end=F.col("_run_end"), preference=-place if step.greedy else place, event=F.col("_event"), rest=rest
-    )
-    history = in_phase(history, "_exit", F.when(present(rest), exit_here))
 
-    leave = F.col("_exit")
-    count = whole_quotient(leave["event"]["place"] - place, step.width)
-    part = record(count=count, first=F.when(count > 0, F.col("_next_event")), last=F.when(count > 0, leave["event"]))
-    extended = F.when(leave["run_end"] == F.col("_run_end"), leave["rest"].withField(step.name, part))
-    return history.derive(**{_REST: extended}).drop("_run_end", "_exit", "_next_event", *leads)
+def _undecided(history: Ordered, open_matches: DataFrame) -> DataFrame:
+    """The events to look at again: each rule starts afresh at the one open match that it reached."""
+    stops = open_matches.groupBy(*history.keys).agg(F.collect_list(F.struct(RULE, PLACE)).alias("_stops"))
+    still_open = F.filter("_stops", lambda stop: stop[PLACE] <= F.col(PLACE))[RULE]
+    events = join_on(history.rows, stops, history.keys, null_safe=history.keys).withColumn("_rules", still_open)
+    return events.where(F.size("_rules") > 0)

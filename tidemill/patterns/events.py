@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tidemill.functions.columns import is_true
 from tidemill.functions.temporal import epoch_ms
@@ -79,9 +78,9 @@ class Step:
         return len(self.conditions)
 
     @property
-    def flags(self) -> Column:
-        """For each event of the group, whether this row could be it."""
-        return F.array(*[is_true(condition) for condition in self.conditions])
+    def flags(self) -> dict[str, Column]:
+        """For each event of the group in turn, a column name and whether this row could be that event."""
+        return {f"_is_{self.name}_{part}": is_true(condition) for part, condition in enumerate(self.conditions)}
 
 
 def one(name: str, condition: Column) -> Step:

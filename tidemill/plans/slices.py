@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemill.functions.columns import once
 from tidemill.plans.sizing import collect_small, max_slices, min_slice_rows, slice_rows
 
 SLICE = "_slice"
@@ -96,4 +97,6 @@ def _route(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Dat
         further = F.col("_passed") + (1 << bit)
         is_past = F.get("_cuts", further - 1) < position_of(order)
         routed = routed.withColumn("_passed", F.when(is_past, further).otherwise(F.col("_passed")))
-    return routed.select(*rows.columns, (F.col("_first_slice") + F.col("_passed")).cast("int").alias(SLICE))
+    # A filter on the slice would otherwise be pushed into the search, tripling in size with every step.
+    number = once((F.col("_first_slice") + F.col("_passed")).cast("int"))
+    return routed.select(*rows.columns, number.alias(SLICE))
