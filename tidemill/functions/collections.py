@@ -10,9 +10,8 @@ from tidemill.functions.columns import ColumnLike
 
 def only_element(array: ColumnLike) -> Column:
     """SQL's ``ELEMENT``: the single element, null for an empty array, and an error for a longer one."""
-    return F.when(
-        F.array_size(array) > 1, F.raise_error("an array has more than one element")
-    ).otherwise(F.get(array, 0))
+    failure = F.raise_error("an array has more than one element")
+    return F.when(F.array_size(array) > 1, failure).otherwise(F.get(array, 0))
 
 
 def same_map(left: ColumnLike, right: ColumnLike) -> Column:

@@ -36,9 +36,8 @@ def project(edges: DataFrame, via: str, onto: str) -> DataFrame:
         via, F.explode(F.sequence("block", "last_block")).alias("block"), F.col("members").alias("lower")
     )
     tiles = lower.join(blocks, [via, "block"]).repartition(task_count(edges.sparkSession))
-    pairs = tiles.select(via, F.explode("lower").alias("a"), "members").select(
-        via, "a", F.explode("members").alias("b")
-    )
+    halves = tiles.select(via, F.explode("lower").alias("a"), "members")
+    pairs = halves.select(via, "a", F.explode("members").alias("b"))
     return pairs.where(F.col("a")[onto] < F.col("b")[onto])
 
 

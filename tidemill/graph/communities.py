@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemill.graph.messages import IS_OWN, own, propagate, received, routes_along
+from tidemill.graph.messages import IS_OWN, propagate, received, routes_along
 from tidemill.graph.structure import VERTEX, vertex_ids
 from tidemill.plans.lineage import materialize
 from tidemill.plans.sizing import max_slices
@@ -44,7 +44,8 @@ def attenuated_labels(edges: DataFrame, iterations: int, attenuation: float = 0.
     state = materialize(vertex_ids(edges)).withColumns({"label": F.col(VERTEX), "score": F.lit(1.0), "step": F.lit(1)})
     lanes = max_slices(edges.sparkSession)
     offer = received(F.col("score") * F.col("weight"))
-    penalty = F.when(own("step").isNull(), attenuation / F.max("step")).otherwise(0.0)
+    # The step's number travels with the state, so that every step has the same plan.
+    penalty = F.when(F.bool_or(IS_OWN), 0.0).otherwise(attenuation / F.max("step"))
     bid = F.sum(offer).alias("total"), (F.max(offer) - penalty).alias("score"), (F.max("step") + 1).alias("step")
     winner = F.min("label").alias("label"), F.min_by("score", "label").alias("score"), F.max("step").alias("step")
     leads_vertex, leads_lane = _ties_with_best(VERTEX), _ties_with_best(VERTEX, "lane")
@@ -62,9 +63,8 @@ def attenuated_labels(edges: DataFrame, iterations: int, attenuation: float = 0.
         return decide(leading.groupBy(VERTEX, "lane", "total").agg(*winner))
 
     with routes_along(edges, state) as routes:
-        return propagate(
-            routes, state, gather_in_lanes if routes.has_hubs else gather, iterations
-        ).select(VERTEX, "label")
+        state = propagate(routes, state, gather_in_lanes if routes.has_hubs else gather, iterations)
+    return state.select(VERTEX, "label")
 
 
 def _ties_with_best(*group: str) -> Column:

@@ -22,20 +22,17 @@ def lightest_edges(edges: DataFrame) -> DataFrame:
 
 
 def _relax(edges: DataFrame, start: DataFrame, **lengths: Column) -> DataFrame:
-    """Lower each named distance, null at unreached vertices, by its edge length until nothing changes.
-
-    Only vertices that improved in the last step are heard.
-    """
+    """Lower each named distance, null at unreached vertices, by its edge length until nothing changes."""
     best = {name: F.min(F.col(name) + F.when(F.col(IS_OWN), 0).otherwise(length)) for name, length in lengths.items()}
     improved = ~F.struct(*best.values()).eqNullSafe(F.struct(*[own(name) for name in lengths]))
-    update = [*[distance.alias(name) for name, distance in best.items()], improved.alias("improved")]
-    is_heard = F.col(IS_OWN) | F.col("improved")
+
+    def take_best(sent: DataFrame) -> DataFrame:
+        news = sent.where(F.col(IS_OWN) | F.col("improved")).groupBy(VERTEX)
+        return news.agg(*[distance.alias(name) for name, distance in best.items()], improved.alias("improved"))
+
     state = materialize(start.withColumn("improved", present(*lengths)))
     with routes_along(edges, state) as routes:
-        relaxed = propagate(
-            routes, state, lambda sent: sent.where(is_heard).groupBy(VERTEX).agg(*update), None, F.col("improved")
-        )
-    return relaxed.drop("improved")
+        return propagate(routes, state, take_best, is_active=F.col("improved")).drop("improved")
 
 
 def distances_from(edges: DataFrame, source: int | None) -> DataFrame:

@@ -67,14 +67,15 @@ def delta_pagerank(
     out_degree = own("out_degree").alias("out_degree")
     first_score = (1 - damping) / count + incoming
     change = F.when(F.abs(incoming) > tolerance / count, incoming).otherwise(0.0)
-    update = out_degree, (own("score") + change).alias("score"), change.alias("change")
+
+    def absorb(sent: DataFrame) -> DataFrame:
+        return sent.groupBy(VERTEX).agg(out_degree, (own("score") + change).alias("score"), change.alias("change"))
+
     with routes_along(edges, vertices) as routes:
         start = routes.deliver(vertices.withColumn("change", F.lit(1 / count))).groupBy(VERTEX).agg(
             out_degree, first_score.alias("score"), (first_score - 1 / count).alias("change")
         )
-        state = propagate(
-            routes, start, lambda sent: sent.groupBy(VERTEX).agg(*update), iterations, F.col("change") != 0
-        )
+        state = propagate(routes, start, absorb, iterations, is_active=F.col("change") != 0)
     return state.select(VERTEX, "score")
 
 

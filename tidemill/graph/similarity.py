@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.columns import record
-from tidemill.graph.structure import VERTEX, both_ways, degrees, with_end_values
+from tidemill.graph.structure import both_ways, degrees, with_end_degrees
 from tidemill.operators.folds import SUM
 from tidemill.operators.ordered import Ordered, remaining
 from tidemill.plans.lineage import materialize
@@ -26,22 +26,20 @@ _SLACK = 1 - 1e-9
 
 
 def _neighbour_lists(links: DataFrame, weight_of: Callable[[Column], Column]) -> DataFrame:
-    """Each vertex ``src`` with each neighbour ``dst`` that others share: its ``weight``, and the ``rest``,
-    which is the weight of that neighbour and all more connected ones."""
-    ranked = with_end_values(
-        both_ways(links.select("src", "dst")), materialize(degrees(links).select(VERTEX, "degree"))
-    )
+    """Each vertex ``src`` with each neighbour ``dst`` that others share.
+
+    A neighbour has a ``weight`` that depends on its degree; ``rest`` adds that of all later neighbours to it.
+    """
+    ranked = with_end_degrees(both_ways(links.select("src", "dst")), links)
     shareable = materialize(ranked.where(F.col("dst_degree") > 1)).withColumn("weight", weight_of(F.col("dst_degree")))
     return materialize(Ordered.by(shareable, ["src"], ["dst_degree", "dst"]).add(rest=remaining(SUM, "weight")).rows)
 
 
-def _shared_neighbours(
-    lists: DataFrame, needed: Callable[[Column, Column], Column], smallest_ratio: float
-) -> DataFrame:
-    """At least all pairs whose shared neighbours together weigh what their two degrees need.
+def _propose_pairs(lists: DataFrame, needed: Callable[[Column, Column], Column], smallest_ratio: float) -> DataFrame:
+    """The pairs whose shared neighbours may weigh what their two degrees need, each with the first of those.
 
     ``needed`` must not fall as a degree rises, and no pair may qualify whose degrees are further apart than
-    ``smallest_ratio``.
+    ``smallest_ratio``. The vertex of lower degree is called ``small``.
     """
 
     def prefix(side: str, partner_degree: Column) -> DataFrame:
@@ -52,32 +50,35 @@ def _shared_neighbours(
     large = prefix("large", F.col("src_degree") * smallest_ratio).drop("dst_degree", "weight")
     is_ordered = F.struct("small_degree", "small") < F.struct("large_degree", "large")
     can_reach = F.least("small_rest", "large_rest") >= _SLACK * needed(F.col("small_degree"), F.col("large_degree"))
+    proposed = tiled_join(small, large, ["dst"], is_ordered & can_reach)
+
     degree_sum = (F.col("small_degree") + F.col("large_degree")).alias("degree_sum")
     # Weights fall along a list, so the maxima describe the first neighbour that a pair shares.
     first_shared = [F.max(column).alias(column) for column in ("small_rest", "large_rest", "weight")]
-    proposed = tiled_join(small, large, ["dst"], is_ordered & can_reach)
-    pairs = materialize(proposed.groupBy("small", "large", degree_sum).agg(*first_shared))
+    return materialize(proposed.groupBy("small", "large", degree_sum).agg(*first_shared))
+
+
+def _score_pairs(pairs: DataFrame, lists: DataFrame) -> DataFrame:
+    """Look the rest of the shorter list up in the longer one, for each pair's ``shared_count`` and ``score``."""
+    has_more = F.least("small_rest", "large_rest") > F.col("weight")
+    listed = pairs.where(has_more).drop("weight").join(lists.withColumnRenamed("src", "small"), "small")
+    large_lists = lists.select(F.col("src").alias("large"), "dst")
+    shared = listed.where(F.col("rest") <= F.col("small_rest")).join(large_lists, ["large", "dst"], "semi")
 
-    unfinished = pairs.where(F.least("small_rest", "large_rest") > F.col("weight")).drop("weight")
-    offered = unfinished.join(lists.withColumnRenamed("src", "small"), "small").where(
-        F.col("rest") < F.col("small_rest")
-    )
-    further = offered.join(lists.select(F.col("src").alias("large"), "dst"), ["large", "dst"], "semi")
-    shared = pairs.unionByName(further.select(*pairs.columns))
-    ends = F.least("small", "large").alias("vertex_a"), F.greatest("small", "large").alias("vertex_b")
-    return shared.groupBy(*ends, "degree_sum").agg(F.count("*").alias("shared_count"), F.sum("weight").alias("score"))
+    pair = F.least("small", "large").alias("vertex_a"), F.greatest("small", "large").alias("vertex_b"), "degree_sum"
+    several = shared.groupBy(*pair).agg(F.count("*").alias("shared_count"), F.sum("weight").alias("score"))
+    return several.union(pairs.where(~has_more).select(*pair, F.lit(1), "weight"))
 
 
 def jaccard(links: DataFrame, minimum: Fraction = Fraction(0), maximum: Fraction = Fraction(1)) -> DataFrame:
     """The pairs with a shared neighbour whose ``score``, shared over distinct neighbours, is in the range."""
     lists = _neighbour_lists(links, lambda _: F.lit(1))
     share = float(minimum / (1 + minimum))
-    pairs = _shared_neighbours(lists, lambda first, second: share * (first + second), float(minimum))
+    pairs = _score_pairs(_propose_pairs(lists, lambda first, second: share * (first + second), float(minimum)), lists)
     shared, distinct = F.col("shared_count"), F.col("distinct_count")
-    in_range = (shared * minimum.denominator >= distinct * minimum.numerator) & (
-        shared * maximum.denominator <= distinct * maximum.numerator
-    )
-    counted = pairs.withColumn("distinct_count", F.col("degree_sum") - shared).where(in_range)
+    high_enough = shared * minimum.denominator >= distinct * minimum.numerator
+    low_enough = shared * maximum.denominator <= distinct * maximum.numerator
+    counted = pairs.withColumn("distinct_count", F.col("degree_sum") - shared).where(high_enough & low_enough)
     return counted.select("vertex_a", "vertex_b", shared, distinct, (shared / distinct).alias("score"))
 
 
@@ -92,7 +93,7 @@ def adamic_adar(links: DataFrame, minimum_score: float = 0.0, minimum_ratio: flo
         mean = degrees(links).where(degree > 1).agg(F.sum(pair_count / F.log(degree)) / F.sum(pair_count)).first()[0]
         minimum_score = max(minimum_score, minimum_ratio * (mean or 0))
     lists = _neighbour_lists(links, lambda degree: 1 / F.log(degree))
-    pairs = _shared_neighbours(lists, lambda *_: F.lit(minimum_score), 0.0)
+    pairs = _score_pairs(_propose_pairs(lists, lambda *_: F.lit(minimum_score), 0.0), lists)
     return pairs.where(F.col("score") >= minimum_score).drop("degree_sum")
 
 

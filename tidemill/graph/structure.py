@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.columns import or_zero, record
 from tidemill.operators.ranking import with_index
+from tidemill.plans.lineage import materialize
 
 VERTEX = "vertex_id"
 
@@ -85,6 +86,12 @@ def degrees(links: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     return vertices.select(VERTEX).join(counted, VERTEX, "left").withColumns({name: or_zero(name) for name in counts})
 
 
+def with_end_degrees(edges: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``src_degree`` and ``dst_degree``, as they are among the ``simple_undirected`` links."""
+    # Stored, because Spark splits a hub's side of a join only if the other side is a plain shuffle.
+    return with_end_values(edges, materialize(degrees(links).select(VERTEX, "degree")))
+
+
 def reduce_edges(edges: DataFrame, direction: str, *aggregates: Column) -> DataFrame:
     """Aggregate each vertex's ``out``, ``in`` or ``all`` edges, whose other end is called ``neighbour``."""
     views = {"out": lambda: edges, "in": lambda: reverse(edges), "all": lambda: both_ways(edges)}

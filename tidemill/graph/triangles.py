@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
-import itertools
-from collections import Counter
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.columns import or_zero, record, sum_or_zero
 from tidemill.functions.numbers import pairs_among, whole_quotient
-from tidemill.graph.structure import VERTEX, degrees, with_end_values
+from tidemill.graph.structure import VERTEX, degrees, with_end_degrees
 from tidemill.plans.lineage import materialize
 from tidemill.plans.sizing import task_count
 
-# The digits count a triad's mutual, one-way and unlinked pairs (Holland and Leinhardt 1976).
-TRIAD_TYPES = "003 012 102 021D 021U 021C 111D 111U 030T 030C 201 120D 120U 120C 210 300".split()
-
-_SIDES = ((0, 1), (0, 2), (1, 2))
-_FORWARD, _BACKWARD = 1, 2
+# The corners that each side of a triangle joins, and the bits for an edge along and against a side.
+SIDES = ((0, 1), (0, 2), (1, 2))
+FORWARD, BACKWARD = 1, 2
 
 
 def orient_by_degree(links: DataFrame) -> DataFrame:
@@ -27,10 +22,10 @@ def orient_by_degree(links: DataFrame) -> DataFrame:
     No vertex then has more than ``sqrt(2 * links)`` outgoing links, however large a hub is. ``arcs``
     has a bit for an edge along the link and one for an edge against it.
     """
-    ranked = with_end_values(links, materialize(degrees(links).select(VERTEX, "degree")))
+    ranked = with_end_degrees(links, links)
 
     def pointing(src: str, dst: str, along: str, against: str) -> Column:
-        arcs = F.col(along).cast("int") * _FORWARD + F.col(against).cast("int") * _BACKWARD
+        arcs = F.col(along).cast("int") * FORWARD + F.col(against).cast("int") * BACKWARD
         return record(src=F.col(src), dst=F.col(dst), dst_degree=F.col(f"{dst}_degree"), arcs=arcs)
 
     keeps_direction = F.col("src_degree") <= F.col("dst_degree")
@@ -53,8 +48,10 @@ def triangles(oriented: DataFrame) -> DataFrame:
 
 
 def clustering(oriented: DataFrame) -> DataFrame:
-    """Per vertex: ``degree``, ``triangle_count``, the ``neighbour_arcs`` between its neighbours, and
-    ``higher``, the number of its neighbours that come after it by degree and id."""
+    """Each vertex's ``degree``, ``triangle_count`` and the ``neighbour_arcs`` between its neighbours.
+
+    ``higher`` is the number of its neighbours that come after it by degree and id.
+    """
     corners = [
         record(**{VERTEX: F.col("corners")[corner], "opposite_arcs": F.bit_count(F.col("arcs")[2 - corner])})
         for corner in range(3)
@@ -109,66 +106,3 @@ def directed_metrics(links: DataFrame) -> DataFrame:
         F.try_divide(F.sum("neighbour_arcs"), F.sum(possible)).alias("global_clustering"),
         F.avg(or_zero(F.try_divide("neighbour_arcs", possible))).alias("average_clustering"),
     )
-
-
-def _triad_type(sides: tuple[int, ...]) -> str:
-    """The type of a triad with at least two linked pairs, from the arcs of its three sides."""
-    one_way = [
-        pair if arcs == _FORWARD else pair[::-1] for pair, arcs in zip(_SIDES, sides, strict=True) if arcs in (1, 2)
-    ]
-    mutual = [pair for pair, arcs in zip(_SIDES, sides, strict=True) if arcs == _FORWARD + _BACKWARD]
-    digits = f"{len(mutual)}{len(one_way)}{sides.count(0)}"
-    senders, receivers = {src for src, _ in one_way}, {dst for _, dst in one_way}
-    if digits == "111":
-        return digits + ("D" if receivers <= set(mutual[0]) else "U")
-    if digits == "030":
-        return digits + ("C" if len(senders) == 3 else "T")
-    if len(one_way) == 2:
-        return digits + ("D" if len(senders) == 1 else "U" if len(receivers) == 1 else "C")
-    return digits
-
-
-def triadic_census(links: DataFrame) -> DataFrame:
-    """The ``triad_count`` of each ``triad_type``.
-
-    Only triangles are listed. Open triads follow from the degrees less the corners of triangles, and
-    triads with one link or none from the totals.
-    """
-    closed_types = {sides: _triad_type(sides) for sides in itertools.product((1, 2, 3), repeat=3)}
-    position = sum((F.col("arcs")[side] - 1) * 3 ** (2 - side) for side in range(3))
-    closed = triangles(orient_by_degree(links)).groupBy(F.get(F.lit(list(closed_types.values())), position)).count()
-
-    mutual = F.col("in_degree") + F.col("out_degree") - F.col("degree")
-    sends, receives = F.col("out_degree") - mutual, F.col("in_degree") - mutual
-    wedges = {
-        "021D": pairs_among(sends),
-        "021U": pairs_among(receives),
-        "021C": sends * receives,
-        "111D": mutual * receives,
-        "111U": mutual * sends,
-        "201": pairs_among(mutual),
-    }
-    per_vertex = {**wedges, "vertices": F.lit(1), "one_way": sends, "mutual_ends": mutual}
-    sums = degrees(links).agg(*[F.sum(value.cast("decimal(28,0)")).alias(name) for name, value in per_vertex.items()])
-    facts = sums.unpivot([], list(per_vertex), "name", "amount").union(closed)
-    names = [*per_vertex, *dict.fromkeys(closed_types.values())]
-    totals = facts.agg(*[sum_or_zero(F.when(F.col("name") == name, F.col("amount"))).alias(name) for name in names])
-
-    corners: dict[str, Counter[str]] = {
-        triad: Counter(_triad_type((*sides[:side], 0, *sides[side + 1 :])) for side in range(3))
-        for sides, triad in closed_types.items()
-    }
-    totals = totals.withColumns(
-        {wedge: F.col(wedge) - sum(F.col(triad) * found[wedge] for triad, found in corners.items()) for wedge in wedges}
-    )
-    connected, vertices = [*wedges, *corners], F.col("vertices")
-    pairs = {"102": (0, (F.col("mutual_ends") / 2).cast("decimal(38,0)")), "012": (1, F.col("one_way"))}
-    totals = totals.withColumns(
-        {
-            triad: count * (vertices - 2) - sum(F.col(other) * int(other[digit]) for other in connected)
-            for triad, (digit, count) in pairs.items()
-        }
-    )
-    triples = (vertices * (vertices - 1) * (vertices - 2) / 6).cast("decimal(38,0)")
-    totals = totals.withColumn("003", triples - sum(F.col(triad) for triad in [*connected, *pairs]))
-    return totals.unpivot([], TRIAD_TYPES, "triad_type", "triad_count")

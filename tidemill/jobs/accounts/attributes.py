@@ -97,6 +97,5 @@ def account_change_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     is_same = {field: F.col(field).eqNullSafe(F.col("before")[field]) for field in fields}
     is_same["prefs"] = same_map(*[F.map_from_entries(name_value_pairs(prefs)) for prefs in ("prefs", "before.prefs")])
     changed = F.concat_ws(",", *[F.when(~same, field) for field, same in is_same.items()])
-    return paired.where(F.col("is_upsert") & present("before")).select(
-        "seq", "account_id", changed.alias("changed_fields")
-    )
+    updates = paired.where(F.col("is_upsert") & present("before"))
+    return updates.select("seq", "account_id", changed.alias("changed_fields"))

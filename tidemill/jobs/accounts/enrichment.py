@@ -58,9 +58,8 @@ def account_lookup_enrich(spark: SparkSession, data_dir: str, *, stream: StreamO
         joined = batch.rows().join(batch.spark.read.schema(accounts.schema).parquet(lookup.uri), "account_id", "left")
         return joined.select("seq", "account_id", present("is_upsert").alias("is_known"), "tier", "city")
 
-    return run.append_each(
-        Source(watch_table(spark, data_dir, "card_transactions").select("seq", "account_id")), enrich
-    )
+    payments = watch_table(spark, data_dir, "card_transactions").select("seq", "account_id")
+    return run.append_each(Source(payments), enrich)
 
 
 def account_cogroup_audit(spark: SparkSession, data_dir: str) -> DataFrame:

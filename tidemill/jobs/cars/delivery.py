@@ -24,9 +24,8 @@ def find_gaps(batch: MicroBatch, count_audited: bool = False) -> DataFrame:
     without that field it starts from 0.
     """
     remembered = {"previous_no": lag("reading_no")} | ({"audited": row_number()} if count_audited else {})
-    paired = continue_measures(batch, batch.rows(), ["car_id"], ["seq"], remembered, "cars").withColumn(
-        "previous_no", or_zero("previous_no")
-    )
+    measured = continue_measures(batch, batch.rows(), ["car_id"], ["seq"], remembered, "cars")
+    paired = measured.withColumn("previous_no", or_zero("previous_no"))
     advance = F.col("reading_no").cast("decimal(20,0)") - F.col("previous_no")
     return paired.where(advance != 1).select(
         "seq", "car_id", "previous_no", "reading_no", (advance > 1).alias("skipped_ahead")
@@ -48,6 +47,5 @@ def sequence_gap_alerts(
 
     doubled = 2 * (resumed.options.parallelism or task_count(spark))
     upgraded = StreamRun(spark, replace(resumed.options, parallelism=doubled))
-    return upgraded.append_each(
-        upgraded.stream(readings), partial(find_gaps, count_audited=True), upgraded.sink(path=output)
-    )
+    find_gaps_and_count = partial(find_gaps, count_audited=True)
+    return upgraded.append_each(upgraded.stream(readings), find_gaps_and_count, upgraded.sink(path=output))

@@ -97,9 +97,8 @@ def count_windows(
         )
 
     def fire(batch: MicroBatch) -> DataFrame:
-        placed = continue_measures(
-            batch, batch.rows(), ["car_id"], ["seq"], so_far
-        ).withColumnRenamed("seq", "last_seq")
+        numbered = continue_measures(batch, batch.rows(), ["car_id"], ["seq"], so_far)
+        placed = numbered.withColumnRenamed("seq", "last_seq")
         growing = placed.where(F.col("place") % growth == 0).withColumns(
             {"window_kind": F.lit("growing"), "window_no": whole_quotient("place", growth) - 1}
         )

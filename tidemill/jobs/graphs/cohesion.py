@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.numbers import pairs_among
-from tidemill.graph import communities, similarity, triangles
+from tidemill.graph import census, communities, similarity, triangles
 from tidemill.graph.structure import VERTEX, both_ways, simple_directed, simple_undirected
 from tidemill.plans.lineage import materialize
 from tidemill.sources.formats import CSV
@@ -54,8 +54,8 @@ def directed_graph_metrics(spark: SparkSession, data_dir: str, *, edges: str | N
 def triadic_census(spark: SparkSession, data_dir: str, *, edges: str | None = None) -> DataFrame:
     """Count all triples of vertices by the sixteen ways in which directed edges can join them."""
     mutual, one_way = (F.substring("triad_type", digit, 1).cast("int") for digit in (1, 2))
-    census = triangles.triadic_census(_read_links(spark, data_dir, edges))
-    return census.select("triad_type", (mutual + one_way).alias("linked_pairs"), "triad_count")
+    counts = census.triadic_census(_read_links(spark, data_dir, edges))
+    return counts.select("triad_type", (mutual + one_way).alias("linked_pairs"), "triad_count")
 
 
 def jaccard_similarity(
@@ -102,6 +102,5 @@ def community_detection(
     """Find communities by spreading scored labels along the heaviest edge between each two neighbours."""
     weighted = read_table(spark, data_dir, "graph_edges", edges).where(F.col("weight") > 0)
     links = simple_undirected(weighted, F.max("weight").alias("weight")).select("src", "dst", "weight")
-    return communities.attenuated_labels(
-        both_ways(links), iterations, attenuation
-    ).withColumnRenamed("label", "community_id")
+    labels = communities.attenuated_labels(both_ways(links), iterations, attenuation)
+    return labels.withColumnRenamed("label", "community_id")

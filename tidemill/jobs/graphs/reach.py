@@ -66,9 +66,8 @@ def shortest_paths(
         source = usable.agg(F.min("src")).first()[0]
     everyone = vertex_ids(all_edges, read_table(spark, data_dir, "graph_vertices", vertices))
     distances = everyone.join(paths.distances_from(paths.lightest_edges(usable), source), VERTEX, "left")
-    return CSV.store(
-        distances.select(VERTEX, F.coalesce("cost", F.lit(UNREACHABLE)).alias("path_cost"), "hops"), output
-    )
+    path_cost = F.coalesce("cost", F.lit(UNREACHABLE)).alias("path_cost")
+    return CSV.store(distances.select(VERTEX, path_cost, "hops"), output)
 
 
 def shortest_paths_edge_removal(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

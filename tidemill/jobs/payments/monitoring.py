@@ -76,9 +76,8 @@ def drop_resent_transactions(spark: SparkSession, data_dir: str, *, stream: Stre
     """
     run = StreamRun(spark, stream)
     payments = run.stream(run.read(data_dir, "card_transactions"))
-    return run.append_each(
-        payments, lambda batch: keep_first(batch, batch.rows(), ["account_id", "ts", "amount"], "seq")
-    )
+    identity = ["account_id", "ts", "amount"]
+    return run.append_each(payments, lambda batch: keep_first(batch, batch.rows(), identity, "seq"))
 
 
 def transaction_side_outputs(

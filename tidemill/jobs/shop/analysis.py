@@ -72,9 +72,8 @@ def hourly_calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("channel", F.explode(F.lit(list(CHANNELS))))
     )
     calendar = expand_range(series, F.lit(span["first"]), F.lit(span["last"]), "hour")
-    filled = calendar.join(
-        busy_hours, ["hour", "channel", "currency"], "left"
-    ).fillna(0, ["order_count", "total_amount"])
+    joined = calendar.join(busy_hours, ["hour", "channel", "currency"], "left")
+    filled = joined.fillna(0, ["order_count", "total_amount"])
     return filled.select(from_epoch_ms(F.col("hour") * HOUR).alias("hour_start"), *filled.drop("hour").columns)
 
 

@@ -76,9 +76,8 @@ def channel_interval_join(
             "web_seq", "store_seq", "user_id", (epoch_ms("store_ts") - epoch_ms("web_ts")).alias("gap_ms")
         )
 
-    return run.append_each(
-        by_channel(run.stream(_read_orders(run, data_dir, "user_id", "ts")).with_event_time("ts")), pair
-    )
+    orders = run.stream(_read_orders(run, data_dir, "user_id", "ts")).with_event_time("ts")
+    return run.append_each(by_channel(orders), pair)
 
 
 def channel_stream_outer_join(spark: SparkSession, data_dir: str, *, stream: StreamOptions | None = None) -> DataFrame:
@@ -162,9 +161,8 @@ def window_join_window_report(
     window_numbers = F.when(is_web, F.array(floor_quotient(time_ms, window_ms))).otherwise(followed)
 
     def assign(orders: DataFrame) -> DataFrame:
-        return orders.withColumn("number", F.explode(window_numbers)).withColumn(
-            "ts", from_epoch_ms(F.col("number") * window_ms)
-        )
+        numbered = orders.withColumn("window_no", F.explode(window_numbers))
+        return numbered.withColumn("ts", from_epoch_ms(F.col("window_no") * window_ms))
 
     def report(assigned: DataFrame) -> DataFrame:
         groups = assigned.groupBy("product", tumbling("ts", window_ms)).agg(

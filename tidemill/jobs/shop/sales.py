@@ -146,6 +146,8 @@ def stream_repeat_orders(
     """Pick each user's second and third order as they arrive, the ones that a loyalty offer goes out with."""
     run = StreamRun(spark, stream)
     orders = run.read(data_dir, "shop_orders").where(present("user_id")).select("seq", "user_id", "product")
-    return run.append_each(
-        run.stream(orders), lambda batch: take_arrivals(batch, batch.rows(), ["user_id"], "seq", count, skip)
-    )
+
+    def pick(batch: MicroBatch) -> DataFrame:
+        return take_arrivals(batch, batch.rows(), ["user_id"], "seq", count, skip)
+
+    return run.append_each(run.stream(orders), pick)

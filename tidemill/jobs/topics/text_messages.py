@@ -90,11 +90,9 @@ def grade_salary_window_join(
         records = stream_topic(run, data_dir, topic, "appended_at")
         messages = _with_fields(records.with_event_time("appended_at").watermarked(), 2)
         values = F.col("seq").alias(f"{number}_seq"), parse_natural(_field(1)).alias(number)
-        return messages.select(
-            tumbling("appended_at", window_ms), _field(0).alias("person"), *values
-        ).where(present(number))
+        windowed = messages.select(tumbling("appended_at", window_ms), _field(0).alias("person"), *values)
+        return windowed.where(present(number))
 
     pairs = side("grades", "grade").join(side("salaries", "salary"), ["window", "person"])
-    return run.append(
-        pairs.select("grade_seq", "salary_seq", start_of().alias("window_start"), "person", "grade", "salary")
-    )
+    window_start = start_of().alias("window_start")
+    return run.append(pairs.select("grade_seq", "salary_seq", window_start, "person", "grade", "salary"))

@@ -32,9 +32,8 @@ def parse_rule_changes(records: DataFrame) -> DataFrame:
         {"rule_name": utf8_text("msg_key"), "event_name": fields[0], "min_price": parse_natural(fields[1])}
     )
     is_valid = F.col("payload").isNull() | ((F.col("event_name") != "") & present("min_price"))
-    return changes.where(present("rule_name") & is_valid).select(
-        "seq", "appended_at", "rule_name", "event_name", "min_price"
-    )
+    valid = changes.where(present("rule_name") & is_valid)
+    return valid.select("seq", "appended_at", "rule_name", "event_name", "min_price")
 
 
 def broadcast_price_rules(

@@ -57,9 +57,8 @@ def small_quantity_revenue(
         F.sum(quantity * count).alias("part_quantity"), F.sum(count).alias("part_lines")
     )
     small = sizes.join(usual, "l_partkey").where(5 * quantity * F.col("part_lines") < F.col("part_quantity"))
-    return REPORT_FORMAT.store(
-        small.agg((F.sum("price") / years).alias("avg_yearly"), sum_or_zero(count).alias("line_count")), output
-    )
+    estimate = small.agg((F.sum("price") / years).alias("avg_yearly"), sum_or_zero(count).alias("line_count"))
+    return REPORT_FORMAT.store(estimate, output)
 
 
 def split_unreturned_orders(

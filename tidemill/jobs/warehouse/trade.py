@@ -88,9 +88,8 @@ def customer_order_distribution(spark: SparkSession, data_dir: str, *, output: s
     orders = read_table(spark, data_dir, "orders").where(~F.col("o_orderpriority").like("%NOT%SPECIFIED%"))
     placed = orders.groupBy(F.col("o_custkey").alias("c_custkey")).count()
     customers = read_table(spark, data_dir, "customer").join(placed, "c_custkey", "left")
-    return REPORT_FORMAT.store(
-        customers.groupBy(or_zero("count").alias("c_count")).agg(F.count("*").alias("custdist")), output
-    )
+    distribution = customers.groupBy(or_zero("count").alias("c_count")).agg(F.count("*").alias("custdist"))
+    return REPORT_FORMAT.store(distribution, output)
 
 
 def large_volume_orders(
@@ -104,9 +103,8 @@ def large_volume_orders(
     )
     owned = large.join(read_table(spark, data_dir, "customer"), F.col("o_custkey") == F.col("c_custkey"))
     best = owned.orderBy(F.desc_nulls_last("o_totalprice"), F.asc_nulls_last("o_orderdate"), "o_orderkey").limit(count)
-    return REPORT_FORMAT.store(
-        best.select("o_orderkey", "c_custkey", "c_name", "o_orderdate", "o_totalprice", "total_quantity"), output
-    )
+    report = best.select("o_orderkey", "c_custkey", "c_name", "o_orderdate", "o_totalprice", "total_quantity")
+    return REPORT_FORMAT.store(report, output)
 
 
 def dormant_customers(
@@ -125,9 +123,8 @@ def dormant_customers(
         F.count("*").alias("numcust"), F.sum(balance).alias("totacctbal")
     )
     unknown_buyers = buyers.agg(F.count_if(F.col("c_custkey").isNull())).scalar()
-    return REPORT_FORMAT.store(
-        nations.withColumn("certain_count", F.when(unknown_buyers > 0, 0).otherwise(F.col("numcust"))), output
-    )
+    certain_count = F.when(unknown_buyers > 0, 0).otherwise(F.col("numcust"))
+    return REPORT_FORMAT.store(nations.withColumn("certain_count", certain_count), output)
 
 
 def top_orders_per_customer(

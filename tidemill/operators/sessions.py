@@ -31,9 +31,8 @@ def event_spans(rows: DataFrame, time: str, gap_ms: Column | int) -> DataFrame:
 
 def merge_sessions(spans: DataFrame, keys: Sequence[str], row_id: str, folds: Mapping[str, Fold]) -> DataFrame:
     """Merge sessions and fold their columns. The result can be merged again with further sessions."""
-    reach = Ordered.by(
-        spans.select(*keys, START, END, row_id, *folds), keys, [START, row_id]
-    ).add(_reach=earlier(MAX, END))
+    by_start = Ordered.by(spans.select(*keys, START, END, row_id, *folds), keys, [START, row_id])
+    reach = by_start.add(_reach=earlier(MAX, END))
     opens = ~is_true(F.col(START) <= F.col("_reach"))
     labelled = reach.add(_opened=running(MAX, F.when(opens, F.col(START)))).rows.withColumn(START, F.col("_opened"))
     return fold_groups(labelled, [*keys, START], {END: MAX, row_id: MIN, **folds})

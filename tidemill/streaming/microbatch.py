@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.columns import is_true
+from tidemill.functions.columns import any_of, is_true
 from tidemill.functions.temporal import epoch_ms
 from tidemill.storage import SharedPath
 from tidemill.streaming.sinks import Sink
@@ -131,9 +131,8 @@ class MicroBatch:
     def _progress(self) -> DataFrame:
         """Per source: the span of event times in this batch, and whether it ended."""
         ends = [F.col(f"{name}__{END}") for name, source in self._sources.items() if source.is_finite]
-        signs = self._connected.select(
-            _ORIGIN, F.lit(None).cast("long").alias("time_ms"), F.coalesce(*ends, F.lit(False)).alias("ended")
-        ).where("ended")
+        last_rows = self._connected.where(any_of(ends))
+        signs = last_rows.select(_ORIGIN, F.lit(None).cast("long").alias("time_ms"), F.lit(True).alias("ended"))
         for name, source in self._sources.items():
             if source.time:
                 signs = signs.union(self._shaped(name).select(F.lit(name), epoch_ms(source.time), F.lit(False)))

@@ -10,9 +10,9 @@ from __future__ import annotations
 import json
 import math
 import time
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.plans.sizing import task_count, tasks_for
@@ -36,40 +36,48 @@ class _Receipt:
 
 def replay(table: DataFrame, inbox: SharedPath, options: StreamOptions, arrival: str, wide: bool) -> Source:
     """Deliver the table's new rows to ``inbox`` and return the stream that reads it."""
-    loads = inbox.children()
-    before = _Receipt(**json.loads((loads[-1] / _RECEIPT).read_text())) if loads else _Receipt()
-    is_due = F.lit(True)
-    if before.last_arrival is not None:
-        is_due &= F.col(arrival) > before.last_arrival
-    if options.until is not None:
-        is_due &= F.col(arrival) <= options.until
-    row_count, first, last, due, last_due = table.agg(
-        F.count("*"), F.min(arrival), F.max(arrival), F.count_if(is_due), F.max(F.when(is_due, F.col(arrival)))
+    spark, loads = table.sparkSession, inbox.children()
+    receipt = _Receipt(**json.loads((loads[-1] / _RECEIPT).read_text())) if loads else _Receipt()
+    is_due = _between(F.col(arrival), after=receipt.last_arrival, until=options.until)
+    stored = table.agg(
+        F.count("*").alias("rows"),
+        F.min(arrival).alias("first"),
+        F.max(arrival).alias("last"),
+        F.count_if(is_due).alias("due"),
+        F.max(F.when(is_due, F.col(arrival))).alias("last_due"),
     ).first()
-
-    if before.ended and due:
+    if receipt.ended and stored.due:
         raise ValueError(f"the input in {inbox.uri} has ended; rows added since then need a new folder")
-    files_per_batch = before.files_per_batch
-    if due or not loads or (options.ends_input and not before.ended):
-        spark = table.sparkSession
-        batches = max(options.batches, math.ceil(due / (task_count(spark) * options.rows_per_task)))
-        files_per_batch = task_count(spark) if wide else tasks_for(spark, math.ceil(due / batches))
-
-        def load(folder: SharedPath) -> None:
-            rows = _with_end(table.where(is_due), options.ends_input)
-            rows.repartitionByRange(batches * files_per_batch, F.asc_nulls_last(arrival)).write.parquet(folder.uri)
-            newest = _stamp_in_order(folder, before.newest_file_ms)
-            receipt = _Receipt(last_due if due else before.last_arrival, options.ends_input, files_per_batch, newest)
-            (folder / _RECEIPT).write_text(json.dumps(asdict(receipt)))
-
-        (inbox / f"load-{len(loads):06d}").publish(load)
-
-    reader = table.sparkSession.readStream.schema(_with_end(table, False).schema)
-    stream = reader.option("maxFilesPerTrigger", files_per_batch).parquet((inbox / "load-*").uri)
-    backlog = None if first is None else Backlog(table, row_count, arrival, first, last)
+
+    if stored.due or not loads or (options.ends_input and not receipt.ended):
+        batches = max(options.batches, math.ceil(stored.due / (task_count(spark) * options.rows_per_task)))
+        receipt = replace(
+            receipt,
+            last_arrival=stored.last_due if stored.due else receipt.last_arrival,
+            ended=options.ends_input,
+            files_per_batch=task_count(spark) if wide else tasks_for(spark, math.ceil(stored.due / batches)),
+        )
+        rows = _with_end(table.where(is_due), receipt.ended)
+        ranges = rows.repartitionByRange(batches * receipt.files_per_batch, F.asc_nulls_last(arrival))
+        (inbox / f"load-{len(loads):06d}").publish(lambda folder: _deliver(ranges, folder, receipt))
+
+    reader = spark.readStream.schema(_with_end(table, False).schema)
+    stream = reader.option("maxFilesPerTrigger", receipt.files_per_batch).parquet((inbox / "load-*").uri)
+    backlog = Backlog(table, stored.rows, arrival, stored.first, stored.last) if stored.rows else None
     return Source(stream, delay_ms=options.max_delay_ms, backlog=backlog)
 
 
+def _between(arrival: Column, after: int | None, until: int | None) -> Column:
+    is_new = F.lit(True) if after is None else arrival > after
+    return is_new if until is None else is_new & (arrival <= until)
+
+
+def _deliver(ranges: DataFrame, folder: SharedPath, receipt: _Receipt) -> None:
+    ranges.write.parquet(folder.uri)
+    stamped = replace(receipt, newest_file_ms=_stamp_in_order(folder, receipt.newest_file_ms))
+    (folder / _RECEIPT).write_text(json.dumps(asdict(stamped)))
+
+
 def _with_end(rows: DataFrame, ended: bool) -> DataFrame:
     flagged = rows.withColumn(END, F.lit(False))
     if not ended:

@@ -34,9 +34,8 @@ class KeyedState:
         stored = self.run.folder / "seeds" / self.query
         stored.publish(lambda folder: initial.write.parquet(folder.uri))
         both = self.run.spark.readStream.schema(initial.schema).parquet(stored.uri).unionByName(stream)
-        self.run.drain(
-            fold_groups(both, self.keys, self.folds).writeStream.outputMode("update").format("noop"), self.query
-        )
+        totals = fold_groups(both, self.keys, self.folds)
+        self.run.drain(totals.writeStream.outputMode("update").format("noop"), self.query)
 
     def read(self) -> DataFrame:
         """The saved state as a table, without running the query."""

@@ -69,6 +69,5 @@ def process_with_timers(
     ticks = known_keys.withColumns({"_time_ms": F.lit(batch.watermark_ms).cast("long"), "_is_event": F.lit(False)})
     machine = Machine(process.step, ["_time_ms", "_is_event", *process.inputs], f"array<struct<{process.columns}>>")
     timeline = events.unionByName(ticks, allowMissingColumns=True)
-    return continue_scan(
-        batch, timeline, keys, ["_time_ms", "_is_event", row_id], machine, name
-    ).select(*keys, F.inline(OUTPUT))
+    reactions = continue_scan(batch, timeline, keys, ["_time_ms", "_is_event", row_id], machine, name)
+    return reactions.select(*keys, F.inline(OUTPUT))
