@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from fractions import Fraction
 
@@ -9,13 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, expected_rows
+from tests.support import as_tuples, assert_same_rows, expected_rows
 from tidemill.graph import bipartite, generators, ranking, similarity, triangles
 from tidemill.graph.communities import attenuated_labels
 from tidemill.graph.components import connected_components
 from tidemill.graph.paths import distances_from
 from tidemill.graph.structure import both_ways, degrees, reduce_edges, simple_undirected, subgraph
-from tidemill.jobs.graphs.cohesion import community_detection, jaccard_similarity, label_propagation
+from tidemill.jobs.graphs.cohesion import community_detection, jaccard_similarity, label_propagation, triangle_listing
 
 
 @pytest.fixture(scope="module")
@@ -84,6 +85,12 @@ def test_similarity_with_a_hub_cut_into_tiles(spark, awkward, tiny_slices):
     assert_same_rows(jaccard_similarity(spark, awkward), expected_rows("jaccard_similarity", awkward))
 
 
+def test_triangles_in_all_six_orders(spark, awkward):
+    once = as_tuples(expected_rows("triangle_listing", awkward))
+    expected = [(*order, arcs) for *corners, arcs in once for order in itertools.permutations(corners)]
+    assert_same_rows(triangle_listing(spark, awkward, permute=True), expected)
+
+
 def test_projection_through_a_vertex_larger_than_a_tile(spark):
     pairs = bipartite.project(spark.range(600).withColumn("fan", F.lit("ann")), via="fan", onto="id")
     assert tuple(pairs.agg(F.count("*"), F.count_distinct("a.id", "b.id")).first()) == (math.comb(600, 2),) * 2

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import defaultdict
 
@@ -14,6 +15,7 @@ from tidemill.functions.temporal import epoch_ms, from_epoch_ms
 from tidemill.operators.collect import joined_list
 from tidemill.operators.folds import FIRST, LAST, MAX, MIN, SUM, fold_groups
 from tidemill.operators.frames import TimeFrame, with_frame_totals
+from tidemill.operators.machines import delta_trigger
 from tidemill.operators.ordered import Ordered, earlier, lag, later, lead, overall, remaining, row_number, running
 from tidemill.operators.ranking import descending, top_per_key, with_ranks
 from tidemill.operators.scan import Machine, scan
@@ -128,6 +130,12 @@ def test_scan_equals_a_loop(rows, forgets, either_slicing):
     assert_same_rows(scanned.select("id", "output"), expected)
 
 
+def test_a_delta_trigger_measures_from_the_last_firing(spark):
+    track = spark.createDataFrame(enumerate([[0, 0], [3, 4], [6, 8], [3, 4], [0, 0]]), "id int, position array<int>")
+    fired = scan(Ordered.by(track, [], ["id"]), delta_trigger("position", math.dist, threshold=5))
+    assert_same_rows(fired.select("id", "output"), [(2, 10.0), (4, 10.0)])
+
+
 def test_sessions_merge_events_that_touch(spark, either_slicing):
     times = {"a": [1, 10], "b": [1, 3, 5], "c": [6, 11], "d": [0, 3, 3, 6, 9, 13]}
     events = spark.createDataFrame(

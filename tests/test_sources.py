@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tests.awkward_tables import TEXTS
 from tests.support import assert_same_rows, expected_rows
+from tidemill.jobs.shop.order_files import order_csv_import
 from tidemill.jobs.warehouse.publishing import catalog_view_report
 from tidemill.session import using_settings
 from tidemill.sources import catalog, kafka
 from tidemill.sources.database import DatabaseTable, embedded_database
 from tidemill.sources.formats import CSV, JSON_LINES, ORC, delimited
-from tidemill.sources.lines import read_text_files
+from tidemill.sources.lines import read_numbered_lines
 from tidemill.sources.partitioned import DEFAULT_PARTITION, PartitionedTable
 from tidemill.storage import RollingPaths, SharedPath, scratch_path, shared_root
 
@@ -44,13 +45,25 @@ def test_formats_lose_nothing(spark, file_format):
     assert_same_rows(file_format.store(rows), rows)
 
 
-def test_files_are_chosen_by_patterns(spark, tmp_path):
-    (tmp_path / "old").mkdir()
-    for name in ("a.csv", "a.csv.tmp", "acsv", "old/b.csv"):
-        (tmp_path / name).write_text(name)
-    assert_same_rows(
-        read_text_files(spark, [str(tmp_path)], include=["**/?.csv*"], exclude=["**.tmp", "**/old/*"]), [("a.csv",)]
-    )
+def test_chosen_files_are_numbered_across_their_splits(spark, tmp_path, tiny_slices):
+    landing = tmp_path / "a b+c"
+    (landing / "old").mkdir(parents=True)
+    for name in ("a.csv", "é.csv", "a.csv.tmp", "acsv", "old/b.csv"):
+        (landing / name).write_text("".join(f"line {number}\n" for number in range(1, 31)))
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": 100}):
+        lines = read_numbered_lines(spark, str(landing), include=["**.csv*"], exclude=["**.tmp", "old/*"])
+    expected = [(name, number, f"line {number}") for name in ("a.csv", "é.csv") for number in range(1, 31)]
+    assert_same_rows(lines, [(seq, *line) for seq, line in enumerate(expected, start=1)])
+
+
+def test_rejected_lines_keep_their_path_and_number(spark, tmp_path):
+    (tmp_path / "landing" / "orders").mkdir(parents=True)
+    # The last line is malformed on purpose.
+    lines = ["user_id,product,amount,ts", "# note", "1,tea,2,2024-03-04 00:00:00", "1,tea,two,2024-03-04 00:00:00"]
+    (tmp_path / "landing" / "orders" / "a.csv").write_text("\n".join(lines))
+    result = order_csv_import(spark, "unused", landing=str(tmp_path / "landing"), rejects=str(tmp_path / "rejects"))
+    assert_same_rows(result.select("accepted", "amount"), [(True, 2), (False, None)])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "rejects")).drop("seq"), [("orders/a.csv", 4, lines[3])])
 
 
 def test_overwriting_partitions_is_repeatable(spark):

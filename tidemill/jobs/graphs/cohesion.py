@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.functions.columns import record
 from tidemill.functions.numbers import pairs_among
 from tidemill.graph import census, communities, similarity, triangles
 from tidemill.graph.structure import VERTEX, both_ways, simple_directed, simple_undirected
@@ -20,13 +22,19 @@ def _read_links(spark: SparkSession, data_dir: str, edges: str | None) -> DataFr
 
 
 def triangle_listing(
-    spark: SparkSession, data_dir: str, *, edges: str | None = None, output: str | None = None
+    spark: SparkSession, data_dir: str, *, edges: str | None = None, permute: bool = False, output: str | None = None
 ) -> DataFrame:
-    """List every triangle once, with the number of directed edges among its corners, into CSV files."""
+    """List every triangle, with the number of directed edges among its corners, into CSV files.
+
+    A triangle appears once with its corners sorted or, with ``permute``, in all six orders.
+    """
     found = triangles.triangles(triangles.orient_by_degree(_read_links(spark, data_dir, edges)))
-    corners = [F.sort_array("corners")[index].alias(f"vertex_{letter}") for index, letter in enumerate("abc")]
     arc_count = sum(F.bit_count(F.col("arcs")[side]) for side in range(3)).alias("arc_count")
-    return CSV.store(found.select(*corners, arc_count), output)
+    counted = found.select(F.sort_array("corners").alias("corners"), arc_count)
+    corners = [F.col("corners")[index] for index in range(3)]
+    orders = itertools.permutations(corners) if permute else [corners]
+    listed = F.inline(F.array(*[record(vertex_a=a, vertex_b=b, vertex_c=c) for a, b, c in orders]))
+    return CSV.store(counted.select(listed, "arc_count"), output)
 
 
 def local_clustering(spark: SparkSession, data_dir: str, *, edges: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from tidemill.operators.folds import SUM
 from tidemill.plans.lineage import materialize
 from tidemill.plans.sizing import spread_few_files
 from tidemill.sources.formats import PARQUET
-from tidemill.sources.lines import matches_glob, parse_csv_lines, read_loaded_lines
+from tidemill.sources.lines import matches_glob, parse_csv_lines, read_loaded_lines, read_numbered_lines
 from tidemill.streaming.microbatch import MicroBatch
 from tidemill.streaming.options import StreamOptions
 from tidemill.streaming.run import StreamRun
@@ -26,6 +26,7 @@ def order_csv_import(
     spark: SparkSession,
     data_dir: str,
     *,
+    landing: str | None = None,
     include: Sequence[str] = ("orders/**",),
     exclude: Sequence[str] = ("**.tmp",),
     output: str | None = None,
@@ -33,19 +34,22 @@ def order_csv_import(
 ) -> DataFrame:
     """Load order files into a typed table and set malformed lines aside, with their path and line number.
 
-    Headers, empty lines and comments are skipped. The result says of every other line what became of it.
+    The files are those in ``file_lines``, or in a landing folder. Headers, empty lines and comments are
+    skipped. The result says of every other line what became of it.
     """
-    line = F.col("line_text")
-    lines = read_loaded_lines(spark, data_dir, include, exclude).where(
-        (F.col("line_no") != 1) & (line != "") & ~line.startswith("#")
-    )
-    typed = parse_csv_lines(spread_few_files(lines), ORDER_SCHEMA, "order")
-    parsed = materialize(typed.withColumn("line_text", F.when(~present("order"), line)))
+    if landing:
+        lines = read_numbered_lines(spark, landing, include, exclude)
+    else:
+        lines = spread_few_files(read_loaded_lines(spark, data_dir, include, exclude))
+    text = F.col("line_text")
+    records = lines.where((F.col("line_no") != 1) & (text != "") & ~text.startswith("#"))
+    typed = parse_csv_lines(records, ORDER_SCHEMA, "order")
+    parsed = materialize(typed.withColumn("line_text", F.when(~present("order"), text)))
+
     accepted = PARQUET.store(parsed.where(present("order")).select("seq", "order.*"), output)
     rejected = PARQUET.store(parsed.where(~present("order")).drop("order"), rejects)
-    return accepted.select("seq", F.lit(True).alias("accepted"), *accepted.drop("seq").columns).unionByName(
-        rejected.select("seq", F.lit(False).alias("accepted")), allowMissingColumns=True
-    )
+    loaded = accepted.select("seq", F.lit(True).alias("accepted"), *accepted.drop("seq").columns)
+    return loaded.unionByName(rejected.select("seq", F.lit(False).alias("accepted")), allowMissingColumns=True)
 
 
 def order_window_report(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tidemill.functions.binary import dotted_address, unsigned_little_endian
 from tidemill.functions.columns import present
 from tidemill.jobs.topics.records import stream_topic
-from tidemill.operators.scan import OUTPUT, Machine
+from tidemill.operators.machines import transition_checker
+from tidemill.operators.scan import OUTPUT
 from tidemill.sources.avro import TaggedRecord
 from tidemill.sources.formats import CSV
 from tidemill.sources.tables import watch_table
@@ -38,18 +39,6 @@ USER_RECORD = TaggedRecord(
 )
 
 
-def follow_protocol(state: str | None, event: str) -> tuple[str | None, str | None]:
-    """The next state, and the state in which the event was found if it is not allowed there.
-
-    The initial state is ``None``, so that nothing is stored for an address between two runs.
-    """
-    found = state or INITIAL
-    reached = TRANSITIONS.get((found, event))
-    if reached is None:
-        return state, found
-    return (None if reached == INITIAL else reached), None
-
-
 def parse_network_events(records: DataFrame) -> DataFrame:
     """The messages that are two little-endian 32-bit integers: an address and a known event type."""
     event_type = F.get(F.lit(list(EVENT_TYPES)), unsigned_little_endian("payload", 4, 4).try_cast("int"))
@@ -69,7 +58,7 @@ def state_machine_alerts(
 ) -> DataFrame:
     """Follow each network address through a protocol, and alert on every event that its state does not allow."""
     run = StreamRun(spark, stream)
-    protocol = Machine(follow_protocol, ["event_type"], "string")
+    protocol = transition_checker("event_type", TRANSITIONS, INITIAL)
 
     def alerts(batch: MicroBatch) -> DataFrame:
         violations = continue_scan(batch, parse_network_events(batch.rows()), ["address"], ["seq"], protocol)

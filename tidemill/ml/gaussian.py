@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.vectors import subtract
 from tidemill.ml.moments import as_matrix, mean_vectors, second_moments
-from tidemill.plans.sizing import pin_small
+from tidemill.plans.sizing import collect_small, pin_small
 
 # Eigenvalues up to this share of the largest count as zero.
 _RANK_TOLERANCE = 1e-9
@@ -50,9 +50,9 @@ def fit_gaussians(points: DataFrame, vector: str, label: str, dimensions: int) -
 
 def best_class(points: DataFrame, vector: str, models: DataFrame) -> DataFrame:
     """Add ``predicted_class``, the lowest label with the highest density, and that ``log_density``."""
-    fitted = [
-        (row.label, np.array(row.mean), np.array(row.whitening), row.log_scale) for row in sorted(models.collect())
-    ]
+    dimensions = models.agg(F.max(F.size("mean"))).first()[0] or 1
+    stored = collect_small(models, _MAX_MODEL_VALUES // dimensions**2).sort_by("label").to_pylist()
+    fitted = [(row["label"], np.array(row["mean"]), np.array(row["whitening"]), row["log_scale"]) for row in stored]
     shared = points.sparkSession.sparkContext.broadcast(fitted)
 
     @F.arrow_udf("predicted_class int, log_density double")

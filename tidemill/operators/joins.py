@@ -126,6 +126,7 @@ def range_join(points: DataFrame, ranges: DataFrame, value: Column, first: Colum
 
     length = last.cast("double") - first + 1
     graded = ranges.where(first <= last).withColumn("_grid", F.least(F.ceil(F.log2(length)), F.lit(63)).cast("int"))
+    # There are at most 64 grids.
     grids = [grid for (grid,) in graded.select("_grid").distinct().collect()]
     filed = graded.withColumn("_bin", F.explode(F.sequence(bin_of(first), bin_of(last))))
     seeking = points.withColumn("_grid", F.explode(F.lit(grids).cast("array<int>"))).withColumn("_bin", bin_of(value))

@@ -7,13 +7,12 @@ key is cut into tiles that separate tasks join (fragment and replicate).
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tidemill.functions.columns import all_of, present, sum_or_zero
+from tidemill.functions.columns import all_of, present
 from tidemill.plans.sizing import max_slices, min_slice_rows, pin_small
 
 # Comparing a pair costs far less than shuffling a row, so a task is worth this many pairs per row.
@@ -48,28 +47,29 @@ def tiled_join(
 
 
 def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str], splits_right: bool) -> DataFrame | None:
-    """For each key with more than a task's share of the pairs, the number of ``_rows`` and ``_columns`` of tiles."""
+    """For the keys with the most pairs, the number of ``_rows`` and ``_columns`` of tiles.
+
+    ``None`` says that a plain join will do: no key needs tiles, and there are not many more pairs than rows.
+    """
     spark, observation = left.sparkSession, Observation()
-    height, width = (
-        side.groupBy(*keys).agg(F.count("*").alias(name)) for side, name in ((left, "_height"), (right, "_width"))
-    )
-    pairs = F.col("_height").cast("double") * F.col("_width")
-    sized = height.join(width, list(keys)).observe(
-        observation, sum_or_zero(pairs).alias("total"), F.max(pairs).alias("most")
-    )
+    heights = left.groupBy(*keys).agg(F.count("*").alias("_height"))
+    widths = right.groupBy(*keys).agg(F.count("*").alias("_width"))
+    height, width = F.col("_height").cast("double"), F.col("_width")
+    pairs = height * width
+    totals = F.sum(pairs).alias("pairs"), F.max(pairs).alias("most"), F.sum(height + width).alias("rows")
+    sized = heights.join(widths, list(keys)).observe(observation, *totals)
     heaviest = pin_small(sized.orderBy(pairs.desc()).limit(max_slices(spark)), max_slices(spark))
     if heaviest.isEmpty():
         return None
-    share = max(_PAIRS_PER_ROW * min_slice_rows(spark), math.ceil(observation.get["total"] / max_slices(spark)))
-    if observation.get["most"] <= share:
+
+    work = observation.get
+    share = max(_PAIRS_PER_ROW * min_slice_rows(spark), work["pairs"] / max_slices(spark))
+    if work["most"] <= share and work["pairs"] <= max(share, _PAIRS_PER_ROW * work["rows"]):
         return None
     tiles = F.ceil(pairs / share)
-    square = F.ceil(F.sqrt(tiles * F.col("_height") / F.col("_width")))
-    rows = F.least(tiles, square) if splits_right else tiles
-    grids = heaviest.where(tiles > 1).select(
-        *keys, rows.cast("int").alias("_rows"), F.ceil(tiles / rows).cast("int").alias("_columns")
-    )
-    return F.broadcast(grids)
+    rows = F.least(tiles, F.ceil(F.sqrt(tiles * height / width))) if splits_right else tiles
+    shape = rows.cast("int").alias("_rows"), F.ceil(tiles / rows).cast("int").alias("_columns")
+    return F.broadcast(heaviest.select(*keys, *shape))
 
 
 def _place(side: DataFrame, grids: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:

@@ -13,8 +13,12 @@ from pyspark.sql.types import DataType, IntegerType, IntegralType, StructType, T
 from tidemill.functions.columns import ColumnLike, all_of, any_of, as_column, once, present
 from tidemill.functions.temporal import parse_time
 from tidemill.functions.text import csv_fields, parse_integer, parse_natural, split_exactly
+from tidemill.operators.folds import MAX
+from tidemill.operators.ordered import Ordered, lag, row_number, running
+from tidemill.plans.lineage import materialize
 from tidemill.session import prepare
 from tidemill.sources.tables import read_table
+from tidemill.storage import SharedPath
 
 _WILDCARDS = {"**": ".*", "*": "[^/]*", "?": "[^/]"}
 
@@ -39,22 +43,36 @@ def read_loaded_lines(
     return read_table(spark, data_dir, "file_lines").where(is_chosen("file_path", include, exclude))
 
 
-def read_text_files(
-    spark: SparkSession,
-    paths: Sequence[str],
-    streaming: bool = False,
-    include: Sequence[str] = (),
-    exclude: Sequence[str] = (),
-) -> DataFrame:
-    """The ``line_text`` of the files under the paths, once or as they appear. Compression goes by extension.
-
-    Patterns apply to a file's whole address; files that they rule out are not opened.
-    """
+def read_text_files(spark: SparkSession, paths: Sequence[str], streaming: bool = False) -> DataFrame:
+    """The ``line_text`` of all files under the paths, once or as they appear. Compression goes by extension."""
     if not paths:
         raise ValueError("at least one input path is needed")
     reader = (prepare(spark).readStream if streaming else prepare(spark).read).option("recursiveFileLookup", True)
-    wanted = is_chosen("_metadata.file_path", include or ["**"], exclude) if include or exclude else F.lit(True)
-    return reduce(DataFrame.union, [reader.text(path).where(wanted) for path in paths]).toDF("line_text")
+    return reduce(DataFrame.union, map(reader.text, paths)).toDF("line_text")
+
+
+def read_numbered_lines(
+    spark: SparkSession, folder: str, include: Sequence[str], exclude: Sequence[str] = ()
+) -> DataFrame:
+    """The chosen files of a folder like rows of ``file_lines``, with their relative path and line numbers.
+
+    Files that the patterns rule out are not opened. A large file is still read, and numbered, by many tasks.
+    ``seq`` counts all lines by path and line.
+    """
+    root = SharedPath(spark, folder).qualified().rstrip("/")
+    address = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = prepare(spark).read.text(folder, recursiveFileLookup=True).select(
+        F.substr(address, F.lit(len(root) + 2)).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line_text"),
+    )
+    chosen = lines.where(is_chosen("file_path", include, exclude))
+    # Stored, so that every later pass sees the same ids.
+    read = materialize(chosen.withColumn("place", F.monotonically_increasing_id()))
+    numbered = Ordered.by(read, [], ["file_path", "block", "place"]).add(seq=row_number(), before=lag("file_path"))
+    opens_file = F.when(~F.col("file_path").eqNullSafe(F.col("before")), F.col("seq"))
+    line_no = (F.col("seq") - F.col("first_seq") + 1).alias("line_no")
+    return numbered.add(first_seq=running(MAX, opens_file)).rows.select("seq", "file_path", line_no, "line_text")
 
 
 def read_lines(spark: SparkSession, data_dir: str, folder: str, path: str | None = None) -> DataFrame:

@@ -73,10 +73,12 @@ class StreamRun:
     def checkpoint(self, query: str = _MAIN) -> str:
         return (self.folder / "checkpoint" / query).uri
 
-    def drain(self, writer: DataStreamWriter, query: str = _MAIN, interval: str | None = None) -> None:
+    def drain(
+        self, writer: DataStreamWriter, query: str = _MAIN, interval: str | None = None, min_tasks: int = 1
+    ) -> None:
         """Run a query until it has committed all available input, optionally one batch per ``interval``."""
         triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with using_settings(self.spark, {"spark.sql.shuffle.partitions": self._parallelism()}):
+        with using_settings(self.spark, {"spark.sql.shuffle.partitions": self._parallelism(min_tasks)}):
             running = triggered.option("checkpointLocation", self.checkpoint(query)).start()
         try:
             if interval:
@@ -86,11 +88,11 @@ class StreamRun:
         finally:
             running.stop()
 
-    def _parallelism(self) -> int:
+    def _parallelism(self, min_tasks: int) -> int:
         """The cluster's width, or less for a replay that is known to be small and to end with this run."""
         width = task_count(self.spark)
         if self.options.ends_input and self._tasks_for_replays:
-            width = min(width, self._tasks_for_replays)
+            width = min(width, max(self._tasks_for_replays, min_tasks))
         return self.options.parallelism or width
 
     def append(
@@ -116,7 +118,9 @@ class StreamRun:
             with MicroBatch(number, connected, named, state, self.folder / "late" / query) as batch:
                 step(batch)
 
-        self.drain(connect(named).writeStream.foreachBatch(run_step), query)
+        # A step may turn few rows into many, so it always gets all cores.
+        cores = self.spark.sparkContext.defaultParallelism
+        self.drain(connect(named).writeStream.foreachBatch(run_step), query, min_tasks=cores)
 
     def append_each(
         self, sources: Sources, step: Callable[[MicroBatch], DataFrame], sink: Sink | None = None
