@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 MIN_SLICE_ROWS = "spark.tidemill.minSliceRows"
 MAX_BROADCAST_BYTES = "spark.tidemill.maxBroadcastBytes"
 
-_DEFAULT_MIN_SLICE_ROWS = 100_000
+_DEFAULT_MIN_SLICE_ROWS = 50_000
 _DEFAULT_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _SLICES_PER_TASK = 4
 
@@ -39,7 +39,7 @@ def slice_rows(spark: SparkSession, total_rows: int) -> int:
 
 def tasks_for(spark: SparkSession, total_rows: int) -> int:
     """A number of partitions that keeps the cluster busy without starting tasks for a few rows."""
-    worthwhile = math.ceil(_SLICES_PER_TASK * total_rows / min_slice_rows(spark))
+    worthwhile = math.ceil(2 * total_rows / min_slice_rows(spark))
     return max(1, min(task_count(spark), worthwhile))
 
 
