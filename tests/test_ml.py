@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer
 
 from tests.support import assert_same_rows, tables_folder
@@ -42,7 +42,9 @@ def test_a_line_needs_two_distinct_positions(spark):
     assert_same_rows(fit_line(points, "x", "y"), [(None, None, 3, None)])
 
 
-def test_the_scaler_is_a_pipeline_stage(spark):
+def test_the_scaler_is_a_pipeline_stage_that_can_be_saved(spark, tmp_path):
     points = spark.createDataFrame([([1.0, 0.1],), ([3.0, 0.1],), ([5.0, 0.1],)], "v array<double>")
-    pipeline = Pipeline(stages=[Scaler("v"), SQLTransformer(statement="SELECT v[0], v[1] FROM __THIS__")])
-    assert_same_rows(pipeline.fit(points).transform(points), [(-1.0, 0.0), (0.0, 0.0), (1.0, 0.0)])
+    stages = [Scaler(inputCol="v", outputCol="z"), SQLTransformer(statement="SELECT z[0], z[1] FROM __THIS__")]
+    Pipeline(stages=stages).fit(points).save(str(tmp_path / "model"))
+    loaded = PipelineModel.load(str(tmp_path / "model"))
+    assert_same_rows(loaded.transform(points), [(-1.0, 0.0), (0.0, 0.0), (1.0, 0.0)])

@@ -77,6 +77,13 @@ def test_a_batch_that_fails_after_writing_is_neither_lost_nor_doubled(spark, opt
     assert_same_rows(run.append_each(source, totals).select("total"), [(total,) for total in range(1, 10)])
 
 
+def test_another_jobs_output_is_not_mistaken_for_ones_own(spark, options, tmp_path):
+    for _ in range(2):
+        StreamRun(spark, options).sink(path=str(tmp_path / "out"))
+    with pytest.raises(FileExistsError, match="not an output of the job"):
+        StreamRun(spark).sink(path=str(tmp_path / "out"))
+
+
 def test_only_the_last_two_versions_of_state_are_kept(spark, options):
     run = StreamRun(spark, replace(options, batches=4, final=False))
     run.append_each(run.stream(timed(spark, range(8))), totals)

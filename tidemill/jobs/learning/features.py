@@ -10,6 +10,7 @@ from tidemill.ml.moments import mean_vectors, second_moments
 from tidemill.ml.scaler import Scaler, ScalerModel
 from tidemill.sources.formats import PARQUET
 from tidemill.sources.tables import read_table, watch_table
+from tidemill.storage import SharedPath
 from tidemill.streaming.options import StreamOptions
 from tidemill.streaming.run import StreamRun
 
@@ -28,13 +29,17 @@ def feature_scaler(
     A model that exists already is used as it is, so a resumed job scales new points like the earlier ones.
     """
     run = StreamRun(spark, stream)
-    fitted = Scaler("features").fit(usable_features(read_table(spark, data_dir, "feature_points")))
-    saved = run.sink("model", path=model).path
-    saved.publish(lambda folder: PARQUET.write(fitted.table, folder.uri))
+    columns = {"inputCol": "features", "outputCol": "standardised"}
 
-    loaded = ScalerModel(PARQUET.read(spark, saved.uri, fitted.table.schema), "features")
+    def fit_and_save(folder: SharedPath) -> None:
+        fitted = Scaler(**columns).fit(usable_features(read_table(spark, data_dir, "feature_points")))
+        PARQUET.write(fitted.to_rows(spark), folder.uri)
+
+    saved = SharedPath(spark, model) if model else run.folder / "model"
+    saved.publish(fit_and_save)
+    loaded = ScalerModel.from_rows(spark.read.parquet(saved.uri), **columns)
     scaled = loaded.transform(usable_features(watch_table(spark, data_dir, "feature_points")))
-    values = scaled.select("point_id", F.posexplode("features").alias("position", "scaled"))
+    values = scaled.select("point_id", F.posexplode("standardised").alias("position", "scaled"))
     return run.append(values.select("point_id", (F.col("position") + 1).alias("feature_no"), "scaled"))
 
 

@@ -1,46 +1,62 @@
 """Standardising features to mean 0 and deviation 1, as stages of a ``pyspark.ml`` pipeline.
 
-MLlib's own scaler wants its vector type and stores its model in a format of its own. This one works
-on plain arrays, and its model is a table.
+MLlib's own scaler wants its vector type. This one works on plain arrays, and its model can also be kept as a table.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCol, HasOutputCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.vectors import subtract
 from tidemill.ml.moments import position_statistics
 
 
-class ScalerModel(Model):
-    """Replaces a vector column by its standardised form; a position that never varied becomes 0."""
+class ScalerModel(Model, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Standardises a vector column of a table or a stream. A position that never varied becomes 0."""
 
-    def __init__(self, table: DataFrame, vector: str):
-        """``table`` has one row per position of the vector, with its ``mean`` and ``deviation``."""
+    means = Param(Params._dummy(), "means", "the mean of each position", TypeConverters.toListFloat)
+    deviations = Param(Params._dummy(), "deviations", "the deviation of each position", TypeConverters.toListFloat)
+
+    def __init__(self, **params: object):
         super().__init__()
-        self.table = table
-        self._vector = vector
+        self._set(**params)
+
+    @classmethod
+    def from_rows(cls, table: DataFrame, **params: object) -> ScalerModel:
+        """The model in a table of one row per ``position`` of the vector, with its ``mean`` and ``deviation``."""
+        rows = sorted(table.select("position", "mean", "deviation").collect())
+        return cls(means=[row.mean for row in rows], deviations=[row.deviation for row in rows], **params)
+
+    def to_rows(self, spark: SparkSession) -> DataFrame:
+        positions = spark.range(0, len(self.getOrDefault(self.means)), numPartitions=1)
+        position = F.col("id").cast("int")
+        values = [F.get(self._literal(param), position) for param in (self.means, self.deviations)]
+        return positions.select(position, *values).toDF("position", "mean", "deviation")
+
+    def _literal(self, param: Param) -> Column:
+        return F.lit(self.getOrDefault(param)).cast("array<double>")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        positions = sorted(self.table.select("position", "mean", "deviation").collect())
-        means = F.lit([row.mean for row in positions]).cast("array<double>")
-        deviations = F.lit([row.deviation for row in positions]).cast("array<double>")
         scaled = F.zip_with(
-            subtract(self._vector, means),
-            deviations,
+            subtract(self.getInputCol(), self._literal(self.means)),
+            self._literal(self.deviations),
             lambda offset, deviation: F.when(deviation > 0, offset / deviation).otherwise(0.0),
         )
-        return dataset.withColumn(self._vector, scaled)
+        return dataset.withColumn(self.getOutputCol(), scaled)
 
 
-class Scaler(Estimator):
+class Scaler(Estimator, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
     """Fits the mean and the sample deviation of every position of a vector column."""
 
-    def __init__(self, vector: str):
+    def __init__(self, **params: object):
         super().__init__()
-        self._vector = vector
+        self._set(**params)
 
     def _fit(self, dataset: DataFrame) -> ScalerModel:
-        return ScalerModel(position_statistics(dataset, self._vector), self._vector)
+        statistics = position_statistics(dataset, self.getInputCol())
+        return ScalerModel.from_rows(statistics, inputCol=self.getInputCol(), outputCol=self.getOutputCol())

@@ -25,6 +25,7 @@ from tidemill.streaming.state import StateFolder
 Sources = Source | Mapping[str, Source]
 
 _MAIN = "main"
+_OWNER = "_job.txt"
 
 
 class StreamRun:
@@ -67,8 +68,19 @@ class StreamRun:
         return StreamRun(self.spark, stopping), StreamRun(self.spark, half)
 
     def sink(self, name: str = _MAIN, file_format: FileFormat = PARQUET, path: str | None = None) -> Sink:
-        """An output at ``path``, or else under the job's folder."""
-        return Sink(SharedPath(self.spark, path) if path else self.folder / "output" / name, file_format)
+        """An output at ``path``, or else under the job's folder.
+
+        A sink skips the batches that it holds already, so one that another job has written to is refused.
+        """
+        if not path:
+            return Sink(self.folder / "output" / name, file_format)
+        target, job = SharedPath(self.spark, path), self.folder.qualified()
+        owner = target / _OWNER
+        if not target.children():
+            owner.publish(lambda file: file.write_text(job))
+        if not owner.exists() or owner.read_text() != job:
+            raise FileExistsError(f"{path} is not an output of the job in {job}")
+        return Sink(target, file_format)
 
     def checkpoint(self, query: str = _MAIN) -> str:
         return (self.folder / "checkpoint" / query).uri
