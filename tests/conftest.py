@@ -6,20 +6,31 @@ from tests.awkward_tables import AwkwardTables
 from tidemill.plans.sizing import MIN_SLICE_ROWS
 from tidemill.session import build_session, using_settings
 
+# On tables this small, the time goes into compiling code and into bookkeeping files, not into rows.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_FEWER_FILES = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
-    # On tables this small, quick compilation pays more than fast code.
-    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}"
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "2",
+        "spark.sql.ui.explainMode": "simple",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": java_options,
+        "spark.driver.extraJavaOptions": f"{_QUICK_JVM} -Dderby.system.home={folder}",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", settings | _FEWER_FILES)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -16,9 +16,9 @@ from tidemill.plans.lineage import Snapshots, materialize
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """Each vertex's ``component_id``, the smallest id in its component, and ``component_size``."""
     merges: list[DataFrame] = []
-    remaining = edges
+    remaining, snapshots = edges, Snapshots()
     while True:
-        links, measured = Snapshots().save(simple_undirected(remaining).select("src", "dst"), links=F.count("*"))
+        links, measured = snapshots.save(simple_undirected(remaining).select("src", "dst"), links=F.count("*"))
         if not measured["links"]:
             break
         merges.append(materialize(_leaders(links, seed=len(merges))))

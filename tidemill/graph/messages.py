@@ -67,7 +67,7 @@ def routes_along(edges: DataFrame, vertices: DataFrame) -> Iterator[Routes]:
         lane = F.pmod(F.hash("dst"), F.coalesce("_lanes", F.lit(1)))
         routes = routes.join(hubs, "src", "left").withColumn("_lane", lane).drop("_lanes")
         keys.append("_lane")
-    tasks = tasks_for(spark, total)
+    tasks = max(tasks_for(spark, total), 2)
     # Sizes and skew are settled here, so there is nothing to adapt to, and every step can reuse the
     # partitioning and the generated code of the one before.
     fixed_plan = {

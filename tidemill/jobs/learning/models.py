@@ -9,7 +9,7 @@ from tidemill.functions.columns import all_of
 from tidemill.functions.numbers import is_finite
 from tidemill.jobs.learning.features import FEATURE_COUNT, usable_features
 from tidemill.ml.gaussian import best_class, fit_gaussians
-from tidemill.ml.kmeans import fit_centroids, nearest_cluster
+from tidemill.ml.kmeans import as_table, fit_centroids, nearest_cluster
 from tidemill.ml.regression import fit_line, predict_then_learn
 from tidemill.sources.formats import CSV, PARQUET
 from tidemill.sources.tables import read_table
@@ -41,10 +41,12 @@ def kmeans_clusters(
     fitted = fit_centroids(placed, _PLANE, start, iterations)
 
     assigned = PARQUET.store(placed.withColumn("cluster_no", nearest_cluster(_PLANE, fitted)), output)
-    numbered = [(number, *centroid) for number, centroid in enumerate(fitted, start=1)]
-    model = spark.createDataFrame(numbered, "cluster_no int, centroid_x double, centroid_y double").coalesce(1)
     sizes = assigned.groupBy("cluster_no").agg(F.count("*").alias("point_count"))
-    return model.join(sizes, "cluster_no", "left").fillna(0, "point_count")
+    return (
+        as_table(spark, fitted, ["centroid_x", "centroid_y"])
+        .join(sizes, "cluster_no", "left")
+        .fillna(0, "point_count")
+    )
 
 
 def linear_regression(

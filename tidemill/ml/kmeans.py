@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Centroids = list[tuple[float, ...]]
@@ -12,17 +13,23 @@ Centroids = list[tuple[float, ...]]
 
 def nearest_cluster(coordinates: Sequence[str], centroids: Centroids) -> Column:
     """The number, from 1, of the nearest centroid; the lowest of equally near ones."""
-    distances = F.array(
-        *[
-            sum(
-                (F.col(name) - value) * (F.col(name) - value) for name, value in zip(coordinates, centroid, strict=True)
-            )
-            for centroid in centroids
-        ]
-    ).cast("array<double>")
+
+    def squared_distance(centroid: tuple[float, ...]) -> Column:
+        offsets = [F.col(name) - value for name, value in zip(coordinates, centroid, strict=True)]
+        return sum(offset * offset for offset in offsets)
+
+    distances = F.array(*map(squared_distance, centroids)).cast("array<double>")
     return F.array_position(distances, F.array_min(distances)).cast("int")
 
 
+def as_table(spark: SparkSession, centroids: Centroids, columns: Sequence[str]) -> DataFrame:
+    """One row per centroid, with its ``cluster_no``."""
+    table = {"cluster_no": pa.array(range(1, len(centroids) + 1), pa.int32())}
+    for axis, column in enumerate(columns):
+        table[column] = pa.array([centroid[axis] for centroid in centroids], pa.float64())
+    return spark.createDataFrame(pa.table(table))
+
+
 def fit_centroids(points: DataFrame, coordinates: Sequence[str], start: Centroids, iterations: int) -> Centroids:
     """Move each centroid to the mean of its points, a number of times. One without points stays."""
     centroids = list(start)

@@ -19,7 +19,7 @@ from tidemill.plans.sizing import collect_small, max_slices, min_slice_rows, sli
 SLICE = "_slice"
 
 _SAMPLES_PER_SLICE = 32
-_MIN_GLOBAL_SLICE_ROWS = 1_000
+_MIN_GLOBAL_SLICE_ROWS = 500
 
 
 @dataclass(frozen=True)
