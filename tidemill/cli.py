@@ -48,6 +48,7 @@ def _add_options(parser: argparse.ArgumentParser, target: Callable, prefix: str
             parser.add_argument(name, help="the folder that holds the tables")
         elif kind is StreamOptions:
             _add_options(parser, StreamOptions, _STREAM_PREFIX)
+            parser.epilog = f"The --stream options: {inspect.getdoc(StreamOptions)}"
         elif name != "spark":
             required = parameter.default is parameter.empty
             parser.add_argument(
@@ -72,7 +73,12 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in find_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         command.add_argument(
             "--save", metavar="PATH", help="write the returned rows there as Parquet instead of showing some"

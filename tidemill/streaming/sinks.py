@@ -36,4 +36,5 @@ class Sink:
     def read(self, streaming: bool = False) -> DataFrame:
         """Everything committed, as a table or as the input of a further streaming job."""
         schema = StructType.fromJson(json.loads((self.path / _SCHEMA).read_text()))
-        return self.file_format.read(self.path.spark, (self.path / "batch-*").uri, schema, streaming)
+        all_batches = self.file_format.with_options(recursiveFileLookup="true")
+        return all_batches.read(self.path.spark, self.path.uri, schema, streaming)
