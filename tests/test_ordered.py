@@ -130,6 +130,15 @@ def test_scan_equals_a_loop(rows, forgets, either_slicing):
     assert_same_rows(scanned.select("id", "output"), expected)
 
 
+def test_a_machine_that_never_forgets_walks_through_all_slices(spark, tiny_slices):
+    def count(seen, _):
+        return (seen or 0) + 1, seen or 0
+
+    history = Ordered.by(spark.range(48), [], ["id"])
+    assert len(history.chains[0]) > 12
+    assert_same_rows(scan(history, Machine(count, ["id"], "long")), [(number, number) for number in range(48)])
+
+
 def test_a_delta_trigger_measures_from_the_last_firing(spark):
     track = spark.createDataFrame(enumerate([[0, 0], [3, 4], [6, 8], [3, 4], [0, 0]]), "id int, position array<int>")
     fired = scan(Ordered.by(track, [], ["id"]), delta_trigger("position", math.dist, threshold=5))

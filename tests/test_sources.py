@@ -50,6 +50,7 @@ def test_chosen_files_are_numbered_across_their_splits(spark, tmp_path, tiny_sli
     (landing / "old").mkdir(parents=True)
     for name in ("a.csv", "é.csv", "a.csv.tmp", "acsv", "old/b.csv"):
         (landing / name).write_text("".join(f"line {number}\n" for number in range(1, 31)))
+    (landing / "old" / "c.csv.gz").write_text("made up: not an archive, so opening it would fail")
     with using_settings(spark, {"spark.sql.files.maxPartitionBytes": 100}):
         lines = read_numbered_lines(spark, str(landing), include=["**.csv*"], exclude=["**.tmp", "old/*"])
     expected = [(name, number, f"line {number}") for name in ("a.csv", "é.csv") for number in range(1, 31)]

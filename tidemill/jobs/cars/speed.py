@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from functools import partial
 from operator import itemgetter
 
@@ -34,13 +34,16 @@ def track_top_speed(
     or a later time beats. They are sorted by time, so the first is the fastest.
     """
     baseline, contenders = state or (odometer, [])
-    place = bisect_left(contenders, time_ms, key=lambda contender: contender[0])
-    if place == len(contenders) or contenders[place][1] < speed:
-        unbeaten = bisect_left(contenders, True, hi=place, key=lambda contender: contender[1] < speed)
-        contenders[unbeaten:place] = [[time_ms, speed, seq]]
-    del contenders[: bisect_left(contenders, contenders[-1][0] - span_ms + 1, key=lambda contender: contender[0])]
+    time_of = itemgetter("time_ms")
+    place = bisect_left(contenders, time_ms, key=time_of)
+    if place == len(contenders) or contenders[place]["speed"] < speed:
+        first_beaten = bisect_left(contenders, True, hi=place, key=lambda contender: contender["speed"] < speed)
+        contenders[first_beaten:place] = [{"time_ms": time_ms, "speed": speed, "seq": seq}]
+    expired = bisect_right(contenders, time_of(contenders[-1]) - span_ms, key=time_of)
+    del contenders[:expired]
+
     if odometer - baseline > distance:
-        return [odometer, contenders], {"top_speed": contenders[0][1], "top_seq": contenders[0][2]}
+        return [odometer, contenders], {"top_speed": contenders[0]["speed"], "top_seq": contenders[0]["seq"]}
     return [baseline, contenders], None
 
 

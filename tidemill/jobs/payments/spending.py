@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.aggregates import approx_distinct
 from tidemill.functions.columns import one_if, or_zero, present
 from tidemill.functions.temporal import HOUR, MINUTE, window_last_ms, window_start
-from tidemill.operators.folds import MAX, SUM
+from tidemill.operators.folds import MAX, SUM, fold_groups
 from tidemill.operators.sessions import event_spans
 from tidemill.operators.windows import start_of, tumbling
 from tidemill.sources.catalog import register_table
@@ -20,7 +20,7 @@ from tidemill.streaming.options import StreamOptions
 from tidemill.streaming.run import StreamRun
 from tidemill.streaming.saved_state import KeyedState
 from tidemill.streaming.updating import latest_updates
-from tidemill.streaming.windows import RowWatermarks, close_sessions, fold_windows
+from tidemill.streaming.windows import RowWatermarks, close_sessions
 
 
 def hourly_spend(payments: DataFrame) -> DataFrame:
@@ -107,9 +107,8 @@ def late_spend_audit(
         stamped = batch.cache(watermarks.rows)
         batch.emit(run.sink("dropped"), stamped.where(is_dropped).select(*payments.columns))
         # No hour is ever forgotten, since a dropped payment is counted however late it comes.
-        fold_windows(
-            batch, stamped.withColumns(tallies), ["hour_start"], dict.fromkeys(tallies, SUM), F.lit(False), "hours"
-        )
+        counted = batch.with_state("hours", stamped.withColumns(tallies).select("hour_start", *tallies))
+        batch.save("hours", fold_groups(counted, ["hour_start"], dict.fromkeys(tallies, SUM)))
 
     run.process(run.stream(payments), audit)
     return run.table("hours")

@@ -62,16 +62,13 @@ def hour_to_day_windows(
     reported = "channel", "day_start", "active_hours", *sums, *peak
 
     def roll_up(batch: MicroBatch) -> DataFrame:
-        hour_over, day_over = (
-            batch.has_passed(window_last_ms(*window)) for window in (("hour_start", HOUR), ("day_start", DAY))
-        )
-        hours = fold_windows(
-            batch, batch.rows().withColumns(per_order), ["channel", "hour_start"], sums, hour_over, "hours"
-        )
+        arrived = batch.rows().withColumns(per_order)
+        hour_is_over = batch.has_passed(window_last_ms("hour_start", HOUR))
+        hours = fold_windows(batch, arrived, ["channel", "hour_start"], sums, hour_is_over, "hours").closed
+
         daily = {"active_hours": SUM, **sums, "peak": MIN}
-        days = fold_windows(
-            batch, hours.closed.withColumns(per_hour), ["channel", "day_start"], daily, day_over, "days"
-        )
+        day_is_over = batch.has_passed(window_last_ms("day_start", DAY))
+        days = fold_windows(batch, hours.withColumns(per_hour), ["channel", "day_start"], daily, day_is_over, "days")
         batch.save("provisional", days.open.select(*reported))
         return days.closed.select(*reported)
 
@@ -128,9 +125,8 @@ def currency_temporal_join(spark: SparkSession, data_dir: str, *, stream: Stream
     converted = (F.col("amount").cast("long") * F.col("rate")).alias("converted")
 
     def convert(batch: MicroBatch) -> DataFrame:
-        rated = temporal_join(
-            batch, batch.rows("orders"), batch.rows("rates"), AsOf(["currency"], "ts", "valid_from", "rate_seq")
-        )
+        when_ordered = AsOf(["currency"], "ts", "valid_from", "rate_seq")
+        rated = temporal_join(batch, batch.rows("orders"), batch.rows("rates"), when_ordered)
         return rated.select("seq", "currency", "valid_from", "rate", converted)
 
     sources = {

@@ -120,12 +120,8 @@ def pattern_skip_strategies(spark: SparkSession, data_dir: str, *, stream: Strea
 
     def find(events: Events) -> DataFrame:
         due = events.in_event_time()
-        return (
-            every_match(due, steps)
-            .withColumns(unskipped)
-            .select(*reported)
-            .union(best_matches(due, steps, skips).select(*reported))
-        )
+        candidates = every_match(due, steps).withColumns(unskipped).select(*reported)
+        return candidates.union(best_matches(due, steps, skips).select(*reported))
 
     return _match_stream(run, read_visits(run, data_dir, "event_name"), find)
 

@@ -5,31 +5,35 @@ function expresses it. Rows pass through in Arrow batches; a key's rows are neve
 
 A hot key is scanned slice by slice in parallel, although each slice needs the state in which the
 one before it ends. All slices are first tried with guessed states. Most machines forget how they
-started, so a trial or two reveals every slice's true entry state. A machine that never forgets
-needs one trial per slice, and is still exact.
+started, so a trial or two reveals every slice's true entry state. For a machine that never forgets,
+the slices are then taken one after the other, which is slower but just as exact.
 """
 
 from __future__ import annotations
 
+import itertools
 import json
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tidemill.operators.ordered import Ordered
+from tidemill.plans.lineage import materialize
 from tidemill.plans.slices import SLICE
 
 OUTPUT = "output"
 STATE = "_state"
 
 _NO_STATE = json.dumps(None)
+_FULL_PASSES = 6
+_SHORT_REACH = 4
 _MAX_TRIAL_BYTES = 256 * 1024 * 1024
 
 _Trial = tuple[int, str]
@@ -62,50 +66,66 @@ def scan_with_states(history: Ordered, machine: Machine) -> DataFrame:
     """
     rows = history.sliced.withColumn("_entry", F.lit(_NO_STATE))
     if history.chains:
-        entries = _trial_table(history, _entry_states(history, machine))
+        entries = _trial_table(rows.sparkSession, _entry_states(history, machine))
         rows = history.sliced.join(entries, SLICE, "left").fillna({"_entry": _NO_STATE})
     return _run(rows, history.groups, history.order, machine).drop(SLICE, "_entry")
 
 
+@dataclass
+class _Trials:
+    """What is known so far about the states in which slices end."""
+
+    exits: dict[_Trial, str] = field(default_factory=dict)
+    latest_exit: dict[int, str] = field(default_factory=dict)
+
+    def settled(self, chain: range) -> list[_Trial]:
+        """A key's first slices, as far as their true entry states are known."""
+        path = [(chain.start, _NO_STATE)]
+        while path[-1] in self.exits:
+            path.append((path[-1][0] + 1, self.exits[path[-1]]))
+        return path
+
+    def untried(self, chain: range, reach: int | None) -> set[_Trial]:
+        """For the next slices, guess that the last true state lives on, or that each ends as it did last time."""
+        frontier, state = self.settled(chain)[-1]
+        ahead = range(frontier, chain.stop - 1)[:reach]
+        lives_on = {(number, state) for number in ahead}
+        as_before = {(number, self.latest_exit.get(number - 1, state)) for number in ahead[1:]}
+        return (lives_on | as_before) - self.exits.keys()
+
+
 def _entry_states(history: Ordered, machine: Machine) -> list[_Trial]:
     """Each slice with the state in which it is truly entered."""
-    exits: dict[_Trial, str] = {}
-    latest_exit: dict[int, str] = {}
-    while True:
-        settled: list[_Trial] = []
-        trials: dict[_Trial, None] = {}
-        for chain in history.chains:
-            state, number = _NO_STATE, chain.start
-            while (number, state) in exits:
-                settled.append((number, state))
-                state, number = exits[number, state], number + 1
-            settled.append((number, state))
-            # Guess that the last known state lives on, and that each slice ends as it did last time.
-            for open_slice in range(number, chain.stop - 1):
-                guesses = (state, latest_exit.get(open_slice - 1, state) if open_slice > number else state)
-                trials.update({(open_slice, guess): None for guess in guesses if (open_slice, guess) not in exits})
+    hot = history.sliced.select(*dict.fromkeys([SLICE, STATE, *history.order, *machine.inputs]))
+    known, reach = _Trials(), None
+    for passes in itertools.count():
+        if passes == _FULL_PASSES:
+            # Guessing does not pay, so walk on a few slices at a time, stored such that only those are read.
+            hot = materialize(hot.where(F.col(SLICE).isNotNull()).repartitionByRange(SLICE).sortWithinPartitions(SLICE))
+            reach = _SHORT_REACH
+        trials = sorted(trial for chain in history.chains for trial in known.untried(chain, reach))
         if not trials:
-            return settled
-        reached = _exit_states(history, machine, list(trials))
-        for trial in trials:
-            exits[trial] = latest_exit[trial[0]] = reached.get(trial, trial[1])
+            return [entry for chain in history.chains for entry in known.settled(chain)]
+        needed = hot.where(F.col(SLICE).isin({number for number, _ in trials})) if reach else hot
+        reached = _exit_states(needed, history.order, machine, trials)
+        for number, entry in trials:
+            known.exits[number, entry] = known.latest_exit[number] = reached.get((number, entry), entry)
 
 
-def _exit_states(history: Ordered, machine: Machine, trials: list[_Trial]) -> dict[_Trial, str]:
+def _exit_states(rows: DataFrame, order: Sequence[str], machine: Machine, trials: list[_Trial]) -> dict[_Trial, str]:
     """Where each trial ends; a slice that a filter has emptied gives no entry."""
-    needed = dict.fromkeys([SLICE, STATE, *history.order, *machine.inputs])
-    rows = history.sliced.select(*needed).join(_trial_table(history, trials), SLICE)
-    ends = _run(rows, [SLICE, "_entry"], history.order, machine).where(F.col(STATE).isNotNull())
-    return {(number, entry): state for number, entry, state in ends.select(SLICE, "_entry", STATE).collect()}
+    tried = _run(rows.join(_trial_table(rows.sparkSession, trials), SLICE), [SLICE, "_entry"], order, machine)
+    ends = tried.where(F.col(STATE).isNotNull()).select(SLICE, "_entry", STATE)
+    return {(number, entry): state for number, entry, state in ends.collect()}
 
 
-def _trial_table(history: Ordered, trials: list[_Trial]) -> DataFrame:
+def _trial_table(spark: SparkSession, trials: list[_Trial]) -> DataFrame:
     """At most two states per slice, marked for broadcast once their size has been checked."""
     numbers, states = zip(*trials, strict=True)
     table = pa.table({SLICE: pa.array(numbers, pa.int32()), "_entry": states})
     if table.nbytes > _MAX_TRIAL_BYTES:
         raise ValueError("the machine's states are too large to be handed from slice to slice")
-    return F.broadcast(history.sliced.sparkSession.createDataFrame(table))
+    return F.broadcast(spark.createDataFrame(table))
 
 
 def _run(rows: DataFrame, groups: Sequence[str], order: Sequence[str], machine: Machine) -> DataFrame:
