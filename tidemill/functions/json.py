@@ -40,7 +40,7 @@ def typed_value(document: ColumnLike, data_type: DataType, path: str = "$") -> C
         return F.struct(
             *[typed_value(document, field.dataType, f'{path}["{field.name}"]').alias(field.name) for field in data_type]
         )
-    value = F.try_variant_get(document, path, data_type.simpleString())
     if isinstance(data_type, StringType):
-        return F.when(F.schema_of_variant(F.try_variant_get(document, path, "variant")) == "STRING", value)
-    return value
+        # Every kind of value converts to text, but only a string converts to bytes.
+        return F.try_variant_get(document, path, "binary").cast("string")
+    return F.try_variant_get(document, path, data_type.simpleString())

@@ -71,7 +71,8 @@ def csv_fields(line: ColumnLike, count: int) -> Column:
     fields are null. Spark's CSV reader would repair stray quotes instead of rejecting the line.
     """
     valid = matching(line, ",".join([_CSV_FIELD] * count))
-    raw = F.regexp_extract_all(F.concat(valid, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
+    with_quotes = F.regexp_extract_all(F.concat(valid, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
+    raw = F.when(as_column(line).contains('"'), with_quotes).otherwise(split_exactly(line, ",", count))
 
     def unquote(field: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))

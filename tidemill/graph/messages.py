@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.columns import ColumnLike, as_column
 from tidemill.graph.structure import VERTEX
-from tidemill.plans.iteration import iterate
+from tidemill.plans.iteration import fixed_plans, iterate
 from tidemill.plans.sizing import max_slices, pin_small, slice_rows, tasks_for
-from tidemill.session import using_settings
 
 IS_OWN = "is_own"
 
@@ -68,14 +67,7 @@ def routes_along(edges: DataFrame, vertices: DataFrame) -> Iterator[Routes]:
         routes = routes.join(hubs, "src", "left").withColumn("_lane", lane).drop("_lanes")
         keys.append("_lane")
     tasks = max(tasks_for(spark, total), 2)
-    # Sizes and skew are settled here, so there is nothing to adapt to, and every step can reuse the
-    # partitioning and the generated code of the one before.
-    fixed_plan = {
-        "spark.sql.adaptive.enabled": False,
-        "spark.sql.shuffle.partitions": tasks,
-        "spark.sql.codegen.useIdInClassName": False,
-    }
-    with using_settings(spark, fixed_plan):
+    with fixed_plans(spark, tasks):
         laid_out = routes.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
         try:
             yield Routes(laid_out, hubs)

@@ -8,6 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.plans.iteration import fixed_plans
+from tidemill.plans.sizing import task_count
+
 Centroids = list[tuple[float, ...]]
 
 
@@ -31,18 +34,24 @@ def as_table(spark: SparkSession, centroids: Centroids, columns: Sequence[str])
 
 
 def fit_centroids(points: DataFrame, coordinates: Sequence[str], start: Centroids, iterations: int) -> Centroids:
-    """Move each centroid to the mean of its points, a number of times. One without points stays."""
-    centroids = list(start)
-    cached = points.select(*coordinates).persist()
-    means = [F.avg(name) for name in coordinates]
-    try:
-        for _ in range(iterations):
-            clusters = cached.groupBy(nearest_cluster(coordinates, centroids)).agg(*means).collect()
-            moved = {number: tuple(mean) for number, *mean in clusters}
-            previous = centroids
-            centroids = [moved.get(number, old) for number, old in enumerate(centroids, start=1)]
-            if centroids == previous:
-                break
-    finally:
-        cached.unpersist()
+    """Move each centroid to the mean of its points, a number of times or until none moves."""
+    spark, centroids = points.sparkSession, list(start)
+    # Only one partial sum per task and cluster is shuffled.
+    with fixed_plans(spark, tasks=max(1, min(len(start), task_count(spark)))):
+        cached = points.select(*coordinates).persist()
+        try:
+            for _ in range(iterations):
+                previous = centroids
+                centroids = _move(cached, coordinates, centroids)
+                if centroids == previous:
+                    break
+        finally:
+            cached.unpersist()
     return centroids
+
+
+def _move(points: DataFrame, coordinates: Sequence[str], centroids: Centroids) -> Centroids:
+    """A centroid without points stays."""
+    clusters = points.groupBy(nearest_cluster(coordinates, centroids)).avg(*coordinates).collect()
+    means = {number: tuple(mean) for number, *mean in clusters}
+    return [means.get(number, centroid) for number, centroid in enumerate(centroids, start=1)]

@@ -3,15 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.plans.lineage import Snapshots
+from tidemill.session import using_settings
 
 Step = Callable[[DataFrame], DataFrame]
 
 
+def fixed_plans(spark: SparkSession, tasks: int) -> AbstractContextManager[None]:
+    """Settings for a loop whose sizes and skew are settled beforehand.
+
+    With nothing to adapt to, each step is one job and reuses the partitioning and generated code of the last.
+    """
+    settings = {
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.codegen.useIdInClassName": False,
+    }
+    return using_settings(spark, settings)
+
+
 def iterate(
     state: DataFrame, step: Step, iterations: int | None = None, goes_on: Column | None = None, stride: int = 1
 ) -> DataFrame:
