@@ -60,9 +60,7 @@ def pattern_relaxed_funnel(
 
     def find(events: Events) -> DataFrame:
         funnel = RelaxedPattern.over(events, {name: _named(name) for name in _FUNNEL}, within_ms)
-        direct = funnel.next_matches().where(present("buy")).select(*map(_seq_of, _FUNNEL))
-        matches = funnel.all_matches().select(*map(_seq_of, _FUNNEL), "visitor_id")
-        return matches.join(direct.withColumn("is_next", F.lit(True)), direct.columns, "left").fillna(False, "is_next")
+        return funnel.all_matches().select(*map(_seq_of, _FUNNEL), "visitor_id", "is_next")
 
     return _match_stream(run, read_visits(run, data_dir, "event_name"), find)
 

@@ -6,13 +6,14 @@ events as they arrive; they need not be put into event-time order first.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.columns import any_of, record
+from tidemill.functions.columns import all_of, any_of, record
 from tidemill.functions.temporal import epoch_ms
 from tidemill.operators.folds import FIRST
 from tidemill.operators.joins import Interval, interval_join
@@ -65,18 +66,26 @@ class RelaxedPattern:
     def all_matches(self) -> DataFrame:
         """One row per complete match, where each step may take any fitting event.
 
-        Matches are grown from their last event, which is usually the rarest.
+        ``is_next`` marks those in which each step took the next fitting one. Every event learns its successor
+        beforehand, so the many matches need no further join. They are grown from their last event, which is
+        usually the rarest.
         """
-        keys, time = self.events.keys, self.events.time
-
-        def candidates(step: str) -> DataFrame:
-            return self.relevant.where(self.steps[step]).select(*keys, F.struct(*self.events.order).alias(step))
-
-        last, *preceding = reversed(self.steps)
-        matches, after = candidates(last), last
-        for step in preceding:
+        keys = self.events.keys
+        time = self.events.time
+        row_id = self.events.row_id
+        links = list(itertools.pairwise(self.steps))
+        successors = {f"_after_{step}": later(FIRST, F.when(self.steps[then], F.col(row_id))) for step, then in links}
+        linked = materialize(self.events.ordered(self.relevant).add(**successors).rows)
+
+        def candidates(step: str, *columns: str) -> DataFrame:
+            return linked.where(self.steps[step]).select(*keys, F.struct(time, row_id).alias(step), *columns)
+
+        first, last = list(self.steps)[0], list(self.steps)[-1]
+        matches = candidates(last)
+        for step, then in reversed(links):
             in_time = Interval(keys, f"{step}.{time}", f"{last}.{time}", 0, self.within_ms - 1)
-            partial = matches if after == last else materialize(matches)
-            matches = interval_join(candidates(step), partial, in_time).where(F.col(step) < F.col(after))
-            after = step
-        return matches.where(self._time_is_up(F.col(after)[time])).select(*keys, *self.steps)
+            endings = matches if then == last else materialize(matches)
+            paired = interval_join(candidates(step, f"_after_{step}"), endings, in_time)
+            matches = paired.where(F.col(step) < F.col(then))
+        is_next = all_of(F.col(f"_after_{step}") == F.col(then)[row_id] for step, then in links)
+        return matches.where(self._time_is_up(F.col(first)[time])).select(*keys, *self.steps, is_next.alias("is_next"))
