@@ -10,14 +10,26 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 
+from tidemill.session import using_settings
 from tidemill.storage import RollingPaths, scratch_path
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for plans that use them several times."""
     return Snapshots().save(rows)[0]
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, and Spark frees the shuffle files of the step as soon as its table is written.
+
+    For plans without cached inputs; a cache that loses a block would need those files again.
+    """
+    with using_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        return materialize(rows)
+
+
 class Snapshots:
     """Successive versions of an iteration's table. Saving one removes the version before last."""
 

@@ -12,16 +12,22 @@ from pyspark.sql import SparkSession
 REQUIRED_SETTINGS = {
     # Stored times carry no zone and mean UTC.
     "spark.sql.session.timeZone": "UTC",
-    # Joins pick a broadcast from measured sizes, and split a hot key even at the price of a shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A JSON object that repeats a field is still JSON; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# These only tune plans, so a value that the caller has set is left alone.
+DEFAULT_SETTINGS = {
+    # A hot key of a join is split even at the price of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A cached micro-batch is sized to its data instead of being written as many tiny files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # A JSON object that repeats a field is still JSON; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Long texts reach Python in batches that fit beside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
+_PREPARED = "spark.tidemill.prepared"
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -44,13 +50,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Make a session that was built elsewhere fit for the library. Safe to call repeatedly.
+    """Make a session that was built elsewhere fit for the library. Only the first call changes settings.
 
     The few Python functions that run inside tasks travel with the task, so executors need no
     copy of the package.
     """
-    for name, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(name, value)
+    if spark.conf.get(_PREPARED, None) is None:
+        unset = {name: value for name, value in DEFAULT_SETTINGS.items() if spark.conf.get(name, None) is None}
+        for name, value in {**unset, **REQUIRED_SETTINGS, _PREPARED: "true"}.items():
+            spark.conf.set(name, value)
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
     return spark
 

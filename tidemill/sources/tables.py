@@ -36,6 +36,8 @@ SCHEMAS = {
         "point_id long, pos_x double, pos_y double, response double, class_no int, features array<double>"
     ),
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
+    "labels": "doc_id long, quality int, toxic int",
+    "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
     "embeddings": "vec_id long, embedding array<float>, label int",
     "events": "event_id long, ts timestamp_ntz, user_id long, event_type string, value double, props string",
