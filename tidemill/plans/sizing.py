@@ -61,11 +61,16 @@ def pin_small(rows: DataFrame, max_rows: int) -> DataFrame:
     return rows.sparkSession.createDataFrame(collect_small(rows, max_rows), rows.schema.toNullable())
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure a join side and mark it for broadcast if it is small; otherwise it is shuffled."""
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure a table and tell whether it is small enough to broadcast."""
     limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES)))
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))).first()[0]
-    return F.broadcast(rows) if (size or 0) <= limit else rows
+    return (size or 0) <= limit
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure a join side and mark it for broadcast if it is small; otherwise it is shuffled."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def spread_few_files(rows: DataFrame) -> DataFrame:
