@@ -10,6 +10,7 @@ from typing import Any, Generic, TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -91,11 +92,17 @@ class PerWorker(Generic[Tool]):
     """
 
     def __init__(self, spark: SparkSession, build: Callable[..., Tool], *arguments: Any):
-        self._build = build
-        self._shared = spark.sparkContext.broadcast({"arguments": arguments})
+        context = prepare(spark).sparkContext
+        self._shared = context.broadcast({"recipe": cloudpickle.dumps((build, arguments))})
+
+    @classmethod
+    def of(cls, spark: SparkSession, value: Tool) -> PerWorker[Tool]:
+        """A value that is ready to use as it is."""
+        return cls(spark, lambda: value)
 
     def get(self) -> Tool:
         local = self._shared.value
         if "tool" not in local:
-            local["tool"] = self._build(*local["arguments"])
+            build, arguments = cloudpickle.loads(local["recipe"])
+            local["tool"] = build(*arguments)
         return local["tool"]

@@ -34,17 +34,17 @@ def attach(rows: DataFrame, findings: DataFrame) -> DataFrame:
 
     While the keys of the findings fit a broadcast, rows without findings pass by the shuffle.
     """
-    renamed = findings.withColumnsRenamed({"doc_id": "found_id", "row_key": "found_key"})
-    same_row = (F.col("row_key") == F.col("found_key")) & F.col("doc_id").eqNullSafe(F.col("found_id"))
-
-    def joined(part: DataFrame) -> DataFrame:
-        return part.join(renamed, same_row, "left").drop("found_id", "found_key")
-
     keys = findings.select("row_key")
     if not fits_broadcast(keys):
-        return joined(rows)
+        return _join_by_row(rows, findings, "left")
     concerned, others = (rows.join(F.broadcast(keys), "row_key", how) for how in ("semi", "anti"))
-    return joined(concerned).unionByName(others, allowMissingColumns=True)
+    return _join_by_row(concerned, findings, "left").unionByName(others, allowMissingColumns=True)
+
+
+def matching(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """Like ``attach``, but only the rows with findings, and repeated rows once."""
+    concerned = among(rows, findings.select("row_key")).dropDuplicates(["doc_id", "row_key"])
+    return _join_by_row(concerned, findings, "inner")
 
 
 def packed(documents: DataFrame) -> DataFrame:
@@ -54,11 +54,16 @@ def packed(documents: DataFrame) -> DataFrame:
 
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, except those that a stored table names by ``doc_id`` and ``row_key``."""
-    keys = broadcast_if_small(rejected.select(F.col("doc_id").alias("found_id"), F.col("row_key").alias("found_key")))
-    same_row = (F.col("row_key") == F.col("found_key")) & F.col("doc_id").eqNullSafe(F.col("found_id"))
-    return packed(documents).join(keys, same_row, "anti").select("original.*")
+    keys = broadcast_if_small(rejected.select("doc_id", "row_key"))
+    return _join_by_row(packed(documents), keys, "anti").select("original.*")
 
 
 def hashed_sample(rows: DataFrame, size: int, *columns: str) -> DataFrame:
     """The ``size`` rows with the smallest hash of the columns: a sample that no partitioning changes."""
     return rows.orderBy(F.xxhash64(*columns), *columns).limit(size)
+
+
+def _join_by_row(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    renamed = findings.withColumnsRenamed({"doc_id": "found_id", "row_key": "found_key"})
+    same_row = (F.col("row_key") == F.col("found_key")) & F.col("doc_id").eqNullSafe(F.col("found_id"))
+    return rows.join(renamed, same_row, how).drop("found_id", "found_key")

@@ -9,9 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.llm.bpe import encode_documents
+from tidemill.llm.decontamination import find_leaks, flag_contaminated
 from tidemill.llm.lines import apply_bitmaps, keep_bitmaps
+from tidemill.llm.near_duplicates import near_duplicate_groups
 from tidemill.llm.quality_model import score_quality
 from tidemill.llm.quality_rules import judge_by_host
+from tidemill.llm.repeated_passages import cut_repeats, find_repeats
+from tidemill.llm.sketches import Similarity
+from tidemill.llm.token_counts import count_tokens
+from tidemill.llm.tokenizer_files import PIECE_BPE, WORD_BPE, read_tokenizer
+from tidemill.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
 from tidemill.llm.urls import ALLOW, BLOCK, UrlRule, filter_urls, page_unigrams
 from tidemill.sources.tables import read_table
 
@@ -23,6 +31,25 @@ URL_RULES = (
     UrlRule(BLOCK, "com", "/de/"),
 )
 GOOD_FROM = 0.3
+CONTEXT_TOKENS = 4096
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a Jaccard similarity of 0.85 between sets of five-word shingles."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(threshold=0.85)).drop("row_key")
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is cut from each document because it repeats fifty or more words of an earlier one."""
+    documents = read_table(spark, data_dir, "documents")
+    return cut_repeats(documents, find_repeats(documents)).select(
+        "doc_id",
+        (F.col("n_removed_words") > 0).alias("has_repeats"),
+        "n_words",
+        "n_removed_words",
+        "spans",
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +58,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(pages, URL_RULES, page_unigrams(pages))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a lexicon learnt from the labels. A third of the ids is held out."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, folds=3)
+    model = fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return _with_prediction(score_toxicity(documents, model), held_out, TOXIC_FROM)
+
+
 def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the lines that ten or more documents share."""
     documents = read_table(spark, data_dir, "documents")
@@ -52,6 +86,26 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_prediction(score_quality(read_table(spark, data_dir, "documents"), trusted), held_out, GOOD_FROM)
 
 
+def bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's token ids under the word-end BPE, and the text that they decode to."""
+    documents = read_table(spark, data_dir, "documents")
+    encoded = encode_documents(documents, read_tokenizer(WORD_BPE, tokenizer_dir), with_decoded=True)
+    digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    return encoded.select("doc_id", "n_tokens", *digests)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's size in bytes and in SentencePiece tokens, and whether it exceeds ``CONTEXT_TOKENS``."""
+    counts = count_tokens(read_table(spark, data_dir, "documents"), read_tokenizer(PIECE_BPE, tokenizer_dir))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds items of the benchmark, verbatim or reworded."""
+    documents = read_table(spark, data_dir, "documents")
+    return flag_contaminated(documents, find_leaks(documents, read_table(spark, data_dir, "benchmark")))
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
