@@ -44,7 +44,7 @@ def test_context_and_spelling_weigh_a_mention():
     context = Context()
     weights = {
         "What a ZORKWIT!": 1,
-        "such yexxery": 1,
+        "such yexxery": context.per_edit,
         "what a z0rkwit": context.per_edit,
         "you zorkwit": context.addressed,
         '"you zorkwit"': context.quoted,
@@ -66,12 +66,13 @@ def test_abuse_goes_while_quotations_and_odd_rows_stay(spark):
 
 
 def test_the_lexicon_is_learnt_despite_near_copies_and_odd_labels(spark):
-    draw, insults = random.Random(1), ["zorkwit", "quaggle", "yexxer", "yexxing", "yexxed", "yexxish"]
-    texts = [prose(n, 60) + (draw.sample(insults, 3) if n < 40 else []) for n in range(400)]
+    draw, insults = random.Random(1), ["zorkwit", "quaggle", "chuzz", "jabbock"]
+    abuse = [draw.sample(insults, 2) for _ in range(32)] + [[f"yexx{n}er", f"yexx{n}ing"] for n in range(8)]
+    texts = [prose(n, 60) + (abuse[n] if n < 40 else []) for n in range(400)]
     texts += [[*texts[0], str(n)] for n in range(15)]
     documents = frame(spark, [*enumerate(map(" ".join, texts)), *ODD_ROWS])
     labels = [(n, int(n < 40 or n >= 400)) for n in range(len(texts))] + [(0, 0), (None, 1), (9001, 0), (9002, None)]
     model = fit_toxicity(documents, spark.createDataFrame(labels, "doc_id long, toxic int"))
-    assert {"zorkwit", "quaggle", "yexx*"} <= set(model.lexicon.terms) <= {*insults, "yexx*"}
+    assert set(model.lexicon.terms) == {*insults, "yex*", "yexx*"}
     unseen = frame(spark, [(1, "you zorkw1t and quagle"), (2, "yexxous yexxage"), (3, None), (4, "a calm day")])
     assert {row.doc_id for row in score_toxicity(unseen, model).where("score >= 0.7").collect()} == {1, 2}

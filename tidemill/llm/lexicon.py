@@ -16,7 +16,7 @@ import pyarrow as pa
 from tidemill.llm.automata import END, START, Transducer
 from tidemill.llm.words import code_points
 
-# A term that ends with this is a stem, which matches all words that begin with exactly its letters.
+# A term that ends with this is a stem, and all words that begin with its letters count as one edit from it.
 STEM_MARK = "*"
 NO_MATCH = -1
 
@@ -79,5 +79,5 @@ class LexiconMatcher:
                 if node or not differs:
                     arrive(child, edits + differs)
         if any(edits == 0 and node in self._stems for node, edits in reached.items()):
-            return _DEAD, 0
+            return _DEAD, 1
         return tuple(sorted(reached.items())), NO_MATCH

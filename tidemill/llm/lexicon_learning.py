@@ -2,7 +2,8 @@
 
 Words and stems that are significantly toxic are candidates. Many owe that to chance, or to near copies of one toxic
 text. So each toxic text shares one vote among its strongest candidates, and a term stays only if it earns a fair part
-of the votes of the texts that hold it.
+of the votes of the texts that hold it. Stems stand in where labels are too few to establish single words: only a text
+that candidate words do not explain may vote for one.
 """
 
 from __future__ import annotations
@@ -25,15 +26,15 @@ from tidemill.plans.sizing import collect_small
 MAX_TERMS = 10_000
 MAX_HARMLESS_WORDS = 50_000
 
-_STEM_LENGTH = 4
+_STEM_LENGTHS = range(3, 8)
+# A text holds a stem if it has this many different words with it, and is explained by this many candidate words.
+_SEVERAL = 2
 _MIN_PRECISION = 0.8
 # The log likelihood ratio that a candidate needs: about one chance in a thousand.
-_MIN_STRENGTH = 7.0
+_MIN_STRENGTH = 6.0
 # A text votes for the candidates that are at least this share as strong as its best.
-_RUNNER_UP = 0.5
+_RUNNER_UP = 0.3
 _MIN_VOTE_SHARE = 0.05
-# A stem is no more than a word if that word alone is in this share of its texts.
-_SINGLE_WORD_SHARE = 0.7
 
 
 def learn_lexicon(examples: DataFrame) -> Lexicon:
@@ -49,12 +50,16 @@ def _term_incidence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """The distinct pairs of a text and a word or stem in it, as two arrays of indices, and those terms."""
     words = Words.folded(texts)
     indices, vocabulary = words.vocabulary()
-    stems = pc.utf8_replace_slice(vocabulary, _STEM_LENGTH, 2**31, STEM_MARK).dictionary_encode()
-    long = np.flatnonzero(pc.utf8_length(vocabulary).to_numpy()[indices] >= _STEM_LENGTH)
-    terms = pa.concat_arrays([vocabulary, stems.dictionary]).cast(pa.string())
-    rows = np.concatenate((words.rows, words.rows[long]))
-    held = np.concatenate((indices, len(vocabulary) + stems.indices.to_numpy()[indices[long]]))
-    return *np.divmod(sorted_distinct(rows << 32 | held), 1 << 32), terms
+    pairs, terms = [sorted_distinct(words.rows << 32 | indices)], [vocabulary]
+    rows, held = np.divmod(pairs[0], 1 << 32)
+    lengths = pc.utf8_length(vocabulary).to_numpy()[held]
+    for length in _STEM_LENGTHS:
+        stems = pc.utf8_replace_slice(vocabulary, length, 2**31, STEM_MARK).dictionary_encode()
+        numbers = sum(map(len, terms)) + stems.indices.to_numpy()[held]
+        found, spellings = np.unique((rows << 32 | numbers)[lengths >= length], return_counts=True)
+        pairs.append(found[spellings >= _SEVERAL])
+        terms.append(stems.dictionary)
+    return *np.divmod(np.concatenate(pairs), 1 << 32), pa.concat_arrays(terms).cast(pa.string())
 
 
 def _candidates(examples: DataFrame, toxic_share: float) -> pa.Table:
@@ -64,7 +69,8 @@ def _candidates(examples: DataFrame, toxic_share: float) -> pa.Table:
         rows, held, terms = _term_incidence(batch["text"])
         toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
         in_toxic, in_clean = (np.bincount(held[side], minlength=len(terms)) for side in (toxic, ~toxic))
-        return {"term": terms, "in_toxic": in_toxic, "in_clean": in_clean}
+        seen = np.flatnonzero(in_toxic + in_clean)
+        return {"term": terms.take(seen), "in_toxic": in_toxic[seen], "in_clean": in_clean[seen]}
 
     partial = map_batches(examples, count, "term string, in_toxic long, in_clean long")
     counts = partial.groupBy("term").agg(*[F.sum(name).alias(name) for name in ("in_toxic", "in_clean")])
@@ -75,21 +81,20 @@ def _candidates(examples: DataFrame, toxic_share: float) -> pa.Table:
     )
     precise = counts.where(toxic >= max(_MIN_PRECISION, toxic_share) * (toxic + clean))
     strong = precise.select("term", "in_toxic", strength.alias("strength")).where(F.col("strength") >= _MIN_STRENGTH)
-    table = collect_small(strong.orderBy(F.desc("strength"), "term").limit(MAX_TERMS), MAX_TERMS)
-
-    texts = dict(zip(table["term"].to_pylist(), table["in_toxic"].to_pylist(), strict=True))
-    stems = {term: term[:_STEM_LENGTH] + STEM_MARK for term in texts if not term.endswith(STEM_MARK)}
-    needless = {stem for word, stem in stems.items() if texts[word] >= _SINGLE_WORD_SHARE * texts.get(stem, 0)}
-    return table.filter(pa.array([term not in needless for term in texts], pa.bool_()))
+    return collect_small(strong.orderBy(F.desc("strength"), "term").limit(MAX_TERMS), MAX_TERMS)
 
 
 def _elected(toxic_examples: DataFrame, candidates: pa.Table) -> tuple[str, ...]:
     names, strengths = candidates["term"].combine_chunks(), candidates["strength"].to_numpy()
+    is_word = ~pc.ends_with(names, STEM_MARK).to_numpy(zero_copy_only=False)
 
     def vote(batch: pa.RecordBatch) -> Columns:
         rows, held, terms = _term_incidence(batch["text"])
         numbers = pc.index_in(terms, names).fill_null(-1).to_numpy()[held]
         rows, numbers = rows[numbers >= 0], numbers[numbers >= 0]
+        explained = np.bincount(rows[is_word[numbers]], minlength=len(batch)) >= _SEVERAL
+        eligible = is_word[numbers] | ~explained[rows]
+        rows, numbers = rows[eligible], numbers[eligible]
         best = np.zeros(len(batch))
         np.maximum.at(best, rows, strengths[numbers])
         chosen = strengths[numbers] >= _RUNNER_UP * best[rows]
