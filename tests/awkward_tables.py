@@ -11,7 +11,7 @@ import json
 import math
 import random
 import struct
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -42,10 +42,10 @@ TEXTS = [
 ]
 
 
-def write_table(folder: Path, name: str, rows: list[tuple]) -> None:
+def write_table(folder: Path, name: str, rows: list[tuple | dict]) -> None:
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    pq.write_table(table, folder / f"{name}.parquet")
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(named, schema), folder / f"{name}.parquet")
 
 
 class AwkwardTables:
@@ -316,6 +316,11 @@ class AwkwardTables:
             text = self.pick(" ", "\r\n", "\t", "-").join(self.random.choices(vocabulary, k=self.pick(0, 1, 5, 300)))
             yield doc - 5, self.maybe(text), "en", "web", len(text)
 
+    def labels(self):
+        return []
+
+    benchmark = labels
+
     def pages(self):
         urls = [
             "HTTP://Ex.COM",
@@ -347,7 +352,7 @@ class AwkwardTables:
         return enumerate(["AFRICA", "AMERICA", "ASIA", "EUROPE"])
 
     def nation(self):
-        return [(number, f"N{number}", region) for number, region in enumerate([2, 2, 0, 1, 3])]
+        return [(number, f"NATION_{number}", region) for number, region in enumerate([2, 2, 0, 1, 3])]
 
     def customer(self):
         for key in range(150):
@@ -408,3 +413,64 @@ class AwkwardTables:
             yield *keys, *map(self.maybe, amounts), self.pick(
                 "A", "N", "N", "r", "R", None
             ), self.pick("O", "", None), self._day()
+
+    def wholesale_records(self):
+        def of_kind(key, kind, **fields):
+            links = {"partkey": self.maybe(self.key(14)), "suppkey": self.maybe(20 + self.key(42))}
+            return {"record_key": key, "kind": self.pick(*[kind] * 20, kind.title()), **links, kind: self.maybe(fields)}
+
+        for key in range(12):
+            yield of_kind(key, "part", p_name=self.pick("forest green", "forest", "Forest", " forest", None))
+        for key in range(20, 60):
+            yield of_kind(key, "supplier", s_name=self.pick(*TEXTS), s_nationkey=self.pick(3, 3, 3, 1, None))
+        for key in range(100, 400):
+            yield of_kind(key, "partsupp", ps_availqty=self.pick(0, 5, 6, 10, INT_MAX, None))
+        days = date(1993, 12, 31), date(1994, 1, 1), date(1994, 12, 31), date(1995, 1, 1), None
+        for key in range(400, 2_000):
+            yield of_kind(key, "lineitem", l_quantity=self.pick(10.0, 10.0, -1.0, None), l_shipdate=self.pick(*days))
+
+    def retail_dimensions(self):
+        """The rows of each kind have the keys from a multiple of 100 on."""
+        days = "1999-03-01 1999-03-06 1999-03-07 1999-03-20 2000-08-22 2000-08-23 2000-09-06 2001-04-02 2001-04-09"
+        days = map(date.fromisoformat, f"{days} 2001-10-31 2001-11-01 2002-01-01 2002-06-01".split())
+        texts = [self.pick("a|b", "two\nlines", "", None) for _ in range(8)]
+        families = [(1, 1, 1), (1, 1, 1), (1, 1, 2), (1, 2, 1), (2, 1, 1), (None, 1, 1), (3, 3, 3), (4, 4, 4)]
+        kinds = {
+            "date_dim": [
+                {"d_date": day, "d_year": day.year, "d_moy": day.month, "d_week_seq": day.toordinal() // 7}
+                for day in days
+            ],
+            "item": [
+                {"i_item_id": "a", "i_item_desc": text, "i_brand_id": brand, "i_class_id": sort, "i_category_id": top}
+                for text, (brand, sort, top) in zip(texts, families, strict=True)
+            ],
+            "customer": [{"c_customer_id": f"c{number}", "c_last_name": self.pick(*TEXTS)} for number in range(24)],
+            "store": [{"s_store_id": text, "s_store_name": "shop"} for text in texts[:4]],
+            "catalog_page": [{"cp_catalog_page_id": text} for text in texts[:4]],
+            "web_site": [{"web_site_id": text} for text in texts[4:]],
+            "warehouse": [{"w_warehouse_name": text} for text in texts[2:6]],
+            "customer_demographics": [{"cd_marital_status": status} for status in "DDDd"],
+            "household_demographics": [{"hd_buy_potential": potential} for potential in (*[">10000"] * 3, None)],
+            "promotion": [{}],
+        }
+        for block, (kind, rows) in enumerate(kinds.items()):
+            for number, fields in enumerate([*rows, None]):
+                yield {"dim_sk": 100 * block + number, "kind": kind, kind: fields}
+
+    def retail_lines(self):
+        keys = {"sold_date_sk": (0, 14), "ship_date_sk": (0, 5), "returned_date_sk": (0, 14), "customer_sk": (200, 25)}
+        keys |= {"store_sk": (300, 6), "catalog_page_sk": (400, 6), "web_site_sk": (500, 6), "promo_sk": (900, 4)}
+        keys |= {"cdemo_sk": (700, 5), "hdemo_sk": (800, 5)}
+        amounts = "list_price ext_list_price ext_sales_price net_profit return_amt net_loss".split()
+        for _ in range(6_000):
+            line = {name: self.maybe(first + self.key(count)) for name, (first, count) in keys.items()}
+            line |= {name: self.maybe(Decimal(self.pick("0.01", "-3.50", "20.00", "99999.99"))) for name in amounts}
+            line |= {name: self.maybe(Decimal("1.25")) for name in ("ext_wholesale_cost", "ext_discount_amt")}
+            line["channel"] = self.pick(*["store", "catalog", "web"] * 5, "Web")
+            line["is_return"] = self.random.random() < 0.3
+            line |= {"order_number": self.key(6), "item_sk": self.pick(*[100 + self.key(10)] * 9, 300)}
+            yield from [line | {"quantity": self.pick(0, 5, 6, None)}] * self.pick(1, 1, 1, 2)
+
+    def retail_inventory(self):
+        for _ in range(400):
+            yield 100 + self.key(10), 600 + self.key(6), self.key(5), self.pick(0, 4, 5, None)

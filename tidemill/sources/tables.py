@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.plans.sizing import task_count
 from tidemill.session import prepare
+from tidemill.sources.kinds import KIND_SCHEMAS
 
 _BYTES_PER_TASK = 128 * 1024 * 1024
 
@@ -55,6 +56,7 @@ SCHEMAS = {
         " l_extendedprice double, l_discount double, l_tax double, l_returnflag string, l_linestatus string,"
         " l_shipdate timestamp_ntz"
     ),
+    **KIND_SCHEMAS,
 }
 
 
@@ -68,9 +70,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, path: str | None =
     return prepare(spark).read.schema(SCHEMAS[name]).parquet(path or table_path(data_dir, name))
 
 
-def watch_table(spark: SparkSession, data_dir: str, name: str, path: str | None = None) -> DataFrame:
-    """A stream of a table's files, oldest first, in micro-batches sized to the cluster."""
+def watch_table(
+    spark: SparkSession, data_dir: str, name: str, path: str | None = None, paced: bool = True
+) -> DataFrame:
+    """A stream of a table's files, oldest first. If ``paced``, its micro-batches are sized to the cluster."""
     folder, table = posixpath.split((path or table_path(data_dir, name)).rstrip("/"))
-    reader = prepare(spark).readStream.option("maxBytesPerTrigger", task_count(spark) * _BYTES_PER_TASK)
+    reader = prepare(spark).readStream
+    if paced:
+        reader = reader.option("maxBytesPerTrigger", task_count(spark) * _BYTES_PER_TASK)
     # The file source takes a plain path for a folder, but a pattern may match a single file as well.
     return reader.schema(SCHEMAS[name]).parquet(posixpath.join(folder, f"{{{table}}}"))
