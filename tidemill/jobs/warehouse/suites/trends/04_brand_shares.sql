@@ -3,6 +3,6 @@ SELECT p_type, p_brand, revenue, 100 * revenue / nullif(sum(revenue) OVER (PARTI
 FROM (
     SELECT p_type, p_brand, sum(l_extendedprice) AS revenue
     FROM lineitem JOIN part ON p_partkey = l_partkey
-    WHERE year(l_shipdate) = 1999
+    WHERE l_shipdate >= DATE '1999-01-01' AND l_shipdate < DATE '2000-01-01'
     GROUP BY ALL
 ) brands

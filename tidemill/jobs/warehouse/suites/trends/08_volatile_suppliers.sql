@@ -2,7 +2,7 @@
 WITH volatile AS (
     SELECT l_suppkey, month(l_shipdate) AS month_no, stddev_samp(l_quantity) / nullif(avg(l_quantity), 0) AS variation
     FROM lineitem
-    WHERE year(l_shipdate) = 2000
+    WHERE l_shipdate >= DATE '2000-01-01' AND l_shipdate < DATE '2001-01-01'
     GROUP BY ALL
 )
 SELECT earlier.l_suppkey, earlier.month_no, earlier.variation, later.variation AS next_variation

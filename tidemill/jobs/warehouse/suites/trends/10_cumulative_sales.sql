@@ -4,6 +4,6 @@ SELECT c_mktsegment, month_no, sum(sales) OVER (PARTITION BY c_mktsegment ORDER
 FROM (
     SELECT c_mktsegment, month(o_orderdate) AS month_no, sum(o_totalprice) AS sales
     FROM orders JOIN customer ON c_custkey = o_custkey
-    WHERE year(o_orderdate) = 2000
+    WHERE o_orderdate >= DATE '2000-01-01' AND o_orderdate < DATE '2001-01-01'
     GROUP BY ALL
 ) months

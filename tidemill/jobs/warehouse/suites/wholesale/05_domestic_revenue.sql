@@ -6,5 +6,5 @@ JOIN nation ON n_nationkey = c_nationkey
 JOIN region ON r_regionkey = n_regionkey AND r_name = 'ASIA'
 JOIN lineitem ON l_orderkey = o_orderkey
 JOIN supplier ON s_suppkey = l_suppkey AND s_nationkey = c_nationkey
-WHERE year(o_orderdate) = 1996
+WHERE o_orderdate >= DATE '1996-01-01' AND o_orderdate < DATE '1997-01-01'
 GROUP BY ALL

@@ -10,5 +10,5 @@ JOIN places origin ON origin.n_nationkey = s_nationkey
 JOIN orders ON o_orderkey = l_orderkey
 JOIN customer ON c_custkey = o_custkey
 JOIN places destination ON destination.n_nationkey = c_nationkey
-WHERE origin.r_name <> destination.r_name AND year(l_shipdate) IN (1995, 1996)
+WHERE origin.r_name <> destination.r_name AND l_shipdate >= DATE '1995-01-01' AND l_shipdate < DATE '1997-01-01'
 GROUP BY ALL

@@ -2,7 +2,7 @@
 WITH earned AS (
     SELECT l_suppkey, sum(l_extendedprice * (1 - l_discount)) AS revenue
     FROM lineitem
-    WHERE year(l_shipdate) = 1996 AND quarter(l_shipdate) = 1 AND l_suppkey IS NOT NULL
+    WHERE l_shipdate >= DATE '1996-01-01' AND l_shipdate < DATE '1996-04-01' AND l_suppkey IS NOT NULL
     GROUP BY ALL
 )
 SELECT s_suppkey, s_name, revenue

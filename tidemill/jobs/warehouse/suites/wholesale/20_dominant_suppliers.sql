@@ -2,7 +2,8 @@
 WITH shipped AS (
     SELECT l_partkey, l_suppkey, sum(l_quantity) AS quantity
     FROM lineitem
-    WHERE year(l_shipdate) = 1999 AND l_partkey IN (SELECT p_partkey FROM part WHERE p_name LIKE 'blue%')
+    WHERE l_shipdate >= DATE '1999-01-01' AND l_shipdate < DATE '2000-01-01'
+      AND l_partkey IN (SELECT p_partkey FROM part WHERE p_name LIKE 'blue%')
     GROUP BY ALL
 )
 SELECT s_suppkey, s_name
