@@ -14,8 +14,9 @@ from tests.support import as_tuples, assert_same_rows, expected_rows
 from tidemill.graph import bipartite, generators, ranking, similarity, triangles
 from tidemill.graph.communities import attenuated_labels
 from tidemill.graph.components import connected_components
+from tidemill.graph.messages import IS_OWN, routes_along
 from tidemill.graph.paths import distances_from
-from tidemill.graph.structure import both_ways, degrees, reduce_edges, simple_undirected, subgraph
+from tidemill.graph.structure import both_ways, degrees, reduce_edges, simple_undirected
 from tidemill.jobs.graphs.cohesion import community_detection, jaccard_similarity, label_propagation, triangle_listing
 
 
@@ -37,7 +38,6 @@ def test_degrees_and_triangles(edges):
 def test_neighbourhood_views(spark, edges):
     listed = spark.createDataFrame([(2,), (3,), (9,)], "vertex_id long")
     assert_same_rows(degrees(simple_undirected(edges), listed), [(2, 3, 1, 2), (3, 4, 2, 2), (9, 0, 0, 0)])
-    assert_same_rows(subgraph(edges, listed), [(2, 3)])
     assert_same_rows(reduce_edges(edges, "in", F.max("neighbour")), [(1, 3), (2, 0), (3, 5), (4, 3)])
 
 
@@ -49,6 +49,14 @@ def test_shortest_distances(spark):
     assert_same_rows(distances_from(weighted, 1), [(1, 0.0, 0), (2, 12.0, 1), (3, 13.0, 1), (4, 47.0, 2), (5, 48.0, 2)])
 
 
+def test_messages_shrink_with_the_frontier(spark, either_slicing):
+    star, vertices = both_ways(generators.star(spark, 60)), spark.range(60).toDF("vertex_id")
+    with routes_along(star, vertices, sends=F.col("active")) as routes:
+        for first_active, messages in ((0, 118), (1, 59), (55, 5), (60, 0)):
+            delivered = routes.deliver(vertices.withColumn("active", F.col("vertex_id") >= first_active))
+            assert tuple(delivered.agg(F.count_if(IS_OWN), F.count_if(~F.col(IS_OWN))).first()) == (60, messages)
+
+
 def test_one_step_of_attenuated_labels(spark):
     pairs = [(1, 2), (1, 3), (1, 4), (1, 5), (2, 6), (6, 7), (6, 8), (7, 8)]
     links = spark.createDataFrame(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ from tidemill.plans.sizing import max_slices, pin_small, slice_rows, tasks_for
 IS_OWN = "is_own"
 
 _STEPS_PER_SNAPSHOT = 5
+_MAX_ROUTES_PER_TASK = 5_000_000
+_OWN_LANE = -1
 
 
 def own(value: ColumnLike) -> Column:
@@ -34,43 +37,49 @@ class Routes:
     """Edges that are partitioned and sorted once, so that an iteration shuffles only vertex states.
 
     Each vertex also has a route to itself. A step thus reads the state once, and many steps fit in
-    one plan. The edges of a hub are dealt into lanes, each of which gets a copy of its state.
+    one plan. The edges of a hub are dealt into lanes, each of which gets a copy of its state. If only some
+    vertices ``send``, the route to oneself is a lane of its own, and the others' states never meet an edge.
     """
 
     _edges: DataFrame
     _hubs: DataFrame | None
-
-    @property
-    def has_hubs(self) -> bool:
-        return self._hubs is not None
+    _sends: Column | None
 
     def deliver(self, state: DataFrame) -> DataFrame:
         """Per route: the receiving ``vertex_id``, ``is_own``, the edge's columns and the sender's state."""
         senders, keys = state.withColumnRenamed(VERTEX, "src"), ["src"]
-        if self.has_hubs:
-            lanes = F.explode(F.sequence(F.lit(0), F.coalesce("_lanes", F.lit(1)) - 1))
-            senders = senders.join(self._hubs, "src", "left").withColumn("_lane", lanes)
-            keys = ["src", "_lane"]
+        if "_lane" in self._edges.columns:
+            senders, count = _with_lanes(senders, self._hubs)
+            last = F.when(F.lit(True) if self._sends is None else self._sends, count - 1).otherwise(_OWN_LANE)
+            senders, keys = senders.withColumn("_lane", F.explode(F.sequence(F.lit(_OWN_LANE), last))), ["src", "_lane"]
         return self._edges.join(senders.hint("merge"), keys).withColumnRenamed("dst", VERTEX)
 
 
+def _with_lanes(rows: DataFrame, hubs: DataFrame | None) -> tuple[DataFrame, Column]:
+    return (rows, F.lit(1)) if hubs is None else (rows.join(hubs, "src", "left"), F.coalesce("_lanes", F.lit(1)))
+
+
 @contextmanager
-def routes_along(edges: DataFrame, vertices: DataFrame) -> Iterator[Routes]:
-    """Lay stored edges and vertices out for the length of a block, in which results must be stored."""
+def routes_along(edges: DataFrame, vertices: DataFrame, sends: Column | None = None) -> Iterator[Routes]:
+    """Lay stored edges and vertices out for the length of a block, in which results must be stored.
+
+    ``sends`` says of a vertex's state whether it goes out along its edges. By default all do.
+    """
     spark = edges.sparkSession
     to_self = vertices.select(F.col(VERTEX).alias("src"), F.col(VERTEX).alias("dst"), F.lit(True).alias(IS_OWN))
     routes = edges.withColumn(IS_OWN, F.lit(False)).unionByName(to_self, allowMissingColumns=True)
     total = routes.count()
     hubs, keys = _find_hubs(routes, total), ["src"]
-    if hubs is not None:
-        lane = F.pmod(F.hash("dst"), F.coalesce("_lanes", F.lit(1)))
-        routes = routes.join(hubs, "src", "left").withColumn("_lane", lane).drop("_lanes")
+    if hubs is not None or sends is not None:
+        routes, count = _with_lanes(routes, hubs)
+        lane = F.when(F.col(IS_OWN), _OWN_LANE).otherwise(F.pmod(F.hash("dst"), count))
+        routes = routes.withColumn("_lane", lane).drop("_lanes")
         keys.append("_lane")
-    tasks = max(tasks_for(spark, total), 2)
+    tasks = max(tasks_for(spark, total), math.ceil(total / _MAX_ROUTES_PER_TASK), 2)
     with fixed_plans(spark, tasks):
         laid_out = routes.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
         try:
-            yield Routes(laid_out, hubs)
+            yield Routes(laid_out, hubs, sends)
         finally:
             laid_out.unpersist()
 

@@ -27,11 +27,11 @@ def _relax(edges: DataFrame, start: DataFrame, **lengths: Column) -> DataFrame:
     improved = ~F.struct(*best.values()).eqNullSafe(F.struct(*[own(name) for name in lengths]))
 
     def take_best(sent: DataFrame) -> DataFrame:
-        news = sent.where(F.col(IS_OWN) | F.col("improved")).groupBy(VERTEX)
-        return news.agg(*[distance.alias(name) for name, distance in best.items()], improved.alias("improved"))
+        distances = [distance.alias(name) for name, distance in best.items()]
+        return sent.groupBy(VERTEX).agg(*distances, improved.alias("improved"))
 
     state = materialize(start.withColumn("improved", present(*lengths)))
-    with routes_along(edges, state) as routes:
+    with routes_along(edges, state, sends=F.col("improved")) as routes:
         return propagate(routes, state, take_best, is_active=F.col("improved")).drop("improved")
 
 

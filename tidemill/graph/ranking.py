@@ -71,11 +71,12 @@ def delta_pagerank(
     def absorb(sent: DataFrame) -> DataFrame:
         return sent.groupBy(VERTEX).agg(out_degree, (own("score") + change).alias("score"), change.alias("change"))
 
-    with routes_along(edges, vertices) as routes:
+    has_changed = F.col("change") != 0
+    with routes_along(edges, vertices, sends=has_changed) as routes:
         start = routes.deliver(vertices.withColumn("change", F.lit(1 / count))).groupBy(VERTEX).agg(
             out_degree, first_score.alias("score"), (first_score - 1 / count).alias("change")
         )
-        state = propagate(routes, start, absorb, iterations, is_active=F.col("change") != 0)
+        state = propagate(routes, start, absorb, iterations, is_active=has_changed)
     return state.select(VERTEX, "score")
 
 

@@ -70,16 +70,42 @@ def _score_pairs(pairs: DataFrame, lists: DataFrame) -> DataFrame:
     return several.union(pairs.where(~has_more).select(*pair, F.lit(1), "weight"))
 
 
+def _twins(lists: DataFrame) -> DataFrame:
+    """Each vertex ``src`` with its ``twin``: the smallest of the same degree and, by a 128-bit hash, the same list."""
+    hashes = [F.bit_xor(F.xxhash64(F.lit(half), "dst")).alias(half) for half in ("high", "low")]
+    described = materialize(lists.groupBy("src", "src_degree").agg(F.count("*").alias("listed"), *hashes))
+    traits = described.drop("src").columns
+    return materialize(described.join(materialize(described.groupBy(*traits).agg(F.min("src").alias("twin"))), traits))
+
+
+def _for_all_twins(pairs: DataFrame, twins: DataFrame) -> DataFrame:
+    left, right = (twins.select(F.col("twin").alias(f"vertex_{end}"), F.col("src").alias(end)) for end in "ab")
+    once = (F.col("vertex_a") != F.col("vertex_b")) | (F.col("a") < F.col("b"))
+    halfway = materialize(tiled_join(materialize(pairs), left, ["vertex_a"], F.lit(True)))
+    expanded = tiled_join(halfway, right, ["vertex_b"], once)
+    in_order = {"vertex_a": F.least("a", "b"), "vertex_b": F.greatest("a", "b")}
+    return expanded.withColumns(in_order).select(*pairs.columns)
+
+
 def jaccard(links: DataFrame, minimum: Fraction = Fraction(0), maximum: Fraction = Fraction(1)) -> DataFrame:
-    """The pairs with a shared neighbour whose ``score``, shared over distinct neighbours, is in the range."""
-    lists = _neighbour_lists(links, lambda _: F.lit(1))
+    """The pairs with a shared neighbour whose ``score``, shared over distinct neighbours, is in the range.
+
+    Vertices that cannot be told apart, such as the leaves of a hub, are scored as one and listed last.
+    """
+    all_lists = _neighbour_lists(links, lambda _: F.lit(1))
+    twins = _twins(all_lists)
+    lists = materialize(all_lists.join(twins.where("src = twin"), "src", "semi"))
     share = float(minimum / (1 + minimum))
     pairs = _score_pairs(_propose_pairs(lists, lambda first, second: share * (first + second), float(minimum)), lists)
+    alike = twins.where("src != twin").select("twin", "twin", 2 * F.col("src_degree"), "listed", "listed")
+
     shared, distinct = F.col("shared_count"), F.col("distinct_count")
     high_enough = shared * minimum.denominator >= distinct * minimum.numerator
     low_enough = shared * maximum.denominator <= distinct * maximum.numerator
-    counted = pairs.withColumn("distinct_count", F.col("degree_sum") - shared).where(high_enough & low_enough)
-    return counted.select("vertex_a", "vertex_b", shared, distinct, (shared / distinct).alias("score"))
+    pairs = pairs.union(alike.toDF(*pairs.columns).distinct())
+    counted = pairs.withColumn("distinct_count", F.col("degree_sum") - shared)
+    scored = counted.select("vertex_a", "vertex_b", shared, distinct, (shared / distinct).alias("score"))
+    return _for_all_twins(scored.where(high_enough & low_enough), twins)
 
 
 def adamic_adar(links: DataFrame, minimum_score: float = 0.0, minimum_ratio: float = 0.0) -> DataFrame:

@@ -100,11 +100,6 @@ def reduce_edges(edges: DataFrame, direction: str, *aggregates: Column) -> DataF
     return views[direction]().withColumnsRenamed({"src": VERTEX, "dst": "neighbour"}).groupBy(VERTEX).agg(*aggregates)
 
 
-def subgraph(edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """The edges whose two ends are both among the vertices."""
-    return with_end_values(edges, vertices.select(VERTEX))
-
-
 def compact_ids(vertices: DataFrame) -> DataFrame:
     """Add ``index``, which numbers the vertices from 0 in the order of their ids."""
     return with_index(vertices, [VERTEX], "index")

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.plans.lineage import Snapshots
+from tidemill.plans.sizing import task_count
 from tidemill.session import using_settings
 
 Step = Callable[[DataFrame], DataFrame]
@@ -49,10 +51,21 @@ def iterate(
 
 
 def grow(seed: DataFrame, expand: Step, keys: Sequence[str], iterations: int | None = None) -> DataFrame:
-    """Grow a set of rows with distinct keys, expanding only the rows that the previous step added."""
+    """Grow a set of rows with distinct keys, expanding only the rows that the previous step added.
+
+    The keys of each step are partitioned once and kept so, which leaves only new rows to be shuffled.
+    """
+    tasks, layers = task_count(seed.sparkSession), []
     frontier, measured = Snapshots().save(seed, rows=F.count("*"))
-    known, done = frontier, 0
-    while measured["rows"] and (iterations is None or done < iterations):
-        frontier, measured = Snapshots().save(expand(frontier).join(known, list(keys), "anti"), rows=F.count("*"))
-        known, done = known.unionByName(frontier), done + 1
+    known = frontier
+    try:
+        while measured["rows"] and (iterations is None or len(layers) < iterations):
+            layers.append(frontier.select(*keys).repartition(tasks, *keys).persist())
+            reached = expand(frontier).repartition(tasks, *keys)
+            unseen = reached.join(reduce(DataFrame.union, layers), list(keys), "anti")
+            frontier, measured = Snapshots().save(unseen, rows=F.count("*"))
+            known = known.unionByName(frontier)
+    finally:
+        for layer in layers:
+            layer.unpersist()
     return known
