@@ -128,6 +128,19 @@ def avro_user_relay(data_dir):
             yield row["seq"], *values, "meeting"
 
 
+def late_session_revisions(data_dir, gap=timedelta(minutes=1), delay=timedelta(milliseconds=100)):
+    events = sorted((row["seq"], row["visitor_id"], row["ts"]) for row in table_rows(data_dir, "site_events"))
+    current, due_until = defaultdict(list), datetime.min
+    for seq, visitor, time in (event for event in events if None not in event):
+        touched = [old for old in current[visitor] if old[2] <= time + gap and time <= old[3]]
+        yield from ((*old, seq) for old in touched if old[3] <= due_until)
+        start, end = min([time, *(old[2] for old in touched)]), max([time + gap, *(old[3] for old in touched)])
+        formed = seq, visitor, start, end, 1 + sum(old[4] for old in touched), end <= due_until
+        current[visitor] = [*(old for old in current[visitor] if old not in touched), formed]
+        due_until = max(due_until, time - delay + timedelta(milliseconds=1))
+    yield from ((*session, None) for sessions in current.values() for session in sessions)
+
+
 def product_text_functions(data_dir):
     for row in table_rows(data_dir, "shop_orders"):
         if row["product"] is None:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tidemill.functions import aggregates, collections, numbers, temporal, text, vectors
+from tidemill.functions import aggregates, numbers, temporal, text, vectors
 from tidemill.functions.json import parse_object
 from tidemill.operators.windows import count_window_numbers, in_sliding_window
 
@@ -91,9 +91,9 @@ def test_floor_quotient_is_exact(evaluate):
 
 
 @pytest.mark.parametrize(("amount", "cents"), [(-2.675, "-2.68"), (1e20, "1e20")])
-def test_whole_cents_hold_any_amount(spark, amount, cents):
+def test_cents_hold_any_amount(spark, amount, cents):
     rows = spark.createDataFrame([(amount,)] * 2, "x double")
-    assert rows.agg(numbers.from_whole_cents(F.sum(numbers.whole_cents(rows, "x")))).first()[0] == 2 * Decimal(cents)
+    assert rows.agg(F.sum(numbers.to_cents("x"))).first()[0] == 2 * Decimal(cents)
 
 
 def test_poisson_draws_have_their_mean_and_variance(spark):
@@ -106,22 +106,10 @@ def test_vector_arithmetic(evaluate):
         return evaluate(function, [[3.0, -4.0], [0.0, 0.0]], "array<double>")
 
     assert of(vectors.normalize) == [pytest.approx([0.6, -0.8]), [0.0, 0.0]]
-    assert of(lambda x: vectors.outer_product(x, vectors.add(x, x)))[0] == [[18.0, -24.0], [-24.0, 32.0]]
+    assert of(lambda x: vectors.add(x, x))[0] == [6.0, -8.0]
     assert of(lambda x: vectors.cosine_distance(x, F.lit([4.0, 3.0]))) == [1.0, 0.0]
-    assert evaluate(lambda x: vectors.to_dense(x, 3), [{2: 1.5}, None], "map<int,double>") == [[0.0, 0.0, 1.5], None]
-
-
-def test_collections(evaluate):
-    assert evaluate(collections.only_element, [[4], [], None], "array<int>") == [4, None, None]
-    with pytest.raises(Exception, match="more than one element"):
-        evaluate(collections.only_element, [[1, 2]], "array<int>")
-    assert evaluate(
-        lambda x: F.sort_array(collections.multiset_elements(x)), [{"b": 1, "a": 2}], "map<string,long>"
-    ) == [["a", "a", "b"]]
 
 
 def test_the_earlier_row_wins_a_tie_for_an_extreme(spark):
     rows = spark.createDataFrame([(4, 1), (2, 1), (3, 9), (5, 9), (1, None)], "seq long, value int")
-    assert tuple(
-        rows.agg(aggregates.at_smallest("seq", "value", "seq"), aggregates.at_largest("seq", "value", "seq")).first()
-    ) == (2, 3)
+    assert rows.agg(aggregates.at_largest("seq", "value", "seq")).first()[0] == 3

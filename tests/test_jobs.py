@@ -1,54 +1,111 @@
 """Every job with a fixed result, against its SQL or a brute-force version.
 
-Each runs on the sample tables and on the awkward ones. On the latter, a streaming job is also stopped partway
-and resumed. Jobs on such small tables mostly wait, so they run ahead of their tests on several threads.
+Each runs on the sample tables, and on the awkward ones with their hot keys sliced. There a streaming job is replayed
+under a watermark, stopped partway and resumed. It also follows tables that grow out of order between two runs. Jobs on
+such small tables mostly wait, so they run ahead of their tests on several threads.
 """
 
 from __future__ import annotations
 
 import inspect
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
 from tests.support import JOB_SQL, assert_same_rows, expected_rows, tables_folder
 from tidemill.cli import find_jobs
-from tidemill.storage import scratch_path
-from tidemill.streaming.options import StreamOptions
+from tidemill.functions.temporal import HOUR, MINUTE, SECOND
+from tidemill.plans.sizing import MIN_SLICE_ROWS
+from tidemill.streaming.options import LateRowsError, StreamOptions
 
 JOBS = find_jobs()
 CHECKED = [name for name in JOBS if name in JOB_SQL or hasattr(brute_force, name)]
+STREAMING = [name for name in CHECKED if "stream" in inspect.signature(JOBS[name]).parameters]
 PARTWAY = 2**40 + 50_000
+LONG_AGO = datetime(1969, 12, 31, 23, 59, 58)
 
+# How far the awkward rows that a job reads are out of order.
+DELAY_MS = 80 * MINUTE
+OTHER_DELAYS_MS = {
+    "daily_event_activity": 8 * HOUR,
+    "sustained_speeding_alerts": 8 * SECOND,
+    "window_median_evictors": 8 * SECOND,
+}
 
-def run_job(spark, name, data_dir, with_stop):
-    job = JOBS[name]
-    if not with_stop or "stream" not in inspect.signature(job).parameters:
-        return job(spark, data_dir).toArrow()
-    folder = scratch_path(spark, name).uri
-    job(spark, data_dir, stream=StreamOptions(folder, until=PARTWAY, batches=1))
-    return job(spark, data_dir, stream=StreamOptions(folder)).toArrow()
-
-
-@pytest.fixture(scope="module", params=["sample", "awkward"])
-def outcomes(request, spark, awkward):
-    """The data folder, and a future of the result of each selected job."""
-    data_dir = awkward if request.param == "awkward" else tables_folder("sf0.001")
-    cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
-    names = [case["name"] for case in cases if case["outcomes"] == request.param]
-    pool = ThreadPoolExecutor(6)
-    yield data_dir, {
-        name: pool.submit(run_job, spark.newSession(), name, data_dir, data_dir == awkward) for name in names
+GROWING = "card_transactions account_changes shop_orders site_events car_readings topic_records file_lines".split()
+GROWING += ["rates_history", "feature_points", "documents", "events"]
+NEED_ARRIVAL_ORDER = """
+    account_changelog account_upsert_table bucketed_stream_sink count_windows database_sync drop_resent_transactions
+    fraud_alerts incremental_regression json_log_normalize late_session_revisions late_spend_audit marker_watermarks
+    order_window_report retracting_tier_totals rolling_extremes rolling_word_totals sequence_gap_alerts
+    state_machine_alerts stream_repeat_orders top_speed_windows
+""".split()
+# These fix a lookup table, seeds or start offsets in their first run, so their result depends on when that was.
+FIXED_AT_START = ["account_lookup_enrich", "state_bootstrap_and_read", "topic_start_positions"]
+
+
+def expected(name, data_dir):
+    return expected_rows(name, data_dir) if name in JOB_SQL else getattr(brute_force, name)(data_dir)
+
+
+def on_sample(spark, name, awkward, folder):
+    return JOBS[name](spark, tables_folder("sf0.001")).toArrow(), tables_folder("sf0.001")
+
+
+def sliced_and_resumed(spark, name, awkward, folder):
+    spark.conf.set(MIN_SLICE_ROWS, 40)
+    if name not in STREAMING:
+        return JOBS[name](spark, awkward).toArrow(), awkward
+    delay_ms = OTHER_DELAYS_MS.get(name, DELAY_MS)
+    JOBS[name](spark, awkward, stream=StreamOptions(str(folder), until=PARTWAY, batches=1, max_delay_ms=delay_ms))
+    return JOBS[name](spark, awkward, stream=StreamOptions(str(folder), max_delay_ms=delay_ms)).toArrow(), awkward
+
+
+def grown_out_of_order(spark, name, awkward, folder):
+    """The second run gets the later half of the rows and some early ones, a few of which date from 1969."""
+    for part, final in (("early", False), ("late", True)):
+        for table in GROWING:
+            rows = pq.read_table(Path(awkward, f"{table}.parquet"))
+            rows = rows.sort_by(rows.column_names[0])
+            for time in {"ts", "appended_at"} & set(rows.column_names):
+                times = [LONG_AGO if n % 40 == 0 else stated for n, stated in enumerate(rows[time].to_pylist())]
+                rows = rows.set_column(rows.column_names.index(time), time, pa.array(times, rows[time].type))
+            (folder / f"{table}.parquet").mkdir(exist_ok=True)
+            chosen = [(place % 5 == 0 or 2 * place > len(rows)) == final for place in range(len(rows))]
+            pq.write_table(rows.filter(chosen), folder / f"{table}.parquet" / f"{part}.parquet")
+        result = JOBS[name](spark, str(folder), stream=StreamOptions(str(folder / "job"), final=final))
+    return result.toArrow(), str(folder)
+
+
+CASES = [(run, name) for run in (on_sample, sliced_and_resumed) for name in CHECKED]
+CASES += [(grown_out_of_order, name) for name in STREAMING if name not in FIXED_AT_START]
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, awkward, tmp_path_factory):
+    """For each selected case, a future of the job's result and of the folder of its tables."""
+    selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    pool = ThreadPoolExecutor(8)
+    yield {
+        (run, name): pool.submit(run, spark.newSession(), name, awkward, tmp_path_factory.mktemp(name))
+        for run, name in ((case["run"], case["name"]) for case in selected)
     }
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", CHECKED)
-def test_job_returns_the_expected_rows(outcomes, name):
-    data_dir, results = outcomes
-    expected = expected_rows(name, data_dir) if name in JOB_SQL else getattr(brute_force, name)(data_dir)
-    assert_same_rows(results[name].result(), expected)
+@pytest.mark.parametrize(("run", "name"), CASES)
+def test_job_returns_the_expected_rows(outcomes, run, name):
+    if run is grown_out_of_order and name in NEED_ARRIVAL_ORDER:
+        with pytest.raises(LateRowsError, match="arrived before"):
+            outcomes[run, name].result()
+    else:
+        result, data_dir = outcomes[run, name].result()
+        assert_same_rows(result, expected(name, data_dir))
 
 
 def test_every_sql_file_belongs_to_a_job():

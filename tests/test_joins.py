@@ -12,8 +12,10 @@ from tidemill.functions.temporal import from_epoch_ms
 from tidemill.operators.changelog import SIGN, apply_changes
 from tidemill.operators.joins import AsOf, Interval, asof_join, interval_join, range_join
 from tidemill.plans.lineage import materialize
+from tidemill.plans.sizing import MAX_BROADCAST_BYTES
 from tidemill.plans.tiles import tiled_join
-from tidemill.streaming.joins import bounded_join, membership_join, unbounded_join
+from tidemill.session import using_settings
+from tidemill.streaming.joins import bounded_join, membership_join, temporal_join, unbounded_join
 from tidemill.streaming.options import StreamOptions
 from tidemill.streaming.run import StreamRun
 from tidemill.streaming.updating import PREVIOUS, TOTAL, update_totals
@@ -47,7 +49,7 @@ def ids(joined):
 
 
 def stream_both(spark, left, right, step):
-    run = StreamRun(spark, StreamOptions(batches=3))
+    run = StreamRun(spark, StreamOptions(batches=3, max_delay_ms=6))
     sources = {
         name: run.stream(rows, name, f"{name}_id").with_event_time(f"{name}_ts")
         for name, rows in (("l", left), ("r", right))
@@ -110,8 +112,19 @@ def test_left_asof_join(left, right, either_slicing):
     assert_same_rows(ids(asof_join(left, right, AsOf(["key"], "l_ts", "r_ts", "r_id"), "left")), expected)
 
 
-def test_range_join_with_ranges_of_any_length(spark, left):
+@pytest.mark.parametrize("broadcast_bytes", [0, 100_000])
+def test_temporal_stream_join_with_few_or_many_versions(spark, left, right, broadcast_bytes):
+    asof = AsOf(["key"], "l_ts", "r_ts", "r_id")
+    with using_settings(spark, {MAX_BROADCAST_BYTES: broadcast_bytes}):
+        joined = stream_both(spark, left, right, lambda batch, *sides: temporal_join(batch, *sides, asof))
+    assert_same_rows(ids(joined), ids(asof_join(left, right, asof)))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 100_000])
+def test_range_join_with_ranges_of_any_length(spark, left, broadcast_bytes):
     bounds = [(0, 0), (-3, 4), (7, 8), (5, 37), (9, 2), (None, 5), (-(2**63), 2**63 - 1)]
     ranges = spark.createDataFrame([(n, *pair) for n, pair in enumerate(bounds)], "r_id long, low long, high long")
     value, low, high = F.col("l_ms"), F.col("low"), F.col("high")
-    assert_same_rows(ids(range_join(left, ranges, value, low, high)), ids(left.join(ranges, value.between(low, high))))
+    with using_settings(spark, {MAX_BROADCAST_BYTES: broadcast_bytes}):
+        joined = range_join(left, ranges, value, low, high)
+    assert_same_rows(ids(joined), ids(left.join(ranges, value.between(low, high))))

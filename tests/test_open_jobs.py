@@ -8,6 +8,7 @@ import json
 import math
 import re
 from collections import Counter
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -15,7 +16,9 @@ import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tests import brute_force
+from tests.awkward_tables import write_table
 from tests.support import as_tuples, assert_same_rows, expected_rows, run_sql, table_rows, tables_folder
+from tidemill.functions.temporal import HOUR
 from tidemill.jobs.accounts.replication import account_changelog
 from tidemill.jobs.cars.delivery import sequence_gap_alerts
 from tidemill.jobs.graphs.preparation import graph_import
@@ -30,11 +33,16 @@ from tidemill.jobs.payments.exports import (
 from tidemill.jobs.payments.scoring import enrich_from_web_service
 from tidemill.jobs.payments.spending import approx_active_accounts, late_spend_audit
 from tidemill.jobs.shop.loading import order_load_audit, order_run_stamps
+from tidemill.jobs.shop.sales import hour_to_day_windows, stream_running_totals
 from tidemill.jobs.texts.words import count_words_in_files
 from tidemill.jobs.topics.app_logs import decode_json_messages
 from tidemill.jobs.topics.binary_messages import avro_user_relay
-from tidemill.jobs.visits.activity import wall_clock_windows
+from tidemill.jobs.topics.text_messages import grade_salary_window_join
+from tidemill.jobs.visits.activity import late_session_revisions, wall_clock_windows
 from tidemill.jobs.warehouse.lines import pricing_summary
+from tidemill.operators.changelog import SIGN, apply_changes
+from tidemill.operators.ranking import last_per_key
+from tidemill.session import using_settings
 from tidemill.streaming.options import StreamOptions
 from tidemill.streaming.run import StreamRun
 
@@ -194,7 +202,45 @@ def test_dropped_payments_go_to_the_side_output(spark, awkward, run):
 
 def test_changelog_leaves_the_live_rows_in_the_keyless_table(spark, awkward, run):
     account_changelog(spark, awkward, stream=run.options)
-    assert_same_rows(run.table("live"), [(*row, 1) for row in as_tuples(expected_rows("database_sync", awkward))])
+    assert_same_rows(apply_changes(run.changes("live")), as_tuples(expected_rows("database_sync", awkward)))
+
+
+def test_a_days_last_provisional_row_is_its_final_one(spark, run):
+    options = replace(run.options, batches=3, max_delay_ms=7 * HOUR)
+    final = hour_to_day_windows(spark, tables_folder("sf0.001"), stream=options)
+    provisional = run.sink("provisional").read()
+    assert provisional.count() > final.count()
+    assert_same_rows(last_per_key(provisional, ["channel", "day_start"], ["batch_no"]).drop("batch_no"), final)
+
+
+def test_running_totals_are_written_in_order_also_for_sliced_products(spark, awkward, run, tmp_path, tiny_slices):
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        stream_running_totals(spark, awkward, stream=run.options)
+    last_written = Counter()
+    for file in sorted((tmp_path / "job" / "output").glob("*/*/part-*")):
+        for row in pq.read_table(file).to_pylist():
+            last_written[row["product"]] += 1
+            assert row["sort_no"] == last_written[row["product"]]
+    assert last_written["tea"] > 100
+
+
+def test_the_pairs_of_one_name_come_from_several_tasks(spark, run, tmp_path, tiny_slices):
+    topics = ["grades", "salaries"] * 100
+    records = [(n, topic, 0, n, datetime(2024, 1, 1), None, b"ann,1") for n, topic in enumerate(topics)]
+    write_table(tmp_path, "topic_records", records)
+    grade_salary_window_join(spark, str(tmp_path), stream=run.options)
+    sizes = [pq.read_metadata(file).num_rows for file in (tmp_path / "job" / "output").glob("*/*/part-*")]
+    assert sum(sizes) == 100 * 100 > 3 * max(sizes)
+
+
+def test_sessions_are_emitted_and_retracted_while_the_input_is_open(spark, awkward, run):
+    late_session_revisions(spark, awkward, stream=replace(run.options, final=False, batches=3))
+    last_due = max(row["ts"] for row in table_rows(awkward, "site_events") if row["ts"]) - timedelta(milliseconds=99)
+    due = [session for session in brute_force.late_session_revisions(awkward) if session[3] <= last_due]
+    retractions = [(seq, replaced_by, -1) for seq, *_, replaced_by in due if replaced_by]
+    assert retractions
+    changes = run.sink("changelog").read().select("seq", "replaced_by", SIGN)
+    assert_same_rows(changes, [(seq, None, 1) for seq, *_ in due] + retractions)
 
 
 def test_upgraded_audit_starts_its_new_field_from_the_default(spark, awkward, run):

@@ -16,11 +16,10 @@ from tidemill.jobs.cars.speed import track_top_speed
 from tidemill.operators.changelog import added, apply_changes, changes_between
 from tidemill.operators.comparison import compare_results
 from tidemill.operators.enrich import Service, enrich
-from tidemill.operators.projection import drop_columns, keep_columns
+from tidemill.operators.projection import keep_columns
 from tidemill.operators.ranges import expand_range
 from tidemill.operators.sampling import sample_size
 from tidemill.operators.sets import count_sides
-from tidemill.operators.user_aggregates import UserAggregate
 
 
 def test_changes_turn_one_bag_into_another(spark):
@@ -47,7 +46,6 @@ def test_a_sample_does_not_depend_on_partitioning_or_slicing(request, spark):
 def test_columns_by_name_position_and_range(spark):
     rows = spark.createDataFrame([], "a int, b int, c int, d int")
     assert keep_columns(rows, 4, ("a", 2)).columns == ["d", "a", "b"]
-    assert drop_columns(rows, (2, "c")).columns == ["a", "d"]
     for wrong in (0, "e", ("c", "a")):
         with pytest.raises(ValueError):
             keep_columns(rows, wrong)
@@ -58,20 +56,25 @@ def test_set_operations_need_equal_types(spark):
         count_sides(spark.range(1), spark.range(1).select(F.col("id").cast("int")))
 
 
-def test_a_user_aggregate_merges_across_tasks(spark):
-    mean = UserAggregate(
-        ["id"], "mean double", lambda x: [x, 1], lambda a, b: [a[0] + b[0], a[1] + b[1]], lambda a: [(a[0] / a[1],)]
-    )
-    rows = spark.range(1000, numPartitions=5).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 7))
-    assert_same_rows(mean.over(rows, ["key"]), rows.groupBy("key").avg("id"))
-
-
 def test_comparison_tolerates_rounding_only(spark):
     expected = spark.createDataFrame(
         [("a", 100.0), ("b", 100.0), ("c", None), (None, None), ("gone", 1.0)], "k string, v double"
     )
     actual = spark.createDataFrame([("a", 100.9), ("b", 101.1), ("c", 0.0), (None, None)], expected.schema)
-    assert_same_rows(compare_results(actual, expected, 0.01), [(4, 5, 3)])
+    assert_same_rows(compare_results({"prices": (actual, expected)}, 0.01), [("prices", 4, 5, 3)])
+
+
+def test_comparison_is_row_by_row_in_any_order(spark):
+    def table(*rows):
+        return spark.createDataFrame(rows, "x double, y double")
+
+    answer = table((1.0, 10.0), (2.0, 20.0), (2.0, 30.0))
+    results = {
+        "rounded": (table((2.0, 30.0), (2.0 + 1e-12, 20.0), (1.0, 10.0)), answer),
+        "swapped": (table((1.0, 20.0), (2.0, 10.0), (2.0, 30.0)), answer),
+        "empty": (table(), table()),
+    }
+    assert_same_rows(compare_results(results), [("rounded", 3, 3, 0), ("swapped", 3, 3, 2), ("empty", 0, 0, 0)])
 
 
 def test_requests_overlap_up_to_the_capacity_and_keep_their_order(spark):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import random
 from collections import defaultdict
 
@@ -15,7 +14,7 @@ from tidemill.functions.temporal import epoch_ms, from_epoch_ms
 from tidemill.operators.collect import joined_list
 from tidemill.operators.folds import FIRST, LAST, MAX, MIN, SUM, fold_groups
 from tidemill.operators.frames import TimeFrame, with_frame_totals
-from tidemill.operators.machines import delta_trigger
+from tidemill.operators.machines import FOUND, FiniteMachine
 from tidemill.operators.ordered import Ordered, earlier, lag, later, lead, overall, remaining, row_number, running
 from tidemill.operators.ranking import descending, top_per_key, with_ranks
 from tidemill.operators.scan import Machine, scan
@@ -139,10 +138,16 @@ def test_a_machine_that_never_forgets_walks_through_all_slices(spark, tiny_slice
     assert_same_rows(scan(history, Machine(count, ["id"], "long")), [(number, number) for number in range(48)])
 
 
-def test_a_delta_trigger_measures_from_the_last_firing(spark):
-    track = spark.createDataFrame(enumerate([[0, 0], [3, 4], [6, 8], [3, 4], [0, 0]]), "id int, position array<int>")
-    fired = scan(Ordered.by(track, [], ["id"]), delta_trigger("position", math.dist, threshold=5))
-    assert_same_rows(fired.select("id", "output"), [(2, 10.0), (4, 10.0)])
+def test_a_finite_machine_that_never_forgets_equals_a_loop(spark, rows, either_slicing):
+    turns = {("N", "left"): "W", ("W", "left"): "S", ("S", "left"): "N", ("N", "flip"): "S", ("S", "flip"): "N"}
+    events = rows.withColumn("event", F.when(F.col("value") > 0, "left").when(F.col("value") < 0, "flip"))
+    states, expected = {}, []
+    for row in sorted(events.collect()):
+        expected.append((row.id, found := states.get(row.key, "N")))
+        states[row.key] = turns.get((found, row.event), found)
+    with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        followed = FiniteMachine(turns, "N").run(Ordered.by(events, ["key"], ["id"]), F.col("event"))
+        assert_same_rows(followed.select("id", FOUND), expected)
 
 
 def test_sessions_merge_events_that_touch(spark, either_slicing):

@@ -12,6 +12,7 @@ from tests.support import assert_same_rows
 from tidemill.functions.temporal import from_epoch_ms
 from tidemill.patterns.contiguous import RULE, best_matches, every_match
 from tidemill.patterns.events import Events, one, optional, repeat
+from tidemill.patterns.mixed import Pattern
 from tidemill.patterns.relaxed import RelaxedPattern
 from tidemill.patterns.runs import rising_streaks, take_while, valleys
 from tidemill.patterns.skips import past_last, to_first, to_last, to_next
@@ -76,7 +77,7 @@ def regex_spans(expression):
 
 
 def streamed(events, find):
-    run = StreamRun(events.rows.sparkSession, StreamOptions(batches=3))
+    run = StreamRun(events.rows.sparkSession, StreamOptions(batches=3, max_delay_ms=0))
     source = run.stream(events.rows).with_event_time("ts")
     return run.append_each(
         source, lambda batch: find(Events(batch.rows(), ["key"], "ts", "seq", batch).in_event_time())
@@ -169,3 +170,21 @@ def test_impossible_patterns_are_refused(events):
         every_match(events, [repeat("x", letter("a"))])
     with pytest.raises(ValueError, match="never take"):
         repeat("x", letter("a"), least=3, most=2)
+
+
+def test_a_mixed_pattern_equals_a_search_through_all_events(events):
+    pattern = (
+        Pattern.begin("w", letter("a"), at_least=2)
+        .next("x", letter("b", "c"))
+        .followed_by_any("y", letter("b"), at_least=1)
+        .followed_by("z", letter("a", "b", "c"), given=F.col("z.letter") != F.col("x.letter"), reads=["x"])
+    )
+    expected = []
+    for key, text in TEXTS.items():
+        for start in filter(None, (re.compile("a{2,}+[bc]").match(text, place) for place in range(len(text)))):
+            for run in filter(None, (re.compile("b+").match(text, place) for place in range(start.end(), len(text)))):
+                last = re.compile(f"[^-{start[0][-1]}]").search(text, run.end(), start.start() + 16)
+                expected += [(key, start.start(), run.start(), len(run[0]), last.start())] if last else []
+    matches = pattern.matches(events, within_ms=16)
+    assert len(expected) > 20
+    assert_same_rows(matches.select("key", *map(place_of, map(F.col, "wy")), "y.count", place_of(F.col("z"))), expected)

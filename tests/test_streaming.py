@@ -16,14 +16,14 @@ from tidemill.functions.temporal import epoch_ms, from_epoch_ms
 from tidemill.jobs.payments.monitoring import fraud_alerts
 from tidemill.operators.folds import SUM
 from tidemill.operators.ordered import lag, lead, running
+from tidemill.operators.ranking import last_per_key
 from tidemill.operators.sessions import event_spans
 from tidemill.operators.windows import start_of, tumbling
 from tidemill.streaming.consumer import Consumer
-from tidemill.streaming.options import StreamOptions
+from tidemill.streaming.options import LateRowsError, Order, StreamOptions
 from tidemill.streaming.ordered import continue_measures, expiring_total, hold_until, take_arrivals
 from tidemill.streaming.run import StreamRun
 from tidemill.streaming.source import Source
-from tidemill.streaming.timers import TimedProcess, process_with_timers
 from tidemill.streaming.updating import keep_last, latest_updates
 from tidemill.streaming.windows import close_sessions
 
@@ -59,7 +59,7 @@ def test_a_growing_table_is_taken_up_where_the_last_run_stopped(spark, options):
         run = StreamRun(spark, replace(options, **changes))
         result = run.append_each(run.stream(timed(spark, [1, 2, 3, 4, 5][:size])), totals)
     assert_same_rows(result, [(0, 1, None), (1, 3, None), (2, 6, 1), (3, 10, 2), (4, 15, 3)])
-    with pytest.raises(ValueError, match="has ended"):
+    with pytest.raises(LateRowsError, match="has ended"):
         run.stream(timed(spark, range(6)))
 
 
@@ -90,44 +90,78 @@ def test_only_the_last_two_versions_of_state_are_kept(spark, options):
     assert len(list(Path(options.folder, "state", "main", "history").glob("batch-*"))) == 2
 
 
-def test_rows_wait_for_the_measured_disorder_and_later_ones_are_set_aside(spark, options):
-    def release(times_ms, **changes):
-        run = StreamRun(spark, replace(options, batches=1, **changes))
-        source = run.stream(timed(spark, times_ms)).with_event_time("ts")
-        released = run.append_each(source, lambda batch: hold_until(batch, batch.rows(), epoch_ms("ts")))
-        return sorted(row.ms for row in released.collect())
+def release(spark, options, times_ms, **changes):
+    run = StreamRun(spark, replace(options, batches=1, **changes), Order.EVENT_TIME)
+    source = run.stream(timed(spark, times_ms)).with_event_time("ts")
+    released = run.append_each(source, lambda batch: hold_until(batch, batch.rows(), epoch_ms("ts")))
+    return sorted(row.ms for row in released.collect())
 
-    assert release([10, 30, 20, 35], final=False) == [10, 20]
-    assert release([10, 30, 20, 35, 24, 25]) == [10, 20, 25, 30, 35]
+
+def count_in_windows(spark, options, times_ms, **changes):
+    def count(rows):
+        return rows.groupBy(tumbling("ts", 7)).count().select(start_of().alias("start"), "count")
+
+    run = StreamRun(spark, replace(options, batches=1, **changes), Order.EVENT_TIME)
+    source = run.stream(timed(spark, times_ms)).with_event_time("ts")
+    return run.append(source.in_windows(count, 7, "start")).withColumn("start", epoch_ms("start"))
+
+
+def test_without_a_stated_delay_rows_wait_until_the_input_ends(spark, options):
+    assert release(spark, options, [10, 30, 20, 9_000], final=False) == []
+    assert release(spark, options, [10, 30, 20, 9_000, -5]) == [-5, 10, 20, 30, 9_000]
+
+
+def test_a_row_beyond_the_delay_fails_every_run_until_it_may_be_set_aside(spark, options):
+    options = replace(options, max_delay_ms=10)
+    assert release(spark, options, [10, 30, 20, 35], final=False) == [10, 20]
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="behind the watermark"):
+            release(spark, options, [10, 30, 20, 35, 24, 25])
+    assert release(spark, options, [10, 30, 20, 35, 24, 25], set_aside_late=True) == [10, 20, 25, 30, 35]
     assert [row.ms for row in spark.read.parquet(f"{options.folder}/late/main/main/batch-*").collect()] == [24]
 
 
-def test_windows_stay_open_until_the_input_ends(spark, options):
-    def count(**changes):
-        run = StreamRun(spark, replace(options, batches=1, **changes))
-        rows = run.stream(timed(spark, [1, 5, 4, 12, 19, 25])).with_event_time("ts").watermarked()
-        return run.append(rows.groupBy(tumbling("ts", 10)).count().select(epoch_ms(start_of()).alias("start"), "count"))
+def test_sparks_windows_close_by_the_delay_also_before_1970(spark, options):
+    options, times_ms = replace(options, max_delay_ms=1), [-8, -1, 1, 5, 4, 12, 25]
+    closed = [(-14, 1), (-7, 1), (0, 3), (7, 1)]
+    assert_same_rows(count_in_windows(spark, options, times_ms, final=False), closed)
+    assert_same_rows(count_in_windows(spark, options, times_ms), [*closed, (21, 1)])
 
-    assert_same_rows(count(final=False), [(0, 3), (10, 2)])
-    assert_same_rows(count(), [(0, 3), (10, 2), (20, 1)])
 
+def test_a_row_that_sparks_windows_drop_fails_every_later_run(spark, options):
+    options = replace(options, max_delay_ms=1, final=False)
+    count_in_windows(spark, options, [1, 50])
+    for _ in range(2):
+        with pytest.raises(LateRowsError, match="had closed"):
+            count_in_windows(spark, options, [1, 50, 2])
 
-def test_sessions_and_timers_fire_on_another_keys_progress(spark, options):
-    run = StreamRun(spark, replace(options, final=False))
-    alarm = TimedProcess(
-        [], "due long", lambda _, time_ms: (time_ms + 10, []), lambda due: due, lambda _, due: (None, [(due,)])
-    )
+
+def test_a_replay_takes_rows_with_smaller_numbers_if_order_does_not_matter(spark, options):
+    for numbers in ([10, 20], [10, 15, 20, 20, 30]):
+        run = StreamRun(spark, replace(options, final=False), Order.NONE)
+        rows = spark.createDataFrame([(number,) for number in numbers], "seq long")
+        delivered = run.append_each(run.stream(rows), lambda batch: batch.rows())
+    assert_same_rows(delivered, rows)
+
+
+def test_a_keyed_table_gets_its_changes_appended_and_is_rarely_rewritten(spark, options):
+    run = StreamRun(spark, replace(options, batches=7))
+    rows = timed(spark, range(70)).withColumn("key", F.col("seq") % 30)
+    run.process(run.stream(rows), lambda batch: keep_last(batch, batch.rows(), ["key"], "seq"))
+    assert_same_rows(last_per_key(run.changes("latest"), ["key"], ["seq"]), rows.where("seq >= 40"))
+    assert len(list(Path(options.folder, "state", "main", "latest").glob("batch-*/_whole"))) == 1
+
+
+def test_sessions_and_counters_end_on_another_keys_progress(spark, options):
+    run = StreamRun(spark, replace(options, final=False, max_delay_ms=0))
 
     def step(batch):
         rows = batch.rows()
         batch.emit(run.sink("sessions"), close_sessions(batch, event_spans(rows, "ts", 10), ["key"], "seq", {}))
-        batch.emit(run.sink("alarms"), process_with_timers(batch, rows, ["key"], ["ts", "seq"], alarm))
         expiring_total(batch, hold_until(batch, rows, epoch_ms("ts")), ["key"], ["ts", "seq"], F.lit(1), 10, "count")
 
     run.process(run.stream(timed(spark, [1, 2, 95, 100]).withColumn("key", F.col("seq"))).with_event_time("ts"), step)
     assert_same_rows(run.sink("sessions").read().select("key"), [(0,), (1,)])
-    assert_same_rows(run.sink("alarms").read(), [(0, 11), (1, 12)])
-    assert_same_rows(run.table("process").select("key"), [(2,)])
     assert_same_rows(run.table("counters").select("key"), [(2,)])
 
 
@@ -149,7 +183,7 @@ def test_an_old_message_sent_again_does_not_revive_a_deleted_key(spark, options,
             Source(spark.readStream.schema(schema).parquet(inbox)),
             lambda batch: keep_last(batch, batch.rows(), ["key"], "seq"),
         )
-    assert_same_rows(run.table("latest"), [(2, 7, False)])
+    assert_same_rows(last_per_key(run.changes("latest"), ["key"], ["seq"]), [(2, 7, False)])
 
 
 def test_a_consumer_resumes_from_its_offsets_whatever_the_order_of_the_files(spark, options, tmp_path):
@@ -201,9 +235,3 @@ def test_a_live_job_takes_files_as_they_land(spark, awkward, options, tmp_path):
         alerts = fraud_alerts(spark, str(tmp_path), stream=replace(options, live=True))
     assert_same_rows(alerts, expected_rows("fraud_alerts", awkward))
     assert not Path(options.folder, "inbox").exists()
-
-
-def test_rows_that_sparks_watermark_would_drop_are_an_error(spark, options):
-    run = StreamRun(spark, options)
-    with pytest.raises(StreamingQueryException, match="before 1970"):
-        run.append(run.stream(timed(spark, [-50, 5])).with_event_time("ts").watermarked())

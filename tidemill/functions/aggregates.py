@@ -33,11 +33,6 @@ def at_largest(result: ColumnLike, value: ColumnLike, arrival: ColumnLike) -> Co
     return F.max_by(result, F.when(as_column(value).isNotNull(), F.struct(value, F.bitwise_not(arrival))))
 
 
-def at_smallest(result: ColumnLike, value: ColumnLike, arrival: ColumnLike) -> Column:
-    """``result`` in the row with the smallest non-null value. The lowest arrival number wins a tie."""
-    return F.min_by(result, F.when(as_column(value).isNotNull(), F.struct(value, arrival)))
-
-
 def approx_distinct(value: ColumnLike) -> Column:
     """The number of distinct non-null values, from their 16,384 smallest hashes; the standard error is 0.8%.
 

@@ -1,4 +1,4 @@
-"""Arrays, maps and multisets, where Spark's functions fall short of standard SQL."""
+"""Maps, where Spark's functions fall short of standard SQL."""
 
 from __future__ import annotations
 
@@ -8,19 +8,6 @@ from pyspark.sql import functions as F
 from tidemill.functions.columns import ColumnLike
 
 
-def only_element(array: ColumnLike) -> Column:
-    """SQL's ``ELEMENT``: the single element, null for an empty array, and an error for a longer one."""
-    failure = F.raise_error("an array has more than one element")
-    return F.when(F.array_size(array) > 1, failure).otherwise(F.get(array, 0))
-
-
 def same_map(left: ColumnLike, right: ColumnLike) -> Column:
     """Whether two maps have the same entries, or are both null. Spark does not compare maps."""
     return F.sort_array(F.map_entries(left)).eqNullSafe(F.sort_array(F.map_entries(right)))
-
-
-def multiset_elements(multiset: ColumnLike) -> Column:
-    """A map from values to their numbers of occurrences as an array with that many of each."""
-    return F.flatten(
-        F.transform(F.map_entries(multiset), lambda entry: F.array_repeat(entry["key"], entry["value"].cast("int")))
-    )

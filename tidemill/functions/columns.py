@@ -51,6 +51,12 @@ def one_if(condition: Column | bool = True) -> Column:
     return is_true(F.lit(condition)).cast("long")
 
 
+def long_array(values: Iterable[int | None]) -> Column:
+    """A literal array of 64-bit integers, built in one call however long it is."""
+    spelled = ", ".join("null" if value is None else f"{value}L" for value in values)
+    return F.expr(f"cast(array({spelled}) as array<long>)")
+
+
 def once(value: Column) -> Column:
     """Have a costly expression evaluated once per row; use it as a whole column of a ``select``.
 

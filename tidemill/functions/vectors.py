@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidemill.functions.columns import ColumnLike, as_column, is_true
+from tidemill.functions.columns import ColumnLike, is_true
 from tidemill.functions.numbers import is_finite
 
 
@@ -35,11 +35,6 @@ def dot(left: ColumnLike, right: ColumnLike) -> Column:
     return _total(F.zip_with(left, right, lambda a, b: a * b))
 
 
-def outer_product(left: ColumnLike, right: ColumnLike) -> Column:
-    """A matrix as an array of rows."""
-    return F.transform(left, lambda value: scale(right, value))
-
-
 def l1_norm(vector: ColumnLike) -> Column:
     return _total(F.transform(vector, lambda value: F.abs(value)))
 
@@ -57,13 +52,6 @@ def normalize(vector: ColumnLike) -> Column:
     return scale(vector, F.coalesce(F.try_divide(F.lit(1.0), l2_norm(vector)), F.lit(1.0)))
 
 
-def to_dense(entries: ColumnLike, dimensions: int) -> Column:
-    """A sparse vector, given as a map from positions (from 0) to values, as a dense one."""
-    positions = F.sequence(F.lit(0), F.lit(dimensions - 1))
-    dense = F.transform(positions, lambda position: F.coalesce(F.try_element_at(entries, position), F.lit(0.0)))
-    return F.when(as_column(entries).isNotNull(), dense)
-
-
 def euclidean_distance(left: ColumnLike, right: ColumnLike) -> Column:
     return l2_norm(subtract(left, right))
 

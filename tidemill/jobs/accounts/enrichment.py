@@ -12,7 +12,7 @@ from tidemill.plans.lineage import materialize
 from tidemill.sources.tables import read_table, watch_table
 from tidemill.streaming.joins import temporal_join
 from tidemill.streaming.microbatch import MicroBatch
-from tidemill.streaming.options import StreamOptions
+from tidemill.streaming.options import Order, StreamOptions
 from tidemill.streaming.run import StreamRun
 from tidemill.streaming.source import Source
 
@@ -22,7 +22,7 @@ def latest_account_join(spark: SparkSession, data_dir: str, *, stream: StreamOpt
 
     A payment whose account did not exist then, or had been deleted, gives no row.
     """
-    run = StreamRun(spark, stream)
+    run = StreamRun(spark, stream, Order.EVENT_TIME)
     payments = run.read(data_dir, "card_transactions").select("seq", "account_id", "arrived_at")
     changes = run.read(data_dir, "account_changes").select(
         F.col("seq").alias("change_seq"), "account_id", "changed_at", "is_upsert", "tier", "credit_limit"

@@ -9,19 +9,18 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.functions.columns import one_if, present, record
+from tidemill.functions.columns import is_true, one_if, present, record
 from tidemill.functions.numbers import whole_quotient
 from tidemill.functions.temporal import MINUTE, SECOND, epoch_ms, from_epoch_ms, window_last_ms, window_start
-from tidemill.operators.folds import MAX, SUM
-from tidemill.operators.ordered import row_number, running
+from tidemill.operators.folds import LAST, MAX, SUM
+from tidemill.operators.ordered import Ordered, lag, lead, row_number, running
 from tidemill.operators.scan import Machine
 from tidemill.operators.windows import count_window_numbers, with_eviction_measures, with_middle_mark
 from tidemill.sources.formats import CSV
 from tidemill.streaming.microbatch import MicroBatch
-from tidemill.streaming.options import StreamOptions
+from tidemill.streaming.options import Order, StreamOptions
 from tidemill.streaming.ordered import continue_measures, continue_scan, hold_until
 from tidemill.streaming.run import StreamRun
-from tidemill.streaming.timers import Reaction, TimedProcess, process_with_timers
 from tidemill.streaming.windows import fold_windows
 
 
@@ -118,7 +117,7 @@ def window_median_evictors(
     spark: SparkSession, data_dir: str, *, recent: int = 5, near: int = 10, stream: StreamOptions | None = None
 ) -> DataFrame:
     """Give each car and minute its median speed, the mean of its last arrivals, and how many are near the last."""
-    run = StreamRun(spark, stream)
+    run = StreamRun(spark, stream, Order.EVENT_TIME)
     table = run.read(data_dir, "car_readings").where(present("speed", "ts"))
     window, speed = ["car_id", "window_start"], F.col("speed")
 
@@ -145,26 +144,25 @@ def sustained_speeding_alerts(
 ) -> DataFrame:
     """Alert, once per episode, when a car has gone above a speed limit and no slower reading follows in time.
 
-    The first reading above the limit sets a timer, which a reading within the limit deletes.
+    An alert fires when the watermark passes its time, without waiting for the car's next reading.
     """
-    run = StreamRun(spark, stream)
+    run = StreamRun(spark, stream, Order.EVENT_TIME)
     table = run.read(data_dir, "car_readings").where(present("speed", "ts")).select("seq", "car_id", "speed", "ts")
-
-    def on_reading(episode: dict | None, time_ms: int, seq: int, speed: int) -> Reaction:
-        if speed <= limit:
-            return None, []
-        episode = episode or {"first_seq": seq, "top_speed": speed, "due_ms": time_ms + patience_ms}
-        return {**episode, "top_speed": max(episode["top_speed"], speed)}, []
-
-    def on_timer(episode: dict, due_ms: int) -> Reaction:
-        return {**episode, "due_ms": None}, [(episode["first_seq"], episode["top_speed"], due_ms)]
-
-    watch = TimedProcess(
-        ["seq", "speed"], "first_seq long, top_speed int, alerted_at long", on_reading, itemgetter("due_ms"), on_timer
-    )
+    is_fast, due_ms = F.col("speed") > limit, epoch_ms("ts") + patience_ms
+    begins = F.when(is_fast & ~is_true(F.col("was_fast")), record(first_seq=F.col("seq"), alert_ms=due_ms))
 
     def alerts(batch: MicroBatch) -> DataFrame:
-        fired = process_with_timers(batch, batch.rows(), ["car_id"], ["ts", "seq"], watch)
-        return fired.withColumn("alerted_at", from_epoch_ms("alerted_at"))
+        history = Ordered.by(batch.with_state("recent", batch.rows()), ["car_id"], ["ts", "seq"])
+        neighboured = history.add(was_fast=lag(is_fast), next_ms=lead(due_ms))
+        readings = batch.share(neighboured.add(run=running(LAST, begins)).rows)
+        # Of the readings that can start no further alert, the last says whether an episode is going on.
+        goes_on = is_fast & ~is_true(batch.has_passed(F.col("next_ms")))
+        batch.carry_over("recent", readings.where(~batch.has_passed(due_ms) | goes_on).select(*table.columns))
+
+        alert_ms = F.col("run.alert_ms")
+        is_decided = batch.has_passed(alert_ms) & ~batch.had_passed(alert_ms)
+        episodes = readings.where(is_decided & (epoch_ms("ts") <= alert_ms)).groupBy("car_id", "run")
+        unbroken = episodes.agg(F.max("speed").alias("top_speed"), F.bool_and(is_fast).alias("held")).where("held")
+        return unbroken.select("car_id", "run.first_seq", "top_speed", from_epoch_ms(alert_ms).alias("alerted_at"))
 
     return run.append_each(run.stream(table).with_event_time("ts"), alerts)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.columns import one_if, or_zero, present
-from tidemill.functions.numbers import from_whole_cents, whole_cents
+from tidemill.functions.numbers import to_cents
 from tidemill.functions.temporal import HOUR, MINUTE, SECOND
 from tidemill.jobs.payments.monitoring import LARGE_AMOUNT
 from tidemill.operators.folds import SUM
@@ -24,7 +24,7 @@ def account_window_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     ahead, ``around_hour`` an hour back to ten minutes ahead.
     """
     payments = read_table(spark, data_dir, "card_transactions").where(present("account_id", "ts", "amount"))
-    cents = payments.select("seq", "account_id", "ts", whole_cents(payments, "amount").alias("cents"))
+    cents = payments.select("seq", "account_id", "ts", to_cents("amount").alias("cents"))
     neighbours = {"two_back": lag("cents", 2), "one_back": lag("cents"), "one_ahead": lead("cents")}
     history = Ordered.by(cents, ["account_id"], ["ts", "seq"])
     measured = history.add(total=overall(SUM, "cents"), spent=earlier(SUM, "cents"), **neighbours)
@@ -37,7 +37,7 @@ def account_window_frames(spark: SparkSession, data_dir: str) -> DataFrame:
         "around_hour": F.col("around"),
     }
     return with_frame_totals(measured, frames).select(
-        "seq", *[from_whole_cents(total).alias(name) for name, total in sums.items()]
+        "seq", *[total.cast("decimal(38,2)").alias(name) for name, total in sums.items()]
     )
 
 

@@ -12,10 +12,10 @@ from tidemill.operators.ordered import lag, running
 from tidemill.operators.ranking import descending, top_rows
 from tidemill.sources.tables import watch_table
 from tidemill.streaming.microbatch import MicroBatch
-from tidemill.streaming.options import StreamOptions
+from tidemill.streaming.options import Order, StreamOptions
 from tidemill.streaming.ordered import continue_measures
 from tidemill.streaming.run import StreamRun
-from tidemill.streaming.updating import keep_first
+from tidemill.streaming.updating import first_arrivals
 
 TINY_AMOUNT = 1.00
 LARGE_AMOUNT = 500.00
@@ -76,8 +76,7 @@ def drop_resent_transactions(spark: SparkSession, data_dir: str, *, stream: Stre
     """
     run = StreamRun(spark, stream)
     payments = run.stream(run.read(data_dir, "card_transactions"))
-    identity = ["account_id", "ts", "amount"]
-    return run.append_each(payments, lambda batch: keep_first(batch, batch.rows(), identity, "seq"))
+    return first_arrivals(run, payments.rows, ["account_id", "ts", "amount"], "seq")
 
 
 def transaction_side_outputs(
@@ -109,7 +108,7 @@ def largest_transactions_page(
     A payment that has once fallen off the end of the page never returns, so only the rows up to there
     are remembered.
     """
-    run = StreamRun(spark, stream)
+    run = StreamRun(spark, stream, Order.NONE)
     payments = run.read(data_dir, "card_transactions").where(present("amount"))
 
     def update_page(batch: MicroBatch) -> None:

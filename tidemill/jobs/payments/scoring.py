@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.operators.enrich import Service, enrich, web_client
+from tidemill.plans.sizing import task_count
 from tidemill.streaming.microbatch import MicroBatch
 from tidemill.streaming.options import StreamOptions
 from tidemill.streaming.run import StreamRun
@@ -13,11 +16,15 @@ from tidemill.streaming.run import StreamRun
 def enrich_payments(run: StreamRun, payments: DataFrame, service: Service, output: str | None = None) -> DataFrame:
     """Stream payments through a service that takes an account, and append each with its ``answer``.
 
-    Micro-batches follow the order of arrival, and so do the rows of every file that they write.
+    The service's capacity holds for the whole job: it is divided among at most that many tasks. Micro-batches follow
+    the order of arrival, and so do their files and the rows in each.
     """
+    tasks = max(n for n in range(1, min(service.capacity, task_count(run.spark)) + 1) if service.capacity % n == 0)
+    per_task = replace(service, capacity=service.capacity // tasks)
 
     def ask(batch: MicroBatch) -> DataFrame:
-        return enrich(batch.rows().sortWithinPartitions("seq"), service, ["account_id"], "answer")
+        in_order = batch.rows().repartitionByRange(tasks, "seq").sortWithinPartitions("seq")
+        return enrich(in_order, per_task, ["account_id"], "answer")
 
     return run.append_each(run.stream(payments), ask, run.sink(path=output))
 
@@ -34,7 +41,7 @@ def enrich_from_web_service(
 ) -> DataFrame:
     """Add to each payment what a web service answers about its account; ``{}`` in the address stands for the id.
 
-    Each task has at most ``capacity`` requests in flight. One that times out fails its task, which is retried.
+    The job has at most ``capacity`` requests in flight. One that times out fails its task, which is retried.
     """
     run = StreamRun(spark, stream)
     service = Service(web_client(url, capacity, timeout_s), "string", capacity, timeout_s)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tidemill.sources.formats import PARQUET
 from tidemill.sources.tables import read_table, watch_table
 from tidemill.storage import output_path
 from tidemill.streaming.microbatch import MicroBatch
-from tidemill.streaming.options import StreamOptions
+from tidemill.streaming.options import Order, StreamOptions
 from tidemill.streaming.run import StreamRun
 from tidemill.streaming.saved_state import KeyedState
 from tidemill.streaming.updating import latest_updates
@@ -41,14 +43,16 @@ def spend_report(
 
     The payments are read in one go or, given stream options, as a stream; the rows end up the same.
     """
-    run = StreamRun(spark, stream)
-    payments = run.read(data_dir, "card_transactions").where(present("account_id", "ts")).drop("arrived_at")
+    run = StreamRun(spark, stream, Order.EVENT_TIME)
+    read = partial(read_table, spark) if stream is None else run.read
+    payments = read(data_dir, "card_transactions").where(present("account_id", "ts")).drop("arrived_at")
     if stream is None:
         location = output_path(spark, output)
         report = PARQUET.store(hourly_spend(payments), location.uri)
     else:
         location = run.sink(path=output).path
-        report = run.append(hourly_spend(run.stream(payments).with_event_time("ts").watermarked()), path=location.uri)
+        source = run.stream(payments).with_event_time("ts")
+        report = run.append(source.in_windows(hourly_spend, HOUR, "hour_start"), path=location.uri)
     return register_table(table, report, location)
 
 
@@ -64,7 +68,7 @@ def session_windows(
 
     A session ends when no payment follows within the gap. Each is written once, when it has closed.
     """
-    run = StreamRun(spark, stream)
+    run = StreamRun(spark, stream, Order.EVENT_TIME)
     payments = run.read(data_dir, "card_transactions").where(present("account_id", "ts")).drop("arrived_at")
 
     def sessions(batch: MicroBatch) -> DataFrame:
@@ -130,7 +134,7 @@ def state_bootstrap_and_read(
 
     Payments that arrived before the cutover are aggregated as a batch instead of being streamed.
     """
-    run = StreamRun(spark, stream)
+    run = StreamRun(spark, stream, Order.NONE)
     is_history = F.col("arrived_at") < F.lit(cutover).cast("timestamp_ntz")
     contribution = (
         "account_id",

@@ -13,7 +13,7 @@ from tidemill.functions.text import upper_case
 from tidemill.jobs.shop.channels import CHANNELS
 from tidemill.operators.collect import joined_list, multiset
 from tidemill.operators.frames import value_at_offset
-from tidemill.operators.joins import range_join
+from tidemill.operators.joins import AsOf, join_valid, with_validity
 from tidemill.operators.ordered import Ordered, lag, lead, row_number
 from tidemill.operators.ranges import expand_range
 from tidemill.operators.ranking import descending, with_ranks
@@ -98,14 +98,16 @@ def product_text_functions(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_period_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for each exchange rate, all orders placed while it was in force, and those in its own currency.
 
-    Their ratio shows whether customers move between currencies as rates change.
+    Their ratio shows whether customers move between currencies as rates change. Orders are first counted per span of
+    time in which no rate changes, so each meets one span however many currencies there are.
     """
     rates = read_table(spark, data_dir, "rates_history").toDF("rate_seq", "rate_currency", "rate", "valid_from")
-    periods = Ordered.by(rates, ["rate_currency"], ["valid_from", "rate_seq"]).add(valid_until=lead("valid_from")).rows
+    changes = rates.select("rate_seq", F.col("valid_from").alias("span"))
+    spans = with_validity(changes, AsOf([], "ts", "span", "rate_seq"))
     orders = read_table(spark, data_dir, "shop_orders").where(present("ts")).select("ts", "currency")
-    last_ms = F.coalesce(epoch_ms("valid_until") - 1, F.lit(orders.agg(F.max(epoch_ms("ts"))).first()[0]))
-    in_force = range_join(orders, materialize(periods), epoch_ms("ts"), epoch_ms("valid_from"), last_ms)
-    return in_force.groupBy("rate_seq", "rate_currency", "rate").agg(
-        F.count("*").alias("order_count"),
-        F.count_if(F.col("currency") == F.col("rate_currency")).alias("own_currency_count"),
-    )
+    counts = materialize(join_valid(orders, materialize(spans), "ts").groupBy("span", "currency").count())
+
+    periods = materialize(with_validity(rates, AsOf(["rate_currency"], "span", "valid_from", "rate_seq")))
+    own = F.when(F.col("currency") == F.col("rate_currency"), F.col("count"))
+    per_rate = join_valid(counts, periods, "span").groupBy("rate_seq", "rate_currency", "rate")
+    return per_rate.agg(F.sum("count").alias("order_count"), sum_or_zero(own).alias("own_currency_count"))

@@ -18,7 +18,7 @@ from tidemill.sources.formats import CSV
 from tidemill.sources.tables import read_table, watch_table
 from tidemill.streaming.joins import bounded_join, membership_join, unbounded_join
 from tidemill.streaming.microbatch import MicroBatch
-from tidemill.streaming.options import StreamOptions
+from tidemill.streaming.options import Order, StreamOptions
 from tidemill.streaming.run import StreamRun
 from tidemill.streaming.source import Source
 from tidemill.streaming.updating import PREVIOUS, TOTAL, latest_updates, update_totals
@@ -34,7 +34,11 @@ def by_channel(orders: Orders) -> dict[str, Orders]:
 
 
 def _read_orders(run: StreamRun, data_dir: str, *columns: str) -> DataFrame:
-    return run.read(data_dir, "shop_orders").where(F.col("channel").isin(*CHANNELS)).select("seq", "channel", *columns)
+    return _of_both_channels(run.read(data_dir, "shop_orders"), *columns)
+
+
+def _of_both_channels(orders: DataFrame, *columns: str) -> DataFrame:
+    return orders.where(F.col("channel").isin(*CHANNELS)).select("seq", "channel", *columns)
 
 
 def order_stream_union(
@@ -63,7 +67,7 @@ def channel_interval_join(
 
     An order of either channel that finds no partner is emitted alone, once none can come any more.
     """
-    run = StreamRun(spark, stream)
+    run = StreamRun(spark, stream, Order.EVENT_TIME)
     soon_after = Interval(["user_id"], "web_ts", "store_ts", 0, within_ms - 1)
 
     def pair(batch: MicroBatch) -> DataFrame:
@@ -86,7 +90,7 @@ def channel_stream_outer_join(spark: SparkSession, data_dir: str, *, stream: Str
     An order without a partner is emitted alone and retracted when one arrives. The result is the net of
     all changes.
     """
-    run = StreamRun(spark, stream)
+    run = StreamRun(spark, stream, Order.NONE)
     keys = ["user_id", "product"]
 
     def pair(batch: MicroBatch) -> DataFrame:
@@ -96,7 +100,8 @@ def channel_stream_outer_join(spark: SparkSession, data_dir: str, *, stream: Str
         return unbounded_join(batch, web, store, keys, F.col("store") >= F.col("web"), "full").drop(*CHANNELS)
 
     changes = run.append_each(by_channel(run.stream(_read_orders(run, data_dir, *keys, "amount"))), pair)
-    return apply_changes(changes).select("web_seq", "store_seq", *keys)
+    is_pair, reported = present("web_seq", "store_seq"), ["web_seq", "store_seq", *keys]
+    return changes.where(is_pair).select(*reported).union(apply_changes(changes.where(~is_pair)).select(*reported))
 
 
 def stream_semi_join(
@@ -107,7 +112,7 @@ def stream_semi_join(
     A user's earlier web orders are emitted and retracted as the total crosses the threshold. The result
     is the net of all changes.
     """
-    run = StreamRun(spark, stream)
+    run = StreamRun(spark, stream, Order.NONE)
     orders = _read_orders(run, data_dir, "user_id", "product", "amount").where(present("user_id"))
 
     def follow_totals(batch: MicroBatch) -> DataFrame:
@@ -123,12 +128,9 @@ def window_cogroup_channels(spark: SparkSession, data_dir: str, *, stream: Strea
 
     The sides meet per product first and per user second, so no user's orders are ever collected.
     """
-    run = StreamRun(spark, stream)
+    run = StreamRun(spark, stream, Order.EVENT_TIME)
     orders = _read_orders(run, data_dir, "user_id", "product", "ts").where(present("user_id", "ts"))
-    timed = run.stream(orders).with_event_time("ts").watermarked()
-    products = timed.groupBy("user_id", tumbling("ts", HOUR), "product").agg(
-        *[F.count_if(F.col("channel") == channel).alias(channel) for channel in CHANNELS]
-    )
+    sides = [F.count_if(F.col("channel") == channel).alias(channel) for channel in CHANNELS]
     on_web = present("product") & (F.col("web") > 0)
     in_store = F.col("store") > 0
     figures = {
@@ -137,8 +139,13 @@ def window_cogroup_channels(spark: SparkSession, data_dir: str, *, stream: Strea
         "shared_products": F.count_if(on_web & in_store),
         "web_only_products": F.count_if(on_web & ~in_store),
     }
-    hours = products.groupBy("user_id", "window").agg(*[figure.alias(name) for name, figure in figures.items()])
-    return run.append(hours.select("user_id", start_of().alias("hour_start"), *figures))
+
+    def compare(timed: DataFrame) -> DataFrame:
+        products = timed.groupBy("user_id", tumbling("ts", HOUR), "product").agg(*sides)
+        hours = products.groupBy("user_id", "window").agg(*[figure.alias(name) for name, figure in figures.items()])
+        return hours.select("user_id", start_of().alias("hour_start"), *figures)
+
+    return run.append(run.stream(orders).with_event_time("ts").in_windows(compare, HOUR, "hour_start"))
 
 
 def window_join_window_report(
@@ -155,7 +162,7 @@ def window_join_window_report(
     one window later, and pairs are summed per two windows. Instead of forming the pairs, each store order
     is counted in the one or two windows that it pairs with. Given stream options, the job streams.
     """
-    run = StreamRun(spark, stream)
+    run = StreamRun(spark, stream, Order.EVENT_TIME)
     is_web, time_ms = F.col("channel") == "web", epoch_ms("ts")
     followed = F.sequence(floor_quotient(time_ms, window_ms) - 1, floor_quotient(time_ms + 1, window_ms) - 1)
     window_numbers = F.when(is_web, F.array(floor_quotient(time_ms, window_ms))).otherwise(followed)
@@ -175,10 +182,12 @@ def window_join_window_report(
         )
         return sums.select(start_of().alias("window_start"), "pair_count", "web_total")
 
-    orders = _read_orders(run, data_dir, "product", "amount", "ts").where(present("product", "ts"))
+    table = read_table(spark, data_dir, "shop_orders") if stream is None else run.read(data_dir, "shop_orders")
+    orders = _of_both_channels(table, "product", "amount", "ts").where(present("product", "ts"))
     if stream is None:
         return CSV.store(report(assign(orders)), output)
-    return run.append(report(run.stream(orders).transform(assign).with_event_time("ts").watermarked()), CSV, output)
+    source = run.stream(orders).transform(assign).with_event_time("ts")
+    return run.append(source.moved_back(2 * window_ms).in_windows(report, 2 * window_ms, "window_start"), CSV, output)
 
 
 def channel_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.columns import one_if, or_zero, present, record, sum_or_zero
 from tidemill.functions.temporal import DAY, HOUR, epoch_ms, window_last_ms, window_start
 from tidemill.operators.changelog import apply_changes
-from tidemill.operators.folds import MIN, SUM
+from tidemill.operators.folds import MIN, SUM, fold_groups
 from tidemill.operators.frames import TimeFrame
 from tidemill.operators.joins import AsOf
 from tidemill.operators.ordered import lag, row_number
@@ -16,7 +16,7 @@ from tidemill.operators.ranking import descending, top_per_key
 from tidemill.operators.windows import in_sliding_window, sliding, start_of
 from tidemill.streaming.joins import temporal_join
 from tidemill.streaming.microbatch import MicroBatch
-from tidemill.streaming.options import StreamOptions
+from tidemill.streaming.options import Order, StreamOptions
 from tidemill.streaming.ordered import continue_frame_totals, continue_measures, hold_until, take_arrivals
 from tidemill.streaming.run import StreamRun
 from tidemill.streaming.updating import TOTAL, revise, update_totals
@@ -27,15 +27,18 @@ def sliding_window_sums(
     spark: SparkSession, data_dir: str, *, size_ms: int = 2500, slide_ms: int = 500, stream: StreamOptions | None = None
 ) -> DataFrame:
     """Count and sum each product's orders over overlapping windows, emitting each window once it has closed."""
-    run = StreamRun(spark, stream)
+    run = StreamRun(spark, stream, Order.EVENT_TIME)
     orders = run.read(data_dir, "shop_orders").where(
         present("product", "ts") & in_sliding_window("ts", size_ms, slide_ms)
     )
-    timed = run.stream(orders.select("seq", "product", "amount", "ts")).with_event_time("ts").watermarked()
-    sums = timed.groupBy("product", sliding("ts", size_ms, slide_ms)).agg(
-        F.count("*").alias("order_count"), sum_or_zero("amount").alias("total_amount")
-    )
-    return run.append(sums.select("product", start_of().alias("window_start"), "order_count", "total_amount"))
+
+    def sums(timed: DataFrame) -> DataFrame:
+        windows = timed.groupBy("product", sliding("ts", size_ms, slide_ms))
+        totals = windows.agg(F.count("*").alias("order_count"), sum_or_zero("amount").alias("total_amount"))
+        return totals.select("product", start_of().alias("window_start"), "order_count", "total_amount")
+
+    source = run.stream(orders.select("seq", "product", "amount", "ts")).with_event_time("ts")
+    return run.append(source.in_windows(sums, slide_ms, "window_start"))
 
 
 def hour_to_day_windows(
@@ -43,9 +46,10 @@ def hour_to_day_windows(
 ) -> DataFrame:
     """Roll orders up into hours, and closed hours into business days, each with its busiest hour.
 
-    The table ``provisional`` shows the days that are still open.
+    After each batch, the output ``provisional`` gets the figures so far of every day that was open. A day's last
+    row there, by ``batch_no``, is its final one.
     """
-    run = StreamRun(spark, stream)
+    run = StreamRun(spark, stream, Order.EVENT_TIME)
     orders = run.read(data_dir, "shop_orders").where(present("ts")).select("seq", "channel", "amount", "ts")
     sums = {"order_count": SUM, "total_amount": SUM}
     per_order = {
@@ -64,12 +68,14 @@ def hour_to_day_windows(
     def roll_up(batch: MicroBatch) -> DataFrame:
         arrived = batch.rows().withColumns(per_order)
         hour_is_over = batch.has_passed(window_last_ms("hour_start", HOUR))
-        hours = fold_windows(batch, arrived, ["channel", "hour_start"], sums, hour_is_over, "hours").closed
+        hours = fold_windows(batch, arrived, ["channel", "hour_start"], sums, hour_is_over, "hours")
 
-        daily = {"active_hours": SUM, **sums, "peak": MIN}
+        day, daily = ["channel", "day_start"], {"active_hours": SUM, **sums, "peak": MIN}
         day_is_over = batch.has_passed(window_last_ms("day_start", DAY))
-        days = fold_windows(batch, hours.withColumns(per_hour), ["channel", "day_start"], daily, day_is_over, "days")
-        batch.save("provisional", days.open.select(*reported))
+        days = fold_windows(batch, hours.closed.withColumns(per_hour), day, daily, day_is_over, "days")
+        so_far = fold_groups(days.open.unionByName(hours.open.withColumns(per_hour).select(*day, *daily)), day, daily)
+        updates = so_far.unionByName(days.closed).select(*reported, F.lit(batch.number).alias("batch_no"))
+        batch.emit(run.sink("provisional"), updates)
         return days.closed.select(*reported)
 
     return run.append_each(run.stream(orders).with_event_time("ts"), roll_up)
@@ -79,8 +85,9 @@ def stream_running_totals(spark: SparkSession, data_dir: str, *, stream: StreamO
     """Put each product's orders into event-time order and attach their place and running and recent totals.
 
     The totals cover everything up to the order's instant, the hour up to it, and the last three orders.
+    Read in the order of their names, the output's files hold each product's orders in that order too.
     """
-    run = StreamRun(spark, stream)
+    run = StreamRun(spark, stream, Order.EVENT_TIME)
     orders = run.read(data_dir, "shop_orders").where(present("product", "ts"))
     by_rows = {"sort_no": row_number(), "one_back": lag("amount"), "two_back": lag("amount", 2)}
     by_time = {"running_amount": TimeFrame("amount", None, 0), "hour_amount": TimeFrame("amount", -HOUR, 0)}
@@ -90,7 +97,8 @@ def stream_running_totals(spark: SparkSession, data_dir: str, *, stream: StreamO
         due = hold_until(batch, batch.rows(), epoch_ms("ts"))
         placed = continue_measures(batch, due, ["product"], ["ts", "seq"], by_rows)
         totals = continue_frame_totals(batch, batch.cache(placed), ["product"], ["ts", "seq"], by_time)
-        return totals.select("seq", "product", "sort_no", *by_time, last_three)
+        emitted = batch.cache(totals.select("seq", "product", "sort_no", *by_time, last_three))
+        return emitted.orderBy("product", "sort_no")
 
     amounts = orders.select("seq", "product", "ts", or_zero("amount").cast("long").alias("amount"))
     return run.append_each(run.stream(amounts).with_event_time("ts"), attach_totals)
@@ -103,7 +111,7 @@ def stream_top_products(
 
     Returns lower a total, so every product's total is remembered. The result is the net of all changes.
     """
-    run = StreamRun(spark, stream)
+    run = StreamRun(spark, stream, Order.NONE)
     orders = run.read(data_dir, "shop_orders").where(present("currency", "product", "amount"))
 
     def rank(batch: MicroBatch) -> DataFrame:
@@ -119,7 +127,7 @@ def currency_temporal_join(spark: SparkSession, data_dir: str, *, stream: Stream
 
     An order waits until no correction of its rate can still arrive. Orders without a rate give no row.
     """
-    run = StreamRun(spark, stream)
+    run = StreamRun(spark, stream, Order.EVENT_TIME)
     orders = run.read(data_dir, "shop_orders").select("seq", "currency", "amount", "ts")
     rates = run.read(data_dir, "rates_history").withColumnRenamed("seq", "rate_seq")
     converted = (F.col("amount").cast("long") * F.col("rate")).alias("converted")

@@ -11,14 +11,14 @@ from tidemill.functions.columns import or_zero, present, record
 from tidemill.functions.numbers import whole_quotient
 from tidemill.functions.terms import leading_terms
 from tidemill.functions.text import words
-from tidemill.operators.changelog import COPIES, retract_and_add
+from tidemill.operators.changelog import COPIES, net_copies, retract_and_add
 from tidemill.operators.ranges import expand_range
-from tidemill.plans.sizing import spread_few_files
+from tidemill.plans.sizing import spread_few_files, spread_few_partitions
 from tidemill.sources.formats import delimited
 from tidemill.sources.lines import read_text_files
 from tidemill.sources.tables import read_table
 from tidemill.streaming.microbatch import MicroBatch
-from tidemill.streaming.options import StreamOptions
+from tidemill.streaming.options import Order, StreamOptions
 from tidemill.streaming.run import StreamRun
 from tidemill.streaming.source import Source
 from tidemill.streaming.updating import PREVIOUS, TOTAL, latest_updates, live_rows, update_totals
@@ -52,11 +52,11 @@ def _stream_texts(run: StreamRun, data_dir: str, inputs: Sequence[str]) -> Sourc
     """The lines of text files if any are given, otherwise the documents."""
     if inputs:
         return Source(read_text_files(run.spark, inputs, streaming=True).toDF("text"))
-    return run.stream(run.read(data_dir, "documents").select("doc_id", "text"), arrival="doc_id", wide=True)
+    return run.stream(run.read(data_dir, "documents").select("doc_id", "text"), arrival="doc_id")
 
 
 def _update_word_totals(batch: MicroBatch) -> DataFrame:
-    return update_totals(batch, split_words(batch.rows(), "text"), ["word"], F.lit(1), "words")
+    return update_totals(batch, split_words(spread_few_partitions(batch.rows()), "text"), ["word"], F.lit(1), "words")
 
 
 def word_count_count_windows(
@@ -83,7 +83,7 @@ def word_count_count_windows(
             "word", "firing_no", F.least(F.col("firing_no") * slide, F.lit(size)).alias("window_count")
         )
 
-    run = StreamRun(spark, stream)
+    run = StreamRun(spark, stream, Order.NONE)
     return run.append_each(_stream_texts(run, data_dir, inputs), fire, run.sink(file_format=_SPACED_LINES, path=output))
 
 
@@ -97,9 +97,9 @@ def word_count_of_counts(
         old, new = (F.when(present(count), record(occurrences=F.col(count))) for count in (PREVIOUS, TOTAL))
         live_rows(batch, grown.select(retract_and_add(old, new)), "counts")
 
-    run = StreamRun(spark, stream)
+    run = StreamRun(spark, stream, Order.NONE)
     run.process(_stream_texts(run, data_dir, inputs), regroup)
-    return run.table("counts").withColumnRenamed(COPIES, "word_total")
+    return net_copies(run.changes("counts")).withColumnRenamed(COPIES, "word_total")
 
 
 def document_terms_lateral(

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from tidemill.functions.binary import dotted_address, unsigned_little_endian
 from tidemill.functions.columns import present
 from tidemill.jobs.topics.records import stream_topic
-from tidemill.operators.machines import transition_checker
-from tidemill.operators.scan import OUTPUT
+from tidemill.operators.machines import FOUND, FiniteMachine
 from tidemill.sources.avro import TaggedRecord
 from tidemill.sources.formats import CSV
 from tidemill.sources.tables import watch_table
 from tidemill.streaming.microbatch import MicroBatch
 from tidemill.streaming.options import StreamOptions
-from tidemill.streaming.ordered import continue_scan
+from tidemill.streaming.ordered import continue_machine
 from tidemill.streaming.run import StreamRun
 from tidemill.streaming.source import Source
 
@@ -58,13 +57,13 @@ def state_machine_alerts(
 ) -> DataFrame:
     """Follow each network address through a protocol, and alert on every event that its state does not allow."""
     run = StreamRun(spark, stream)
-    protocol = transition_checker("event_type", TRANSITIONS, INITIAL)
+    protocol = FiniteMachine(TRANSITIONS, INITIAL)
 
     def alerts(batch: MicroBatch) -> DataFrame:
-        violations = continue_scan(batch, parse_network_events(batch.rows()), ["address"], ["seq"], protocol)
-        return violations.select(
-            "seq", dotted_address("address").alias("address"), F.col(OUTPUT).alias("found_state"), "event_type"
-        )
+        parsed = parse_network_events(batch.rows())
+        events = continue_machine(batch, parsed, ["address"], ["seq"], protocol, "event_type")
+        violations = events.where(~protocol.allows(F.col(FOUND), F.col("event_type")))
+        return violations.select("seq", dotted_address("address").alias("address"), FOUND, "event_type")
 
     records = stream_topic(run, data_dir, topic)
     return run.append_each(records, alerts, run.sink("alerts", path=output))

@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.columns import once, present
-from tidemill.functions.temporal import SECOND
+from tidemill.functions.temporal import SECOND, window_last_ms, window_start
 from tidemill.functions.text import parse_integer, parse_natural, split_exactly, tokens, utf8_text
 from tidemill.jobs.topics.records import stream_topic
 from tidemill.operators.folds import SUM
 from tidemill.operators.ordered import running
 from tidemill.operators.windows import start_of, tumbling
+from tidemill.plans.tiles import tiled_join
 from tidemill.streaming.microbatch import MicroBatch
-from tidemill.streaming.options import StreamOptions
-from tidemill.streaming.ordered import continue_measures
+from tidemill.streaming.options import Order, StreamOptions
+from tidemill.streaming.ordered import continue_measures, hold_until
 from tidemill.streaming.run import StreamRun
 
 
@@ -37,15 +38,15 @@ def word_count_time_windows(
     stream: StreamOptions | None = None,
 ) -> DataFrame:
     """Count the words of a text topic, exactly as written, in windows of the broker's clock."""
-    run = StreamRun(spark, stream)
-    records = stream_topic(run, data_dir, topic, "appended_at")
-    said = (
-        records.with_event_time("appended_at")
-        .watermarked()
-        .withColumn("word", F.explode(tokens(utf8_text("payload"))))
-    )
-    counts = said.groupBy(tumbling("appended_at", window_ms), "word").agg(F.count("*").alias("occurrences"))
-    return run.append(counts.select(start_of().alias("window_start"), "word", "occurrences"))
+    run = StreamRun(spark, stream, Order.EVENT_TIME)
+
+    def count(records: DataFrame) -> DataFrame:
+        said = records.withColumn("word", F.explode(tokens(utf8_text("payload"))))
+        counts = said.groupBy(tumbling("appended_at", window_ms), "word").agg(F.count("*").alias("occurrences"))
+        return counts.select(start_of().alias("window_start"), "word", "occurrences")
+
+    source = stream_topic(run, data_dir, topic, "appended_at").with_event_time("appended_at")
+    return run.append(source.in_windows(count, window_ms, "window_start"))
 
 
 def parse_word_numbers(records: DataFrame, number: str, number_type: str) -> DataFrame:
@@ -83,16 +84,24 @@ def rolling_word_totals(
 def grade_salary_window_join(
     spark: SparkSession, data_dir: str, *, window_ms: int = 2 * SECOND, stream: StreamOptions | None = None
 ) -> DataFrame:
-    """Pair each person's grades and salaries that reached the broker within the same window."""
-    run = StreamRun(spark, stream)
+    """Pair each person's grades and salaries that reached the broker within the same window.
 
-    def side(topic: str, number: str) -> DataFrame:
-        records = stream_topic(run, data_dir, topic, "appended_at")
-        messages = _with_fields(records.with_event_time("appended_at").watermarked(), 2)
-        values = F.col("seq").alias(f"{number}_seq"), parse_natural(_field(1)).alias(number)
-        windowed = messages.select(tumbling("appended_at", window_ms), _field(0).alias("person"), *values)
-        return windowed.where(present(number))
+    A window is joined when it has closed, so the pairs of a frequent name can be dealt out to many tasks.
+    """
+    run = StreamRun(spark, stream, Order.EVENT_TIME)
+    numbers = {"grades": "grade", "salaries": "salary"}
 
-    pairs = side("grades", "grade").join(side("salaries", "salary"), ["window", "person"])
-    window_start = start_of().alias("window_start")
-    return run.append(pairs.select("grade_seq", "salary_seq", window_start, "person", "grade", "salary"))
+    def closed(batch: MicroBatch, topic: str, number: str) -> DataFrame:
+        values = F.col("seq").alias(f"{number}_seq"), parse_natural(_field(1)).alias(number)
+        window = window_start("appended_at", window_ms).alias("window_start")
+        messages = _with_fields(batch.rows(topic), 2).select(window, _field(0).alias("person"), *values)
+        due = hold_until(batch, messages.where(present(number)), window_last_ms("window_start", window_ms), topic)
+        return batch.cache(due)
+
+    def pair(batch: MicroBatch) -> DataFrame:
+        grades, salaries = (closed(batch, *side) for side in numbers.items())
+        pairs = tiled_join(grades, salaries, ["window_start", "person"], F.lit(True))
+        return pairs.select("grade_seq", "salary_seq", "window_start", "person", "grade", "salary")
+
+    topics = {topic: stream_topic(run, data_dir, topic, "appended_at") for topic in numbers}
+    return run.append_each({topic: source.with_event_time("appended_at") for topic, source in topics.items()}, pair)

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.columns import is_true, one_if, present
 from tidemill.functions.temporal import DAY, MINUTE, SECOND, epoch_ms, plus_ms
+from tidemill.operators.changelog import SIGN
 from tidemill.operators.folds import MAX, SUM
 from tidemill.operators.ordered import earlier
 from tidemill.operators.sessions import END, event_spans
 from tidemill.operators.windows import start_of, tumbling
 from tidemill.streaming.microbatch import MicroBatch
-from tidemill.streaming.options import StreamOptions
+from tidemill.streaming.options import Order, StreamOptions
 from tidemill.streaming.ordered import continue_measures, expiring_total, hold_until
+from tidemill.streaming.revisions import REPLACED_BY, revise_sessions
 from tidemill.streaming.run import StreamRun
 from tidemill.streaming.updating import latest_updates
 from tidemill.streaming.windows import close_sessions
@@ -31,7 +33,7 @@ def read_visits(run: StreamRun, data_dir: str, *columns: str) -> DataFrame:
 
 def dynamic_gap_sessions(spark: SparkSession, data_dir: str, *, stream: StreamOptions | None = None) -> DataFrame:
     """Cut each visitor's events into sessions, which end sooner after a purchase or a mere ping."""
-    run = StreamRun(spark, stream)
+    run = StreamRun(spark, stream, Order.EVENT_TIME)
     name = F.col("event_name")
     gap_ms = F.coalesce(*[F.when(name == event, gap) for event, gap in _SHORTER_GAPS_MS.items()], F.lit(_VISIT_GAP_MS))
     counts = {"event_count": one_if(), "buy_count": one_if(name == "buy")}
@@ -43,6 +45,29 @@ def dynamic_gap_sessions(spark: SparkSession, data_dir: str, *, stream: StreamOp
     return run.append_each(run.stream(read_visits(run, data_dir, "event_name")).with_event_time("ts"), sessions)
 
 
+def late_session_revisions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    gap_ms: int = MINUTE,
+    delay_ms: int = 100,
+    output: str | None = None,
+    stream: StreamOptions | None = None,
+) -> DataFrame:
+    """Emit each visitor's sessions promptly, and retract, merge and emit them again when late events join them.
+
+    The output is the log of these changes. The result has every session that was ever emitted, and for a retracted
+    one the event that it was ``replaced_by``; the others count each event once.
+    """
+    run = StreamRun(spark, stream)
+
+    def revise(batch: MicroBatch) -> DataFrame:
+        return revise_sessions(batch, batch.rows(), ["visitor_id"], ("ts", "seq"), gap_ms, delay_ms)
+
+    changes = run.append_each(run.stream(read_visits(run, data_dir)), revise, run.sink("changelog", path=output))
+    return changes.groupBy(*changes.drop(REPLACED_BY, SIGN).columns).agg(F.max(REPLACED_BY).alias(REPLACED_BY))
+
+
 def inactivity_alerts(
     spark: SparkSession, data_dir: str, *, silence_ms: int = 30 * MINUTE, stream: StreamOptions | None = None
 ) -> DataFrame:
@@ -51,7 +76,7 @@ def inactivity_alerts(
     A pending timer is an open session. It fires when the watermark passes the session's end, without
     waiting for the visitor's next event.
     """
-    run = StreamRun(spark, stream)
+    run = StreamRun(spark, stream, Order.EVENT_TIME)
 
     def fire_timers(batch: MicroBatch) -> DataFrame:
         ended = close_sessions(batch, event_spans(batch.rows(), "ts", silence_ms), ["visitor_id"], "seq", {}, "timers")
@@ -64,7 +89,7 @@ def expiring_view_counts(
     spark: SparkSession, data_dir: str, *, lifetime_ms: int = 10 * MINUTE, stream: StreamOptions | None = None
 ) -> DataFrame:
     """Attach to each purchase the visitor's count of views, which expires ten minutes after the last view."""
-    run = StreamRun(spark, stream)
+    run = StreamRun(spark, stream, Order.EVENT_TIME)
     name = F.col("event_name")
     events = read_visits(run, data_dir, "event_name").where(name.isin("view", "buy"))
 
@@ -119,12 +144,14 @@ def daily_event_activity(spark: SparkSession, data_dir: str, *, stream: StreamOp
 
     Spark has no ``COUNT(DISTINCT)`` on streams. A day is first aggregated per user, and those rows are counted.
     """
-    run = StreamRun(spark, stream)
+    run = StreamRun(spark, stream, Order.EVENT_TIME)
     events = run.read(data_dir, "events").where(present("ts")).select("event_id", "ts", "user_id", "value")
-    timed = run.stream(events, arrival="event_id").with_event_time("ts").watermarked()
-    users = timed.groupBy(tumbling("ts", DAY), "user_id").agg(
-        F.count("*").alias("events"), F.sum("value").alias("value")
-    )
+    per_user = F.count("*").alias("events"), F.sum("value").alias("value")
     figures = {"event_count": F.sum("events"), "total_value": F.sum("value"), "active_users": F.count("user_id")}
-    days = users.groupBy("window").agg(*[figure.alias(name) for name, figure in figures.items()])
-    return run.append(days.select(start_of().alias("day_start"), *figures))
+
+    def report(timed: DataFrame) -> DataFrame:
+        users = timed.groupBy(tumbling("ts", DAY), "user_id").agg(*per_user)
+        days = users.groupBy("window").agg(*[figure.alias(name) for name, figure in figures.items()])
+        return days.select(start_of().alias("day_start"), *figures)
+
+    return run.append(run.stream(events, arrival="event_id").with_event_time("ts").in_windows(report, DAY, "day_start"))

@@ -14,10 +14,11 @@ from tidemill.functions.temporal import MINUTE, plus_ms
 from tidemill.jobs.visits.activity import read_visits
 from tidemill.patterns.contiguous import RULE, best_matches, every_match
 from tidemill.patterns.events import Events, one, optional, repeat
+from tidemill.patterns.mixed import Pattern
 from tidemill.patterns.relaxed import RelaxedPattern
 from tidemill.patterns.runs import take_while, valleys
 from tidemill.patterns.skips import past_last, to_first, to_last, to_next
-from tidemill.streaming.options import StreamOptions
+from tidemill.streaming.options import Order, StreamOptions
 from tidemill.streaming.run import StreamRun
 
 _FUNNEL = ("view", "cart", "buy")
@@ -39,7 +40,7 @@ def _match_stream(run: StreamRun, visits: DataFrame, find: Callable[[Events], Da
 
 def pattern_adjacent_funnel(spark: SparkSession, data_dir: str, *, stream: StreamOptions | None = None) -> DataFrame:
     """Find a view, a cart and a buy that follow each other with no other event in between."""
-    run = StreamRun(spark, stream)
+    run = StreamRun(spark, stream, Order.EVENT_TIME)
 
     def find(events: Events) -> DataFrame:
         matches = every_match(events.in_event_time(), [one(name, _named(name)) for name in _FUNNEL])
@@ -56,7 +57,7 @@ def pattern_relaxed_funnel(
 
     ``is_next`` marks the match that takes the first cart after the view and the first buy after that.
     """
-    run = StreamRun(spark, stream)
+    run = StreamRun(spark, stream, Order.EVENT_TIME)
 
     def find(events: Events) -> DataFrame:
         funnel = RelaxedPattern.over(events, {name: _named(name) for name in _FUNNEL}, within_ms)
@@ -72,7 +73,7 @@ def pattern_cart_timeouts(
 
     The result has both kinds.
     """
-    run = StreamRun(spark, stream)
+    run = StreamRun(spark, stream, Order.EVENT_TIME)
     abandoned = run.sink("timed_out")
 
     def find(events: Events) -> DataFrame:
@@ -88,7 +89,7 @@ def pattern_cart_timeouts(
 
 def pattern_error_runs(spark: SparkSession, data_dir: str, *, stream: StreamOptions | None = None) -> DataFrame:
     """Find bursts of two to four errors and the recovery after them: any (view, cart) pairs, then maybe a buy."""
-    run = StreamRun(spark, stream)
+    run = StreamRun(spark, stream, Order.EVENT_TIME)
     steps = [
         repeat("errors", _named("error"), least=2, most=4),
         repeat("pairs", _named("view"), _named("cart"), least=0),
@@ -108,9 +109,37 @@ def pattern_error_runs(spark: SparkSession, data_dir: str, *, stream: StreamOpti
     return _match_stream(run, read_visits(run, data_dir, "event_name"), find)
 
 
+def pattern_recovered_purchases(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_errors: int = 3,
+    within_ms: int = 10 * MINUTE,
+    stream: StreamOptions | None = None,
+) -> DataFrame:
+    """Find three or more errors in a row, any later cart, and the first dearer buy after it, all within ten minutes."""
+    run = StreamRun(spark, stream, Order.EVENT_TIME)
+    recovery = (
+        Pattern.begin("first", _named("error"), at_least=min_errors)
+        .followed_by_any("cart", _named("cart") & present("price"))
+        .followed_by("buy", _named("buy"), given=F.col("buy.price") > F.col("cart.price"))
+    )
+
+    def find(events: Events) -> DataFrame:
+        return recovery.matches(events, within_ms).select(
+            *map(_seq_of, ("first", "cart", "buy")),
+            "visitor_id",
+            F.col("first.count").cast("int").alias("error_count"),
+            F.col("cart.price").alias("cart_price"),
+            F.col("buy.price").alias("buy_price"),
+        )
+
+    return _match_stream(run, read_visits(run, data_dir, "event_name", "price"), find)
+
+
 def pattern_skip_strategies(spark: SparkSession, data_dir: str, *, stream: StreamOptions | None = None) -> DataFrame:
     """Find runs of three or four views under five rules for where the search goes on after a match."""
-    run = StreamRun(spark, stream)
+    run = StreamRun(spark, stream, Order.EVENT_TIME)
     steps = [repeat("a", _named("view"), least=2, most=2), repeat("b", _named("view"), least=1, most=2)]
     skips = {"to_next": to_next, "to_first_b": to_first("b"), "to_last_b": to_last("b"), "past_last": past_last}
     reported = RULE, _seq_of("first"), _seq_of("last"), "visitor_id"
@@ -128,7 +157,7 @@ def pattern_budget_baskets(
     spark: SparkSession, data_dir: str, *, budget: Decimal = Decimal("100.00"), stream: StreamOptions | None = None
 ) -> DataFrame:
     """After each view, take the carts that follow directly for as long as their prices stay within a budget."""
-    run = StreamRun(spark, stream)
+    run = StreamRun(spark, stream, Order.EVENT_TIME)
     is_priced_cart = _named("cart") & present("price", "volume")
 
     def find(events: Events) -> DataFrame:
@@ -148,7 +177,7 @@ def pattern_budget_baskets(
 
 def pattern_price_dips(spark: SparkSession, data_dir: str, *, stream: StreamOptions | None = None) -> DataFrame:
     """Find the V shapes in the prices that a visitor meets, with the depth and length of each."""
-    run = StreamRun(spark, stream)
+    run = StreamRun(spark, stream, Order.EVENT_TIME)
 
     def find(events: Events) -> DataFrame:
         return valleys(events.in_event_time(), "price").select(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import heapq
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +11,12 @@ from tidemill.functions.temporal import epoch_ms
 from tidemill.functions.text import parse_natural, split_exactly, utf8_text
 from tidemill.jobs.topics.records import stream_topic
 from tidemill.operators.changelog import apply_changes
-from tidemill.operators.joins import AsOf
-from tidemill.operators.user_aggregates import UserAggregate
-from tidemill.plans.sizing import broadcast_if_small
+from tidemill.operators.joins import AsOf, join_valid
+from tidemill.operators.ranking import descending, top_per_key
 from tidemill.sources.tables import read_table
-from tidemill.streaming.joins import VALID_UNTIL, validity_periods
+from tidemill.streaming.joins import validity_periods
 from tidemill.streaming.microbatch import MicroBatch
-from tidemill.streaming.options import StreamOptions
+from tidemill.streaming.options import Order, StreamOptions
 from tidemill.streaming.ordered import hold_until
 from tidemill.streaming.run import StreamRun
 from tidemill.streaming.updating import revise
@@ -41,22 +38,17 @@ def broadcast_price_rules(
 ) -> DataFrame:
     """Match every event against the price rules that were in force at its time; rules change while the job runs.
 
-    The rules are broadcast as long as they measure small, so the events need no shuffle.
+    Time is part of the join's key, so an event meets only versions near its time and a frequent name spreads over many
+    tasks. The rules are broadcast as long as they measure small, and then the events need no shuffle.
     """
-    run = StreamRun(spark, stream)
+    run = StreamRun(spark, stream, Order.EVENT_TIME)
     events = run.read(data_dir, "site_events").where(present("ts", "event_name", "price"))
-    time, valid_until = F.col("ts"), F.col(VALID_UNTIL)
-    applies = (
-        (F.col("appended_at") <= time)
-        & (valid_until.isNull() | (time < valid_until))
-        & (F.col("min_price") <= F.col("price"))
-    )
 
     def match(batch: MicroBatch) -> DataFrame:
         versions = validity_periods(batch, batch.rows("rules"), AsOf(["rule_name"], "ts", "appended_at", "seq"))
-        rules = broadcast_if_small(versions.where(present("min_price")).drop("seq"))
-        due = hold_until(batch, batch.rows("events"), epoch_ms(time))
-        return due.join(rules, "event_name").where(applies).select("seq", "rule_name", "min_price")
+        due = hold_until(batch, batch.rows("events"), epoch_ms("ts"))
+        in_force = join_valid(due, versions.where(present("min_price")).drop("seq"), "ts", ["event_name"])
+        return in_force.where(F.col("min_price") <= F.col("price")).select("seq", "rule_name", "min_price")
 
     rule_changes = stream_topic(run, data_dir, topic, "appended_at", "msg_key").transform(parse_rule_changes)
     sources = {
@@ -80,28 +72,17 @@ def weighted_average_price(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def highest_distinct(value: str, count: int) -> UserAggregate:
-    """A table aggregate: one row for each of a group's highest distinct values, with its ``place_no``."""
-    return UserAggregate(
-        inputs=[value],
-        columns=f"place_no int, {value} double",
-        start=lambda number: [number],
-        merge=lambda left, right: heapq.nlargest(count, {*left, *right}),
-        emit=lambda highest: enumerate(highest, start=1),
-    )
-
-
 def daily_price_podium(
     spark: SparkSession, data_dir: str, *, places: int = 2, stream: StreamOptions | None = None
 ) -> DataFrame:
     """Keep the highest distinct prices per day and kind of event up to date. The result is the net of all changes."""
-    run = StreamRun(spark, stream)
+    run = StreamRun(spark, stream, Order.NONE)
     events = run.read(data_dir, "site_events").where(present("ts", "event_name", "price"))
-    podium = highest_distinct("price", places)
 
     def update(batch: MicroBatch) -> DataFrame:
-        partials = batch.with_state("podiums", podium.partials(batch.rows(), ["event_day", "event_name"]))
-        return revise(batch, podium.results(batch.save("podiums", podium.merged(partials))))
+        prices = batch.with_state("podiums", batch.rows().drop("seq")).distinct()
+        podiums = top_per_key(prices, ["event_day", "event_name"], [descending(prices, "price")], places, "place_no")
+        return revise(batch, podiums.select("event_day", "event_name", "place_no", "price"), "podiums")
 
     source = run.stream(events.select("seq", F.to_date("ts").alias("event_day"), "event_name", "price"))
     return apply_changes(run.append_each(source, update))

@@ -12,9 +12,16 @@ from tidemill.functions.columns import all_of, present
 from tidemill.functions.numbers import floor_quotient
 from tidemill.functions.temporal import epoch_ms
 from tidemill.operators.folds import LAST
-from tidemill.operators.ordered import Ordered, running
+from tidemill.operators.ordered import Ordered, lead, running
+from tidemill.plans.sizing import fits_broadcast
 from tidemill.plans.tiles import tiled_join
 
+VALID_FROM = "valid_from_ms"
+VALID_TO = "valid_to_ms"
+
+_FOREVER = 2**62
+_GRID_BITS = 3
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", null_safe: Collection[str] = ()
@@ -113,21 +120,39 @@ def asof_join(rows: DataFrame, versions: DataFrame, asof: AsOf, how: str = "inne
     return (joined.where(present("_version")) if how == "inner" else joined).select(*rows.columns, "_version.*")
 
 
-def range_join(points: DataFrame, ranges: DataFrame, value: Column, first: Column, last: Column) -> DataFrame:
-    """Join each point with the ranges whose integers ``first`` to ``last`` hold its ``value``, without any key.
+def with_validity(versions: DataFrame, asof: AsOf) -> DataFrame:
+    """Add the first and the last millisecond at which each version is valid: ``valid_from_ms`` and ``valid_to_ms``."""
+    since_ms = epoch_ms(asof.version_time)
+    history = Ordered.by(versions, asof.keys, [asof.version_time, asof.version_order]).add(**{VALID_TO: lead(since_ms)})
+    return history.rows.withColumns({VALID_FROM: since_ms, VALID_TO: F.coalesce(F.col(VALID_TO) - 1, F.lit(_FOREVER))})
+
+
+def join_valid(rows: DataFrame, periods: DataFrame, time: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Join each row with the versions ``with_validity`` that have its keys and are valid at its time."""
+    joined = range_join(rows, periods, epoch_ms(time), F.col(VALID_FROM), F.col(VALID_TO), keys)
+    return joined.drop(VALID_FROM, VALID_TO)
+
+
+def range_join(
+    points: DataFrame, ranges: DataFrame, value: Column, first: Column, last: Column, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Join each point with the ranges of equal keys, if any, whose integers ``first`` to ``last`` hold its ``value``.
 
-    A range is filed under the one or two bins it touches on the grid of the next power of two above its
-    length, and a point looks into its own bin of each grid in use. So ranges of any length can be mixed, and
-    neither side has to be small.
+    A range is filed under the one or two bins it touches on the grid of the next power of eight above its
+    length, and a point looks into its own bin of each grid in use. So ranges of any length can be mixed. They
+    are broadcast if they measure small, but neither side has to be.
     """
 
     def bin_of(number: Column) -> Column:
         return F.call_function("shiftright", number.cast("long"), F.col("_grid"))
 
-    length = last.cast("double") - first + 1
-    graded = ranges.where(first <= last).withColumn("_grid", F.least(F.ceil(F.log2(length)), F.lit(63)).cast("int"))
-    # There are at most 64 grids.
+    bits = _GRID_BITS * F.ceil(F.log2(last.cast("double") - first + 1) / _GRID_BITS)
+    graded = ranges.where(first <= last).withColumn("_grid", F.least(bits, F.lit(63)).cast("int"))
+    # There are at most 22 grids.
     grids = [grid for (grid,) in graded.select("_grid").distinct().collect()]
     filed = graded.withColumn("_bin", F.explode(F.sequence(bin_of(first), bin_of(last))))
     seeking = points.withColumn("_grid", F.explode(F.lit(grids).cast("array<int>"))).withColumn("_bin", bin_of(value))
-    return tiled_join(seeking, filed, ["_grid", "_bin"], value.between(first, last)).drop("_grid", "_bin")
+    bins, holds = [*keys, "_grid", "_bin"], value.between(first, last)
+    if fits_broadcast(filed):
+        return seeking.join(F.broadcast(filed), bins).where(holds).drop("_grid", "_bin")
+    return tiled_join(seeking, filed, bins, holds).drop("_grid", "_bin")

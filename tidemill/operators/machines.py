@@ -1,39 +1,100 @@
-"""Ready-made machines for ``scan`` on tables and ``continue_scan`` on streams."""
+"""Finite state machines along each key's sorted rows.
+
+An event is a map from states to states, and composing maps is associative. So one pass gives every row the state it
+meets for each state in which its slice could be entered. The maps of whole slices then settle those entry states.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from typing import Any
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
+
+from tidemill.functions.columns import or_zero, present
+from tidemill.operators.ordered import Ordered
+from tidemill.plans.lineage import materialize
+from tidemill.plans.sizing import collect_small
+from tidemill.plans.slices import SLICE
+
+FOUND = "found_state"
+REACHED = "reached_state"
+IS_LAST = "_is_last"
+
 
-from tidemill.operators.scan import Machine
+@dataclass(frozen=True)
+class FiniteMachine:
+    """A table from (state, event) to state. An event that it lacks leaves the state as it is."""
 
+    transitions: Mapping[tuple[str, str], str]
+    initial: str
 
-def transition_checker(event: str, transitions: Mapping[tuple[str, str], str], initial: str) -> Machine:
-    """Follow a table from (state, event) to state. An event that it lacks outputs the state and changes nothing.
+    @cached_property
+    def _states(self) -> list[str]:
+        origins = [state for state, _ in self.transitions]
+        return list(dict.fromkeys([self.initial, *origins, *self.transitions.values()]))
 
-    The initial state is kept as ``None``, so a stream stores nothing for a key that has returned to it.
-    """
+    @cached_property
+    def _events(self) -> list[str]:
+        return sorted({event for _, event in self.transitions})
 
-    def step(state: str | None, name: str) -> tuple[str | None, str | None]:
-        found = initial if state is None else state
-        if (found, name) not in transitions:
-            return state, found
-        reached = transitions[found, name]
-        return (None if reached == initial else reached), None
+    @cached_property
+    def _moves(self) -> np.ndarray:
+        """As rows of state numbers: doing nothing, each event, and jumping to each state."""
+        events = None, *self._events
+        maps = [[self.transitions.get((state, event), state) for state in self._states] for event in events]
+        jumps = [[state] * len(self._states) for state in self._states]
+        return np.array([[self._states.index(state) for state in move] for move in maps + jumps], np.int32)
 
-    return Machine(step, [event], "string")
+    def allows(self, state: Column, event: Column) -> Column:
+        return F.array_contains(F.lit([list(pair) for pair in self.transitions]), F.array(state, event))
 
+    def run(self, history: Ordered, event: Column, jump: Column | None = None) -> DataFrame:
+        """Add the ``found_state`` and ``reached_state`` of each row, and whether it ``_is_last`` of its key or slice.
 
-def delta_trigger(value: str, distance: Callable[[Any, Any], float], threshold: float) -> Machine:
-    """Output the distance whenever a non-null value lies more than a threshold from the last one that fired.
+        A row for which ``jump`` names a state sets that state instead of following its event.
+        """
+        jumps = F.array_position(F.lit(self._states), F.lit(jump).cast("string")) + len(self._events)
+        move = F.coalesce(jumps, F.array_position(F.lit(self._events), event), F.lit(0))
+        in_order = Window.partitionBy(*history.groups).orderBy(*history.order)
+        marks = {"_move": move, "_place": F.row_number().over(in_order), IS_LAST: F.lead(move).over(in_order).isNull()}
+        rows = history.sliced.withColumns(marks).sortWithinPartitions(*history.groups, *history.order)
+        state_map = ArrayType(IntegerType())
+        schema = rows.schema.toNullable().add("_before", state_map).add("_after", state_map)
+        mapped, entry = rows.mapInArrow(self._compose, schema), F.lit(0)
+        if history.chains:
+            mapped = materialize(mapped)
+            entry = or_zero(F.get(F.lit(_entry_states(mapped, history.chains)), F.col(SLICE)))
+        found, reached = (F.get(F.lit(self._states), F.get(side, entry)) for side in ("_before", "_after"))
+        return mapped.select(*history.rows.columns, found.alias(FOUND), reached.alias(REACHED), IS_LAST)
 
-    A key's first row only sets the baseline.
-    """
+    def _compose(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add the maps from the entry of a row's group to just before and after the row, by a doubling scan."""
+        identity = carried = self._moves[0]
+        for batch in filter(len, batches):
+            maps = np.vstack((carried, self._moves[batch["_move"].to_numpy()]))
+            places = batch["_place"].to_numpy()
+            behind, distance = np.minimum(np.append(0, places - 1), np.arange(len(maps))), 1
+            while len(far := np.flatnonzero(behind >= distance)):
+                maps[far] = np.take_along_axis(maps[far], maps[far - distance], axis=1)
+                distance *= 2
+            carried, offsets = maps[-1], np.arange(len(maps), dtype=np.int32) * len(identity)
+            for name, side in (("_before", np.where(places[:, None] == 1, identity, maps[:-1])), ("_after", maps[1:])):
+                batch = batch.append_column(name, pa.ListArray.from_arrays(offsets, side.ravel()))
+            yield batch
 
-    def step(baseline: Any, current: Any) -> tuple[Any, float | None]:
-        if baseline is None:
-            return current, None
-        moved = distance(baseline, current)
-        return (current, float(moved)) if moved > threshold else (baseline, None)
 
-    return Machine(step, [value], "double")
+def _entry_states(mapped: DataFrame, chains: tuple[range, ...]) -> list[int]:
+    ends = collect_small(mapped.where(present(SLICE) & F.col(IS_LAST)).select(SLICE, "_after"), chains[-1].stop)
+    maps, entries = dict(zip(*ends.to_pydict().values(), strict=True)), []
+    for chain in chains:
+        state = 0
+        for number in chain:
+            entries.append(state)
+            state = maps[number][state] if number in maps else state
+    return entries

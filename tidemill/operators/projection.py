@@ -33,10 +33,6 @@ def keep_columns(rows: DataFrame, *choices: Choice) -> DataFrame:
     return rows.select(*_chosen_names(rows, choices))
 
 
-def drop_columns(rows: DataFrame, *choices: Choice) -> DataFrame:
-    return rows.drop(*_chosen_names(rows, choices))
-
-
 def flatten_structs(rows: DataFrame, separator: str = "_") -> DataFrame:
     """Replace each struct, at any depth, by its fields, named by their paths."""
 

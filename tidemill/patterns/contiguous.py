@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.columns import all_of, any_of, is_true, one_if, or_zero, present, record, tagged_rows
-from tidemill.operators.folds import SUM
+from tidemill.operators.folds import MAX, SUM
 from tidemill.operators.joins import join_on
-from tidemill.operators.ordered import Ordered, earlier, lag
+from tidemill.operators.ordered import Ordered, earlier, lag, running
 from tidemill.operators.ranges import expand_range
-from tidemill.operators.scan import Machine, scan
+from tidemill.operators.scan import OUTPUT, Machine, scan
 from tidemill.patterns.events import Events, Step
 from tidemill.patterns.preferred import MATCH, PLACE, with_preferred_match
 from tidemill.patterns.skips import Skip, Span
@@ -111,12 +111,23 @@ def _spans(steps: Sequence[Step]) -> tuple[Span, dict[str, Span]]:
 
 
 def _follow_rules(history: Ordered, resume: Column) -> DataFrame:
-    """Per rule, the matches that start at or after the place where the one before said to resume."""
+    """Per rule, the matches that start at or after the place where the one before said to resume.
+
+    A match that no earlier one could skip is chosen, and so those that it skips are not. Only a match beyond
+    these, in a chain of overlapping ones, depends on the choices before it; such chains are walked.
+    """
     candidates = history.where(present(MATCH)).derive(**{RULE: F.explode("_rules")}).derive(_resume=resume)
-    candidates = replace(candidates, keys=(*history.keys, RULE)).drop("_rules")
+    keys = [*history.keys, RULE]
+    candidates = replace(candidates, keys=tuple(keys)).drop("_rules")
     if candidates.chains:
-        candidates = Ordered.by(materialize(candidates.rows), candidates.keys, [PLACE])
-    return scan(candidates, Machine(_choose, [PLACE, "_resume"], "boolean"))
+        candidates = Ordered.by(materialize(candidates.rows), keys, [PLACE])
+    is_safe = ~is_true(F.col("_furthest") > F.col(PLACE))
+    reached = candidates.add(_furthest=earlier(MAX, "_resume"))
+    chained = reached.add(_chain=running(MAX, F.when(is_safe, F.col("_resume"))))
+    undecided = materialize(chained.rows.where(is_safe | (F.col(PLACE) >= F.col("_chain"))))
+    chains = Ordered.by(undecided.where(~is_safe), [*keys, "_chain"], [PLACE])
+    walked = scan(chains, Machine(_choose, [PLACE, "_resume"], "boolean"))
+    return undecided.where(is_safe).unionByName(walked.drop(OUTPUT))
 
 
 def _choose(allowed: int | None, start: int, resume: int) -> tuple[int | None, bool | None]:

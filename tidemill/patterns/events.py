@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tidemill.functions.columns import is_true
 from tidemill.functions.temporal import epoch_ms
@@ -39,6 +40,10 @@ class Events:
             return self
         return replace(self, rows=hold_until(self.batch, self.rows, epoch_ms(self.time), name))
 
+    def time_is_up(self, start: Column, within_ms: int) -> Column:
+        """Whether all events that come less than ``within_ms`` after that time have arrived."""
+        return F.lit(True) if self.batch is None else self.batch.has_passed(epoch_ms(start) + (within_ms - 1))
+
     def resumed(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` and those that the previous batch left undecided."""
         return rows if self.batch is None else self.batch.with_state(name, rows)

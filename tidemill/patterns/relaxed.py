@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.columns import all_of, any_of, record
 from tidemill.functions.temporal import epoch_ms
-from tidemill.operators.folds import FIRST
+from tidemill.operators.folds import FIRST, MAX
 from tidemill.operators.joins import Interval, interval_join
-from tidemill.operators.ordered import later
+from tidemill.operators.ordered import earlier, later
 from tidemill.patterns.events import Events
 from tidemill.plans.lineage import materialize
 
@@ -42,8 +42,7 @@ class RelaxedPattern:
         return pattern
 
     def _time_is_up(self, start: Column) -> Column:
-        batch = self.events.batch
-        return batch.has_passed(epoch_ms(start) + (self.within_ms - 1)) if batch else F.lit(True)
+        return self.events.time_is_up(start, self.within_ms)
 
     def next_matches(self) -> DataFrame:
         """One row per start, where each step takes the next fitting event.
@@ -68,24 +67,32 @@ class RelaxedPattern:
 
         ``is_next`` marks those in which each step took the next fitting one. Every event learns its successor
         beforehand, so the many matches need no further join. They are grown from their last event, which is
-        usually the rarest.
+        usually the rarest. Every event also learns the latest start from which it can be reached, so only endings
+        that some start completes in time are stored.
         """
-        keys = self.events.keys
-        time = self.events.time
-        row_id = self.events.row_id
-        links = list(itertools.pairwise(self.steps))
+        keys, (time, row_id) = self.events.keys, self.events.order
+        links, first, last = list(itertools.pairwise(self.steps)), list(self.steps)[0], list(self.steps)[-1]
         successors = {f"_after_{step}": later(FIRST, F.when(self.steps[then], F.col(row_id))) for step, then in links}
-        linked = materialize(self.events.ordered(self.relevant).add(**successors).rows)
+        history = self.events.ordered(self.relevant).add(**successors)
+        history = history.derive(**{f"_start_{first}": F.when(self._time_is_up(F.col(time)), epoch_ms(time))})
+        for step, then in links:
+            history = history.add(**{f"_start_{then}": earlier(MAX, F.when(self.steps[step], F.col(f"_start_{step}")))})
+
+        def can_reach(step: str, end: str) -> Column:
+            return epoch_ms(end) - F.col(f"_start_{step}") < self.within_ms
+
+        usable = {step: condition & can_reach(step, time) for step, condition in self.steps.items()}
+        linked = materialize(history.rows.where(any_of(usable.values())))
 
         def candidates(step: str, *columns: str) -> DataFrame:
-            return linked.where(self.steps[step]).select(*keys, F.struct(time, row_id).alias(step), *columns)
+            return linked.where(usable[step]).select(*keys, F.struct(time, row_id).alias(step), *columns)
 
-        first, last = list(self.steps)[0], list(self.steps)[-1]
         matches = candidates(last)
         for step, then in reversed(links):
             in_time = Interval(keys, f"{step}.{time}", f"{last}.{time}", 0, self.within_ms - 1)
             endings = matches if then == last else materialize(matches)
-            paired = interval_join(candidates(step, f"_after_{step}"), endings, in_time)
-            matches = paired.where(F.col(step) < F.col(then))
+            paired = interval_join(candidates(step, f"_after_{step}", f"_start_{step}"), endings, in_time)
+            fits = (F.col(step) < F.col(then)) & can_reach(step, f"{last}.{time}")
+            matches = paired.where(fits).drop(f"_start_{step}")
         is_next = all_of(F.col(f"_after_{step}") == F.col(then)[row_id] for step, then in links)
-        return matches.where(self._time_is_up(F.col(first)[time])).select(*keys, *self.steps, is_next.alias("is_next"))
+        return matches.select(*keys, *self.steps, is_next.alias("is_next"))

@@ -80,3 +80,9 @@ def spread_few_files(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+
+
+def spread_few_partitions(rows: DataFrame) -> DataFrame:
+    """Like ``spread_few_files``, for the rows of a micro-batch, whose files are not known."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

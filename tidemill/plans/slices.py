@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemill.functions.columns import once
+from tidemill.functions.columns import long_array, once
 from tidemill.plans.sizing import collect_small, max_slices, min_slice_rows, slice_rows
 
 SLICE = "_slice"
@@ -87,16 +87,34 @@ def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size
 
 
 def _route(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, longest: int) -> DataFrame:
-    """Give each row of a hot key its slice, by a binary search unrolled into generated code."""
+    """Give each row of a hot key its slice."""
     if keys:
         routed = rows.join(F.broadcast(cuts), position_of(keys) == F.col("_hot_key"), "left")
     else:
         routed = rows.withColumns({"_cuts": cuts.select("_cuts").scalar(), "_first_slice": F.lit(0)})
-    routed = routed.withColumn("_passed", F.lit(0))
-    for bit in reversed(range(longest.bit_length())):
-        further = F.col("_passed") + (1 << bit)
-        is_past = F.get("_cuts", further - 1) < position_of(order)
-        routed = routed.withColumn("_passed", F.when(is_past, further).otherwise(F.col("_passed")))
+    routed = _count_cuts_before(routed, F.col("_cuts"), position_of(order), longest)
     # A filter on the slice would otherwise be pushed into the search, tripling in size with every step.
     number = once((F.col("_first_slice") + F.col("_passed")).cast("int"))
     return routed.select(*rows.columns, number.alias(SLICE))
+
+
+def quantiles(column: str, ranges: int) -> Column:
+    """An aggregate: the values that cut a numeric column into that many ranges of about equal size."""
+    shares = F.expr(f"array({', '.join(f'{number / ranges}D' for number in range(1, ranges))})")
+    return F.percentile_approx(column, shares, 4 * ranges)
+
+
+def with_range_number(rows: DataFrame, value: Column, cuts: Sequence[int], name: str) -> DataFrame:
+    """Add the number of distinct cuts that lie below an integer value."""
+    distinct = sorted(set(cuts))
+    counted = _count_cuts_before(rows, long_array(distinct), value, len(distinct))
+    return counted.select(*rows.columns, once(F.col("_passed")).alias(name))
+
+
+def _count_cuts_before(rows: DataFrame, cuts: Column, value: Column, longest: int) -> DataFrame:
+    """Add ``_passed``, by a binary search unrolled into generated code."""
+    rows = rows.withColumn("_passed", F.lit(0))
+    for bit in reversed(range(longest.bit_length())):
+        further = F.col("_passed") + (1 << bit)
+        rows = rows.withColumn("_passed", F.when(F.get(cuts, further - 1) < value, further).otherwise(F.col("_passed")))
+    return rows

@@ -26,6 +26,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
+# On a cluster, streaming state may outgrow the executors' heaps.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 _PREPARED = "spark.tidemill.prepared"
 
 STARTUP_SETTINGS = {
@@ -56,13 +63,19 @@ def prepare(spark: SparkSession) -> SparkSession:
     copy of the package.
     """
     if spark.conf.get(_PREPARED, None) is None:
-        unset = {name: value for name, value in DEFAULT_SETTINGS.items() if spark.conf.get(name, None) is None}
+        defaults = DEFAULT_SETTINGS if is_local(spark) else DEFAULT_SETTINGS | CLUSTER_SETTINGS
+        unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
         for name, value in {**unset, **REQUIRED_SETTINGS, _PREPARED: "true"}.items():
             spark.conf.set(name, value)
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the earlier values back."""

@@ -1,6 +1,6 @@
 """Live Kafka topics with the columns of the stored message log, so that the same decoders apply.
 
-Reading and writing need Spark's ``spark-sql-kafka`` package on the class path.
+Reading needs Spark's ``spark-sql-kafka`` package on the class path.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tidemill.session import prepare
 
@@ -47,9 +46,3 @@ def subscribe(spark: SparkSession, servers: str, topic: str, start: Start = "ear
     return as_records(
         prepare(spark).readStream.format("kafka").options(**options, **start_options(topic, start)).load()
     )
-
-
-def publisher(records: DataFrame, servers: str) -> DataStreamWriter:
-    """A writer that sends each record to its ``topic``, at least once."""
-    messages = records.select("topic", "msg_key", "payload").toDF("topic", "key", "value")
-    return messages.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)

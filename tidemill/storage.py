@@ -11,6 +11,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+from tidemill.session import is_local
+
 
 @dataclass(frozen=True)
 class SharedPath:
@@ -50,13 +52,17 @@ class SharedPath:
         if not self.exists():
             return []
         names = sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
-        return [self / name for name in names if not name.startswith(("_", "."))]
+        return [self / name for name in names if "=" in name or not name.startswith(("_", "."))]
 
-    def modified_ms(self) -> int:
-        return self._file_system.getFileStatus(self._path).getModificationTime()
+    def size(self) -> int:
+        """The bytes in this file or below this folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
 
-    def set_modified_ms(self, time_ms: int) -> None:
-        self._file_system.setTimes(self._path, time_ms, -1)
+    def move_to(self, target: SharedPath) -> None:
+        """Rename this path, creating the folders above the new name."""
+        self._file_system.mkdirs(target._path.getParent())
+        if not self._file_system.rename(self._path, target._path):
+            raise OSError(f"could not rename {self.uri} to {target.uri}")
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
@@ -83,8 +89,7 @@ class SharedPath:
             return False
         attempt = self.parent / f"_attempt-{uuid.uuid4().hex}"
         write(attempt)
-        if not self._file_system.rename(attempt._path, self._path):
-            raise OSError(f"could not rename {attempt.uri} to {self.uri}")
+        attempt.move_to(self)
         return True
 
 
@@ -111,7 +116,7 @@ def shared_root(spark: SparkSession) -> SharedPath:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tidemill-"))
         folder = context.getCheckpointDir()

@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemill.functions.columns import all_of
 from tidemill.operators.folds import MAX, fold_groups
 from tidemill.storage import SharedPath
 from tidemill.streaming.microbatch import MicroBatch
@@ -25,6 +26,7 @@ PARTITION = ["topic", "partition_no"]
 
 _OFFSET_SCHEMA = "topic string, partition_no int, next_offset long"
 _REACHED = "offsets_reached"
+_PARTITIONS_IN_SCAN_FILTER = 100
 
 Start = Literal["earliest", "latest"] | datetime | DataFrame
 """Where to begin: at either end, at the first record appended at or after a time, or at stored offsets."""
@@ -45,6 +47,19 @@ def start_offsets(log: DataFrame, start: Start) -> DataFrame:
     return log.groupBy(*PARTITION).agg(offset.alias("next_offset"))
 
 
+def _seek(offsets: DataFrame) -> Column:
+    """A filter that reaches the scan, so that row groups wholly before the offsets are never read.
+
+    It names the partitions that have got furthest; the others are left to the join with all offsets.
+    """
+    furthest = offsets.orderBy(F.desc("next_offset"), *PARTITION).limit(_PARTITIONS_IN_SCAN_FILTER).collect()
+    return all_of(
+        (F.col("topic") != topic) | (F.col("partition_no") != number) | (F.col("offset_no") >= offset)
+        for topic, number, offset in furthest
+        if offset is not None
+    )
+
+
 @dataclass(frozen=True)
 class Consumer:
     """A named reader of a log, which is given both as a ``table`` and as a ``stream`` of its files."""
@@ -73,7 +88,7 @@ class Consumer:
             seen = offsets.union(records.select(*PARTITION, F.col("offset_no") + 1))
             batch.save(_REACHED, fold_groups(batch.with_state(_REACHED, seen), PARTITION, {"next_offset": MAX}))
 
-        self.run.process(Source(self.stream), read_batch, query=self.name)
+        self.run.process(Source(self.stream.where(_seek(self.offsets()))), read_batch, query=self.name)
         self._commit(self.run.table(_REACHED, query=self.name))
 
     def offsets(self) -> DataFrame:

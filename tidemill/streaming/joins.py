@@ -9,20 +9,19 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.columns import is_true, present
 from tidemill.functions.temporal import epoch_ms
-from tidemill.operators.changelog import SIGN, added, retracted
-from tidemill.operators.joins import AsOf, Interval, asof_join, interval_join, join_on
-from tidemill.operators.ordered import Ordered, lead
+from tidemill.operators.changelog import SIGN, added
+from tidemill.operators.joins import AsOf, Interval, asof_join, interval_join, join_valid, with_validity
 from tidemill.operators.ranking import last_per_key
+from tidemill.plans.sizing import fits_broadcast
 from tidemill.plans.tiles import tiled_join
 from tidemill.streaming.microbatch import MicroBatch
 from tidemill.streaming.ordered import hold_until
-
-VALID_UNTIL = "valid_until"
+from tidemill.streaming.updating import revise
 
 
 def _known_versions(batch: MicroBatch, versions: DataFrame, asof: AsOf, name: str) -> DataFrame:
     """The versions that this batch's rows may see. Superseded ones are left out of the next state."""
-    known = batch.with_state(name, versions.where(present(*asof.keys, asof.version_time)))
+    known = batch.cache(batch.with_state(name, versions.where(present(*asof.keys, asof.version_time))))
     is_settled = batch.has_passed(epoch_ms(asof.version_time))
     current = last_per_key(known.where(is_settled), asof.keys, [asof.version_time, asof.version_order])
     batch.carry_over(name, current.unionByName(known.where(~is_settled)))
@@ -32,17 +31,20 @@ def _known_versions(batch: MicroBatch, versions: DataFrame, asof: AsOf, name: st
 def temporal_join(
     batch: MicroBatch, rows: DataFrame, versions: DataFrame, asof: AsOf, name: str = "temporal"
 ) -> DataFrame:
-    """An inner as-of join. A row waits until no version at or before its time can still come."""
+    """An inner as-of join. A row waits until no version at or before its time can still come.
+
+    While the versions measure small, their periods of validity are broadcast and the rows need no shuffle.
+    """
     due = hold_until(batch, rows.where(present(*asof.keys, asof.time)), epoch_ms(asof.time), f"{name}_rows")
-    return asof_join(due, _known_versions(batch, versions, asof, f"{name}_versions"), asof)
+    known = _known_versions(batch, versions, asof, f"{name}_versions")
+    if fits_broadcast(known):
+        return join_valid(due, batch.cache(with_validity(known, asof)), asof.time, asof.keys)
+    return asof_join(due, known, asof)
 
 
 def validity_periods(batch: MicroBatch, versions: DataFrame, asof: AsOf, name: str = "versions") -> DataFrame:
-    """The versions that rows now due may see, each with ``valid_until``, exclusive, or null if open."""
-    history = Ordered.by(
-        _known_versions(batch, versions, asof, name), asof.keys, [asof.version_time, asof.version_order]
-    )
-    return history.add(**{VALID_UNTIL: lead(asof.version_time)}).rows
+    """The versions that rows now due may see, ``with_validity``."""
+    return batch.cache(with_validity(_known_versions(batch, versions, asof, name), asof))
 
 
 def bounded_join(
@@ -86,8 +88,8 @@ def unbounded_join(
     """The signed rows by which a batch changes an ``inner``, ``left``, ``right`` or ``full`` join.
 
     Rows match on equal keys and ``condition``, however far apart they arrive. An outer side's row
-    is first emitted padded with nulls, and retracted when its first partner comes. The two sides
-    share no column names but the keys.
+    is first emitted padded with nulls, and retracted when its first partner comes; pairs are never
+    retracted. The two sides share no column names but the keys.
     """
     if how not in ("inner", "left", "right", "full"):
         raise ValueError(f"unknown kind of join {how!r}")
@@ -96,20 +98,13 @@ def unbounded_join(
     new = {side: batch.accumulate(f"{name}_{side}", rows) for side, rows in sides.items()}
     pairs = tiled_join(new["left"], old["right"].unionByName(new["right"]), keys, condition)
     pairs = pairs.unionByName(tiled_join(old["left"], new["right"], keys, condition))
-    if how == "inner":
-        return added(pairs)
-
-    changes = added(batch.cache(pairs))
-    for side in sides if how == "full" else [how]:
-        columns, state = sides[side].columns, f"{name}_{side}_padded"
-        matched = pairs.select(*columns).distinct().withColumn("_matched", F.lit(True))
-        # Each row carries the sign it would be emitted with: a new one if it stays alone, an old one if not.
-        candidates = added(new[side]).unionByName(retracted(batch.state(state, like=sides[side])))
-        judged = batch.share(join_on(candidates, matched, columns, "left", null_safe=columns))
-        is_alone = F.col("_matched").isNull()
-        batch.carry_over(state, judged.where(is_alone).select(*columns))
-        padding = judged.where(is_alone == (F.col(SIGN) > 0)).drop("_matched")
-        changes = changes.unionByName(padding, allowMissingColumns=True)
+    changes = added(pairs)
+    for side, other in (("left", "right"), ("right", "left")):
+        if how in (side, "full"):
+            state = f"{name}_{side}_padded"
+            partners = old[other].unionByName(new[other])
+            alone = tiled_join(batch.with_state(state, new[side]), partners, keys, condition, "anti")
+            changes = changes.unionByName(revise(batch, alone, state), allowMissingColumns=True)
     return changes
 
 

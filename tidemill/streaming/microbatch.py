@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import cached_property, reduce
 from typing import Any
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.columns import any_of, is_true
 from tidemill.functions.temporal import epoch_ms
 from tidemill.storage import SharedPath
+from tidemill.streaming.options import LateRowsError
 from tidemill.streaming.sinks import Sink
 from tidemill.streaming.source import END, Source
 from tidemill.streaming.state import StateFolder
@@ -51,7 +52,12 @@ class MicroBatch:
     """One step of a streaming job. Operators take it as their first argument to reach their state."""
 
     def __init__(
-        self, number: int, connected: DataFrame, sources: Mapping[str, Source], state: StateFolder, late: SharedPath
+        self,
+        number: int,
+        connected: DataFrame,
+        sources: Mapping[str, Source],
+        state: StateFolder,
+        late: SharedPath | None,
     ):
         self.number = number
         self.spark = connected.sparkSession
@@ -67,14 +73,15 @@ class MicroBatch:
     def rows(self, source: str | None = None) -> DataFrame:
         """The new rows of a source; the name can be left out if there is only one.
 
-        Rows behind the watermark, which a replay of stored rows never has, are set aside in the
-        job's ``late`` folder.
+        Rows behind the watermark fail the batch, unless the job has a folder to set them aside in.
         """
         (name,) = [source] if source else self._sources
         rows = self._shaped(name)
         time = self._sources[name].time
         if time is None or name not in self._clock.sources_with_late_rows:
             return rows
+        if self._late is None:
+            raise LateRowsError(f"{name} has rows behind the watermark; set them aside or start anew with more delay")
         is_late = is_true(self.had_passed(epoch_ms(time)))
         self.emit(Sink(self._late / name), rows.where(is_late))
         return rows.where(~is_late)
@@ -117,9 +124,10 @@ class MicroBatch:
         watermarks = dict.fromkeys(self._sources, _BEFORE_TIME) | before.source_watermarks
         late = []
         for name, earliest, latest, ended in self._progress().collect():
-            if earliest is not None:
-                watermarks[name] = max(watermarks[name], latest - self._sources[name].delay_ms)
-                late += [name] if earliest < before.watermark else []
+            if earliest is not None and earliest < before.watermark:
+                late.append(name)
+            if latest is not None and (delay_ms := self._sources[name].delay_ms) is not None:
+                watermarks[name] = max(watermarks[name], latest - delay_ms)
             if ended:
                 watermarks[name] = _AFTER_TIME
         return _Clock(before.watermark, watermarks, late)
@@ -166,8 +174,19 @@ class MicroBatch:
         return self._read(self._state.versions(name, before=self.number + 1)[-1:], rows)
 
     def accumulated(self, name: str, like: DataFrame) -> DataFrame:
-        """The rows that earlier batches accumulated, with the columns of ``like``."""
-        return self._read(self._state.versions(name, before=self.number), like)
+        """The rows that earlier batches accumulated or merged into a table, with the columns of ``like``."""
+        return self._read(self._state.parts(name, before=self.number), like)
+
+    def merge_into(self, name: str, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Append changes to a table, and return the table, which is ``merge`` of all its changes.
+
+        It is rewritten only when the changes have outgrown it, so the cost per change does not grow with the table.
+        """
+        self._claim(name)
+        compacts = self._state.is_outgrown(name, before=self.number)
+        rows = merge(changes.unionByName(self.accumulated(name, changes)) if compacts else changes)
+        self._state.add_part(name, self.number, lambda path: rows.write.parquet(path.uri), is_whole=compacts)
+        return merge(self._read(self._state.parts(name, before=self.number + 1), changes))
 
     def _claim(self, name: str) -> None:
         if name in self._written:

@@ -3,24 +3,40 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from enum import Enum, auto
+
+
+class Order(Enum):
+    """The order of rows that a job's result depends on."""
+
+    ARRIVAL = auto()
+    EVENT_TIME = auto()
+    NONE = auto()
+
+
+class LateRowsError(RuntimeError):
+    """Rows have come after results were emitted that they belong in."""
 
 
 @dataclass(frozen=True)
 class StreamOptions:
     """How the input is cut into batches and runs does not change a job's final result.
 
+    A row that can no longer be taken into account fails the run. It never vanishes.
+
     Attributes:
         folder: Holds checkpoints, state and outputs. A later run with the same folder resumes the
             job. By default a new folder under ``spark.checkpoint.dir``.
         final: Whether the input ends with this run, which closes all windows and fires all timers.
             Turn it off for a table that is still growing.
-        live: Read the tables' files directly, oldest first, instead of replaying their rows from a sorted
-            copy. The files must land in the order of arrival. Such an input never ends.
-        until: Stop after the row with this arrival number, leaving the input open.
-        batches: The fewest micro-batches in which stored rows are replayed.
-        rows_per_task: More micro-batches are used once a task would get more rows than this.
-        max_delay_ms: How long to wait for rows that are out of order in event time. The disorder
-            of replayed rows is measured; set this to cover rows that are still to come.
+        live: Never replay; trust that the tables' files land in the order of arrival. Such an input never ends.
+        until: Replay up to the row with this arrival number, leaving the input open.
+        batches: Replay the stored rows in at least this many micro-batches.
+        rows_per_task: A replay uses more micro-batches once a task would get more rows than this.
+        max_delay_ms: How far rows can be out of order in event time. Windows close that long after
+            their end. Without it, they stay open until the input ends.
+        set_aside_late: Write rows that break ``max_delay_ms`` to the job's ``late`` folder and go on.
+            Jobs that use Spark's own windows cannot do so.
         parallelism: Shuffle partitions of the run. By default the session's.
     """
 
@@ -28,11 +44,17 @@ class StreamOptions:
     final: bool = True
     live: bool = False
     until: int | None = None
-    batches: int = 2
+    batches: int | None = None
     rows_per_task: int = 2_000_000
-    max_delay_ms: int = 0
+    max_delay_ms: int | None = None
+    set_aside_late: bool = False
     parallelism: int | None = None
 
     @property
     def ends_input(self) -> bool:
         return self.final and not self.live and self.until is None
+
+    def asks_for_replay(self, order: Order) -> bool:
+        """Whether rows must be fed in their order of arrival, which the files of a table need not have."""
+        closes_early = order is Order.EVENT_TIME and self.max_delay_ms is not None
+        return order is Order.ARRIVAL or closes_early or self.until is not None or self.batches is not None

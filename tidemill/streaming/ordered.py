@@ -16,6 +16,7 @@ from tidemill.functions.columns import is_true, or_zero, present, record
 from tidemill.functions.temporal import epoch_ms
 from tidemill.operators.folds import LAST, MAX, MIN, SUM, fold_groups
 from tidemill.operators.frames import TimeFrame, with_frame_totals
+from tidemill.operators.machines import FOUND, IS_LAST, REACHED, FiniteMachine
 from tidemill.operators.ordered import Cumulative, Measure, Ordered, Shifted, earlier, lead, row_number, running
 from tidemill.operators.ranking import last_per_key
 from tidemill.operators.scan import OUTPUT, STATE, Machine, scan_with_states
@@ -124,6 +125,24 @@ def continue_scan(
     return scanned.where(present(OUTPUT)).select(*rows.columns, OUTPUT)
 
 
+def continue_machine(
+    batch: MicroBatch,
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    machine: FiniteMachine,
+    event: str,
+    name: str = "machines",
+) -> DataFrame:
+    """Add a finite machine's ``found_state`` over the whole stream so far. Keys in the initial state are forgotten."""
+    unseeded = rows.withColumn(STATE, F.lit(None).cast("string"))
+    history = Ordered.by(_after_state(batch, name, unseeded, [*keys, *order, STATE]), keys, [_FRESH, *order])
+    followed = batch.share(machine.run(history, F.col(event), jump=F.col(STATE)))
+    reached = last_per_key(followed.where(IS_LAST).select(*keys, *order, F.col(REACHED).alias(STATE)), keys, order)
+    batch.carry_over(name, reached.where(F.col(STATE) != machine.initial))
+    return followed.where(_FRESH).select(*rows.columns, FOUND)
+
+
 def expiring_total(
     batch: MicroBatch,
     rows: DataFrame,

@@ -1,97 +1,113 @@
-"""Replaying a stored table as a stream, in the order in which its rows arrived.
+"""Replaying stored tables as streams, in the order in which their rows arrived.
 
-A table's files hold their rows in any order. The rows that have not been delivered yet are
-range-partitioned by arrival number into an inbox, and Spark's file source takes these files oldest
-first. Every micro-batch is thus a stretch of the arrival order, read by many tasks.
+A table's files hold their rows in any order. Those not delivered yet are copied into a few folders, each with one
+stretch of the arrival order. The folders are then moved in front of Spark's file source one at a time.
 """
 
 from __future__ import annotations
 
 import json
 import math
-import time
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.plans.sizing import task_count, tasks_for
+from tidemill.plans.slices import quantiles, with_range_number
 from tidemill.storage import SharedPath
-from tidemill.streaming.options import StreamOptions
-from tidemill.streaming.source import END, Backlog, Source
+from tidemill.streaming.options import LateRowsError, Order, StreamOptions
+from tidemill.streaming.source import END
 
+MIN_BATCHES = 2
+
+# Batches grow instead of multiplying beyond this number, so the work on state stays in proportion to the input.
+_MAX_BATCHES = 16
 _RECEIPT = "_receipt.json"
-_FILE_SPACING_MS = 10
 
 
 @dataclass(frozen=True)
 class _Receipt:
-    """How far the inbox had got after one load."""
+    """How far a source had got after one load."""
 
     last_arrival: int | None = None
+    rows: int = 0
     ended: bool = False
-    files_per_batch: int = 1
-    newest_file_ms: int = 0
-
-
-def replay(table: DataFrame, inbox: SharedPath, options: StreamOptions, arrival: str, wide: bool) -> Source:
-    """Deliver the table's new rows to ``inbox`` and return the stream that reads it."""
-    spark, loads = table.sparkSession, inbox.children()
-    receipt = _Receipt(**json.loads((loads[-1] / _RECEIPT).read_text())) if loads else _Receipt()
-    is_due = _between(F.col(arrival), after=receipt.last_arrival, until=options.until)
-    stored = table.agg(
-        F.count("*").alias("rows"),
-        F.min(arrival).alias("first"),
-        F.max(arrival).alias("last"),
-        F.count_if(is_due).alias("due"),
-        F.max(F.when(is_due, F.col(arrival))).alias("last_due"),
-    ).first()
-    if receipt.ended and stored.due:
-        raise ValueError(f"the input in {inbox.uri} has ended; rows added since then need a new folder")
-
-    if stored.due or not loads or (options.ends_input and not receipt.ended):
-        batches = max(options.batches, math.ceil(stored.due / (task_count(spark) * options.rows_per_task)))
-        receipt = replace(
-            receipt,
-            last_arrival=stored.last_due if stored.due else receipt.last_arrival,
-            ended=options.ends_input,
-            files_per_batch=task_count(spark) if wide else tasks_for(spark, math.ceil(stored.due / batches)),
-        )
-        rows = _with_end(table.where(is_due), receipt.ended)
-        ranges = rows.repartitionByRange(batches * receipt.files_per_batch, F.asc_nulls_last(arrival))
-        (inbox / f"load-{len(loads):06d}").publish(lambda folder: _deliver(ranges, folder, receipt))
-
-    reader = spark.readStream.schema(_with_end(table, False).schema)
-    stream = reader.option("maxFilesPerTrigger", receipt.files_per_batch).parquet((inbox / "load-*").uri)
-    backlog = Backlog(table, stored.rows, arrival, stored.first, stored.last) if stored.rows else None
-    return Source(stream, delay_ms=options.max_delay_ms, backlog=backlog)
-
-
-def _between(arrival: Column, after: int | None, until: int | None) -> Column:
-    is_new = F.lit(True) if after is None else arrival > after
-    return is_new if until is None else is_new & (arrival <= until)
-
-
-def _deliver(ranges: DataFrame, folder: SharedPath, receipt: _Receipt) -> None:
-    ranges.write.parquet(folder.uri)
-    stamped = replace(receipt, newest_file_ms=_stamp_in_order(folder, receipt.newest_file_ms))
-    (folder / _RECEIPT).write_text(json.dumps(asdict(stamped)))
-
-
-def _with_end(rows: DataFrame, ended: bool) -> DataFrame:
-    flagged = rows.withColumn(END, F.lit(False))
-    if not ended:
-        return flagged
-    last_row = rows.sparkSession.range(0, 1, numPartitions=1).select(F.lit(True).alias(END))
-    return flagged.unionByName(last_row, allowMissingColumns=True)
-
-
-def _stamp_in_order(folder: SharedPath, after_ms: int) -> int:
-    """Give the files rising modification times, by which the file source orders them."""
-    stamp = max(int(time.time() * 1000), after_ms)
-    for file in sorted(folder.children(), key=lambda part: int(part.name.split("-")[1])):
-        stamp += _FILE_SPACING_MS
-        file.set_modified_ms(stamp)
-        if file.modified_ms() != stamp:
-            raise OSError(f"a replay needs a file system that keeps modification times, unlike {folder.uri}")
-    return stamp
+
+
+class Inbox:
+    """The replayed rows of all sources of a job."""
+
+    def __init__(self, path: SharedPath, options: StreamOptions, order: Order):
+        self.path, self._options, self._order = path, options, order
+        self._staged, self._arrived = path / "staged", path / "arrived"
+
+    def load(self, table: DataFrame, name: str, arrival: str, wide: bool) -> int:
+        """Stage the table's new rows, and return how many rows the source has had in all."""
+        loads = (self._staged / name).children()
+        receipt = _Receipt(**json.loads((loads[-1] / _RECEIPT).read_text())) if loads else _Receipt()
+        due, fewest = self._undelivered(table, name, F.col(arrival), receipt), self._options.batches or MIN_BATCHES
+        count, last, points = due.agg(F.count("*"), F.max(arrival), quantiles(arrival, fewest * _MAX_BATCHES)).first()
+        if receipt.ended and count:
+            raise LateRowsError(f"the input in {self.path.uri} has ended; rows added since then need a new folder")
+        if loads and not count and (receipt.ended or not self._options.ends_input):
+            return receipt.rows
+
+        spark = table.sparkSession
+        batches = max(fewest, min(math.ceil(count / (task_count(spark) * self._options.rows_per_task)), _MAX_BATCHES))
+        tasks = task_count(spark) if wide else tasks_for(spark, math.ceil(count / batches))
+        spread = due.repartition(tasks, arrival) if len(table.inputFiles()) < tasks else due
+        cuts = [points[number * (len(points) + 1) // batches - 1] for number in range(1, batches)] if count else []
+        last = max({last, receipt.last_arrival} - {None}, default=None)
+        receipt = _Receipt(last, receipt.rows + count, self._options.ends_input)
+
+        def stage(folder: SharedPath) -> None:
+            _stretches(spread, arrival, cuts, receipt.ended).write.partitionBy("_stretch").parquet(folder.uri)
+            (folder / _RECEIPT).write_text(json.dumps(asdict(receipt)))
+
+        (self._staged / name / f"load-{len(loads):06d}").publish(stage)
+        return receipt.rows
+
+    def stream(self, name: str, like: DataFrame) -> DataFrame:
+        schema = like.withColumn(END, F.lit(False)).schema
+        return like.sparkSession.readStream.schema(schema).parquet((self._arrived / "*" / name).uri)
+
+    def release(self) -> bool:
+        """Let the next stretch of every source arrive, all in one step. Returns whether there was any."""
+        step = self.path / "next"
+        for source in self._staged.children():
+            waiting = _waiting(source)
+            if waiting and not (step / source.name).exists():
+                waiting[0].move_to(step / source.name)
+        if not step.children():
+            return False
+        step.move_to(self._arrived / f"step-{len(self._arrived.children()):08d}")
+        return True
+
+    def _undelivered(self, table: DataFrame, name: str, arrival: Column, receipt: _Receipt) -> DataFrame:
+        until = self._options.until
+        due = table if until is None else table.where(arrival <= until)
+        if receipt.last_arrival is None:
+            return due
+        if table.where(arrival <= receipt.last_arrival).count() == receipt.rows:
+            return due.where(arrival > receipt.last_arrival)
+
+        arrived = [step / name for step in self._arrived.children() if (step / name).exists()]
+        folders = [folder.uri for folder in (*arrived, *_waiting(self._staged / name))]
+        due = due.exceptAll(table.sparkSession.read.schema(table.schema).parquet(*folders))
+        if self._order is Order.ARRIVAL and not due.where(arrival <= receipt.last_arrival).isEmpty():
+            raise LateRowsError(f"{name} has new rows that arrived before row {receipt.last_arrival}, which is done")
+        return due
+
+
+def _waiting(source: SharedPath) -> list[SharedPath]:
+    return [stretch for load in source.children() for stretch in load.children()]
+
+
+def _stretches(rows: DataFrame, arrival: str, cuts: list[int], ended: bool) -> DataFrame:
+    """The rows with their ``_stretch``, and one more that says whether the input ends, so that no load is empty."""
+    numbered = with_range_number(rows, F.col(arrival), cuts, "_stretch").withColumn(END, F.lit(False))
+    closing = {END: F.when(F.lit(ended), True), "_stretch": F.lit(len(set(cuts)))}
+    last_row = rows.sparkSession.range(0, 1, numPartitions=1).withColumns(closing).drop("id")
+    every_row = numbered.unionByName(last_row, allowMissingColumns=True)
+    return every_row.withColumn("_stretch", F.lpad(F.col("_stretch").cast("string"), 6, "0"))

@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidemill.plans.sizing import task_count, tasks_for
 from tidemill.session import prepare, using_settings
@@ -16,46 +17,78 @@ from tidemill.sources.formats import PARQUET, FileFormat
 from tidemill.sources.tables import read_table, watch_table
 from tidemill.storage import SharedPath, output_path
 from tidemill.streaming.microbatch import MicroBatch, connect
-from tidemill.streaming.options import StreamOptions
-from tidemill.streaming.replay import replay
+from tidemill.streaming.options import LateRowsError, Order, StreamOptions
+from tidemill.streaming.replay import MIN_BATCHES, Inbox
 from tidemill.streaming.sinks import Sink
-from tidemill.streaming.source import Source
+from tidemill.streaming.source import END, Source
 from tidemill.streaming.state import StateFolder
 
 Sources = Source | Mapping[str, Source]
 
 _MAIN = "main"
 _OWNER = "_job.txt"
+_DROPPED = "rows_were_dropped.txt"
+_REMEMBERED_BATCHES = 100_000
 
 
 class StreamRun:
     """Starts a job's queries and lays out their files under one folder.
 
-    A job with several queries gives each a name; they run one after the other.
+    ``order`` is what the job's result depends on. Unless that or the options call for a replay, the tables' files are
+    streamed as they are. A job with several queries gives each a name; they run one after the other.
     """
 
-    def __init__(self, spark: SparkSession, options: StreamOptions | None = None):
+    def __init__(self, spark: SparkSession, options: StreamOptions | None = None, order: Order = Order.ARRIVAL):
         options = options or StreamOptions()
         self.spark = prepare(spark)
         self.folder = output_path(spark, options.folder, "stream")
         self.options = replace(options, folder=self.folder.uri)
+        self._order = order
+        self._inbox = Inbox(self.folder / "inbox", options, order)
         self._tasks_for_replays = 0
 
+    @cached_property
+    def _replays(self) -> bool:
+        """A checkpoint fixes its sources, so a job goes on the way it began."""
+        if self.options.live:
+            return False
+        if not (self.folder / "checkpoint").exists():
+            return self.options.asks_for_replay(self._order)
+        if self._inbox.path.exists():
+            return True
+        if self.options.until is not None or self._order is Order.ARRIVAL:
+            raise ValueError(f"the job in {self.folder.uri} streams whole files, so it cannot go on as a replay")
+        return False
+
+    @property
+    def _waits_for_end(self) -> bool:
+        return self._order is Order.EVENT_TIME and not self.options.live
+
     def read(self, data_dir: str, name: str, path: str | None = None) -> DataFrame:
         """A table to ``stream``, once filters and projections have made it lean."""
-        return (watch_table if self.options.live else read_table)(self.spark, data_dir, name, path)
+        if self._replays:
+            return read_table(self.spark, data_dir, name, path)
+        # Where nothing closes before the end, smaller batches would only carry more state.
+        return watch_table(self.spark, data_dir, name, path, paced=not self._waits_for_end)
 
     def stream(self, table: DataFrame, name: str = _MAIN, arrival: str = "seq", wide: bool = False) -> Source:
-        """Replay a table in the order of its unique ``arrival`` numbers. A live one is a stream already.
+        """Make a source of a stream, or replay a table in the order of its ``arrival`` numbers.
 
         With ``wide``, even a batch of few rows is spread over all tasks, for rows that are costly.
         """
         if table.isStreaming:
-            return Source(table, delay_ms=self.options.max_delay_ms)
-        source = replay(table, self.folder / "inbox" / name, self.options, arrival, wide)
-        row_count = source.backlog.row_count if source.backlog else 0
+            return Source(self._with_end(table) if self._waits_for_end else table, delay_ms=self.options.max_delay_ms)
+        row_count = self._inbox.load(table, name, arrival, wide)
         self._tasks_for_replays += task_count(self.spark) if wide else tasks_for(self.spark, row_count)
-        return source
+        return Source(self._inbox.stream(name, table), delay_ms=self.options.max_delay_ms)
+
+    def _with_end(self, stream: DataFrame) -> DataFrame:
+        """The stream with one more row once a run has declared, by a file, that the input is over."""
+        folder = self.folder / "end"
+        if self.options.ends_input:
+            (folder / "end.txt").publish(lambda file: file.write_text("end"))
+        end = self.spark.readStream.text((folder / "*.txt").uri).select(F.lit(True).alias(END))
+        return stream.withColumn(END, F.lit(False)).unionByName(end, allowMissingColumns=True)
 
     def with_restart(self, table: DataFrame, arrival: str = "seq") -> tuple[StreamRun, StreamRun]:
         """This run as two: one that stops halfway through the table, and one that resumes from there."""
@@ -63,7 +96,7 @@ class StreamRun:
             return self, self
         first, last = table.agg(F.min(arrival), F.max(arrival)).first()
         middle = 0 if first is None else (first + last) // 2
-        half = replace(self.options, batches=math.ceil(self.options.batches / 2))
+        half = replace(self.options, batches=math.ceil((self.options.batches or MIN_BATCHES) / 2))
         stopping = replace(half, until=middle if half.until is None else min(middle, half.until))
         return StreamRun(self.spark, stopping), StreamRun(self.spark, half)
 
@@ -89,16 +122,32 @@ class StreamRun:
         self, writer: DataStreamWriter, query: str = _MAIN, interval: str | None = None, min_tasks: int = 1
     ) -> None:
         """Run a query until it has committed all available input, optionally one batch per ``interval``."""
-        triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with using_settings(self.spark, {"spark.sql.shuffle.partitions": self._parallelism(min_tasks)}):
-            running = triggered.option("checkpointLocation", self.checkpoint(query)).start()
+        in_steps = bool(interval or self._tasks_for_replays)
+        trigger = {"processingTime": interval or "0 seconds"} if in_steps else {"availableNow": True}
+        settings = {
+            "spark.sql.shuffle.partitions": self._parallelism(min_tasks),
+            "spark.sql.streaming.numRecentProgressUpdates": _REMEMBERED_BATCHES,
+        }
+        self._inbox.release()
+        with using_settings(self.spark, settings):
+            running = writer.trigger(**trigger).option("checkpointLocation", self.checkpoint(query)).start()
         try:
-            if interval:
-                running.processAllAvailable()
-            else:
-                running.awaitTermination()
+            wait = running.processAllAvailable if in_steps else running.awaitTermination
+            wait()
+            while self._inbox.release():
+                wait()
         finally:
             running.stop()
+            self._refuse_dropped_rows(running)
+
+    def _refuse_dropped_rows(self, query: StreamingQuery) -> None:
+        """Spark's own windows drop late rows and only count them. Once they have, this run and all later ones fail."""
+        notice = self.folder / _DROPPED
+        if any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):
+            advice = f"rows came after their windows in {self.folder.uri} had closed; start anew with a longer delay"
+            notice.publish(lambda file: file.write_text(advice))
+        if notice.exists():
+            raise LateRowsError(notice.read_text())
 
     def _parallelism(self, min_tasks: int) -> int:
         """The cluster's width, or less for a replay that is known to be small and to end with this run."""
@@ -125,9 +174,10 @@ class StreamRun:
         """Call ``step`` for every micro-batch of one source, or of several named ones."""
         named = {_MAIN: sources} if isinstance(sources, Source) else sources
         state = self._state(query)
+        late = self.folder / "late" / query if self.options.set_aside_late else None
 
         def run_step(connected: DataFrame, number: int) -> None:
-            with MicroBatch(number, connected, named, state, self.folder / "late" / query) as batch:
+            with MicroBatch(number, connected, named, state, late) as batch:
                 step(batch)
 
         # A step may turn few rows into many, so it always gets all cores.
@@ -149,5 +199,9 @@ class StreamRun:
             raise ValueError(f"no table {name!r} has been saved under {self.folder.uri}")
         return self.spark.read.parquet(versions[-1].uri)
 
+    def changes(self, name: str, query: str = _MAIN) -> DataFrame:
+        """What the micro-batches merged into a table: its last compacted version and the changes since."""
+        return self.spark.read.parquet(*[part.uri for part in self._state(query).parts(name)])
+
     def _state(self, query: str) -> StateFolder:
         return StateFolder(self.folder / "state" / query)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -9,38 +10,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.columns import ColumnLike
-from tidemill.functions.temporal import epoch_ms
+from tidemill.functions.temporal import epoch_ms, plus_ms
 
 END = "_end"
 
-# Later than any time that a four-digit year can spell, by more than any delay.
+# More than the time from the year 1 to the epoch, and more than that from the year 1 to the year 9999.
+_BEFORE_EPOCH_MS = 10**14
+_ALL_TIME_MS = 4 * 10**14
 _END_OF_TIME_MS = 10**15
-_DISORDER_BUCKETS = 1024
-
-
-@dataclass(frozen=True)
-class Backlog:
-    """The stored rows behind a replayed stream, and the range of their arrival numbers."""
-
-    table: DataFrame
-    row_count: int
-    arrival: str
-    first: int
-    last: int
 
 
 @dataclass(frozen=True)
 class Source:
     """A streaming DataFrame together with what stateful operators need to know about it.
 
-    Any stream can be one: ``Source(stream, time="ts", delay_ms=5_000)``. A finite stream says that
-    it is over with one last row whose ``_end`` column is true. ``steps`` shape the other rows.
+    Any stream can be one: ``Source(stream, time="ts", delay_ms=5_000)``. Without a delay, rows may come however late.
+    A finite stream says that it is over with one last row whose ``_end`` column is true. ``steps`` shape the others.
     """
 
     raw: DataFrame
     time: str | None = None
-    delay_ms: int = 0
-    backlog: Backlog | None = None
+    delay_ms: int | None = None
     steps: tuple[Callable[[DataFrame], DataFrame], ...] = ()
 
     @property
@@ -52,7 +42,7 @@ class Source:
         return self.shape(self.raw)
 
     def shape(self, raw: DataFrame) -> DataFrame:
-        """Apply the steps to raw rows: those of the stream, of one micro-batch or of the backlog."""
+        """Apply the steps to raw rows: those of the stream or of one micro-batch."""
         rows = raw.where(~F.col(END)).drop(END) if END in raw.columns else raw
         for step in self.steps:
             rows = step(rows)
@@ -69,34 +59,25 @@ class Source:
         return self.transform(lambda rows: rows.select(*columns))
 
     def with_event_time(self, time: str) -> Source:
-        """Name the event time. A replay measures its disorder, so that no stored row comes too late."""
-        measured = self._disorder_ms(time) if self.backlog else 0
-        return replace(self, time=time, delay_ms=max(self.delay_ms, measured))
-
-    def _disorder_ms(self, time: str) -> int:
-        """An upper bound on how far a row's time lies behind that of any row that came before it."""
-        backlog = self.backlog
-        width = (backlog.last - backlog.first + 1) / _DISORDER_BUCKETS
-        bucket = F.floor((F.col(backlog.arrival).cast("double") - float(backlog.first)) / width)
-        timed = self.shape(backlog.table).where(F.col(time).isNotNull())
-        spans = timed.groupBy(bucket).agg(F.min(epoch_ms(time)), F.max(epoch_ms(time))).collect()
-        disorder, newest = 0, -_END_OF_TIME_MS
-        for _, earliest, latest in sorted(spans):
-            newest = max(newest, latest)
-            disorder = max(disorder, newest - earliest)
-        return disorder
-
-    def watermarked(self) -> DataFrame:
-        """The rows that have an event time, ready for Spark's own windows and joins.
-
-        The end of a finite stream moves the watermark past all time, which closes every window.
+        return replace(self, time=time)
+
+    def moved_back(self, most_ms: int) -> Source:
+        """Declare that a step has moved event times back by up to that much, so the watermark must wait longer."""
+        return self if self.delay_ms is None else replace(self, delay_ms=self.delay_ms + most_ms)
+
+    def in_windows(self, aggregate: Callable[[DataFrame], DataFrame], period_ms: int, start: str) -> DataFrame:
+        """Aggregate by Spark's own event-time windows, which recur every ``period_ms``; ``start`` names their start.
+
+        Spark's watermark begins at the epoch, so all times are moved past it by whole periods and back afterwards. The
+        end of a finite stream moves the watermark past all time, which closes every window.
         """
-        # Spark's watermark starts at the epoch and would drop earlier rows without a word.
-        too_early = F.when(epoch_ms(self.time) < 0, F.raise_error(f"{self.time} lies before 1970"))
-        rows = self.rows.withColumn(self.time, too_early.otherwise(F.col(self.time).cast("timestamp")))
+        shift_ms = math.ceil(_BEFORE_EPOCH_MS / period_ms) * period_ms
+        rows = self.rows.withColumn(self.time, F.timestamp_millis(epoch_ms(self.time) + shift_ms))
         end_of_time = F.timestamp_millis(F.lit(_END_OF_TIME_MS))
         if self.is_finite:
             rows = rows.unionByName(self.raw.where(END).select(end_of_time.alias(self.time)), allowMissingColumns=True)
         # Spark counts a row at the watermark as late, hence the extra millisecond. It never moves a
         # filter on the event time below the watermark, so the last row is seen before it is dropped.
-        return rows.withWatermark(self.time, f"{self.delay_ms + 1} milliseconds").where(F.col(self.time) < end_of_time)
+        delay_ms = _ALL_TIME_MS if self.delay_ms is None else self.delay_ms + 1
+        timed = rows.withWatermark(self.time, f"{delay_ms} milliseconds").where(F.col(self.time) < end_of_time)
+        return aggregate(timed).withColumn(start, plus_ms(start, -shift_ms))

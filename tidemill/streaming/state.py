@@ -3,8 +3,8 @@
 Spark's state store sends all rows of a key to one task and fixes the number of partitions for the
 life of a checkpoint. Tables have neither limit: a micro-batch is a batch job over its input and the
 previous tables, so hot keys can be split, the work stays in the JVM, and a job can restart with
-another parallelism or with added columns. The price is that a table is rewritten by every
-micro-batch, which suits batches of minutes rather than milliseconds.
+another parallelism or with added columns. Small or short-lived state is rewritten by every
+micro-batch. Large keyed tables get only their changes appended, and are compacted now and then.
 
 Batch ``n`` reads the newest version before ``n`` and publishes version ``n``. Running it again
 after a failure therefore gives the same state.
@@ -18,6 +18,9 @@ from collections.abc import Callable
 from tidemill.storage import RollingPaths, SharedPath
 from tidemill.streaming.sinks import batch_folder
 
+_WHOLE = "_whole"
+_MIN_PARTS_TO_COMPACT = 4
+
 
 class StateFolder:
     """The named, versioned pieces of one query's state."""
@@ -36,3 +39,21 @@ class StateFolder:
         version = self.path / name / batch_folder(batch_number)
         self._written[name].publish(version, write)
         return version
+
+    def parts(self, name: str, before: int | None = None) -> list[SharedPath]:
+        """Of state that is appended to, the last part that holds everything before it, and those that follow."""
+        versions = self.versions(name, before)
+        first = next((place for place in reversed(range(len(versions))) if (versions[place] / _WHOLE).exists()), 0)
+        return versions[first:]
+
+    def is_outgrown(self, name: str, before: int) -> bool:
+        parts = self.parts(name, before)
+        return len(parts) >= _MIN_PARTS_TO_COMPACT and sum(part.size() for part in parts[1:]) >= parts[0].size()
+
+    def add_part(self, name: str, batch_number: int, write: Callable[[SharedPath], None], is_whole: bool) -> None:
+        def write_and_mark(folder: SharedPath) -> None:
+            write(folder)
+            if is_whole:
+                (folder / _WHOLE).write_text("")
+
+        (self.path / name / batch_folder(batch_number)).publish(write_and_mark)

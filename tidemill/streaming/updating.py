@@ -9,23 +9,26 @@ from pyspark.sql import functions as F
 
 from tidemill.operators.changelog import COPIES, SIGN, changes_between, net_copies, retract_and_add
 from tidemill.operators.joins import join_on
-from tidemill.operators.ordered import lag
-from tidemill.operators.ranking import first_per_key, last_per_key
+from tidemill.operators.ordered import Ordered, lag
+from tidemill.operators.ranking import last_per_key
+from tidemill.plans.sizing import broadcast_if_small
 from tidemill.streaming.microbatch import MicroBatch
-from tidemill.streaming.ordered import continue_measures
 from tidemill.streaming.run import StreamRun
 
 PREVIOUS = "previous_total"
 TOTAL = "total"
 
 
-def keep_first(batch: MicroBatch, rows: DataFrame, keys: Sequence[str], arrival: str, name: str = "seen") -> DataFrame:
-    """The rows that are the first of their key in the whole stream. Null equals null.
+def first_arrivals(run: StreamRun, stream: DataFrame, keys: Sequence[str], arrival: str) -> DataFrame:
+    """Append the rows that are the first of their key in the whole stream, and return all so far. Null equals null.
 
-    ``dropDuplicates`` keeps an arbitrary one of the rows that share a micro-batch.
+    ``dropDuplicates`` keeps an arbitrary one of the rows that share a micro-batch, so this is an aggregation in Spark's
+    state store. A key is new if all its rows were read at the same time, which is fixed per micro-batch.
     """
-    seen = batch.accumulated(name, like=rows.select(*keys))
-    return batch.accumulate(name, first_per_key(join_on(rows, seen, keys, "anti", null_safe=keys), keys, [arrival]))
+    stamped = stream.withColumn("_read_at", F.current_timestamp()).groupBy(*keys)
+    first, is_new = F.min_by(F.struct(*stream.columns), arrival), F.min("_read_at") == F.max("_read_at")
+    firsts = stamped.agg(first.alias("_first"), is_new.alias("_is_new")).where("_is_new").select("_first.*")
+    return _append_updates(run, firsts).drop("batch_no")
 
 
 def keep_last(batch: MicroBatch, rows: DataFrame, keys: Sequence[str], arrival: str, name: str = "latest") -> DataFrame:
@@ -33,15 +36,22 @@ def keep_last(batch: MicroBatch, rows: DataFrame, keys: Sequence[str], arrival:
 
     Delete messages stay in it like any other row, so an old row that is sent again changes nothing.
     """
-    return batch.save(name, last_per_key(batch.with_state(name, rows), keys, [arrival]))
+    return batch.merge_into(name, rows, lambda versions: last_per_key(versions, keys, [arrival]))
 
 
 def upserts_to_changelog(
     batch: MicroBatch, rows: DataFrame, keys: Sequence[str], arrival: str, image: Column, name: str = "images"
 ) -> DataFrame:
-    """Turn keyed messages into signed rows. ``image`` is the key's new row as a struct, null to delete."""
+    """Turn keyed messages into signed rows. ``image`` is the key's new row as a struct, null to delete.
+
+    Of the stored images, only those of the keys in this batch take part.
+    """
     messages = rows.select(*keys, arrival, image.alias("_image"))
-    paired = continue_measures(batch, messages, keys, [arrival], {"_replaced": lag("_image")}, name)
+    touched = broadcast_if_small(messages.select(*keys).distinct())
+    stored = join_on(batch.accumulated(name, like=messages), touched, keys, "semi", null_safe=keys)
+    keep_last(batch, messages, keys, arrival, name)
+    both = batch.cache(messages.withColumn("_fresh", F.lit(True)).unionByName(stored, allowMissingColumns=True))
+    paired = Ordered.by(both, keys, [arrival]).add(_replaced=lag("_image")).rows.where("_fresh")
     return paired.select(arrival, *keys, retract_and_add(F.col("_replaced"), F.col("_image")))
 
 
@@ -61,8 +71,8 @@ def live_rows(batch: MicroBatch, changes: DataFrame, name: str = "live") -> Data
     Any aggregate can be taken from it, also those such as a minimum that cannot undo a value.
     """
     signed = changes.withColumn(SIGN, F.col(SIGN).cast("long"))
-    stored = batch.state(name, like=signed.withColumnRenamed(SIGN, COPIES)).withColumnRenamed(COPIES, SIGN)
-    return batch.save(name, net_copies(signed.unionByName(stored)))
+    netted = batch.merge_into(name, signed, lambda rows: net_copies(rows).withColumnRenamed(COPIES, SIGN))
+    return netted.withColumnRenamed(SIGN, COPIES)
 
 
 def revise(batch: MicroBatch, result: DataFrame, name: str = "result") -> DataFrame:
@@ -75,9 +85,13 @@ def latest_updates(run: StreamRun, aggregate: DataFrame, keys: Sequence[str], in
 
     With an ``interval``, partial results fire at that pace of the wall clock.
     """
+    return last_per_key(_append_updates(run, aggregate, interval), keys, ["batch_no"]).drop("batch_no")
+
+
+def _append_updates(run: StreamRun, aggregate: DataFrame, interval: str | None = None) -> DataFrame:
     updates = run.sink("updates")
     writer = aggregate.writeStream.outputMode("update").foreachBatch(
         lambda rows, number: updates.append(number, rows.withColumn("batch_no", F.lit(number)), drain=True)
     )
     run.drain(writer, interval=interval)
-    return last_per_key(updates.read(), keys, ["batch_no"]).drop("batch_no")
+    return updates.read()

@@ -6,17 +6,18 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemill.functions.columns import is_true
+from tidemill.functions.columns import is_true, long_array
 from tidemill.functions.temporal import epoch_ms
-from tidemill.operators.folds import MAX, Fold, fold_groups
-from tidemill.operators.ordered import Ordered, earlier
+from tidemill.operators.folds import Fold, fold_groups
 from tidemill.operators.sessions import END, START, merge_sessions
+from tidemill.plans.sizing import task_count
+from tidemill.plans.slices import quantiles, with_range_number
 from tidemill.streaming.microbatch import MicroBatch
 
-_WATERMARK = "_watermark_ms"
+WATERMARK = "_watermark_ms"
 
 
 @dataclass(frozen=True)
@@ -36,8 +37,9 @@ def fold_windows(
     name: str = "windows",
 ) -> Windows:
     """Fold rows into the windows named by ``keys``, keeping one row of state per open window."""
-    folded = batch.cache(fold_groups(batch.with_state(name, rows.select(*keys, *folds)), keys, folds))
-    return Windows(closed=folded.where(is_closed), open=batch.save(name, folded.where(~is_closed)))
+    folded = batch.share(fold_groups(batch.with_state(name, rows.select(*keys, *folds)), keys, folds))
+    batch.carry_over(name, folded.where(~is_closed))
+    return Windows(closed=folded.where(is_closed), open=folded.where(~is_closed))
 
 
 def close_sessions(
@@ -72,17 +74,27 @@ class RowWatermarks:
     def assign(
         cls, batch: MicroBatch, rows: DataFrame, time: str, arrival: str, delay_ms: int, name: str = "watermark"
     ) -> RowWatermarks:
-        """A row's watermark is the latest time of all rows that arrived before it, less the delay."""
-        before_ms = F.lit(batch.values.get(name)).cast("long")
+        """A row's watermark is the latest time of all rows that arrived before it, less the delay.
+
+        The batch is cut into as many stretches of arrivals as there are tasks; each starts from the maximum before it.
+        """
         promise_ms = epoch_ms(time) - delay_ms
-        stamped = Ordered.by(rows, [], [arrival]).add(**{_WATERMARK: earlier(MAX, promise_ms)}).rows
-        batch.values[name] = rows.agg(F.greatest(F.max(promise_ms), before_ms)).first()[0]
-        return cls(stamped.withColumn(_WATERMARK, F.greatest(_WATERMARK, before_ms)), batch.final, batch.values[name])
+        cuts = rows.agg(quantiles(arrival, max(task_count(batch.spark), 2))).first()[0] or []
+        stretched = with_range_number(rows, F.col(arrival), cuts, "_stretch")
+        highest = dict(stretched.groupBy("_stretch").agg(F.max(promise_ms)).collect())
+        reached = [batch.values.get(name)]
+        for stretch in range(len(cuts) + 1):
+            reached.append(max({reached[-1], highest.get(stretch)} - {None}, default=None))
+        batch.values[name] = reached[-1]
+
+        before = Window.partitionBy("_stretch").orderBy(arrival).rowsBetween(Window.unboundedPreceding, -1)
+        watermark = F.greatest(F.max(promise_ms).over(before), F.get(long_array(reached), F.col("_stretch")))
+        return cls(stretched.withColumn(WATERMARK, watermark).drop("_stretch"), batch.final, reached[-1])
 
     @staticmethod
     def missed(deadline_ms: Column) -> Column:
         """Whether the watermark had reached the deadline when the row arrived."""
-        return is_true(deadline_ms <= F.col(_WATERMARK))
+        return is_true(deadline_ms <= F.col(WATERMARK))
 
     def reached(self, deadline_ms: Column) -> Column:
         """Whether the watermark has reached the deadline by the end of this batch."""
