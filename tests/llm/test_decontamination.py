@@ -11,8 +11,13 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, edited, frame, prose, sentence, with_clashing
 from tests.support import assert_same_rows
-from tidemill.llm import decontamination
-from tidemill.llm.decontamination import common_subsequence_length, drop_contaminated, find_leaks, flag_contaminated
+from tidemill.llm.decontamination import (
+    Search,
+    common_subsequence_length,
+    drop_contaminated,
+    find_leaks,
+    flag_contaminated,
+)
 from tidemill.llm.documents import texts_of
 from tidemill.llm.latent_space import Corpus, Passages, build_index
 from tidemill.llm.words import Words
@@ -32,11 +37,11 @@ def test_the_longest_common_subsequence(left, right):
     assert common_subsequence_length(left, right) == longest(left, right)
 
 
-def test_copies_and_paraphrases_are_found_and_other_rows_are_not(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 2_500)
+def test_copies_and_paraphrases_are_found_and_other_rows_are_not(spark):
     short, plain, long, quiz = (prose(name, size) for name, size in zip("splq", (9, 40, 300, 30), strict=True))
-    items = [(1, short, None), (2, plain, None), (2, plain, None), (3, long, None), (4, quiz, "Forty-two"), (5, ["the"], "")]
-    items = [(item_id, " ".join(words), answer) for item_id, words, answer in items] + [(6, None, None), (None, "", None)]
+    items = [(1, short, None), (2, plain, None), (2, plain, None), (3, long, None), (4, quiz, "Forty-two")]
+    items = [(item_id, " ".join(words), answer) for item_id, words, answer in items]
+    items += [(5, "the", ""), (6, None, None), (None, "", None)]
     loose = edited(quiz, range(0, 30, 2))
     leaking = {
         10: (1, short),
@@ -52,7 +57,9 @@ def test_copies_and_paraphrases_are_found_and_other_rows_are_not(spark, monkeypa
 
     staying = [around(*row) for row in clean.items()] + ODD_ROWS
     documents = frame(spark, [around(doc_id, words) for doc_id, (_, words) in leaking.items()] + staying)
-    leaks = find_leaks(documents, spark.createDataFrame(items, "item_id long, text string, answer string"))
+    items += [(number, sentence(f"absent {number}", 30), None) for number in range(100, 160)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string, answer string")
+    leaks = find_leaks(documents, benchmark, Search(rank=32))
     assert_same_rows(leaks.select("doc_id", "item_id"), [(doc_id, item) for doc_id, (item, _) in leaking.items()])
     assert_same_rows(drop_contaminated(documents, leaks), with_clashing(staying))
     flags = [(doc_id, True) for doc_id in leaking] + [(doc_id, False) for doc_id, _ in staying]
@@ -60,8 +67,8 @@ def test_copies_and_paraphrases_are_found_and_other_rows_are_not(spark, monkeypa
 
 
 def test_a_truncated_space_finds_what_exact_cosines_find(spark):
-    items = [prose(f"item {number}", 15 + number % 45) for number in range(600)]
-    texts = [" ".join(prose(number, number % 50) + item + prose(-number, 20)) for number, item in enumerate(items[::4])]
+    items = [prose(f"item {number}", 15 + number % 45) for number in range(256)]
+    texts = [" ".join(prose(number, number % 50) + item + prose(-number, 20)) for number, item in enumerate(items[::2])]
     corpus = Corpus.of(texts_of(frame(spark, list(enumerate(texts)))), max_passages=300)
     queries = [Words.folded(pa.array([" ".join(item)])).hashes for item in items]
     passages = Passages.of(Words.folded(pa.array(texts)))

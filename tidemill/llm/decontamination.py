@@ -26,15 +26,20 @@ from tidemill.llm.latent_space import MAX_QUERY_WORDS, PASSAGE_WORDS, Corpus, La
 from tidemill.llm.words import Words
 from tidemill.plans.lineage import settle
 
-# A larger benchmark is searched for in blocks of about this size, one pass over the corpus each.
-BLOCK_BYTES = 4 << 20
+# A latent space tells apart about this many sections per dimension. A section has about this many bytes at most.
+_SECTIONS_PER_DIMENSION = 2
+_SECTION_BYTES = 8 * MAX_QUERY_WORDS
 
 _LEAKS = "doc_id long, row_key long, item_id long, overlap double"
 
 
 @dataclass(frozen=True)
 class Search:
-    """The latent space: its ``rank``, the passages it is fitted on, and the cosine that makes a candidate."""
+    """The latent space: its ``rank``, the passages it is fitted on, and the cosine that makes a candidate.
+
+    A benchmark with more than twice ``rank`` items is searched for in blocks, each with its own space and its own pass
+    over the corpus. That bounds what is broadcast.
+    """
 
     rank: int = 128
     fit_passages: int = 50_000
@@ -89,7 +94,7 @@ def find_leaks(
     texts = keyed_texts(documents)
     corpus = Corpus.of(texts, search.fit_passages)
     found = [documents.sparkSession.createDataFrame([], _LEAKS).limit(0)]
-    for items in _blocks(benchmark):
+    for items in _blocks(benchmark, _SECTIONS_PER_DIMENSION * search.rank):
         if sections := sections_of(items, evidence):
             index = build_index(corpus, [section.words for section in sections], search.rank)
             found.append(settle(_scan(texts, index, sections, search.min_cosine, evidence)))
@@ -98,7 +103,7 @@ def find_leaks(
 
 
 def flag_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
-    """Per row ``doc_id``, whether it is ``contaminated``, the number of items ``n_items`` and their best ``overlap``."""
+    """Per row ``doc_id``, whether it is ``contaminated``, by how many items, ``n_items``, and the best ``overlap``."""
     per_document = leaks.groupBy("doc_id", "row_key").agg(F.count("*").alias("n_items"), F.max("overlap").alias("best"))
     return attach(keyed_texts(documents).drop("text"), settle(per_document)).select(
         "doc_id",
@@ -140,12 +145,13 @@ def _share_a_run(left: np.ndarray, right: np.ndarray, length: int) -> bool:
     return not set(window_hashes(left, length).tolist()).isdisjoint(window_hashes(right, length).tolist())
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
+def _blocks(benchmark: DataFrame, sections: int) -> Iterator[pa.Table]:
+    """The distinct items, dealt by hash into blocks of about that many sections."""
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     text, answer = (F.make_valid_utf8(F.coalesce(part.cast("string"), F.lit(""))) for part in (F.col("text"), answer))
     items = benchmark.select(F.col("item_id").cast("long"), text.alias("text"), answer.alias("answer")).distinct()
-    size = items.agg(or_zero(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()[0]
-    count = math.ceil(size / BLOCK_BYTES)
+    weight = F.ceil(F.octet_length(F.concat_ws(" ", "text", "answer")) / _SECTION_BYTES)
+    count = math.ceil(items.agg(or_zero(F.sum(weight))).first()[0] / sections)
     for block in range(count):
         chosen = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(count)) == block)
         yield chosen.toArrow().sort_by([(name, "ascending") for name in items.columns])

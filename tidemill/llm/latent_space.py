@@ -28,8 +28,6 @@ MAX_QUERY_WORDS = 2 * PASSAGE_WORDS
 
 _BUCKETS = 1 << 20
 _PADDING = _BUCKETS
-# Beyond this many distinct query words, columns are shared. That bounds the basis at any size of the query set.
-_MAX_COLUMNS = 1 << 15
 _OVERSAMPLING = 16
 _POWER_STEPS = 2
 _ROWS_AT_ONCE = 512
@@ -107,11 +105,7 @@ class LatentIndex:
         halves = self.weights.project(passages.blocks, self.basis)
         latent = halves[passages.firsts] + halves[passages.firsts + 1]
         latent /= self.weights.norms(passages.buckets())[:, None].astype(latent.dtype)
-        found = [
-            np.argwhere(latent @ self.probes[start : start + _ROWS_AT_ONCE].T >= min_cosine) + (0, start)
-            for start in range(0, len(self.probes), _ROWS_AT_ONCE)
-        ]
-        return tuple(np.vstack(found).T)
+        return np.nonzero(latent @ self.probes.T >= min_cosine)
 
 
 @dataclass(frozen=True)
@@ -146,7 +140,7 @@ def build_index(corpus: Corpus, queries: Sequence[np.ndarray], rank: int) -> Lat
         row[: len(hashes)] = _buckets(hashes)
     vocabulary = np.unique(buckets[buckets != _PADDING])
     columns = np.zeros(_BUCKETS + 1, np.int32)
-    columns[vocabulary] = 1 + np.arange(len(vocabulary)) % _MAX_COLUMNS
+    columns[vocabulary] = 1 + np.arange(len(vocabulary))
     weights = TfIdf(corpus.idf, columns)
 
     basis = _singular_vectors(corpus, weights, buckets, rank).astype(np.float32)
