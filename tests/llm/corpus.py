@@ -24,9 +24,9 @@ _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 def prose(seed: object, length: int) -> list[str]:
     """Words of which about a third are a few frequent ones."""
     draw = random.Random(str(seed))
-    frequent = "the of and to in is it was".split()
+    frequent, letters = "the of and to in is it was".split(), "aeioubdfgklmnprstv"
     return [
-        draw.choice(frequent) if draw.random() < 0.3 else "".join(draw.choices("aeioubdfgklmnprstv", k=draw.randint(4, 9)))
+        draw.choice(frequent) if draw.random() < 0.3 else "".join(draw.choices(letters, k=draw.randint(4, 9)))
         for _ in range(length)
     ]
 

@@ -24,7 +24,8 @@ def counts_of(text):
 
 def test_counts_match_brute_force(spark):
     at_the_limit = f"a b c d e {sentence(1, 40)} a b c d e"
-    rows = [*sample_rows(), *ODD_ROWS, (-1, at_the_limit), (-2, "x\nx \n\n\n \n \nX\nx\r\nx"), (-3, "a b c d e A b c d e")]
+    rows = [*sample_rows(), *ODD_ROWS, (-1, at_the_limit)]
+    rows += [(-2, "x\nx \n\n\n \n \nX\nx\r\nx"), (-3, "a b c d e A b c d e")]
     columns = "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
     judged = judge_by_host(frame(spark, rows), "host").select(*columns)
     assert_same_rows(judged, [(doc_id, *counts_of(text)) for doc_id, text in rows])
@@ -48,7 +49,8 @@ def test_the_prior_is_recovered_from_hosts_drawn_from_it(spark):
     draw = np.random.default_rng(1)
     sizes = draw.integers(5, 200, 3_000)
     failures = draw.binomial(sizes, draw.beta(3, 12, len(sizes)))
-    prior = fit_beta_prior(spark.createDataFrame(np.column_stack((sizes, failures)).tolist(), "documents long, failures long"))
+    hosts = spark.createDataFrame(np.column_stack((sizes, failures)).tolist(), "documents long, failures long")
+    prior = fit_beta_prior(hosts)
     assert (prior.mean, prior.weight) == pytest.approx((0.2, 15), rel=0.1)
 
 

@@ -38,7 +38,8 @@ def results(spark, sample, tmp_path_factory):
         pq.write_table(pq.read_table(Path(sample, f"{name}.parquet"))[:0], empty / f"{name}.parquet")
     with ThreadPoolExecutor(4) as pool:
         runs = {(name, "sample"): (report, sample) for name, report in REPORTS.items()}
-        runs |= {(name, "empty"): (job, str(empty)) for name, job in (REPORTS | {"pipeline": corpus_pipeline.run}).items()}
+        jobs = REPORTS | {"pipeline": corpus_pipeline.run}
+        runs |= {(name, "empty"): (job, str(empty)) for name, job in jobs.items()}
         yield {
             key: pool.submit(lambda job, folder: job(spark.newSession(), folder).toArrow(), *run)
             for key, run in runs.items()
@@ -48,7 +49,8 @@ def results(spark, sample, tmp_path_factory):
 @pytest.mark.parametrize("name", REPORTS)
 def test_a_report_has_one_row_per_input_row(results, sample, name):
     table, key = ("pages", "page_id") if name == "url_verdicts" else ("documents", "doc_id")
-    assert sorted(results[name, "sample"].result()[key].to_pylist()) == sorted(row[key] for row in table_rows(sample, table))
+    ids = results[name, "sample"].result()[key].to_pylist()
+    assert sorted(ids) == sorted(row[key] for row in table_rows(sample, table))
 
 
 @pytest.mark.parametrize("name", [*REPORTS, "pipeline"])
@@ -85,7 +87,8 @@ def test_exactly_the_documents_with_a_benchmark_item_are_contaminated(results, s
 def test_each_stage_takes_effect_and_keeps_the_rest(spark, sample):
     toxic_id = next(row["doc_id"] for row in table_rows(sample, "labels") if row["toxic"])
     item, article = table_rows(sample, "benchmark")[0]["text"], sentence("article", 300)
-    rows = [(1, dict(sample_rows("sf0.01"))[toxic_id]), (2, article), (3, f"{article} more"), (4, f"{sentence(4, 90)} {item}")]
+    toxic, leaking = dict(sample_rows("sf0.01"))[toxic_id], f"{sentence(4, 90)} {item}"
+    rows = [(1, toxic), (2, article), (3, f"{article} more"), (4, leaking)]
     rows += [*((number, f"Sign up\n{sentence(number, 20)}") for number in range(10, 20)), (20, "sign up"), *ODD_ROWS]
     docs, remaining = frame(spark, rows), {doc_id for doc_id, _ in rows}
     columns = docs.columns

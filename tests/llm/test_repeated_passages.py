@@ -63,7 +63,8 @@ def test_every_verbatim_repeat_goes_and_unrepeated_text_stays(spark):
 @pytest.mark.usefixtures("no_broadcasts")
 def test_edited_passages_short_passages_and_odd_rows(spark):
     source = prose("source", 400)
-    copies = [edited(source[:200], (60, 130)), source[200:250], source[300:349], edited(source[:200], range(0, 200, 9), 1)]
+    touched_up, rewritten = edited(source[:200], (60, 130)), edited(source[:200], range(0, 200, 9), 1)
+    copies = [touched_up, source[200:250], source[300:349], rewritten]
     rows = [(n + 1, f"{sentence(n, 30)}\n{' '.join(copy).upper()} end{n}") for n, copy in enumerate(copies)]
     rows += [(0, " ".join(source)), *ODD_ROWS]
     expected = [(1, 200, f"{sentence(0, 30)}\nend0"), (2, 50, f"{sentence(1, 30)}\nend1")]

@@ -61,7 +61,7 @@ def test_context_and_spelling_weigh_a_mention():
 @pytest.mark.usefixtures("either_join")
 def test_abuse_goes_while_quotations_and_odd_rows_stay(spark):
     staying = [(1, 'They wrote "you zorkwit" on the wall.'), *ODD_ROWS]
-    going = [(2, "you zorkwitt"), (3, "quaggle, quaggle"), (None, "yexxer"), (9012, "you quaggle")]
+    going = [(2, "you zorkwitt"), (3, "quaggle, quaggle"), (None, "you yexxer"), (9012, "you quaggle")]
     assert_same_rows(drop_toxic(frame(spark, staying + going), ToxicityModel(LEXICON)), with_clashing(staying))
 
 

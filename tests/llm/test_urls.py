@@ -14,7 +14,8 @@ COUNTS = {"cheap": 30, "casino": 20, "bonus": 20, "city": 50, "library": 40, "in
 
 
 def judge(spark, urls, rules):
-    pages = spark.createDataFrame([(url, url, "x", "x") for url in urls], "page_id string, url string, host string, rule string")
+    schema = "page_id string, url string, host string, rule string"
+    pages = spark.createDataFrame([(url, url, "x", "x") for url in urls], schema)
     return filter_urls(pages, rules, spark.createDataFrame(COUNTS.items(), "word string, occurrences long"))
 
 
@@ -44,7 +45,8 @@ def test_the_longest_rule_that_fits_decides(spark):
 def test_the_classifier_judges_new_hosts_by_their_words(spark):
     rules = [UrlRule(BLOCK, "cheapcasino.test"), UrlRule(ALLOW, "citylibrary.test")]
     known = ["http://cheapcasino.test/bonus/1"] * 20 + ["http://citylibrary.test/books"] * 30
-    judged = {row.host: row for row in judge(spark, [*known, "http://casinobonus.test/", "http://librarybooks.test/"], rules).collect()}
+    new = ["http://casinobonus.test/", "http://librarybooks.test/"]
+    judged = {row.host: row for row in judge(spark, known + new, rules).collect()}
     assert (judged["casinobonus.test"].verdict, judged["librarybooks.test"].verdict) == (BLOCK, ALLOW)
     # Of its tokens, "casino" and "test" are known. There are 7 distinct ones, 80 in blocked and 120 in allowed pages.
     odds = 20 / 30 * (21 / 87) / (1 / 127) * (21 / 87) / (31 / 127)

@@ -94,7 +94,8 @@ def _reusable_chunks(texts: DataFrame, codec: PerWorker[Codec], chunk_words: int
     place = F.struct("doc_id", "row_key", "start", "end")
     uses = chunks.groupBy("fingerprint").agg(F.count("*").alias("uses"), F.min(place).alias("first"))
     shared = uses.where("uses > 1").select("first.*", "fingerprint")
-    owned = shared.groupBy("doc_id", "row_key").agg(F.collect_list(F.struct("start", "end", "fingerprint")).alias("own"))
+    chunk = F.struct("start", "end", "fingerprint")
+    owned = shared.groupBy("doc_id", "row_key").agg(F.collect_list(chunk).alias("own"))
 
     def encode(batch: pa.RecordBatch) -> Columns:
         rows = zip(batch["text"].cast(pa.large_binary()).to_pylist(), batch["own"].to_pylist(), strict=True)

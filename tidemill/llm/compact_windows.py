@@ -104,7 +104,9 @@ def agreeing_regions(pairs: np.ndarray, own: Places, other: Places, repeats: Rep
         reduction.at(result := values.copy(), roots, values)
         return result[chosen]
 
-    bounds = [(extreme(np.minimum, side.first), extreme(np.maximum, side.last) + repeats.width) for side in (own, other)]
+    bounds = [
+        (extreme(np.minimum, side.first), extreme(np.maximum, side.last) + repeats.width) for side in (own, other)
+    ]
     return np.column_stack((chosen, *bounds[0], *bounds[1]))
 
 

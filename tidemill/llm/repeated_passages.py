@@ -106,7 +106,8 @@ def _collisions(texts: DataFrame, repeats: Repeats) -> DataFrame:
     collisions = F.transform(earlier, lambda other: other.withField("place", F.col("place")))
     crowded = F.when(F.col("holders") > EARLIEST_WINDOWS + 1, F.col("place"))
     per_document = shared.join(earliest, "signature").groupBy("doc_id")
-    return per_document.agg(F.flatten(F.collect_list(collisions)).alias("collisions"), F.collect_list(crowded).alias("crowded"))
+    gathered = F.flatten(F.collect_list(collisions)).alias("collisions"), F.collect_list(crowded).alias("crowded")
+    return per_document.agg(*gathered)
 
 
 def _regions(collisions: DataFrame, repeats: Repeats) -> DataFrame:
@@ -146,8 +147,9 @@ def _excerpt(start: str, end: str) -> Column:
 
 def _verify(pairs: DataFrame, repeats: Repeats) -> DataFrame:
     def verify(batch: pa.RecordBatch) -> Columns:
-        own, other = ([np.frombuffer(tokens, _TOKEN) for tokens in batch[side].to_pylist()] for side in ("own", "tokens"))
-        passages = [(row, *span) for row in range(len(batch)) for span in similar_passages(own[row], other[row], repeats)]
+        sides = ([np.frombuffer(tokens, _TOKEN) for tokens in batch[side].to_pylist()] for side in ("own", "tokens"))
+        compared = enumerate(zip(*sides, strict=True))
+        passages = [(row, *span) for row, (own, other) in compared for span in similar_passages(own, other, repeats)]
         rows, starts, ends = np.array(passages, np.int64).reshape(-1, 3).T
         origins = batch["start"].to_numpy()[rows]
         copied = {name: batch[name].take(rows) for name in ("doc_id", "row_key", "source_id")}

@@ -97,7 +97,8 @@ def segment_names(names: DataFrame, unigrams: DataFrame) -> DataFrame:
     substrings = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.length(name)), starting_at)))
     pieces = names.select("name").distinct().select("name", F.explode(substrings).alias("word"))
     entry = F.when(F.col("occurrences") > 0, F.struct("word", "occurrences"))
-    known = pieces.join(unigrams, "word", "left").groupBy("name").agg(F.map_from_entries(F.collect_list(entry)).alias("counts"))
+    counts = F.map_from_entries(F.collect_list(entry)).alias("counts")
+    known = pieces.join(unigrams, "word", "left").groupBy("name").agg(counts)
 
     def split(batch: pa.RecordBatch) -> Columns:
         rows = zip(batch["name"].to_pylist(), batch["counts"].to_pylist(), strict=True)

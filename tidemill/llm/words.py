@@ -96,7 +96,8 @@ class Words:
         """The distinct words as strings, preceded by the index of each word among them."""
         letters = pa.py_buffer(self.data.translate(None, WHITE_SPACE))
         offsets = pa.py_buffer(offsets_of(self.ends - self.starts))
-        encoded = pa.Array.from_buffers(pa.large_string(), len(self.starts), [None, offsets, letters]).dictionary_encode()
+        spellings = pa.Array.from_buffers(pa.large_string(), len(self.starts), [None, offsets, letters])
+        encoded = spellings.dictionary_encode()
         return encoded.indices.to_numpy(), encoded.dictionary
 
 
