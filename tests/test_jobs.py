@@ -45,8 +45,8 @@ NEED_ARRIVAL_ORDER = """
     order_window_report retracting_tier_totals rolling_extremes rolling_word_totals sequence_gap_alerts
     state_machine_alerts stream_repeat_orders top_speed_windows
 """.split()
-# These fix a lookup table, seeds or start offsets in their first run, so their result depends on when that was.
-FIXED_AT_START = ["account_lookup_enrich", "state_bootstrap_and_read", "topic_start_positions"]
+# These fix a lookup table, a model, seeds or offsets in their first run, so their result depends on when that was.
+FIXED_AT_START = ["account_lookup_enrich", "feature_scaler", "state_bootstrap_and_read", "topic_start_positions"]
 
 
 def expected(name, data_dir):
