@@ -40,15 +40,23 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is cut from each document because it repeats fifty or more words of an earlier one."""
+    """What is cut from each document because it repeats fifty or more words of an earlier one.
+
+    A document ``shares_passage`` if it has such repeats or is the source of another's.
+    """
     documents = read_table(spark, data_dir, "documents")
-    return cut_repeats(documents, find_repeats(documents)).select(
+    found = find_repeats(documents)
+    sources = found.select(F.col("source_id").alias("doc_id"), F.lit(True).alias("is_source")).distinct()
+    has_repeats = F.col("n_removed_words") > 0
+    digested = cut_repeats(documents, found).withColumn("kept_sha256", F.sha2("text", 256))
+    return digested.join(sources, "doc_id", "left").select(
         "doc_id",
-        (F.col("n_removed_words") > 0).alias("has_repeats"),
+        has_repeats.alias("has_repeats"),
+        F.coalesce("is_source", has_repeats).alias("shares_passage"),
         "n_words",
         "n_removed_words",
         "spans",
-        F.sha2("text", 256).alias("kept_sha256"),
+        "kept_sha256",
     )
 
 

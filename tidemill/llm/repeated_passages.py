@@ -106,7 +106,7 @@ def _collisions(texts: DataFrame, repeats: Repeats) -> DataFrame:
     collisions = F.transform(earlier, lambda other: other.withField("place", F.col("place")))
     crowded = F.when(F.col("holders") > EARLIEST_WINDOWS + 1, F.col("place"))
     per_document = shared.join(earliest, "signature").groupBy("doc_id")
-    gathered = F.flatten(F.collect_list(collisions)).alias("collisions"), F.collect_list(crowded).alias("crowded")
+    gathered = F.flatten(F.collect_set(collisions)).alias("collisions"), F.collect_set(crowded).alias("crowded")
     return per_document.agg(*gathered)
 
 

@@ -26,7 +26,7 @@ _LOOK_BACK = 20
 _STATE_BITS = 32
 # Runs of spaces, compatibility characters, a control character and a rare script: a model that normalises text or
 # has no byte fallback changes them.
-_PROBE = "  Two  \tspaces, ﬁne é Ａ\n\x07 \U00010348 "
+_PROBE = "  Two  \tspaces, ﬁne e\u0301 Ａ\n\x07 \U00010348 "
 
 
 def count_tokens(documents: DataFrame, model: bytes) -> DataFrame:
