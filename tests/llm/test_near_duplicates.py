@@ -10,6 +10,7 @@ import pytest
 from tests.llm.corpus import ODD_ROWS, ascii_lower, edited, frame, prose, runs_of, sentence, with_clashing, words_of
 from tests.support import assert_same_rows
 from tidemill.llm import sketch_lists
+from tidemill.llm.link_groups import link_groups
 from tidemill.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tidemill.llm.sketches import Similarity
 
@@ -61,6 +62,12 @@ def test_a_common_line_puts_no_document_on_a_list(spark):
     assert sketch_lists.listed_sets(table, similarity).isEmpty()
 
 
+def test_long_paths_are_contracted_over_many_tasks(spark, tiny_slices):
+    groups = dict(link_groups(spark.range(120).selectExpr("id", "id + 2")).collect())
+    assert groups == {member: groups[member % 2] for member in range(122)}
+    assert groups[0] != groups[1]
+
+
 def test_one_document_of_each_group_stays(spark):
     text = sentence("kept", 200)
     rows = [(1, text), (1, text), (2, text + " more"), (None, text), (3, None), (4, ""), (5, "")]

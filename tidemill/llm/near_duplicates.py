@@ -18,10 +18,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.graph.components import connected_components
 from tidemill.llm.arrays import component_roots, flat_values, offsets_of, ranges
 from tidemill.llm.batches import Columns, map_batches
 from tidemill.llm.documents import among, keyed_texts, matching, packed, without
+from tidemill.llm.link_groups import link_groups, with_group
 from tidemill.llm.sketch_lists import listed_sets, pivot_cells, postings_of, remaining_cells
 from tidemill.llm.sketches import Similarity, overlaps
 from tidemill.plans.lineage import settle
@@ -40,14 +40,17 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     texts = keyed_texts(documents)
     sketched = settle(_hash_sets(texts, similarity, similarity.sketch_size))
     sets = _distinct_sets(sketched)
-    components = _components(texts, sets, similarity).select(F.col("vertex_id").alias("set_id"), "component_id")
+    groups = _linked_sets(texts, sets, similarity)
 
-    linked = sets.select("set_id", "fingerprint", "first_id").join(components, "set_id", "left")
-    linked = settle(linked.select("fingerprint", "first_id", F.coalesce("component_id", "set_id").alias("group")))
+    linked = settle(with_group(sets.select("set_id", "fingerprint", "first_id"), groups, "set_id", "group"))
     names = settle(linked.groupBy("group").agg(F.min("first_id").alias("smallest_id")))
     component = F.least("smallest_id", "doc_id")
     return sketched.join(linked.join(names, "group"), "fingerprint", "left").select(
-        "doc_id", "row_key", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
+        "doc_id",
+        "row_key",
+        "n_shingles",
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("doc_id")).alias("kept"),
     )
 
 
@@ -70,7 +73,8 @@ def _hash_sets(texts: DataFrame, similarity: Similarity, retained: int | None =
             "hashes": [hashes[:retained] for hashes in sets],
         }
 
-    return map_batches(texts, hash_sets, "doc_id long, row_key long, n_shingles long, fingerprint binary, hashes array<long>")
+    schema = "doc_id long, row_key long, n_shingles long, fingerprint binary, hashes array<long>"
+    return map_batches(texts, hash_sets, schema)
 
 
 def _distinct_sets(sketched: DataFrame) -> DataFrame:
@@ -79,7 +83,7 @@ def _distinct_sets(sketched: DataFrame) -> DataFrame:
     return settle(sets.withColumn("set_id", F.monotonically_increasing_id()))
 
 
-def _components(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _linked_sets(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     listed = listed_sets(sets, similarity)
     postings = postings_of(listed)
     full = _hash_sets(among(texts, listed.select("row_key")).distinct(), similarity).select("fingerprint", "hashes")
@@ -88,12 +92,10 @@ def _components(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
     def links_in(cells: DataFrame) -> DataFrame:
         return _verify(_estimate(cells, listed, similarity), full, similarity)
 
-    groups = connected_components(links_in(pivot_cells(postings)))
+    groups = link_groups(links_in(pivot_cells(postings)))
     if postings.where("blocks > 1").isEmpty():
         return groups
-    groups = settle(groups)
-    further = settle(links_in(remaining_cells(postings, groups)))
-    return groups if further.isEmpty() else connected_components(further.union(groups.select("vertex_id", "component_id")))
+    return link_groups(links_in(remaining_cells(postings, groups)).union(groups))
 
 
 def _estimate(cells: DataFrame, listed: DataFrame, similarity: Similarity) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemill.llm.link_groups import with_group
 from tidemill.llm.sketches import Similarity
 from tidemill.plans.lineage import settle
 
@@ -25,7 +26,8 @@ def listed_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
     ranked = retained.join(shared.hint("shuffle_hash"), "value").groupBy("set_id")
     ranked = ranked.agg(F.sort_array(F.collect_list(F.struct("holders", "value"))).alias("shared"))
     length = F.size("shared") - similarity.required_overlap(F.col("n_shingles")) + 1
-    return settle(sets.join(ranked, "set_id").where(length > 0).select(*sets.columns, F.slice("shared", 1, length).alias("prefix")))
+    prefix = F.slice("shared", 1, length).alias("prefix")
+    return settle(sets.join(ranked, "set_id").where(length > 0).select(*sets.columns, prefix))
 
 
 def postings_of(listed: DataFrame) -> DataFrame:
@@ -34,7 +36,8 @@ def postings_of(listed: DataFrame) -> DataFrame:
     A list's ``pivot`` is the member with the fewest values of its own, which in a group of near copies is the one
     nearest to the original.
     """
-    members = listed.select("set_id", "n_shingles", F.size("prefix").alias("typical"), F.explode("prefix").alias("list"))
+    typical = F.size("prefix").alias("typical")
+    members = listed.select("set_id", "n_shingles", typical, F.explode("prefix").alias("list"))
     lists = members.groupBy("list").agg(
         F.count("*").alias("members"),
         _blocks_needed().alias("blocks"),
@@ -45,7 +48,8 @@ def postings_of(listed: DataFrame) -> DataFrame:
 
 def pivot_cells(postings: DataFrame) -> DataFrame:
     """Each block of each list together with the list's pivot. For a short list, that is the whole list."""
-    blocks = postings.groupBy("list", "pivot", _block_of("blocks").alias("block")).agg(F.collect_list("set_id").alias("ids"))
+    per_block = postings.groupBy("list", "pivot", _block_of("blocks").alias("block"))
+    blocks = per_block.agg(F.collect_list("set_id").alias("ids"))
     ids = F.sort_array(F.array_union("ids", F.array("pivot")))
     members = F.transform(ids, lambda set_id: F.struct(set_id.alias("set_id"), set_id.alias("group")))
     return _distinct_cells(blocks.select("list", members.alias("members")))
@@ -54,20 +58,17 @@ def pivot_cells(postings: DataFrame) -> DataFrame:
 def remaining_cells(postings: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of blocks that cover all pairs of a long list, except pairs within the pivot's group.
 
-    ``groups`` has the ``vertex_id`` and ``component_id`` of the sets linked so far. If a huge group of near copies has
-    joined its pivot, only the few outsiders are still compared with it.
+    ``groups`` are those of the links found so far. If a huge group of near copies has joined its pivot, only the few
+    outsiders are still compared with it.
     """
-
-    def with_group(rows: DataFrame, key: str, name: str) -> DataFrame:
-        known = groups.select(F.col("vertex_id").alias(key), "component_id")
-        return rows.join(known, key, "left").withColumn(name, F.coalesce("component_id", key)).drop("component_id")
-
-    members = with_group(with_group(postings.where("blocks > 1"), "set_id", "group"), "pivot", "pivot_group")
+    members = with_group(postings.where("blocks > 1"), groups, "set_id", "group")
+    members = with_group(members, groups, "pivot", "pivot_group")
     members = settle(members.withColumn("outside", F.col("group") != F.col("pivot_group")))
     outside = F.col("outside")
     sizes = members.groupBy("list").agg(_blocks_needed(outside).alias("outer"), _blocks_needed(~outside).alias("inner"))
     number = F.when(outside, _block_of("outer")).otherwise(F.col("outer") + _block_of("inner"))
-    blocks = members.join(settle(sizes.where("outer > 0")), "list").groupBy("list", "outer", "inner", number.alias("block"))
+    unfinished = members.join(settle(sizes.where("outer > 0")), "list")
+    blocks = unfinished.groupBy("list", "outer", "inner", number.alias("block"))
     blocks = settle(blocks.agg(F.collect_list(F.struct("set_id", "group")).alias("members")))
 
     partner = F.explode(F.sequence("block", F.col("outer") + F.col("inner") - 1))
