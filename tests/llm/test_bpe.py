@@ -17,7 +17,7 @@ from tidemill.llm.documents import keyed_texts
 from tidemill.llm.tokenizer_files import WORD_BPE, read_tokenizer
 
 BYTE_BPE = "byte_bpe_50k.json"
-FRAGMENTS = ["the", "ing", "É", "e", "\u0301", "Σ", "'s", "'", "12", "!", "<|endoftext|>", " ", " ", "\n", "\xa0", "\x1c"]
+FRAGMENTS = ["the", " The", "ing", "'s", "12", "<|endoftext|>", *"ÉeßΣ'!.  \n\xa0\x1c\u0301"]
 
 
 @cache

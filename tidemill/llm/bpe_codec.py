@@ -6,6 +6,8 @@ Token ids are held as bytes, four per id and little-endian, which is also how tr
 from __future__ import annotations
 
 import re
+import string
+import struct
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -18,11 +20,15 @@ from tidemill.llm.arrays import list_array, offsets_of
 TOKEN_ID = np.dtype("<u4")
 
 # The characters with Unicode's White_Space property.
-_SPACES = r"\t-\r \x85\xa0  -     　"
+_SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SPACED_WORD = re.compile(f"[{_SPACES}]*+[^{_SPACES}]++|[{_SPACES}]++")
 # The end of a word whose last character is visible ASCII, and so surely no kind of white space.
 _WORD_END = re.compile(rb"[!-~](?=\s)")
 _LAST_WORD_END = re.compile(rb".*[!-~](?=\s)", re.DOTALL)
+# The commonest kind of word: a space, letters of ASCII or Latin-1, and perhaps punctuation.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_STOPS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"( [{_LETTERS}]+)([{_STOPS}]*)")
 _FIRST_REACH = 16
 _MAX_CACHED_WORDS = 500_000
 _MAX_CACHED_LENGTH = 32
@@ -44,6 +50,23 @@ class _WordIds(dict):
         return ids
 
 
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer makes of each character of a plain word before merging; empty unless it is that simple."""
+
+    def split(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer is not None else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if tokenizer.pre_tokenizer is None or any(set(content) <= set(f" {_LETTERS}{_STOPS}") for content in added):
+        return {}
+    spelling = {ord(letter): "".join(split(letter)) for letter in _LETTERS}
+    spelling[ord(" ")] = "".join(split(" a")).removesuffix(spelling[ord("a")])
+    word = f" {_LETTERS}{_LETTERS[::-1]}"
+    is_simple = all(split(word + stop) == [word.translate(spelling), *split(stop)] for stop in _STOPS)
+    return spelling if is_simple else {}
+
+
 class Codec:
     """A tokenizer of the ``tokenizers`` library, without added special tokens, truncation or padding.
 
@@ -55,7 +78,8 @@ class Codec:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._word_ids = _WordIds(self.encode_whole)
+        self._model, self._plain_spelling = self._tokenizer.model, _plain_spelling(self._tokenizer)
+        self._word_ids = _WordIds(self._encode_word)
         self._tokens = pa.array(map(self._tokenizer.id_to_token, range(max(self._tokenizer.get_vocab().values()) + 1)))
 
     def encode_whole(self, text: str) -> bytes:
@@ -84,6 +108,15 @@ class Codec:
         tokens = self._tokens.take(np.frombuffer(b"".join(encodings), TOKEN_ID))
         return pc.binary_join(list_array(tokens, offsets_of([len(ids) // TOKEN_ID.itemsize for ids in encodings])), " ")
 
+    def _encode_word(self, word: str) -> bytes:
+        """A plain word goes straight to the merges, which cost a fraction of normalising and splitting it."""
+        if not (plain := self._plain_spelling and _PLAIN_WORD.fullmatch(word)):
+            return self.encode_whole(word)
+        if plain[2]:
+            return self._word_ids[plain[1]] + self._word_ids[plain[2]]
+        tokens = self._model.tokenize(word.translate(self._plain_spelling))
+        return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+
     def _append(self, ids: bytearray, text: bytes, cut: int, end: int, addition: bytes) -> None:
         """Extend the ids of ``text[:cut]`` by those of ``text[cut:end]``, and repair the join.
 
