@@ -32,6 +32,16 @@ def test_several_window_passes_share_one_shuffle(spark, awkward, either_slicing)
     assert shuffles(order_rankings(spark, awkward)) == 1
 
 
+def test_slicing_costs_a_bounded_number_of_jobs_per_window_pass(spark, awkward, tiny_slices):
+    context = spark.sparkContext
+    context.addJobTag("sliced")
+    try:
+        order_rankings(spark, awkward).collect()
+    finally:
+        context.removeJobTag("sliced")
+    assert 0 < len(context._jsc.statusTracker().getJobIdsForTag("sliced")) <= 22
+
+
 def test_top_rows_per_key_are_cut_before_the_shuffle(spark, awkward):
     assert re.search(r"row_number\(\), 5, Partial", physical_plan(top_orders_per_customer(spark, awkward)))
 

@@ -6,7 +6,10 @@ one iteration to the next.
 
 from __future__ import annotations
 
-from typing import Any
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+from typing import Any, ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation
 
@@ -14,6 +17,9 @@ from tidemill.session import using_settings
 from tidemill.storage import RollingPaths, scratch_path
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEPS: ContextVar[list[RollingPaths]] = ContextVar("steps")
+
+Arguments = ParamSpec("Arguments")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -30,11 +36,30 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def settled(operator: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Have an operator's result settled, and the tables that this call stored on the way there removed."""
+
+    @wraps(operator)
+    def run(*arguments: Arguments.args, **options: Arguments.kwargs) -> DataFrame:
+        token = _STEPS.set(steps := [])
+        try:
+            rows = operator(*arguments, **options)
+        finally:
+            _STEPS.reset(token)
+        result = settle(rows)
+        for step in steps:
+            step.trim(keep=0)
+        return result
+
+    return run
+
+
 class Snapshots:
     """Successive versions of an iteration's table. Saving one removes the version before last."""
 
     def __init__(self) -> None:
         self._versions = RollingPaths(keep=2)
+        _STEPS.get([]).append(self._versions)
 
     def save(self, rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Write ``rows``; return them as read back, with aggregates measured during the write."""

@@ -106,7 +106,10 @@ class RollingPaths:
     def publish(self, path: SharedPath, write: Callable[[SharedPath], None]) -> None:
         if path.publish(write):
             self._created.append(path)
-        while len(self._created) > self._keep:
+        self.trim(self._keep)
+
+    def trim(self, keep: int) -> None:
+        while len(self._created) > keep:
             outdated = self._created.pop(0)
             outdated._file_system.delete(outdated._path, True)
 
