@@ -39,7 +39,7 @@ def test_slicing_costs_a_bounded_number_of_jobs_per_window_pass(spark, awkward,
         order_rankings(spark, awkward).collect()
     finally:
         context.removeJobTag("sliced")
-    assert 0 < len(context._jsc.statusTracker().getJobIdsForTag("sliced")) <= 22
+    assert 0 < len(context._jsc.sc().statusTracker().getJobIdsForTag("sliced")) <= 22
 
 
 def test_top_rows_per_key_are_cut_before_the_shuffle(spark, awkward):

@@ -45,6 +45,10 @@ class Routes:
     _hubs: DataFrame | None
     _sends: Column | None
 
+    @property
+    def has_hubs(self) -> bool:
+        return self._hubs is not None
+
     def deliver(self, state: DataFrame) -> DataFrame:
         """Per route: the receiving ``vertex_id``, ``is_own``, the edge's columns and the sender's state."""
         senders, keys = state.withColumnRenamed(VERTEX, "src"), ["src"]
