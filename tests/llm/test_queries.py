@@ -92,7 +92,7 @@ def test_each_stage_takes_effect_and_keeps_the_rest(spark, sample):
     rows += [*((number, f"Sign up\n{sentence(number, 20)}") for number in range(10, 20)), (20, "sign up"), *ODD_ROWS]
     docs, remaining = frame(spark, rows), {doc_id for doc_id, _ in rows}
     columns = docs.columns
-    for (_, stage), dropped in zip(corpus_pipeline.STAGES, ({1}, {20}, {3}, {4}, set()), strict=True):
+    for (_, stage), dropped in zip(corpus_pipeline.STAGES, ({1}, {20}, {3, 9005}, {4}, set()), strict=True):
         assert docs.columns == columns
         docs, remaining = materialize(stage(spark, docs, sample)), remaining - dropped
         assert {row.doc_id for row in docs.select("doc_id").collect()} == remaining
