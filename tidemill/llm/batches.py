@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 import math
+import zlib
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 from typing import Any, Generic, TypeVar
@@ -41,6 +43,7 @@ def map_batches(rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], s
             columns = compute(batch)
             arrays = [columns[name] if name in columns else batch[name] for name in arrow_schema.names]
             yield pa.record_batch(arrays, schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)
 
@@ -93,7 +96,7 @@ class PerWorker(Generic[Tool]):
 
     def __init__(self, spark: SparkSession, build: Callable[..., Tool], *arguments: Any):
         context = prepare(spark).sparkContext
-        self._shared = context.broadcast({"recipe": cloudpickle.dumps((build, arguments))})
+        self._shared = context.broadcast({"recipe": zlib.compress(cloudpickle.dumps((build, arguments)), level=1)})
 
     @classmethod
     def of(cls, spark: SparkSession, value: Tool) -> PerWorker[Tool]:
@@ -103,6 +106,8 @@ class PerWorker(Generic[Tool]):
     def get(self) -> Tool:
         local = self._shared.value
         if "tool" not in local:
-            build, arguments = cloudpickle.loads(local["recipe"])
+            # The tools of earlier jobs hold cycles, and should be gone before this one grows.
+            gc.collect()
+            build, arguments = cloudpickle.loads(zlib.decompress(local["recipe"]))
             local["tool"] = build(*arguments)
         return local["tool"]

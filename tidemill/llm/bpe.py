@@ -18,7 +18,7 @@ from tidemill.llm.batches import Columns, PerWorker, map_batches
 from tidemill.llm.bpe_codec import TOKEN_ID, Codec
 from tidemill.llm.documents import attach, keyed_texts, matching
 from tidemill.llm.words import Words
-from tidemill.plans.lineage import settle
+from tidemill.plans.lineage import settle, settled
 
 _ROLLING_WORDS = 3
 # Chunks with fewer words than this share of the mean are joined to the next.
@@ -88,6 +88,7 @@ def content_chunks(texts: DataFrame, chunk_words: int) -> DataFrame:
     return chunks.where("start < end")
 
 
+@settled
 def _reusable_chunks(texts: DataFrame, codec: PerWorker[Codec], chunk_words: int) -> DataFrame:
     """For each document that holds shared chunks, these ``chunks`` in order, with their ids."""
     chunks = settle(content_chunks(texts, chunk_words))
@@ -106,4 +107,4 @@ def _reusable_chunks(texts: DataFrame, codec: PerWorker[Codec], chunk_words: int
 
     encoded = settle(map_batches(matching(texts, settle(owned)), encode, "fingerprint binary, ids binary"))
     per_document = chunks.join(encoded, "fingerprint").groupBy("doc_id", "row_key")
-    return settle(per_document.agg(F.sort_array(F.collect_set(F.struct("start", "end", "ids"))).alias("chunks")))
+    return per_document.agg(F.sort_array(F.collect_set(F.struct("start", "end", "ids"))).alias("chunks"))

@@ -30,7 +30,7 @@ _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC
 _STOPS = ".,;:!?"
 _PLAIN_WORD = re.compile(f"( [{_LETTERS}]+)([{_STOPS}]*)")
 _FIRST_REACH = 16
-_MAX_CACHED_WORDS = 500_000
+_MAX_CACHED_WORDS = 300_000
 _MAX_CACHED_LENGTH = 32
 
 

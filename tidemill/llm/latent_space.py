@@ -155,7 +155,7 @@ def _buckets(hashes: np.ndarray) -> np.ndarray:
 
 def _singular_vectors(corpus: Corpus, weights: TfIdf, queries: np.ndarray, rank: int) -> np.ndarray:
     def times_gram(factor: np.ndarray) -> np.ndarray:
-        shared = PerWorker.of(corpus.sample.sparkSession, (weights, factor))
+        shared = PerWorker.of(corpus.sample.sparkSession, (weights, factor.astype(np.float32)))
 
         def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
             tf_idf, matrix = shared.get()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.columns import record
 from tidemill.llm.documents import attach, keyed_texts, packed
-from tidemill.plans.lineage import settle
+from tidemill.plans.lineage import settle, settled
 from tidemill.plans.sizing import broadcast_if_small
 
 _WHITE_SPACE = " \t\n\v\f\r"
@@ -23,6 +23,7 @@ _WORD_BITS = 64
 _ALL_KEPT = -1
 
 
+@settled
 def keep_bitmaps(
     documents: DataFrame, *, min_documents: int = 10, min_key_length: int = 1, keep_first: bool = False
 ) -> DataFrame:
@@ -46,7 +47,7 @@ def keep_bitmaps(
     keys = firsts.groupBy(*_HASH).agg(F.count("*").alias("documents"), F.min(place).alias("first"))
     common = settle(keys.where(F.col("documents") >= min_documents).drop("documents"))
     dropped = lines.join(broadcast_if_small(common), list(_HASH))
-    return settle(_compress(dropped.where(place != F.col("first")) if keep_first else dropped))
+    return _compress(dropped.where(place != F.col("first")) if keep_first else dropped)
 
 
 def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:

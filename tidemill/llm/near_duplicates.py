@@ -24,11 +24,12 @@ from tidemill.llm.documents import among, keyed_texts, matching, packed, without
 from tidemill.llm.link_groups import link_groups, with_group
 from tidemill.llm.sketch_lists import listed_sets, pivot_cells, postings_of, remaining_cells
 from tidemill.llm.sketches import Similarity, overlaps
-from tidemill.plans.lineage import settle
+from tidemill.plans.lineage import settle, settled
 
 _MEMBERS = "members array<struct<set_id:long,group:long>>"
 
 
+@settled
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row ``doc_id``, ``row_key``, ``n_shingles``, ``component_id`` and ``kept``.
 

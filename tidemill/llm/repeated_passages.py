@@ -31,7 +31,7 @@ from tidemill.llm.compact_windows import (
 )
 from tidemill.llm.documents import among, attach, keyed_texts
 from tidemill.llm.words import Words
-from tidemill.plans.lineage import settle
+from tidemill.plans.lineage import settle, settled
 
 EARLIEST_WINDOWS = 3
 
@@ -41,6 +41,7 @@ _REGION = ("doc_id", "start", "end", "source_id", "source_start", "source_end")
 _SPANS = "spans array<struct<start:long,end:long,source_id:long>>"
 
 
+@settled
 def find_repeats(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """The repeats: ``doc_id``, ``row_key``, the words from ``start`` up to ``end``, and the earlier ``source_id``.
 
@@ -58,7 +59,7 @@ def find_repeats(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFram
     sources = tokens.select(F.col("doc_id").alias("source_id"), "tokens")
     pairs = excerpts.where(has_source).withColumnRenamed("tokens", "own").join(sources, "source_id")
     similar = _verify(pairs.withColumn("tokens", _excerpt("source_start", "source_end")), repeats)
-    found = settle(similar).unionByName(settle(_verbatim(excerpts.where(~has_source), repeats)))
+    found = settle(similar).unionByName(_verbatim(excerpts.where(~has_source), repeats))
     return found.withColumn("end", F.col("end") + repeats.shingle_words - 1)
 
 
