@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -66,27 +66,28 @@ class FiniteMachine:
         rows = history.sliced.withColumns(marks).sortWithinPartitions(*history.groups, *history.order)
         state_map = ArrayType(IntegerType())
         schema = rows.schema.toNullable().add("_before", state_map).add("_after", state_map)
-        mapped, entry = rows.mapInArrow(self._compose, schema), F.lit(0)
+        mapped, entry = rows.mapInArrow(partial(_compose, self._moves), schema), F.lit(0)
         if history.chains:
             mapped = materialize(mapped)
             entry = or_zero(F.get(F.lit(_entry_states(mapped, history.chains)), F.col(SLICE)))
         found, reached = (F.get(F.lit(self._states), F.get(side, entry)) for side in ("_before", "_after"))
         return mapped.select(*history.rows.columns, found.alias(FOUND), reached.alias(REACHED), IS_LAST)
 
-    def _compose(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add the maps from the entry of a row's group to just before and after the row, by a doubling scan."""
-        identity = carried = self._moves[0]
-        for batch in filter(len, batches):
-            maps = np.vstack((carried, self._moves[batch["_move"].to_numpy()]))
-            places = batch["_place"].to_numpy()
-            behind, distance = np.minimum(np.append(0, places - 1), np.arange(len(maps))), 1
-            while len(far := np.flatnonzero(behind >= distance)):
-                maps[far] = np.take_along_axis(maps[far], maps[far - distance], axis=1)
-                distance *= 2
-            carried, offsets = maps[-1], np.arange(len(maps), dtype=np.int32) * len(identity)
-            for name, side in (("_before", np.where(places[:, None] == 1, identity, maps[:-1])), ("_after", maps[1:])):
-                batch = batch.append_column(name, pa.ListArray.from_arrays(offsets, side.ravel()))
-            yield batch
+
+def _compose(moves: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the maps from the entry of a row's group to just before and after the row, by a doubling scan."""
+    identity = carried = moves[0]
+    for batch in filter(len, batches):
+        maps = np.vstack((carried, moves[batch["_move"].to_numpy()]))
+        places = batch["_place"].to_numpy()
+        behind, distance = np.minimum(np.append(0, places - 1), np.arange(len(maps))), 1
+        while len(far := np.flatnonzero(behind >= distance)):
+            maps[far] = np.take_along_axis(maps[far], maps[far - distance], axis=1)
+            distance *= 2
+        carried, offsets = maps[-1], np.arange(len(maps), dtype=np.int32) * len(identity)
+        for name, side in (("_before", np.where(places[:, None] == 1, identity, maps[:-1])), ("_after", maps[1:])):
+            batch = batch.append_column(name, pa.ListArray.from_arrays(offsets, side.ravel()))
+        yield batch
 
 
 def _entry_states(mapped: DataFrame, chains: tuple[range, ...]) -> list[int]:
