@@ -9,17 +9,19 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_ROWS, edited, frame, prose, sentence, with_clashing
+from tests.llm.corpus import ODD_ROWS, edited, frame, prose, runs_of, sentence, with_clashing
 from tests.support import assert_same_rows
 from tidemill.llm.decontamination import (
+    Evidence,
     Search,
     common_subsequence_length,
     drop_contaminated,
     find_leaks,
     flag_contaminated,
+    sections_of,
 )
 from tidemill.llm.documents import texts_of
-from tidemill.llm.latent_space import Corpus, Passages, build_index
+from tidemill.llm.latent_space import MAX_QUERY_WORDS, Corpus, Passages, build_index
 from tidemill.llm.words import Words
 
 SEQUENCES = st.lists(st.integers(0, 3), max_size=25).map(tuple)
@@ -37,6 +39,16 @@ def test_the_longest_common_subsequence(left, right):
     assert common_subsequence_length(left, right) == longest(left, right)
 
 
+@given(st.integers(4, 400), st.integers(1, 32))
+@settings(deadline=None)
+def test_every_verbatim_run_of_an_item_lies_in_one_section(length, run):
+    items = pa.table({"item_id": [1], "text": [sentence("item", length)], "answer": [""]})
+    sections = [section.words.tolist() for section in sections_of(items, Evidence(verbatim_words=run))]
+    whole = Words.folded(items["text"].combine_chunks()).hashes.tolist()
+    assert max(map(len, sections)) <= MAX_QUERY_WORDS
+    assert [found for section in sections for found in runs_of(section, run)] == runs_of(whole, run)
+
+
 def test_copies_and_paraphrases_are_found_and_other_rows_are_not(spark):
     short, plain, long, quiz = (prose(name, size) for name, size in zip("splq", (9, 40, 300, 30), strict=True))
     items = [(1, short, None), (2, plain, None), (2, plain, None), (3, long, None), (4, quiz, "Forty-two")]
@@ -48,6 +60,7 @@ def test_copies_and_paraphrases_are_found_and_other_rows_are_not(spark):
         11: (2, [f"{word.upper()}," for word in plain]),
         12: (2, edited(plain, range(0, 40, 4))),
         13: (3, long[100:120]),
+        14: (3, long[50:70]),
         None: (4, [*loose, "forty", "two"]),
     }
     clean = {20: loose, 21: random.Random(1).sample(plain, 40), 22: plain[:6]}
@@ -57,9 +70,9 @@ def test_copies_and_paraphrases_are_found_and_other_rows_are_not(spark):
 
     staying = [around(*row) for row in clean.items()] + ODD_ROWS
     documents = frame(spark, [around(doc_id, words) for doc_id, (_, words) in leaking.items()] + staying)
-    items += [(number, sentence(f"absent {number}", 30), None) for number in range(100, 160)]
+    items += [(number, sentence(f"absent {number}", 30), None) for number in range(100, 230)]
     benchmark = spark.createDataFrame(items, "item_id long, text string, answer string")
-    leaks = find_leaks(documents, benchmark, Search(rank=32))
+    leaks = find_leaks(documents, benchmark, Search(rank=32, blocks_per_pass=2))
     assert_same_rows(leaks.select("doc_id", "item_id"), [(doc_id, item) for doc_id, (item, _) in leaking.items()])
     assert_same_rows(drop_contaminated(documents, leaks), with_clashing(staying))
     flags = [(doc_id, True) for doc_id in leaking] + [(doc_id, False) for doc_id, _ in staying]
@@ -85,6 +98,7 @@ def test_a_truncated_space_finds_what_exact_cosines_find(spark):
         for item, query in enumerate(vectors)
         if sum(passage[bucket] * query[bucket] for bucket in passage.keys() & query.keys()) >= 0.4
     }
-    found = set(zip(*build_index(corpus, queries, rank=128).search(passages, min_cosine=0.25), strict=True))
+    index = build_index(corpus, queries, rank=128)
+    found = set(zip(*index.search(passages, index.weights.norms(passages.buckets()), min_cosine=0.25), strict=True))
     assert len(exact & found) >= 0.98 * len(exact) > len(texts)
     assert len(found) < 0.02 * len(passages.rows) * len(items)

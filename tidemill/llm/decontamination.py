@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,13 +38,14 @@ _LEAKS = "doc_id long, row_key long, item_id long, overlap double"
 class Search:
     """The latent space: its ``rank``, the passages it is fitted on, and the cosine that makes a candidate.
 
-    A benchmark with more than twice ``rank`` items is searched for in blocks, each with its own space and its own pass
-    over the corpus. That bounds what is broadcast.
+    A benchmark with more than twice ``rank`` items is searched for in blocks, each with its own space. One pass over
+    the corpus serves ``blocks_per_pass`` of them. That bounds what is broadcast: about 12 MB a block by default.
     """
 
     rank: int = 128
     fit_passages: int = 50_000
     min_cosine: float = 0.25
+    blocks_per_pass: int = 16
 
 
 @dataclass(frozen=True)
@@ -76,13 +78,20 @@ class Evidence:
 
 
 class Section(NamedTuple):
-    """An item, or an equal part of a long one, with its answer; both as hashes of words."""
+    """An item, or a part of a long one, with its answer; both as hashes of words."""
 
     item_id: int | None
     words: np.ndarray
     answer: np.ndarray
 
 
+class _Block(NamedTuple):
+    """Some sections, and the index whose queries they are."""
+
+    sections: list[Section]
+    latent: LatentIndex
+
+
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, search: Search = Search(), evidence: Evidence = Evidence()
 ) -> DataFrame:
@@ -94,10 +103,14 @@ def find_leaks(
     texts = keyed_texts(documents)
     corpus = Corpus.of(texts, search.fit_passages)
     found = [documents.sparkSession.createDataFrame([], _LEAKS).limit(0)]
-    for items in _blocks(benchmark, _SECTIONS_PER_DIMENSION * search.rank):
-        if sections := sections_of(items, evidence):
-            index = build_index(corpus, [section.words for section in sections], search.rank)
-            found.append(settle(_scan(texts, index, sections, search.min_cosine, evidence)))
+    for tables in _items_per_pass(benchmark, search):
+        blocks = [
+            _Block(sections, build_index(corpus, [section.words for section in sections], search.rank))
+            for items in tables
+            if (sections := sections_of(items, evidence))
+        ]
+        if blocks:
+            found.append(settle(_scan(texts, blocks, search.min_cosine, evidence)))
     per_pair = reduce(DataFrame.union, found).groupBy("doc_id", "row_key", "item_id")
     return per_pair.agg(F.max("overlap").alias("overlap"))
 
@@ -119,16 +132,26 @@ def drop_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
 
 
 def sections_of(items: pa.Table, evidence: Evidence) -> list[Section]:
+    """The sections to search for. Those of a long item overlap, so that each verbatim run lies whole in one."""
+    shared = min(evidence.verbatim_words, PASSAGE_WORDS) - 1
     questions, answers = (Words.folded(items[name].combine_chunks()) for name in ("text", "answer"))
     per_item = (np.split(words.hashes, words.offsets[1:])[:-1] for words in (questions, answers))
     return [
         Section(item_id, part, answer if len(answer) else words[-evidence.cloze_words :])
         for item_id, words, answer in zip(items["item_id"].to_pylist(), *per_item, strict=True)
         if len(words) >= evidence.min_item_words
-        for part in np.array_split(words, math.ceil(len(words) / MAX_QUERY_WORDS))
+        for part in _overlapping_parts(words, shared)
     ]
 
 
+def _overlapping_parts(words: np.ndarray, shared: int) -> list[np.ndarray]:
+    if len(words) <= MAX_QUERY_WORDS:
+        return [words]
+    starts = np.arange(len(words) - shared)
+    parts = np.array_split(starts, math.ceil(len(starts) / (MAX_QUERY_WORDS - shared)))
+    return [words[own[0] : own[-1] + shared + 1] for own in parts]
+
+
 def common_subsequence_length(left: Sequence[int], right: Sequence[int]) -> int:
     """The length of the longest common subsequence, with a row of the usual table in one integer (Hyyrö 2004)."""
     places: dict[int, int] = defaultdict(int)
@@ -145,32 +168,38 @@ def _share_a_run(left: np.ndarray, right: np.ndarray, length: int) -> bool:
     return not set(window_hashes(left, length).tolist()).isdisjoint(window_hashes(right, length).tolist())
 
 
-def _blocks(benchmark: DataFrame, sections: int) -> Iterator[pa.Table]:
-    """The distinct items, dealt by hash into blocks of about that many sections."""
+def _items_per_pass(benchmark: DataFrame, search: Search) -> Iterator[list[pa.Table]]:
+    """The distinct items, dealt by hash into blocks that one space can tell apart, and fetched a pass at a time."""
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     text, answer = (F.make_valid_utf8(F.coalesce(part.cast("string"), F.lit(""))) for part in (F.col("text"), answer))
     items = benchmark.select(F.col("item_id").cast("long"), text.alias("text"), answer.alias("answer")).distinct()
     weight = F.ceil(F.octet_length(F.concat_ws(" ", "text", "answer")) / _SECTION_BYTES)
-    count = math.ceil(items.agg(or_zero(F.sum(weight))).first()[0] / sections)
-    for block in range(count):
-        chosen = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(count)) == block)
-        yield chosen.toArrow().sort_by([(name, "ascending") for name in items.columns])
+    count = math.ceil(items.agg(or_zero(F.sum(weight))).first()[0] / (_SECTIONS_PER_DIMENSION * search.rank))
+    dealt = items.withColumn("block", F.pmod(F.xxhash64(*items.columns), F.lit(count)))
+    for first in range(0, count, search.blocks_per_pass):
+        blocks = range(first, min(first + search.blocks_per_pass, count))
+        chosen = dealt.where(F.col("block").isin(*blocks)).toArrow()
+        ordered = chosen.sort_by([(name, "ascending") for name in items.columns])
+        yield [ordered.filter(pc.equal(ordered["block"], block)) for block in blocks]
+
+
+def _candidates(words: Words, blocks: list[_Block], min_cosine: float) -> Iterator[tuple[int, Section, np.ndarray]]:
+    """For each passage that is similar to a section: its text's row, the section, and the words around the passage."""
+    passages = Passages.of(words)
+    norms = blocks[0].latent.weights.norms(passages.buckets())
+    for sections, latent in blocks:
+        similar, numbers = latent.search(passages, norms, min_cosine)
+        for row, start, number in zip(passages.rows[similar].tolist(), passages.starts[similar], numbers, strict=True):
+            section, text = sections[number], words.hashes[words.offsets[row] : words.offsets[row + 1]]
+            yield row, section, text[max(start - len(section.words), 0) : start + PASSAGE_WORDS + len(section.words)]
 
 
-def _scan(
-    texts: DataFrame, index: LatentIndex, sections: list[Section], min_cosine: float, evidence: Evidence
-) -> DataFrame:
-    shared = PerWorker.of(texts.sparkSession, (index, sections))
+def _scan(texts: DataFrame, blocks: list[_Block], min_cosine: float, evidence: Evidence) -> DataFrame:
+    shared = PerWorker.of(texts.sparkSession, blocks)
 
     def scan(batch: pa.RecordBatch) -> Columns:
-        latent, items = shared.get()
-        words = Words.folded(batch["text"])
-        passages = Passages.of(words)
-        similar, numbers = latent.search(passages, min_cosine)
         best: dict[tuple[int, int | None], float] = {}
-        for row, start, number in zip(passages.rows[similar].tolist(), passages.starts[similar], numbers, strict=True):
-            section, text = items[number], words.hashes[words.offsets[row] : words.offsets[row + 1]]
-            stretch = text[max(start - len(section.words), 0) : start + PASSAGE_WORDS + len(section.words)]
+        for row, section, stretch in _candidates(Words.folded(batch["text"]), shared.get(), min_cosine):
             if overlap := evidence.overlap(section, stretch):
                 best[row, section.item_id] = max(overlap, best.get((row, section.item_id), 0))
         leaking = batch.take(pa.array([row for row, _ in best], pa.int64()))

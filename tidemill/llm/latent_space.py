@@ -100,11 +100,14 @@ class LatentIndex:
     basis: np.ndarray
     probes: np.ndarray
 
-    def search(self, passages: Passages, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a passage and a query that are at least that similar, as two arrays of indices."""
+    def search(self, passages: Passages, norms: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of a passage and a query that are at least that similar, as two arrays of indices.
+
+        ``norms`` are the lengths of the passages' TF-IDF vectors, which all indexes of one corpus have in common.
+        """
         halves = self.weights.project(passages.blocks, self.basis)
         latent = halves[passages.firsts] + halves[passages.firsts + 1]
-        latent /= self.weights.norms(passages.buckets())[:, None].astype(latent.dtype)
+        latent /= norms[:, None].astype(latent.dtype)
         return np.nonzero(latent @ self.probes.T >= min_cosine)
 
 
