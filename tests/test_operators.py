@@ -6,13 +6,10 @@ import asyncio
 from contextlib import asynccontextmanager, nullcontext
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
-from tidemill.jobs.cars.speed import track_top_speed
 from tidemill.operators.changelog import added, apply_changes, changes_between
 from tidemill.operators.comparison import compare_results
 from tidemill.operators.enrich import Service, enrich
@@ -107,14 +104,3 @@ def test_a_timeout_fails_unless_it_has_an_answer(spark):
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 4), st.integers(0, 9), st.integers(0, 12)), min_size=1))
-def test_tracked_top_speed_is_that_of_the_whole_window(readings):
-    state, baseline = None, readings[0][1]
-    for seq, (speed, odometer, time_ms) in enumerate(readings):
-        state, fired = track_top_speed(1, 4, state, seq, speed, odometer, time_ms)
-        assert (fired is not None) == (odometer - baseline > 1)
-        if fired:
-            baseline = odometer
-            newest = max(time for _, _, time in readings[: seq + 1])
-            window = [(-speed, n) for n, (speed, _, time) in enumerate(readings[: seq + 1]) if newest - time < 4]
-            assert (-fired["top_speed"], fired["top_seq"]) == min(window)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 import random
 from collections import defaultdict
 
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
 from tidemill.functions.temporal import epoch_ms, from_epoch_ms
+from tidemill.operators.chains import Chain
 from tidemill.operators.collect import joined_list
+from tidemill.operators.covering import greatest_covering
 from tidemill.operators.folds import FIRST, LAST, MAX, MIN, SUM, fold_groups
 from tidemill.operators.frames import TimeFrame, with_frame_totals
 from tidemill.operators.machines import FOUND, FiniteMachine
@@ -116,7 +119,7 @@ def test_medians_and_lists_of_hot_keys(rows, tiny_slices):
 
 
 @pytest.mark.parametrize("forgets", [True, False])
-def test_scan_equals_a_loop(rows, forgets, either_slicing):
+def test_scan_equals_a_loop(spark, rows, forgets):
     def step(state, value):
         state = None if forgets and value is None else ((state or 0) * 3 + (value or 0)) % 1009
         return state, state if value != 0 else None
@@ -125,17 +128,45 @@ def test_scan_equals_a_loop(rows, forgets, either_slicing):
     for row in sorted(rows.collect()):
         states[row.key], output = step(states.get(row.key), row.value)
         expected += [(row.id, output)] if output is not None else []
-    scanned = scan(Ordered.by(rows, ["key"], ["id"]), Machine(step, ["value"], "long"))
-    assert_same_rows(scanned.select("id", "output"), expected)
+    with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        scanned = scan(rows, ["key"], ["id"], Machine(step, ["value"], "long"))
+        assert_same_rows(scanned.select("id", "output"), expected)
+
 
+@pytest.mark.parametrize("batch_rows", [3, 1000])
+def test_a_chain_equals_a_loop(spark, rows, batch_rows, either_slicing):
+    leaping = rows.withColumn("resume", F.col("id") + 1 + F.when(F.col("id") % 11 == 0, 45).otherwise(F.col("id") % 7))
+    allowed, expected = {}, []
+    for row in sorted(leaping.collect()):
+        if row.id >= allowed.get(row.key, row.id):
+            allowed[row.key] = row.resume
+            expected.append((row.id,))
+    with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        taken = Chain(F.col("id"), F.col("resume"), operator.ge).follow(Ordered.by(leaping, ["key"], ["id"]))
+        assert_same_rows(taken.select("id"), expected)
 
-def test_a_machine_that_never_forgets_walks_through_all_slices(spark, tiny_slices):
-    def count(seen, _):
-        return (seen or 0) + 1, seen or 0
 
-    history = Ordered.by(spark.range(48), [], ["id"])
+def test_a_chain_that_never_forgets_its_start_is_followed_through_all_slices(spark, tiny_slices):
+    history = Ordered.by(spark.range(480), [], ["id"])
     assert len(history.chains[0]) > 12
-    assert_same_rows(scan(history, Machine(count, ["id"], "long")), [(number, number) for number in range(48)])
+    taken = Chain(F.col("id"), F.col("id") + 7, operator.ge).follow(history)
+    assert_same_rows(taken, [(number,) for number in range(0, 480, 7)])
+
+
+@pytest.mark.parametrize("longest", [0, 300])
+def test_the_greatest_covering_value_equals_a_search(spark, longest):
+    draw = random.Random(3)
+    starts = [(draw.choice([1, 1, None]), draw.randint(-900, 900)) for _ in range(120)]
+    spans = [(key, first, first + draw.choice([-1, 0, 1, 5, 18, 40]), draw.randint(10, 99)) for key, first in starts]
+    spans += [(1, -150, 149, 5), (1, 400, 1100, 3), (1, None, 0, 100)]
+    points = [(key, at) for key in (1, 2, None) for at in range(-950, 950)]
+    expected = [
+        (key, at, max((v for k, first, last, v in spans[:-1] if k == key and first <= at <= last), default=None))
+        for key, at in points
+    ]
+    intervals = spark.createDataFrame(spans, "key int, first long, last long, value int")
+    asking = spark.createDataFrame([*points, points[0], (1, None)], "key int, at long")
+    assert_same_rows(greatest_covering(asking, intervals, ["key"], "at", "value", longest), expected)
 
 
 def test_a_finite_machine_that_never_forgets_equals_a_loop(spark, rows, either_slicing):

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
+from dataclasses import replace
 from functools import partial
-from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,40 +11,19 @@ from pyspark.sql import functions as F
 from tidemill.functions.columns import is_true, one_if, present, record
 from tidemill.functions.numbers import whole_quotient
 from tidemill.functions.temporal import MINUTE, SECOND, epoch_ms, from_epoch_ms, window_last_ms, window_start
-from tidemill.operators.folds import LAST, MAX, SUM
-from tidemill.operators.ordered import Ordered, lag, lead, row_number, running
-from tidemill.operators.scan import Machine
+from tidemill.operators.chains import Chain
+from tidemill.operators.covering import greatest_covering
+from tidemill.operators.folds import LAST, MAX, SUM, fold_groups
+from tidemill.operators.ordered import Ordered, earlier, lag, lead, overall, row_number, running
 from tidemill.operators.windows import count_window_numbers, with_eviction_measures, with_middle_mark
 from tidemill.sources.formats import CSV
 from tidemill.streaming.microbatch import MicroBatch
 from tidemill.streaming.options import Order, StreamOptions
-from tidemill.streaming.ordered import continue_measures, continue_scan, hold_until
+from tidemill.streaming.ordered import continue_measures, hold_until
 from tidemill.streaming.run import StreamRun
 from tidemill.streaming.windows import fold_windows
 
 
-def track_top_speed(
-    distance: float, span_ms: int, state: list | None, seq: int, speed: int, odometer: float, time_ms: int
-) -> tuple[list, dict | None]:
-    """Take one reading of a car; report its top speed if it has moved far enough since the last report.
-
-    The state is the odometer at that report and the contenders: the readings that no reading at the same
-    or a later time beats. They are sorted by time, so the first is the fastest.
-    """
-    baseline, contenders = state or (odometer, [])
-    time_of = itemgetter("time_ms")
-    place = bisect_left(contenders, time_ms, key=time_of)
-    if place == len(contenders) or contenders[place]["speed"] < speed:
-        first_beaten = bisect_left(contenders, True, hi=place, key=lambda contender: contender["speed"] < speed)
-        contenders[first_beaten:place] = [{"time_ms": time_ms, "speed": speed, "seq": seq}]
-    expired = bisect_right(contenders, time_of(contenders[-1]) - span_ms, key=time_of)
-    del contenders[:expired]
-
-    if odometer - baseline > distance:
-        return [odometer, contenders], {"top_speed": contenders[0]["speed"], "top_seq": contenders[0]["seq"]}
-    return [baseline, contenders], None
-
-
 def top_speed_windows(
     spark: SparkSession,
     data_dir: str,
@@ -57,21 +35,44 @@ def top_speed_windows(
     stream: StreamOptions | None = None,
 ) -> DataFrame:
     """Report each car's top speed of its last ten seconds every time it has moved more than fifty metres."""
-    if span_ms < 1:
-        raise ValueError(f"the span must be positive, not {span_ms}")
+    if span_ms < 1 or metres < 0:
+        raise ValueError(f"the span must be positive and the distance not negative, unlike {span_ms} and {metres}")
     run = StreamRun(spark, stream)
     table = run.read(data_dir, "car_readings", readings).where(present("speed", "odometer", "ts"))
     complete = table.select("seq", "car_id", "speed", "odometer", epoch_ms("ts").alias("time_ms"))
-    tracker = Machine(
-        partial(track_top_speed, metres, span_ms),
-        ["seq", "speed", "odometer", "time_ms"],
-        "top_speed int, top_seq long",
-    )
+    report = partial(_report_top_speeds, metres=metres, span_ms=span_ms)
+    return run.append_each(run.stream(complete), report, run.sink(file_format=CSV, path=output))
 
-    def fire(batch: MicroBatch) -> DataFrame:
-        return continue_scan(batch, batch.rows(), ["car_id"], ["seq"], tracker).select("seq", "car_id", "output.*")
 
-    return run.append_each(run.stream(complete), fire, run.sink(file_format=CSV, path=output))
+def _report_top_speeds(batch: MicroBatch, metres: float, span_ms: int) -> DataFrame:
+    """A reading counts from its arrival until the car's ``clock``, its latest time so far, is a span ahead of it.
+
+    A car's state is its baseline, a row with only an odometer, and the best reading of each instant that still counts.
+    """
+    odometer, clock, last_ms = F.col("odometer"), F.col("clock"), F.col("time_ms") + (span_ms - 1)
+    fresh = batch.rows().withColumn("rank", record(speed=F.col("speed"), earliness=F.bitwise_not("seq"))).drop("speed")
+    history = (
+        Ordered.by(batch.with_state("cars", fresh), ["car_id"], ["seq", "odometer"])
+        .add(clock=running(MAX, "time_ms"), last_clock=overall(MAX, "time_ms"), furthest=earlier(MAX, odometer))
+        .add(since_tick=running(MAX, F.when(last_ms >= clock, F.struct("clock", "rank"))))
+    )
+    history = replace(history, sliced=batch.cache(history.sliced))
+    # A reading that is not ahead of all before it cannot be the first to have moved far enough.
+    advancing = history.where(present("odometer") & ~is_true(odometer <= F.col("furthest")))
+    chain = Chain(odometer, odometer, lambda here, baseline: here - baseline > metres)
+    baselines = batch.cache(chain.follow(advancing))
+
+    counting = history.rows.where(last_ms >= F.col("last_clock"))
+    recent = fold_groups(counting, ["car_id", "time_ms"], {"seq": MAX, "rank": MAX})
+    latest = fold_groups(baselines, ["car_id"], {"seq": MAX, "odometer": MAX})
+    batch.carry_over("cars", recent.unionByName(latest, allowMissingColumns=True).select(*fresh.columns))
+
+    reports = baselines.where(present("furthest")).drop("rank")
+    lives = history.rows.select("car_id", "rank", (clock + 1).alias("first"), last_ms.alias("last"))
+    before_tick = greatest_covering(reports, lives, ["car_id"], "clock", "rank", longest=span_ms - 1)
+    best = F.greatest("rank", "since_tick.rank")
+    top = best["speed"].alias("top_speed"), F.bitwise_not(best["earliness"]).alias("top_seq")
+    return reports.join(before_tick, ["car_id", "clock"]).select("seq", "car_id", *top)
 
 
 def count_windows(

@@ -1,50 +1,31 @@
-"""Running a state machine, written in Python, along each key's sorted rows.
+"""Running a state machine, written in Python, along each group's sorted rows.
 
-This is for logic in which a row's outcome depends on the outcomes before it, so that no window
-function expresses it. Rows pass through in Arrow batches; a key's rows are never held together.
-
-A hot key is scanned slice by slice in parallel, although each slice needs the state in which the
-one before it ends. All slices are first tried with guessed states. Most machines forget how they
-started, so a trial or two reveals every slice's true entry state. For a machine that never forgets,
-the slices are then taken one after the other, which is slower but just as exact.
+This is the last resort for logic that neither window functions, chains nor finite machines express. Rows pass through
+in Arrow batches and are never held together, but a group is walked by one task, so reduce it beforehand.
 """
 
 from __future__ import annotations
 
-import itertools
-import json
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType, StringType, StructField, StructType
-
-from tidemill.operators.ordered import Ordered
-from tidemill.plans.lineage import materialize
-from tidemill.plans.slices import SLICE
+from pyspark.sql.types import DataType, StructField, StructType
 
 OUTPUT = "output"
-STATE = "_state"
-
-_NO_STATE = json.dumps(None)
-_FULL_PASSES = 6
-_SHORT_REACH = 4
-_MAX_TRIAL_BYTES = 256 * 1024 * 1024
 
-_Trial = tuple[int, str]
+_OPENS = "_opens_group"
 
 
 @dataclass(frozen=True)
 class Machine:
     """``step(state, *inputs)`` returns the next state and the row's output, or ``None`` for no output.
 
-    A key starts in the state ``None``. States are small values that survive a trip through JSON.
-    ``output_type`` is a Spark SQL type.
+    A group starts in the state ``None``. ``output_type`` is a Spark SQL type.
     """
 
     step: Callable[..., tuple[Any, Any]]
@@ -52,108 +33,21 @@ class Machine:
     output_type: str
 
 
-def scan(history: Ordered, machine: Machine) -> DataFrame:
+def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], machine: Machine) -> DataFrame:
     """The rows for which the machine has an output, with that output in the column ``output``."""
-    unseeded = history.derive(**{STATE: F.lit(None).cast("string")})
-    return scan_with_states(unseeded, machine).where(F.col(OUTPUT).isNotNull()).drop(STATE)
-
-
-def scan_with_states(history: Ordered, machine: Machine) -> DataFrame:
-    """A scan that can be continued.
-
-    A key's first row may hold a state to start from, as JSON in ``_state``; it is not shown to the
-    machine. The result also has the last row of every key and slice, with the state reached there.
-    """
-    rows = history.sliced.withColumn("_entry", F.lit(_NO_STATE))
-    if history.chains:
-        entries = _trial_table(rows.sparkSession, _entry_states(history, machine))
-        rows = history.sliced.join(entries, SLICE, "left").fillna({"_entry": _NO_STATE})
-    return _run(rows, history.groups, history.order, machine).drop(SLICE, "_entry")
-
-
-@dataclass
-class _Trials:
-    """What is known so far about the states in which slices end."""
-
-    exits: dict[_Trial, str] = field(default_factory=dict)
-    latest_exit: dict[int, str] = field(default_factory=dict)
-
-    def settled(self, chain: range) -> list[_Trial]:
-        """A key's first slices, as far as their true entry states are known."""
-        path = [(chain.start, _NO_STATE)]
-        while path[-1] in self.exits:
-            path.append((path[-1][0] + 1, self.exits[path[-1]]))
-        return path
-
-    def untried(self, chain: range, reach: int | None) -> set[_Trial]:
-        """For the next slices, guess that the last true state lives on, or that each ends as it did last time."""
-        frontier, state = self.settled(chain)[-1]
-        ahead = range(frontier, chain.stop - 1)[:reach]
-        lives_on = {(number, state) for number in ahead}
-        as_before = {(number, self.latest_exit.get(number - 1, state)) for number in ahead[1:]}
-        return (lives_on | as_before) - self.exits.keys()
-
-
-def _entry_states(history: Ordered, machine: Machine) -> list[_Trial]:
-    """Each slice with the state in which it is truly entered."""
-    hot = history.sliced.select(*dict.fromkeys([SLICE, STATE, *history.order, *machine.inputs]))
-    known, reach = _Trials(), None
-    for passes in itertools.count():
-        if passes == _FULL_PASSES:
-            # Guessing does not pay, so walk on a few slices at a time, stored such that only those are read.
-            hot = materialize(hot.where(F.col(SLICE).isNotNull()).repartitionByRange(SLICE).sortWithinPartitions(SLICE))
-            reach = _SHORT_REACH
-        trials = sorted(trial for chain in history.chains for trial in known.untried(chain, reach))
-        if not trials:
-            return [entry for chain in history.chains for entry in known.settled(chain)]
-        needed = hot.where(F.col(SLICE).isin({number for number, _ in trials})) if reach else hot
-        reached = _exit_states(needed, history.order, machine, trials)
-        for number, entry in trials:
-            known.exits[number, entry] = known.latest_exit[number] = reached.get((number, entry), entry)
-
-
-def _exit_states(rows: DataFrame, order: Sequence[str], machine: Machine, trials: list[_Trial]) -> dict[_Trial, str]:
-    """Where each trial ends; a slice that a filter has emptied gives no entry."""
-    tried = _run(rows.join(_trial_table(rows.sparkSession, trials), SLICE), [SLICE, "_entry"], order, machine)
-    ends = tried.where(F.col(STATE).isNotNull()).select(SLICE, "_entry", STATE)
-    return {(number, entry): state for number, entry, state in ends.collect()}
-
-
-def _trial_table(spark: SparkSession, trials: list[_Trial]) -> DataFrame:
-    """At most two states per slice, marked for broadcast once their size has been checked."""
-    numbers, states = zip(*trials, strict=True)
-    table = pa.table({SLICE: pa.array(numbers, pa.int32()), "_entry": states})
-    if table.nbytes > _MAX_TRIAL_BYTES:
-        raise ValueError("the machine's states are too large to be handed from slice to slice")
-    return F.broadcast(spark.createDataFrame(table))
-
-
-def _run(rows: DataFrame, groups: Sequence[str], order: Sequence[str], machine: Machine) -> DataFrame:
-    """Scan each group from its ``_entry`` state, keeping the rows with an output and the last one."""
     output_type = DataType.fromDDL(machine.output_type)
     arrow_type = to_arrow_type(output_type)
-    kept = rows.drop(STATE).schema
-    step, inputs, passed = machine.step, list(machine.inputs), kept.names
 
-    def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state, starting = None, True
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state = None
         for batch in batches:
-            entries, outputs, reached = batch["_entry"], [], []
-            columns = [batch[name].to_pylist() for name in (STATE, "_ends", *inputs)]
-            for index, (seed, ends, *values) in enumerate(zip(*columns, strict=True)):
-                output = None
-                if starting:
-                    state = json.loads(seed or entries[index].as_py())
-                if seed is None:
-                    state, output = step(state, *values)
+            outputs = []
+            for opens, *values in zip(*(batch[name].to_pylist() for name in (_OPENS, *machine.inputs)), strict=True):
+                state, output = machine.step(None if opens else state, *values)
                 outputs.append(output)
-                reached.append(json.dumps(state) if ends else None)
-                starting = ends
-            result = batch.select(passed).append_column(STATE, pa.array(reached, pa.string()))
-            result = result.append_column(OUTPUT, pa.array(outputs, arrow_type))
-            yield result.filter(pc.or_(result[STATE].is_valid(), result[OUTPUT].is_valid()))
+            result = batch.drop_columns(_OPENS).append_column(OUTPUT, pa.array(outputs, arrow_type))
+            yield result.filter(result[OUTPUT].is_valid())
 
-    ends = F.count(F.lit(1)).over(Window.partitionBy(*groups).orderBy(*order).rowsBetween(1, 1)) == 0
-    sorted_rows = rows.withColumn("_ends", ends).sortWithinPartitions(*groups, *order)
-    schema = StructType([*kept.fields, StructField(STATE, StringType()), StructField(OUTPUT, output_type)])
-    return sorted_rows.mapInArrow(scan_batches, schema)
+    is_first = F.lag(F.lit(False), default=True).over(Window.partitionBy(*keys).orderBy(*order))
+    ordered = rows.withColumn(_OPENS, is_first).sortWithinPartitions(*keys, *order)
+    return ordered.mapInArrow(walk, StructType([*rows.schema.fields, StructField(OUTPUT, output_type)]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
@@ -10,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.columns import all_of, any_of, is_true, one_if, or_zero, present, record, tagged_rows
+from tidemill.operators.chains import Chain
 from tidemill.operators.folds import MAX, SUM
 from tidemill.operators.joins import join_on
 from tidemill.operators.ordered import Ordered, earlier, lag, running
 from tidemill.operators.ranges import expand_range
-from tidemill.operators.scan import OUTPUT, Machine, scan
 from tidemill.patterns.events import Events, Step
 from tidemill.patterns.preferred import MATCH, PLACE, with_preferred_match
 from tidemill.patterns.skips import Skip, Span
@@ -126,12 +127,8 @@ def _follow_rules(history: Ordered, resume: Column) -> DataFrame:
     chained = reached.add(_chain=running(MAX, F.when(is_safe, F.col("_resume"))))
     undecided = materialize(chained.rows.where(is_safe | (F.col(PLACE) >= F.col("_chain"))))
     chains = Ordered.by(undecided.where(~is_safe), [*keys, "_chain"], [PLACE])
-    walked = scan(chains, Machine(_choose, [PLACE, "_resume"], "boolean"))
-    return undecided.where(is_safe).unionByName(walked.drop(OUTPUT))
-
-
-def _choose(allowed: int | None, start: int, resume: int) -> tuple[int | None, bool | None]:
-    return (resume, True) if allowed is None or start >= allowed else (allowed, None)
+    walked = Chain(F.col(PLACE), F.greatest("_resume", F.col(PLACE) + 1), operator.ge).follow(chains)
+    return undecided.where(is_safe).unionByName(walked)
 
 
 def _undecided(history: Ordered, open_matches: DataFrame) -> DataFrame:

@@ -19,10 +19,10 @@ from tidemill.operators.frames import TimeFrame, with_frame_totals
 from tidemill.operators.machines import FOUND, IS_LAST, REACHED, FiniteMachine
 from tidemill.operators.ordered import Cumulative, Measure, Ordered, Shifted, earlier, lead, row_number, running
 from tidemill.operators.ranking import last_per_key
-from tidemill.operators.scan import OUTPUT, STATE, Machine, scan_with_states
 from tidemill.streaming.microbatch import MicroBatch
 
 _FRESH = "_fresh"
+_STATE = "_state"
 
 
 def hold_until(batch: MicroBatch, rows: DataFrame, time_ms: Column, name: str = "waiting") -> DataFrame:
@@ -107,24 +107,6 @@ def continue_frame_totals(
     return with_frame_totals(Ordered.by(history, keys, order), frames, F.col(_FRESH)).drop(_FRESH)
 
 
-def continue_scan(
-    batch: MicroBatch,
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    machine: Machine,
-    name: str = "machines",
-) -> DataFrame:
-    """``scan`` over the whole stream so far. A key whose state returns to ``None`` is forgotten."""
-    unseeded = rows.withColumn(STATE, F.lit(None).cast("string"))
-    kept = [*keys, *order, STATE]
-    history = Ordered.by(_after_state(batch, name, unseeded, kept), keys, [_FRESH, *order])
-    scanned = batch.share(scan_with_states(history, machine))
-    reached = last_per_key(scanned.where(present(STATE)).select(*kept), keys, order)
-    batch.carry_over(name, reached.where(F.col(STATE) != "null"))
-    return scanned.where(present(OUTPUT)).select(*rows.columns, OUTPUT)
-
-
 def continue_machine(
     batch: MicroBatch,
     rows: DataFrame,
@@ -135,11 +117,11 @@ def continue_machine(
     name: str = "machines",
 ) -> DataFrame:
     """Add a finite machine's ``found_state`` over the whole stream so far. Keys in the initial state are forgotten."""
-    unseeded = rows.withColumn(STATE, F.lit(None).cast("string"))
-    history = Ordered.by(_after_state(batch, name, unseeded, [*keys, *order, STATE]), keys, [_FRESH, *order])
-    followed = batch.share(machine.run(history, F.col(event), jump=F.col(STATE)))
-    reached = last_per_key(followed.where(IS_LAST).select(*keys, *order, F.col(REACHED).alias(STATE)), keys, order)
-    batch.carry_over(name, reached.where(F.col(STATE) != machine.initial))
+    unseeded = rows.withColumn(_STATE, F.lit(None).cast("string"))
+    history = Ordered.by(_after_state(batch, name, unseeded, [*keys, *order, _STATE]), keys, [_FRESH, *order])
+    followed = batch.share(machine.run(history, F.col(event), jump=F.col(_STATE)))
+    reached = last_per_key(followed.where(IS_LAST).select(*keys, *order, F.col(REACHED).alias(_STATE)), keys, order)
+    batch.carry_over(name, reached.where(F.col(_STATE) != machine.initial))
     return followed.where(_FRESH).select(*rows.columns, FOUND)
 
 

@@ -66,7 +66,7 @@ def revise_sessions(
 
     revised = pieces.join(merged.where("pieces > 1"), [*keys, "session"], "semi")
     machine = Machine(_absorb, ["entered_at", *_SESSION], _ABSORBED)
-    absorbed = scan(Ordered.by(batch.cache(revised), [*keys, "session"], ["entered_by"]), machine)
+    absorbed = scan(revised, [*keys, "session"], ["entered_by"], machine)
     signs = (
         (~F.col("emitted"), record(**{REPLACED_BY: F.lit(None).cast("long"), SIGN: F.lit(1)})),
         (F.lit(True), record(**{REPLACED_BY: F.col("entered_by"), SIGN: F.lit(-1)})),
