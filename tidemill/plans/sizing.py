@@ -61,11 +61,15 @@ def pin_small(rows: DataFrame, max_rows: int) -> DataFrame:
     return rows.sparkSession.createDataFrame(collect_small(rows, max_rows), rows.schema.toNullable())
 
 
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which a table may be broadcast."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES)))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a table and tell whether it is small enough to broadcast."""
-    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES)))
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))).first()[0]
-    return (size or 0) <= limit
+    return (size or 0) <= max_broadcast_bytes(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
