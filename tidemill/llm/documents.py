@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.plans.sizing import broadcast_if_small, fits_broadcast
+from tidemill.llm.sieve import sift
+from tidemill.plans.sizing import fits_broadcast
 
 
 def row_key() -> Column:
@@ -26,18 +27,22 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
 
 def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key is in a stored one-column table, which is broadcast if it measures small."""
-    return rows.join(broadcast_if_small(keys), keys.columns, "semi")
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "semi")
+    # The optimizer would move a semi or anti join, and with it the shuffle, ahead of the sieve.
+    return sift(rows, keys).suspects.join(keys.distinct(), keys.columns)
 
 
 def attach(rows: DataFrame, findings: DataFrame) -> DataFrame:
     """Left-join a stored table of findings, one per ``doc_id`` and ``row_key``, to rows with those columns.
 
-    While the keys of the findings fit a broadcast, rows without findings pass by the shuffle.
+    While the keys of the findings or a Bloom filter of them fit a broadcast, rows without findings pass by the shuffle.
     """
     keys = findings.select("row_key")
-    if not fits_broadcast(keys):
-        return _join_by_row(rows, findings, "left")
-    concerned, others = (rows.join(F.broadcast(keys), "row_key", how) for how in ("semi", "anti"))
+    if fits_broadcast(keys):
+        concerned, others = (rows.join(F.broadcast(keys), "row_key", how) for how in ("semi", "anti"))
+    else:
+        concerned, others = sift(rows, keys)
     return _join_by_row(concerned, findings, "left").unionByName(others, allowMissingColumns=True)
 
 
@@ -54,8 +59,12 @@ def packed(documents: DataFrame) -> DataFrame:
 
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, except those that a stored table names by ``doc_id`` and ``row_key``."""
-    keys = broadcast_if_small(rejected.select("doc_id", "row_key"))
-    return _join_by_row(packed(documents), keys, "anti").select("original.*")
+    keys = rejected.select("doc_id", "row_key")
+    if fits_broadcast(keys):
+        return _join_by_row(packed(documents), F.broadcast(keys), "anti").select("original.*")
+    suspects, others = sift(packed(documents), keys.select("row_key"))
+    cleared = _join_by_row(suspects, keys.withColumn("is_named", F.lit(True)), "left").where("is_named IS NULL")
+    return cleared.select("original.*").union(others.select("original.*"))
 
 
 def hashed_sample(rows: DataFrame, size: int, *columns: str) -> DataFrame:
