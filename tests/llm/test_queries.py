@@ -97,3 +97,11 @@ def test_each_stage_takes_effect_and_keeps_the_rest(spark, sample):
         docs, remaining = materialize(stage(spark, docs, sample)), remaining - dropped
         assert {row.doc_id for row in docs.select("doc_id").collect()} == remaining
     assert docs.where("octet_length(token_ids) != 4 * n_tokens").isEmpty()
+
+
+def test_lengths_follow_the_texts_through_line_removal(spark):
+    rows = [(number, f"é{number}\nshared", 9) for number in range(10)] + [(10, None, 0)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    cleaned = corpus_pipeline.remove_common_lines(spark, documents, "unused")
+    assert cleaned.dtypes == documents.dtypes
+    assert_same_rows(cleaned, [rows[0], *[(number, f"é{number}", 2) for number in range(1, 10)], rows[10]])
