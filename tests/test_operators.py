@@ -101,6 +101,3 @@ def test_a_timeout_fails_unless_it_has_an_answer(spark):
     assert_same_rows(enrich(rows, forgiving, ["id"], "answer"), [(0, "answered"), (1, "timed out")])
     with pytest.raises(PythonException, match="TimeoutError"):
         enrich(rows, Service(connect, "string", timeout_s=0.5), ["id"], "answer").collect()
-
-
-@settings(database=None, deadline=None)
