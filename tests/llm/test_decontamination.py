@@ -79,6 +79,24 @@ def test_copies_and_paraphrases_are_found_and_other_rows_are_not(spark):
     assert_same_rows(flag_contaminated(documents, leaks).select("doc_id", "contaminated"), flags)
 
 
+def test_verbatim_runs_of_common_words_are_found_among_rare_ones(spark):
+    # Made up for the test: the copied words are in every text, so they weigh next to nothing in a cosine.
+    draw, common = random.Random(3), "the of and to in is it was".split()
+    runs = [draw.choices(common, k=length) for length in (13, 13, 13, 9, 7)]
+    sizes = (50, 51, 187, 7, 0)
+    items = [prose(f"item {n}", size) + run for n, (run, size) in enumerate(zip(runs, sizes, strict=True))]
+    texts = [
+        [f"a{n}x{before}x{place}" for place in range(before)] + run + [f"b{n}x{place}" for place in range(after)]
+        for before, after in ((0, 40), (25, 40), (45, 0))
+        for n, run in enumerate(runs)
+    ]
+    clean = [[], runs[0][:12], runs[0][12:], *(draw.sample(common, 5) for _ in range(400))]
+    documents = frame(spark, list(enumerate(map(" ".join, texts + clean))))
+    benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), "item_id long, text string")
+    leaks = find_leaks(documents, benchmark).select("doc_id", "item_id")
+    assert_same_rows(leaks, [(doc_id, doc_id % len(runs)) for doc_id in range(len(texts))])
+
+
 def test_a_truncated_space_finds_what_exact_cosines_find(spark):
     items = [prose(f"item {number}", 15 + number % 45) for number in range(256)]
     texts = [" ".join(prose(number, number % 50) + item + prose(-number, 20)) for number, item in enumerate(items[::2])]

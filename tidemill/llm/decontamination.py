@@ -1,7 +1,8 @@
 """Finding benchmark items in documents, also where they were reworded.
 
-Every passage of the corpus is compared with the items in a latent semantic space. Only where one is similar are the
-words aligned with the item's, in the task that read the text, so texts are never shuffled.
+Every passage of the corpus is compared with the items in a latent semantic space. Verbatim runs are also looked up by
+hash, since a run of common words adds little to a cosine. Only where either search finds an item are the words aligned
+with the item's, in the task that read the text, so texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -20,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.columns import or_zero
-from tidemill.llm.arrays import window_hashes
+from tidemill.llm.arrays import offsets_of, sorted_distinct, window_hashes
 from tidemill.llm.batches import Columns, PerWorker, map_batches
 from tidemill.llm.documents import attach, keyed_texts, without
 from tidemill.llm.latent_space import MAX_QUERY_WORDS, PASSAGE_WORDS, Corpus, LatentIndex, Passages, build_index
+from tidemill.llm.run_index import RunIndex
 from tidemill.llm.words import Words
 from tidemill.plans.lineage import settle
 
@@ -76,6 +78,12 @@ class Evidence:
         )
         return share if present else None
 
+    def shortest_run(self, section: Section) -> int:
+        """The fewest consecutive words of the section that are evidence by themselves."""
+        size = len(section.words)
+        lengths = range(min(self.min_words, size), size)
+        return next((run for run in lengths if run >= self.verbatim_words or run / size >= self.min_overlap), size)
+
 
 class Section(NamedTuple):
     """An item, or a part of a long one, with its answer; both as hashes of words."""
@@ -183,23 +191,34 @@ def _items_per_pass(benchmark: DataFrame, search: Search) -> Iterator[list[pa.Ta
         yield [ordered.filter(pc.equal(ordered["block"], block)) for block in blocks]
 
 
-def _candidates(words: Words, blocks: list[_Block], min_cosine: float) -> Iterator[tuple[int, Section, np.ndarray]]:
-    """For each passage that is similar to a section: its text's row, the section, and the words around the passage."""
-    passages = Passages.of(words)
+def _candidates(
+    words: Words, blocks: list[_Block], runs: RunIndex, min_cosine: float
+) -> Iterator[tuple[int, Section, np.ndarray]]:
+    """For each passage that is similar to a section or starts a run of it: its row, the section, and the words around.
+
+    ``runs`` numbers the sections of all blocks in order.
+    """
+    passages, sections = Passages.of(words), [section for block in blocks for section in block.sections]
     norms = blocks[0].latent.weights.norms(passages.buckets())
-    for sections, latent in blocks:
-        similar, numbers = latent.search(passages, norms, min_cosine)
-        for row, start, number in zip(passages.rows[similar].tolist(), passages.starts[similar], numbers, strict=True):
-            section, text = sections[number], words.hashes[words.offsets[row] : words.offsets[row + 1]]
-            yield row, section, text[max(start - len(section.words), 0) : start + PASSAGE_WORDS + len(section.words)]
+    places, numbers = runs.search(words)
+    pairs = [passages.holding(words, places) << 32 | numbers]
+    for block, first in zip(blocks, offsets_of([len(block.sections) for block in blocks[:-1]]), strict=True):
+        similar, numbers = block.latent.search(passages, norms, min_cosine)
+        pairs.append(similar << 32 | first + numbers)
+    chosen, numbers = np.divmod(sorted_distinct(np.concatenate(pairs)), 1 << 32)
+    for row, start, number in zip(passages.rows[chosen].tolist(), passages.starts[chosen], numbers, strict=True):
+        section, text = sections[number], words.hashes[words.offsets[row] : words.offsets[row + 1]]
+        yield row, section, text[max(start - len(section.words), 0) : start + PASSAGE_WORDS + len(section.words)]
 
 
 def _scan(texts: DataFrame, blocks: list[_Block], min_cosine: float, evidence: Evidence) -> DataFrame:
-    shared = PerWorker.of(texts.sparkSession, blocks)
+    sections = [section for block in blocks for section in block.sections]
+    lengths = [min(evidence.shortest_run(section), evidence.verbatim_words) for section in sections]
+    shared = PerWorker.of(texts.sparkSession, (blocks, RunIndex.of([section.words for section in sections], lengths)))
 
     def scan(batch: pa.RecordBatch) -> Columns:
         best: dict[tuple[int, int | None], float] = {}
-        for row, section, stretch in _candidates(Words.folded(batch["text"]), shared.get(), min_cosine):
+        for row, section, stretch in _candidates(Words.folded(batch["text"]), *shared.get(), min_cosine):
             if overlap := evidence.overlap(section, stretch):
                 best[row, section.item_id] = max(overlap, best.get((row, section.item_id), 0))
         leaking = batch.take(pa.array([row for row, _ in best], pa.int64()))

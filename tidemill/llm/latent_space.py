@@ -57,6 +57,10 @@ class Passages:
     def buckets(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
         return np.hstack((self.blocks[self.firsts[chosen]], self.blocks[self.firsts[chosen] + 1]))
 
+    def holding(self, words: Words, places: np.ndarray) -> np.ndarray:
+        """The last passage that holds each of these words of the batch."""
+        return np.searchsorted(words.offsets[self.rows] + self.starts, places, side="right") - 1
+
 
 @dataclass(frozen=True)
 class TfIdf:
