@@ -60,6 +60,16 @@ def test_every_verbatim_repeat_goes_and_unrepeated_text_stays(spark):
         assert words_of(row.text) == [word for place, word in enumerate(words) if place not in removed]
 
 
+@pytest.mark.parametrize("fragments", [8, 100])
+def test_a_reworded_repeat_is_found_behind_earlier_holders_of_its_parts(spark, fragments):
+    # Made up for the test: only the last text but one has the whole passage, and the last has it with one word changed.
+    passage = prose("popular", 60)
+    parts = [prose(n, 80) + passage[n % 2 * 20 :][:40] + prose(-n, 80) for n in range(1, fragments + 1)]
+    rows = list(enumerate(map(" ".join, [*parts, passage, edited(passage, [30])])))
+    cut = cleaned(spark, rows).where("n_removed_words > 0").collect()
+    assert [(row.doc_id, list(map(tuple, row.spans))) for row in cut] == [(fragments + 1, [(0, 60, fragments)])]
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_edited_passages_short_passages_and_odd_rows(spark):
     source = prose("source", 400)

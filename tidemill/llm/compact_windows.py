@@ -13,7 +13,16 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tidemill.llm.arrays import GOLDEN, component_roots, coverage, mix, ranges, sorted_distinct, window_hashes
+from tidemill.llm.arrays import (
+    GOLDEN,
+    component_roots,
+    coverage,
+    mix,
+    offsets_of,
+    ranges,
+    sorted_distinct,
+    window_hashes,
+)
 
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 # Multiplying by an odd number permutes positions, so equal tokens tie in no regular order and trees stay shallow.
@@ -110,10 +119,12 @@ def agreeing_regions(pairs: np.ndarray, own: Places, other: Places, repeats: Rep
     return np.column_stack((chosen, *bounds[0], *bounds[1]))
 
 
-def crowded_stretches(crowded: Places, repeats: Repeats) -> np.ndarray:
-    """Start and end of the stretches of a text whose passages have too few uncrowded signatures to agree on."""
-    depth = coverage(crowded.first, crowded.last + 1, crowded.last.max() + 1)
-    return _runs(depth > repeats.hash_functions - repeats.min_agreeing) + (0, repeats.width - 1)
+def crowded_stretches(shared: Places, crowded: Places, repeats: Repeats) -> np.ndarray:
+    """Start and end of the runs of a text's ``shared`` windows that have enough to agree on, and a ``crowded`` one."""
+    depth, crowding = (coverage(own.first, own.last + 1, shared.last.max() + 1) for own in (shared, crowded))
+    runs = _runs(depth > 0)
+    agreeing, hidden = (np.diff(offsets_of(marks)[runs])[:, 0] for marks in (depth >= repeats.min_agreeing, crowding))
+    return runs[(agreeing > 0) & (hidden > 0)] + (0, repeats.width - 1)
 
 
 def similar_passages(own: np.ndarray, other: np.ndarray, repeats: Repeats) -> Iterator[tuple[int, int]]:

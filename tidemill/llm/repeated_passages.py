@@ -4,9 +4,10 @@
 2. Per pair of documents, an interval join finds the regions where collisions of enough hash functions overlap.
 3. The tokens of both regions are compared exactly.
 
-A window collides only with the earliest few of its signature, so a passage in a third of all documents makes no
-more pairs than it has copies. Where that could hide a source, all passages concerned are also matched by fingerprint.
-So no verbatim repeat is ever missed, while a reworded one is sought in the earliest holders of its signatures.
+A window first collides with the earliest few of its signature, so a passage in a third of all documents makes no
+more pairs than it has copies. Where that could hide a source, the stretches concerned are searched in full. Identical
+ones are collapsed, verbatim repeats are matched by fingerprint, and what could still be a reworded repeat is compared
+with every earlier stretch that could be its source.
 """
 
 from __future__ import annotations
@@ -30,11 +31,15 @@ from tidemill.llm.compact_windows import (
     similar_passages,
 )
 from tidemill.llm.documents import among, attach, keyed_texts
+from tidemill.llm.stretch_index import StretchIndex
 from tidemill.llm.words import Words
 from tidemill.plans.lineage import settle, settled
 
 EARLIEST_WINDOWS = 3
 
+# The holders of a probe that successive passes try. The first settles popular passages, and the last tries them all.
+_HOLDERS_PER_PASS = 8, None
+
 # Within one pair of texts, 32 bits tell shingles apart.
 _TOKEN = np.dtype("<u4")
 _REGION = ("doc_id", "start", "end", "source_id", "source_start", "source_end")
@@ -59,7 +64,9 @@ def find_repeats(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFram
     sources = tokens.select(F.col("doc_id").alias("source_id"), "tokens")
     pairs = excerpts.where(has_source).withColumnRenamed("tokens", "own").join(sources, "source_id")
     similar = _verify(pairs.withColumn("tokens", _excerpt("source_start", "source_end")), repeats)
-    found = settle(similar).unionByName(_verbatim(excerpts.where(~has_source), repeats))
+    distinct, copies = _collapsed(excerpts.where(~has_source), repeats)
+    found = settle(similar).unionByName(copies).unionByName(settle(_verbatim(distinct, repeats)))
+    found = _with_reworded(found, texts, distinct, repeats)
     return found.withColumn("end", F.col("end") + repeats.shingle_words - 1)
 
 
@@ -85,7 +92,7 @@ def cut_repeats(documents: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _collisions(texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """Per document its ``collisions`` with earlier ones, and the places of its windows with ``crowded`` signatures."""
+    """Per document its ``collisions`` with earlier ones, and the places of its ``shared`` and ``crowded`` windows."""
 
     def windows_of(batch: pa.RecordBatch) -> Columns:
         tokens, offsets = Words.ascii_lower(batch["text"]).shingles(repeats.shingle_words)
@@ -108,11 +115,11 @@ def _collisions(texts: DataFrame, repeats: Repeats) -> DataFrame:
     crowded = F.when(F.col("holders") > EARLIEST_WINDOWS + 1, F.col("place"))
     per_document = shared.join(earliest, "signature").groupBy("doc_id")
     gathered = F.flatten(F.collect_set(collisions)).alias("collisions"), F.collect_set(crowded).alias("crowded")
-    return per_document.agg(*gathered)
+    return per_document.agg(*gathered, F.collect_set("place").alias("shared"))
 
 
 def _regions(collisions: DataFrame, repeats: Repeats) -> DataFrame:
-    """Token ranges to compare with a range of a source, and, without a source, those to match by fingerprint."""
+    """Token ranges to compare with a range of a source, and, without a source, those to search in full."""
 
     def join_intervals(batch: pa.RecordBatch) -> Columns:
         ids = batch["doc_id"].to_numpy()
@@ -123,10 +130,11 @@ def _regions(collisions: DataFrame, repeats: Repeats) -> DataFrame:
         agreeing = agreeing_regions(np.cumsum(run_starts(rows, sources)), own, other, repeats)
         found = [(ids[rows[at]], start, end, sources[at], *there) for at, start, end, *there in agreeing.tolist()]
 
-        crowded, offsets = flat_values(batch["crowded"])
-        for doc_id, places in zip(ids, np.split(crowded.to_numpy(), offsets[1:-1]), strict=True):
-            if len(places) > repeats.hash_functions - repeats.min_agreeing:
-                stretches = crowded_stretches(Places.unpack(places), repeats).tolist()
+        lists = (flat_values(batch[name]) for name in ("shared", "crowded"))
+        places = (np.split(packed.to_numpy(), offsets[1:-1]) for packed, offsets in lists)
+        for doc_id, shared, crowded in zip(ids, *places, strict=True):
+            if len(crowded) and len(shared) >= repeats.min_agreeing:
+                stretches = crowded_stretches(Places.unpack(shared), Places.unpack(crowded), repeats).tolist()
                 found += [(doc_id, start, end, None, None, None) for start, end in stretches]
         return {name: [region[column] for region in found] for column, name in enumerate(_REGION)}
 
@@ -159,6 +167,31 @@ def _verify(pairs: DataFrame, repeats: Repeats) -> DataFrame:
     return map_batches(pairs, verify, "doc_id long, row_key long, start long, end long, source_id long")
 
 
+def _collapsed(excerpts: DataFrame, repeats: Repeats) -> tuple[DataFrame, DataFrame]:
+    """The first of identical stretches, with a key ``stretch``, and those of later documents as repeats of it."""
+    # Rows with one id share their ranges, which may reach beyond the shorter text.
+    length = F.floor(F.length("tokens") / _TOKEN.itemsize)
+    stretches = excerpts.where(length >= repeats.width).select("doc_id", "row_key", "start", "tokens")
+    stretches = stretches.withColumns({"end": F.col("start") + length, "fingerprint": F.xxhash64("tokens")})
+    firsts = settle(stretches.groupBy("fingerprint").agg(F.min("doc_id").alias("source_id")))
+    marked = settle(stretches.join(firsts, "fingerprint").drop("fingerprint"))
+    distinct = marked.where("source_id = doc_id").withColumn("stretch", F.xxhash64("row_key", "start"))
+    return distinct.drop("source_id"), marked.where("source_id < doc_id").drop("tokens")
+
+
+def _with_reworded(found: DataFrame, texts: DataFrame, stretches: DataFrame, repeats: Repeats) -> DataFrame:
+    """Add the repeats among distinct stretches that cut more words than those found so far."""
+    index, pending = StretchIndex.of(texts, stretches, repeats), stretches
+    for earliest in _HOLDERS_PER_PASS:
+        pending = settle(index.probes(settle(pending.select("stretch").distinct()), found))
+        if pending.isEmpty():
+            break
+        similar = _verify(index.pairs(pending, stretches, earliest), repeats)
+        spans = similar.groupBy("doc_id", "row_key", "start", "end").agg(F.min("source_id").alias("source_id"))
+        found = found.unionByName(settle(spans))
+    return found
+
+
 def _verbatim(stretches: DataFrame, repeats: Repeats) -> DataFrame:
     """Match every shortest passage of these stretches with the first document that has it."""
 
