@@ -32,9 +32,10 @@ def edit_distance(one, other):
 @settings(deadline=None, max_examples=60)
 def test_the_automaton_agrees_with_edit_distances(terms, words):
     words += [term[:2] + term[3:] for term in terms] + [term + "a" for term in terms]
+    words += [start + term[skipped:] for term in terms for start, skipped in (("", 1), ("z", 0), ("z", 1), ("zz", 0))]
 
     def nearest(word):
-        distances = {term: edit_distance(word[1:], term[1:]) for term in terms if term[0] == word[0]}
+        distances = {term: edit_distance(word, term) for term in terms}
         return min((edits for term, edits in distances.items() if edits <= allowed_edits(term)), default=NO_MATCH)
 
     assert LexiconMatcher(terms).distances(pa.array(words)).tolist() == [nearest(word) for word in words]
@@ -58,6 +59,23 @@ def test_context_and_spelling_weigh_a_mention():
     assert found.weights.tolist() == pytest.approx(list(weights.values()))
 
 
+def test_a_wrong_first_letter_or_a_mark_within_a_word_is_an_edit():
+    # These misspellings are made up for the test.
+    mentions = {
+        "a 2orkwit": [("2orkwit", 1)],
+        "an orkwit, a squaggle": [("orkwit", 1), ("squaggle", 1)],
+        "(z*rkwit)": [("z*rkwit", 1)],
+        "well,ZORKW!T's qua…gle!": [("zorkw!t", 1), ("qua…gle", 1)],
+        "a bl*ther!kite": [("bl*ther!kite", 2)],
+        "quaggle-zorkwit z*orkwit": [("quaggle", 0), ("zorkwit", 0), ("orkwit", 1)],
+        "z* rkwit z*rkw!t quag-gle yexxel's": [],
+    }
+    finder = MentionFinder(Lexicon((*LEXICON.terms, "blitherskite"), harmless=("quag-gle", "yexxel")), Context())
+    found = finder.find(pa.array(list(mentions)))
+    expected = [(row, *mention) for row, own in enumerate(mentions.values()) for mention in own]
+    assert list(zip(found.rows, found.spellings.to_pylist(), found.edits, strict=True)) == expected
+
+
 @pytest.mark.usefixtures("either_join")
 def test_abuse_goes_while_quotations_and_odd_rows_stay(spark):
     staying = [(1, 'They wrote "you zorkwit" on the wall.'), *ODD_ROWS]

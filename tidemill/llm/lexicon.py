@@ -2,13 +2,13 @@
 
 The Levenshtein automata of all terms share the lexicon's trie: a state of their product with it is the set of trie
 nodes within reach of the letters read, each with its fewest edits. A word is then matched against the whole lexicon
-in one pass over its letters, and most words leave the automaton after two or three.
+in one pass over its letters, and most words leave the automaton after three or four.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ def allowed_edits(term: str) -> int:
 
 
 class LexiconMatcher:
-    """Matches words against terms. The first letter must be right, as it is in nearly all misspellings."""
+    """Matches words against terms. An edit may stand anywhere, also at the first letter."""
 
     def __init__(self, terms: Collection[str]):
         self._stems = {term.removesuffix(STEM_MARK) for term in terms if term.endswith(STEM_MARK)}
@@ -45,7 +45,8 @@ class LexiconMatcher:
                 node = letters[:length]
                 self._children[node[:-1]].add(node)
                 self._budgets[node] = max(self._budgets[node], edits)
-        self._automaton = Transducer((("", 0),), self._follow)
+        self._budgets[""] = max(self._words.values(), default=0)
+        self._automaton = Transducer(self._reach([("", 0)]), self._follow)
 
     def distances(self, words: pa.Array) -> np.ndarray:
         """For each word, the edits to the nearest term that tolerates so many, or ``NO_MATCH``."""
@@ -64,6 +65,16 @@ class LexiconMatcher:
     def _follow(self, reach: Reach, symbol: int) -> tuple[Reach, int]:
         if symbol == END:
             return _DEAD, min((edits for node, edits in reach if edits <= self._words.get(node, -1)), default=NO_MATCH)
+        moves = [(node, edits + 1) for node, edits in reach]
+        for node, edits in reach:
+            moves += [(child, edits + (child[-1] != chr(symbol))) for child in self._children[node]]
+        reached = self._reach(moves)
+        if any(edits == 0 and node in self._stems for node, edits in reached):
+            return _DEAD, 1
+        return reached, NO_MATCH
+
+    def _reach(self, moves: Iterable[tuple[str, int]]) -> Reach:
+        """The nodes of these moves and those reached from them by skipping letters, as far as budgets allow."""
         reached: dict[str, int] = {}
 
         def arrive(node: str, edits: int) -> None:
@@ -72,12 +83,6 @@ class LexiconMatcher:
                 for skipped in self._children[node]:
                     arrive(skipped, edits + 1)
 
-        for node, edits in reach:
-            arrive(node, edits + 1)
-            for child in self._children[node]:
-                differs = child[-1] != chr(symbol)
-                if node or not differs:
-                    arrive(child, edits + differs)
-        if any(edits == 0 and node in self._stems for node, edits in reached.items()):
-            return _DEAD, 1
-        return tuple(sorted(reached.items())), NO_MATCH
+        for move in moves:
+            arrive(*move)
+        return tuple(sorted(reached.items()))

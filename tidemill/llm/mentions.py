@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -10,7 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tidemill.llm.lexicon import NO_MATCH, LexiconMatcher
+from tidemill.llm.arrays import offsets_of, ranges
+from tidemill.llm.lexicon import NO_MATCH, STEM_MARK, LexiconMatcher, allowed_edits
 from tidemill.llm.words import Words
 
 _QUOTATION_MARKS = re.compile("|".join('"“”„«»').encode())
@@ -58,6 +60,9 @@ class Mentions(NamedTuple):
 class MentionFinder:
     def __init__(self, lexicon: Lexicon, context: Context):
         self._matcher = LexiconMatcher(lexicon.terms)
+        whole_terms = [term for term in lexicon.terms if not term.endswith(STEM_MARK)]
+        self._whole_matcher = LexiconMatcher(whole_terms)
+        self._most_marks = max(map(allowed_edits, whole_terms), default=0)
         self._harmless = frozenset(lexicon.harmless)
         self._context = context
 
@@ -65,11 +70,20 @@ class MentionFinder:
         lowered = Words.verbatim(pc.utf8_lower(texts))
         words = lowered.without_punctuation()
         indices, vocabulary = words.vocabulary()
-        distances = self._matcher.distances(vocabulary)
-        similar = np.flatnonzero(distances > 0)
-        distances[similar[[word in self._harmless for word in vocabulary.take(similar).to_pylist()]]] = NO_MATCH
-        places = np.flatnonzero((distances != NO_MATCH)[indices])
-        rows, edits, context = words.rows[places], distances[indices[places]], self._context
+        distances = self._distances(self._matcher, vocabulary)[indices]
+        spelt, spellings = indices.copy(), [vocabulary]
+        taken = distances != NO_MATCH
+        # Each mark within a word costs an edit. A word that is a mention by itself is not part of a second one.
+        for marks, (firsts, joined) in enumerate(_punctuated(lowered, words, self._most_marks), start=1):
+            found = self._distances(self._whole_matcher, joined)
+            for number in np.flatnonzero(found != NO_MATCH):
+                first = firsts[number]
+                if not taken[first : first + marks + 1].any():
+                    taken[first : first + marks + 1] = True
+                    distances[first], spelt[first] = found[number], sum(map(len, spellings)) + number
+            spellings.append(joined)
+        places = np.flatnonzero(distances != NO_MATCH)
+        rows, edits, context = words.rows[places], distances[places], self._context
 
         def within_text(steps: np.ndarray) -> np.ndarray:
             return np.clip(places[:, None] + steps, words.offsets[rows, None], words.offsets[rows + 1, None] - 1)
@@ -89,7 +103,24 @@ class MentionFinder:
         quoted = _is_quoted(lowered, words.starts[places], *reach)
         weights = context.per_edit**edits * np.where(has_cue(context.reporting_cues), context.reported, 1)
         weights *= np.where(quoted, context.quoted, np.where(has_cue(context.address_cues), context.addressed, 1))
-        return Mentions(words.counts, rows, vocabulary.take(indices[places]), edits, weights)
+        return Mentions(words.counts, rows, pa.concat_arrays(spellings).take(spelt[places]), edits, weights)
+
+    def _distances(self, matcher: LexiconMatcher, spellings: pa.Array) -> np.ndarray:
+        distances = matcher.distances(spellings)
+        similar = np.flatnonzero(distances > 0)
+        distances[similar[[word in self._harmless for word in spellings.take(similar).to_pylist()]]] = NO_MATCH
+        return distances
+
+
+def _punctuated(texts: Words, words: Words, most_joints: int) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """For one joint, two and so on, the runs of ``words`` that only punctuation parts: first word and spelling."""
+    within = np.searchsorted(texts.starts, words.starts, side="right")
+    for joints in range(1, most_joints + 1):
+        firsts = np.flatnonzero(within[joints:] == within[:-joints])
+        lengths = words.ends[firsts + joints] - words.starts[firsts]
+        letters = np.frombuffer(texts.data, np.uint8)[ranges(words.starts[firsts], lengths)]
+        buffers = [None, pa.py_buffer(offsets_of(lengths)), pa.py_buffer(letters)]
+        yield firsts, pa.Array.from_buffers(pa.large_string(), len(firsts), buffers)
 
 
 def _is_quoted(texts: Words, places: np.ndarray, earliest: np.ndarray, latest: np.ndarray) -> np.ndarray:
