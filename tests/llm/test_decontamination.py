@@ -97,10 +97,25 @@ def test_verbatim_runs_of_common_words_are_found_among_rare_ones(spark):
     assert_same_rows(leaks, [(doc_id, doc_id % len(runs)) for doc_id in range(len(texts))])
 
 
+def test_every_passage_of_a_large_corpus_shapes_the_space(spark):
+    # Made up for the test: 200,000 passages of filler, and 40 short texts that alone decide the leading direction.
+    counts = np.array([(n % 7, n % 5, 1 + n % 3) for n in range(40)])
+    texts = ["red " * red + "green " * green + "blue " * blue for red, green, blue in counts.tolist()]
+    rows = list(enumerate(texts + ["x " * 16 * 1_001] * 200))
+    corpus = Corpus.of(texts_of(frame(spark, rows)))
+    hashes = Words.folded(pa.array(["red green blue"])).hashes
+    index = build_index(corpus, np.split(hashes, 3), rank=1)
+
+    buckets = hashes % np.uint64(len(corpus.idf) - 1)
+    vectors = counts * corpus.idf[buckets]
+    leading = np.linalg.svd(vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).Vh[0]
+    assert np.allclose(abs(index.basis[index.weights.columns[buckets], 0]), abs(leading), atol=1e-3)
+
+
 def test_a_truncated_space_finds_what_exact_cosines_find(spark):
     items = [prose(f"item {number}", 15 + number % 45) for number in range(256)]
     texts = [" ".join(prose(number, number % 50) + item + prose(-number, 20)) for number, item in enumerate(items[::2])]
-    corpus = Corpus.of(texts_of(frame(spark, list(enumerate(texts)))), max_passages=300)
+    corpus = Corpus.of(texts_of(frame(spark, list(enumerate(texts)))))
     queries = [Words.folded(pa.array([" ".join(item)])).hashes for item in items]
     passages = Passages.of(Words.folded(pa.array(texts)))
 

@@ -27,7 +27,7 @@ from tidemill.llm.documents import attach, keyed_texts, without
 from tidemill.llm.latent_space import MAX_QUERY_WORDS, PASSAGE_WORDS, Corpus, LatentIndex, Passages, build_index
 from tidemill.llm.run_index import RunIndex
 from tidemill.llm.words import Words
-from tidemill.plans.lineage import settle
+from tidemill.plans.lineage import settle, settled
 
 # A latent space tells apart about this many sections per dimension. A section has about this many bytes at most.
 _SECTIONS_PER_DIMENSION = 2
@@ -38,14 +38,13 @@ _LEAKS = "doc_id long, row_key long, item_id long, overlap double"
 
 @dataclass(frozen=True)
 class Search:
-    """The latent space: its ``rank``, the passages it is fitted on, and the cosine that makes a candidate.
+    """The latent space: its ``rank``, and the cosine that makes a candidate.
 
     A benchmark with more than twice ``rank`` items is searched for in blocks, each with its own space. One pass over
     the corpus serves ``blocks_per_pass`` of them. That bounds what is broadcast: about 12 MB a block by default.
     """
 
     rank: int = 128
-    fit_passages: int = 50_000
     min_cosine: float = 0.25
     blocks_per_pass: int = 16
 
@@ -100,6 +99,7 @@ class _Block(NamedTuple):
     latent: LatentIndex
 
 
+@settled
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, search: Search = Search(), evidence: Evidence = Evidence()
 ) -> DataFrame:
@@ -109,7 +109,7 @@ def find_leaks(
     texts hold nothing and are found nowhere. Repeated rows on either side give one row; equal items are all reported.
     """
     texts = keyed_texts(documents)
-    corpus = Corpus.of(texts, search.fit_passages)
+    corpus = Corpus.of(texts)
     found = [documents.sparkSession.createDataFrame([], _LEAKS).limit(0)]
     for tables in _items_per_pass(benchmark, search):
         blocks = [

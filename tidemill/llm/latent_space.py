@@ -2,9 +2,9 @@
 
 A passage is a window of 32 words, and one starts every 16. Words are hashed into buckets and weighted by TF-IDF, with
 frequencies counted over the whole corpus. The space is spanned by the leading right singular vectors of a matrix that
-stacks corpus passages and queries with equal total weight. They are found by a randomised SVD (Halko, Martinsson and
-Tropp 2011) whose products with that matrix run on the cluster. Words that no query holds cannot add to a similarity,
-so they get no column and count only in a passage's length.
+stacks all corpus passages and the queries with equal total weight. They are found by a randomised SVD (Halko,
+Martinsson and Tropp 2011) whose products with that matrix run on the cluster. Words that no query holds cannot add to a
+similarity, so they get no column and count only in a passage's length.
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.arrays import offsets_of, ranges, row_numbers
-from tidemill.llm.batches import PerWorker, sum_over_batches
+from tidemill.llm.batches import Columns, PerWorker, map_batches, sum_over_batches
 from tidemill.llm.words import Words
 from tidemill.plans.lineage import settle
+from tidemill.session import using_settings
 
 STRIDE = 16
 PASSAGE_WORDS = 2 * STRIDE
@@ -31,6 +32,8 @@ _PADDING = _BUCKETS
 _OVERSAMPLING = 16
 _POWER_STEPS = 2
 _ROWS_AT_ONCE = 512
+# A stored row holds a whole batch, so the reader must not buffer its usual thousands.
+_READ_FEW_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": 8}
 
 
 @dataclass(frozen=True)
@@ -75,17 +78,21 @@ class TfIdf:
         earlier = places - np.maximum.accumulate(np.where(np.diff(ordered, prepend=-1) != 0, places, 0), axis=1)
         return np.sqrt((self.idf[ordered] ** 2 * (2 * earlier + 1)).sum(axis=1)) + 1e-9
 
-    def gram_product(self, buckets: np.ndarray, factor: np.ndarray) -> np.ndarray:
-        """AᵀA times ``factor``, where A has the unit TF-IDF vector of each row of buckets."""
-        product = np.zeros(factor.shape)
-        for start in range(0, len(buckets), _ROWS_AT_ONCE):
-            part = buckets[start : start + _ROWS_AT_ONCE]
-            used, local = np.unique(self.columns[part], return_inverse=True)
-            dense = np.zeros((len(part), len(used)))
-            np.add.at(dense, (np.arange(len(part))[:, None], local), self.idf[part] / self.norms(part)[:, None])
-            dense[:, used == 0] = 0
-            product[used] += dense.T @ (dense @ factor[used])
-        return product
+    def gram_product(self, blocks: np.ndarray, scales: np.ndarray, factor: np.ndarray) -> np.ndarray:
+        """AᵀA times ``factor``. Row ``i`` of A is the TF-IDF vector of blocks ``i`` and ``i + 1`` times its scale."""
+        columns = self.columns[blocks]
+        places = np.flatnonzero(columns)
+        rows, columns = places // blocks.shape[1], columns.ravel()[places]
+        idf = np.zeros((len(factor), 1), factor.dtype)
+        idf[columns, 0] = self.idf[blocks.ravel()[places]]
+
+        halves = _sums(factor * idf, columns, np.bincount(rows, minlength=len(blocks)))
+        image = halves[:-1] + halves[1:]
+        image *= scales[:, None] ** 2
+        np.add(image[:-1], image[1:], out=halves[1:-1])
+        halves[0], halves[-1] = image[0], image[-1]
+        by_column = np.sort(columns.astype(np.int64) << 32 | rows) & 0xFFFFFFFF
+        return _sums(halves, by_column, np.bincount(columns, minlength=len(factor))) * idf
 
     def project(self, buckets: np.ndarray, basis: np.ndarray) -> np.ndarray:
         """The latent coordinates of the TF-IDF vector of each row of buckets."""
@@ -117,15 +124,18 @@ class LatentIndex:
 
 @dataclass(frozen=True)
 class Corpus:
-    """What an index needs of the corpus: the ``idf`` of each bucket, and a stored ``sample`` of texts to factorise."""
+    """What an index needs of the corpus: the ``idf`` of each bucket, and all its passages, ``size`` in number.
+
+    A ``stored`` row has the ``blocks`` of a batch, and the ``scales`` that give its passages unit length.
+    """
 
     idf: np.ndarray
-    sample: DataFrame
-    sample_passages: float
+    stored: DataFrame
+    size: int
 
     @classmethod
-    def of(cls, texts: DataFrame, max_passages: int) -> Corpus:
-        """Count over all ``texts``, and draw by hash whole texts with about ``max_passages`` passages in all."""
+    def of(cls, texts: DataFrame) -> Corpus:
+        """Count over all ``texts``, and store their passages so that no product has to split them into words again."""
 
         def count(totals: np.ndarray, batch: pa.RecordBatch) -> None:
             blocks = np.sort(Passages.of(Words.folded(batch["text"])).blocks, axis=1)
@@ -136,8 +146,16 @@ class Corpus:
         passages = max(frequencies[_PADDING], 1)
         idf = np.log((passages + 2) / (frequencies + 1)).astype(np.float32)
         idf[_PADDING] = 0
-        drawn = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) < 2**40 * max_passages / float(passages)
-        return cls(idf, settle(texts.where(drawn).select("text").distinct()), min(passages, max_passages))
+        shared = PerWorker.of(texts.sparkSession, TfIdf(idf, np.zeros(0, np.int32)))
+
+        def encode(batch: pa.RecordBatch) -> Columns:
+            own = Passages.of(Words.folded(batch["text"]))
+            scales = np.zeros(len(own.blocks) - 1, np.float32)
+            scales[own.firsts] = 1 / shared.get().norms(own.buckets())
+            return {"blocks": [own.blocks.tobytes()], "scales": [scales.tobytes()], "size": [len(own.firsts)]}
+
+        stored = settle(map_batches(texts.select("text"), encode, "blocks binary, scales binary, size long"))
+        return cls(idf, stored, stored.agg(F.sum("size")).first()[0] or 0)
 
 
 def build_index(corpus: Corpus, queries: Sequence[np.ndarray], rank: int) -> LatentIndex:
@@ -160,16 +178,45 @@ def _buckets(hashes: np.ndarray) -> np.ndarray:
     return hashes & np.uint64(_BUCKETS - 1)
 
 
+def _sums(matrix: np.ndarray, chosen: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The sums of the ``chosen`` rows, in consecutive groups of these sizes. Large groups are summed in parts."""
+    starts = offsets_of(counts)[:-1]
+    if counts.max() <= STRIDE:
+        return _short_sums(matrix, chosen, starts, counts)
+    parts = -(-counts // STRIDE)
+    skipped = ranges(np.zeros_like(parts), parts) * STRIDE
+    sizes = np.minimum(np.repeat(counts, parts) - skipped, STRIDE)
+    return _sums(_short_sums(matrix, chosen, np.repeat(starts, parts) + skipped, sizes), np.arange(len(sizes)), parts)
+
+
+def _short_sums(matrix: np.ndarray, chosen: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    sums = np.zeros((len(counts), matrix.shape[1]), matrix.dtype)
+    for count in range(1, counts.max() + 1):
+        groups, ones, step = np.flatnonzero(counts == count), np.ones(count, matrix.dtype), 2 * _ROWS_AT_ONCE // count
+        members = chosen[starts[groups, None] + np.arange(count)]
+        for first in range(0, len(groups), step):
+            terms = matrix.take(members[first : first + step], axis=0)
+            sums[groups[first : first + step]] = ones @ terms if count > 1 else terms[:, 0]
+    return sums
+
+
 def _singular_vectors(corpus: Corpus, weights: TfIdf, queries: np.ndarray, rank: int) -> np.ndarray:
+    spark, query_blocks = corpus.stored.sparkSession, queries.reshape(2 * len(queries), -1)
+    query_scales = np.zeros(len(query_blocks) - 1)
+    query_scales[::2] = 1 / weights.norms(queries)
+
     def times_gram(factor: np.ndarray) -> np.ndarray:
-        shared = PerWorker.of(corpus.sample.sparkSession, (weights, factor.astype(np.float32)))
+        shared = PerWorker.of(spark, (weights, factor.astype(np.float32, order="C")))
 
         def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
             tf_idf, matrix = shared.get()
-            total += tf_idf.gram_product(Passages.of(Words.folded(batch["text"])).buckets(), matrix)
+            for blocks, scales in zip(batch["blocks"], batch["scales"], strict=True):
+                buckets = np.frombuffer(blocks.as_buffer(), np.int32).reshape(-1, STRIDE)
+                total += tf_idf.gram_product(buckets, np.frombuffer(scales.as_buffer(), np.float32), matrix)
 
-        of_corpus = sum_over_batches(corpus.sample, add, factor.shape) / corpus.sample_passages
-        return of_corpus + weights.gram_product(queries, factor) / len(queries)
+        with using_settings(spark, _READ_FEW_ROWS):
+            of_corpus = sum_over_batches(corpus.stored, add, factor.shape) / max(corpus.size, 1)
+        return of_corpus + weights.gram_product(query_blocks, query_scales, factor) / len(queries)
 
     height = weights.columns.max() + 1
     image = np.random.default_rng(0).standard_normal((height, min(rank + _OVERSAMPLING, height)))
