@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -7,8 +9,10 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, ascii_lower, edited, frame, prose, runs_of, sample_rows, sentence, words_of
 from tests.support import assert_same_rows
+from tidemill.llm import stretch_blocks
 from tidemill.llm.arrays import mix, offsets_of
-from tidemill.llm.compact_windows import Places, compact_windows
+from tidemill.llm.compact_windows import Places, Repeats, compact_windows
+from tidemill.llm.excerpts import TOKEN, Excerpts
 from tidemill.llm.repeated_passages import cut_repeats, find_repeats
 
 
@@ -27,6 +31,67 @@ def seen_before(rows, length):
     return covered
 
 
+def plain_passages(own, other, repeats, shared=None):
+    """The similar passages of one pair, by sets and recursion."""
+    shared = [place for place, token in enumerate(own) if token in other] if shared is None else shared
+    if len(other) < repeats.width or not shared or shared[-1] - shared[0] + 1 < repeats.width:
+        return []
+    mates, gaps = [other.index(own[place]) for place in shared], [1, *np.diff(shared)]
+    passage, source = own[shared[0] : shared[-1] + 1], other[min(mates) : max(mates) + 1]
+    dense = max(gaps) <= repeats.width and min(len(shared), len(source)) >= repeats.threshold * len(passage)
+    if dense and len({*passage} & {*source}) / len({*passage, *source}) >= repeats.threshold:
+        return [(shared[0], shared[-1] + 1)]
+    if max(gaps) > 1:
+        widest = [place for place, gap in enumerate(gaps) if gap == max(gaps)]
+        cut = widest[len(widest) // 2]
+        return plain_passages(own, other, repeats, shared[:cut]) + plain_passages(own, other, repeats, shared[cut:])
+    verbatim = [run in runs_of(other, repeats.width) for run in runs_of(passage, repeats.width)]
+    edges = np.flatnonzero(np.diff([False, *verbatim, False])).reshape(-1, 2) + shared[0]
+    return [(start, end + repeats.width - 1) for start, end in edges.tolist()]
+
+
+@given(
+    st.lists(st.lists(st.integers(0, 11), max_size=40), min_size=1, max_size=5),
+    st.integers(1, 6),
+    st.sampled_from([0.5, 0.8, 1.0]),
+)
+@settings(deadline=None, max_examples=500)
+def test_pairs_compared_together_give_the_passages_of_each_alone(texts, width, threshold):
+    repeats = Repeats(min_words=width, threshold=threshold, shingle_words=1)
+    own, other = np.divmod(np.arange(len(texts) ** 2), len(texts))
+    excerpts = Excerpts([np.array(text, TOKEN).tobytes() for text in texts], repeats)
+    found = [tuple(row) for table in excerpts.similar_passages(own, other) for row in table.tolist()]
+    assert sorted(found) == [
+        (pair, *span)
+        for pair in range(len(own))
+        for span in plain_passages(texts[own[pair]], texts[other[pair]], repeats)
+    ]
+
+
+@pytest.mark.parametrize(("block_tokens", "most_rows"), [(10_000, 200), (1_000, 1_200)])
+def test_near_copies_meet_all_earlier_ones_without_a_row_per_pair(spark, monkeypatch, block_tokens, most_rows):
+    # Made up for the test: 80 copies of one stretch, each with three places spoilt, which make 3,160 pairs.
+    monkeypatch.setattr(stretch_blocks, "BLOCK_TOKENS", block_tokens)
+    draw, texts = random.Random(1), [list(range(70)) for _ in range(80)]
+    for text in texts:
+        for place in draw.sample(range(67), 3):
+            text[place : place + 3] = draw.sample(range(100, 2**32), 3)
+    rows = [(n, n, n, 0, 70, np.array(text, TOKEN).tobytes()) for n, text in enumerate(texts)]
+    schema = "stretch long, doc_id long, row_key long, start long, end long, tokens binary"
+    stretches = spark.createDataFrame(rows, schema)
+    probes = stretches.selectExpr("stretch", "end AS size", "7L AS company")
+    holders = stretches.selectExpr("stretch", "doc_id", "7L AS company", "0L AS first_id")
+    expected = {
+        (n, *span): source
+        for n, text in enumerate(texts)
+        for source in reversed(range(n))
+        for span in plain_passages(text, texts[source], Repeats())
+    }
+    found = stretch_blocks.compare_in_blocks(probes, holders, stretches, Repeats())
+    assert_same_rows(found.drop("row_key"), [(*span, source) for span, source in expected.items()])
+    assert sum(side.count() for side in stretch_blocks.tiles_of(probes, holders, stretches)) <= most_rows
+
+
 @given(st.lists(st.lists(st.integers(0, 9), max_size=40), min_size=1, max_size=4), st.integers(1, 8))
 @settings(deadline=None)
 def test_windows_give_every_subsequence_its_min_hash_once(texts, width):

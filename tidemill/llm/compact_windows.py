@@ -7,22 +7,12 @@ subsequences. Subtrees shorter than a passage are never built, which leaves abou
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from tidemill.llm.arrays import (
-    GOLDEN,
-    component_roots,
-    coverage,
-    mix,
-    offsets_of,
-    ranges,
-    sorted_distinct,
-    window_hashes,
-)
+from tidemill.llm.arrays import GOLDEN, component_roots, mix, ranges
 
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 # Multiplying by an odd number permutes positions, so equal tokens tie in no regular order and trees stay shallow.
@@ -119,47 +109,15 @@ def agreeing_regions(pairs: np.ndarray, own: Places, other: Places, repeats: Rep
     return np.column_stack((chosen, *bounds[0], *bounds[1]))
 
 
-def crowded_stretches(shared: Places, crowded: Places, repeats: Repeats) -> np.ndarray:
-    """Start and end of the runs of a text's ``shared`` windows that have enough to agree on, and a ``crowded`` one."""
-    depth, crowding = (coverage(own.first, own.last + 1, shared.last.max() + 1) for own in (shared, crowded))
-    runs = _runs(depth > 0)
-    agreeing, hidden = (np.diff(offsets_of(marks)[runs])[:, 0] for marks in (depth >= repeats.min_agreeing, crowding))
-    return runs[(agreeing > 0) & (hidden > 0)] + (0, repeats.width - 1)
-
-
-def similar_passages(own: np.ndarray, other: np.ndarray, repeats: Repeats) -> Iterator[tuple[int, int]]:
-    """Start and end of the passages of ``own`` that repeat one of ``other``, by exact Jaccard similarity.
-
-    The search begins with everything between the first and the last shared token. What is not similar enough is split
-    at its widest gap, so a verbatim run is never cut.
-    """
-    if len(other) < repeats.width:
-        return
-    order = np.argsort(other, kind="stable")
-    mates = order[np.minimum(np.searchsorted(other, own, sorter=order), len(other) - 1)]
-    pending = [np.flatnonzero(other[mates] == own)]
-    while pending:
-        shared = pending.pop()
-        if len(shared) == 0 or shared[-1] - shared[0] + 1 < repeats.width:
-            continue
-        start, end, gaps = shared[0], shared[-1] + 1, np.diff(shared, prepend=shared[0] - 1)
-        passage, source = own[start:end], other[mates[shared].min() : mates[shared].max() + 1]
-        dense = gaps.max() <= repeats.width and min(len(shared), len(source)) >= repeats.threshold * len(passage)
-        if dense and _jaccard(passage, source) >= repeats.threshold:
-            yield start, end
-        elif gaps.max() > 1:
-            widest = np.flatnonzero(gaps == gaps.max())
-            pending += np.split(shared, [widest[len(widest) // 2]])
-        else:
-            verbatim = np.isin(window_hashes(passage, repeats.width), window_hashes(other, repeats.width))
-            yield from map(tuple, _runs(verbatim) + (start, start + repeats.width - 1))
-
-
-def _jaccard(left: np.ndarray, right: np.ndarray) -> float:
-    left, right = sorted_distinct(left), sorted_distinct(right)
-    union = len(sorted_distinct(np.concatenate((left, right))))
-    return (len(left) + len(right) - union) / union
-
-
-def _runs(marks: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.diff(marks, prepend=False, append=False)).reshape(-1, 2)
+def crowded_stretches(
+    rows: np.ndarray, shared: Places, crowded_rows: np.ndarray, crowded: Places, repeats: Repeats
+) -> np.ndarray:
+    """Row, start and end of the runs of ``shared`` windows that have enough to agree on, and a ``crowded`` one."""
+    firsts, ends = np.sort(rows << 32 | shared.first), np.sort(rows << 32 | shared.last + 1)
+    opens = np.flatnonzero(firsts > np.append(-1, ends)[:-1])
+    starts, stops = firsts[opens], ends[np.append(opens, len(ends))[1:] - 1]
+    depth = np.arange(len(firsts)) + 1 - np.searchsorted(ends, firsts, side="right")
+    marks = firsts[depth >= repeats.min_agreeing], crowded_rows << 32 | crowded.first
+    chosen = np.intersect1d(*(np.searchsorted(starts, places, side="right") - 1 for places in marks))
+    texts, origins = np.divmod(starts[chosen], 1 << 32)
+    return np.column_stack((texts, origins, origins + (stops - starts)[chosen] + repeats.width - 1))

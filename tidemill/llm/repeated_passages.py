@@ -22,26 +22,19 @@ from pyspark.sql import functions as F
 from tidemill.functions.columns import record
 from tidemill.llm.arrays import flat_values, offsets_of, ranges, row_numbers, run_starts, window_hashes
 from tidemill.llm.batches import Columns, map_batches
-from tidemill.llm.compact_windows import (
-    Places,
-    Repeats,
-    agreeing_regions,
-    compact_windows,
-    crowded_stretches,
-    similar_passages,
-)
+from tidemill.llm.compact_windows import Places, Repeats, agreeing_regions, compact_windows, crowded_stretches
 from tidemill.llm.documents import among, attach, keyed_texts
+from tidemill.llm.excerpts import TOKEN, Excerpts
+from tidemill.llm.stretch_blocks import compare_in_blocks
 from tidemill.llm.stretch_index import StretchIndex
 from tidemill.llm.words import Words
 from tidemill.plans.lineage import settle, settled
 
 EARLIEST_WINDOWS = 3
 
-# The holders of a probe that successive passes try. The first settles popular passages, and the last tries them all.
-_HOLDERS_PER_PASS = 8, None
+# So many holders of a probe are tried first, which settles popular passages. What stays open then meets them all.
+_EARLIEST_HOLDERS = 8
 
-# Within one pair of texts, 32 bits tell shingles apart.
-_TOKEN = np.dtype("<u4")
 _REGION = ("doc_id", "start", "end", "source_id", "source_start", "source_end")
 _SPANS = "spans array<struct<start:long,end:long,source_id:long>>"
 
@@ -55,7 +48,7 @@ def find_repeats(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFram
     Rows with a null id, and null, empty or short texts, take no part. Spans may overlap.
     """
     texts = keyed_texts(documents).where(F.col("doc_id").isNotNull())
-    regions = settle(_regions(_collisions(texts, repeats), repeats))
+    regions = _regions(texts, repeats)
     involved = regions.select(F.explode(F.array_compact(F.array("doc_id", "source_id"))).alias("doc_id")).distinct()
     tokens = settle(_tokens(among(texts, settle(involved)), repeats).distinct())
 
@@ -118,7 +111,8 @@ def _collisions(texts: DataFrame, repeats: Repeats) -> DataFrame:
     return per_document.agg(*gathered, F.collect_set("place").alias("shared"))
 
 
-def _regions(collisions: DataFrame, repeats: Repeats) -> DataFrame:
+@settled
+def _regions(texts: DataFrame, repeats: Repeats) -> DataFrame:
     """Token ranges to compare with a range of a source, and, without a source, those to search in full."""
 
     def join_intervals(batch: pa.RecordBatch) -> Columns:
@@ -131,35 +125,32 @@ def _regions(collisions: DataFrame, repeats: Repeats) -> DataFrame:
         found = [(ids[rows[at]], start, end, sources[at], *there) for at, start, end, *there in agreeing.tolist()]
 
         lists = (flat_values(batch[name]) for name in ("shared", "crowded"))
-        places = (np.split(packed.to_numpy(), offsets[1:-1]) for packed, offsets in lists)
-        for doc_id, shared, crowded in zip(ids, *places, strict=True):
-            if len(crowded) and len(shared) >= repeats.min_agreeing:
-                stretches = crowded_stretches(Places.unpack(shared), Places.unpack(crowded), repeats).tolist()
-                found += [(doc_id, start, end, None, None, None) for start, end in stretches]
+        shared, crowded = ((row_numbers(offsets), Places.unpack(packed.to_numpy())) for packed, offsets in lists)
+        stretches = crowded_stretches(*shared, *crowded, repeats).tolist()
+        found += [(ids[row], start, end, None, None, None) for row, start, end in stretches]
         return {name: [region[column] for region in found] for column, name in enumerate(_REGION)}
 
-    return map_batches(collisions, join_intervals, ", ".join(f"{name} long" for name in _REGION))
+    return map_batches(_collisions(texts, repeats), join_intervals, ", ".join(f"{name} long" for name in _REGION))
 
 
 def _tokens(texts: DataFrame, repeats: Repeats) -> DataFrame:
     def tokenize(batch: pa.RecordBatch) -> Columns:
         tokens, offsets = Words.ascii_lower(batch["text"]).shingles(repeats.shingle_words)
-        return {"tokens": [own.tobytes() for own in np.split(tokens.astype(_TOKEN), offsets[1:-1])]}
+        return {"tokens": [own.tobytes() for own in np.split(tokens.astype(TOKEN), offsets[1:-1])]}
 
     return map_batches(texts, tokenize, "doc_id long, row_key long, tokens binary")
 
 
 def _excerpt(start: str, end: str) -> Column:
-    size = _TOKEN.itemsize
+    size = TOKEN.itemsize
     return F.col("tokens").substr(F.col(start) * size + 1, (F.col(end) - F.col(start)) * size)
 
 
 def _verify(pairs: DataFrame, repeats: Repeats) -> DataFrame:
     def verify(batch: pa.RecordBatch) -> Columns:
-        sides = ([np.frombuffer(tokens, _TOKEN) for tokens in batch[side].to_pylist()] for side in ("own", "tokens"))
-        compared = enumerate(zip(*sides, strict=True))
-        passages = [(row, *span) for row, (own, other) in compared for span in similar_passages(own, other, repeats)]
-        rows, starts, ends = np.array(passages, np.int64).reshape(-1, 3).T
+        sides = pa.concat_arrays([batch["own"], batch["tokens"]]).dictionary_encode()
+        found = Excerpts(sides.dictionary.to_pylist(), repeats).similar_passages(*np.split(sides.indices.to_numpy(), 2))
+        rows, starts, ends = np.vstack([np.empty((0, 3), np.int64), *found]).T
         origins = batch["start"].to_numpy()[rows]
         copied = {name: batch[name].take(rows) for name in ("doc_id", "row_key", "source_id")}
         return copied | {"start": origins + starts, "end": origins + ends}
@@ -170,7 +161,7 @@ def _verify(pairs: DataFrame, repeats: Repeats) -> DataFrame:
 def _collapsed(excerpts: DataFrame, repeats: Repeats) -> tuple[DataFrame, DataFrame]:
     """The first of identical stretches, with a key ``stretch``, and those of later documents as repeats of it."""
     # Rows with one id share their ranges, which may reach beyond the shorter text.
-    length = F.floor(F.length("tokens") / _TOKEN.itemsize)
+    length = F.floor(F.length("tokens") / TOKEN.itemsize)
     stretches = excerpts.where(length >= repeats.width).select("doc_id", "row_key", "start", "tokens")
     stretches = stretches.withColumns({"end": F.col("start") + length, "fingerprint": F.xxhash64("tokens")})
     firsts = settle(stretches.groupBy("fingerprint").agg(F.min("doc_id").alias("source_id")))
@@ -181,15 +172,21 @@ def _collapsed(excerpts: DataFrame, repeats: Repeats) -> tuple[DataFrame, DataFr
 
 def _with_reworded(found: DataFrame, texts: DataFrame, stretches: DataFrame, repeats: Repeats) -> DataFrame:
     """Add the repeats among distinct stretches that cut more words than those found so far."""
-    index, pending = StretchIndex.of(texts, stretches, repeats), stretches
-    for earliest in _HOLDERS_PER_PASS:
-        pending = settle(index.probes(settle(pending.select("stretch").distinct()), found))
-        if pending.isEmpty():
-            break
-        similar = _verify(index.pairs(pending, stretches, earliest), repeats)
-        spans = similar.groupBy("doc_id", "row_key", "start", "end").agg(F.min("source_id").alias("source_id"))
-        found = found.unionByName(settle(spans))
-    return found
+    index = StretchIndex.of(texts, stretches, found, repeats)
+    probes = settle(index.probes(found))
+    if probes.isEmpty():
+        return found
+    holders = settle(index.holders(probes))
+    arrival = F.row_number().over(Window.partitionBy("company").orderBy("doc_id", "stretch"))
+    earliest = holders.withColumn("arrival", arrival).where(F.col("arrival") <= _EARLIEST_HOLDERS)
+    found = found.unionByName(compare_in_blocks(probes, earliest, stretches, repeats))
+
+    # Further cuts only ever take probes away, so the holders of those that remain are known.
+    probes = settle(index.only(settle(probes.select("stretch").distinct())).probes(found))
+    if probes.isEmpty():
+        return found
+    holders = among(holders, settle(probes.select("company").distinct()))
+    return found.unionByName(compare_in_blocks(probes, holders, stretches, repeats))
 
 
 def _verbatim(stretches: DataFrame, repeats: Repeats) -> DataFrame:
@@ -197,9 +194,9 @@ def _verbatim(stretches: DataFrame, repeats: Repeats) -> DataFrame:
 
     def fingerprint(batch: pa.RecordBatch) -> Columns:
         excerpts = batch["tokens"].to_pylist()
-        lengths = np.array([len(tokens) // _TOKEN.itemsize for tokens in excerpts])
+        lengths = np.array([len(tokens) // TOKEN.itemsize for tokens in excerpts])
         counts = np.maximum(lengths - repeats.width + 1, 0)
-        prints = window_hashes(np.frombuffer(b"".join(excerpts), _TOKEN), repeats.width).view(np.int64)
+        prints = window_hashes(np.frombuffer(b"".join(excerpts), TOKEN), repeats.width).view(np.int64)
         copied = {name: np.repeat(batch[name].to_numpy(), counts) for name in ("doc_id", "row_key")}
         starts = ranges(batch["start"].to_numpy(), counts)
         return copied | {"start": starts, "fingerprint": prints[ranges(offsets_of(lengths)[:-1], counts)]}

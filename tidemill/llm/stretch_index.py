@@ -7,11 +7,11 @@ add to the cuts then holds a probe, and a popular passage that is already cut ma
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.arrays import coverage, flat_values, offsets_of, ranges, sorted_distinct
@@ -20,36 +20,43 @@ from tidemill.llm.compact_windows import Repeats
 from tidemill.llm.documents import among, matching
 from tidemill.llm.words import Words
 from tidemill.plans.lineage import settle
-from tidemill.plans.tiles import tiled_join
 
 _SHINGLE = np.dtype("<i8")
 
 
 @dataclass(frozen=True)
 class StretchIndex:
-    """Stored ``stretches`` with their shingles, the shingles ``shared`` by documents, and those ``seen`` earlier."""
+    """Stored ``stretches`` with their shingles, and the shingles ``shared`` by documents.
+
+    The ``uncut`` stretches, which have words left to lose, also list their shingles that were ``seen`` earlier.
+    """
 
     stretches: DataFrame
     shared: DataFrame
-    seen: DataFrame
+    uncut: DataFrame
     repeats: Repeats
 
     @classmethod
-    def of(cls, texts: DataFrame, bounds: DataFrame, repeats: Repeats) -> StretchIndex:
+    def of(cls, texts: DataFrame, bounds: DataFrame, found: DataFrame, repeats: Repeats) -> StretchIndex:
         """``bounds`` has per hashed key ``stretch`` its ``doc_id``, ``row_key``, ``start`` and ``end``."""
         stretches = settle(_shingled(texts, bounds, repeats))
-        holdings = _holdings(stretches)
         ids = F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
         level = F.floor(F.log2(F.count("*"))).alias("level")
         # Shingles with the same company have the same holders, so one of them can probe for all.
-        counted = holdings.groupBy("shingle").agg(*ids, level, F.bit_xor("stretch").alias("company"))
+        counted = _holdings(stretches).groupBy("shingle").agg(*ids, level, F.bit_xor("stretch").alias("company"))
         shared = settle(counted.where("first_id < last_id").drop("last_id"))
-        later = holdings.join(shared.hint("shuffle_hash"), "shingle").where("first_id < doc_id")
+        keys = settle(_with_cuts(stretches, found).where(_has_uncut_words(repeats)).select("stretch"))
+        uncut = among(stretches, keys)
+        later = _holdings(uncut).join(shared.hint("shuffle_hash"), "shingle").where("first_id < doc_id")
         seen = later.groupBy("stretch").agg(F.collect_list(F.shiftleft("level", 32) + F.col("rank")).alias("seen"))
-        return cls(stretches, shared, settle(seen), repeats)
+        return cls(stretches, shared, settle(uncut.join(seen, "stretch")), repeats)
+
+    def only(self, chosen: DataFrame) -> StretchIndex:
+        """The same index, in which only the stretches with these stored keys give probes."""
+        return replace(self, uncut=among(self.uncut, chosen))
 
-    def probes(self, chosen: DataFrame, found: DataFrame) -> DataFrame:
-        """For the ``chosen`` keys, ``stretch``, ``doc_id`` and each ``shingle`` to seek beyond what was ``found``."""
+    def probes(self, found: DataFrame) -> DataFrame:
+        """Each ``stretch`` and its ``size`` with the ``company`` of each ``shingle`` to seek beyond what was found."""
         repeats = self.repeats
 
         def choose(batch: pa.RecordBatch) -> Columns:
@@ -61,38 +68,33 @@ class StretchIndex:
                 _probes_of(np.frombuffer(shingles, _SHINGLE), known, spans - start, repeats)
                 for shingles, start, known, spans in zip(*columns, strict=True)
             ]
-            return _per_shingle(batch, probes)
-
-        spans = found.groupBy("doc_id", "row_key").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
-        rows = among(self.stretches, chosen).join(among(self.seen, chosen), "stretch")
-        near = F.filter("cuts", lambda cut: (cut["start"] < F.col("end")) & (cut["end"] > F.col("start")))
-        rows = rows.join(spans, ["doc_id", "row_key"], "left").withColumn("cuts", near)
-        probes = map_batches(rows, choose, "stretch long, doc_id long, shingle long").join(self.shared, "shingle")
-        return probes.groupBy("stretch", "doc_id", "company").agg(F.min("shingle").alias("shingle")).drop("company")
-
-    def pairs(self, probes: DataFrame, excerpts: DataFrame, earliest: int | None) -> DataFrame:
-        """The stretches of stored probes, each beside the earlier ones among their ``earliest`` or all holders.
-
-        ``excerpts`` has the ``tokens`` of each stretch. A pair has its ``own`` and the ``tokens`` of its ``source_id``.
-        """
-        holders = among(_holdings(self.stretches), settle(probes.select("shingle").distinct()))
-        if earliest is not None:
-            arrival = F.row_number().over(Window.partitionBy("shingle").orderBy("doc_id", "stretch"))
-            holders = holders.withColumn("arrival", arrival).where(F.col("arrival") <= earliest)
-        holders = settle(holders.select("shingle", "stretch"))
-
-        # Similar holders share a block, in which each is one bit. So shuffles have a row per block, not per pair.
-        alike = holders.groupBy("stretch").agg(F.min("shingle").alias("least")).orderBy("least", "stretch")
-        numbered = settle(alike.select("stretch", F.monotonically_increasing_id().alias("number")))
-        seats = numbered.selectExpr("stretch", "shiftright(number, 6) AS block", "shiftleft(1L, number % 64) AS bit")
-        lists = holders.join(seats, "stretch").groupBy("shingle", "block").agg(F.bit_or("bit").alias("bits"))
-        met = tiled_join(probes, settle(lists), ["shingle"], F.lit(True))
-        wanted = settle(met.groupBy("stretch", "block").agg(F.bit_or("bits").alias("bits")))
-
-        own = wanted.join(excerpts.withColumnRenamed("tokens", "own"), "stretch")
-        others = seats.join(excerpts, "stretch").select("block", "bit", F.col("doc_id").alias("source_id"), "tokens")
-        pairs = tiled_join(own, others, ["block"], F.expr("(bits & bit) != 0 AND source_id < doc_id"))
-        return pairs.select("doc_id", "row_key", "start", "own", "source_id", "tokens")
+            return _per_shingle(batch, probes, "stretch", "size")
+
+        rows = _with_cuts(self.uncut, found).withColumn("size", F.col("end") - F.col("start"))
+        probes = map_batches(rows, choose, "stretch long, size long, shingle long")
+        probes = probes.join(self.shared.hint("shuffle_hash"), "shingle")
+        return probes.groupBy("stretch", "size", "company").agg(F.min("shingle").alias("shingle"))
+
+    def holders(self, probes: DataFrame) -> DataFrame:
+        """For each ``company`` of stored probes, its ``first_id`` and every ``stretch`` in it, with its ``doc_id``."""
+        sought = settle(probes.groupBy("company").agg(F.min("shingle").alias("shingle")).select("shingle"))
+        held = among(_holdings(self.stretches), sought).join(among(self.shared, sought), "shingle")
+        return held.select("company", "first_id", "stretch", "doc_id")
+
+
+def _with_cuts(stretches: DataFrame, found: DataFrame) -> DataFrame:
+    spans = found.groupBy("doc_id", "row_key").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
+    near = F.filter("cuts", lambda cut: (cut["start"] < F.col("end")) & (cut["end"] > F.col("start")))
+    return stretches.join(spans, ["doc_id", "row_key"], "left").withColumn("cuts", near)
+
+
+def _has_uncut_words(repeats: Repeats) -> Column:
+    tail = repeats.shingle_words - 1
+
+    def extend(reach: Column, cut: Column) -> Column:
+        return F.greatest(reach, F.when(cut["start"] <= reach, cut["end"] + tail))
+
+    return F.col("cuts").isNull() | (F.aggregate(F.sort_array("cuts"), F.col("start"), extend) < F.col("end") + tail)
 
 
 def _shingled(texts: DataFrame, bounds: DataFrame, repeats: Repeats) -> DataFrame:
@@ -116,15 +118,15 @@ def _holdings(stretches: DataFrame) -> DataFrame:
     def unnest(batch: pa.RecordBatch) -> Columns:
         held = [sorted_distinct(np.frombuffer(shingles, _SHINGLE)) for shingles in batch["shingles"].to_pylist()]
         counts = np.array([len(own) for own in held])
-        return _per_shingle(batch, held) | {"rank": ranges(np.zeros_like(counts), counts)}
+        return _per_shingle(batch, held, "stretch", "doc_id") | {"rank": ranges(np.zeros_like(counts), counts)}
 
     schema = "stretch long, doc_id long, shingle long, rank long"
     return map_batches(stretches.select("stretch", "doc_id", "shingles"), unnest, schema)
 
 
-def _per_shingle(batch: pa.RecordBatch, shingles: list[np.ndarray]) -> dict[str, np.ndarray]:
+def _per_shingle(batch: pa.RecordBatch, shingles: list[np.ndarray], *names: str) -> dict[str, np.ndarray]:
     counts = [len(own) for own in shingles]
-    copied = {name: np.repeat(batch[name].to_numpy(), counts) for name in ("stretch", "doc_id")}
+    copied = {name: np.repeat(batch[name].to_numpy(), counts) for name in names}
     return copied | {"shingle": np.concatenate(shingles)}
 
 
