@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import string
+import sys
 from functools import cache
-from itertools import pairwise
+from itertools import islice, pairwise, product
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_ROWS, frame, sample_rows, sentence
 from tests.support import assert_same_rows
+from tidemill.llm import bpe_codec
 from tidemill.llm.bpe import content_chunks, decode_documents, encode_documents
 from tidemill.llm.bpe_codec import Codec
 from tidemill.llm.documents import keyed_texts
@@ -42,6 +45,25 @@ def test_joins_are_repaired_wherever_a_text_is_cut(name, text, cuts):
     assert codec.encode_around(data, chunks) == codec.encode_whole(text)
 
 
+def test_a_large_vocabulary_leaves_no_objects_per_word():
+    codec = Codec(read_tokenizer(WORD_BPE))
+    text = " ".join(map("".join, islice(product(string.ascii_lowercase, repeat=4), 200_000))).encode()
+    before = sys.getallocatedblocks()
+    codec.encode(text)
+    assert sys.getallocatedblocks() - before < 100_000
+
+
+@pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
+@pytest.mark.parametrize("slots", [1, 1_000])
+def test_words_keep_their_own_ids_when_slots_collide_and_the_buffer_fills(monkeypatch, name, slots):
+    monkeypatch.setattr(bpe_codec, "_PACKED_BYTES", 1_000)
+    monkeypatch.setattr(bpe_codec, "_FREQUENT_WORDS", 2)
+    monkeypatch.setattr(bpe_codec, "_SLOTS", slots)
+    words = [(stem * 40)[:length] for stem in ("there", "é!", "Σq", "\U00010400") for length in range(1, 40)]
+    codec, text = Codec(read_tokenizer(name)), " ".join(f"{word} {word} {word}." for word in words + words[::-1])
+    assert codec.encode(text.encode()) == codec.encode_whole(text)
+
+
 def test_ids_and_decoded_texts_are_those_of_the_library(spark):
     rows = sample_rows() + ODD_ROWS
     encoded = encode_documents(frame(spark, rows), read_tokenizer(WORD_BPE), with_decoded=True)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import gc
 import math
+import sys
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
@@ -107,7 +109,16 @@ class PerWorker(Generic[Tool]):
         local = self._shared.value
         if "tool" not in local:
             # The tools of earlier jobs hold cycles, and should be gone before this one grows.
-            gc.collect()
+            _release_memory()
             build, arguments = cloudpickle.loads(zlib.decompress(local["recipe"]))
             local["tool"] = build(*arguments)
+            _release_memory()
         return local["tool"]
+
+
+def _release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its jobs, and would otherwise keep the peak of each."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

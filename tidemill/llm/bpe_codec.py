@@ -30,23 +30,40 @@ _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC
 _STOPS = ".,;:!?"
 _PLAIN_WORD = re.compile(f"( [{_LETTERS}]+)([{_STOPS}]*)")
 _FIRST_REACH = 16
-_MAX_CACHED_WORDS = 300_000
+_FREQUENT_WORDS = 40_000
 _MAX_CACHED_LENGTH = 32
+_SLOTS = 1 << 20
+_PACKED_BYTES = 1 << 23
+# No byte of UTF-8 has this value.
+_END_OF_WORD = b"\xff"
 
 
 class _WordIds(dict):
-    """The ids of words. When full it forgets the half seen last, since frequent words tend to be seen first."""
+    """The ids of words, in a fixed amount of memory.
+
+    Frequent words tend to be seen first, and only those become entries. The others are packed into one buffer, which
+    takes far less than Python objects do and starts afresh when full. The slot of a word's hash has its place and size.
+    """
 
     def __init__(self, encode: Callable[[str], bytes]):
         self._encode = encode
+        self._packed, self._slots = bytearray(), memoryview(np.zeros(_SLOTS, np.uint32))
 
     def __missing__(self, word: str) -> bytes:
+        if len(word) > _MAX_CACHED_LENGTH:
+            return self._encode(word)
+        if len(self) < _FREQUENT_WORDS:
+            return self.setdefault(word, self._encode(word))
+        packed, key, slot = self._packed, word.encode() + _END_OF_WORD, hash(word) % _SLOTS
+        if (entry := self._slots[slot]) and packed.startswith(key, start := entry >> 8):
+            return bytes(packed[start + len(key) : start + (entry & 0xFF)])
         ids = self._encode(word)
-        if len(self) >= _MAX_CACHED_WORDS:
-            for _ in range(_MAX_CACHED_WORDS // 2):
-                self.popitem()
-        if len(word) <= _MAX_CACHED_LENGTH:
-            self[word] = ids
+        if len(packed) >= _PACKED_BYTES:
+            packed.clear()
+            self._slots.obj.fill(0)
+        if len(record := key + ids) <= 0xFF:
+            self._slots[slot] = len(packed) << 8 | len(record)
+            packed += record
         return ids
 
 
