@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, ascii_lower, edited, frame, prose, runs_of, sample_rows, sentence, words_of
 from tests.support import assert_same_rows
-from tidemill.llm import stretch_blocks
+from tidemill.llm import stretch_blocks, tallies
 from tidemill.llm.arrays import mix, offsets_of
 from tidemill.llm.compact_windows import Places, Repeats, compact_windows
 from tidemill.llm.excerpts import TOKEN, Excerpts
@@ -145,3 +145,22 @@ def test_edited_passages_short_passages_and_odd_rows(spark):
     expected = [(1, 200, f"{sentence(0, 30)}\nend0"), (2, 50, f"{sentence(1, 30)}\nend1")]
     expected += [(doc_id, 0, text or "") for doc_id, text in rows[2:]]
     assert_same_rows(cleaned(spark, rows).select("doc_id", "n_removed_words", "text"), expected)
+
+
+def test_repeats_are_found_across_portions_without_a_shuffled_row_per_word(spark, monkeypatch):
+    # Made up for the test: eight texts, each of which begins 500 words further into one long passage.
+    monkeypatch.setattr(tallies, "PORTION_ENTRIES", 3_000)
+    passage, context = prose("long", 10_000), spark.sparkContext
+    rows = [(n, " ".join(passage[500 * n :][:6_000])) for n in range(8)]
+    context.setLocalProperty("spark.jobGroup.id", "portions")
+    try:
+        cut = cleaned(spark, rows).select("doc_id", "n_removed_words").collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(map(tuple, cut)) == [(n, 5_500 if n else 0) for n in range(8)]
+
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup("portions") for stage in tracker.getJobInfo(job).stageIds}
+    written = [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage)]
+    # Of the 48,000 words, only the 9,000 distinct shingles that texts share become rows. The rest travels in packs.
+    assert 0 < sum(written) < 11_000

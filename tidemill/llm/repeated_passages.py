@@ -19,14 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemill.functions.columns import record
-from tidemill.llm.arrays import flat_values, offsets_of, ranges, row_numbers, run_starts, window_hashes
+from tidemill.llm.arrays import offsets_of, ranges, row_numbers, run_starts, window_hashes
 from tidemill.llm.batches import Columns, map_batches
 from tidemill.llm.compact_windows import Places, Repeats, agreeing_regions, compact_windows, crowded_stretches
 from tidemill.llm.documents import among, attach, keyed_texts
 from tidemill.llm.excerpts import TOKEN, Excerpts
 from tidemill.llm.stretch_blocks import compare_in_blocks
 from tidemill.llm.stretch_index import StretchIndex
+from tidemill.llm.tallies import Tally, map_with_totals, matches, pack, reducing, unpack
 from tidemill.llm.words import Words
 from tidemill.plans.lineage import settle, settled
 
@@ -36,6 +36,7 @@ EARLIEST_WINDOWS = 3
 _EARLIEST_HOLDERS = 8
 
 _REGION = ("doc_id", "start", "end", "source_id", "source_start", "source_end")
+_REPEATS = "doc_id long, row_key long, start long, end long, source_id long"
 _SPANS = "spans array<struct<start:long,end:long,source_id:long>>"
 
 
@@ -48,17 +49,10 @@ def find_repeats(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFram
     Rows with a null id, and null, empty or short texts, take no part. Spans may overlap.
     """
     texts = keyed_texts(documents).where(F.col("doc_id").isNotNull())
-    regions = _regions(texts, repeats)
-    involved = regions.select(F.explode(F.array_compact(F.array("doc_id", "source_id"))).alias("doc_id")).distinct()
-    tokens = settle(_tokens(among(texts, settle(involved)), repeats).distinct())
-
-    excerpts = regions.join(tokens, "doc_id").withColumn("tokens", _excerpt("start", "end"))
-    excerpts, has_source = settle(excerpts), F.col("source_id").isNotNull()
-    sources = tokens.select(F.col("doc_id").alias("source_id"), "tokens")
-    pairs = excerpts.where(has_source).withColumnRenamed("tokens", "own").join(sources, "source_id")
-    similar = _verify(pairs.withColumn("tokens", _excerpt("source_start", "source_end")), repeats)
-    distinct, copies = _collapsed(excerpts.where(~has_source), repeats)
-    found = settle(similar).unionByName(copies).unionByName(settle(_verbatim(distinct, repeats)))
+    matched = _first_matches(texts, repeats)
+    distinct = matched.where("source_id = doc_id").drop("source_id")
+    distinct = distinct.withColumn("stretch", F.xxhash64("row_key", "start"))
+    found = matched.where("source_id < doc_id").drop("tokens").unionByName(settle(_verbatim(distinct, repeats)))
     found = _with_reworded(found, texts, distinct, repeats)
     return found.withColumn("end", F.col("end") + repeats.shingle_words - 1)
 
@@ -84,53 +78,85 @@ def cut_repeats(documents: DataFrame, found: DataFrame) -> DataFrame:
     return map_batches(rows, cut, f"doc_id long, n_words long, n_removed_words long, {_SPANS}, text string")
 
 
-def _collisions(texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """Per document its ``collisions`` with earlier ones, and the places of its ``shared`` and ``crowded`` windows."""
+@settled
+def _first_matches(texts: DataFrame, repeats: Repeats) -> DataFrame:
+    """The repeats among colliding regions, and the stretches to search in full, which are their own source."""
+    regions = _regions(texts, repeats)
+    involved = regions.select(F.explode(F.array_compact(F.array("doc_id", "source_id"))).alias("doc_id")).distinct()
+    tokens = settle(_tokens(among(texts, settle(involved)), repeats).distinct())
+
+    excerpts = regions.join(tokens, "doc_id").withColumn("tokens", _excerpt("start", "end"))
+    excerpts, has_source = settle(excerpts), F.col("source_id").isNotNull()
+    sources = tokens.select(F.col("doc_id").alias("source_id"), "tokens")
+    pairs = excerpts.where(has_source).withColumnRenamed("tokens", "own").join(sources, "source_id")
+    similar = _verify(pairs.withColumn("tokens", _excerpt("source_start", "source_end")), repeats)
+    return settle(similar).unionByName(_collapsed(excerpts.where(~has_source), repeats), allowMissingColumns=True)
+
+
+def _windows(texts: DataFrame, repeats: Repeats) -> DataFrame:
+    """Per text the signatures and places of its ``windows``, packed, and their number as ``size``."""
 
     def windows_of(batch: pa.RecordBatch) -> Columns:
         tokens, offsets = Words.ascii_lower(batch["text"]).shingles(repeats.shingle_words)
         trees = [compact_windows(tokens, offsets, number, repeats.width) for number in range(repeats.hash_functions)]
         rows, signatures, places = map(np.concatenate, zip(*trees, strict=True))
-        return {"signature": signatures, "doc_id": batch["doc_id"].take(rows), "place": places}
+        windows = np.column_stack((signatures, places)).take(np.argsort(rows, kind="stable"), axis=0)
+        sizes = np.bincount(rows, minlength=len(batch))
+        return {"size": sizes, "windows": pack(windows, offsets_of(sizes))}
 
-    windows = settle(map_batches(texts, windows_of, "signature long, doc_id long, place long"))
-    counts = settle(windows.groupBy("signature").agg(F.count("*").alias("holders")).where("holders > 1"))
-    shared = settle(windows.join(counts.hint("shuffle_hash"), "signature"))
+    return map_batches(texts, windows_of, "doc_id long, size long, windows binary").where("size > 0")
 
-    # Spark applies this limit within each task before it shuffles, so a hot signature stays small.
-    arrival = F.row_number().over(Window.partitionBy("signature").orderBy("doc_id", "place"))
-    earliest = shared.withColumn("arrival", arrival).where(F.col("arrival") <= EARLIEST_WINDOWS)
-    source = record(source_id=F.col("doc_id"), source_place=F.col("place"))
-    earliest = settle(earliest.groupBy("signature").agg(F.collect_list(source).alias("sources")))
 
-    earlier = F.filter("sources", lambda other: other["source_id"] < F.col("doc_id"))
-    collisions = F.transform(earlier, lambda other: other.withField("place", F.col("place")))
-    crowded = F.when(F.col("holders") > EARLIEST_WINDOWS + 1, F.col("place"))
-    per_document = shared.join(earliest, "signature").groupBy("doc_id")
-    gathered = F.flatten(F.collect_set(collisions)).alias("collisions"), F.collect_set(crowded).alias("crowded")
-    return per_document.agg(*gathered, F.collect_set("place").alias("shared"))
+def _arrivals(signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the sorted signatures, how many equal ones stand before it, and how many there are in all."""
+    counts = np.diff(np.flatnonzero(run_starts(signatures)), append=len(signatures))
+    return ranges(np.zeros_like(counts), counts), np.repeat(counts, counts)
+
+
+def _earliest(windows: np.ndarray) -> np.ndarray:
+    """Of lines of signature, id and place, the earliest of each signature: enough to tell whether it is crowded."""
+    (arrival, holders), order = _arrivals(windows[:, 0]), np.arange(len(windows))
+    tied = np.flatnonzero(holders > 1)
+    order[tied] = tied[np.lexsort(windows[tied].T[::-1])]
+    return windows.take(order[arrival <= EARLIEST_WINDOWS + 1], axis=0)
 
 
 @settled
 def _regions(texts: DataFrame, repeats: Repeats) -> DataFrame:
     """Token ranges to compare with a range of a source, and, without a source, those to search in full."""
 
-    def join_intervals(batch: pa.RecordBatch) -> Columns:
-        ids = batch["doc_id"].to_numpy()
-        flat, offsets = flat_values(batch["collisions"])
-        rows, (sources, other, own) = row_numbers(offsets), (field.to_numpy() for field in flat.flatten())
-        order = np.lexsort((own, sources, rows))
-        sources, own, other = sources[order], Places.unpack(own[order]), Places.unpack(other[order])
-        agreeing = agreeing_regions(np.cumsum(run_starts(rows, sources)), own, other, repeats)
-        found = [(ids[rows[at]], start, end, sources[at], *there) for at, start, end, *there in agreeing.tolist()]
-
-        lists = (flat_values(batch[name]) for name in ("shared", "crowded"))
-        shared, crowded = ((row_numbers(offsets), Places.unpack(packed.to_numpy())) for packed, offsets in lists)
-        stretches = crowded_stretches(*shared, *crowded, repeats).tolist()
-        found += [(ids[row], start, end, None, None, None) for row, start, end in stretches]
-        return {name: [region[column] for region in found] for column, name in enumerate(_REGION)}
-
-    return map_batches(_collisions(texts, repeats), join_intervals, ", ".join(f"{name} long" for name in _REGION))
+    def entries(portion: pa.Table) -> np.ndarray:
+        windows, counts = unpack(portion["windows"], 2)
+        return np.column_stack((windows[:, 0], np.repeat(portion["doc_id"].to_numpy(), counts), windows[:, 1]))
+
+    def join_intervals(portion: pa.Table, earliest: np.ndarray) -> Columns:
+        windows, (arrival, holders) = entries(portion), _arrivals(earliest[:, 0])
+        heads = np.flatnonzero(arrival == 0)
+        shared, numbers = matches(windows[:, 0], earliest[heads])
+        columns = np.vstack((windows[shared, 1], windows[shared, 2], heads[numbers]))
+        columns = columns[:, np.lexsort(columns[::-1])]
+        ids, places, heads = columns[:, run_starts(*columns)]
+
+        counts = np.minimum(holders[heads], EARLIEST_WINDOWS)
+        own, met = row_numbers(offsets_of(counts)), earliest[ranges(heads, counts)]
+        order = np.flatnonzero(met[:, 1] < ids[own])
+        order = order[np.lexsort((met[order, 1], ids[own[order]]))]
+        own, (_, sources, other) = own[order], met[order].T
+        pairs = np.cumsum(run_starts(ids[own], sources))
+        at, starts, ends, *there = agreeing_regions(pairs, Places.unpack(places[own]), Places.unpack(other), repeats).T
+        paired = np.vstack((ids[own[at]], starts, ends, sources[at], *there))
+
+        rows, marks = np.cumsum(run_starts(ids)) - 1, (run_starts(ids, places), holders[heads] > EARLIEST_WINDOWS + 1)
+        distinct, crowded = ((rows[chosen], Places.unpack(places[chosen])) for chosen in marks)
+        alone = np.pad(crowded_stretches(*distinct, *crowded, repeats).T, ((0, 3), (0, 0)))
+        alone[0] = ids[run_starts(ids)][alone[0]]
+        regions = np.ma.array(np.hstack((paired, alone)), mask=False)
+        regions[3:, len(at) :] = np.ma.masked
+        return dict(zip(_REGION, map(pa.array, regions), strict=True))
+
+    tally = Tally(3, entries, _earliest, lambda windows: _arrivals(windows[:, 0])[1] > 1)
+    schema = ", ".join(f"{name} long" for name in _REGION)
+    return map_with_totals(settle(_windows(texts, repeats)), F.col("size"), tally, join_intervals, schema)
 
 
 def _tokens(texts: DataFrame, repeats: Repeats) -> DataFrame:
@@ -155,19 +181,17 @@ def _verify(pairs: DataFrame, repeats: Repeats) -> DataFrame:
         copied = {name: batch[name].take(rows) for name in ("doc_id", "row_key", "source_id")}
         return copied | {"start": origins + starts, "end": origins + ends}
 
-    return map_batches(pairs, verify, "doc_id long, row_key long, start long, end long, source_id long")
+    return map_batches(pairs, verify, _REPEATS)
 
 
-def _collapsed(excerpts: DataFrame, repeats: Repeats) -> tuple[DataFrame, DataFrame]:
-    """The first of identical stretches, with a key ``stretch``, and those of later documents as repeats of it."""
+def _collapsed(excerpts: DataFrame, repeats: Repeats) -> DataFrame:
+    """The stretches with their ``tokens``, and as ``source_id`` the first document that has an identical one."""
     # Rows with one id share their ranges, which may reach beyond the shorter text.
     length = F.floor(F.length("tokens") / TOKEN.itemsize)
     stretches = excerpts.where(length >= repeats.width).select("doc_id", "row_key", "start", "tokens")
     stretches = stretches.withColumns({"end": F.col("start") + length, "fingerprint": F.xxhash64("tokens")})
     firsts = settle(stretches.groupBy("fingerprint").agg(F.min("doc_id").alias("source_id")))
-    marked = settle(stretches.join(firsts, "fingerprint").drop("fingerprint"))
-    distinct = marked.where("source_id = doc_id").withColumn("stretch", F.xxhash64("row_key", "start"))
-    return distinct.drop("source_id"), marked.where("source_id < doc_id").drop("tokens")
+    return stretches.join(firsts, "fingerprint").drop("fingerprint")
 
 
 def _with_reworded(found: DataFrame, texts: DataFrame, stretches: DataFrame, repeats: Repeats) -> DataFrame:
@@ -192,22 +216,39 @@ def _with_reworded(found: DataFrame, texts: DataFrame, stretches: DataFrame, rep
 def _verbatim(stretches: DataFrame, repeats: Repeats) -> DataFrame:
     """Match every shortest passage of these stretches with the first document that has it."""
 
-    def fingerprint(batch: pa.RecordBatch) -> Columns:
-        excerpts = batch["tokens"].to_pylist()
+    def passages(portion: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        excerpts = portion["tokens"].to_pylist()
         lengths = np.array([len(tokens) // TOKEN.itemsize for tokens in excerpts])
         counts = np.maximum(lengths - repeats.width + 1, 0)
         prints = window_hashes(np.frombuffer(b"".join(excerpts), TOKEN), repeats.width).view(np.int64)
-        copied = {name: np.repeat(batch[name].to_numpy(), counts) for name in ("doc_id", "row_key")}
-        starts = ranges(batch["start"].to_numpy(), counts)
-        return copied | {"start": starts, "fingerprint": prints[ranges(offsets_of(lengths)[:-1], counts)]}
-
-    passages = map_batches(stretches, fingerprint, "doc_id long, row_key long, start long, fingerprint long")
-    holders = passages.groupBy("fingerprint").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
-    firsts = settle(holders.where("source_id < last_id").drop("last_id"))
-    repeated = passages.join(firsts.hint("shuffle_hash"), "fingerprint").where("source_id < doc_id")
+        return prints[ranges(offsets_of(lengths)[:-1], counts)], counts
+
+    def entries(portion: pa.Table) -> np.ndarray:
+        prints, counts = passages(portion)
+        ids = np.repeat(portion["doc_id"].to_numpy(), counts)
+        return np.column_stack((prints, ids, ids))
+
+    def spans(portion: pa.Table, holders: np.ndarray) -> Columns:
+        prints, counts = passages(portion)
+        ids, keys, origins = (portion[name].to_numpy() for name in ("doc_id", "row_key", "start"))
+        shared, lines = matches(prints, holders)
+        found = np.vstack((row_numbers(offsets_of(counts))[shared], ranges(origins, counts)[shared], holders[lines, 1]))
+        rows, starts, sources = found[:, found[2] < ids[found[0]]]
+        firsts = np.flatnonzero(run_starts(rows, starts // repeats.width))
+        return {
+            "doc_id": ids[rows[firsts]],
+            "row_key": keys[rows[firsts]],
+            "start": starts[firsts],
+            "end": np.maximum.reduceat(starts, firsts) + repeats.width,
+            "source_id": np.minimum.reduceat(sources, firsts),
+        }
+
+    tally = Tally(3, entries, reducing(np.minimum, np.maximum), lambda holders: holders[:, 1] < holders[:, 2])
+    rows = stretches.select("doc_id", "row_key", "start", "end", "tokens")
+    repeated = map_with_totals(rows, F.col("end") - F.col("start"), tally, spans, _REPEATS)
     # Passages that start within one passage length overlap, so they make one span.
     nearby = repeated.groupBy("doc_id", "row_key", F.floor(F.col("start") / repeats.width).alias("stretch"))
-    bounds = F.min("start").alias("start"), (F.max("start") + repeats.width).alias("end")
+    bounds = F.min("start").alias("start"), F.max("end").alias("end")
     return nearby.agg(*bounds, F.min("source_id").alias("source_id")).drop("stretch")
 
 

@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.llm.arrays import coverage, flat_values, offsets_of, ranges, sorted_distinct
+from tidemill.llm.arrays import coverage, flat_values, list_array, offsets_of, ranges, row_numbers, sorted_distinct
 from tidemill.llm.batches import Columns, map_batches
 from tidemill.llm.compact_windows import Repeats
 from tidemill.llm.documents import among, matching
+from tidemill.llm.tallies import Tally, map_with_totals, matches, reducing
 from tidemill.llm.words import Words
 from tidemill.plans.lineage import settle
 
@@ -40,16 +41,11 @@ class StretchIndex:
     def of(cls, texts: DataFrame, bounds: DataFrame, found: DataFrame, repeats: Repeats) -> StretchIndex:
         """``bounds`` has per hashed key ``stretch`` its ``doc_id``, ``row_key``, ``start`` and ``end``."""
         stretches = settle(_shingled(texts, bounds, repeats))
-        ids = F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
-        level = F.floor(F.log2(F.count("*"))).alias("level")
-        # Shingles with the same company have the same holders, so one of them can probe for all.
-        counted = _holdings(stretches).groupBy("shingle").agg(*ids, level, F.bit_xor("stretch").alias("company"))
-        shared = settle(counted.where("first_id < last_id").drop("last_id"))
+        counted = settle(_counted(stretches))
+        shared = counted.select(F.col("doc_id").alias("first_id"), F.inline("introduced"))
         keys = settle(_with_cuts(stretches, found).where(_has_uncut_words(repeats)).select("stretch"))
-        uncut = among(stretches, keys)
-        later = _holdings(uncut).join(shared.hint("shuffle_hash"), "shingle").where("first_id < doc_id")
-        seen = later.groupBy("stretch").agg(F.collect_list(F.shiftleft("level", 32) + F.col("rank")).alias("seen"))
-        return cls(stretches, shared, settle(uncut.join(seen, "stretch")), repeats)
+        seen = counted.where(F.size("seen") > 0).select("stretch", "seen")
+        return cls(stretches, shared, settle(among(stretches, keys).join(seen, "stretch")), repeats)
 
     def only(self, chosen: DataFrame) -> StretchIndex:
         """The same index, in which only the stretches with these stored keys give probes."""
@@ -112,19 +108,55 @@ def _shingled(texts: DataFrame, bounds: DataFrame, repeats: Repeats) -> DataFram
     return map_batches(rows, excerpt, "stretch long, doc_id long, row_key long, start long, end long, shingles binary")
 
 
+def _counted(stretches: DataFrame) -> DataFrame:
+    """Per stretch the shared shingles that it ``introduced``, each with its company, and those ``seen`` earlier.
+
+    A seen shingle is given by its level, the logarithm of its number of holders, and its rank by value in the stretch.
+    Shingles with the same company have the same holders, so one of them can probe for all.
+    """
+
+    def entries(portion: pa.Table) -> np.ndarray:
+        ids, keys, shingles = _per_shingle(portion, _distinct_shingles(portion), "doc_id", "stretch").values()
+        return np.column_stack((shingles, ids, ids, np.ones_like(ids), keys))
+
+    def mark(portion: pa.Table, totals: np.ndarray) -> Columns:
+        held, (shingles, first_ids, _, holders, companies) = _distinct_shingles(portion), totals.T
+        offsets = offsets_of([len(own) for own in held])
+        places, lines = matches(np.concatenate(held), totals)
+        rows = row_numbers(offsets)[places]
+        is_later = first_ids[lines] < portion["doc_id"].to_numpy()[rows]
+        levels = np.log2(holders[lines]).astype(np.int64)
+        seen = (levels << 32 | places - offsets[rows])[is_later]
+        firsts = np.flatnonzero(~is_later)[np.sort(np.unique(lines[~is_later], return_index=True)[1])]
+        introduced = pa.StructArray.from_arrays([shingles, companies], ["shingle", "company"]).take(lines[firsts])
+        return {
+            "stretch": portion["stretch"],
+            "doc_id": portion["doc_id"],
+            "seen": list_array(seen, np.searchsorted(places[is_later], offsets)),
+            "introduced": list_array(introduced, np.searchsorted(places[firsts], offsets)),
+        }
+
+    combine = reducing(np.minimum, np.maximum, np.add, np.bitwise_xor)
+    tally = Tally(5, entries, combine, lambda totals: totals[:, 1] < totals[:, 2])
+    schema = "stretch long, doc_id long, seen array<long>, introduced array<struct<shingle:long,company:long>>"
+    return map_with_totals(stretches, F.col("end") - F.col("start"), tally, mark, schema)
+
+
 def _holdings(stretches: DataFrame) -> DataFrame:
-    """The distinct shingles of each stretch, with their ``rank`` by value within it."""
+    """The distinct shingles of each stretch."""
 
     def unnest(batch: pa.RecordBatch) -> Columns:
-        held = [sorted_distinct(np.frombuffer(shingles, _SHINGLE)) for shingles in batch["shingles"].to_pylist()]
-        counts = np.array([len(own) for own in held])
-        return _per_shingle(batch, held, "stretch", "doc_id") | {"rank": ranges(np.zeros_like(counts), counts)}
+        return _per_shingle(batch, _distinct_shingles(batch), "stretch", "doc_id")
 
-    schema = "stretch long, doc_id long, shingle long, rank long"
+    schema = "stretch long, doc_id long, shingle long"
     return map_batches(stretches.select("stretch", "doc_id", "shingles"), unnest, schema)
 
 
-def _per_shingle(batch: pa.RecordBatch, shingles: list[np.ndarray], *names: str) -> dict[str, np.ndarray]:
+def _distinct_shingles(batch: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
+    return [sorted_distinct(np.frombuffer(shingles, _SHINGLE)) for shingles in batch["shingles"].to_pylist()]
+
+
+def _per_shingle(batch: pa.RecordBatch | pa.Table, shingles: list[np.ndarray], *names: str) -> dict[str, np.ndarray]:
     counts = [len(own) for own in shingles]
     copied = {name: np.repeat(batch[name].to_numpy(), counts) for name in names}
     return copied | {"shingle": np.concatenate(shingles)}
