@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import PandasCogroupedOps
 
 from tests.llm.corpus import ODD_ROWS, ascii_lower, edited, frame, prose, runs_of, sample_rows, sentence, words_of
 from tests.support import assert_same_rows
-from tidemill.llm import stretch_blocks, tallies
+from tidemill.llm import repeated_passages, stretch_blocks, tallies
 from tidemill.llm.arrays import mix, offsets_of
 from tidemill.llm.compact_windows import Places, Repeats, compact_windows
 from tidemill.llm.excerpts import TOKEN, Excerpts
@@ -164,3 +165,61 @@ def test_repeats_are_found_across_portions_without_a_shuffled_row_per_word(spark
     written = [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage)]
     # Of the 48,000 words, only the 9,000 distinct shingles that texts share become rows. The rest travels in packs.
     assert 0 < sum(written) < 11_000
+
+
+def near_copies(count):
+    # Made up for the test: copies of one text, each with six words replaced by one of two others.
+    draw, text = random.Random(2), prose("template", 150)
+    changed = [draw.sample(range(len(text)), 6) for _ in range(count)]
+    copies = [[draw.choice(("this", "that")) if n in own else word for n, word in enumerate(text)] for own in changed]
+    return list(enumerate(map(" ".join, copies)))
+
+
+def test_comparing_a_large_group_of_near_copies_gives_few_rows_per_copy(spark, monkeypatch):
+    made, apply = [], PandasCogroupedOps.applyInArrow
+
+    def counting(groups, function, schema):
+        made.append(rows := spark.sparkContext.accumulator(0))
+
+        def counted(left, right):
+            rows.add(len(result := function(left, right)))
+            return result
+
+        return apply(groups, counted, schema)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", counting)
+    # No holders are tried first, so every pair is left to the full search.
+    monkeypatch.setattr(repeated_passages, "_EARLIEST_HOLDERS", 0)
+    copies = near_copies(600)
+    texts = [runs_of(words_of(text), 5) for _, text in copies]
+    expected = [(n,) for n, own in enumerate(texts) if any(plain_passages(own, text, Repeats()) for text in texts[:n])]
+    assert_same_rows(cleaned(spark, copies).where("n_removed_words > 0").select("doc_id"), expected)
+    assert 0 < max(rows.value for rows in made) < 10 * len(copies)
+
+
+def test_joined_passages_give_the_cuts_and_sources_of_single_ones(spark, monkeypatch):
+    monkeypatch.setattr(stretch_blocks, "BLOCK_TOKENS", 2_000)
+    rows = near_copies(150)
+    joined = cleaned(spark, rows).collect()
+    singly = stretch_blocks.compare_in_blocks
+    monkeypatch.setattr(repeated_passages, "extend_in_blocks", lambda found, texts, *sought: singly(*sought))
+    assert sorted(joined) == sorted(cleaned(spark, rows).collect())
+
+
+@pytest.mark.usefixtures("either_join")
+@pytest.mark.parametrize("block_tokens", [10_000, 50])
+def test_a_source_within_a_joined_passage_is_named_unless_an_earlier_one_ties(spark, monkeypatch, block_tokens):
+    # Made up for the test: text 9 repeats all the others. Texts 2 and 3 give it the same passage, and 4 and 5 have
+    # repeats of their own, but there is a second text 5 without any.
+    monkeypatch.setattr(stretch_blocks, "BLOCK_TOKENS", block_tokens)
+    parts = {1: (0, 100), 2: (10, 70), 3: (10, 70), 4: (60, 120), 5: (20, 80), 9: (0, 120)}
+    rows = [(n, n, n, 5, 5 + last - first, np.arange(first, last, dtype=TOKEN)) for n, (first, last) in parts.items()]
+    schema = "stretch long, doc_id long, row_key long, start long, end long, tokens binary"
+    stretches = spark.createDataFrame([(*row, tokens.tobytes()) for *row, tokens in rows], schema)
+    texts = spark.createDataFrame([*zip(parts, parts), (5, 55)], "doc_id long, row_key long")
+    known = [(4, 4, 5, 55, 0), (5, 5, 5, 55, 0), (9, 9, 0, 110, 8)]
+    found = spark.createDataFrame(known, "doc_id long, row_key long, start long, end long, source_id long")
+    probes = stretches.where("doc_id = 9").selectExpr("stretch", "end - start AS size", "7L AS company")
+    holders = stretches.selectExpr("stretch", "doc_id", "7L AS company", "1L AS first_id")
+    added = stretch_blocks.extend_in_blocks(found, texts, probes, holders, stretches, Repeats())
+    assert_same_rows(added.drop("row_key"), [(9, 5, 125, 1), (9, 15, 75, 2), (9, 25, 85, 5)])

@@ -24,7 +24,7 @@ from tidemill.llm.batches import Columns, map_batches
 from tidemill.llm.compact_windows import Places, Repeats, agreeing_regions, compact_windows, crowded_stretches
 from tidemill.llm.documents import among, attach, keyed_texts
 from tidemill.llm.excerpts import TOKEN, Excerpts
-from tidemill.llm.stretch_blocks import compare_in_blocks
+from tidemill.llm.stretch_blocks import compare_in_blocks, extend_in_blocks
 from tidemill.llm.stretch_index import StretchIndex
 from tidemill.llm.tallies import Tally, map_with_totals, matches, pack, reducing, unpack
 from tidemill.llm.words import Words
@@ -46,7 +46,8 @@ def find_repeats(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFram
 
     Words are the runs between ASCII white space, counted from 0, and A to Z match in either case. Earlier means a
     smaller id, so the first occurrence is no repeat, and neither is one within a document or between repeated rows.
-    Rows with a null id, and null, empty or short texts, take no part. Spans may overlap.
+    Rows with a null id, and null, empty or short texts, take no part. Spans may overlap, and passages that overlap may
+    come as one span, under the smallest of their sources.
     """
     texts = keyed_texts(documents).where(F.col("doc_id").isNotNull())
     matched = _first_matches(texts, repeats)
@@ -210,7 +211,7 @@ def _with_reworded(found: DataFrame, texts: DataFrame, stretches: DataFrame, rep
     if probes.isEmpty():
         return found
     holders = among(holders, settle(probes.select("company").distinct()))
-    return found.unionByName(compare_in_blocks(probes, holders, stretches, repeats))
+    return found.unionByName(extend_in_blocks(found, texts, probes, holders, stretches, repeats))
 
 
 def _verbatim(stretches: DataFrame, repeats: Repeats) -> DataFrame:

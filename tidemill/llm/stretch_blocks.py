@@ -2,25 +2,35 @@
 
 Holders are packed into blocks, and the stretches that seek a block are dealt into tiles of about the same size. A task
 gets one block and one tile at a time, so a large group of near copies is spread over the cluster in bounded pieces.
+
+In such a group nearly every pair has a passage with bounds of its own. Where the holders may be many, a task therefore
+returns only what its passages add to the known cuts, joined where they overlap.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemill.llm.arrays import flat_values, offsets_of, row_numbers, run_starts
 from tidemill.llm.batches import Columns, map_batches
 from tidemill.llm.compact_windows import Repeats
+from tidemill.llm.documents import among
 from tidemill.llm.excerpts import Excerpts
 from tidemill.plans.lineage import settle, settled
 from tidemill.plans.tiles import tiled_join
 
 BLOCK_TOKENS = 1 << 17
 
-_SPAN = ("doc_id", "row_key", "start", "end")
+_ROW = ["doc_id", "row_key"]
+_SPAN = (*_ROW, "start", "end")
+_TILE = ["block", "tile"]
+
+_Search = Callable[[pa.Table, pa.Table, Repeats], np.ndarray]
 
 
 @settled
@@ -29,15 +39,31 @@ def compare_in_blocks(probes: DataFrame, holders: DataFrame, stretches: DataFram
 
     Each stretch of the stored ``probes`` meets all earlier ``holders`` of the same ``company``.
     """
+    return _earliest(_compared(*tiles_of(probes, holders, stretches), _spans, repeats))
 
-    def compare(seekers: pa.Table, block: pa.Table) -> pa.Table:
-        rows, starts, ends, sources = (_spans(seekers, block, repeats) if len(seekers) else _no_spans()).T
-        ids, keys, origins = (seekers[name].to_numpy()[rows] for name in ("doc_id", "row_key", "start"))
-        return pa.table([ids, keys, origins + starts, origins + ends, sources], [*_SPAN, "source_id"])
 
-    seekers, blocks = (side.groupBy("block", "tile") for side in tiles_of(probes, holders, stretches))
-    spans = seekers.cogroup(blocks).applyInArrow(compare, ", ".join(f"{name} long" for name in (*_SPAN, "source_id")))
-    return spans.groupBy(*_SPAN).agg(F.min("source_id").alias("source_id"))
+@settled
+def extend_in_blocks(
+    found: DataFrame, texts: DataFrame, probes: DataFrame, holders: DataFrame, stretches: DataFrame, repeats: Repeats
+) -> DataFrame:
+    """What the passages of ``compare_in_blocks`` add to the repeats ``found`` in ``texts``, in few rows.
+
+    Together with those repeats they cut the same words, give each cut the same smallest source, and name the same
+    sources among the documents that have a text without repeats.
+    """
+    seekers, blocks = tiles_of(probes, holders, stretches)
+    cuts = _by_stretch(_joined(found), stretches)
+    reported = settle(_compared(seekers.join(cuts, "stretch", "left"), blocks, _additions, repeats))
+    added = settle(_joined(reported.where("start < end")))
+
+    # Joining hides all sources but the smallest. A hidden one counts if no block has an earlier source of its passage.
+    hidden = settle(among(blocks, _unnamed(reported, found.unionByName(added), texts)))
+    if hidden.isEmpty():
+        return added
+    passages = settle(_earliest(_compared(_facing(seekers, hidden), hidden, _spans, repeats)))
+    repeating = settle(seekers.join(settle(_by_stretch(passages, stretches)), "stretch"))
+    rivals = _compared(repeating, _facing(blocks, repeating), _rivals, repeats)
+    return added.unionByName(_earliest(passages.unionByName(rivals)))
 
 
 def tiles_of(probes: DataFrame, holders: DataFrame, stretches: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -48,12 +74,11 @@ def tiles_of(probes: DataFrame, holders: DataFrame, stretches: DataFrame) -> tup
     wanted = settle(met.groupBy("stretch", "size", "block").agg(F.collect_list("company").alias("companies")))
     tiles = settle(wanted.groupBy("block").agg(F.ceil(F.sum("size") / BLOCK_TOKENS).alias("tiles")))
 
-    # A side that is cogrouped must not carry columns that the other side is derived from, so both get new ones.
     own, others = (side.join(tiles, "block").join(stretches, "stretch") for side in (wanted, seats))
-    seekers = own.select("block", F.pmod("stretch", "tiles"), "tokens", "companies", "doc_id", "row_key", "start")
+    seekers = own.select("block", F.pmod("stretch", "tiles"), "tokens", "companies", "stretch", *_ROW, "start")
     blocks = others.select("block", F.explode(F.expr("sequence(0, tiles - 1)")), "tokens", "companies", "doc_id")
     common = "block", "tile", "tokens", "companies"
-    return seekers.toDF(*common, "doc_id", "row_key", "start"), blocks.toDF(*common, "source_id")
+    return seekers.toDF(*common, "stretch", *_ROW, "start"), blocks.toDF(*common, "source_id")
 
 
 def _seats(holders: DataFrame, stretches: DataFrame) -> DataFrame:
@@ -70,10 +95,97 @@ def _seats(holders: DataFrame, stretches: DataFrame) -> DataFrame:
     return map_batches(sized.orderBy("origin", "stretch"), pack, "stretch long, block long, companies array<long>")
 
 
-def _spans(seekers: pa.Table, block: pa.Table, repeats: Repeats) -> np.ndarray:
-    """The distinct passages of one tile: the seeker's row, start and end within it, and the smallest source."""
-    sources = block["source_id"].to_numpy()
-    seats, rows = np.nonzero((_share_a_company(seekers, block) & (sources < seekers["doc_id"].to_numpy()[:, None])).T)
+def _compared(seekers: DataFrame, blocks: DataFrame, search: _Search, repeats: Repeats) -> DataFrame:
+    """The spans that ``search`` gives for each tile and its block, by their place in the document."""
+
+    def compare(tile: pa.Table, block: pa.Table) -> pa.Table:
+        rows, starts, ends, sources = (search(tile, block, repeats) if len(tile) and len(block) else _no_spans()).T
+        ids, keys, origins = (tile[name].to_numpy()[rows] for name in (*_ROW, "start"))
+        return pa.table([ids, keys, origins + starts, origins + ends, sources], [*_SPAN, "source_id"])
+
+    # A side that is cogrouped must not carry columns that the other side is derived from, so both get new ones.
+    own, others = (side.toDF(*side.columns).groupBy(*_TILE) for side in (seekers, blocks))
+    return own.cogroup(others).applyInArrow(compare, ", ".join(f"{name} long" for name in (*_SPAN, "source_id")))
+
+
+def _facing(side: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows of one side in the tiles where the stored other side has any."""
+    return side.join(settle(other.select(*_TILE).distinct()), _TILE, "semi")
+
+
+def _earliest(spans: DataFrame) -> DataFrame:
+    return spans.groupBy(*_SPAN).agg(F.min("source_id").alias("source_id"))
+
+
+def _joined(spans: DataFrame) -> DataFrame:
+    """The spans of a text that overlap or touch as one, under the smallest of their sources."""
+    order = Window.partitionBy(*_ROW).orderBy("start")
+    reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = spans.withColumn("opening", F.when(reach.isNull() | (reach < F.col("start")), F.col("start")))
+    runs = opened.withColumn("start", F.max("opening").over(order)).groupBy(*_ROW, "start")
+    return runs.agg(F.max("end").alias("end"), F.min("source_id").alias("source_id"))
+
+
+def _by_stretch(spans: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Each ``stretch`` that some of the spans overlap, with those ``spans`` in order."""
+    listed = F.sort_array(F.collect_list(F.struct("start", "end", "source_id"))).alias("spans")
+    near = F.filter("spans", lambda span: (span["start"] < F.col("end")) & (span["end"] > F.col("start")))
+    rows = stretches.join(spans.groupBy(*_ROW).agg(listed), _ROW)
+    return rows.select("stretch", near.alias("spans")).where(F.size("spans") > 0)
+
+
+def _unnamed(spans: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Stored, each ``source_id`` of the spans that is the source of no repeat ``found``, and has a text without one."""
+    sources = spans.select("source_id").subtract(found.select("source_id"))
+    whole = among(texts, settle(sources.toDF("doc_id"))).join(found, _ROW, "anti")
+    return settle(whole.select(F.col("doc_id").alias("source_id")).distinct())
+
+
+def _additions(seekers: pa.Table, block: pa.Table, repeats: Repeats) -> np.ndarray:
+    """An empty span for each source, and, joined, the passages that add words or a smaller source to the cuts."""
+    spans, cuts = _spans(seekers, block, repeats), _listed_spans(seekers)
+    marks = spans[np.unique(spans[:, 3], return_index=True)[1]]
+    marks[:, 2] = marks[:, 1]
+    if len(cuts):
+        cuts[:, 1] = np.maximum(cuts[:, 1], 0)
+        before = np.searchsorted(_places(cuts)[0], _places(spans)[0], side="right") - 1
+        is_within = (before >= 0) & (_places(spans)[1] <= _places(cuts)[1][before])
+        spans = spans[~is_within | (spans[:, 3] < cuts[before, 3])]
+    starts, ends = _places(spans)
+    firsts = np.flatnonzero(starts > np.maximum.accumulate(np.append(-1, ends))[:-1])
+    reach, sources = np.maximum.reduceat(spans[:, 2], firsts), np.minimum.reduceat(spans[:, 3], firsts)
+    return np.vstack((marks, np.column_stack((spans[firsts, :2], reach, sources))))
+
+
+def _rivals(seekers: pa.Table, block: pa.Table, repeats: Repeats) -> np.ndarray:
+    """The passages with the very bounds that a seeker lists, from sources before the last that it lists."""
+    listed = _listed_spans(seekers)
+    latest = np.maximum.reduceat(listed[:, 3], np.flatnonzero(run_starts(listed[:, 0])))
+    spans = _spans(seekers, block, repeats, latest)
+    bounds = np.unique(np.vstack((spans, listed))[:, :3], axis=0, return_inverse=True)[1].ravel()
+    return spans[np.isin(bounds[: len(spans)], bounds[len(spans) :])]
+
+
+def _listed_spans(seekers: pa.Table) -> np.ndarray:
+    """The seekers' column ``spans``, in the form that ``_spans`` returns."""
+    flat, at = flat_values(seekers["spans"].combine_chunks())
+    rows, (starts, ends, sources) = row_numbers(at), (field.to_numpy() for field in flat.flatten())
+    origins = seekers["start"].to_numpy()[rows]
+    return np.column_stack((rows, starts - origins, ends - origins, sources))
+
+
+def _places(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and the ends as numbers that sort by seeker first."""
+    return spans[:, 0] << 32 | spans[:, 1], spans[:, 0] << 32 | spans[:, 2]
+
+
+def _spans(seekers: pa.Table, block: pa.Table, repeats: Repeats, below: np.ndarray | None = None) -> np.ndarray:
+    """The distinct passages of one tile, in order: the seeker's row, start and end within it, and the smallest source.
+
+    A source's id is below the seeker's own, or ``below`` the one given for that seeker.
+    """
+    sources, below = block["source_id"].to_numpy(), seekers["doc_id"].to_numpy() if below is None else below
+    seats, rows = np.nonzero((_share_a_company(seekers, block) & (sources < below[:, None])).T)
     excerpts, spans = Excerpts(seekers["tokens"].to_pylist() + block["tokens"].to_pylist(), repeats), _no_spans()
     waiting: list[np.ndarray] = []
     for found in excerpts.similar_passages(rows, len(seekers) + seats):
@@ -94,11 +206,11 @@ def _first_sources(spans: np.ndarray) -> np.ndarray:
 
 
 def _share_a_company(seekers: pa.Table, block: pa.Table) -> np.ndarray:
-    """A matrix of seekers by holders. A seeker lists only companies that are in the block."""
+    """A matrix of seekers by holders."""
     sought, sought_at = flat_values(seekers["companies"].combine_chunks())
     held, held_at = flat_values(block["companies"].combine_chunks())
-    companies, numbers = np.unique(held.to_numpy(), return_inverse=True)
+    companies, numbers = np.unique(np.concatenate((held.to_numpy(), sought.to_numpy())), return_inverse=True)
     seats, members = row_numbers(held_at), np.zeros((len(companies), -(-len(block) // 64)), "<i8")
-    np.bitwise_or.at(members, (numbers, seats // 64), 1 << seats % 64)
-    met = np.bitwise_or.reduceat(members[np.searchsorted(companies, sought.to_numpy())], sought_at[:-1])
+    np.bitwise_or.at(members, (numbers[: len(held)], seats // 64), 1 << seats % 64)
+    met = np.bitwise_or.reduceat(members[numbers[len(held) :]], sought_at[:-1])
     return np.unpackbits(met.view(np.uint8), axis=1, count=len(block), bitorder="little").view(bool)
