@@ -3,14 +3,19 @@ from __future__ import annotations
 import random
 from collections import Counter
 from functools import cache
+from pathlib import Path
+from unittest import mock
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, edited, frame, prose, runs_of, sentence, with_clashing
 from tests.support import assert_same_rows
+from tidemill.llm import gram, run_index
 from tidemill.llm.decontamination import (
     Evidence,
     Search,
@@ -21,8 +26,10 @@ from tidemill.llm.decontamination import (
     sections_of,
 )
 from tidemill.llm.documents import texts_of
-from tidemill.llm.latent_space import MAX_QUERY_WORDS, Corpus, Passages, build_index
+from tidemill.llm.latent_space import MAX_QUERY_WORDS, Corpus, Passages, TfIdf, build_index
+from tidemill.llm.run_index import RunIndex
 from tidemill.llm.words import Words
+from tidemill.plans.lineage import temporary_table
 
 SEQUENCES = st.lists(st.integers(0, 3), max_size=25).map(tuple)
 
@@ -135,3 +142,79 @@ def test_a_truncated_space_finds_what_exact_cosines_find(spark):
     found = set(zip(*index.search(passages, index.weights.norms(passages.buckets()), min_cosine=0.25), strict=True))
     assert len(exact & found) >= 0.98 * len(exact) > len(texts)
     assert len(found) < 0.02 * len(passages.rows) * len(items)
+
+
+@given(st.lists(st.tuples(SEQUENCES, st.integers(1, 7)), min_size=1, max_size=4), st.lists(SEQUENCES, max_size=5))
+@settings(deadline=None)
+def test_runs_of_mixed_lengths_are_found_where_they_stand_within_one_text(queries, texts):
+    def words_of(*rows):
+        return Words.folded(pa.array([" ".join(map(str, row)) for row in rows], pa.string()))
+
+    index = RunIndex.of([words_of(query).hashes for query, _ in queries], [length for _, length in queries])
+    words = words_of(*texts)
+    expected = [
+        (words.offsets[row] + place, number)
+        for row, text in enumerate(texts)
+        for number, (query, length) in enumerate(queries)
+        for place, run in enumerate(runs_of(text, length))
+        if run in runs_of(query, length)
+    ]
+    assert sorted(zip(*index.search(words), strict=True)) == sorted(expected)
+
+
+def test_a_text_is_hashed_once_however_many_lengths_the_runs_have():
+    items = [[f"item{length}x{place}" for place in range(length)] for length in range(4, 14)]
+    index = RunIndex.of([Words.folded(pa.array([" ".join(item)])).hashes for item in items], list(map(len, items)))
+    words = Words.folded(pa.array([" ".join(prose(number, 1_000) + item) for number, item in enumerate(items)]))
+    with mock.patch.object(run_index, "window_hashes", wraps=run_index.window_hashes) as hashing:
+        _, found = index.search(words)
+    assert sorted(found) == list(range(len(items)))
+    assert sum(len(call.args[0]) for call in hashing.call_args_list) < 1.5 * len(words.hashes)
+
+
+@given(st.lists(st.lists(st.integers(0, 4), min_size=4, max_size=4), min_size=1, max_size=6))
+@settings(deadline=None)
+def test_a_norm_counts_repeated_words_within_their_own_row(rows):
+    idf = np.array([0.5, 1, 3, 7, 0], np.float32)
+    expected = [np.linalg.norm(np.bincount(row, minlength=len(idf)) * idf) for row in rows]
+    assert np.allclose(TfIdf(idf, np.zeros(0, np.int32)).norms(np.array(rows, np.int32)), expected)
+
+
+def test_the_search_finds_the_pairs_that_a_product_of_all_passages_and_queries_finds(spark):
+    items = [prose(f"item {number}", 40) for number in range(30)]
+    texts = [" ".join(prose(number, 90) + item[: number + 5]) for number, item in enumerate(items)] + ["", "alone"]
+    corpus = Corpus.of(texts_of(frame(spark, list(enumerate(texts)))))
+    index = build_index(corpus, [Words.folded(pa.array([" ".join(item)])).hashes for item in items], rank=24)
+
+    passages = Passages.of(Words.folded(pa.array(texts)))
+    buckets, norms = passages.buckets(), index.weights.norms(passages.buckets())
+    latent = (corpus.idf[buckets][..., None] * index.basis[index.weights.columns[buckets]]).sum(axis=1)
+    cosines = latent @ index.probes.T / norms[:, None]
+    for min_cosine in (-0.1, 0.1, 0.25, 0.6):
+        found = np.zeros(cosines.shape, bool)
+        found[index.search(passages, norms, min_cosine)] = True
+        assert found.any()
+        assert np.allclose(cosines[found != (cosines >= min_cosine)], min_cosine, atol=1e-6)
+
+
+@pytest.mark.parametrize("width", [1, 40, 300, 2_700])
+def test_the_gram_matrix_holds_every_pair_in_a_table_that_copies_do_not_grow(spark, width):
+    draw = np.random.default_rng(width)
+    blocks, weights = draw.integers(0, width, (7_000, 16)), draw.random(6_999) * (draw.random(6_999) < 0.9)
+    factor = draw.standard_normal((width, 3))
+    passages = np.hstack((blocks[:-1], blocks[1:]))
+    image = (factor[passages] * (passages != 0)[..., None]).sum(axis=1) * weights[:, None]
+    expected = np.zeros_like(factor)
+    np.add.at(expected, passages, image[:, None])
+    expected[0] = 0
+
+    sizes = set()
+    for copies in (1, 18):
+        rows = spark.range(copies, numPartitions=copies)
+        with temporary_table(gram.gram_tiles(rows, lambda _: (blocks, weights), width)) as tiles:
+            product = gram.gram_product(tiles, factor)
+            sizes.add(tuple(tiles.selectExpr("count(*)", "sum(length(cells))").first()))
+            files = [Path(urlparse(name).path) for name in tiles.inputFiles()]
+        assert np.allclose(product / copies, expected, rtol=0, atol=1e-5 * abs(expected).max())
+        assert files and not any(file.exists() for file in files)
+    assert len(sizes) == 1

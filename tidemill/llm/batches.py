@@ -50,6 +50,22 @@ def map_batches(rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], s
     return rows.mapInArrow(run, fields)
 
 
+def map_partitions(
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
+) -> DataFrame:
+    """Like ``map_batches``, for work that keeps state: ``compute`` reads a task's batches and yields all columns."""
+    prepare(rows.sparkSession)
+    fields = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in compute(_slices(batches)):
+            yield pa.record_batch([columns[name] for name in arrow_schema.names], schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, fields)
+
+
 def sum_over_batches(
     rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple[int, ...]
 ) -> np.ndarray:

@@ -40,8 +40,9 @@ _LEAKS = "doc_id long, row_key long, item_id long, overlap double"
 class Search:
     """The latent space: its ``rank``, and the cosine that makes a candidate.
 
-    A benchmark with more than twice ``rank`` items is searched for in blocks, each with its own space. One pass over
-    the corpus serves ``blocks_per_pass`` of them. That bounds what is broadcast: about 12 MB a block by default.
+    A benchmark with more than twice ``rank`` items is searched for in blocks, each with its own space, whose fit
+    reads the corpus once. One search of the corpus serves ``blocks_per_pass`` of them. That bounds what is broadcast:
+    about 12 MB a block by default.
     """
 
     rank: int = 128
@@ -73,7 +74,7 @@ class Evidence:
         present = common >= min(self.min_words, len(section.words)) and (
             share >= self.min_overlap
             or (share >= self.min_overlap_with_answer and _share_a_run(section.answer, stretch, len(section.answer)))
-            or _share_a_run(section.words, stretch, self.verbatim_words)
+            or (common >= self.verbatim_words and _share_a_run(section.words, stretch, self.verbatim_words))
         )
         return share if present else None
 

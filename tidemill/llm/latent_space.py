@@ -3,25 +3,27 @@
 A passage is a window of 32 words, and one starts every 16. Words are hashed into buckets and weighted by TF-IDF, with
 frequencies counted over the whole corpus. The space is spanned by the leading right singular vectors of a matrix that
 stacks all corpus passages and the queries with equal total weight. They are found by a randomised SVD (Halko,
-Martinsson and Tropp 2011) whose products with that matrix run on the cluster. Words that no query holds cannot add to a
-similarity, so they get no column and count only in a passage's length.
+Martinsson and Tropp 2011) whose products run on the cluster, with a Gram matrix that one pass over all passages has
+summed. Words that no query holds cannot add to a similarity, so they get no column and count only in a passage's
+length. The other columns go from common words to rare ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tidemill.llm.arrays import offsets_of, ranges, row_numbers
-from tidemill.llm.batches import Columns, PerWorker, map_batches, sum_over_batches
+from tidemill.llm.arrays import offsets_of, ranges, row_numbers, run_starts
+from tidemill.llm.batches import PerWorker, sum_over_batches
+from tidemill.llm.gram import gram_product, gram_tiles
+from tidemill.llm.term_matrix import Terms
 from tidemill.llm.words import Words
-from tidemill.plans.lineage import settle
-from tidemill.session import using_settings
+from tidemill.plans.lineage import temporary_table
 
 STRIDE = 16
 PASSAGE_WORDS = 2 * STRIDE
@@ -31,9 +33,7 @@ _BUCKETS = 1 << 20
 _PADDING = _BUCKETS
 _OVERSAMPLING = 16
 _POWER_STEPS = 2
-_ROWS_AT_ONCE = 512
-# A stored row holds a whole batch, so the reader must not buffer its usual thousands.
-_READ_FEW_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": 8}
+_ROUNDING = 1e-4
 
 
 @dataclass(frozen=True)
@@ -74,30 +74,23 @@ class TfIdf:
 
     def norms(self, buckets: np.ndarray) -> np.ndarray:
         """The length of the TF-IDF vector of each row of buckets; tiny, not zero, for a row without words."""
-        ordered, places = np.sort(buckets, axis=1), np.arange(buckets.shape[1])
-        earlier = places - np.maximum.accumulate(np.where(np.diff(ordered, prepend=-1) != 0, places, 0), axis=1)
-        return np.sqrt((self.idf[ordered] ** 2 * (2 * earlier + 1)).sum(axis=1)) + 1e-9
-
-    def gram_product(self, blocks: np.ndarray, scales: np.ndarray, factor: np.ndarray) -> np.ndarray:
-        """AᵀA times ``factor``. Row ``i`` of A is the TF-IDF vector of blocks ``i`` and ``i + 1`` times its scale."""
-        columns = self.columns[blocks]
-        places = np.flatnonzero(columns)
-        rows, columns = places // blocks.shape[1], columns.ravel()[places]
-        idf = np.zeros((len(factor), 1), factor.dtype)
-        idf[columns, 0] = self.idf[blocks.ravel()[places]]
-
-        halves = _sums(factor * idf, columns, np.bincount(rows, minlength=len(blocks)))
-        image = halves[:-1] + halves[1:]
-        image *= scales[:, None] ** 2
-        np.add(image[:-1], image[1:], out=halves[1:-1])
-        halves[0], halves[-1] = image[0], image[-1]
-        by_column = np.sort(columns.astype(np.int64) << 32 | rows) & 0xFFFFFFFF
-        return _sums(halves, by_column, np.bincount(columns, minlength=len(factor))) * idf
-
-    def project(self, buckets: np.ndarray, basis: np.ndarray) -> np.ndarray:
-        """The latent coordinates of the TF-IDF vector of each row of buckets."""
-        parts = np.array_split(buckets, len(buckets) * buckets.shape[1] // (_ROWS_AT_ONCE * 4) + 1)
-        return np.vstack([(self.idf[part][:, None] @ basis.take(self.columns[part], axis=0))[:, 0] for part in parts])
+        ordered, width = np.sort(buckets, axis=1).ravel(), buckets.shape[1]
+        squares, is_first = self.idf.take(ordered) ** 2, run_starts(ordered)
+        is_first[::width] = True
+        repeats = np.flatnonzero(~is_first)
+        earlier = repeats + 1 - np.maximum.accumulate(repeats * is_first[repeats - 1])
+        of_repeats = np.bincount(repeats // width, 2 * earlier * squares[repeats], len(buckets))
+        return np.sqrt(squares.reshape(buckets.shape).sum(axis=1, dtype=np.float64) + of_repeats) + 1e-9
+
+    def terms(self, buckets: np.ndarray) -> Terms:
+        """The words of the queries in each row of buckets."""
+        return Terms.of(self.columns.take(buckets))
+
+    def weighted(self, matrix: np.ndarray) -> np.ndarray:
+        """A matrix with a row per column, each times the IDF of its word."""
+        buckets, idf = np.flatnonzero(self.columns != 0), np.zeros((len(matrix), 1), matrix.dtype)
+        idf[self.columns[buckets], 0] = self.idf[buckets]
+        return np.multiply(matrix, idf, order="C")
 
 
 @dataclass(frozen=True)
@@ -116,46 +109,44 @@ class LatentIndex:
 
         ``norms`` are the lengths of the passages' TF-IDF vectors, which all indexes of one corpus have in common.
         """
-        halves = self.weights.project(passages.blocks, self.basis)
-        latent = halves[passages.firsts] + halves[passages.firsts + 1]
-        latent /= norms[:, None].astype(latent.dtype)
-        return np.nonzero(latent @ self.probes.T >= min_cosine)
+        halves = self.weights.terms(passages.blocks).times(self._word_vectors)
+        latent = halves[:-1] + halves[1:]
+        # A product is at most that of the two lengths, which rules out passages that lie mostly outside the space.
+        reach = np.sqrt(np.vecdot(latent, latent)[passages.firsts] * np.vecdot(self.probes, self.probes).max())
+        near = np.flatnonzero(reach >= (min_cosine - _ROUNDING) * norms)
+        latent = latent.take(passages.firsts[near], axis=0)
+        latent /= norms[near, None].astype(latent.dtype)
+        chosen, queries = np.divmod(np.flatnonzero(latent @ self.probes.T >= min_cosine), len(self.probes))
+        return near[chosen], queries
+
+    @cached_property
+    def _word_vectors(self) -> np.ndarray:
+        return self.weights.weighted(self.basis)
 
 
 @dataclass(frozen=True)
 class Corpus:
-    """What an index needs of the corpus: the ``idf`` of each bucket, and all its passages, ``size`` in number.
-
-    A ``stored`` row has the ``blocks`` of a batch, and the ``scales`` that give its passages unit length.
-    """
+    """What an index needs of the corpus: the ``idf`` of each bucket, and its ``texts`` with ``size`` passages."""
 
     idf: np.ndarray
-    stored: DataFrame
+    texts: DataFrame
     size: int
 
     @classmethod
     def of(cls, texts: DataFrame) -> Corpus:
-        """Count over all ``texts``, and store their passages so that no product has to split them into words again."""
+        """Count over all ``texts``. Each index reads them once more."""
 
         def count(totals: np.ndarray, batch: pa.RecordBatch) -> None:
-            blocks = np.sort(Passages.of(Words.folded(batch["text"])).blocks, axis=1)
+            own = Passages.of(Words.folded(batch["text"]))
+            blocks = np.sort(own.blocks, axis=1)
             np.add.at(totals, blocks[(np.diff(blocks, prepend=-1) != 0) & (blocks != _PADDING)], 1.0)
-            totals[_PADDING] += len(blocks)
+            totals[_PADDING:] += len(blocks), len(own.firsts)
 
-        frequencies = sum_over_batches(texts.select("text"), count, (_BUCKETS + 1,))
-        passages = max(frequencies[_PADDING], 1)
+        totals = sum_over_batches(texts.select("text"), count, (_BUCKETS + 2,))
+        frequencies, passages = totals[:-1], max(totals[_PADDING], 1)
         idf = np.log((passages + 2) / (frequencies + 1)).astype(np.float32)
         idf[_PADDING] = 0
-        shared = PerWorker.of(texts.sparkSession, TfIdf(idf, np.zeros(0, np.int32)))
-
-        def encode(batch: pa.RecordBatch) -> Columns:
-            own = Passages.of(Words.folded(batch["text"]))
-            scales = np.zeros(len(own.blocks) - 1, np.float32)
-            scales[own.firsts] = 1 / shared.get().norms(own.buckets())
-            return {"blocks": [own.blocks.tobytes()], "scales": [scales.tobytes()], "size": [len(own.firsts)]}
-
-        stored = settle(map_batches(texts.select("text"), encode, "blocks binary, scales binary, size long"))
-        return cls(idf, stored, stored.agg(F.sum("size")).first()[0] or 0)
+        return cls(idf, texts.select("text"), int(totals[-1]))
 
 
 def build_index(corpus: Corpus, queries: Sequence[np.ndarray], rank: int) -> LatentIndex:
@@ -165,11 +156,11 @@ def build_index(corpus: Corpus, queries: Sequence[np.ndarray], rank: int) -> Lat
         row[: len(hashes)] = _buckets(hashes)
     vocabulary = np.unique(buckets[buckets != _PADDING])
     columns = np.zeros(_BUCKETS + 1, np.int32)
-    columns[vocabulary] = 1 + np.arange(len(vocabulary))
+    columns[vocabulary[np.argsort(corpus.idf[vocabulary], kind="stable")]] = 1 + np.arange(len(vocabulary))
     weights = TfIdf(corpus.idf, columns)
 
     basis = _singular_vectors(corpus, weights, buckets, rank).astype(np.float32)
-    latent = weights.project(buckets, basis) / weights.norms(buckets)[:, None]
+    latent = weights.terms(buckets).times(weights.weighted(basis)) / weights.norms(buckets)[:, None]
     probes = latent / np.maximum((latent**2).sum(axis=1, keepdims=True), 1e-9)
     return LatentIndex(weights, basis, probes.astype(np.float32))
 
@@ -178,51 +169,31 @@ def _buckets(hashes: np.ndarray) -> np.ndarray:
     return hashes & np.uint64(_BUCKETS - 1)
 
 
-def _sums(matrix: np.ndarray, chosen: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The sums of the ``chosen`` rows, in consecutive groups of these sizes. Large groups are summed in parts."""
-    starts = offsets_of(counts)[:-1]
-    if counts.max() <= STRIDE:
-        return _short_sums(matrix, chosen, starts, counts)
-    parts = -(-counts // STRIDE)
-    skipped = ranges(np.zeros_like(parts), parts) * STRIDE
-    sizes = np.minimum(np.repeat(counts, parts) - skipped, STRIDE)
-    return _sums(_short_sums(matrix, chosen, np.repeat(starts, parts) + skipped, sizes), np.arange(len(sizes)), parts)
+def _passage_gram(texts: DataFrame, weights: TfIdf) -> DataFrame:
+    """The Gram matrix of the word counts of all passages, each divided by the length of its TF-IDF vector."""
+    shared = PerWorker.of(texts.sparkSession, weights)
 
+    def passages_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        tf_idf, own = shared.get(), Passages.of(Words.folded(batch["text"]))
+        scales = np.zeros(len(own.blocks) - 1)
+        scales[own.firsts] = 1 / tf_idf.norms(own.buckets())
+        return tf_idf.columns.take(own.blocks), scales**2
 
-def _short_sums(matrix: np.ndarray, chosen: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    sums = np.zeros((len(counts), matrix.shape[1]), matrix.dtype)
-    for count in range(1, counts.max() + 1):
-        groups, ones, step = np.flatnonzero(counts == count), np.ones(count, matrix.dtype), 2 * _ROWS_AT_ONCE // count
-        members = chosen[starts[groups, None] + np.arange(count)]
-        for first in range(0, len(groups), step):
-            terms = matrix.take(members[first : first + step], axis=0)
-            sums[groups[first : first + step]] = ones @ terms if count > 1 else terms[:, 0]
-    return sums
+    return gram_tiles(texts, passages_of, weights.columns.max() + 1)
 
 
 def _singular_vectors(corpus: Corpus, weights: TfIdf, queries: np.ndarray, rank: int) -> np.ndarray:
-    spark, query_blocks = corpus.stored.sparkSession, queries.reshape(2 * len(queries), -1)
-    query_scales = np.zeros(len(query_blocks) - 1)
-    query_scales[::2] = 1 / weights.norms(queries)
-
-    def times_gram(factor: np.ndarray) -> np.ndarray:
-        shared = PerWorker.of(spark, (weights, factor.astype(np.float32, order="C")))
-
-        def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            tf_idf, matrix = shared.get()
-            for blocks, scales in zip(batch["blocks"], batch["scales"], strict=True):
-                buckets = np.frombuffer(blocks.as_buffer(), np.int32).reshape(-1, STRIDE)
-                total += tf_idf.gram_product(buckets, np.frombuffer(scales.as_buffer(), np.float32), matrix)
-
-        with using_settings(spark, _READ_FEW_ROWS):
-            of_corpus = sum_over_batches(corpus.stored, add, factor.shape) / max(corpus.size, 1)
-        return of_corpus + weights.gram_product(query_blocks, query_scales, factor) / len(queries)
-
-    height = weights.columns.max() + 1
-    image = np.random.default_rng(0).standard_normal((height, min(rank + _OVERSAMPLING, height)))
-    for _ in range(_POWER_STEPS + 1):
-        subspace = np.linalg.qr(image).Q
-        image = times_gram(subspace)
+    height, terms, norms = weights.columns.max() + 1, weights.terms(queries), weights.norms(queries)
+
+    # Drawn in the order of the buckets, so that a word's start does not depend on how common it is.
+    image = np.empty((height, min(rank + _OVERSAMPLING, height)))
+    image[np.append(0, weights.columns[weights.columns != 0])] = np.random.default_rng(0).standard_normal(image.shape)
+    with temporary_table(_passage_gram(corpus.texts, weights)) as tiles:
+        for _ in range(_POWER_STEPS + 1):
+            subspace = np.linalg.qr(image).Q
+            factor = weights.weighted(subspace)
+            of_queries = terms.transposed_times(terms.times(factor) / norms[:, None] ** 2, height) / len(queries)
+            image = weights.weighted(gram_product(tiles, factor) / max(corpus.size, 1) + of_queries)
     _, rotation = np.linalg.eigh(subspace.T @ image)
     vectors = subspace @ rotation[:, ::-1][:, :rank]
     vectors[0] = 0

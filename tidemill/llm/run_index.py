@@ -15,7 +15,11 @@ _SLOT_MASK = np.uint64((1 << 21) - 1)
 
 @dataclass(frozen=True)
 class RunIndex:
-    """The sorted hashes of ``runs`` with their ``queries``. Most other runs are ruled out by ``occupied`` slots."""
+    """The sorted hashes of ``runs`` with their ``queries``.
+
+    A run opens with as many words as the shortest one has. The slots ``occupied`` by these openings rule out most
+    places of a text, for all ``lengths`` at once.
+    """
 
     lengths: tuple[int, ...]
     runs: np.ndarray
@@ -28,17 +32,22 @@ class RunIndex:
         per_query = [sorted_distinct(window_hashes(*query)) for query in zip(queries, lengths, strict=True)]
         runs, numbers = np.concatenate(per_query), row_numbers(offsets_of([len(own) for own in per_query]))
         order, occupied = np.argsort(runs), np.zeros(int(_SLOT_MASK) + 1, bool)
-        occupied[_slots(runs)] = True
+        shortest = min(lengths)
+        for query in queries:
+            occupied[_slots(window_hashes(query, shortest))] = True
         return cls(tuple(sorted(set(lengths))), runs[order], numbers[order], occupied)
 
     def search(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a word of the batch and a query with a run that starts there, as two arrays of indices."""
+        openings = np.flatnonzero(self.occupied.take(_slots(window_hashes(words.hashes, self.lengths[0]))))
+        room = words.offsets[np.searchsorted(words.offsets, openings, side="right")] - openings
+        # Only the words that follow an opening are hashed again, each once however many openings overlap there.
+        sizes = np.minimum(np.diff(openings, append=len(words.hashes)), self.lengths[-1])
+        following, starts = words.hashes[ranges(openings, sizes)], offsets_of(sizes)[:-1]
         found = []
         for length in self.lengths:
-            runs = window_hashes(words.hashes, length)
-            places = np.flatnonzero(self.occupied[_slots(runs)])
-            places = places[places + length <= words.offsets[np.searchsorted(words.offsets, places, side="right")]]
-            first, end = (np.searchsorted(self.runs, runs[places], side=side) for side in ("left", "right"))
+            places, runs = openings[room >= length], window_hashes(following, length)[starts[room >= length]]
+            first, end = (np.searchsorted(self.runs, runs, side=side) for side in ("left", "right"))
             found.append((np.repeat(places, end - first), self.queries[ranges(first, end - first)]))
         places, numbers = map(np.concatenate, zip(*found, strict=True))
         return places, numbers

@@ -51,16 +51,12 @@ class Words:
     @classmethod
     def folded(cls, texts: pa.Array) -> Words:
         """In Unicode lower case, with punctuation counted as white space."""
-        return cls.verbatim(pc.utf8_lower(texts)).without_punctuation()
+        data, text_starts = _joined(pc.utf8_lower(texts))
+        return cls(_blank_punctuation(data), text_starts)
 
     def without_punctuation(self) -> Words:
         """The same texts at the same byte positions, with punctuation counted as white space."""
-        data = np.frombuffer(self.data.translate(_BLANK_PUNCTUATION), np.uint8).copy()
-        for lead, lowest, highest, length in _WIDE_PUNCTUATION:
-            found = np.flatnonzero(data == lead)
-            found = found[(data[found + 1] >= lowest) & (data[found + 1] <= highest)]
-            data[found[:, None] + np.arange(length)] = ord(" ")
-        return Words(data.tobytes(), self.text_starts)
+        return Words(_blank_punctuation(self.data), self.text_starts)
 
     @cached_property
     def rows(self) -> np.ndarray:
@@ -107,6 +103,15 @@ def _joined(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return b" ".join([b"", *pieces, b" " * _BLOCK]), offsets_of(lengths + 1) + 1
 
 
+def _blank_punctuation(joined: bytes) -> bytes:
+    data = np.frombuffer(joined.translate(_BLANK_PUNCTUATION), np.uint8).copy()
+    for lead, lowest, highest, length in _WIDE_PUNCTUATION:
+        found = np.flatnonzero(data == lead)
+        found = found[(data[found + 1] >= lowest) & (data[found + 1] <= highest)]
+        data[found[:, None] + np.arange(length)] = ord(" ")
+    return data.tobytes()
+
+
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The characters of all texts as numbers, and the offsets of the texts."""
     whole = pa.LargeListArray.from_arrays([0, len(texts)], texts.cast(pa.large_string()))
